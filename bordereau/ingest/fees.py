@@ -1,0 +1,44 @@
+"""The fee table across the change of document format in which ``IsProRated`` replaced ``IsOverride``."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bordereau.functions.json_values import json_elements
+from bordereau.functions.money import MONEY
+from bordereau.ingest.deliveries import documents, last_delivered, split_loads
+from bordereau.operators.merge import upsert
+from bordereau.operators.nested import number_elements, read_members
+from bordereau.operators.schema import conform
+from bordereau.sources.store import output_table
+from bordereau.sources.tables import read_table
+
+FEE_KEY = ("container", "policy_ref", "fee_id")
+
+_FEE_SCHEMA = f"""
+    container string, policy_ref string, fee_id int, code string, amount {MONEY},
+    is_override boolean, is_prorated boolean, last_load int
+"""
+
+
+def fee_rows(deliveries: DataFrame, **flags: str) -> DataFrame:
+    """The last delivered fee at each position of each document, with the given members as boolean columns."""
+    fields = {"code": "fee.Code", "amount": ("fee.Amount", MONEY)}
+    fields |= {name: (f"fee.{member}", "boolean") for name, member in flags.items()}
+    fees = number_elements(documents(deliveries, "FeesAndTaxes"), json_elements("FeesAndTaxes"), "fee_id", "fee")
+    return last_delivered(read_members(fees, **fields).select(*FEE_KEY, "landing_id", *fields), FEE_KEY)
+
+
+def upsert_with_new_columns(
+    spark: SparkSession, source: str, target: str | None = None, format_change: date = date(2024, 11, 1)
+) -> DataFrame:
+    """Store the fees of the old format, then upsert those of the new, which adds a column and lacks another.
+
+    The column that the new format lacks keeps its stored values.
+    """
+    before, after = split_loads(read_table(spark, source, "policy_documents"), [format_change])
+    table = output_table(spark, target, "fees")
+    upsert(table, fee_rows(before, is_override="IsOverride").withColumn("last_load", F.lit(1)), FEE_KEY)
+    upsert(table, fee_rows(after, is_prorated="IsProRated").withColumn("last_load", F.lit(2)), FEE_KEY)
+    return conform(table.read(), _FEE_SCHEMA)
