@@ -1,11 +1,11 @@
-"""Submitting independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+"""Keeping the cluster busy when inputs or actions are small."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 MAX_ACTIONS_AT_ONCE = 8
@@ -16,3 +16,9 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan of fewer splits than there are cores, ahead of work that costs far more than a shuffle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

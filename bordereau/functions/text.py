@@ -9,6 +9,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """Any text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def is_filled(text: Column | str) -> Column:
     """Whether there is anything but spaces; null for null."""
     return F.trim(text) != ""

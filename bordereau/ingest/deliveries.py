@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bordereau.functions.json_values import is_json_object, json_text, parse_whole
+from bordereau.functions.json_values import parse_whole
 from bordereau.operators.ordering import latest
 
 _FAULT = """
     CASE WHEN policy_ref IS NOT NULL THEN NULL
-         WHEN is_object THEN 'missing_id'
+         WHEN doc IS NOT NULL THEN 'missing_id'
          WHEN trim(body) != '' THEN 'not_an_object'
          ELSE 'empty_body' END
 """
@@ -23,13 +23,12 @@ def parse_members(deliveries: DataFrame, *members: str) -> DataFrame:
     The rest of a body is checked but not built, which is several times faster than parsing all of it.
     """
     fields = ", ".join(f"{name}: variant" for name in ("id", *members))
-    parsed = _parse_once(deliveries, f"struct<{fields}>").selectExpr("*", "doc.*", "doc IS NOT NULL AS is_object")
-    return _judge(parsed, "id").drop("doc", "id")
+    return _parse(deliveries, f"struct<{fields}>").selectExpr("* EXCEPT (doc)", *(f"doc.{name}" for name in members))
 
 
 def parse_bodies(deliveries: DataFrame) -> DataFrame:
-    """Add ``policy_ref``, the ``fault`` of a rejected body, and the whole body as the variant ``doc``."""
-    return _judge(_parse_once(deliveries, "variant").withColumn("is_object", is_json_object("doc")), "doc.id")
+    """Add ``policy_ref``, the ``fault`` of a rejected body, and ``doc``: a map of all top-level members."""
+    return _parse(deliveries, "map<string, variant>")
 
 
 def documents(deliveries: DataFrame, *members: str) -> DataFrame:
@@ -51,10 +50,11 @@ def split_loads(deliveries: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
     return [*loads, remaining]
 
 
-def _parse_once(deliveries: DataFrame, data_type: str) -> DataFrame:
+def _parse(deliveries: DataFrame, data_type: str) -> DataFrame:
     # Spark copies a plain column's expression into each filter that uses it, but not a generator's.
-    return deliveries.withColumn("doc", F.explode(F.array(parse_whole("body", data_type))))
-
-
-def _judge(parsed: DataFrame, id_path: str) -> DataFrame:
-    return parsed.withColumn("policy_ref", json_text(id_path)).withColumn("fault", F.expr(_FAULT)).drop("is_object")
+    parsed_once = F.explode(F.array(parse_whole("body", data_type)))
+    return (
+        deliveries.withColumn("doc", parsed_once)
+        .withColumn("policy_ref", F.expr("string(doc['id'])"))
+        .withColumn("fault", F.expr(_FAULT))
+    )

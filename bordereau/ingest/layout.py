@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 from bordereau.functions.coercion import LEADING_DATE
@@ -98,15 +99,20 @@ class Layout:
     sections: tuple[Table, ...]
     clean_values: bool = False
 
-    def __iter__(self) -> Iterator[Placed]:
-        for table in (self.root, *self.sections):
-            yield Placed(table)
-            yield from (Placed(child, table) for child in table.children)
+    @cached_property
+    def tables(self) -> list[Placed]:
+        """Every table, the root first."""
+        children = (Placed(child, table) for table in self.sections for child in table.children)
+        return [*map(Placed, (self.root, *self.sections)), *children]
+
+    @property
+    def stored_tables(self) -> list[Placed]:
+        return [*self.tables, Placed(QUARANTINE)]
 
     def split_off(self, placed: Placed) -> list[str]:
         """The members of a row that are stored in other tables instead."""
         prefix = f"{placed.full_path}." if placed.full_path else ""
-        below = [other.full_path for other in self if other != placed and other.full_path.startswith(prefix)]
+        below = [other.full_path for other in self.tables[1:] if other.full_path.startswith(prefix)]
         first_steps = {path.removeprefix(prefix).split(".")[0].removesuffix("[]") for path in below}
         return sorted(first_steps - {path.split(".")[0] for path in placed.table.columns})
 

@@ -1,56 +1,51 @@
 """Loading a batch of deliveries into the tables of a layout."""
 
 import re
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NullType, StructType
+from pyspark.sql.types import NullType, StructType
 
-from bordereau.concurrency import side_by_side
-from bordereau.functions.text import quoted
+from bordereau.concurrency import side_by_side, use_all_cores
+from bordereau.functions.text import quoted, sql_string
 from bordereau.ingest.layout import DOCUMENT_KEY, QUARANTINE, Layout, Placed
 from bordereau.ingest.shredder import shred
 from bordereau.operators.joins import stack
 from bordereau.operators.merge import merge_distinct, replace_rows
 from bordereau.operators.nested import Path, leaves
-from bordereau.operators.schema import align_types, clean_nulls
+from bordereau.operators.schema import align_types, clean_nulls, conform
 from bordereau.sources.scratch import staging_folder
 from bordereau.sources.store import StoredTable
 
-_STAGED = "policy_ref string, parent_key string, member_key string, ordinal int, record string"
+_SHREDDED = "policy_ref string, parent_key string, member_key string, ordinal int, members map<string,string>"
 
+# Documents that use data as member names would otherwise grow a column for each value.
+MAX_MEMBERS_PER_LOAD = 20_000
 
-def load_documents(deliveries: DataFrame, layout: Layout, target: str) -> dict[str, int]:
+
+def load_documents(deliveries: DataFrame, layout: Layout, target: str) -> list[str]:
     """Upsert deliveries (``landing_id``, ``body``) into one table per layout entry below ``target``.
 
     A later row replaces the stored row of its key, nulls included, and nothing is deleted. Members that the
     layout does not declare become new text columns. What cannot be loaded goes to the table ``quarantine``
     with a reason. Each table changes whole or not at all, so a load that stopped is completed by running it
-    again. Returns the number of rows loaded per table; a table without any is left alone.
+    again. Returns the names of the tables that got rows; the others are left alone.
     """
     spark = deliveries.sparkSession
-    tables = {placed.table.name: placed for placed in (*layout, Placed(QUARANTINE))}
-
     with staging_folder(spark, "shredded") as folder:
-        staged = f"{folder}/records"
-        shred(deliveries, layout).write.parquet(staged, partitionBy="table")
-        found = (
-            spark.read.schema(f"{_STAGED}, table string")
-            .parquet(staged)
-            .groupBy("table")
-            .agg(F.expr("count(*) AS rows"), F.expr("schema_of_variant_agg(parse_json(record)) AS shape"))
-            .collect()
-        )
+        shredded = f"{folder}/rows"
+        shred(use_all_cores(deliveries), layout).write.parquet(shredded, partitionBy="table_index")
+        delivered = _delivered_paths(spark.read.schema(f"{_SHREDDED}, table_index int").parquet(shredded))
 
-        def store(placed: Placed, shape: str) -> None:
-            records = spark.read.schema(_STAGED).parquet(f"{staged}/table={placed.table.name}")
-            clean = layout.clean_values and placed.table is not QUARANTINE
-            rows = _table_rows(records, placed, _delivered_leaves(shape), clean)
-            merge_distinct(StoredTable(spark, f"{target}/{placed.table.name}"), rows, placed.keys, replace_rows)
+        def store(index: int) -> str:
+            placed = layout.stored_tables[index]
+            rows = spark.read.schema(_SHREDDED).parquet(f"{shredded}/table_index={index}")
+            batch = _typed_rows(rows, placed, delivered[index], layout.clean_values and placed.table is not QUARANTINE)
+            merge_distinct(StoredTable(spark, f"{target}/{placed.table.name}"), batch, placed.keys, replace_rows)
+            return placed.table.name
 
-        side_by_side(spark, [partial(store, tables[row.table], row.shape) for row in found])
-    return {row.table: row.rows for row in found}
+        return side_by_side(spark, [partial(store, index) for index in sorted(delivered)])
 
 
 def read_loaded(spark: SparkSession, layout: Layout, target: str, name: str) -> DataFrame:
@@ -58,8 +53,8 @@ def read_loaded(spark: SparkSession, layout: Layout, target: str, name: str) ->
     table = StoredTable(spark, f"{target}/{name}")
     if table.exists():
         return table.read()
-    placed = {placed.table.name: placed for placed in (*layout, Placed(QUARANTINE))}[name]
-    return _table_rows(spark.createDataFrame([], _STAGED).limit(0), placed, {}, clean=False)
+    placed = {placed.table.name: placed for placed in layout.stored_tables}[name]
+    return _typed_rows(conform(spark.range(0), _SHREDDED), placed, [], clean=False)
 
 
 def with_child_counts(parents: DataFrame, **children: DataFrame) -> DataFrame:
@@ -69,13 +64,37 @@ def with_child_counts(parents: DataFrame, **children: DataFrame) -> DataFrame:
     return parents.join(counts, "policy_ref", "left").fillna(0, list(children))
 
 
-def _delivered_leaves(shape: str) -> dict[Path, DataType]:
-    """The leaves that have a value somewhere in the batch, from the schema Spark gives for its records."""
+def _delivered_paths(shredded: DataFrame) -> dict[int, list[Path]]:
+    """For each table that has rows, the paths of the leaves that have a value in any of them."""
+    found = (
+        shredded.selectExpr("table_index", "explode_outer(members) AS (member, value)")
+        .withColumn("nested", F.expr("if(startswith(value, '{'), try_parse_json(value), NULL)"))
+        # Merging schemas is slow, so it gets just one example of each.
+        .groupBy("table_index", "member", F.expr("schema_of_variant(nested) AS shape"))
+        .agg(F.expr("count(value) AS values"), F.expr("any_value(value) AS example"))
+        .groupBy("table_index", "member")
+        .agg(
+            F.expr("bool_or(shape IS NULL AND values > 0) AS is_leaf"),
+            F.expr("schema_of_variant_agg(parse_json(nvl2(shape, example, '{}'))) AS shape"),
+        )
+        .take(MAX_MEMBERS_PER_LOAD + 1)
+    )
+    if len(found) > MAX_MEMBERS_PER_LOAD:
+        raise ValueError(f"the documents have over {MAX_MEMBERS_PER_LOAD} different members")
+    paths = {row.table_index: [] for row in found}
+    for table_index, member, is_leaf, shape in found:
+        paths[table_index] += [(member,)] * is_leaf + [(member, *path) for path in _leaf_paths(shape)]
+    return paths
+
+
+@cache
+def _leaf_paths(shape: str) -> list[Path]:
     as_ddl = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda match: match[1] or "STRUCT<", shape)
-    return {path: kind for path, kind in leaves(StructType.fromDDL(as_ddl)) if not isinstance(kind, NullType)}
+    return [path for path, kind in leaves(StructType.fromDDL(as_ddl)) if not isinstance(kind, NullType)]
 
 
-def _table_rows(records: DataFrame, placed: Placed, delivered: dict[Path, DataType], clean: bool) -> DataFrame:
+def _typed_rows(shredded: DataFrame, placed: Placed, delivered: list[Path], clean: bool) -> DataFrame:
+    """Shredded rows in the columns of their table: keys, declared members, and any others as text."""
     table = placed.table
     inherits_text = placed.parent and placed.parent.key_member
     generated = {
@@ -85,21 +104,19 @@ def _table_rows(records: DataFrame, placed: Placed, delivered: dict[Path, DataTy
         table.key_member: f"CAST(member_key AS {table.columns.get(table.key_member, 'string')})",
     }
     generated.pop(None, None)
-    declared = {tuple(path.split(".")): kind for path, kind in table.columns.items()}
-    paths = [path for path in declared | delivered if path != (table.key_member,)]
-    names = _column_names(paths, taken=list(generated))
-
-    def text(path: Path) -> str:
-        value = f"try_variant_get(record, {_path_literal(path)}, 'string')"
-        return f"nullif({value}, '[]')" if clean and isinstance(delivered.get(path), ArrayType) else value
+    declared = {tuple(path.split(".")): data_type for path, data_type in table.columns.items()}
+    types = declared | {path: "string" for path in sorted(delivered) if path not in declared}
+    names = _column_names([path for path in types if path != (table.key_member,)], taken=list(generated))
 
-    rows = records.withColumn("record", F.parse_json("record")).selectExpr(
+    rows = shredded.selectExpr(
         *(f"{value} AS {quoted(name)}" for name, value in generated.items()),
-        *(f"{text(path)} AS {quoted(name)}" for path, name in names.items()),
+        *(f"{_member_text(path)} AS {quoted(name)}" for path, name in names.items()),
     )
-    rows = align_types(rows, {name: declared.get(path, "string") for path, name in names.items()})
+    rows = align_types(rows, {name: types[path] for path, name in names.items()})
     if clean:
+        undeclared = [name for path, name in names.items() if path not in declared]
         rows = clean_nulls(rows, list(names.values()))
+        rows = rows.withColumns({name: F.expr(f"nullif({quoted(name)}, '[]')") for name in undeclared})
     return rows.fillna(dict(table.defaults)) if table.defaults else rows
 
 
@@ -116,6 +133,8 @@ def _column_names(paths: list[Path], taken: list[str]) -> dict[Path, str]:
     return names
 
 
-def _path_literal(path: Path) -> str:
-    steps = "".join(f"['{step}']" if '"' in step else f'["{step}"]' for step in path)
-    return "'$" + steps.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _member_text(path: Path) -> str:
+    text = f"members[{sql_string(path[0])}]"
+    for step in path[1:]:
+        text = f"try_cast(try_parse_json({text}) AS map<string,string>)[{sql_string(step)}]"
+    return text

@@ -1,7 +1,7 @@
 """Cutting documents into the rows of all their tables in a single pass.
 
-Every row has the same shape here: its table, its key and its own members as JSON. So each body is parsed
-once and one shuffle finds the last delivery of every key, however many tables the layout has.
+Every row has the same shape here: its table, its key and a map of its own members as text. So each body is
+parsed once and one shuffle finds the last delivery of every key, however many tables the layout has.
 """
 
 import json
@@ -11,129 +11,141 @@ from pyspark.sql import functions as F
 
 from bordereau.functions.coercion import coerce
 from bordereau.ingest.deliveries import parse_bodies
-from bordereau.ingest.layout import QUARANTINE, Layout, Placed, Table
-from bordereau.operators.nested import number_elements
+from bordereau.ingest.layout import Layout, Placed, Table
 from bordereau.operators.ordering import latest
 
+_TEXTS = "map<string,string>"
+_VALUES = "map<string,variant>"
+
 _RULES = """array<struct<
-    name: string, path: string, repeats: boolean, split_off: array<string>, plain_column: string,
-    keyed_by_position: boolean, key_member: string, key_is_integer: boolean, keyless_fault: string,
-    placeholder: int, placeholder_if_empty: boolean>>"""
-
-_ITEMS = """
-    CASE WHEN fault IS NOT NULL THEN array(node)
-         WHEN rule.repeats THEN try_cast(node AS array<variant>)
-         WHEN coalesce(array_size(map_keys(try_cast(node AS map<string,variant>))) > 0,
-                       rule.plain_column IS NOT NULL AND string(node) IS NOT NULL) THEN array(node) END
-"""
+    path: string, repeats: boolean, plain_column: string, placeholder: int, placeholder_if_empty: boolean,
+    keyed_by_position: boolean, key_member: string, key_is_integer: boolean, keyless_fault: string>>"""
+
+# A single object is a row only if it has members, or is a plain value that its table takes.
+_POSITION = "if(rule.repeats OR cardinality(members) > 0 OR plain IS NOT NULL, slot + 1, NULL) AS position"
 _IS_ROW = """
-    position IS NOT NULL OR rule.placeholder IS NOT NULL AND (rule.placeholder_if_empty OR NOT is_array)
+    fault IS NOT NULL OR position IS NOT NULL
+    OR rule.placeholder IS NOT NULL AND (rule.placeholder_if_empty OR is_absent)
 """
-_ROW_FAULT = """
+_FAULT = """
     CASE WHEN fault IS NOT NULL OR position IS NULL THEN fault
          WHEN members IS NULL AND rule.plain_column IS NULL THEN 'not_an_object'
          WHEN member_key IS NULL THEN rule.keyless_fault END
 """
-_STORED_ROW = """
-    named_struct(
-        'table', rule.name,
-        'parent_key', parent_key,
-        'position_key', if(rule.keyed_by_position, coalesce(position, rule.placeholder), NULL),
-        'member_key', if(rule.key_is_integer, string(integer_key), member_key),
-        'ordinal', coalesce(position, rule.placeholder),
-        'record', CASE
-            WHEN position IS NULL THEN '{}'
-            WHEN members IS NULL THEN to_json(map(coalesce(rule.plain_column, ''), item))
-            ELSE to_json(map_filter(members, (name, value) -> NOT array_contains(rule.split_off, name))) END)
-"""
-_QUARANTINED_ROW = f"""
-    named_struct(
-        'table', '{QUARANTINE.name}',
-        'parent_key', NULL,
-        'position_key', NULL,
-        'member_key', concat_ws(' ', landing_id, rule.path, parent_position, position),
-        'ordinal', NULL,
-        'record', to_json(named_struct(
-            'landing_id', landing_id, 'path', rule.path, 'position', if(fault IS NULL, position, 0),
-            'reason', row_fault, 'offending_text', if(fault IS NULL, to_json(item), rejected_body))))
-"""
+
+# The columns of a shredded row, as it is stored and as it is quarantined.
+_STORED = {
+    "table_index": "table_index",
+    "parent_key": "parent_key",
+    "position_key": "if(rule.keyed_by_position, coalesce(position, rule.placeholder), NULL)",
+    "member_key": "if(rule.key_is_integer, string(integer_key), member_key)",
+    "ordinal": "coalesce(position, rule.placeholder)",
+    "members": "if(members IS NULL AND plain IS NOT NULL, map(rule.plain_column, plain), members)",
+}
+_QUARANTINED = {
+    "table_index": "quarantine_index",
+    "member_key": "concat_ws(' ', landing_id, rule.path, parent_position, position)",
+    "members": """map('landing_id', string(landing_id), 'path', rule.path, 'reason', fault,
+                      'position', string(nvl2(policy_ref, position, 0)),
+                      'offending_text', nvl2(policy_ref, coalesce(to_json(members), plain), rejected_body))""",
+}
 
 
 def shred(deliveries: DataFrame, layout: Layout) -> DataFrame:
-    """The last delivered ``record`` of each key of each ``table``, rejects included as rows of the quarantine.
+    """The last delivered ``members`` of each key of each table, with rejects as rows of the quarantine.
 
-    A key is ``policy_ref`` with whichever of ``parent_key``, ``ordinal`` and ``member_key`` its table uses.
+    ``table_index`` points into ``layout.stored_tables``. A key is ``policy_ref`` with whichever of
+    ``parent_key``, ``ordinal`` and ``member_key`` its table uses. Nested values are JSON text.
     """
-    nodes = (
+    delivery = ("landing_id", "policy_ref", "fault")
+    items = (
         parse_bodies(deliveries.select("landing_id", "body"))
-        .selectExpr("landing_id", "policy_ref", "fault", "doc", "nvl2(fault, body, NULL) AS rejected_body")
-        .selectExpr("landing_id", "policy_ref", "fault", "rejected_body", f"inline({_nodes(layout)})")
+        .selectExpr(*delivery, "doc", "nvl2(fault, body, NULL) AS rejected_body")
+        .selectExpr(*delivery, "rejected_body", f"inline({_places(layout)})")
         .where("fault IS NULL OR table_index = 0")
-        .withColumn("rule", F.get(_rules(layout), "table_index"))
-        .selectExpr("*", f"{_ITEMS} AS items")
-        .withColumn("is_array", F.isnotnull("items"))
+        .withColumns({"rule": F.get(_rules(layout), "table_index"), "is_absent": F.isnull("items")})
+        .selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (slot, item)")
+        .selectExpr("* EXCEPT (item)", "item.*")
     )
     rows = (
-        number_elements(nodes, "items", "position", "item", keep_childless=True)
+        items.selectExpr("*", _POSITION, "members[rule.key_member] AS member_key")
         .where(_IS_ROW)
-        .withColumn("members", F.expr("try_cast(item AS map<string,variant>)"))
-        .withColumn("member_key", F.expr("string(members[rule.key_member])"))
-        .withColumns({"integer_key": coerce("member_key", "int"), "row_fault": F.expr(_ROW_FAULT)})
+        .withColumns(
+            {
+                "fault": F.expr(_FAULT),
+                "integer_key": coerce("member_key", "int"),
+                "quarantine_index": F.lit(len(layout.tables)),
+            }
+        )
         .selectExpr(
             "policy_ref",
             "struct(landing_id, parent_position, position) AS arrival",
-            f"inline(array(if(row_fault IS NULL, {_STORED_ROW}, {_QUARANTINED_ROW})))",
+            *(f"if(fault IS NULL, {sql}, {_QUARANTINED.get(name, 'NULL')}) AS {name}" for name, sql in _STORED.items()),
         )
     )
-    keys = ["table", "policy_ref", "parent_key", "position_key", "member_key"]
+    keys = ["policy_ref", "table_index", "parent_key", "position_key", "member_key"]
     return latest(rows, keys, ["arrival"]).drop("arrival", "position_key")
 
 
 def _rules(layout: Layout) -> Column:
-    """The layout as one literal, so that the plan does not grow with the number of tables."""
+    """How to treat the rows of each table, as one literal."""
 
     def rule(placed: Placed) -> dict:
         table = placed.table
         return {
-            "name": table.name,
             "path": placed.full_path.removesuffix("[]") or "$",
             "repeats": table.repeats,
-            "split_off": layout.split_off(placed),
             "plain_column": table.plain_column,
+            "placeholder": table.placeholder,
+            "placeholder_if_empty": table.placeholder_if_empty,
             "keyed_by_position": table.ordinal in placed.keys,
             "key_member": table.key_member,
             "key_is_integer": table.columns.get(table.key_member) == "int",
             "keyless_fault": table.keyless_fault,
-            "placeholder": table.placeholder,
-            "placeholder_if_empty": table.placeholder_if_empty,
         }
 
-    return F.from_json(F.lit(json.dumps([rule(placed) for placed in layout])), _RULES)
-
+    return F.from_json(F.lit(json.dumps([rule(placed) for placed in layout.tables])), _RULES)
 
-def _nodes(layout: Layout) -> str:
-    """SQL for an array of what a document holds at each table's path, once for each parent row."""
-    index = {placed.table.name: number for number, placed in enumerate(layout)}
 
-    def at(table: Table, holder: str) -> str:
-        path = f"$.{table.path.removesuffix('[]')}" if table.path else "$"
-        return f"try_variant_get({holder}, '{path}')"
+def _places(layout: Layout) -> str:
+    """SQL for an array of the ``items`` that a document holds for each table, once per parent row."""
 
-    def listed(tables: tuple[Table, ...], holder: str, position: str, key: str) -> str:
-        entries = (
-            f"named_struct('table_index', {index[table.name]}, 'parent_position', int({position}), "
-            f"'parent_key', string({key}), 'node', {at(table, holder)})"
-            for table in tables
+    def under(parent: Table | None, holder: str, position: str, key: str) -> str:
+        places = (
+            f"({index} AS table_index, int({position}) AS parent_position, string({key}) AS parent_key, "
+            f"{_items(placed.table, holder, layout.split_off(placed))} AS items)"
+            for index, placed in enumerate(layout.tables)
+            if placed.parent is parent
         )
-        return f"array({', '.join(entries)})"
-
-    def below(parent: Table) -> str:
-        value = at(parent, "doc")
-        rows = f"coalesce(try_cast({value} AS array<variant>), array())" if parent.repeats else f"array({value})"
-        key = f"try_variant_get(parent, '$.{parent.key_member}', 'string')" if parent.key_member else "i + 1"
-        is_row = f"array_size(map_keys(try_cast(parent AS map<string,variant>))) > 0 AND {key} IS NOT NULL"
-        children = listed(parent.children, "parent", "i + 1", key)
-        return f"flatten(transform({rows}, (parent, i) -> if({is_row}, {children}, array())))"
-
-    top_level = listed((layout.root, *layout.sections), "doc", "NULL", "NULL")
-    return f"concat({', '.join([top_level, *(below(table) for table in layout.sections if table.children)])})"
+        return f"array({', '.join(places)})"
+
+    def under_each(parent: Table) -> str:
+        key = f"string(parent['{parent.key_member}'])" if parent.key_member else "i + 1"
+        places = f"if(cardinality(parent) > 0 AND {key} IS NOT NULL, {under(parent, 'parent', 'i + 1', key)}, array())"
+        return f"flatten(transform(coalesce({_read(parent, 'doc', _VALUES)}, array()), (parent, i) -> {places}))"
+
+    nested = [under_each(table) for table in layout.sections if table.children]
+    return " || ".join([under(None, "doc", "NULL", "NULL"), *nested])
+
+
+def _items(table: Table, holder: str, split_off: list[str]) -> str:
+    """SQL for a table's rows, each as its ``members`` or, if it is no object, as ``plain`` text."""
+    members = _read(table, holder, _TEXTS)
+    if split_off:
+        own = f"map_filter(whole, (name, value) -> name NOT IN ({', '.join(map(repr, split_off))}))"
+        members = f"transform({_read(table, holder, _VALUES)}, whole -> CAST({own} AS {_TEXTS}))"
+    plain = "array(string(NULL))"
+    if table.repeats or table.plain_column:
+        # Writing objects out as text is slow, so it waits until something else is among them.
+        has_plain = f"exists({_read(table, holder, 'struct<>')}, item -> item IS NULL)"
+        plain = f"if({has_plain}, {_read(table, holder, 'string')}, array())"
+    return f"CAST(arrays_zip({members}, {plain}) AS array<struct<members: {_TEXTS}, plain: string>>)"
+
+
+def _read(table: Table, holder: str, data_type: str) -> str:
+    """SQL for an array of what the map ``holder`` has at a table's path, each value cast to ``data_type``."""
+    if not table.path:
+        return f"array({holder})"
+    member, dot, rest = table.path.removesuffix("[]").partition(".")
+    value = f"try_variant_get({holder}['{member}'], '${dot}{rest}', '{{}}')"
+    return value.format(f"array<{data_type}>") if table.repeats else f"array({value.format(data_type)})"
