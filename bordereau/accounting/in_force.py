@@ -13,18 +13,22 @@ from bordereau.functions.policy_fields import COMMITTED
 from bordereau.functions.policy_numbers import policy_state
 from bordereau.operators.ordering import latest
 from bordereau.operators.periods import literal_array, period_ends, periods_of, report_ranges
+from bordereau.operators.skew import HotKeys, spread_join
 from bordereau.sources.tables import read_tables
 
 _BOOKING_ORDER = ("txn_date", "txn_number", "policy_ref")
 
 
-def in_force_at(versions: DataFrame, lines: DataFrame, ends: Sequence[date]) -> DataFrame:
+def in_force_at(
+    versions: DataFrame, lines: DataFrame, ends: Sequence[date], *, hot_versions: HotKeys | None = None
+) -> DataFrame:
     """Term premium and policy count at each ``period_end``, by state and coverage.
 
     A policy is in force if its last booked version is no cancellation and has not expired.
     """
     all_ends = literal_array(sorted(ends))
-    booked = versions.where(f"{COMMITTED} AND policy_number IS NOT NULL AND txn_date < DATE'{max(ends)}'").selectExpr(
+    known = versions.where(f"{COMMITTED} AND policy_number IS NOT NULL AND txn_date < DATE'{max(ends)}'")
+    booked = known.selectExpr(
         "policy_number",
         *_BOOKING_ORDER,
         "txn_type",
@@ -39,10 +43,11 @@ def in_force_at(versions: DataFrame, lines: DataFrame, ends: Sequence[date]) ->
         .where("txn_type != 'Cancellation' AND expiration_date >= first_end")
         .select("policy_ref", policy_state(), "first_end", "last_day")
     )
-    premiums = lines.groupBy("policy_ref", report_coverage()).agg(total("annual_premium").alias("inforce_prem"))
-    # A policy has one row per coverage and period end, so counting rows counts distinct policies.
+    # A policy has one version in force at a time, so counting versions counts distinct policies.
     return (
-        premiums.join(in_force, "policy_ref")
+        spread_join(lines.select("policy_ref", "name", "annual_premium"), in_force, ["policy_ref"], hot=hot_versions)
+        .groupBy(*in_force.columns, report_coverage())
+        .agg(total("annual_premium").alias("inforce_prem"))
         .groupBy("first_end", "last_day", "policy_state", "coverage")
         .agg(*totals("inforce_prem"), F.expr("count(*) AS policies"))
         .withColumn("period_end", F.explode(F.expr(all_ends)))

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.accounting.vocabulary import with_claim_codes
-from bordereau.accounting.written import counted_lines
+from bordereau.accounting.written import counted_premium
 from bordereau.defaults import AS_OF
 from bordereau.functions.dates import month_of
 from bordereau.functions.money import MONEY, total, totals
 from bordereau.functions.policy_fields import COMMITTED, report_day
 from bordereau.operators.codes import decode, where_listed
 from bordereau.operators.periods import Period, assign_periods, periods_of, report_ranges, span
+from bordereau.operators.skew import HotKeys
 from bordereau.sources.tables import read_codes, read_tables
 
 # Each financial category with the one that undoes it.
@@ -54,6 +55,24 @@ def _of_valid_companies(claims: DataFrame, codes: DataFrame) -> DataFrame:
     return where_listed(standing_movements(claims, codes), codes.where("is_valid"), "COMPANY", "company")
 
 
+def reportable_movements(claims: DataFrame, codes: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The standing movements of valid companies and listed coverages, once per period, under report codes."""
+    return assign_periods(with_claim_codes(_of_valid_companies(claims, codes), codes, "inner"), "acc_date", periods)
+
+
+def premium_behind_claims(
+    versions: DataFrame,
+    lines: DataFrame,
+    claims: DataFrame,
+    codes: DataFrame,
+    within: Period,
+    hot_versions: HotKeys | None = None,
+) -> DataFrame:
+    """All ``counted_premium`` of a period, traced for the policies with a claim movement in it."""
+    claimed = claims.where(within.holds("acc_date"))
+    return counted_premium(versions, lines, codes, within, traced=claimed, hot_versions=hot_versions)
+
+
 def losses_by_period(
     claims: DataFrame, codes: DataFrame, periods: Sequence[Period], premium_activity: DataFrame | None = None
 ) -> DataFrame:
@@ -63,17 +82,14 @@ def losses_by_period(
     counts only in periods in which its policy also wrote premium.
     """
     grain = (*Period._fields, "company", "lob", "state", "coverage")
-    movements = assign_periods(with_claim_codes(_of_valid_companies(claims, codes), codes, "inner"), "acc_date", periods)
-    amounts = movements.selectExpr(
+    amounts = reportable_movements(claims, codes, periods).selectExpr(
         *grain, "policy_number", *(f"{amount} AS {name}" for name, amount in _LOSS_MEASURES.items())
     )
     if premium_activity is not None:
         active_days = premium_activity.select("policy_number", "report_day").distinct()
-        amounts = (
-            amounts.groupBy(*grain, "policy_number")
-            .agg(*totals(*_LOSS_MEASURES))
-            .join(assign_periods(active_days, "report_day", periods), ["policy_number", *Period._fields], "left_semi")
-        )
+        active = assign_periods(active_days, "report_day", periods)
+        per_policy = amounts.groupBy(*grain, "policy_number").agg(*totals(*_LOSS_MEASURES))
+        amounts = per_policy.join(active, ["policy_number", *Period._fields], "left_semi")
     return (
         amounts.groupBy(*grain)
         .agg(*totals(*_LOSS_MEASURES))
@@ -83,9 +99,9 @@ def losses_by_period(
 
 def incurred_and_paid_losses(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Incurred and paid losses net of recoveries, as the experience report has them."""
-    claims, versions, lines = read_tables(spark, source, "claim_ledger", "policy_versions", "vehicle_coverages")
+    versions, lines, claims = read_tables(spark, source, "policy_versions", "vehicle_coverages", "claim_ledger")
     codes, periods = read_codes(spark, source), periods_of(report_ranges(as_of))
-    activity = counted_lines(versions, lines, codes, span(periods))
+    activity = premium_behind_claims(versions, lines, claims, codes, span(periods))
     return losses_by_period(claims, codes, periods, activity).drop("paid_loss", "paid_expense")
 
 

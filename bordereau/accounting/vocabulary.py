@@ -57,20 +57,27 @@ def harmonize_report_codes(spark: SparkSession, source: str) -> DataFrame:
     """Every policy, fee and claim code in use with its report code and labels, showing which stay unmapped."""
     lines, versions, claims = read_tables(spark, source, "vehicle_coverages", "policy_versions", "claim_ledger")
     codes = read_codes(spark, source)
-    of_policies = lines.selectExpr("'policy' AS source", "name AS raw_code").select("*", report_coverage("raw_code"))
+    row_count = F.expr("count(*) AS source_rows")
+    of_policies = (
+        lines.groupBy(F.expr("name AS raw_code"))
+        .agg(row_count)
+        .withColumns({"source": F.lit("policy"), "coverage": report_coverage("raw_code")})
+    )
     of_fees = (
         versions.selectExpr("inline(fees)")
-        .selectExpr("'fee' AS source", "code AS raw_code", "description")
-        .withColumn("coverage", respell("raw_code", FEE_ALIASES))
-    )
-    of_claims = with_claim_codes(claims, codes, "left").selectExpr(
-        "'claim' AS source", "company", "lob", "cov_code AS raw_code", "coverage"
+        .groupBy(F.expr("code AS raw_code"), "description")
+        .agg(row_count)
+        .withColumns({"source": F.lit("fee"), "coverage": respell("raw_code", FEE_ALIASES)})
     )
+    of_claims = with_claim_codes(claims.groupBy("company", "lob", "cov_code").agg(row_count), codes, "left")
     keys = ("source", "company", "lob", "raw_code", "coverage")
     in_use = (
-        stack(as_house_business(stack(of_policies, of_fees)), of_claims)
+        stack(
+            as_house_business(stack(of_policies, of_fees)),
+            of_claims.selectExpr("*", "'claim' AS source", "cov_code AS raw_code"),
+        )
         .groupBy(*keys)
-        .agg(F.expr("count(*) AS source_rows"), F.expr("min(description) AS fee_desc"))
+        .agg(F.expr("sum(source_rows) AS source_rows"), F.expr("min(description) AS fee_desc"))
     )
     return with_labels(in_use, codes, "fee_desc").select(
         *keys, "company_name", "policy_type", "coverage_desc", "source_rows"

@@ -8,20 +8,30 @@ from pyspark.sql import functions as F
 
 from bordereau.accounting.vocabulary import report_coverage
 from bordereau.defaults import AS_OF
-from bordereau.functions.money import MONEY, ratio_or_zero, total
+from bordereau.functions.money import MONEY, array_total, ratio_or_zero, total
 from bordereau.functions.policy_fields import COMMITTED, report_day
 from bordereau.functions.policy_numbers import policy_state
 from bordereau.operators.codes import decode
 from bordereau.operators.periods import Period, assign_periods, assign_ranges, periods_of, report_ranges, span
+from bordereau.operators.skew import HotKeys, spread_join
 from bordereau.sources.tables import read_codes, read_tables
 
 _RATES = "array_distinct(filter(commission_rates, r -> r.value > 0 AND r.transaction_type = 'NEW'))"
 
 
-def counted_lines(versions: DataFrame, lines: DataFrame, codes: DataFrame, within: Period) -> DataFrame:
-    """The premium of each committed version and coverage name that the reports count, with its rates.
+def counted_premium(
+    versions: DataFrame,
+    lines: DataFrame,
+    codes: DataFrame,
+    within: Period,
+    *,
+    traced: DataFrame | None = None,
+    hot_versions: HotKeys | None = None,
+) -> DataFrame:
+    """The line premium that the reports count, subtotalled by report day, state, line name and rates.
 
-    A name counts if it is in a rate group, or if one of the version's rates is typed with it.
+    A line counts if its name is in a rate group, or if one of its version's rates is typed with that name.
+    The policies in ``traced`` get subtotals of their own, under their ``policy_number``; it is null otherwise.
     """
     start, end = (f"DATE'{day}'" for day in within)
     # The same as testing the later of both dates, but in a form that reaches the file scan.
@@ -31,37 +41,42 @@ def counted_lines(versions: DataFrame, lines: DataFrame, codes: DataFrame, withi
     """).select(
         "policy_ref",
         "policy_number",
+        policy_state(),
         report_day(),
         F.expr("txn_type != 'Cancellation' AS is_gross"),
-        F.expr(f"coalesce({_RATES}, array()) AS rates"),
+        F.expr(f"sort_array(coalesce({_RATES}, array())) AS rates"),
     )
-    premiums = lines.groupBy("policy_ref", "name").agg(total("effective_premium").alias("premium"))
-    joined = premiums.join(reported, "policy_ref")
-    grouped = decode(joined, codes, "RATE_GROUP", "name", rate_group="maps_to", is_grouped="true")
+    if traced is None:
+        reported = reported.withColumn("traced_number", F.lit(None).cast("string"))
+    else:
+        numbers = traced.select("policy_number").distinct().selectExpr("*", "policy_number AS traced_number")
+        reported = spread_join(reported, numbers, ["policy_number"], "left")
+    reported = reported.drop("policy_number").withColumnRenamed("traced_number", "policy_number")
+
+    # Versions share a few rate cards, so everything that involves rates is worked out on the subtotals.
+    subtotals = (
+        spread_join(lines.select("policy_ref", "name", "effective_premium"), reported, ["policy_ref"], hot=hot_versions)
+        .groupBy("policy_number", "policy_state", "report_day", "is_gross", "rates", "name")
+        .agg(total("effective_premium").alias("premium"))
+    )
+    grouped = decode(subtotals, codes, "RATE_GROUP", "name", rate_group="maps_to", is_grouped="true")
     return grouped.where("is_grouped OR array_contains(rates.commission_type, name)")
 
 
 def written_by_period(counted: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Gross and net written premium and unrounded commission of ``counted_lines``, by state and coverage.
+    """Gross and net written premium and unrounded commission of ``counted_premium``, by state and coverage.
 
     A line in a rate group is written once for each rate of that group, so two rates double it; the
     duplicate key audit lists such versions. A rate typed with a line's own name only adds commission.
     """
-    # Few versions have rates of their own, so the rates are applied to subtotals instead of to lines.
-    subtotals = (
-        counted.groupBy("report_day", policy_state(), "name", "is_gross", "is_grouped", "rate_group", "rates")
-        .agg(total("premium").alias("premium"))
-        .selectExpr(
-            "*",
-            "filter(rates, r -> r.commission_type = rate_group).value AS group_rates",
-            "filter(rates, r -> r.commission_type = name).value AS own_rates",
-        )
-        .selectExpr(
-            "*",
-            "if(is_grouped, premium * greatest(array_size(group_rates), 1), 0) AS written",
-            f"""aggregate(group_rates || own_rates, CAST(0 AS {MONEY}),
-                          (so_far, rate) -> CAST(so_far + rate AS {MONEY})) AS percent""",
-        )
+    subtotals = counted.selectExpr(
+        "*",
+        "filter(rates, r -> r.commission_type = rate_group).value AS group_rates",
+        "filter(rates, r -> r.commission_type = name).value AS own_rates",
+    ).select(
+        "*",
+        F.expr("if(is_grouped, premium * greatest(array_size(group_rates), 1), 0) AS written"),
+        F.zeroifnull(array_total("group_rates || own_rates")).alias("percent"),
     )
     return (
         assign_periods(subtotals, "report_day", periods)
@@ -79,8 +94,8 @@ def written_premium_by_range(spark: SparkSession, source: str, as_of: date = AS_
     versions, lines = read_tables(spark, source, "policy_versions", "vehicle_coverages")
     ranges = report_ranges(as_of)
     periods = periods_of(ranges)
-    written = written_by_period(counted_lines(versions, lines, read_codes(spark, source), span(periods)), periods)
-    return assign_ranges(written, ranges).select(
+    counted = counted_premium(versions, lines, read_codes(spark, source), span(periods))
+    return assign_ranges(written_by_period(counted, periods), ranges).select(
         "reporting_month",
         "date_range",
         "period_start",

@@ -120,13 +120,16 @@ def approx_policy_counts(spark: SparkSession, source: str) -> DataFrame:
     """
     versions, lines = read_tables(spark, source, "policy_versions", "vehicle_coverages")
     booked = versions.where(f"{COMMITTED} AND policy_number IS NOT NULL AND txn_date IS NOT NULL").select(
-        "policy_ref", month_of("txn_date").alias("period_start"), policy_state(), F.expr("xxhash64(policy_number) AS policy")
+        "policy_ref",
+        month_of("txn_date").alias("period_start"),
+        policy_state(),
+        # A sketch would skip an empty number, but not its hash.
+        F.expr("xxhash64(policy_number) AS policy"),
     )
+    named = lines.where("name IS NOT NULL").selectExpr("policy_ref", "name AS coverage")
     finest = ["coverage", "period_start", "policy_state"]
     return (
-        lines.where("name IS NOT NULL")
-        .selectExpr("policy_ref", "name AS coverage")
-        .distinct()
+        named.distinct()
         .join(booked, "policy_ref")
         .groupBy(*finest)
         .agg(F.hll_sketch_agg("policy", SKETCH_BUCKET_BITS).alias("sketch"))

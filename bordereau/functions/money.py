@@ -16,6 +16,12 @@ def totals(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def array_total(amounts: str) -> Column:
+    """The sum of an SQL array of amounts within one row, skipping nulls; null if it has no amount."""
+    add = f"CAST(coalesce(so_far + amount, so_far, amount) AS {MONEY})"
+    return F.expr(f"aggregate({amounts}, CAST(NULL AS {MONEY}), (so_far, amount) -> {add})")
+
+
 def ratio_or_zero(numerator: str, denominator: str, decimals: int) -> Column:
     """The quotient of two SQL expressions, rounded once; 0 for a zero denominator."""
     # Sums are typed so wide that Spark would keep only six decimals of their quotient.

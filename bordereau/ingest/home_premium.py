@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bordereau.functions.coercion import LEADING_DATE
 from bordereau.functions.dates import month_of
 from bordereau.functions.json_values import json_as
-from bordereau.functions.money import MONEY, total
+from bordereau.functions.money import MONEY, array_total, total
 from bordereau.functions.policy_fields import COMMITTED, report_day
 from bordereau.functions.policy_numbers import policy_state
 from bordereau.ingest.deliveries import documents, last_delivered
@@ -22,10 +22,6 @@ _FIELDS = {
     "txn_effective_date": ("Transaction.EffectiveDate", LEADING_DATE),
     "premium": ("TransactionTotalPremium.EffectivePremium", MONEY),
 }
-_FEE_TOTAL = f"""
-    aggregate(fees.Amount, CAST(0 AS {MONEY}),
-              (so_far, amount) -> CAST(so_far + coalesce(try_cast(amount AS {MONEY}), 0) AS {MONEY}))
-"""
 
 
 def home_premium_from_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -35,7 +31,8 @@ def home_premium_from_documents(spark: SparkSession, source: str) -> DataFrame:
     delivered = (
         read_members(documents(history, *sections), **_FIELDS)
         .withColumn("fees", json_as("FeesAndTaxes", "array<struct<Amount:string>>"))
-        .selectExpr("policy_ref", "landing_id", *_FIELDS, f"{_FEE_TOTAL} AS fee_total")
+        .withColumn("fee_total", array_total(f"try_cast(fees.Amount AS array<{MONEY}>)"))
+        .select("policy_ref", "landing_id", *_FIELDS, "fee_total")
     )
     return (
         last_delivered(delivered)

@@ -106,10 +106,11 @@ def patch_merge_submissions(
     }
     table = output_table(spark, target, "patched_submissions")
     loads = split_loads(read_table(spark, source, "submission_documents"), [new_from])
-    for seen_in, deliveries in zip(("in_stored", "in_new"), loads):
+    origins = (("true AS in_stored", "boolean(NULL) AS in_new"), ("true AS in_new",))
+    for seen_in, deliveries in zip(origins, loads):
         values = clean_nulls(read_members(documents(deliveries, *_TOP_LEVEL), **fields), list(fields))
         batch = last_delivered(values.select("policy_ref", "landing_id", *fields))
-        upsert(table, batch.withColumn(seen_in, F.lit(True)), ["policy_ref"], patch_rows)
+        upsert(table, batch.selectExpr("*", *seen_in), ["policy_ref"], patch_rows)
     origin = "CASE WHEN in_stored AND in_new THEN 'both' WHEN in_new THEN 'new' ELSE 'stored' END AS origin"
     return table.read().selectExpr("policy_ref", origin, *fields)
 

@@ -3,39 +3,34 @@
 from pyspark.sql import DataFrame
 
 from bordereau.operators.joins import stack
-from bordereau.operators.skew import spread_join
+from bordereau.operators.skew import find_hot_keys, spread_join
 from bordereau.sources.scratch import materialize
 
 
 def find_roots(links: DataFrame) -> DataFrame:
-    """For each ``node`` of ``links`` (one row each, with its ``parent``), its ``root`` and ``depth``.
+    """For each ``node`` of ``links`` (one row each, with its ``parent``), its root's row as ``root``, and ``depth``.
 
     A node whose parent is not a node is a root. Nodes that lead into a circle get nulls.
 
-    Each pass lets every unresolved node jump to its ancestor's ancestor, so a chain of length n takes
-    about log2(n) passes. A pass that resolves nothing proves that only circles are left.
+    Each node tracks the ``top`` it has climbed to. In a pass it takes over the climb of that top's parent,
+    so a chain of length n takes about log2(n) passes. A pass that resolves nothing leaves only circles.
     """
-    known = links.selectExpr("node AS parent", "true AS has_parent")
-    first = spread_join(links, known, ["parent"], "left").selectExpr(
-        "node",
-        "if(has_parent, parent, node) AS ancestor",
-        "if(has_parent, 1L, 0L) AS depth",
-        "has_parent IS NULL AS resolved",
-    )
-    advanced = materialize(first)
-    finished = []
-    while True:
-        outcomes = {resolved for (resolved,) in advanced.select("resolved").distinct().collect()}
-        if outcomes != {True, False}:
-            break
-        onward = stack(advanced, *finished).selectExpr(
-            "node AS ancestor", "ancestor AS further", "depth AS further_depth", "resolved"
-        )
-        finished.append(advanced.where("resolved"))
-        jumped = spread_join(advanced.where("NOT resolved").drop("resolved"), onward, ["ancestor"])
-        advanced = materialize(
-            jumped.selectExpr("node", "further AS ancestor", "depth + further_depth AS depth", "resolved")
+    nodes = materialize(links.selectExpr("node", "struct(*) AS top", "0L AS depth", "parent IS NULL AS resolved"))
+    finished, before = [], None
+    while (unresolved := nodes.where("NOT resolved").count()) not in (0, before):
+        above = stack(nodes, *finished).selectExpr("node AS parent", "struct(top, depth, resolved) AS above")
+        climbing = nodes.where("NOT resolved").selectExpr("*", "top.parent")
+        climbed = spread_join(climbing, above, ["parent"], "left", hot=find_hot_keys(climbing, ["parent"], unresolved))
+        finished.append(nodes.where("resolved"))
+        before = unresolved
+        nodes = materialize(
+            climbed.selectExpr(
+                "node",
+                "coalesce(above.top, top) AS top",
+                "depth + coalesce(above.depth + 1, 0) AS depth",
+                "coalesce(above.resolved, true) AS resolved",
+            )
         )
-    return stack(advanced, *finished).selectExpr(
-        "node", "if(resolved, ancestor, NULL) AS root", "CAST(if(resolved, depth, NULL) AS int) AS depth"
+    return stack(nodes, *finished).selectExpr(
+        "node", "if(resolved, top, NULL) AS root", "int(if(resolved, depth, NULL)) AS depth"
     )

@@ -49,6 +49,8 @@ def _fill_from(stored: DataFrame, batch: DataFrame, keys: Sequence[str], columns
 
 def upsert(table: StoredTable, batch: DataFrame, keys: Sequence[str], rule: MergeRule = update_rows) -> None:
     """Merge any batch into a table, creating it if needed. An empty batch leaves a stored table alone."""
+    if table.exists():
+        batch = align_types(batch, dict(table.read().dtypes))
     with staged(type_untyped_columns(batch)) as rows:
         key = F.struct(*map(quoted, keys)).alias("key")
         most_repeated = rows.groupBy(key).count().orderBy(F.desc("count")).first()

@@ -23,7 +23,8 @@ DEFAULT_HOT_KEY_ROWS = 200_000
 # A key that is not among this many heaviest holds too small a share of the rows to hold up a stage.
 MAX_HOT_KEYS = 4096
 MAX_SLICES = 8192
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SAMPLED_ROWS_AT_LIMIT = 100
+_SLICES_AT_LIMIT = 4
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,10 @@ class HotKeys:
     They only choose how rows are spread: a missed key or a hash collision never changes a result.
     """
 
-    fingerprint: str
-    hashes: tuple[int, ...]
-    slices_of_heaviest: int
-    slices_of_all: int
+    fingerprint: str = ""
+    hashes: tuple[int, ...] = ()
+    slices_of_heaviest: int = 1
+    slices_of_all: int = 1
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -45,29 +46,31 @@ class HotKeys:
         return F.expr(f"{self.fingerprint} IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate from a sample of the key columns which keys exceed ``spark.bordereau.hotKeyRows`` rows."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
+    """Estimate from a sample of the key columns which keys exceed ``spark.bordereau.hotKeyRows`` rows.
+
+    This runs a job, unless a known ``row_count`` rules hot keys out.
+    """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sampled_limit = min(limit, _SAMPLED_ROWS_PER_HOT_KEY)
+    if row_count is not None and row_count <= limit:
+        return HotKeys()
+    sampled_limit = min(limit, _SAMPLED_ROWS_AT_LIMIT)
     # The cast makes a key hash alike in a table that stores it in another type.
     typed = [f"try_cast({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
     fingerprint = f"xxhash64({', '.join(typed)})"
     heaviest = (
-        rows.selectExpr(f"{fingerprint} AS hash")
-        .sample(sampled_limit / limit, seed=0)
-        .groupBy("hash")
+        rows.sample(sampled_limit / limit, seed=0)
+        .groupBy(F.expr(fingerprint))
         .count()
         .where(f"count > {sampled_limit}")
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    slices = [math.ceil(count / sampled_limit) for _, count in heaviest]
-    return HotKeys(
-        fingerprint,
-        hashes=tuple(value for value, _ in heaviest),
-        slices_of_heaviest=min(max(slices, default=1), MAX_SLICES),
-        slices_of_all=min(sum(slices), MAX_SLICES),
-    )
+    if not heaviest:
+        return HotKeys()
+    slices = [math.ceil(_SLICES_AT_LIMIT * count / sampled_limit) for _, count in heaviest]
+    hashes = tuple(value for value, _ in heaviest)
+    return HotKeys(fingerprint, hashes, min(max(slices), MAX_SLICES), min(sum(slices), MAX_SLICES))
 
 
 def spread_join(

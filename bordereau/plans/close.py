@@ -16,11 +16,11 @@ from bordereau.functions.dates import business_day, office_times, utc_literal
 from bordereau.functions.money import MONEY, total
 from bordereau.operators.joins import stack
 from bordereau.operators.periods import SCHEDULED, run_period
-from bordereau.plans.experience import BREAKDOWN_TABLE, EXPERIENCE_TABLE, experience_breakdown, experience_report
+from bordereau.plans.experience import BREAKDOWN_TABLE, EXPERIENCE_TABLE, experience_report
 from bordereau.plans.premium_loss import PREMIUM_LOSS_TABLE, premium_loss_report
 from bordereau.plans.reconcile import MISMATCH_TABLES, reconcile_policy_billing
 from bordereau.plans.register import REGISTER_TABLE, transaction_register
-from bordereau.sources.scratch import materialize, scratch_folder
+from bordereau.sources.scratch import scratch_folder
 from bordereau.sources.store import output_table
 
 CLOSE_LOG_TABLE = "close_log"
@@ -43,8 +43,12 @@ def close_steps(spark: SparkSession, source: str, run_at: datetime, run_kind: st
     return [
         Step("register", job(transaction_register, as_of=as_of), (REGISTER_TABLE,), "written_prem"),
         Step("premium_loss", job(premium_loss_report, as_of=as_of), (PREMIUM_LOSS_TABLE,), "netwritten"),
-        Step("experience", job(experience_report, as_of=as_of), (EXPERIENCE_TABLE,), "netwritten"),
-        Step("breakdown", job(experience_breakdown, as_of=as_of, run_kind=run_kind), (BREAKDOWN_TABLE,), "netwritten"),
+        Step(
+            "experience",
+            job(experience_report, as_of=as_of, breakdown=run_kind),
+            (EXPERIENCE_TABLE, BREAKDOWN_TABLE),
+            "netwritten",
+        ),
         Step("reconciliation", job(reconcile_policy_billing), tuple(MISMATCH_TABLES.values()), "WrittenPremium"),
     ]
 
@@ -62,25 +66,27 @@ def month_end_close(
     target = target or scratch_folder(spark, "close")
     log, log_writer = output_table(spark, target, CLOSE_LOG_TABLE), Lock()
     this_run = (F.col("run_utc") == utc_literal(run_at)) & (F.col("run_kind") == run_kind)
-    run_details = {"run_kind": run_kind, **period._asdict()}
 
     def perform(step: Step) -> None:
         started = time.monotonic()
         step.run()
-        seconds = time.monotonic() - started
-        control_total = total(f"CAST({step.control_column} AS {MONEY})").alias("control_total")
-        entries = (
-            output_table(spark, target, name)
-            .read()
-            .agg(F.lit(step.name).alias("step"), F.lit(name).alias("table_name"), F.expr("count(*) AS row_count"), control_total)
-            for name in step.tables
-        )
-        details = {name: F.lit(value) for name, value in (run_details | {"seconds": seconds}).items()}
-        finished = materialize(stack(*entries).withColumns(details | office_times(utc_literal(run_at), "run")))
+        details = {"run_kind": run_kind, **period._asdict(), "seconds": time.monotonic() - started}
+        columns = {name: F.lit(value) for name, value in details.items()} | office_times(utc_literal(run_at), "run")
+        entries = stack(*(_table_entry(spark, target, step, name) for name in step.tables)).withColumns(columns)
         with log_writer:
-            log.append(finished)
+            log.append(entries)
 
     done = {name for (name,) in log.read().where(this_run).select("step").collect()} if log.exists() else set()
     steps = close_steps(spark, source, run_at, run_kind, target)
     side_by_side(spark, [partial(perform, step) for step in steps if step.name not in done])
     return log.read().where(this_run).drop("seconds")
+
+
+def _table_entry(spark: SparkSession, target: str, step: Step, name: str) -> DataFrame:
+    stored = output_table(spark, target, name).read()
+    return stored.agg(
+        F.lit(step.name).alias("step"),
+        F.lit(name).alias("table_name"),
+        F.expr("count(*) AS row_count"),
+        total(f"CAST({step.control_column} AS {MONEY})").alias("control_total"),
+    )

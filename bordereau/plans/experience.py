@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from bordereau.accounting.earning import earned_by_period, unearned_at
 from bordereau.accounting.fees import fees_by_period
 from bordereau.accounting.in_force import in_force_at
 from bordereau.accounting.vocabulary import REPORT_GRAIN, as_house_business, with_labels
+from bordereau.concurrency import side_by_side
 from bordereau.defaults import AS_OF, run_time
 from bordereau.functions.dates import month_label, run_stamp
 from bordereau.functions.money import MONEY, ratio_or_zero, total, totals
@@ -31,6 +33,7 @@ from bordereau.operators.periods import (
 from bordereau.operators.schema import conform
 from bordereau.operators.skew import find_hot_keys
 from bordereau.plans.premium_loss import REPORT_LABELS, premium_and_losses
+from bordereau.sources.scratch import materialize
 from bordereau.sources.store import output_table
 from bordereau.sources.tables import read_codes, read_tables
 
@@ -53,7 +56,7 @@ _MONEY_MEASURES = (
 CONTROL_MEASURES = (*(name for name in _MONEY_MEASURES if name != "paid"), "inforce_prem")
 
 EXPERIENCE_SCHEMA = f"""
-    reporting_month date, date_range int, period_start date, {REPORT_LABELS},
+    reporting_month date, date_range int, period_start date, period_end date, {REPORT_LABELS},
     {", ".join(f"{name} {MONEY}" for name in _MONEY_MEASURES)},
     loss_ratio decimal(18,1), avg_commission decimal(18,1), inforce_prem {MONEY}, inforce_policies bigint,
     company_code string, lob string
@@ -61,37 +64,21 @@ EXPERIENCE_SCHEMA = f"""
 
 
 def experience_rows(spark: SparkSession, source: str, ranges: Sequence[ReportRange], run_at: datetime) -> DataFrame:
-    """The labelled report for any ranges, in one plan that computes each distinct period once.
+    """The labelled report for ranges that include a single month. Each distinct period is computed once.
 
     Fees, unearned premium and the in-force figures are shown for single months only, and are 0 under the
     other ranges. ``loss_ratio`` is paid over gross premium as a fraction; ``avg_commission`` is a percentage.
     """
-    versions, lines, claims, entries, links = read_tables(
-        spark, source, "policy_versions", "vehicle_coverages", "claim_ledger", "billing_entries", "billing_accounts"
-    )
-    codes = read_codes(spark, source)
-    periods, hot = periods_of(ranges), find_hot_keys(lines, ["policy_ref"])
-    months = [shown for shown in ranges if shown.date_range == MONTH]
-
-    over_periods = stack(
-        earned_by_period(versions, lines, periods, hot_versions=hot),
-        fees_by_period(versions, entries, links, periods).withColumnRenamed("fee_code", "coverage"),
-    )
-    figures = assign_ranges(
-        stack(premium_and_losses(versions, lines, claims, codes, periods), as_house_business(over_periods)), ranges
-    )
-    if months:
-        ends = period_ends(periods_of(months))
-        at_ends = stack(unearned_at(versions, lines, ends, hot_versions=hot), in_force_at(versions, lines, ends))
-        ending_there = f"inline(filter({literal_array(months)}, r -> r.period_end = period_end))"
-        figures = stack(figures, as_house_business(at_ends).selectExpr("* EXCEPT (period_end)", ending_there))
-
-    report = figures.groupBy("reporting_month", "date_range", "period_start", *REPORT_GRAIN).agg(
-        *totals("grosswritten", "netwritten", "earned_prem", "unearned_prem", "incurred", "paid", "inforce_prem"),
-        total("fees", f"date_range = {MONTH}").alias("fees"),
-        F.expr("coalesce(sum(commission), 0) AS commission"),
-        F.expr("coalesce(max(inforce_policies), 0) AS inforce_policies"),
-        F.expr("min(fee_desc) AS fee_desc"),
+    report = (
+        _figures(spark, source, ranges)
+        .groupBy(*ReportRange._fields, *REPORT_GRAIN)
+        .agg(
+            *totals("grosswritten", "netwritten", "earned_prem", "unearned_prem", "incurred", "paid", "inforce_prem"),
+            total("fees", f"date_range = {MONTH}").alias("fees"),
+            F.expr("coalesce(sum(commission), 0) AS commission"),
+            F.expr("coalesce(max(inforce_policies), 0) AS inforce_policies"),
+            F.expr("min(fee_desc) AS fee_desc"),
+        )
     )
     derived = {
         "reporting_period": month_label("reporting_month"),
@@ -101,7 +88,38 @@ def experience_rows(spark: SparkSession, source: str, ranges: Sequence[ReportRan
         "loss_ratio": ratio_or_zero("paid", "grosswritten", 1),
         "avg_commission": ratio_or_zero("100 * commission", "netwritten", 1),
     }
-    return conform(with_labels(report, codes, "fee_desc").withColumns(derived | run_stamp(run_at)), EXPERIENCE_SCHEMA)
+    labelled = with_labels(report, read_codes(spark, source), "fee_desc")
+    return conform(labelled.withColumns(derived | run_stamp(run_at)), EXPERIENCE_SCHEMA)
+
+
+def _figures(spark: SparkSession, source: str, ranges: Sequence[ReportRange]) -> DataFrame:
+    """The rows of all measures, stacked under their ranges. Each is a small result, and they run side by side."""
+    versions, lines, claims, entries, links = read_tables(
+        spark, source, "policy_versions", "vehicle_coverages", "claim_ledger", "billing_entries", "billing_accounts"
+    )
+    periods, ends = periods_of(ranges), period_ends(periods_of(ranges, MONTH))
+    hot = find_hot_keys(lines, ["policy_ref"])
+    measures = (
+        partial(premium_and_losses, versions, lines, claims, read_codes(spark, source), periods, hot),
+        partial(earned_by_period, versions, lines, periods, hot_versions=hot),
+        partial(fees_by_period, versions, entries, links, periods),
+        partial(unearned_at, versions, lines, ends, hot_versions=hot),
+        partial(in_force_at, versions, lines, ends, hot_versions=hot),
+    )
+    written_and_lost, earned, fees, unearned, in_force = side_by_side(
+        spark, [lambda measure=measure: materialize(measure()) for measure in measures]
+    )
+    over_periods = as_house_business(stack(earned, fees.withColumnRenamed("fee_code", "coverage")))
+    months = literal_array(shown for shown in ranges if shown.date_range == MONTH)
+    at_month_ends = as_house_business(stack(unearned, in_force)).selectExpr(
+        "* EXCEPT (period_end)", f"inline(filter({months}, month -> month.period_end = period_end))"
+    )
+    return stack(assign_ranges(stack(written_and_lost, over_periods), ranges), at_month_ends)
+
+
+def _breakdown_range(run_kind: str, as_of: date) -> ReportRange:
+    period = run_period(run_kind, as_of)
+    return ReportRange(period.period_start, MONTH, *period)
 
 
 def experience_report(
@@ -109,21 +127,31 @@ def experience_report(
     source: str,
     as_of: date = AS_OF,
     open_months: int = 2,
+    breakdown: str | None = None,
     run_at: datetime | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Refresh the stored experience report for month, year to date and thirteen trailing months.
 
     The last ``open_months`` reporting months, through that of ``as_of``, are replaced together. Earlier ones
-    stay as they were reported. Returns the whole stored report.
+    stay as they were reported. Given a run kind as ``breakdown``, the same pass also stores the
+    ``experience_breakdown``. Returns the whole stored report.
     """
     ranges = report_ranges(as_of, open_months)
+    single = _breakdown_range(breakdown, as_of) if breakdown else None
+    rows = experience_rows(spark, source, sorted({*ranges, single} - {None}), run_at or run_time(as_of))
+    if single:
+        rows = materialize(rows)
+        output_table(spark, target, BREAKDOWN_TABLE).replace(rows.where(_is_in([single])))
     table = output_table(spark, target, EXPERIENCE_TABLE)
-    rows = experience_rows(spark, source, ranges, run_at or run_time(as_of))
-    table.replace_periods(rows, "reporting_month", {shown.reporting_month for shown in ranges})
+    table.replace_periods(rows.where(_is_in(ranges)), "reporting_month", {shown.reporting_month for shown in ranges})
     return table.read()
 
 
+def _is_in(ranges: Sequence[ReportRange]) -> str:
+    return f"array_contains({literal_array(ranges)}, struct({', '.join(ReportRange._fields)}))"
+
+
 def experience_breakdown(
     spark: SparkSession,
     source: str,
@@ -133,10 +161,8 @@ def experience_breakdown(
     target: str | None = None,
 ) -> DataFrame:
     """Replace the stored experience of one period: the closed month, or for an ad hoc run the month so far."""
-    period = run_period(run_kind, as_of)
     table = output_table(spark, target, BREAKDOWN_TABLE)
-    ranges = [ReportRange(period.period_start, MONTH, *period)]
-    table.replace(experience_rows(spark, source, ranges, run_at or run_time(as_of)))
+    table.replace(experience_rows(spark, source, [_breakdown_range(run_kind, as_of)], run_at or run_time(as_of)))
     return table.read()
 
 
@@ -150,7 +176,7 @@ def control_totals(report: DataFrame, checked_month: date) -> DataFrame:
             F.expr(f"CASE date_range {labels} END AS range_label"),
             F.expr("count(*) AS row_count"),
             F.expr(f"{is_checked} AS checked"),
-            *(F.expr(f"CAST(sum({name}) FILTER (WHERE {is_checked}) AS {MONEY}) AS {name}") for name in CONTROL_MEASURES),
+            *(F.when(F.expr(is_checked), total(name)).alias(name) for name in CONTROL_MEASURES),
         )
         .orderBy("reporting_month", "date_range")
     )

@@ -6,15 +6,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bordereau.accounting.losses import losses_by_period
+from bordereau.accounting.losses import losses_by_period, premium_behind_claims
 from bordereau.accounting.vocabulary import REPORT_GRAIN, as_house_business, with_labels
-from bordereau.accounting.written import counted_lines, written_by_period
+from bordereau.accounting.written import written_by_period
 from bordereau.defaults import AS_OF, run_time
 from bordereau.functions.dates import month_label, run_stamp
 from bordereau.functions.money import totals
 from bordereau.operators.joins import stack
 from bordereau.operators.periods import TRAILING_MONTH_COUNT, Period, month_to_date, span, trailing_months
 from bordereau.operators.schema import conform
+from bordereau.operators.skew import HotKeys
 from bordereau.sources.scratch import materialize
 from bordereau.sources.store import output_table
 from bordereau.sources.tables import read_codes, read_tables
@@ -30,10 +31,15 @@ PREMIUM_LOSS_SCHEMA = f"{REPORT_LABELS}, {', '.join(f'{name} double' for name in
 
 
 def premium_and_losses(
-    versions: DataFrame, lines: DataFrame, claims: DataFrame, codes: DataFrame, periods: Sequence[Period]
+    versions: DataFrame,
+    lines: DataFrame,
+    claims: DataFrame,
+    codes: DataFrame,
+    periods: Sequence[Period],
+    hot_versions: HotKeys | None = None,
 ) -> DataFrame:
-    """The written premium rows and the loss rows of the periods, stacked at the report grain."""
-    counted = counted_lines(versions, lines, codes, span(periods))
+    """The written premium rows and the loss rows of the periods, stacked, from one pass over the lines."""
+    counted = materialize(premium_behind_claims(versions, lines, claims, codes, span(periods), hot_versions))
     return stack(
         as_house_business(written_by_period(counted, periods)),
         losses_by_period(claims, codes, periods, counted).withColumnRenamed("state", "policy_state"),

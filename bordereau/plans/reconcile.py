@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from bordereau.concurrency import side_by_side
 from bordereau.defaults import RUN_AT
-from bordereau.functions.money import MONEY
+from bordereau.functions.money import array_total
 from bordereau.operators.joins import stack
 from bordereau.operators.skew import find_hot_keys, spread_join
 from bordereau.reconciliation.ledgers import (
     BILLED_FEES_AND_TAXES,
+    LEDGER_TABLES,
     SETTLING_MINUTES,
     TERM_KEY,
     settled_sides,
@@ -27,11 +28,6 @@ from bordereau.sources.tables import read_codes, read_tables
 
 MISMATCH_TABLES = {"Policy": "only_in_policy", "Billing": "only_in_billing"}
 
-_WRITTEN_FEES = f"""
-    aggregate(coalesce(fees.amount, array()), CAST(0 AS {MONEY}),
-              (so_far, fee) -> CAST(so_far + coalesce(fee, 0) AS {MONEY}))
-"""
-
 
 def reconcile_policy_billing(
     spark: SparkSession,
@@ -48,7 +44,7 @@ def reconcile_policy_billing(
     policies whose totals differ by ``min_variance`` or more are examined, and none of the ``exceptions``
     (by default the listed ones). Replaces the tables ``only_in_policy`` and ``only_in_billing``.
     """
-    versions, transactions, terms = read_tables(spark, source, "policy_versions", "billing_transactions", "billing_terms")
+    versions, transactions, terms = read_tables(spark, source, *LEDGER_TABLES)
     codes = read_codes(spark, source)
     written, billed = settled_sides(versions, transactions, codes, run_at, settling_minutes)
     numbers, hot_policies, hot_terms = side_by_side(
@@ -100,14 +96,14 @@ def reconcile_policy_billing(
 
 
 def _policy_rows(written: DataFrame) -> DataFrame:
-    return written.selectExpr(
+    return written.withColumn("fees_and_taxes", F.zeroifnull(array_total("fees.amount"))).selectExpr(
         "'Policy' AS source",
         "policy_number",
         "effective_date",
         "txn_date AS transaction_date",
         "effective_premium AS amount",
         "annual_premium AS term_premium",
-        f"{_WRITTEN_FEES} AS fees_and_taxes",
+        "fees_and_taxes",
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bordereau.accounting.fees import LIVE_LINK, paid_fees
 from bordereau.defaults import AS_OF, run_time
 from bordereau.functions.dates import month_of, run_stamp, us_date
-from bordereau.functions.money import MONEY
+from bordereau.functions.money import MONEY, array_total
 from bordereau.functions.policy_fields import COMMITTED, NEW_BUSINESS
 from bordereau.functions.policy_numbers import product_prefix, serial_part
 from bordereau.operators.joins import stack
@@ -46,6 +46,7 @@ _LABEL = f"""
          WHEN txn_type = 'Cancellation' THEN 'Cancellation - ' || premium_type
          ELSE txn_type END
 """
+_TIMING = "CASE WHEN effective < enddate THEN 'Current' WHEN effective >= enddate THEN 'Future' END"
 
 
 def register_rows(versions: DataFrame, entries: DataFrame, links: DataFrame, within: Period) -> DataFrame:
@@ -74,7 +75,7 @@ def register_rows(versions: DataFrame, entries: DataFrame, links: DataFrame, wit
                 "policytype": product_prefix("policy_number"),
                 "policynumber": serial_part("policy_number"),
                 "transaction_eff_date": us_date("effective"),
-                "effective_type": F.expr("CASE effective < enddate WHEN true THEN 'Current' WHEN false THEN 'Future' END"),
+                "effective_type": F.expr(_TIMING),
             }
         )
     )
@@ -86,14 +87,10 @@ def _policy_transactions(versions: DataFrame, within: Period) -> DataFrame:
         f"policy_status = '{status}'" + (f" AND txn_type = '{txn_type}'" if txn_type else "")
         for status, txn_type in LISTED_WHEN_VOIDED.items()
     )
-
-    def fee_total(field: str) -> str:
-        add = f"CAST(coalesce(so_far + fee, so_far, fee) AS {MONEY})"
-        return f"aggregate(fees.{field}, CAST(NULL AS {MONEY}), (so_far, fee) -> {add})"
-
     return (
         versions.where(within.holds("txn_date"))
         .where(f"array_size(fees) > 0 AND ({COMMITTED} OR txn_status = 'Voided' AND ({listed_void}))")
+        .withColumns({"term_fees": array_total("fees.annual_amount"), "charged_fees": array_total("fees.amount")})
         .selectExpr(
             "*",
             "txn_status = 'Voided' AS is_voided",
@@ -108,8 +105,8 @@ def _policy_transactions(versions: DataFrame, within: Period) -> DataFrame:
             f"{_LABEL} AS transaction_type",
             "if(is_voided, 0, direction * annual_premium) AS inforce_prem",
             "if(is_voided, 0, effective_premium) AS written_prem",
-            f"if(is_free_of_fees, 0, direction * {fee_total('annual_amount')}) AS inforce_fees",
-            f"if(is_free_of_fees, 0, {fee_total('amount')}) AS written_fees",
+            "if(is_free_of_fees, 0, direction * term_fees) AS inforce_fees",
+            "if(is_free_of_fees, 0, charged_fees) AS written_fees",
         )
     )
 

@@ -139,7 +139,7 @@ facts AS (
     UNION ALL BY NAME
     SELECT * RENAME (state AS policy_state) FROM losses JOIN ranges USING (period_start, period_end)
 )
-SELECT reporting_month, date_range, period_start, strftime(reporting_month, '%B %Y') AS reporting_period,
+SELECT reporting_month, date_range, period_start, period_end, strftime(reporting_month, '%B %Y') AS reporting_period,
        '07/15/2025' AS rundate, '08:00:00' AS runtime, co.description AS company,
        lob || ' - ' || li.description AS policy_type, policy_state, coverage,
        min(coalesce(gr.description, cv.description, fee_desc)) AS coverage_desc,

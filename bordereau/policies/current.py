@@ -58,10 +58,11 @@ def current_status_conflicts(spark: SparkSession, source: str) -> DataFrame:
 def lapsed_policies(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Policies whose latest bound term has expired, with their number of terms and the days since."""
     base_number, renewal_no = split_renewal("policy_number")
+    carried = ("policy_number", "policy_status", "expiration_date", "agency_code", "annual_premium")
     bound = (
         read_table(spark, source, "policy_current")
         .where(f"length(policy_number) >= {ISSUED_NUMBER_LENGTH} AND bind_date IS NOT NULL")
-        .select(*TRANSACTION_ORDER, "policy_number", "policy_status", "expiration_date", "agency_code", "annual_premium")
+        .select(*TRANSACTION_ORDER, *carried)
         .withColumns({"base_number": base_number, "renewal_no": renewal_no})
     )
     return (

@@ -13,8 +13,6 @@ from bordereau.operators.ancestry import find_roots
 from bordereau.operators.joins import stack
 from bordereau.operators.ordering import latest, sequence_rows
 from bordereau.operators.periods import literal_array, month_start, trailing_months
-from bordereau.operators.skew import spread_join
-from bordereau.sources.scratch import materialize
 from bordereau.sources.tables import read_table, read_tables
 
 TRANSACTION_ORDER = ("txn_number", "policy_ref")
@@ -153,17 +151,16 @@ def merge_keep_newest(spark: SparkSession, source: str) -> DataFrame:
 
 def policy_lineage(spark: SparkSession, source: str) -> DataFrame:
     """Each term's original term through all renewals and rewrites, giving its true inception and tenure."""
-    terms = materialize(
+    terms = (
         read_table(spark, source, "policy_versions")
         .where(is_filled("policy_number"))
         .groupBy(F.expr("policy_number AS node"))
         .agg(F.expr("max(previous_policy_number) AS parent"), F.expr("min(effective_date) AS inception"))
     )
-    roots = find_roots(terms.select("node", "parent"))
-    return spread_join(roots, terms.selectExpr("node AS root", "inception"), ["root"], "left").selectExpr(
+    return find_roots(terms).selectExpr(
         "node AS policy_number",
-        "root AS root_number",
+        "root.node AS root_number",
         "depth",
-        "inception AS original_inception",
+        "root.inception AS original_inception",
         "root IS NULL AS circular",
     )

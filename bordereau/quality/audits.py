@@ -53,11 +53,12 @@ def orphan_counts(children: DataFrame, parents: DataFrame, *keys: str) -> DataFr
 def duplicate_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """Repeated vehicles, coverages, commission rates and fees within a version."""
     vehicles, lines, versions = read_tables(spark, source, "vehicles", "vehicle_coverages", "policy_versions")
+    rates, fees = (versions.select("policy_ref", F.inline(name)) for name in ("commission_rates", "fees"))
     checks = {
         "vehicle": (vehicles, ["unit_id"]),
         "coverage": (lines, ["unit_id", "name"]),
-        "rate": (versions.selectExpr("policy_ref", "inline(commission_rates)"), ["commission_type", "transaction_type"]),
-        "fee": (versions.selectExpr("policy_ref", "inline(fees)"), ["code"]),
+        "rate": (rates, ["commission_type", "transaction_type"]),
+        "fee": (fees, ["code"]),
     }
     findings = (
         repeated_keys(rows, "policy_ref", *keys)

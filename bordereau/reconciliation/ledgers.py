@@ -18,6 +18,7 @@ from bordereau.operators.skew import spread_join
 from bordereau.sources.schemas import BILLING_FEE_COLUMNS
 from bordereau.sources.tables import read_codes, read_tables
 
+LEDGER_TABLES = ("policy_versions", "billing_transactions", "billing_terms")
 TERM_KEY = ["policy_num", "effective_date"]
 SETTLING_MINUTES = 30
 
@@ -68,11 +69,12 @@ def term_amounts(versions: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def resolve_billing_term_numbers(spark: SparkSession, source: str) -> DataFrame:
     """Every billing transaction with its full policy number, a label and one total of its fees and taxes."""
-    transactions, terms, versions = read_tables(spark, source, "billing_transactions", "billing_terms", "policy_versions")
+    versions, transactions, terms = read_tables(spark, source, *LEDGER_TABLES)
+    codes = read_codes(spark, source)
     copied = (*TERM_KEY, "endorsement", "endorsement_date", "premium")
     postings = transactions.selectExpr(*copied, "status_reason", f"{BILLED_FEES_AND_TAXES} AS fees_and_taxes")
     numbered = spread_join(postings, term_numbers(terms, versions), TERM_KEY, "left")
-    labelled = decode(numbered, read_codes(spark, source), "STATUS_REASON", "status_reason", transaction_type="description")
+    labelled = decode(numbered, codes, "STATUS_REASON", "status_reason", transaction_type="description")
     return labelled.fillna({"resolved_by": "unresolved"}).select(
         *copied, "policy_number", "resolved_by", "transaction_type", "fees_and_taxes"
     )

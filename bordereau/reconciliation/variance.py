@@ -13,6 +13,7 @@ from bordereau.operators.joins import stack
 from bordereau.reconciliation.ledgers import (
     FROM_BILLING,
     FROM_POLICY,
+    LEDGER_TABLES,
     SETTLING_MINUTES,
     TERM_KEY,
     settled_sides,
@@ -51,7 +52,8 @@ def policy_variances(written: DataFrame, billed: DataFrame, numbers: DataFrame)
         written.selectExpr("'Policy' AS source", "policy_number", "1L AS row_count", "effective_premium AS amount"),
         billed_terms.selectExpr("'Billing' AS source", "policy_number", "row_count", "amount"),
     )
-    return both.groupBy("policy_number").agg(*side_totals("row_count")).selectExpr("*", VARIANCE).selectExpr("*", _BUCKET)
+    per_policy = both.groupBy("policy_number").agg(*side_totals("row_count"))
+    return per_policy.selectExpr("*", VARIANCE).selectExpr("*", _BUCKET)
 
 
 def mark_reportable(variances: DataFrame, codes: DataFrame, exceptions: Sequence[str] | None = None) -> DataFrame:
@@ -64,7 +66,7 @@ def mark_reportable(variances: DataFrame, codes: DataFrame, exceptions: Sequence
 
 
 def _marked_variances(spark: SparkSession, source: str, run_at: datetime, settling_minutes: int) -> DataFrame:
-    versions, transactions, terms = read_tables(spark, source, "policy_versions", "billing_transactions", "billing_terms")
+    versions, transactions, terms = read_tables(spark, source, *LEDGER_TABLES)
     codes = read_codes(spark, source)
     written, billed = settled_sides(versions, transactions, codes, run_at, settling_minutes)
     return mark_reportable(policy_variances(written, billed, term_numbers(terms, versions)), codes)

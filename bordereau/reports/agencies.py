@@ -41,11 +41,12 @@ def with_agency_labels(policies: DataFrame, codes: DataFrame) -> DataFrame:
 def active_policies_by_agency(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Publish every active policy with its insured, split address, agency, agent and term premium."""
     current = read_table(spark, source, "policy_current")
-    term = ("policy_status", "effective_date", "expiration_date", "txn_type", "annual_premium", "first_name", "last_name")
+    term = ("policy_status", "effective_date", "expiration_date", "txn_type", "annual_premium")
+    names = ("first_name", "last_name")
     place = ("city", "state", "postal_code", "agency_code", "agency_name", "agent_code", "agent_location")
     started = current.where(
         f"length(rtrim(policy_number)) >= {_LISTED_NUMBER_LENGTH} AND effective_date <= DATE'{as_of}'"
-    ).select("policy_number", "policy_ref", "street", *term, *place)
+    ).select("policy_number", "policy_ref", "street", *term, *names, *place)
 
     prefix, serial = split_at_first_digit("policy_number")
     is_numbered = F.expr("street RLIKE '^[0-9]'")
@@ -63,6 +64,7 @@ def active_policies_by_agency(spark: SparkSession, source: str, as_of: date = AS
             prefix.alias("prefix"),
             serial.alias("serial"),
             *term,
+            *names,
             F.when(is_numbered, first_word("street")).alias("building_number"),
             street_name.alias("street_name"),
             *place,

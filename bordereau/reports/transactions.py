@@ -64,6 +64,7 @@ def transaction_rows(versions: DataFrame, current: DataFrame, codes: DataFrame,
         array_max(transform(installments, i -> (try_cast(left(i.Date, 10) AS date) AS due,
                                                 try_cast(i.DownPay AS {MONEY}) AS amount))).amount
     """
+    needed = "CASE policy_status WHEN 'Pending Cancellation' THEN 0 WHEN 'Policy Cancelled' THEN effective_premium END"
     in_time = f"(effective_date >= DATE'{as_of - timedelta(days=REINSTATEMENT_DAYS)}') IS TRUE"
     per_plan = read_members(
         versions.withColumn("plan", F.explode_outer(selected_plans())),
@@ -78,9 +79,7 @@ def transaction_rows(versions: DataFrame, current: DataFrame, codes: DataFrame,
             "plan_installment": F.expr(last_installment),
             "revised_term_premium": F.col("annual_premium"),
             "additional_premium": F.col("effective_premium"),
-            "premium_needed": F.expr(
-                "CASE policy_status WHEN 'Pending Cancellation' THEN 0 WHEN 'Policy Cancelled' THEN effective_premium END"
-            ),
+            "premium_needed": F.expr(needed),
             "eligible": F.expr(f"if(policy_status IN ('Pending Cancellation', 'Policy Cancelled'), {in_time}, NULL)"),
         }
     )
@@ -92,9 +91,8 @@ def transaction_rows(versions: DataFrame, current: DataFrame, codes: DataFrame,
 
 
 def _client_transactions(spark: SparkSession, source: str, client: str, as_of: date) -> DataFrame:
-    versions, current = (
-        table.where(F.col("client") == client) for table in read_tables(spark, source, "policy_versions", "policy_current")
-    )
+    tables = read_tables(spark, source, "policy_versions", "policy_current")
+    versions, current = (table.where(F.col("client") == client) for table in tables)
     return transaction_rows(versions, current, read_codes(spark, source), as_of)
 
 
@@ -216,14 +214,15 @@ def status_timeline(spark: SparkSession, source: str) -> DataFrame:
         versions.selectExpr("'Version' AS source", *insured, *term, "inline(status_history)"),
         current.selectExpr("'Policy' AS source", *insured, *term, "inline(status_history)"),
     )
-    firsts = (f"min(changed_date) FILTER (WHERE new_status = '{status}') AS {name}" for name, status in MILESTONES.items())
+    firsts = (f"min(if(new_status = '{status}', changed_date, NULL)) AS {name}" for name, status in MILESTONES.items())
+    person = "first_name || ' ' || middle_name || ' ' || last_name"
     is_firm = "trim(first_name) = '' AND trim(last_name) = ''"
     return (
         changes.groupBy("source", *insured, *term)
         .agg(*map(F.expr, firsts))
         .select(
             "source",
-            F.expr(f"if({is_firm}, display_name, first_name || ' ' || middle_name || ' ' || last_name) AS insured_name"),
+            F.expr(f"if({is_firm}, display_name, {person}) AS insured_name"),
             "policy_number",
             "product",
             us_date("effective_date").alias("eff_date"),

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.defaults import AS_OF
@@ -52,14 +52,7 @@ def with_premium_split(standing: DataFrame, codes: DataFrame) -> DataFrame:
     written = (
         decode(factors, codes, "TRUCK_GROUP", "factor.name", coverage_group="maps_to")
         .groupBy(*(name for name in standing.columns if name != "premium_factors"))
-        .agg(
-            *(
-                F.when(F.count("slot") > 0, total("factor.annual_premium", f"coverage_group = '{group.upper()}'")).alias(
-                    f"written_{group}"
-                )
-                for group in COVERAGE_GROUPS
-            )
-        )
+        .agg(*map(_written_in_group, COVERAGE_GROUPS))
         .selectExpr(
             "*",
             "annual_premium AS written_total",
@@ -79,11 +72,18 @@ def with_premium_split(standing: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def _written_in_group(group: str) -> Column:
+    """0 for a group without factors, but null for a policy without any."""
+    in_group = total("factor.annual_premium", f"coverage_group = '{group.upper()}'")
+    return F.when(F.count("slot") > 0, in_group).alias(f"written_{group}")
+
+
 def with_profile(standing: DataFrame) -> DataFrame:
     """Add the billing plan, the city and state of the company address, and the logistics providers."""
     billing_plan = """
         CASE WHEN array_contains(billing_plans, 'Settlement Deduction') THEN 'Settlement Deduction'
-             WHEN exists(billing_plans, p -> p IN ('Monthly', 'Weekly') OR contains(p, 'Direct Bill')) THEN 'Direct Bill'
+             WHEN exists(billing_plans, p -> p IN ('Monthly', 'Weekly') OR contains(p, 'Direct Bill'))
+                 THEN 'Direct Bill'
              WHEN array_size(billing_plans) > 0 THEN '' END
     """
     company_address = """
@@ -140,9 +140,8 @@ def trucking_statement_as_printed(spark: SparkSession, source: str, as_of: date
     statement = with_truck_counts(with_premium_split(profiled, read_codes(spark, source)), vehicles)
     as_text = {name: currency_text(name) for name in (*PREMIUM_COLUMNS, "commission")}
     as_text["commission_rate"] = F.expr(f"string(CAST(commission_rate / 100 AS {MONEY}))")
-    printed = statement.withColumns(as_text).select(
-        *POLICY, "effective_date", "expiration_date", "term_group", *PROFILE_COLUMNS, *TRUCK_COLUMNS, "earned_days", *as_text
-    )
+    term = ("effective_date", "expiration_date", "term_group", "earned_days")
+    printed = statement.withColumns(as_text).select(*POLICY, *term, *PROFILE_COLUMNS, *TRUCK_COLUMNS, *as_text)
     return publish_view(printed.fillna("", ["commission", "commission_rate"]), "trucking_statement_as_printed")
 
 

@@ -26,13 +26,13 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         *labels,
         "path",
         "modificationTime",
-        F.posexplode(F.coalesce(parse_whole(text, "array<variant>"), unreadable)),
+        F.posexplode(F.coalesce(parse_whole(text, "array<string>"), unreadable)),
     )
     return elements.select(
         *labels,
         F.expr("format_string('%015d %s %09d', unix_millis(modificationTime), path, pos + 1) AS landing_id"),
         F.expr("path AS file"),
-        F.expr("to_json(col) AS body"),
+        F.expr("col AS body"),
     )
 
 

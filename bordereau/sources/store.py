@@ -61,11 +61,16 @@ class StoredTable:
         self._publish(self._current(), [self._write(rows)], rows.schema)
 
     def append(self, rows: DataFrame, mark: str | None = None) -> None:
-        """Add rows, by column name. A repeat of the last append's ``mark`` is ignored, so retries are safe."""
+        """Add rows, by column name. Rows with the ``mark`` of the last append are a retry, and are not added.
+
+        They are computed all the same, since that is when a stream updates its state.
+        """
         edition = self._current()
-        if mark is None or mark != edition.mark:
-            rows = self._in_stored_schema(edition, rows)
-            self._publish(edition, [*edition.paths, self._write(rows)], rows.schema, mark)
+        if mark is not None and mark == edition.mark:
+            rows.write.save(format="noop", mode="append")
+            return
+        rows = self._in_stored_schema(edition, rows)
+        self._publish(edition, [*edition.paths, self._write(rows)], rows.schema, mark)
 
     def replace_periods(self, rows: DataFrame, column: str, periods: Iterable[date] = ()) -> None:
         """Replace the periods that the date ``column`` of ``rows`` holds, and empty any other ``periods``.

@@ -17,7 +17,7 @@ from bordereau.ingest.deliveries import documents, parse_members
 from bordereau.operators.codes import decode
 from bordereau.operators.nested import read_members
 from bordereau.operators.ordering import latest
-from bordereau.policies.history import TRANSACTION_ORDER
+from bordereau.policies.history import EFFECT_ORDER, TRANSACTION_ORDER
 from bordereau.reconciliation.ledgers import TERM_KEY, term_amounts
 from bordereau.reconciliation.variance import VARIANCE, side_totals
 from bordereau.reports.transactions import COMMITTED_LABEL
@@ -103,8 +103,9 @@ def track_new_postings(transactions: DataFrame, table: StoredTable, codes: DataF
 
 def stream_document_upserts(spark: SparkSession, source: str) -> DataFrame:
     """A policy table kept up to date as documents land, in whatever order they come."""
+    deliveries = read_table(spark, source, "policy_documents")
     table, quarantine = (output_table(spark, None, name) for name in ("live_policies", "live_quarantine"))
-    replay([read_table(spark, source, "policy_documents")], partial(track_documents, table=table, quarantine=quarantine))
+    replay([deliveries], partial(track_documents, table=table, quarantine=quarantine))
     return table.read()
 
 
@@ -118,7 +119,7 @@ def stream_daily_premium(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_open_cancellation_notices(spark: SparkSession, source: str) -> DataFrame:
     """Live cancellation states, showing which notices were neither rescinded nor carried out."""
-    versions = _versions(spark, source, "policy_number", "txn_type", "txn_date", "txn_effective_date", *TRANSACTION_ORDER)
+    versions = _versions(spark, source, "policy_number", "txn_type", "txn_date", *EFFECT_ORDER)
     table = output_table(spark, None, "live_cancellation_notices")
     replay([versions], partial(track_cancellation_notices, table=table))
     return table.read()

@@ -20,7 +20,9 @@ def keep_current(
     """
 
     def store(changed: DataFrame, _: int) -> None:
-        merge_distinct(table, changed, keys, lambda *sides: replace_rows(*sides).where(keep))
+        # A merge reads its batch several times, and each read would update the stream's state again.
+        with staged(changed) as rows:
+            merge_distinct(table, rows, keys, lambda *sides: replace_rows(*sides).where(keep))
 
     table.create_if_missing(totals.schema)
     return _on_each_update(totals, table, store)
@@ -52,10 +54,5 @@ def append_all(rows: DataFrame, table: StoredTable) -> DataStreamWriter:
 
 
 def _on_each_update(stream: DataFrame, table: StoredTable, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    def store_once(batch: DataFrame, batch_id: int) -> None:
-        # Without this, each use of the batch would read the input and update the state again.
-        with staged(batch) as rows:
-            store(rows, batch_id)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(store_once)
+    writer = stream.writeStream.outputMode("update").foreachBatch(store)
     return writer.option("checkpointLocation", f"{table.folder}/_checkpoint")
