@@ -193,10 +193,10 @@ def _by_state_and_coverage(
     )
 
 
-def earned_premium(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """Earned premium by period, state and coverage as the experience report has it, with catch-up."""
+def earned_premium(spark: SparkSession, source: str, as_of: date = AS_OF, catch_up: bool = True) -> DataFrame:
+    """Earned premium by period, state and coverage; with ``catch_up`` for backdating, as in the experience report."""
     versions, lines = read_tables(spark, source, "policy_versions", "vehicle_coverages")
-    return earned_by_period(versions, lines, periods_of(report_ranges(as_of)))
+    return earned_by_period(versions, lines, periods_of(report_ranges(as_of)), catch_up=catch_up)
 
 
 def earned_premium_catch_up(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:

@@ -97,11 +97,16 @@ def losses_by_period(
     )
 
 
-def incurred_and_paid_losses(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """Incurred and paid losses net of recoveries, as the experience report has them."""
+def incurred_and_paid_losses(
+    spark: SparkSession, source: str, as_of: date = AS_OF, require_premium: bool = True
+) -> DataFrame:
+    """Incurred and paid losses net of recoveries, by period, company, line, state and coverage.
+
+    With ``require_premium``, as in the experience report, only policies that wrote premium in a period count.
+    """
     versions, lines, claims = read_tables(spark, source, "policy_versions", "vehicle_coverages", "claim_ledger")
     codes, periods = read_codes(spark, source), periods_of(report_ranges(as_of))
-    activity = premium_behind_claims(versions, lines, claims, codes, span(periods))
+    activity = premium_behind_claims(versions, lines, claims, codes, span(periods)) if require_premium else None
     return losses_by_period(claims, codes, periods, activity).drop("paid_loss", "paid_expense")
 
 

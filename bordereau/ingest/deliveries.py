@@ -17,12 +17,13 @@ _FAULT = """
 """
 
 
-def parse_members(deliveries: DataFrame, *members: str) -> DataFrame:
-    """Add ``policy_ref``, the ``fault`` of a rejected body, and a variant column per top-level member.
+def parse_members(deliveries: DataFrame, *members: str, as_type: str = "variant") -> DataFrame:
+    """Add ``policy_ref``, the ``fault`` of a rejected body, and a column per top-level member.
 
-    The rest of a body is checked but not built, which is several times faster than parsing all of it.
+    Members are variants, or with ``as_type="string"`` JSON text; either takes a value of any shape. The rest
+    of a body is checked but not built, which is several times faster than parsing all of it.
     """
-    fields = ", ".join(f"{name}: variant" for name in ("id", *members))
+    fields = ", ".join(["id: variant", *(f"{name}: {as_type}" for name in members)])
     return _parse(deliveries, f"struct<{fields}>").selectExpr("* EXCEPT (doc)", *(f"doc.{name}" for name in members))
 
 
@@ -31,9 +32,9 @@ def parse_bodies(deliveries: DataFrame) -> DataFrame:
     return _parse(deliveries, "map<string, variant>")
 
 
-def documents(deliveries: DataFrame, *members: str) -> DataFrame:
+def documents(deliveries: DataFrame, *members: str, as_type: str = "variant") -> DataFrame:
     """The accepted deliveries, repeats included, with ``policy_ref`` and the given top-level members."""
-    return parse_members(deliveries, *members).where("policy_ref IS NOT NULL").drop("fault")
+    return parse_members(deliveries, *members, as_type=as_type).where("policy_ref IS NOT NULL").drop("fault")
 
 
 def last_delivered(rows: DataFrame, keys: Sequence[str] = ("policy_ref",)) -> DataFrame:

@@ -31,6 +31,16 @@ _INSURED_LEAVES = """struct<
     CreditScore: struct<Score: string>,
     BusinessInfo: struct<BusinessName: string, YearsInBusiness: string>>"""
 
+# Section, path within it and stored type, by column.
+_DRIFTING_FIELDS = {
+    "endorsement_count": ("PolicyRiskAttributes", "$.EndorsementCount", "bigint"),
+    "current_balance": ("PolicyRiskAttributes", "$.CurrentPolicyBalance", "double"),
+    "is_non_renewal": ("PolicyRiskAttributes", "$.IsNonRenewal", "boolean"),
+    "inception_date": ("PolicyRiskAttributes", "$.OriginalInceptionDate", "date"),
+    "last_updated_on": ("Audit", "$.LastUpdatedOn", "timestamp_ntz"),
+    "fee_status": ("TransactionFeesAndTaxes", "$[0].ProductFeesAndTaxes.Status", "string"),
+}
+
 _HEADLINES = f"""
     container string, landing_month date, policy_ref string, policy_number string, last_name string,
     annual_premium {MONEY}, properties int
@@ -195,13 +205,11 @@ def expand_sibling_arrays(spark: SparkSession, source: str) -> DataFrame:
 
 def align_drifted_types(spark: SparkSession, source: str) -> DataFrame:
     """The document fields whose JSON types drift, coerced to their stored types without failing."""
-    fields = {
-        "endorsement_count": ("PolicyRiskAttributes.EndorsementCount", "bigint"),
-        "current_balance": ("PolicyRiskAttributes.CurrentPolicyBalance", "double"),
-        "is_non_renewal": ("PolicyRiskAttributes.IsNonRenewal", "boolean"),
-        "inception_date": ("PolicyRiskAttributes.OriginalInceptionDate", "date"),
-        "last_updated_on": ("Audit.LastUpdatedOn", "timestamp_ntz"),
-        "fee_status": "TransactionFeesAndTaxes[0].ProductFeesAndTaxes.Status",
-    }
-    delivered = policy_documents(spark, source, "PolicyRiskAttributes", "Audit", "TransactionFeesAndTaxes")
-    return read_members(delivered, **fields).select(*DELIVERY, *fields).fillna({"fee_status": ""})
+    sections = sorted({section for section, _, _ in _DRIFTING_FIELDS.values()})
+    # Values are judged by their text, and a variant would show the number 1.0 as 1.
+    texts = documents(read_table(spark, source, "policy_documents"), *sections, as_type="string").select(
+        *DELIVERY,
+        *(F.get_json_object(section, path).alias(name) for name, (section, path, _) in _DRIFTING_FIELDS.items()),
+    )
+    aligned = align_types(texts, {name: data_type for name, (_, _, data_type) in _DRIFTING_FIELDS.items()})
+    return aligned.fillna({"fee_status": ""})

@@ -35,7 +35,9 @@ def load_documents(deliveries: DataFrame, layout: Layout, target: str) -> list[s
     spark = deliveries.sparkSession
     with staging_folder(spark, "shredded") as folder:
         shredded = f"{folder}/rows"
-        shred(use_all_cores(deliveries), layout).write.parquet(shredded, partitionBy="table_index")
+        # Without the rebalance, every task would write a small file for every table.
+        by_table = shred(use_all_cores(deliveries), layout).hint("rebalance", "table_index")
+        by_table.write.parquet(shredded, partitionBy="table_index")
         delivered = _delivered_paths(spark.read.schema(f"{_SHREDDED}, table_index int").parquet(shredded))
 
         def store(index: int) -> str:

@@ -13,7 +13,7 @@ from bordereau.functions.policy_numbers import policy_state
 from bordereau.functions.text import after_first_word, first_word, is_digits
 from bordereau.operators.codes import where_unlisted
 from bordereau.operators.ordering import latest
-from bordereau.operators.skew import find_hot_keys, spread_join
+from bordereau.operators.skew import spread_join
 from bordereau.policies.current import ISSUED_NUMBER_LENGTH, OWNER_POLICY, active_numbers
 from bordereau.policies.history import EFFECT_ORDER, dated_versions
 from bordereau.sources.catalog import publish_view
@@ -33,40 +33,39 @@ def damage_lines(lines: DataFrame) -> DataFrame:
     return lines.where(f"{PHYSICAL_DAMAGE} AND unit_id IS NOT NULL").select(*UNIT, "description", "premium").distinct()
 
 
-def exposed_vehicles(candidates: DataFrame, vehicles: DataFrame, damage: DataFrame, as_of: date) -> DataFrame:
-    """The covered vehicles of each policy's latest candidate version, with that version's columns.
+def exposed_vehicles(
+    candidates: DataFrame, numbers: DataFrame, vehicles: DataFrame, damage: DataFrame, as_of: date
+) -> DataFrame:
+    """For the distinct policy ``numbers``, the covered vehicles of the latest candidate version, with its columns.
 
     Only a version that has a covered vehicle with a ``damage`` line competes, so an older one can win.
     """
     covered = vehicles.where("status = 'Valid' AND is_deleted = '0' AND otc_deductible != 'NoCov'")
-    hot = find_hot_keys(covered, ["policy_ref"])
-    competing = damage.join(covered.select(*UNIT).distinct(), UNIT).select("policy_ref").distinct()
-    versions = (
+    with_damage = damage.select(*UNIT).distinct().join(covered.select(*UNIT).distinct(), UNIT)
+    competing = (
         candidates.where(f"length(rtrim(policy_number)) >= {ISSUED_NUMBER_LENGTH}")
         .where(f"{COMMITTED} OR txn_status = 'Voided' AND txn_type IN ('Cancellation', 'Reinstate')")
         .where(f"txn_effective_date <= DATE'{as_of}'")
         .select(*_VERSION_COLUMNS)
-        .join(competing, "policy_ref")
+        .join(with_damage.select("policy_ref").distinct(), "policy_ref")
     )
-    chosen = latest(versions, ["policy_number"], ["txn_effective_date", "policy_ref"])
-    exposed = spread_join(covered, chosen, ["policy_ref"], hot=hot)
-    return exposed.withColumns({name: _deductible(name) for name in _DEDUCTIBLES})
+    chosen = latest(competing, ["policy_number"], ["txn_effective_date", "policy_ref"]).join(numbers, "policy_number")
+    return spread_join(covered, chosen, ["policy_ref"]).withColumns({name: _deductible(name) for name in _DEDUCTIBLES})
 
 
 def _deductible(name: str) -> Column:
     return F.when(F.col(name) == "NoCov", 0).when(is_digits(name), F.col(name).try_cast(MONEY))
 
 
-def exposure_per_vehicle(candidates: DataFrame, vehicles: DataFrame, damage: DataFrame, as_of: date) -> DataFrame:
+def per_vehicle(exposed: DataFrame, damage: DataFrame) -> DataFrame:
     """``exposed_vehicles`` with one combined premium and label each, and their greatest deductibles."""
-    combined = damage.groupBy(*UNIT).agg(
-        F.expr("if(min(description) = max(description), min(description), 'COMP+COLL') AS description"),
-        F.expr(f"CAST(sum(premium) AS {MONEY}) AS premium"),
-    )
+    label = """CASE WHEN every(description = 'COMP') THEN 'COMP'
+                    WHEN every(description = 'COLL') THEN 'COLL'
+                    ELSE 'COMP+COLL' END AS description"""
+    combined = damage.groupBy(*UNIT).agg(F.expr(label), F.expr(f"CAST(sum(premium) AS {MONEY}) AS premium"))
     vehicle = ("policy_number", *UNIT, "model_year", *_GARAGE, "agent_code")
     return (
-        exposed_vehicles(candidates, vehicles, damage, as_of)
-        .groupBy(*vehicle)
+        exposed.groupBy(*vehicle)
         .agg(*(F.max(name).alias(name) for name in _DEDUCTIBLES))
         .join(combined, UNIT)
         .select(*vehicle, "description", "premium", *_DEDUCTIBLES)
@@ -76,14 +75,11 @@ def exposure_per_vehicle(candidates: DataFrame, vehicles: DataFrame, damage: Dat
 def cat_exposure_detail(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Publish each active owner policy's vehicles with premium per line, deductibles and garaging address."""
     versions, current, vehicles, lines = read_tables(spark, source, *_TABLES)
-    codes = read_codes(spark, source)
-    candidates = where_unlisted(versions, codes, "ENDED_STATUS", "policy_status").join(
-        active_numbers(current, codes, owners_only=True), "policy_number"
-    )
-    damage = damage_lines(lines.where("premium != 0"))
+    codes, damage = read_codes(spark, source), damage_lines(lines.where("premium != 0"))
+    running = where_unlisted(versions, codes, "ENDED_STATUS", "policy_status")
     vehicle = (*_DEDUCTIBLES, "model_year", "symbol_coll", "symbol_otc", "street_number", "street_name", *_GARAGE)
     report = (
-        exposed_vehicles(candidates, vehicles, damage, as_of)
+        exposed_vehicles(running, active_numbers(current, codes, owners_only=True), vehicles, damage, as_of)
         .withColumns({"street_number": first_word("street"), "street_name": after_first_word("street")})
         .select(*_VERSION_COLUMNS, "unit_id", *vehicle)
         .distinct()
@@ -96,9 +92,10 @@ def cat_exposure_detail(spark: SparkSession, source: str, as_of: date = AS_OF) -
 def cat_exposure_by_vehicle(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Publish the exposure of active owner policies per vehicle, with both premiums combined."""
     versions, current, vehicles, lines = read_tables(spark, source, *_TABLES)
-    candidates = versions.join(active_numbers(current, read_codes(spark, source), owners_only=True), "policy_number")
-    report = exposure_per_vehicle(candidates, vehicles, damage_lines(lines.where("premium != 0")), as_of)
-    return publish_view(report, "cat_exposure_by_vehicle")
+    active = active_numbers(current, read_codes(spark, source), owners_only=True)
+    damage = damage_lines(lines.where("premium != 0"))
+    exposed = exposed_vehicles(versions, active, vehicles, damage, as_of)
+    return publish_view(per_vehicle(exposed, damage), "cat_exposure_by_vehicle")
 
 
 def cat_exposure_ended(
@@ -118,9 +115,9 @@ def cat_exposure_ended(
     )
     if policy_numbers is not None:
         ended = ended.where(F.col("policy_number").isin(list(policy_numbers)))
-    bound = versions.where(f"bind_date <= DATE'{cutoff}'")
-    candidates = bound.join(ended.select("policy_number").distinct(), "policy_number")
-    return publish_view(exposure_per_vehicle(candidates, vehicles, damage_lines(lines), as_of), "cat_exposure_ended")
+    bound, damage = versions.where(f"bind_date <= DATE'{cutoff}'"), damage_lines(lines)
+    exposed = exposed_vehicles(bound, ended.select("policy_number").distinct(), vehicles, damage, as_of)
+    return publish_view(per_vehicle(exposed, damage), "cat_exposure_ended")
 
 
 def top_exposure_postal_codes(spark: SparkSession, source: str, as_of: date = AS_OF, top: int = 10) -> DataFrame:

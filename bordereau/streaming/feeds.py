@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from bordereau.sources.paths import SharedPath
 from bordereau.sources.scratch import staging_folder
 
 # Takes one stream per table, and returns the queries to run on them.
@@ -38,17 +39,35 @@ def replay(tables: Sequence[DataFrame], pipeline: Pipeline, batches_per_run: Seq
     spark = tables[0].sparkSession
     with staging_folder(spark, "replay") as staging:
         for index, table in enumerate(tables):
-            shuffled = table.withColumn("delivery", F.floor(F.rand(seed=index) * sum(batches_per_run)))
-            shuffled.write.parquet(f"{staging}/waiting/{index}", partitionBy="delivery")
+            dealt = table.withColumn("delivery", F.floor(F.rand(seed=index) * sum(batches_per_run)))
+            dealt.write.parquet(f"{staging}/waiting/{index}", partitionBy="delivery")
 
+        session = _sized_session(spark, staging.count("waiting/*/*/*.parquet"))
         for batches in batches_per_run:
             streams = []
             for index, table in enumerate(tables):
-                waiting, feed = staging / f"waiting/{index}", staging / f"feed/{index}"
-                feed.make_folder()
-                arriving = waiting.names("delivery=*")[:batches]
-                files = sum(waiting.count(f"{name}/*.parquet") for name in arriving)
-                for name in arriving:
-                    (waiting / name).rename(feed / name)
-                streams.append(read_feed(spark, str(feed), table.schema, max(math.ceil(files / batches), 1)))
+                feed = staging / f"feed/{index}"
+                files = _deliver(staging / f"waiting/{index}", feed, batches)
+                streams.append(read_feed(session, str(feed), table.schema, max(math.ceil(files / batches), 1)))
             catch_up(pipeline(*streams))
+
+
+def _deliver(waiting: SharedPath, feed: SharedPath, deliveries: int) -> int:
+    """Let the next deliveries arrive in a feed; returns how many files they have."""
+    feed.make_folder()
+    files = 0
+    for name in waiting.names("delivery=*")[:deliveries]:
+        files += waiting.count(f"{name}/*.parquet")
+        (waiting / name).rename(feed / name)
+    return files
+
+
+def _sized_session(spark: SparkSession, files: int) -> SparkSession:
+    """A copy of the session with no more shuffle partitions than ``files``, as Spark never merges a state's."""
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    partitions = "spark.sql.shuffle.partitions"
+    session.conf.set(partitions, max(min(int(spark.conf.get(partitions)), files), 1))
+    return session
