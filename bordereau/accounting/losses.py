@@ -13,6 +13,7 @@ from bordereau.functions.dates import month_of
 from bordereau.functions.money import MONEY, total, totals
 from bordereau.functions.policy_fields import COMMITTED, report_day
 from bordereau.operators.codes import decode, where_listed
+from bordereau.operators.joins import flagged_keys
 from bordereau.operators.periods import Period, assign_periods, periods_of, report_ranges, span
 from bordereau.operators.skew import HotKeys
 from bordereau.sources.tables import read_codes, read_tables
@@ -119,9 +120,9 @@ def losses_without_premium_activity(spark: SparkSession, source: str) -> DataFra
         versions.where(COMMITTED)
         .select("policy_ref", "policy_number", report_day())
         .join(with_premium, "policy_ref")
-        .select("policy_number", month_of("report_day").alias("period_start"), F.expr("true AS reported"))
-        .distinct()
+        .withColumn("period_start", month_of("report_day"))
     )
+    policy_month = ["policy_number", "period_start"]
     payments = (
         _of_valid_companies(claims.where("acc_date IS NOT NULL"), codes)
         .where(F.col("category").isin(*PAYMENTS, *PAYMENTS.values()))
@@ -129,7 +130,7 @@ def losses_without_premium_activity(spark: SparkSession, source: str) -> DataFra
         .agg(F.expr("count(*) AS movements"), total(GROSS_PAYMENTS).alias("paid"))
     )
     return (
-        payments.join(active, ["policy_number", "period_start"], "left")
+        payments.join(flagged_keys(active, policy_month, "reported"), policy_month, "left")
         .groupBy("period_start", "state")
         .agg(
             F.expr("sum(movements) AS movements"),

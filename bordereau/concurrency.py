@@ -19,6 +19,9 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan of fewer splits than there are cores, ahead of work that costs far more than a shuffle."""
+    """Spread rows that come from fewer files than there are cores, ahead of work that costs more than a shuffle.
+
+    JSON compresses so well that one file, which Spark may not be able to split, can hold minutes of parsing.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows

@@ -44,5 +44,4 @@ def from_units(units: str, decimals: int) -> Column:
 
 def currency_text(amount: Column | str) -> Column:
     """Like ``$1,234.56``, or ``($1.00)`` when negative."""
-    shown = F.concat(F.lit("$"), F.format_number(F.abs(F.round(amount, 2)), 2))
-    return F.when(F.round(amount, 2) < 0, F.concat(F.lit("("), shown, F.lit(")"))).otherwise(shown)
+    return F.call_function("format_number", F.round(amount, 2), F.lit("$#,##0.00;($#,##0.00)"))

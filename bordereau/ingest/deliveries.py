@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bordereau.concurrency import use_all_cores
 from bordereau.functions.json_values import parse_whole
 from bordereau.operators.ordering import latest
+from bordereau.sources.tables import read_table
 
 _FAULT = """
     CASE WHEN policy_ref IS NOT NULL THEN NULL
@@ -17,6 +19,11 @@ _FAULT = """
 """
 
 
+def read_deliveries(spark: SparkSession, source: str, table: str = "policy_documents") -> DataFrame:
+    """A table of landed bodies, spread so that every core has some to parse."""
+    return use_all_cores(read_table(spark, source, table))
+
+
 def parse_members(deliveries: DataFrame, *members: str, as_type: str = "variant") -> DataFrame:
     """Add ``policy_ref``, the ``fault`` of a rejected body, and a column per top-level member.
 

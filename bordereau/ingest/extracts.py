@@ -1,6 +1,6 @@
 """Flat extracts taken straight from landed policy documents, one set of rows per accepted delivery.
 
-Each is a single pass without a shuffle: whatever is combined or deduplicated lies within one document.
+Each is a single pass that groups nothing: whatever is combined or deduplicated lies within one document.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +16,10 @@ from bordereau.functions.json_values import (
     json_text,
 )
 from bordereau.functions.money import MONEY
-from bordereau.ingest.deliveries import documents, parse_members
+from bordereau.ingest.deliveries import documents, parse_members, read_deliveries
 from bordereau.operators.nested import explode_arrays, flatten_structs, number_elements, read_members
 from bordereau.operators.schema import align_types, conform
 from bordereau.sources.landing import read_landing_folder
-from bordereau.sources.tables import read_table
 
 DELIVERY = ("landing_id", "policy_ref")
 
@@ -48,7 +47,7 @@ _HEADLINES = f"""
 
 
 def policy_documents(spark: SparkSession, source: str, *members: str) -> DataFrame:
-    return documents(read_table(spark, source, "policy_documents"), *members).drop("body")
+    return documents(read_deliveries(spark, source), *members).drop("body")
 
 
 def landed_policy_headlines(spark: SparkSession, source: str) -> DataFrame:
@@ -207,7 +206,7 @@ def align_drifted_types(spark: SparkSession, source: str) -> DataFrame:
     """The document fields whose JSON types drift, coerced to their stored types without failing."""
     sections = sorted({section for section, _, _ in _DRIFTING_FIELDS.values()})
     # Values are judged by their text, and a variant would show the number 1.0 as 1.
-    texts = documents(read_table(spark, source, "policy_documents"), *sections, as_type="string").select(
+    texts = documents(read_deliveries(spark, source), *sections, as_type="string").select(
         *DELIVERY,
         *(F.get_json_object(section, path).alias(name) for name, (section, path, _) in _DRIFTING_FIELDS.items()),
     )

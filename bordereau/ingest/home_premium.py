@@ -9,9 +9,8 @@ from bordereau.functions.json_values import json_as
 from bordereau.functions.money import MONEY, array_total, total
 from bordereau.functions.policy_fields import COMMITTED, report_day
 from bordereau.functions.policy_numbers import policy_state
-from bordereau.ingest.deliveries import documents, last_delivered
+from bordereau.ingest.deliveries import documents, last_delivered, read_deliveries
 from bordereau.operators.nested import read_members
-from bordereau.sources.tables import read_table
 
 _FIELDS = {
     "policy_number": "PolicyNumber",
@@ -26,7 +25,7 @@ _FIELDS = {
 
 def home_premium_from_documents(spark: SparkSession, source: str) -> DataFrame:
     """Monthly home premium and fees by state and agency, from the last delivery of each committed version."""
-    history = read_table(spark, source, "policy_documents").where("container = 'versions'")
+    history = read_deliveries(spark, source).where("container = 'versions'")
     sections = ("PolicyNumber", "Agency", "Transaction", "TransactionTotalPremium", "FeesAndTaxes")
     delivered = (
         read_members(documents(history, *sections), **_FIELDS)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.concurrency import side_by_side
-from bordereau.ingest.deliveries import parse_members
+from bordereau.ingest.deliveries import parse_members, read_deliveries
 from bordereau.sources.scratch import scratch_folder
 from bordereau.sources.store import output_table
-from bordereau.sources.tables import read_table
 
 # Arrays whose elements must be objects, with a further SQL test that names an element's fault.
 SCREENED_ARRAYS = {
@@ -37,7 +36,7 @@ def _element_faults(path: str, further_test: str) -> str:
 def quarantine_invalid_documents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every body and array element that a load must skip, with place and reason, apart from the rest."""
     target = target or scratch_folder(spark, "screening")
-    accepted, faults = screen_deliveries(read_table(spark, source, "policy_documents"))
+    accepted, faults = screen_deliveries(read_deliveries(spark, source))
     accepted_table = output_table(spark, target, "accepted_deliveries")
     fault_table = output_table(spark, target, "document_faults")
     side_by_side(spark, [lambda: accepted_table.replace(accepted), lambda: fault_table.replace(faults)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bordereau.functions.dates import month_of
 from bordereau.functions.json_values import json_as, json_length, json_text
-from bordereau.ingest.deliveries import documents, last_delivered, split_loads
+from bordereau.ingest.deliveries import documents, last_delivered, read_deliveries, split_loads
 from bordereau.ingest.layout import Layout, Table, members
 from bordereau.ingest.loader import load_documents, read_loaded, with_child_counts
 from bordereau.operators.merge import patch_rows, upsert
@@ -18,7 +18,6 @@ from bordereau.operators.schema import align_types, clean_nulls, drop_empty_colu
 from bordereau.sources.landing import read_landing_folder
 from bordereau.sources.scratch import materialize, scratch_folder
 from bordereau.sources.store import output_table
-from bordereau.sources.tables import read_table
 
 # Fields read with high (green) or low (yellow) confidence, and those of each that a person corrected.
 DETAIL_ARRAYS = {
@@ -67,7 +66,7 @@ def ingest_submission_metrics(
     A new load starts at each of ``load_cuts``. Returns the stored submissions with their child row counts.
     """
     target = target or scratch_folder(spark, "submission_tables")
-    for batch in split_loads(read_table(spark, source, "submission_documents"), load_cuts):
+    for batch in split_loads(read_deliveries(spark, source, "submission_documents"), load_cuts):
         load_documents(batch, SUBMISSION_LAYOUT, target)
     return stored_submissions(spark, target)
 
@@ -105,7 +104,7 @@ def patch_merge_submissions(
         "engine_version": "engine_version",
     }
     table = output_table(spark, target, "patched_submissions")
-    loads = split_loads(read_table(spark, source, "submission_documents"), [new_from])
+    loads = split_loads(read_deliveries(spark, source, "submission_documents"), [new_from])
     origins = (("true AS in_stored", "boolean(NULL) AS in_new"), ("true AS in_new",))
     for seen_in, deliveries in zip(origins, loads):
         values = clean_nulls(read_members(documents(deliveries, *_TOP_LEVEL), **fields), list(fields))
@@ -121,7 +120,7 @@ def clean_submission_values(spark: SparkSession, source: str, target: str | None
     Returns, per monthly load and column, how many values were missing, cleaned away and kept.
     """
     columns = list(_COLUMN_OF.values())
-    delivered = documents(read_table(spark, source, "submission_documents"), *_TOP_LEVEL).select(
+    delivered = documents(read_deliveries(spark, source, "submission_documents"), *_TOP_LEVEL).select(
         "landing_id",
         "policy_ref",
         month_of("landed_at").alias("load_month"),
@@ -155,7 +154,7 @@ def submission_field_accuracy(spark: SparkSession, source: str) -> DataFrame:
     """
     names = {kind: json_as(array, "array<struct<field:string>>")["field"] for kind, array in DETAIL_ARRAYS.items()}
     names["manual"] = json_as(MANUAL_ARRAY, "array<string>")
-    delivered = documents(read_table(spark, source, "submission_documents"), *FIELD_ARRAYS.values()).select(
+    delivered = documents(read_deliveries(spark, source, "submission_documents"), *FIELD_ARRAYS.values()).select(
         "policy_ref", "landing_id", *(F.array_distinct(value).alias(kind) for kind, value in names.items())
     )
     return (

@@ -18,6 +18,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def flagged_keys(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """The distinct keys with ``flag`` set to true. Left-joined, it marks matches without multiplying rows."""
+    return rows.select(*keys).distinct().withColumn(flag, F.lit(True))
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

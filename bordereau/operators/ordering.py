@@ -1,18 +1,35 @@
 """Order within a key: its latest row, and each row's position and neighbours."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bordereau.functions.text import quoted
 from bordereau.operators.joins import join_null_safe
-from bordereau.operators.skew import HotKeys, find_hot_keys, spread_join
+from bordereau.operators.skew import HotKeys, find_hot_keys
 from bordereau.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 
+class Fold(NamedTuple):
+    """An aggregate of an SQL expression that can also be applied to its own partial results."""
+
+    function: Literal["sum", "min", "max"]
+    value: str
+
+
+ROW_COUNT = Fold("sum", "1")
+
+
+class _Wanted(NamedTuple):
+    ahead: Sequence[str]
+    behind: Sequence[str]
+    overall: Mapping[str, Fold]
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Order, **aggregates: Column) -> DataFrame:
     """The greatest row of each key by ``order``, nulls lowest, with any ``aggregates`` over all its rows.
 
@@ -35,20 +52,23 @@ def sequence_rows(
     *,
     ahead: Sequence[str] = (),
     behind: Sequence[str] = (),
+    overall: Mapping[str, Fold] | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add each row's 1-based ``position`` within its key, and values from the rows around it.
+    """Add each row's 1-based ``position`` within its key, and values from the key's other rows.
 
     A column in ``ahead`` gives ``next_<column>``, its first non-null value in the later rows; a column in
-    ``behind`` gives ``previous_<column>`` likewise. The result is that of a window over the key, but hot
-    keys are sorted in many tasks. ``hot`` may have been found on these ``keys`` or on some of them.
+    ``behind`` gives ``previous_<column>`` likewise. ``overall`` names aggregates over the whole key.
+
+    The result is that of a window over the key, but hot keys are sorted in many tasks. ``hot`` saves the
+    search when it was already made, on these ``keys`` or on some of them.
     """
+    wanted = _Wanted(ahead, behind, overall or {})
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
-        return _in_windows(rows, keys, order, ahead, behind)
-    ordinary = _in_windows(rows.where(~hot.matches()), keys, order, ahead, behind)
-    crowded = _in_slices(rows.where(hot.matches()), keys, order, ahead, behind, hot.slices_of_all)
-    return ordinary.unionByName(crowded)
+        return _in_windows(rows, keys, order, wanted)
+    ordinary = _in_windows(rows.where(~hot.matches()), keys, order, wanted)
+    return ordinary.unionByName(_in_slices(rows.where(hot.matches()), keys, order, wanted, hot.slices_of_all))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -56,31 +76,26 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     Spark's own ``median`` gathers all of a key's values in one task's memory; this one ranks them instead.
     """
-    values = rows.select(*keys, value).where(F.isnotnull(value))
-    hot = find_hot_keys(values, keys)
-    sizes = values.groupBy(*keys).agg(F.expr("count(*) AS _size"))
     return (
-        spread_join(sequence_rows(values, keys, [value], hot=hot), sizes, keys, hot=hot, null_safe=True)
-        .where("position IN ((_size + 1) DIV 2, _size DIV 2 + 1)")
+        sequence_rows(rows.select(*keys, value).where(F.isnotnull(value)), keys, [value], overall={"size": ROW_COUNT})
+        .where("position IN ((size + 1) DIV 2, size DIV 2 + 1)")
         .groupBy(*keys)
         .agg(F.avg(value).alias("median"))
     )
 
 
-def _in_windows(
-    rows: DataFrame, keys: Sequence[str], order: Order, ahead: Sequence[str], behind: Sequence[str]
-) -> DataFrame:
+def _in_windows(rows: DataFrame, keys: Sequence[str], order: Order, wanted: _Wanted) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
         {"position": F.row_number().over(window)}
-        | {f"next_{name}": F.expr(f"lead({name}) IGNORE NULLS").over(window) for name in ahead}
-        | {f"previous_{name}": F.expr(f"lag({name}) IGNORE NULLS").over(window) for name in behind}
+        | {f"next_{name}": F.expr(f"lead({name}) IGNORE NULLS").over(window) for name in wanted.ahead}
+        | {f"previous_{name}": F.expr(f"lag({name}) IGNORE NULLS").over(window) for name in wanted.behind}
+        | {name: F.expr(f"{function}({value})").over(whole) for name, (function, value) in wanted.overall.items()}
     )
 
 
-def _in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Order, ahead: Sequence[str], behind: Sequence[str], slices: int
-) -> DataFrame:
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, wanted: _Wanted, slices: int) -> DataFrame:
     """Sequence consecutive slices of each key apart, then link them through one summary row per slice."""
     # Rows that tie on the whole order are told apart by where they were read, so copies split as well.
     sliced = (
@@ -90,23 +105,26 @@ def _in_slices(
     )
     slice_keys = [*keys, "_slice"]
     # Slice borders are sampled, and both uses below must see the same ones.
-    within = materialize(_in_windows(sliced, slice_keys, order, ahead, behind))
+    within = materialize(_in_windows(sliced, slice_keys, order, wanted))
 
     summaries = within.groupBy(*slice_keys).agg(
         F.expr("count(*) AS _size"),
-        *(F.expr(f"min_by({name}, nvl2({name}, position, NULL)) AS head_{name}") for name in ahead),
-        *(F.expr(f"max_by({name}, nvl2({name}, position, NULL)) AS tail_{name}") for name in behind),
+        *(F.expr(f"min_by({name}, nvl2({name}, position, NULL)) AS {name}") for name in wanted.ahead),
+        *(F.expr(f"max_by({name}, nvl2({name}, position, NULL)) AS last_{name}") for name in wanted.behind),
+        *(F.any_value(name).alias(name) for name in wanted.overall),
     )
-    heads, tails = [f"head_{name}" for name in ahead], [f"tail_{name}" for name in behind]
-    beyond_slice = {f"next_{name}": f"next_head_{name}" for name in ahead}
-    beyond_slice |= {f"previous_{name}": f"previous_tail_{name}" for name in behind}
-    rows_so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice"))
-    links = _in_windows(summaries, keys, ["_slice"], heads, tails).select(
-        *slice_keys, (rows_so_far - F.col("_size")).alias("_offset"), *beyond_slice.values()
+    across_slices = _Wanted(
+        wanted.ahead,
+        [f"last_{name}" for name in wanted.behind],
+        {name: Fold(function, name) for name, (function, _) in wanted.overall.items()},
     )
-    return (
-        join_null_safe(within, links, slice_keys)
-        .withColumn("position", F.expr("position + _offset"))
-        .withColumns({name: F.coalesce(name, fallback) for name, fallback in beyond_slice.items()})
-        .drop("_slice", "_offset", *beyond_slice.values())
+    rows_so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice"))
+    links = _in_windows(summaries, keys, ["_slice"], across_slices).withColumn("_offset", rows_so_far - F.col("_size"))
+    linked = (
+        {"position": F.expr("position + _link._offset")}
+        | {f"next_{name}": F.coalesce(f"next_{name}", f"_link.next_{name}") for name in wanted.ahead}
+        | {f"previous_{name}": F.coalesce(f"previous_{name}", f"_link.previous_last_{name}") for name in wanted.behind}
+        | {name: F.col(f"_link.{name}") for name in wanted.overall}
     )
+    joined = join_null_safe(within, links.select(*slice_keys, F.struct("*").alias("_link")), slice_keys)
+    return joined.withColumns(linked).drop("_slice", "_link")

@@ -59,7 +59,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None =
     typed = [f"try_cast({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
     fingerprint = f"xxhash64({', '.join(typed)})"
     heaviest = (
-        rows.sample(sampled_limit / limit, seed=0)
+        rows.select(*map(quoted, keys))
+        .sample(sampled_limit / limit, seed=0)
         .groupBy(F.expr(fingerprint))
         .count()
         .where(f"count > {sampled_limit}")

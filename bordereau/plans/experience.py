@@ -42,17 +42,7 @@ BREAKDOWN_TABLE = "experience_breakdown"
 
 RANGE_LABELS = {MONTH: "Current Month", YEAR_TO_DATE: "Year-To-Date", TRAILING_MONTHS: "Most Recent 13 Months"}
 
-_MONEY_MEASURES = (
-    "grosswritten",
-    "cancelled",
-    "netwritten",
-    "fees",
-    "commission",
-    "earned_prem",
-    "unearned_prem",
-    "incurred",
-    "paid",
-)
+_MONEY_MEASURES = "grosswritten cancelled netwritten fees commission EarnedPrem UnearnedPrem Incurred paid".split()
 CONTROL_MEASURES = (*(name for name in _MONEY_MEASURES if name != "paid"), "inforce_prem")
 
 EXPERIENCE_SCHEMA = f"""
@@ -85,6 +75,8 @@ def experience_rows(spark: SparkSession, source: str, ranges: Sequence[ReportRan
         "company": F.col("company_name"),
         "company_code": F.col("company"),
         "cancelled": F.expr("grosswritten - netwritten"),
+        "EarnedPrem": F.col("earned_prem"),
+        "UnearnedPrem": F.col("unearned_prem"),
         "loss_ratio": ratio_or_zero("paid", "grosswritten", 1),
         "avg_commission": ratio_or_zero("100 * commission", "netwritten", 1),
     }

@@ -148,9 +148,9 @@ SELECT reporting_month, date_range, period_start, period_end, strftime(reporting
        coalesce(sum(net), 0)::DECIMAL(18,2) AS netwritten,
        coalesce(sum(fee), 0)::DECIMAL(18,2) AS fees,
        coalesce(round(sum(commission_part), 2), 0)::DECIMAL(18,2) AS commission,
-       coalesce(sum(earned), 0)::DECIMAL(18,2) AS earned_prem,
-       coalesce(sum(held), 0)::DECIMAL(18,2) AS unearned_prem,
-       coalesce(sum(reserve - recovery), 0)::DECIMAL(18,2) AS incurred,
+       coalesce(sum(earned), 0)::DECIMAL(18,2) AS EarnedPrem,
+       coalesce(sum(held), 0)::DECIMAL(18,2) AS UnearnedPrem,
+       coalesce(sum(reserve - recovery), 0)::DECIMAL(18,2) AS Incurred,
        coalesce(sum(payment + expense - recovery), 0)::DECIMAL(18,2) AS paid,
        coalesce(round((sum(payment + expense - recovery) * 1000)::HUGEINT / nullif(sum(gross) * 100, 0)::HUGEINT) / 10,
                 0)::DECIMAL(18,1) AS loss_ratio,

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bordereau.operators.joins import stack
+from bordereau.operators.joins import flagged_keys, stack
 from bordereau.sources.tables import read_tables
 
 
@@ -41,7 +41,7 @@ def orphan_counts(children: DataFrame, parents: DataFrame, *keys: str) -> DataFr
     return (
         children.groupBy(*keys)
         .agg(F.expr("count(*) AS copies"))
-        .join(parents.selectExpr(*keys, "true AS has_parent").distinct(), list(keys), "left")
+        .join(flagged_keys(parents, keys, "has_parent"), list(keys), "left")
         .selectExpr(
             "coalesce(sum(copies), 0) AS child_rows",
             "coalesce(sum(if(has_parent, 0, copies)), 0) AS orphan_rows",

@@ -8,8 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bordereau.ingest.deliveries import documents
-from bordereau.sources.tables import read_table
+from bordereau.ingest.deliveries import documents, read_deliveries
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -68,7 +67,7 @@ def _value_counter(containing: str | None) -> Callable[[Batches], Batches]:
 
 def document_schema_drift(spark: SparkSession, source: str, table: str = "policy_documents") -> DataFrame:
     """Every path in the landed documents, the JSON types it has had, and when each first and last arrived."""
-    accepted = documents(read_table(spark, source, table)).select("landed_at", "body")
+    accepted = documents(read_deliveries(spark, source, table)).select("landed_at", "body")
     return (
         count_values(accepted)
         .groupBy("path", "json_type")
@@ -86,6 +85,6 @@ def find_text_in_documents(
 ) -> DataFrame:
     """Every place in the landed documents where ``text`` occurs, to trace a value that is in the wrong field."""
     # A body can only hold the text as written or behind an escape, so the others are never parsed.
-    suspects = read_table(spark, source, table).where(F.col("body").contains(text) | F.col("body").contains("\\"))
+    suspects = read_deliveries(spark, source, table).where(F.col("body").contains(text) | F.col("body").contains("\\"))
     hits = count_values(documents(suspects).select("landing_id", "policy_ref", "body"), containing=text)
     return hits.selectExpr("landing_id", "path", "policy_ref", "occurrences AS hits")

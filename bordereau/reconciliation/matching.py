@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bordereau.functions.money import total
-from bordereau.operators.ordering import sequence_rows
+from bordereau.operators.ordering import ROW_COUNT, Fold, sequence_rows
 from bordereau.operators.skew import find_hot_keys, spread_join
 from bordereau.reconciliation.ledgers import FROM_BILLING, FROM_POLICY, TERM_KEY, term_amounts
 from bordereau.sources.tables import read_table, read_tables
@@ -96,15 +96,9 @@ def duplicate_billing_postings(spark: SparkSession, source: str) -> DataFrame:
     """The second and later postings of one billing transaction, which overstate premium."""
     keys = [*TERM_KEY, "endorsement_date", "premium"]
     postings = read_table(spark, source, "billing_transactions").select(*keys, "time_stamp")
-    repeated = (
-        postings.groupBy(*keys)
-        .agg(F.expr("count(*) AS copies"), F.expr("min(time_stamp) AS first_time_stamp"))
-        .where("copies > 1")
-    )
-    hot = find_hot_keys(postings, keys)
-    copies = spread_join(postings, repeated, keys, hot=hot, null_safe=True)
+    group = {"copies": ROW_COUNT, "first_time_stamp": Fold("min", "time_stamp")}
     return (
-        sequence_rows(copies, keys, [F.asc_nulls_last("time_stamp")], hot=hot)
+        sequence_rows(postings, keys, [F.asc_nulls_last("time_stamp")], overall=group)
         .where("position > 1")
         .selectExpr(*keys, "int(position) AS copy_no", "copies", "time_stamp", "first_time_stamp")
     )

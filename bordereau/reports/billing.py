@@ -9,6 +9,7 @@ from bordereau.defaults import AS_OF
 from bordereau.functions.dates import us_date
 from bordereau.functions.money import MONEY
 from bordereau.operators.codes import decode, where_listed
+from bordereau.operators.joins import flagged_keys
 from bordereau.operators.ordering import latest
 from bordereau.operators.periods import ADHOC, SCHEDULED, run_period
 from bordereau.operators.skew import find_hot_keys, spread_join
@@ -61,14 +62,10 @@ def commission_transactions(spark: SparkSession, source: str) -> DataFrame:
     commissions = entries.where("ledger = 'COMMISSION'")
     hot_accounts, hot_terms = find_hot_keys(commissions, ["account_number"]), find_hot_keys(commissions, TERM_KEY)
 
-    renewed = (
-        transactions.where(f"status = {RENEWAL_STATUS} AND status_reason = {RENEWAL_REASON}")
-        .selectExpr("policy_num", "true AS is_renewal")
-        .distinct()
-    )
+    renewals = transactions.where(f"status = {RENEWAL_STATUS} AND status_reason = {RENEWAL_REASON}")
     plans = (
         decode(terms, codes, "PAY_PLAN", "pay_plan", "inner", plan_name="description")
-        .join(renewed, "policy_num", "left")
+        .join(flagged_keys(renewals, ["policy_num"], "is_renewal"), "policy_num", "left")
         .select(*TERM_KEY, "plan_name", "is_renewal")
     )
     states = decode(links, codes, "BRANCH", "branch", "inner", state="description").select(*LINK_KEY, "state")

@@ -6,13 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bordereau.concurrency import use_all_cores
 from bordereau.defaults import AS_OF, CLIENT
 from bordereau.functions.dates import date_key, us_date
 from bordereau.functions.json_values import json_as
 from bordereau.functions.money import MONEY
 from bordereau.functions.policy_fields import COMMITTED, NEW_BUSINESS, first_selected_plan_name, selected_plans
 from bordereau.functions.text import capitalize, full_name, is_filled
-from bordereau.operators.joins import stack
+from bordereau.operators.joins import flagged_keys, stack
 from bordereau.operators.nested import read_members
 from bordereau.operators.skew import find_hot_keys, spread_join
 from bordereau.policies.current import ISSUED_NUMBER_LENGTH, with_primary_contacts
@@ -93,7 +94,7 @@ def transaction_rows(versions: DataFrame, current: DataFrame, codes: DataFrame,
 def _client_transactions(spark: SparkSession, source: str, client: str, as_of: date) -> DataFrame:
     tables = read_tables(spark, source, "policy_versions", "policy_current")
     versions, current = (table.where(F.col("client") == client) for table in tables)
-    return transaction_rows(versions, current, read_codes(spark, source), as_of)
+    return transaction_rows(use_all_cores(versions), current, read_codes(spark, source), as_of)
 
 
 def _publish_listing(rows: DataFrame) -> DataFrame:
@@ -173,19 +174,17 @@ def pending_signatures(
     versions = versions.where((F.col("client") == client) & is_filled("policy_number"))
     if statuses is not None:
         versions = versions.where(F.col("policy_status").isin(list(statuses)))
-    described = with_primary_contacts(versions).withColumns(
+    described = with_primary_contacts(use_all_cores(versions)).withColumns(
         {
             "pay_plan": first_selected_plan_name(),
             "named_insured": full_name("first_name", "last_name"),
             "date_id": date_key("effective_date"),
         }
     )
-    settled = (
-        current.where("policy_status IN ('Policy Cancelled', 'Active Policy')")
-        .selectExpr("policy_number", "1 AS cancelled_flag")
-        .distinct()
-    )
-    flagged = spread_join(described, settled, ["policy_number"], "left", hot=find_hot_keys(versions, ["policy_number"]))
+    settled = current.where("policy_status IN ('Policy Cancelled', 'Active Policy')")
+    number = ["policy_number"]
+    hot = find_hot_keys(versions, number)
+    flagged = spread_join(described, flagged_keys(settled, number, "is_settled"), number, "left", hot=hot)
     return with_agency_labels(flagged, read_codes(spark, source)).selectExpr(
         "policy_ref",
         "location_code",
@@ -200,7 +199,7 @@ def pending_signatures(
         "master_agency",
         "master_location",
         "date_id",
-        "coalesce(cancelled_flag, 0) AS cancelled_flag",
+        "if(is_settled, 1, 0) AS cancelled_flag",
         *(("phones", "emails") if with_contacts else ()),
     )
 

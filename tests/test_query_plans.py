@@ -14,7 +14,7 @@ from bordereau.sources import tables
 from bordereau.sources.tables import read_tables
 
 LAZY_PACKAGES = ("accounting", "policies", "reconciliation", "reports")
-WITHOUT_SHUFFLE = (
+ROW_LEVEL_JOBS = (
     "align_drifted_types",
     "cancelled_policy_extract",
     "daily_transactions",
@@ -50,8 +50,8 @@ def test_plan_has_no_cross_join_and_no_python(session, source, job):
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow", plan_of(JOBS[job](session, source)))
 
 
-@pytest.mark.parametrize("job", WITHOUT_SHUFFLE)
-def test_row_level_job_does_not_shuffle_and_parses_json_once(session, source, job):
+@pytest.mark.parametrize("job", ROW_LEVEL_JOBS)
+def test_row_level_job_needs_no_keyed_shuffle_and_parses_json_once(session, source, job):
     plan = plan_of(JOBS[job](session, source))
     assert "Exchange hashpartitioning" not in plan
     assert plan.count("from_json(") <= 1

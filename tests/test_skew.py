@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bordereau.operators.ancestry import find_roots
 from bordereau.operators.joins import join_null_safe
-from bordereau.operators.ordering import exact_median, latest, sequence_rows
+from bordereau.operators.ordering import ROW_COUNT, Fold, exact_median, latest, sequence_rows
 from bordereau.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, spread_join
 from tests.support import rows_of
 
@@ -80,8 +80,9 @@ def test_positions_and_neighbours_carry_across_slices(skewed):
 
 
 def test_identical_rows_get_each_position_once(skewed):
-    copies = skewed.where("key = 0").selectExpr("key", "key + 1 AS tied")
-    assert rows_of(sequence_rows(copies, ["key"], ["tied"]), "position") == [(n + 1,) for n in range(ROWS // 3)]
+    copies = skewed.where("key = 0").selectExpr("key", "id", "key + 1 AS tied")
+    sequenced = sequence_rows(copies, ["key"], ["tied"], overall={"size": ROW_COUNT, "top": Fold("max", "id")})
+    assert rows_of(sequenced, "position", "size", "top") == [(n + 1, ROWS // 3, ROWS - 3) for n in range(ROWS // 3)]
 
 
 def test_exact_median(skewed):
