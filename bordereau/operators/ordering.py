@@ -102,6 +102,7 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, wanted: _Want
         rows.withColumn("_slice", F.spark_partition_id())
         .repartitionByRange(slices, *keys, *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(slices, "_slice")
     )
     slice_keys = [*keys, "_slice"]
     # Slice borders are sampled, and both uses below must see the same ones.

@@ -16,11 +16,10 @@ def as_struct(schema: StructType | str) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Exactly the columns of ``schema``, bound by name and cast. One that ``rows`` lacks is a typed null."""
-    present = {name.lower() for name in rows.columns}
+    present = {name.lower(): quoted(name) for name in rows.columns}
     return rows.selectExpr(
         *(
-            f"CAST({quoted(field.name) if field.name.lower() in present else 'NULL'} "
-            f"AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+            f"CAST({present.get(field.name.lower(), 'NULL')} AS {field.dataType.simpleString()}) {quoted(field.name)}"
             for field in as_struct(schema)
         )
     )

@@ -22,7 +22,7 @@ from bordereau.reconciliation.ledgers import (
 )
 from bordereau.reconciliation.matching import unmatched_rows
 from bordereau.reconciliation.variance import mark_reportable, policy_variances
-from bordereau.sources.scratch import materialize, scratch_folder
+from bordereau.sources.scratch import materialize, materialize_sized, scratch_folder
 from bordereau.sources.store import output_table
 from bordereau.sources.tables import read_codes, read_tables
 
@@ -55,7 +55,7 @@ def reconcile_policy_billing(
             lambda: find_hot_keys(billed, TERM_KEY),
         ],
     )
-    examined = materialize(
+    examined = materialize_sized(
         mark_reportable(policy_variances(written, billed, numbers), codes, exceptions).where(
             F.col("reportable") & (F.abs("variance") >= min_variance)
         )

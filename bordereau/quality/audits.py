@@ -1,11 +1,14 @@
 """Repeated keys, which multiply amounts in the reports, and missing parents, which lose them."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bordereau.concurrency import side_by_side
 from bordereau.operators.joins import flagged_keys, stack
+from bordereau.sources.scratch import materialize_sized
 from bordereau.sources.tables import read_tables
 
 
@@ -27,8 +30,12 @@ RELATIONS = {
 
 def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """The keys that occur more than once, with their ``copies`` and how many ``variants`` of the row there are."""
+    # Few keys repeat. Counting their hashes first is cheap, and spares all other rows the two wide shuffles.
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    suspects = materialize_sized(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
     return (
-        rows.groupBy(*rows.columns)
+        hashed.join(suspects, "_hash", "left_semi")
+        .groupBy(*rows.columns)
         .agg(F.expr("count(*) AS copies"))
         .groupBy(*keys)
         .agg(F.expr("sum(copies) AS copies"), F.expr("count(*) AS variants"))
@@ -60,12 +67,13 @@ def duplicate_key_audit(spark: SparkSession, source: str) -> DataFrame:
         "rate": (rates, ["commission_type", "transaction_type"]),
         "fee": (fees, ["code"]),
     }
-    findings = (
-        repeated_keys(rows, "policy_ref", *keys)
-        .withColumnsRenamed({key: f"key_{number}" for number, key in enumerate(keys, 1)})
-        .withColumn("check_name", F.lit(name))
-        for name, (rows, keys) in checks.items()
-    )
+
+    def audit(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        numbered = {key: f"key_{number}" for number, key in enumerate(keys, 1)}
+        repeated = repeated_keys(rows, "policy_ref", *keys).withColumnsRenamed(numbered)
+        return repeated.withColumn("check_name", F.lit(name))
+
+    findings = side_by_side(spark, [partial(audit, name, *check) for name, check in checks.items()])
     return stack(*findings).select("check_name", "policy_ref", "key_1", "key_2", "copies", "variants")
 
 

@@ -77,5 +77,12 @@ class SharedPath:
         finally:
             self._files.delete(made._path, True)
 
+    def session_folder(self, purpose: str) -> SharedPath:
+        """Make a uniquely named folder in this one, and have just that folder removed when Spark exits."""
+        made = self / f"{purpose}-{uuid.uuid4().hex}"
+        made.make_folder()
+        self._files.deleteOnExit(made._path)
+        return made
+
     def _glob(self, pattern: str) -> Sequence:
         return self._files.globStatus((self / pattern)._path) or []

@@ -33,18 +33,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def staging_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[SharedPath]:
     """A folder in the shared checkpoint folder that lasts as long as a ``with`` block."""
-    return SharedPath(spark, checkpoint_root(spark)).temporary_folder(purpose)
-
-
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows`` as Parquet files that last as long as a ``with`` block. Spark plans joins by their true size."""
-    with staging_folder(rows.sparkSession, "staged") as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return _shared_root(spark).temporary_folder(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and read them from a reliable checkpoint afterwards."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_sized(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet files, by whose true size Spark then plans joins."""
+    return _written(rows, _shared_root(rows.sparkSession).session_folder("rows"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize_sized``, but the files last only as long as a ``with`` block."""
+    with staging_folder(rows.sparkSession, "rows") as folder:
+        yield _written(rows, folder)
+
+
+def _shared_root(spark: SparkSession) -> SharedPath:
+    return SharedPath(spark, checkpoint_root(spark))
+
+
+def _written(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
