@@ -3,7 +3,7 @@ WITH movements AS (
     FROM claim_ledger m JOIN code_lists t ON t.code_type = 'FINANCIAL_TYPE' AND t.code = opr_type
     WHERE sup_valid = '1' AND rev_trans_flg = '0' AND coalesce(approval_status, 'A') = 'A'
 ),
-judged AS (
+marked AS (
     SELECT date_trunc('month', acc_date)::DATE AS period_start, state,
            coalesce(if(category = 'P', amount, -amount), 0) AS payment,
            EXISTS (
@@ -20,5 +20,5 @@ judged AS (
 SELECT period_start, state, count(*) AS movements, sum(payment)::DECIMAL(18,2) AS paid,
        count(*) FILTER (NOT reported) AS left_out_movements,
        sum(if(reported, 0, payment))::DECIMAL(18,2) AS left_out_paid
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -12,6 +12,7 @@ from bordereau.functions.money import MONEY, array_total, ratio_or_zero, total
 from bordereau.functions.policy_fields import COMMITTED, report_day
 from bordereau.functions.policy_numbers import policy_state
 from bordereau.operators.codes import decode
+from bordereau.operators.joins import flagged_keys
 from bordereau.operators.periods import Period, assign_periods, assign_ranges, periods_of, report_ranges, span
 from bordereau.operators.skew import HotKeys, spread_join
 from bordereau.sources.tables import read_codes, read_tables
@@ -47,11 +48,11 @@ def counted_premium(
         F.expr(f"sort_array(coalesce({_RATES}, array())) AS rates"),
     )
     if traced is None:
-        reported = reported.withColumn("traced_number", F.lit(None).cast("string"))
+        reported = reported.withColumn("is_traced", F.lit(False))
     else:
-        numbers = traced.select("policy_number").distinct().selectExpr("*", "policy_number AS traced_number")
+        numbers = flagged_keys(traced, ["policy_number"], "is_traced")
         reported = spread_join(reported, numbers, ["policy_number"], "left")
-    reported = reported.drop("policy_number").withColumnRenamed("traced_number", "policy_number")
+    reported = reported.withColumn("policy_number", F.expr("if(is_traced, policy_number, NULL)"))
 
     # Versions share a few rate cards, so everything that involves rates is worked out on the subtotals.
     subtotals = (

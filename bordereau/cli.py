@@ -2,19 +2,27 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+from bordereau.functions.dates import business_day
 from bordereau.jobs import JOBS
 from bordereau.session import build_session
 
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _PREVIEW_ROWS = 20
+_COMMON_OPTIONS = {
+    "as_of": "date to report on",
+    "run_at": "time of the run, in UTC",
+    "target": "folder for the tables that the job stores; without it they go to a scratch folder",
+}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(now: datetime) -> argparse.ArgumentParser:
+    """A command per job. Report dates that are not given follow from ``now``."""
     parser = argparse.ArgumentParser(prog="bordereau", description="Run one insurance data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
@@ -22,13 +30,13 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="folder of the input, or catalog:<database> for input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
+            _add_option(command, parameter, now)
         command.add_argument("--output", help="new folder to write the result to; without it a preview is printed")
         command.add_argument("--format", default="parquet", help="file format of the output (default: parquet)")
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, now: datetime) -> None:
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
@@ -39,15 +47,20 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         shape = {"nargs": "*", "type": _CONVERTERS.get(element, element)}
     else:
         shape = {"type": _CONVERTERS.get(kind, kind)}
-    default = parameter.default
-    shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
-    hint = None if default is None else f"(default: {shown})"
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help=hint, **shape)
+
+    default, hint = parameter.default, _COMMON_OPTIONS.get(parameter.name, "")
+    if default is not None:
+        default = {"as_of": business_day(now), "run_at": now}.get(parameter.name, default)
+        hint += f" (default: {' '.join(map(str, default)) if isinstance(default, tuple) else default})"
+    command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help=hint or None, **shape)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(datetime.now(UTC).replace(microsecond=0)).parse_args(arguments))
     job, output, file_format = (options.pop(name) for name in ("job", "output", "format"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("bordereau").setLevel(logging.INFO)
+    logging.getLogger(__name__).info("%s with %s", job, ", ".join(f"{name}={value}" for name, value in options.items()))
     result = JOBS[job](build_session(), **options)
     if output:
         result.write.save(output, format=file_format, header=True)

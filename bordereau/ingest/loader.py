@@ -1,5 +1,6 @@
 """Loading a batch of deliveries into the tables of a layout."""
 
+import logging
 import re
 from functools import cache, partial
 
@@ -18,6 +19,8 @@ from bordereau.operators.schema import align_types, clean_nulls, conform
 from bordereau.sources.scratch import staging_folder
 from bordereau.sources.store import StoredTable
 
+logger = logging.getLogger(__name__)
+
 _SHREDDED = "policy_ref string, parent_key string, member_key string, ordinal int, members map<string,string>"
 
 # Documents that use data as member names would otherwise grow a column for each value.
@@ -47,7 +50,9 @@ def load_documents(deliveries: DataFrame, layout: Layout, target: str) -> list[s
             merge_distinct(StoredTable(spark, f"{target}/{placed.table.name}"), batch, placed.keys, replace_rows)
             return placed.table.name
 
-        return side_by_side(spark, [partial(store, index) for index in sorted(delivered)])
+        changed = side_by_side(spark, [partial(store, index) for index in sorted(delivered)])
+    logger.info("loaded %d tables below %s", len(changed), target)
+    return changed
 
 
 def read_loaded(spark: SparkSession, layout: Layout, target: str, name: str) -> DataFrame:

@@ -28,9 +28,9 @@ def _element_faults(path: str, further_test: str) -> str:
     column, dot, rest = path.partition(".")
     elements = f"coalesce(try_variant_get({column}, '${dot}{rest}', 'array<variant>'), array())"
     reason = f"if(try_cast(element AS struct<>) IS NULL, 'not_an_object', {further_test})"
-    judged = f"transform({elements}, (element, i) -> (i + 1 AS position, {reason} AS reason, element AS value))"
+    marked = f"transform({elements}, (element, i) -> (i + 1 AS position, {reason} AS reason, element AS value))"
     fault = f"('{path}' AS path, e.position AS position, e.reason AS reason, to_json(e.value) AS offending_text)"
-    return f"transform(filter({judged}, e -> e.reason IS NOT NULL), e -> {fault})"
+    return f"transform(filter({marked}, e -> e.reason IS NOT NULL), e -> {fault})"
 
 
 def quarantine_invalid_documents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

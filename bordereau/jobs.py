@@ -59,6 +59,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         vocabulary.harmonize_report_codes,
         written.written_premium_by_range,
         ledgers.resolve_billing_term_numbers,
+        ledgers.reconciliation_ledger,
         matching.net_zero_reversals,
         matching.duplicate_billing_postings,
         variance.reconciliation_summary,

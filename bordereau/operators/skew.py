@@ -7,6 +7,7 @@ window. Those cases first look for hot keys here. Without any, they run as the p
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from bordereau.functions.text import quoted
 from bordereau.operators.joins import join_null_safe
 
+logger = logging.getLogger(__name__)
+
 HOT_KEY_ROWS_SETTING = "spark.bordereau.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
@@ -69,6 +72,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None =
     )
     if not heaviest:
         return HotKeys()
+    logger.info("spreading %d hot values of %s", len(heaviest), ", ".join(keys))
     slices = [math.ceil(_SLICES_AT_LIMIT * count / sampled_limit) for _, count in heaviest]
     hashes = tuple(value for value, _ in heaviest)
     return HotKeys(fingerprint, hashes, min(max(slices), MAX_SLICES), min(sum(slices), MAX_SLICES))

@@ -1,5 +1,6 @@
 """The month-end close: all finance reports for one run time, with a log that lets a stopped run resume."""
 
+import logging
 import time
 from collections.abc import Callable
 from datetime import datetime
@@ -23,6 +24,8 @@ from bordereau.plans.register import REGISTER_TABLE, transaction_register
 from bordereau.sources.scratch import scratch_folder
 from bordereau.sources.store import output_table
 
+logger = logging.getLogger(__name__)
+
 CLOSE_LOG_TABLE = "close_log"
 
 
@@ -60,7 +63,7 @@ def month_end_close(
 
     A ``scheduled`` run also breaks down the month just closed, an ``adhoc`` run the month so far. Calling it
     again with the same ``run_at``, ``run_kind`` and ``target`` runs only the steps that are not in the log.
-    Returns this run's log, one row per stored table; the stored log also has each step's duration.
+    Returns this run's log, one row per stored table; the stored log also has each step's duration and end.
     """
     period = run_period(run_kind, business_day(run_at))
     target = target or scratch_folder(spark, "close")
@@ -74,12 +77,15 @@ def month_end_close(
         columns = {name: F.lit(value) for name, value in details.items()} | office_times(utc_literal(run_at), "run")
         entries = stack(*(_table_entry(spark, target, step, name) for name in step.tables)).withColumns(columns)
         with log_writer:
-            log.append(entries)
+            log.append(entries.withColumn("finished_at", F.current_timestamp()))
+        logger.info("step %s took %.0f s", step.name, details["seconds"])
 
     done = {name for (name,) in log.read().where(this_run).select("step").collect()} if log.exists() else set()
+    if done:
+        logger.info("resuming after the steps %s", ", ".join(sorted(done)))
     steps = close_steps(spark, source, run_at, run_kind, target)
     side_by_side(spark, [partial(perform, step) for step in steps if step.name not in done])
-    return log.read().where(this_run).drop("seconds")
+    return log.read().where(this_run).drop("seconds", "finished_at")
 
 
 def _table_entry(spark: SparkSession, target: str, step: Step, name: str) -> DataFrame:

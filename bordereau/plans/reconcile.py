@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from bordereau.concurrency import side_by_side
 from bordereau.defaults import RUN_AT
-from bordereau.functions.money import array_total
 from bordereau.operators.joins import stack
 from bordereau.operators.skew import find_hot_keys, spread_join
 from bordereau.reconciliation.ledgers import (
-    BILLED_FEES_AND_TAXES,
     LEDGER_TABLES,
     SETTLING_MINUTES,
     TERM_KEY,
+    billing_postings,
+    policy_entries,
     settled_sides,
     term_numbers,
 )
@@ -47,31 +47,11 @@ def reconcile_policy_billing(
     versions, transactions, terms = read_tables(spark, source, *LEDGER_TABLES)
     codes = read_codes(spark, source)
     written, billed = settled_sides(versions, transactions, codes, run_at, settling_minutes)
-    numbers, hot_policies, hot_terms = side_by_side(
-        spark,
-        [
-            lambda: materialize(term_numbers(terms, versions).drop("resolved_by")),
-            lambda: find_hot_keys(written, ["policy_number"]),
-            lambda: find_hot_keys(billed, TERM_KEY),
-        ],
-    )
-    examined = materialize_sized(
-        mark_reportable(policy_variances(written, billed, numbers), codes, exceptions).where(
-            F.col("reportable") & (F.abs("variance") >= min_variance)
-        )
-    )
-    # Few policies differ, so the totals cut both ledgers down before any row is sorted.
-    ledger = stack(
-        spread_join(_policy_rows(written), examined, ["policy_number"], hot=hot_policies),
-        spread_join(_billing_rows(billed), numbers.join(examined, "policy_number"), TERM_KEY, hot=hot_terms),
-    )
+    numbers = materialize(term_numbers(terms, versions).drop("resolved_by"))
+    variances = mark_reportable(policy_variances(written, billed, numbers), codes, exceptions)
+    differing = variances.where(F.col("reportable") & (F.abs("variance") >= min_variance))
     mismatches, *row_counts = side_by_side(
-        spark,
-        [
-            lambda: materialize(unmatched_rows(materialize(ledger), ("term_premium", "fees_and_taxes"))),
-            written.count,
-            billed.count,
-        ],
+        spark, [partial(_mismatches, written, billed, numbers, differing), written.count, billed.count]
     )
 
     target = target or scratch_folder(spark, "reconciliation")
@@ -95,27 +75,21 @@ def reconcile_policy_billing(
     )
 
 
-def _policy_rows(written: DataFrame) -> DataFrame:
-    return written.withColumn("fees_and_taxes", F.zeroifnull(array_total("fees.amount"))).selectExpr(
-        "'Policy' AS source",
-        "policy_number",
-        "effective_date",
-        "txn_date AS transaction_date",
-        "effective_premium AS amount",
-        "annual_premium AS term_premium",
-        "fees_and_taxes",
+def _mismatches(written: DataFrame, billed: DataFrame, numbers: DataFrame, differing: DataFrame) -> DataFrame:
+    """The unmatched rows of the ``differing`` policies. Those are few, so most rows are never sorted."""
+    examined, hot_policies, hot_terms = side_by_side(
+        written.sparkSession,
+        [
+            partial(materialize_sized, differing),
+            partial(find_hot_keys, written, ["policy_number"]),
+            partial(find_hot_keys, billed, TERM_KEY),
+        ],
     )
-
-
-def _billing_rows(billed: DataFrame) -> DataFrame:
-    return billed.selectExpr(
-        "'Billing' AS source",
-        *TERM_KEY,
-        "CAST(endorsement_date AS timestamp_ntz) AS transaction_date",
-        "premium AS amount",
-        "total_premium_on_term AS term_premium",
-        f"{BILLED_FEES_AND_TAXES} AS fees_and_taxes",
+    ledger = stack(
+        spread_join(policy_entries(written), examined, ["policy_number"], hot=hot_policies),
+        spread_join(billing_postings(billed), numbers.join(examined, "policy_number"), TERM_KEY, hot=hot_terms),
     )
+    return materialize(unmatched_rows(materialize(ledger), tie_breakers=("term_premium", "fees_and_taxes")))
 
 
 def _stored_rows(mismatches: DataFrame, side: str, row_count: int) -> DataFrame:

@@ -3,13 +3,15 @@
 Billing knows a term as a base number and an effective date; the policy system by its full number.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bordereau.defaults import RUN_AT
 from bordereau.functions.dates import utc_literal
-from bordereau.functions.money import MONEY
+from bordereau.functions.money import MONEY, array_total
 from bordereau.functions.policy_fields import COMMITTED
 from bordereau.functions.policy_numbers import billing_number
 from bordereau.operators.codes import decode, where_unlisted
@@ -24,7 +26,7 @@ SETTLING_MINUTES = 30
 
 FROM_POLICY = "source = 'Policy'"
 FROM_BILLING = "source = 'Billing'"
-BILLED_FEES_AND_TAXES = f"CAST({' + '.join(f'coalesce({name}, 0)' for name in BILLING_FEE_COLUMNS)} AS {MONEY})"
+_FEES_AND_TAXES = f"CAST({' + '.join(f'coalesce({name}, 0)' for name in BILLING_FEE_COLUMNS)} AS {MONEY})"
 
 
 def term_numbers(terms: DataFrame, versions: DataFrame) -> DataFrame:
@@ -67,14 +69,67 @@ def term_amounts(versions: DataFrame, transactions: DataFrame) -> DataFrame:
     ).where("policy_num IS NOT NULL AND effective_date IS NOT NULL")
 
 
+def policy_entries(versions: DataFrame) -> DataFrame:
+    """Versions in the columns that both sides share. Their fees include the taxes."""
+    return versions.withColumn("fees_and_taxes", F.zeroifnull(array_total("fees.amount"))).selectExpr(
+        "'Policy' AS source",
+        "policy_number",
+        "account_number",
+        "effective_date",
+        "txn_number AS sequence_no",
+        "txn_date AS transaction_date",
+        "txn_type AS transaction_type",
+        "effective_premium AS amount",
+        "annual_premium AS term_premium",
+        "fees_and_taxes",
+    )
+
+
+def billing_postings(transactions: DataFrame) -> DataFrame:
+    """Billing transactions like ``policy_entries``, but still with their base number and status reason."""
+    return transactions.selectExpr(
+        "'Billing' AS source",
+        *TERM_KEY,
+        "account_number",
+        "endorsement AS sequence_no",
+        "CAST(endorsement_date AS timestamp_ntz) AS transaction_date",
+        "status_reason",
+        "premium AS amount",
+        "total_premium_on_term AS term_premium",
+        f"{_FEES_AND_TAXES} AS fees_and_taxes",
+    )
+
+
+def with_transaction_type(transactions: DataFrame, codes: DataFrame) -> DataFrame:
+    return decode(transactions, codes, "STATUS_REASON", "status_reason", transaction_type="description")
+
+
+def reconciliation_ledger(
+    spark: SparkSession,
+    source: str,
+    run_at: datetime = RUN_AT,
+    settling_minutes: int = SETTLING_MINUTES,
+    policy_numbers: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every row that the reconciliation compares, from both sides, to look into a policy's difference.
+
+    ``policy_numbers`` narrows it to those policies.
+    """
+    versions, transactions, terms = read_tables(spark, source, *LEDGER_TABLES)
+    codes = read_codes(spark, source)
+    written, billed = settled_sides(versions, transactions, codes, run_at, settling_minutes)
+    numbered = spread_join(billing_postings(billed), term_numbers(terms, versions), TERM_KEY, "left")
+    entries = policy_entries(written)
+    ledger = entries.unionByName(with_transaction_type(numbered, codes).select(*entries.columns))
+    return ledger if policy_numbers is None else ledger.where(F.col("policy_number").isin(list(policy_numbers)))
+
+
 def resolve_billing_term_numbers(spark: SparkSession, source: str) -> DataFrame:
     """Every billing transaction with its full policy number, a label and one total of its fees and taxes."""
     versions, transactions, terms = read_tables(spark, source, *LEDGER_TABLES)
     codes = read_codes(spark, source)
     copied = (*TERM_KEY, "endorsement", "endorsement_date", "premium")
-    postings = transactions.selectExpr(*copied, "status_reason", f"{BILLED_FEES_AND_TAXES} AS fees_and_taxes")
+    postings = transactions.selectExpr(*copied, "status_reason", f"{_FEES_AND_TAXES} AS fees_and_taxes")
     numbered = spread_join(postings, term_numbers(terms, versions), TERM_KEY, "left")
-    labelled = decode(numbered, codes, "STATUS_REASON", "status_reason", transaction_type="description")
-    return labelled.fillna({"resolved_by": "unresolved"}).select(
-        *copied, "policy_number", "resolved_by", "transaction_type", "fees_and_taxes"
-    )
+    labelled = with_transaction_type(numbered, codes).fillna({"resolved_by": "unresolved"})
+    return labelled.select(*copied, "policy_number", "resolved_by", "transaction_type", "fees_and_taxes")

@@ -51,6 +51,11 @@ class StoredTable:
         edition = self._existing()
         return self._scan(edition, edition.paths)
 
+    def superseded_files(self) -> list[str]:
+        """The data files that are no part of the table any more. Ask only while nothing is writing to it."""
+        everything = self._scan(self._existing(), self.folder.names("rows-*"))
+        return sorted(set(everything.inputFiles()) - set(self.read().inputFiles()))
+
     def create_if_missing(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it is stored already."""
         if not self.exists():

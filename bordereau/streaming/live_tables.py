@@ -14,11 +14,10 @@ from bordereau.functions.dates import BUSINESS_ZONE, in_zone
 from bordereau.functions.money import MONEY, total
 from bordereau.functions.policy_fields import ANY_CANCELLATION, COMMITTED, COMMITTED_TRIMMED
 from bordereau.ingest.deliveries import documents, parse_members
-from bordereau.operators.codes import decode
 from bordereau.operators.nested import read_members
 from bordereau.operators.ordering import latest
 from bordereau.policies.history import EFFECT_ORDER, TRANSACTION_ORDER
-from bordereau.reconciliation.ledgers import TERM_KEY, term_amounts
+from bordereau.reconciliation.ledgers import TERM_KEY, term_amounts, with_transaction_type
 from bordereau.reconciliation.variance import VARIANCE, side_totals
 from bordereau.reports.transactions import COMMITTED_LABEL
 from bordereau.sources.store import StoredTable, output_table
@@ -94,10 +93,7 @@ def track_ledger_variance(
 
 def track_new_postings(transactions: DataFrame, table: StoredTable, codes: DataFrame) -> Queries:
     """Pass on each distinct billing transaction once, with its label."""
-
-    def label(new: DataFrame) -> DataFrame:
-        return decode(new, codes, "STATUS_REASON", "status_reason", transaction_type="description")
-
+    label = partial(with_transaction_type, codes=codes)
     return [append_first_arrivals(transactions.select(*POSTING_KEY), table, label)]
 
 

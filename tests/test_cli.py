@@ -6,14 +6,20 @@ from bordereau.jobs import JOBS
 from tests.support import rows_of
 
 
+def parse(line: str):
+    return build_parser(now=datetime(2026, 3, 1, 2)).parse_args(line.split())
+
+
 def test_every_definition_belongs_to_a_job():
     assert set(sql_definitions()) <= set(JOBS)
 
 
-def test_options_are_typed_like_the_parameters():
-    def parse(line: str):
-        return build_parser().parse_args(line.split())
+def test_report_dates_default_to_the_present():
+    assert parse("experience_report in").as_of == date(2026, 2, 28)
+    assert parse("month_end_close in").run_at == datetime(2026, 3, 1, 2)
 
+
+def test_options_are_typed_like_the_parameters():
     options = parse("reconcile_policy_billing in --run-at 2025-01-02T03:00 --exceptions A B")
     assert (options.run_at, options.exceptions, options.settling_minutes) == (datetime(2025, 1, 2, 3), ["A", "B"], 30)
     assert parse("ingest_policy_documents in --load-cuts 2024-05-06").load_cuts == [date(2024, 5, 6)]

@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 
 from bordereau.plans.reconcile import reconcile_policy_billing
+from bordereau.reconciliation.ledgers import reconciliation_ledger
 from bordereau.reconciliation.variance import premium_variance_by_policy
 from bordereau.sources.store import StoredTable
 from tests.support import codes, rows_of
@@ -54,6 +55,11 @@ def test_exceptions_and_threshold_can_be_given(spark, source):
     assert rows_of(mismatches.select("policy_number").distinct()) == [("accepted-1",), ("cents-1",)]
 
 
+def test_one_policy_can_be_looked_into(spark, source):
+    ledger = reconciliation_ledger(spark, source, policy_numbers=["cents-1"])
+    assert rows_of(ledger, "source", "amount", "fees_and_taxes") == [("Billing", 100.6, 3), ("Policy", 100, 0)]
+
+
 def test_rows_that_have_not_settled_are_left_out(spark, source):
     a_moment_earlier = premium_variance_by_policy(spark, source, run_at=datetime(2025, 7, 15, 11, 59, 59))
     assert rows_of(a_moment_earlier.select("billing_rows", "variance").distinct()) == [(0, 100)]

@@ -113,5 +113,6 @@ def test_large_table_has_only_the_affected_files_rewritten(spark, table, monkeyp
     upsert(table, spark.sql("VALUES (5L, 'new', 1), (99L, 'new', 1) AS t(id, value, added)"), ["id"])
     delete_keys(table, spark.range(10, 20))
     assert len(files & set(table.read().inputFiles())) == 2
+    assert set(table.superseded_files()) == files - set(table.read().inputFiles())
     assert table.read().count() == 31
     assert rows_of(table.read().where("value = 'new' OR added = 1"), "id") == [(5,), (99,)]
