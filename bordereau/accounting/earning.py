@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from bordereau.accounting.vocabulary import report_coverage
 from bordereau.defaults import AS_OF
-from bordereau.functions.money import MONEY, divide_rounded, from_units, totals
+from bordereau.functions.money import MONEY, divide_rounded, from_units
 from bordereau.functions.policy_fields import TERM_DAYS
 from bordereau.functions.policy_numbers import policy_state
-from bordereau.operators.joins import stack
 from bordereau.operators.ordering import sequence_rows
 from bordereau.operators.periods import Period, literal_array, month_start, period_ends, periods_of, report_ranges
-from bordereau.operators.skew import HotKeys, find_hot_keys, spread_join
+from bordereau.operators.skew import HotKeys, spread_join
 from bordereau.policies.history import EFFECT_ORDER, dated_versions, with_validity
 from bordereau.sources.tables import read_tables
 
@@ -52,6 +51,18 @@ def earned_by_period(
     does so again in later periods, so periods do not add up. Without it, a version earns for the days that
     it shares with the period.
     """
+    day_rule = _CATCH_UP_DAYS if catch_up else _OVERLAP_DAYS
+    return _earned(versions, lines, periods, {"earned_prem": day_rule}, hot_versions)
+
+
+def _earned(
+    versions: DataFrame,
+    lines: DataFrame,
+    periods: Sequence[Period],
+    day_rules: dict[str, str],
+    hot_versions: HotKeys | None = None,
+) -> DataFrame:
+    """One measure for each rule that counts a version's days in a period."""
     ends = period_ends(periods)
     # A version lasts until the next one known at the period's end, so each end has its own successor.
     known_start = {
@@ -62,14 +73,16 @@ def earned_by_period(
     sequenced = sequence_rows(booked, ["policy_number"], EFFECT_ORDER, ahead=list(known_start))
 
     stops = ", ".join(f"coalesce(next_start_{ends.index(end)}, expiration_date)" for _, end in periods)
-    earning_days = f"if(earns, greatest({_CATCH_UP_DAYS if catch_up else _OVERLAP_DAYS}, 0), 0)"
-    days = f"""zip_with({literal_array(periods)}, array({stops}),
-                        (p, stop) -> if(booked < p.period_end, {earning_days}, NULL))"""
-    rated = _rated_lines(sequenced.withColumn("days", F.expr(days)), lines, ["days"], hot_versions)
-    cents = [F.sum(_line_cents(index)) for index in range(len(periods))]
-    return _by_state_and_coverage(rated, cents, periods, "earned_prem").select(
-        "period.*", "policy_state", "coverage", "earned_prem"
-    )
+    days = {
+        measure: F.expr(f"""
+            zip_with({literal_array(periods)}, array({stops}),
+                     (p, stop) -> if(booked < p.period_end, if(earns, greatest({rule}, 0), 0), NULL))
+        """)
+        for measure, rule in day_rules.items()
+    }
+    rated = _rated_lines(sequenced.withColumns(days), lines, list(days), hot_versions)
+    cents = {measure: [F.sum(_line_cents(measure, slot)) for slot in range(len(periods))] for measure in days}
+    return _by_state_and_coverage(rated, cents, periods).select("period.*", "policy_state", "coverage", *days)
 
 
 def unearned_at(
@@ -90,12 +103,12 @@ def unearned_at(
     per_coverage = (
         _rated_lines(booked, lines, ["days", "recency"], hot_versions)
         .groupBy("policy_number", "name", "recency")
-        .agg(*(F.sum(_line_cents(index)).alias(f"cents_{index}") for index in slots))
+        .agg(*(F.sum(_line_cents("days", slot)).alias(f"cents_{slot}") for slot in slots))
         .groupBy("policy_number", "name")
         .agg(*(F.expr(f"max_by(cents_{i}, nvl2(cents_{i}, recency, NULL)) AS cents_{i}") for i in slots))
     )
-    cents = [F.sum(f"cents_{index}") for index in slots]
-    return _by_state_and_coverage(per_coverage, cents, ends, "unearned_prem").withColumnRenamed("period", "period_end")
+    cents = {"unearned_prem": [F.sum(f"cents_{slot}") for slot in slots]}
+    return _by_state_and_coverage(per_coverage, cents, ends).withColumnRenamed("period", "period_end")
 
 
 def earned_by_day(versions: DataFrame, lines: DataFrame, within: Period) -> DataFrame:
@@ -171,25 +184,21 @@ def _rated_lines(
     return joined.withColumn("rate", F.zeroifnull(rate))
 
 
-def _line_cents(index: int) -> Column:
-    return divide_rounded(f"days[{index}] * rate", _RATE_UNITS_PER_CENT)
+def _line_cents(days: str, slot: int) -> Column:
+    return divide_rounded(f"{days}[{slot}] * rate", _RATE_UNITS_PER_CENT)
 
 
 def _by_state_and_coverage(
-    rows: DataFrame, cents: list[Column], periods: Sequence[Period | date], measure: str
+    rows: DataFrame, cents: dict[str, list[Column]], periods: Sequence[Period | date]
 ) -> DataFrame:
-    """Aggregate one sum per period side by side, then give a row to each period that had any line."""
+    """Aggregate each measure's sum for every period side by side, then give a row to each period with lines."""
     return (
         rows.groupBy(policy_state(), report_coverage())
-        .agg(F.array(*cents).alias("sums"))
-        .selectExpr("policy_state", "coverage", "posexplode(sums) AS (slot, cents)")
-        .where("cents IS NOT NULL")
-        .select(
-            F.expr(f"{literal_array(periods)}[slot] AS period"),
-            "policy_state",
-            "coverage",
-            from_units("cents", 2).cast(MONEY).alias(measure),
-        )
+        .agg(*(F.array(*sums).alias(measure) for measure, sums in cents.items()))
+        .selectExpr("*", f"posexplode({literal_array(periods)}) AS (slot, period)")
+        .withColumns({measure: from_units(f"{measure}[slot]", 2).cast(MONEY) for measure in cents})
+        .dropna(subset=list(cents))
+        .select("period", "policy_state", "coverage", *cents)
     )
 
 
@@ -202,15 +211,9 @@ def earned_premium(spark: SparkSession, source: str, as_of: date = AS_OF, catch_
 def earned_premium_catch_up(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """How much of the reported earned premium is catch-up for backdated versions rather than cover given."""
     versions, lines = read_tables(spark, source, "policy_versions", "vehicle_coverages")
-    periods, hot = periods_of(report_ranges(as_of)), find_hot_keys(lines, ["policy_ref"])
-    reported = earned_by_period(versions, lines, periods, hot_versions=hot)
-    by_overlap = earned_by_period(versions, lines, periods, catch_up=False, hot_versions=hot)
-    return (
-        stack(reported, by_overlap.withColumnRenamed("earned_prem", "overlap_prem"))
-        .groupBy(*Period._fields, "policy_state", "coverage")
-        .agg(*totals("earned_prem", "overlap_prem"))
-        .selectExpr("*", f"CAST(earned_prem - overlap_prem AS {MONEY}) AS catch_up_prem")
-    )
+    day_rules = {"earned_prem": _CATCH_UP_DAYS, "overlap_prem": _OVERLAP_DAYS}
+    both = _earned(versions, lines, periods_of(report_ranges(as_of)), day_rules)
+    return both.selectExpr("*", f"CAST(earned_prem - overlap_prem AS {MONEY}) AS catch_up_prem")
 
 
 def unearned_premium(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
