@@ -18,8 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
-            # Hundreds of tiny jobs spend their time compiling and allocating, not computing.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Tiny jobs would otherwise spend their time clearing large memory pages.
             "spark.buffer.pageSize": "1m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
