@@ -49,13 +49,9 @@ def last_delivered(rows: DataFrame, keys: Sequence[str] = ("policy_ref",)) -> Da
     return latest(rows, keys, ["landing_id"]).drop("landing_id")
 
 
-def split_loads(deliveries: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
-    """All deliveries as consecutive loads, with a new one starting on each of the ``cuts``."""
-    loads, remaining = [], deliveries
-    for cut in sorted(cuts):
-        loads.append(remaining.where(f"landed_at < DATE'{cut}'"))
-        remaining = remaining.where(f"landed_at >= DATE'{cut}'")
-    return [*loads, remaining]
+def split_at(deliveries: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """The deliveries that landed before ``day``, and all others."""
+    return deliveries.where(f"landed_at < DATE'{day}'"), deliveries.where(f"landed_at >= DATE'{day}'")
 
 
 def _parse(deliveries: DataFrame, data_type: str) -> DataFrame:

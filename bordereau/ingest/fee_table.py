@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bordereau.functions.json_values import json_elements
 from bordereau.functions.money import MONEY
-from bordereau.ingest.deliveries import documents, last_delivered, read_deliveries, split_loads
+from bordereau.ingest.deliveries import documents, last_delivered, read_deliveries, split_at
 from bordereau.operators.merge import upsert
 from bordereau.operators.nested import number_elements, read_members
 from bordereau.operators.schema import conform
@@ -36,7 +36,7 @@ def upsert_with_new_columns(
 
     The column that the new format lacks keeps its stored values.
     """
-    before, after = split_loads(read_deliveries(spark, source), [format_change])
+    before, after = split_at(read_deliveries(spark, source), format_change)
     table = output_table(spark, target, "fees")
     upsert(table, fee_rows(before, is_override="IsOverride").withColumn("last_load", F.lit(1)), FEE_KEY)
     upsert(table, fee_rows(after, is_prorated="IsProRated").withColumn("last_load", F.lit(2)), FEE_KEY)

@@ -2,6 +2,8 @@
 
 import logging
 import re
+from collections.abc import Sequence
+from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
 from bordereau.concurrency import side_by_side, use_all_cores
+from bordereau.functions.dates import utc_literal
 from bordereau.functions.text import quoted, sql_string
 from bordereau.ingest.layout import DOCUMENT_KEY, QUARANTINE, Layout, Placed
 from bordereau.ingest.shredder import shred
@@ -55,6 +58,29 @@ def load_documents(deliveries: DataFrame, layout: Layout, target: str) -> list[s
     return changed
 
 
+def load_new_deliveries(deliveries: DataFrame, layout: Layout, target: str, cuts: Sequence[date] = ()) -> None:
+    """Load what has landed since the last finished load into ``target``, in ``landing_id`` order.
+
+    Everything that landed before one of the ``cuts`` is loaded, and recorded as done, ahead of the rest. That
+    bounds the work a failure can lose, and does not change the result.
+    """
+    spark = deliveries.sparkSession
+    progress = StoredTable(spark, f"{target}/load_progress")
+    if progress.exists():
+        # More may have landed in that same moment, and loading a delivery again is harmless.
+        deliveries = deliveries.where(F.col("landed_at") >= utc_literal(progress.read().first().landed_through))
+    tests = [*(f"landed_at < DATE'{cut}'" for cut in cuts), "true"]
+    ends = deliveries.selectExpr(
+        *(f"struct(max(landing_id) FILTER (WHERE {test}), max(landed_at) FILTER (WHERE {test}))" for test in tests)
+    ).first()
+
+    remaining = deliveries
+    for last_id, landed_through in sorted(set(ends) - {(None, None)}):
+        load_documents(remaining.where(F.col("landing_id") <= last_id), layout, target)
+        progress.replace(spark.range(1, numPartitions=1).select(utc_literal(landed_through).alias("landed_through")))
+        remaining = deliveries.where(F.col("landing_id") > last_id)
+
+
 def read_loaded(spark: SparkSession, layout: Layout, target: str, name: str) -> DataFrame:
     """One table of a layout; empty, with its declared columns, while no load has had a row for it."""
     table = StoredTable(spark, f"{target}/{name}")
@@ -112,7 +138,9 @@ def _typed_rows(shredded: DataFrame, placed: Placed, delivered: list[Path], clea
     }
     generated.pop(None, None)
     declared = {tuple(path.split(".")): data_type for path, data_type in table.columns.items()}
-    types = declared | {path: "string" for path in sorted(delivered) if path not in declared}
+    # A declared member is stored whole, even where its text looks like an object.
+    undeclared = [path for path in sorted(delivered) if not any(path[: len(known)] == known for known in declared)]
+    types = declared | dict.fromkeys(undeclared, "string")
     names = _column_names([path for path in types if path != (table.key_member,)], taken=list(generated))
 
     rows = shredded.selectExpr(
@@ -121,9 +149,8 @@ def _typed_rows(shredded: DataFrame, placed: Placed, delivered: list[Path], clea
     )
     rows = align_types(rows, {name: types[path] for path, name in names.items()})
     if clean:
-        undeclared = [name for path, name in names.items() if path not in declared]
-        rows = clean_nulls(rows, list(names.values()))
-        rows = rows.withColumns({name: F.expr(f"nullif({quoted(name)}, '[]')") for name in undeclared})
+        without_empty_lists = {names[path]: F.nullif(quoted(names[path]), F.lit("[]")) for path in undeclared}
+        rows = clean_nulls(rows, list(names.values())).withColumns(without_empty_lists)
     return rows.fillna(dict(table.defaults)) if table.defaults else rows
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.concurrency import side_by_side
-from bordereau.ingest.deliveries import split_loads
-from bordereau.ingest.loader import load_documents, read_loaded, with_child_counts
+from bordereau.ingest.loader import load_documents, load_new_deliveries, read_loaded, with_child_counts
 from bordereau.ingest.policy_layout import POLICY_LAYOUT
 from bordereau.operators.joins import stack
 from bordereau.sources.landing import read_landing_folder
@@ -29,8 +28,8 @@ def ingest_policy_documents(
 ) -> DataFrame:
     """Shred landed home policies into sixty keyed tables per container and upsert them, load after load.
 
-    Loads one ``container``, or else all. A new load starts at each of ``load_cuts``, which bounds the work
-    that a failure can lose and does not change the result. Returns the stored policies with their row counts.
+    Takes what is new since the last load into ``target``, for one ``container`` or else all, and starts a new
+    load at each of ``load_cuts``. Returns the stored policies with their row counts.
     """
     target = target or scratch_folder(spark, "policy_tables")
     deliveries = read_table(spark, source, "policy_documents")
@@ -40,8 +39,8 @@ def ingest_policy_documents(
         containers = [name for (name,) in deliveries.select("container").distinct().collect()]
 
     def load(name: str) -> DataFrame:
-        for batch in split_loads(deliveries.where(F.col("container") == name), load_cuts):
-            load_documents(batch, POLICY_LAYOUT, container_folder(target, name))
+        in_container = deliveries.where(F.col("container") == name)
+        load_new_deliveries(in_container, POLICY_LAYOUT, container_folder(target, name), load_cuts)
         return stored_policies(spark, target, name)
 
     return stack(*side_by_side(spark, [partial(load, name) for name in containers or [DEFAULT_CONTAINER]]))

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from bordereau.functions.dates import month_of
 from bordereau.functions.json_values import json_as, json_length, json_text
-from bordereau.ingest.deliveries import documents, last_delivered, read_deliveries, split_loads
+from bordereau.ingest.deliveries import documents, last_delivered, read_deliveries, split_at
 from bordereau.ingest.layout import Layout, Table, members
-from bordereau.ingest.loader import load_documents, read_loaded, with_child_counts
+from bordereau.ingest.loader import load_documents, load_new_deliveries, read_loaded, with_child_counts
 from bordereau.operators.merge import patch_rows, upsert
 from bordereau.operators.nested import read_members
 from bordereau.operators.schema import align_types, clean_nulls, drop_empty_columns
 from bordereau.sources.landing import read_landing_folder
 from bordereau.sources.scratch import materialize, scratch_folder
 from bordereau.sources.store import output_table
+from bordereau.sources.tables import read_table
 
 # Fields read with high (green) or low (yellow) confidence, and those of each that a person corrected.
 DETAIL_ARRAYS = {
@@ -63,11 +64,11 @@ def ingest_submission_metrics(
 ) -> DataFrame:
     """Shred landed submission metrics into a parent table and five child tables, and upsert them.
 
-    A new load starts at each of ``load_cuts``. Returns the stored submissions with their child row counts.
+    Takes what is new since the last load into ``target``, and starts a new load at each of ``load_cuts``.
+    Returns the stored submissions with their child row counts.
     """
     target = target or scratch_folder(spark, "submission_tables")
-    for batch in split_loads(read_deliveries(spark, source, "submission_documents"), load_cuts):
-        load_documents(batch, SUBMISSION_LAYOUT, target)
+    load_new_deliveries(read_table(spark, source, "submission_documents"), SUBMISSION_LAYOUT, target, load_cuts)
     return stored_submissions(spark, target)
 
 
@@ -104,7 +105,7 @@ def patch_merge_submissions(
         "engine_version": "engine_version",
     }
     table = output_table(spark, target, "patched_submissions")
-    loads = split_loads(read_deliveries(spark, source, "submission_documents"), [new_from])
+    loads = split_at(read_deliveries(spark, source, "submission_documents"), new_from)
     origins = (("true AS in_stored", "boolean(NULL) AS in_new"), ("true AS in_new",))
     for seen_in, deliveries in zip(origins, loads):
         values = clean_nulls(read_members(documents(deliveries, *_TOP_LEVEL), **fields), list(fields))

@@ -107,8 +107,20 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, wanted: _Want
     slice_keys = [*keys, "_slice"]
     # Slice borders are sampled, and both uses below must see the same ones.
     within = materialize(_in_windows(sliced, slice_keys, order, wanted))
+    # Only a slice's first and last key can go on in another, so there are at most two links per slice.
+    links = F.broadcast(_slice_links(within, keys, wanted).select(*slice_keys, F.struct("*").alias("_link")))
+    linked = (
+        {"position": F.expr("position + coalesce(_link._offset, 0)")}
+        | {f"next_{name}": F.coalesce(f"next_{name}", f"_link.next_{name}") for name in wanted.ahead}
+        | {f"previous_{name}": F.coalesce(f"previous_{name}", f"_link.previous_last_{name}") for name in wanted.behind}
+        | {name: F.coalesce(f"_link.{name}", name) for name in wanted.overall}
+    )
+    return join_null_safe(within, links, slice_keys, "left").withColumns(linked).drop("_slice", "_link")
+
 
-    summaries = within.groupBy(*slice_keys).agg(
+def _slice_links(within: DataFrame, keys: Sequence[str], wanted: _Wanted) -> DataFrame:
+    """For each slice of a key that has several: the rows before it, and what the key's other slices hold."""
+    summaries = within.groupBy(*keys, "_slice").agg(
         F.expr("count(*) AS _size"),
         *(F.expr(f"min_by({name}, nvl2({name}, position, NULL)) AS {name}") for name in wanted.ahead),
         *(F.expr(f"max_by({name}, nvl2({name}, position, NULL)) AS last_{name}") for name in wanted.behind),
@@ -117,15 +129,11 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, wanted: _Want
     across_slices = _Wanted(
         wanted.ahead,
         [f"last_{name}" for name in wanted.behind],
-        {name: Fold(function, name) for name, (function, _) in wanted.overall.items()},
+        {name: Fold(function, name) for name, (function, _) in wanted.overall.items()} | {"_slices": ROW_COUNT},
     )
     rows_so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice"))
-    links = _in_windows(summaries, keys, ["_slice"], across_slices).withColumn("_offset", rows_so_far - F.col("_size"))
-    linked = (
-        {"position": F.expr("position + _link._offset")}
-        | {f"next_{name}": F.coalesce(f"next_{name}", f"_link.next_{name}") for name in wanted.ahead}
-        | {f"previous_{name}": F.coalesce(f"previous_{name}", f"_link.previous_last_{name}") for name in wanted.behind}
-        | {name: F.col(f"_link.{name}") for name in wanted.overall}
+    return (
+        _in_windows(summaries, keys, ["_slice"], across_slices)
+        .withColumn("_offset", rows_so_far - F.col("_size"))
+        .where("_slices > 1")
     )
-    joined = join_null_safe(within, links.select(*slice_keys, F.struct("*").alias("_link")), slice_keys)
-    return joined.withColumns(linked).drop("_slice", "_link")

@@ -1,12 +1,13 @@
 """Document loads. The documents, broken ones included, are made up for the tests."""
 
 import json
+from datetime import date
 
 import pytest
 
 from bordereau.ingest import loader
 from bordereau.ingest.layout import Layout, Table, members
-from bordereau.ingest.loader import load_documents, read_loaded
+from bordereau.ingest.loader import load_documents, load_new_deliveries, read_loaded
 from bordereau.ingest.policy_layout import POLICY_LAYOUT
 from bordereau.ingest.policy_load import container_folder, ingest_policy_documents, ingest_policy_files
 from bordereau.ingest.purge import purge_policy_keys
@@ -61,6 +62,31 @@ def test_cutting_and_repeating_loads_changes_nothing(spark, target):
     assert stored(spark, f"{target}/one_by_one") == stored(spark, f"{target}/at_once")
 
 
+def test_text_that_looks_like_an_object_adds_no_columns(spark, target):
+    load_documents(deliveries(spark, {"id": 1, "status": '{"a": 1}'}, {"no_id": {"b": 2}}), ORDERS, target)
+    assert stored(spark, target)["orders"] == [("1", '{"a": 1}', None, "1")]
+    assert len(read_loaded(spark, ORDERS, target, "quarantine").columns) == 7
+
+
+def test_loads_follow_landing_ids_and_a_later_run_takes_only_what_is_new(spark, target, monkeypatch):
+    days = {1: "2025-02-01", 2: "2024-12-01", 3: "2025-03-01", 4: "2025-03-01"}
+    landed = [
+        {"landing_id": number, "landed_at": day, "body": json.dumps({"id": number > 2, "status": number})}
+        for number, day in days.items()
+    ]
+    loads = []
+
+    def recording(batch, *arguments):
+        loads.append([number for (number,) in rows_of(batch, "landing_id")])
+        load_documents(batch, *arguments)
+
+    monkeypatch.setattr(loader, "load_documents", recording)
+    for so_far in (landed[:3], landed):
+        load_new_deliveries(frame(spark, "policy_documents", so_far), ORDERS, target, [date(2025, 1, 1)])
+    assert loads == [[1, 2], [3], [3, 4]]
+    assert rows_of(read_loaded(spark, ORDERS, target, "orders"), "status") == [("2",), ("4",)]
+
+
 def test_rerun_completes_a_load_that_stopped(spark, target, monkeypatch):
     merge = loader.merge_distinct
 
