@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from bordereau.operators.joins import stack
 from bordereau.operators.skew import find_hot_keys, spread_join
-from bordereau.sources.scratch import materialize
+from bordereau.sources.scratch import materialize_sized
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -15,7 +15,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     Each node tracks the ``top`` it has climbed to. In a pass it takes over the climb of that top's parent,
     so a chain of length n takes about log2(n) passes. A pass that resolves nothing leaves only circles.
     """
-    nodes = materialize(links.selectExpr("node", "struct(*) AS top", "0L AS depth", "parent IS NULL AS resolved"))
+    # A checkpoint would hand on Spark's size estimate, which squares with every pass until planning stalls.
+    nodes = materialize_sized(links.selectExpr("node", "struct(*) AS top", "0L AS depth", "parent IS NULL AS resolved"))
     finished, before = [], None
     while (unresolved := nodes.where("NOT resolved").count()) not in (0, before):
         above = stack(nodes, *finished).selectExpr("node AS parent", "struct(top, depth, resolved) AS above")
@@ -23,7 +24,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         climbed = spread_join(climbing, above, ["parent"], "left", hot=find_hot_keys(climbing, ["parent"], unresolved))
         finished.append(nodes.where("resolved"))
         before = unresolved
-        nodes = materialize(
+        nodes = materialize_sized(
             climbed.selectExpr(
                 "node",
                 "coalesce(above.top, top) AS top",

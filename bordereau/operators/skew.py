@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from bordereau.functions.text import quoted
 from bordereau.operators.joins import join_null_safe
@@ -28,6 +29,7 @@ MAX_HOT_KEYS = 4096
 MAX_SLICES = 8192
 _SAMPLED_ROWS_AT_LIMIT = 100
 _SLICES_AT_LIMIT = 4
+_NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
 
 
 @dataclass(frozen=True)
@@ -89,16 +91,20 @@ def spread_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that salts the hot keys of ``rows`` and repeats their parents.
 
-    ``hot`` saves the search when it was already made, on these ``keys`` or on some of them.
+    The salt reads the columns of ``rows``, so select the needed ones first. ``hot`` saves the search when it
+    was already made, on these ``keys`` or on some of them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated parents")
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if hot:
-        salts = F.when(hot.matches(), hot.slices_of_heaviest).otherwise(1)
-        # The input partition spreads even identical rows, and a retried task gets the same one again.
-        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        # A retried task must salt its rows as before, which rules out random numbers and row counters. The
+        # values spread the rows of one input partition, and the partition spreads exact copies.
+        values = [quoted(field.name) for field in rows.schema if not isinstance(field.dataType, _NESTED_TYPES)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *values), hot.slices_of_heaviest)
+        last_salt = F.when(hot.matches(), hot.slices_of_heaviest - 1).otherwise(0)
+        rows = rows.withColumn("_salt", F.when(hot.matches(), salt).otherwise(0))
+        parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         keys = [*keys, "_salt"]
     joined = join_null_safe(rows, parents, keys, how) if null_safe else rows.join(parents, list(keys), how)
     return joined.drop("_salt") if hot else joined

@@ -59,7 +59,8 @@ def commission_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Commission payments with state, agency, pay plan, new or renewal, and the payments posted that day."""
     entries, links, terms, transactions = read_tables(spark, source, *_BILLING_TABLES)
     codes = read_codes(spark, source)
-    commissions = entries.where("ledger = 'COMMISSION'")
+    figures = ("entry_id", "entry_date", "insured_name", "paid_premium", "commission_percent", "amount")
+    commissions = entries.where("ledger = 'COMMISSION'").select(*TERM_KEY, "account_number", "agent_code", *figures)
     hot_accounts, hot_terms = find_hot_keys(commissions, ["account_number"]), find_hot_keys(commissions, TERM_KEY)
 
     renewals = transactions.where(f"status = {RENEWAL_STATUS} AND status_reason = {RENEWAL_REASON}")

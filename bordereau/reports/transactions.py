@@ -174,18 +174,9 @@ def pending_signatures(
     versions = versions.where((F.col("client") == client) & is_filled("policy_number"))
     if statuses is not None:
         versions = versions.where(F.col("policy_status").isin(list(statuses)))
-    described = with_primary_contacts(use_all_cores(versions)).withColumns(
-        {
-            "pay_plan": first_selected_plan_name(),
-            "named_insured": full_name("first_name", "last_name"),
-            "date_id": date_key("effective_date"),
-        }
-    )
-    settled = current.where("policy_status IN ('Policy Cancelled', 'Active Policy')")
-    number = ["policy_number"]
-    hot = find_hot_keys(versions, number)
-    flagged = spread_join(described, flagged_keys(settled, number, "is_settled"), number, "left", hot=hot)
-    return with_agency_labels(flagged, read_codes(spark, source)).selectExpr(
+    contacts = ("phones", "emails") if with_contacts else ()
+    described = with_primary_contacts(use_all_cores(versions)).withColumn("pay_plan", first_selected_plan_name())
+    listing = with_agency_labels(described, read_codes(spark, source)).select(
         "policy_ref",
         "location_code",
         "policy_number",
@@ -193,15 +184,18 @@ def pending_signatures(
         "effective_date",
         "txn_effective_date",
         "pay_plan",
-        "named_insured",
+        full_name("first_name", "last_name").alias("named_insured"),
         "agency_label",
         "agent_label",
         "master_agency",
         "master_location",
-        "date_id",
-        "if(is_settled, 1, 0) AS cancelled_flag",
-        *(("phones", "emails") if with_contacts else ()),
+        date_key("effective_date").alias("date_id"),
+        *contacts,
     )
+    number = ["policy_number"]
+    settled = flagged_keys(current.where("policy_status IN ('Policy Cancelled', 'Active Policy')"), number, "settled")
+    flagged = spread_join(listing, settled, number, "left", hot=find_hot_keys(versions, number))
+    return flagged.selectExpr(*listing.columns, "if(settled, 1, 0) AS cancelled_flag")
 
 
 def status_timeline(spark: SparkSession, source: str) -> DataFrame:

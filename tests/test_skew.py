@@ -10,6 +10,7 @@ from bordereau.operators.ancestry import find_roots
 from bordereau.operators.joins import join_null_safe
 from bordereau.operators.ordering import ROW_COUNT, Fold, exact_median, latest, sequence_rows
 from bordereau.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, spread_join
+from bordereau.sources.scratch import materialize
 from tests.support import rows_of
 
 ROWS = 3000
@@ -49,8 +50,11 @@ def test_spread_join_equals_the_plain_join(session, skewed, how):
     assert rows_of(null_safe) == rows_of(join_null_safe(skewed, parents, ["key"], how))
 
 
-def test_spread_join_splits_even_identical_rows(session, skewed):
-    joined = spread_join(skewed.select("key"), session.sql("SELECT 0 AS key, 'a' AS name").checkpoint(), ["key"])
+@pytest.mark.parametrize("shape", ["copies in many partitions", "different rows in one partition"])
+def test_spread_join_splits_a_hot_key(session, skewed, shape):
+    rows = skewed.select("key") if shape.startswith("copies") else skewed.coalesce(1)
+    parents = materialize(session.range(0, 5000, 1000, 2).selectExpr("int(id) AS key"))
+    joined = spread_join(rows, parents, ["key"])
     sizes = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == ROWS / 3
     assert max(sizes) < sum(sizes) / 2
