@@ -20,6 +20,8 @@ LIVE_LINK = "policy_condition = 1"
 
 
 class BilledFee(NamedTuple):
+    """What one kind of billed fee is called in the reports."""
+
     report_code: str
     register_label: str
     description: str

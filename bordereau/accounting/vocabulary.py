@@ -17,6 +17,7 @@ LINE_ALIASES = {"PPA": "PA"}
 
 
 def respell(code: str, aliases: dict[str, str]) -> Column:
+    """The column ``code``, with each value that has an alias replaced by it."""
     cases = " ".join(f"WHEN '{old}' THEN '{new}'" for old, new in aliases.items())
     return F.expr(f"CASE {code} {cases} ELSE {code} END")
 
@@ -26,6 +27,7 @@ def report_coverage(name: str = "name") -> Column:
 
 
 def as_house_business(rows: DataFrame) -> DataFrame:
+    """Add the company and line under which policy and fee figures are reported."""
     return rows.withColumns({"company": F.lit(HOUSE_COMPANY), "lob": F.lit(HOUSE_LINE)})
 
 

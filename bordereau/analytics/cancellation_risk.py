@@ -56,6 +56,7 @@ def opening_terms(versions: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def fit_risk_model(terms: DataFrame) -> PipelineModel:
+    """Fit on rows of ``opening_terms``. Hashing needs no pass to learn categories, and takes unseen ones."""
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_FEATURE_SLOTS),
         LogisticRegression(family="binomial", regParam=0.005, maxIter=30, tol=1e-4),

@@ -46,7 +46,7 @@ _HEADLINES = f"""
 """
 
 
-def policy_documents(spark: SparkSession, source: str, *members: str) -> DataFrame:
+def _accepted(spark: SparkSession, source: str, *members: str) -> DataFrame:
     return documents(read_deliveries(spark, source), *members).drop("body")
 
 
@@ -64,7 +64,7 @@ def landed_policy_headlines(spark: SparkSession, source: str) -> DataFrame:
 def flatten_insured_accounts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's insured as a fixed list of path-named columns, without its arrays."""
     nested = (
-        policy_documents(spark, source, "InsuredAccount")
+        _accepted(spark, source, "InsuredAccount")
         .where(has_members("InsuredAccount"))
         .withColumn("insured", json_as("InsuredAccount", _INSURED_LEAVES))
         .select(*DELIVERY, "insured.*")
@@ -75,7 +75,7 @@ def flatten_insured_accounts(spark: SparkSession, source: str) -> DataFrame:
 
 def shred_payplan_installments(spark: SparkSession, source: str) -> DataFrame:
     """Pay plans and their installments, keyed by both positions. A childless parent keeps one row."""
-    delivered = policy_documents(spark, source, "Payplan")
+    delivered = _accepted(spark, source, "Payplan")
     plans = number_elements(delivered, json_elements("Payplan"), "payplan_id", "plan", keep_childless=True)
     installments = number_elements(
         plans, json_elements("plan.Installments"), "installment_id", "installment", keep_childless=True
@@ -99,7 +99,7 @@ def shred_mixed_arrays(spark: SparkSession, source: str) -> DataFrame:
         for parent in ("Agency", "Agent")
         for child in ("Communications", "Reference", "Products")
     )
-    listed = policy_documents(spark, source, "Agency", "Agent").selectExpr(
+    listed = _accepted(spark, source, "Agency", "Agent").selectExpr(
         *DELIVERY, f"inline(array({', '.join(arrays)}))"
     )
     elements = number_elements(listed, json_elements("elements"), "element_id", "element")
@@ -117,7 +117,7 @@ def shred_mixed_arrays(spark: SparkSession, source: str) -> DataFrame:
 def shred_scalar_arrays(spark: SparkSession, source: str) -> DataFrame:
     """Extra emails and underwriter products as keyed rows. An underwriter without products gets element 0."""
     listed = (
-        policy_documents(spark, source, "ExtraEmails", "UnderWriter")
+        _accepted(spark, source, "ExtraEmails", "UnderWriter")
         .withColumns(
             {
                 "has_underwriter": has_members("UnderWriter"),
@@ -139,7 +139,7 @@ def shred_property_coverages(spark: SparkSession, source: str) -> DataFrame:
 
     Of properties or coverages that repeat a key, the last one stands.
     """
-    units = policy_documents(spark, source, "Risks").withColumn("units", json_elements("Risks.Properties"))
+    units = _accepted(spark, source, "Risks").withColumn("units", json_elements("Risks.Properties"))
     properties = read_members(
         _last_element_per_key(units, "units", "UnitId", "unit"),
         property_id="unit.UnitId",
@@ -185,7 +185,7 @@ def _last_element_per_key(rows: DataFrame, array: str, member: str, element: str
 
 def expand_sibling_arrays(spark: SparkSession, source: str) -> DataFrame:
     """One flat row for each combination of a document's forms, prior claims and joint holders."""
-    arrays = policy_documents(spark, source, "Forms", "Claims", "JointPolicyHolders").select(
+    arrays = _accepted(spark, source, "Forms", "Claims", "JointPolicyHolders").select(
         *DELIVERY,
         json_as("Forms", "array<struct<Code:string>>").alias("form"),
         json_as("Claims", "array<struct<Cause:string,Amount:string>>").alias("claim"),

@@ -47,7 +47,7 @@ _QUARANTINED = {
     "member_key": "concat_ws(' ', landing_id, rule.path, parent_position, position)",
     "members": """map('landing_id', string(landing_id), 'path', rule.path, 'reason', fault,
                       'position', string(nvl2(policy_ref, position, 0)),
-                      'offending_text', nvl2(policy_ref, coalesce(to_json(members), plain), rejected_body))""",
+                      'offending_text', nvl2(policy_ref, plain, rejected_body))""",
 }
 
 
@@ -129,16 +129,18 @@ def _places(layout: Layout) -> str:
 
 
 def _items(table: Table, holder: str, split_off: list[str]) -> str:
-    """SQL for a table's rows, each as its ``members`` or, if it is no object, as ``plain`` text."""
+    """SQL for a table's rows, each as its ``members`` and, where that may be needed, as ``plain`` text."""
     members = _read(table, holder, _TEXTS)
     if split_off:
         own = f"map_filter(whole, (name, value) -> name NOT IN ({', '.join(map(repr, split_off))}))"
         members = f"transform({_read(table, holder, _VALUES)}, whole -> CAST({own} AS {_TEXTS}))"
     plain = "array(string(NULL))"
     if table.repeats or table.plain_column:
-        # Writing objects out as text is slow, so it waits until something else is among them.
-        has_plain = f"exists({_read(table, holder, 'struct<>')}, item -> item IS NULL)"
-        plain = f"if({has_plain}, {_read(table, holder, 'string')}, array())"
+        # Writing objects out as text is slow, so it waits until one item is no object or lacks its key.
+        probes = _read(table, holder, "struct<>")
+        if table.keyless_fault:
+            probes = _read(table, holder, f"struct<{table.key_member}: string>") + f".{table.key_member}"
+        plain = f"if(exists({probes}, probe -> probe IS NULL), {_read(table, holder, 'string')}, array())"
     return f"CAST(arrays_zip({members}, {plain}) AS array<struct<members: {_TEXTS}, plain: string>>)"
 
 

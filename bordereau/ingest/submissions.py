@@ -80,6 +80,7 @@ def ingest_submission_files(spark: SparkSession, source: str, target: str | None
 
 
 def stored_submissions(spark: SparkSession, target: str) -> DataFrame:
+    """One row per stored submission, with the sizes of its five child tables."""
     table = partial(read_loaded, spark, SUBMISSION_LAYOUT, target)
     parents = table(SUBMISSION_LAYOUT.root.name).selectExpr(
         "Policy_ref AS policy_ref",

@@ -45,6 +45,7 @@ def calendar_month(day: date, months_later: int = 0) -> Period:
 
 
 def month_to_date(as_of: date) -> Period:
+    """The month of ``as_of`` up to the day before it."""
     return Period(month_start(as_of), as_of)
 
 
@@ -90,6 +91,7 @@ def period_ends(periods: Iterable[Period]) -> list[date]:
 
 
 def span(periods: Sequence[Period]) -> Period:
+    """The shortest period that covers all the given ones."""
     return Period(min(p.period_start for p in periods), max(p.period_end for p in periods))
 
 

@@ -39,6 +39,8 @@ class Step(NamedTuple):
 
 
 def close_steps(spark: SparkSession, source: str, run_at: datetime, run_kind: str, target: str) -> list[Step]:
+    """The steps of a close. None depends on another."""
+
     def job(function: Callable, **options) -> Callable[[], object]:
         return partial(function, spark, source, run_at=run_at, target=target, **options)
 

@@ -13,6 +13,8 @@ from bordereau.sources.tables import read_tables
 
 
 class Relation(NamedTuple):
+    """A link between two tables, on columns that have the same names in both."""
+
     child: str
     parent: str
     keys: tuple[str, ...]

@@ -77,6 +77,14 @@ class StoredTable:
         rows = self._in_stored_schema(edition, rows)
         self._publish(edition, [*edition.paths, self._write(rows)], rows.schema, mark)
 
+    def compact(self) -> None:
+        """Rewrite the files that many small appends have left as few large ones."""
+        edition = self._existing()
+        if any(map(_period_of, edition.paths)):
+            raise ValueError(f"{self.folder} is kept period by period")
+        rows = self._scan(edition, edition.paths)
+        self._publish(edition, [self._write(rows.hint("rebalance"))], rows.schema, edition.mark)
+
     def replace_periods(self, rows: DataFrame, column: str, periods: Iterable[date] = ()) -> None:
         """Replace the periods that the date ``column`` of ``rows`` holds, and empty any other ``periods``.
 

@@ -1,6 +1,8 @@
 """Document loads. The documents, broken ones included, are made up for the tests."""
 
 import json
+import re
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
@@ -103,19 +105,61 @@ def test_rerun_completes_a_load_that_stopped(spark, target, monkeypatch):
     assert sizes == {"orders": 1, "items": 2, "quarantine": 0}
 
 
-def test_sample_documents_fill_sixty_tables_without_repeating_a_key(spark, sample_folder, target):
+@pytest.fixture(scope="module")
+def sample_rows(spark, sample_folder, tmp_path_factory):
+    """Every stored row of the sample's history container, as its table, its key and its values."""
+    target = str(tmp_path_factory.mktemp("tables"))
     ingest_policy_documents(spark, str(sample_folder / "sf0.01"), "versions", target, load_cuts=())
-    assert len(POLICY_LAYOUT.tables) == 60
-    keys = stack(
-        *(
-            StoredTable(spark, f"{container_folder(target, 'versions')}/{placed.table.name}")
-            .read()
-            .selectExpr(f"'{placed.table.name}' AS name", f"to_json(struct({', '.join(placed.keys)})) AS key")
-            for placed in POLICY_LAYOUT.tables
+    tables = (
+        StoredTable(spark, f"{container_folder(target, 'versions')}/{placed.table.name}")
+        .read()
+        .selectExpr(
+            f"'{placed.table.name}' AS name",
+            f"to_json(struct({', '.join(placed.keys)})) AS key",
+            "to_json(struct(*)) AS row",
         )
-    ).collect()
-    assert len({name for name, _ in keys}) == 60
-    assert len(set(keys)) == len(keys)
+        for placed in POLICY_LAYOUT.stored_tables
+    )
+    return [(name, key, json.loads(row)) for name, key, row in stack(*tables).collect()]
+
+
+def test_sample_fills_sixty_tables_without_repeating_a_key(sample_rows):
+    assert len({name for name, _, _ in sample_rows} - {"quarantine"}) == 60
+    assert len({(name, key) for name, key, _ in sample_rows}) == len(sample_rows)
+
+
+def leaf_values(value) -> list:
+    """The non-null values at any depth, JSON text included, with numbers as floats and times as their day."""
+    if isinstance(value, dict | list):
+        return [leaf for item in (value.values() if isinstance(value, dict) else value) for leaf in leaf_values(item)]
+    if not isinstance(value, str):
+        return [] if value is None else [float(value)]
+    try:
+        return leaf_values(json.loads(value))
+    except ValueError:
+        return [re.sub(r"^(\d{4}-\d\d-\d\d)T.*", r"\1", value)]
+
+
+def last_of_each_name(coverages: list[dict]) -> list[dict]:
+    return list({coverage["Name"]: coverage for coverage in coverages}.values())
+
+
+def test_no_value_of_a_last_delivery_is_lost(sample_folder, sample_rows):
+    stored_values = defaultdict(Counter)
+    for _, _, row in sample_rows:
+        stored_values[row.get("Policy_ref")].update(leaf_values(row))
+    last_bodies = """
+        SELECT arg_max(body, landing_id) FROM policy_documents
+        WHERE container = 'versions' AND try(body->>'id') IS NOT NULL GROUP BY try(body->>'id')
+    """
+    documents = [json.loads(body) for (body,) in run_sql(str(sample_folder / "sf0.01"), last_bodies)[1]]
+    assert len(documents) > 100
+    for document in documents:
+        # These sections hold values that do not fit their columns' types and are meant to become null.
+        document |= dict.fromkeys(["PolicyRiskAttributes", "TransactionFeesAndTaxes", "Audit"])
+        for unit in document["Risks"]["Properties"] or []:
+            unit["Coverages"] = last_of_each_name(unit["Coverages"])
+        assert not Counter(leaf_values(document)) - stored_values[document["id"]]
 
 
 def test_policy_file_with_irregular_sections(spark, tmp_path, target):

@@ -41,11 +41,12 @@ def test_failed_writes_leave_the_table_as_it_was(spark, table):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
-def test_append_binds_by_name_and_ignores_a_retry(spark, table):
+def test_append_binds_by_name_and_ignores_a_retry_even_after_compaction(spark, table):
     table.append(spark.sql("SELECT 1 AS a, 2 AS b"), mark="first")
     for _ in range(2):
         table.append(spark.sql("SELECT 4 AS b, 3 AS a"), mark="second")
-    assert rows_of(table.read()) == [(1, 2), (3, 4)]
+        table.compact()
+    assert (rows_of(table.read()), len(table.read().inputFiles())) == ([(1, 2), (3, 4)], 1)
     with pytest.raises(ValueError, match="columns"):
         table.append(spark.sql("SELECT 1 AS a"))
 
