@@ -158,7 +158,7 @@ def test_no_value_of_a_last_delivery_is_lost(sample_folder, sample_rows):
         # These sections hold values that do not fit their columns' types and are meant to become null.
         document |= dict.fromkeys(["PolicyRiskAttributes", "TransactionFeesAndTaxes", "Audit"])
         for unit in document["Risks"]["Properties"] or []:
-            unit["Coverages"] = last_of_each_name(unit["Coverages"])
+            unit["Coverages"] = last_of_each_name(unit.get("Coverages") or [])
         assert not Counter(leaf_values(document)) - stored_values[document["id"]]
 
 
