@@ -149,24 +149,17 @@ _PREMIUM_AND_BILLING = (
 
 def _producer(party: str, texts: str) -> tuple[Table, ...]:
     """An agency or agent, whose lists and address are objects in some documents and plain values in others."""
-    typed_value = members(text="Type Value")
+
+    def child(path: str, own_members: str, ordinal: str, plain_column: str) -> Table:
+        name, columns = f"{party}_{path.removesuffix('[]')}", members(text=f"{own_members} {plain_column}")
+        return Table(name, f"{party}.{path}", columns, ordinal, plain_column=plain_column)
+
     return (
         Table(party, party, members(text=texts)),
-        Table(
-            f"{party}_Address",
-            f"{party}.Address",
-            members(text=f"{_ADDRESS} Value"),
-            "Address_Id",
-            plain_column="Value",
-        ),
-        *(
-            Table(f"{party}_{child}", f"{party}.{child}[]", typed_value, ordinal, plain_column="Value")
-            for child, ordinal in (
-                ("Communications", "Communications_Id"),
-                ("Reference", "Reference_Id"),
-                ("Products", "Product_Id"),
-            )
-        ),
+        child("Address", _ADDRESS, "Address_Id", "AddressValue"),
+        child("Communications[]", "Type Value", "Communications_Id", "Value"),
+        child("Reference[]", "Type Value", "Reference_Id", "Reference"),
+        child("Products[]", "Type Value", "Product_Id", "Products"),
     )
 
 

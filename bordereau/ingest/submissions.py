@@ -50,7 +50,13 @@ SUBMISSION_LAYOUT = Layout(
             )
             for array in DETAIL_ARRAYS.values()
         ),
-        Table(MANUAL_ARRAY, f"{MANUAL_ARRAY}[]", members(text="field"), f"{MANUAL_ARRAY}_Id", plain_column="field"),
+        Table(
+            MANUAL_ARRAY,
+            f"{MANUAL_ARRAY}[]",
+            members(text=MANUAL_ARRAY),
+            f"{MANUAL_ARRAY}_Id",
+            plain_column=MANUAL_ARRAY,
+        ),
     ),
     clean_values=True,
 )

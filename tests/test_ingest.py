@@ -168,7 +168,7 @@ def test_policy_file_with_irregular_sections(spark, tmp_path, target):
         "TotalPremium": {"AnnualPremium": 5},
         "Payments": [{"Id": "PM1"}],
         "Payplan": [],
-        "Agency": {"Code": "A", "Address": "1 Elm", "Reference": [{"Type": "T", "Value": "v"}, 417, None]},
+        "Agency": {"Code": "A", "Address": "1 Elm", "Products": [{"Type": "T", "Value": "v"}, 4, None]},
         "UnderWriter": {"Code": "U"},
         "InsuredAccount": {"Communications": [], "BusinessInfo": {"Locations": None}},
         "TransactionHistory": [{"Number": 1, "Type": "a"}, {"Number": "1.0", "Type": "b"}],
@@ -191,8 +191,9 @@ def test_policy_file_with_irregular_sections(spark, tmp_path, target):
     assert table("Payments", "Id", "Id_member") == [(1, "PM1")]
     assert table("Payplan", "Payplan_Id", "PPDescription") == [(1, None)]
     assert table("Agency") == [("d", "A", None, None)]
-    assert table("Agency_Address", "Address_Id", "Value") == [(1, "1 Elm")]
-    assert table("Agency_Reference") == [("d", 1, "T", "v"), ("d", 2, None, "417"), ("d", 3, None, None)]
+    assert table("Agency_Address", "Address_Id", "AddressValue") == [(1, "1 Elm")]
+    products = table("Agency_Products", "Product_Id", "Value", "Products")
+    assert products == [(1, "v", None), (2, None, "4"), (3, None, None)]
     assert table("UnderWriter_Products") == [("d", 0, None)]
     assert table("InsuredAccount_Communications") == table("Agent") == []
     assert table("InsuredAccount_BussinessInfo_Locations", "InsuredAccount_Id", "Location_Id") == [(1, 1)]
