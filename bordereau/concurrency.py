@@ -1,14 +1,19 @@
 """Keeping the cluster busy when inputs or actions are small."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from bordereau.sources.paths import SharedPath
+
 Result = TypeVar("Result")
 MAX_ACTIONS_AT_ONCE = 8
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -19,9 +24,13 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that come from fewer files than there are cores, ahead of work that costs more than a shuffle.
+    """Spread rows whose files are too few and small to occupy all cores, ahead of work that outweighs a shuffle.
 
-    JSON compresses so well that one file, which Spark may not be able to split, can hold minutes of parsing.
+    JSON compresses so well that one row group, which Spark cannot split, can hold minutes of parsing.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    spark = rows.sparkSession
+    files, cores = rows.inputFiles(), spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    row_groups = len(files) * math.ceil(SharedPath(spark, unquote(files[0])).size() / ROW_GROUP_BYTES)
+    return rows.repartition(cores) if row_groups < cores else rows

@@ -63,6 +63,15 @@ def test_more_periods_add_neither_scans_nor_shuffles(session, source):
     assert [(plan.count("FileScan"), plan.count("Exchange")) for plan in plans] == [(2, 4), (2, 4)]
 
 
+def test_bucketed_tables_are_joined_without_a_shuffle(session, source):
+    names = ("policy_versions", "vehicle_coverages", "code_lists")
+    session.sql("CREATE DATABASE bucketed")
+    for name, table in zip(names, read_tables(session, source, *names)):
+        table.write.bucketBy(4, table.columns[0]).saveAsTable(f"bucketed.{name}")
+    assert "hashpartitioning(policy_ref" in plan_of(JOBS["written_premium_by_range"](session, source))
+    assert "hashpartitioning(policy_ref" not in plan_of(JOBS["written_premium_by_range"](session, "catalog:bucketed"))
+
+
 def test_filters_and_column_choice_reach_the_scan(session, source):
     plan = plan_of(JOBS["written_premium_by_range"](session, source))
     (scan,) = (line for line in plan.splitlines() if "policy_versions.parquet" in line)

@@ -9,7 +9,7 @@ import pytest
 from bordereau.sources.schemas import SCHEMAS
 from bordereau.sources.store import StoredTable
 from bordereau.streaming import live_tables
-from bordereau.streaming.feeds import catch_up, read_feed
+from bordereau.streaming.feeds import catch_up, read_feed, replay
 from tests.support import arrow_table, frame, rows_of
 
 
@@ -52,6 +52,19 @@ def crash_after(monkeypatch, table, method):
     monkeypatch.setattr(table, method, change_then_crash)
 
 
+def test_replay_passes_every_row_once_in_several_batches_with_a_restart(session, target):
+    runs = []
+
+    def pipeline(stream):
+        runs.append([])
+        writer = stream.writeStream.foreachBatch(lambda batch, _: runs[-1].append(rows_of(batch)))
+        return [writer.option("checkpointLocation", target)]
+
+    replay([session.range(100, numPartitions=2)], pipeline)
+    assert [len(batches) for batches in runs] == [2, 1]
+    assert sorted(row for batches in runs for batch in batches for row in batch) == [(n,) for n in range(100)]
+
+
 def test_difference_clears_when_the_other_ledger_catches_up(deliver, table):
     track = partial(live_tables.track_ledger_variance, table=table)
     version = {"txn_status": "Committed", "policy_number": "P-1", "effective_date": "2025-01-01"}
