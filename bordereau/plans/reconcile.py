@@ -49,7 +49,7 @@ def reconcile_policy_billing(
     written, billed = settled_sides(versions, transactions, codes, run_at, settling_minutes)
     numbers = materialize(term_numbers(terms, versions).drop("resolved_by"))
     variances = mark_reportable(policy_variances(written, billed, numbers), codes, exceptions)
-    differing = variances.where(F.col("reportable") & (F.abs("variance") >= min_variance))
+    differing = variances.where(F.col("reportable") & (F.abs("variance") >= min_variance)).drop("reportable")
     mismatches, *row_counts = side_by_side(
         spark, [partial(_mismatches, written, billed, numbers, differing), written.count, billed.count]
     )
@@ -85,11 +85,15 @@ def _mismatches(written: DataFrame, billed: DataFrame, numbers: DataFrame, diffe
             partial(find_hot_keys, billed, TERM_KEY),
         ],
     )
+    tie_breakers = ("term_premium", "fees_and_taxes")
+    compared = ("source", "effective_date", "transaction_date", "amount", *tie_breakers)
+    entries = policy_entries(written).select("policy_number", *compared)
+    postings = billing_postings(billed).select("policy_num", *compared)
     ledger = stack(
-        spread_join(policy_entries(written), examined, ["policy_number"], hot=hot_policies),
-        spread_join(billing_postings(billed), numbers.join(examined, "policy_number"), TERM_KEY, hot=hot_terms),
+        spread_join(entries, examined, ["policy_number"], hot=hot_policies),
+        spread_join(postings, numbers.join(examined, "policy_number"), TERM_KEY, hot=hot_terms).drop("policy_num"),
     )
-    return materialize(unmatched_rows(materialize(ledger), tie_breakers=("term_premium", "fees_and_taxes")))
+    return materialize(unmatched_rows(materialize_sized(ledger), tie_breakers))
 
 
 def _stored_rows(mismatches: DataFrame, side: str, row_count: int) -> DataFrame:
