@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bordereau.session import with_settings
 from bordereau.sources.paths import SharedPath
 
 
@@ -36,6 +37,11 @@ def staging_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[
     return _shared_root(spark).temporary_folder(purpose)
 
 
+def session_folder(spark: SparkSession, purpose: str) -> SharedPath:
+    """A folder in the shared checkpoint folder that lasts as long as the application."""
+    return _shared_root(spark).session_folder(purpose)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and read them from a reliable checkpoint afterwards."""
     checkpoint_root(rows.sparkSession)
@@ -44,7 +50,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_sized(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet files, by whose true size Spark then plans joins."""
-    return _written(rows, _shared_root(rows.sparkSession).session_folder("rows"))
+    return _written(rows, session_folder(rows.sparkSession, "rows"))
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``materialize_sized``, and the executors give up the shuffle files behind ``rows`` at once."""
+    with with_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize_sized(rows)
 
 
 @contextmanager
