@@ -4,12 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+from bordereau.defaults import PREVIOUS_RUN
 from bordereau.functions.dates import business_day
 from bordereau.jobs import JOBS
+from bordereau.operators.periods import month_start
 from bordereau.session import build_session
 
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -50,11 +52,25 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
 
     default, hint = parameter.default, _COMMON_OPTIONS.get(parameter.name, "")
     if default is not None:
-        default = {"as_of": business_day(now), "run_at": now}.get(parameter.name, default)
+        default = _dates_as_of(now).get(parameter.name, default)
         hint += f" (default: {' '.join(map(str, default)) if isinstance(default, tuple) else default})"
     command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help=hint or None, **shape)
 
 
+def _dates_as_of(now: datetime) -> dict[str, date]:
+    """The present-day value of every date parameter whose default in the library is a fixed one."""
+    today = business_day(now)
+    quarter_end = month_start(today, -((today.month - 1) % 3)) - timedelta(days=1)
+    return {
+        "as_of": today,
+        "run_at": now,
+        "first_run": today,
+        "reported_on": month_start(today, -1).replace(day=PREVIOUS_RUN.day),
+        "cutoff": quarter_end,
+        "opening_date": quarter_end,
+    }
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser(datetime.now(UTC).replace(microsecond=0)).parse_args(arguments))
     job, output, file_format = (options.pop(name) for name in ("job", "output", "format"))

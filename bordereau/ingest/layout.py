@@ -37,7 +37,7 @@ class Table:
     Attributes:
         path: Dotted path from the parent row, or from the document. ``[]`` at the end gives a row per
             array element; otherwise an object with at least one member is the row.
-        columns: Declared members and their types. Any other member is kept as a text column.
+        columns: Declared members and their types. Any other member is kept in the map ``other_members``.
         ordinal: Column for the 1-based position, which is 1 for an object. It is part of the key unless
             ``keyed_by_position`` is off.
         key_member: Member that is part of the key.
@@ -45,6 +45,7 @@ class Table:
         plain_column: Column for values that are not objects; if unset, such array elements are quarantined.
         placeholder: Ordinal of a key-only row that stands in when there is nothing at ``path``.
             An empty array counts as nothing unless ``placeholder_if_empty`` is off.
+        days: Further columns, each with the declared member whose leading date it holds, whatever zone follows.
         defaults: Values that replace nulls, by column.
         children: Tables below each of these rows. They inherit its key, under the name ``key_in_children``.
     """
@@ -59,6 +60,7 @@ class Table:
     plain_column: str | None = None
     placeholder: int | None = None
     placeholder_if_empty: bool = True
+    days: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str | int] = field(default_factory=dict)
     children: tuple[Table, ...] = ()
     key_in_children: str | None = None
@@ -92,16 +94,23 @@ class Placed(NamedTuple):
 class Layout:
     """The table for the document itself, whose path is empty, and those split off from it.
 
-    With ``clean_values``, the texts ``NaN`` and ``nan`` and empty lists are stored as nulls.
+    With ``clean_values``, the texts ``NaN`` and ``nan`` and empty lists are stored as nulls. ``only`` names the tables
+    to fill, besides the root and the quarantine, where not all are needed.
     """
 
     root: Table
     sections: tuple[Table, ...]
     clean_values: bool = False
+    only: tuple[str, ...] | None = None
 
     @cached_property
     def tables(self) -> list[Placed]:
-        """Every table, the root first."""
+        """The tables to fill, the root first."""
+        root, *others = self._declared
+        return [root, *(placed for placed in others if self.only is None or placed.table.name in self.only)]
+
+    @cached_property
+    def _declared(self) -> list[Placed]:
         children = (Placed(child, table) for table in self.sections for child in table.children)
         return [*map(Placed, (self.root, *self.sections)), *children]
 
@@ -112,12 +121,10 @@ class Layout:
     def split_off(self, placed: Placed) -> list[str]:
         """The members of a row that are stored in other tables instead."""
         prefix = f"{placed.full_path}." if placed.full_path else ""
-        below = [other.full_path for other in self.tables[1:] if other.full_path.startswith(prefix)]
+        below = [other.full_path for other in self._declared[1:] if other.full_path.startswith(prefix)]
         first_steps = {path.removeprefix(prefix).split(".")[0].removesuffix("[]") for path in below}
         return sorted(first_steps - {path.split(".")[0] for path in placed.table.columns})
 
 
 # What a load had to skip. `place` names the delivery and the spot in it, so a repeated load adds nothing.
-QUARANTINE = Table(
-    "quarantine", "", members(text="landing_id path reason offending_text", integer="position"), key_member="place"
-)
+QUARANTINE = Table("quarantine", "", members(text="path reason offending_text", integer="position"), key_member="place")

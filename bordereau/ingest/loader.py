@@ -1,84 +1,87 @@
-"""Loading a batch of deliveries into the tables of a layout."""
+"""Loading deliveries into the tables of a layout.
+
+Every stored row carries the ``landing_id`` that brought it, and of two rows with one key the higher id stays. The
+tables therefore depend only on which deliveries were loaded: not on their order, their times or repeats.
+"""
 
 import logging
-import re
 from collections.abc import Sequence
 from datetime import date
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StructType
 
 from bordereau.concurrency import side_by_side, use_all_cores
-from bordereau.functions.dates import utc_literal
+from bordereau.functions.coercion import LEADING_DATE
 from bordereau.functions.text import quoted, sql_string
 from bordereau.ingest.layout import DOCUMENT_KEY, QUARANTINE, Layout, Placed
 from bordereau.ingest.shredder import shred
 from bordereau.operators.joins import stack
-from bordereau.operators.merge import merge_distinct, replace_rows
-from bordereau.operators.nested import Path, leaves
+from bordereau.operators.merge import keep_greatest, merge_distinct
+from bordereau.operators.nested import Path
 from bordereau.operators.schema import align_types, clean_nulls, conform
-from bordereau.sources.scratch import staging_folder
+from bordereau.sources.catalog import publish_view
+from bordereau.sources.scratch import staged, staging_folder
 from bordereau.sources.store import StoredTable
 
 logger = logging.getLogger(__name__)
 
-_SHREDDED = "policy_ref string, parent_key string, member_key string, ordinal int, members map<string,string>"
+LOADED_TABLE = "loaded_deliveries"
+OTHER_MEMBERS = "other_members"
 
-# Documents that use data as member names would otherwise grow a column for each value.
-MAX_MEMBERS_PER_LOAD = 20_000
+_SHREDDED = "policy_ref string, parent_key string, member_key string, ordinal int, members map<string,string>"
 
 
 def load_documents(deliveries: DataFrame, layout: Layout, target: str) -> list[str]:
     """Upsert deliveries (``landing_id``, ``body``) into one table per layout entry below ``target``.
 
-    A later row replaces the stored row of its key, nulls included, and nothing is deleted. Members that the
-    layout does not declare become new text columns. What cannot be loaded goes to the table ``quarantine``
-    with a reason. Each table changes whole or not at all, so a load that stopped is completed by running it
-    again. Returns the names of the tables that got rows; the others are left alone.
+    A row with a higher ``landing_id`` replaces the stored row of its key, nulls included, and nothing is deleted.
+    Members that the layout does not declare are kept in the map ``other_members``, however many there are; one that
+    it newly declares adds a column. What cannot be loaded goes to the table ``quarantine`` with a reason. A load that
+    stopped is completed by running it again. Returns the names of the tables that got rows; no other is touched.
     """
-    spark = deliveries.sparkSession
+    spark, id_type = deliveries.sparkSession, deliveries.schema["landing_id"].dataType
     with staging_folder(spark, "shredded") as folder:
-        shredded = f"{folder}/rows"
         # Without the rebalance, every task would write a small file for every table.
-        by_table = shred(use_all_cores(deliveries), layout).hint("rebalance", "table_index")
-        by_table.write.parquet(shredded, partitionBy="table_index")
-        delivered = _delivered_paths(spark.read.schema(f"{_SHREDDED}, table_index int").parquet(shredded))
-
-        def store(index: int) -> str:
-            placed = layout.stored_tables[index]
-            rows = spark.read.schema(_SHREDDED).parquet(f"{shredded}/table_index={index}")
-            batch = _typed_rows(rows, placed, delivered[index], layout.clean_values and placed.table is not QUARANTINE)
-            merge_distinct(StoredTable(spark, f"{target}/{placed.table.name}"), batch, placed.keys, replace_rows)
+        by_table = shred(deliveries, layout).hint("rebalance", "table_index")
+        by_table.write.parquet(f"{folder}/rows", partitionBy="table_index")
+
+        def store(part: str) -> str:
+            placed = layout.stored_tables[int(part.removeprefix("table_index="))]
+            table = StoredTable(spark, f"{target}/{placed.table.name}")
+            if table.exists() and table.schema()["landing_id"].dataType != id_type:
+                raise ValueError(f"{target} was loaded from another kind of source, whose order is not comparable")
+            reader = spark.read.schema(f"{_SHREDDED}, landing_id {id_type.simpleString()}")
+            clean = layout.clean_values and placed.table is not QUARANTINE
+            batch = _typed_rows(reader.parquet(f"{folder}/rows/{part}"), placed, clean)
+            merge_distinct(table, batch, placed.keys, keep_greatest("landing_id"))
             return placed.table.name
 
-        changed = side_by_side(spark, [partial(store, index) for index in sorted(delivered)])
+        changed = side_by_side(spark, [partial(store, part) for part in folder.names("rows/table_index=*")])
     logger.info("loaded %d tables below %s", len(changed), target)
     return changed
 
 
 def load_new_deliveries(deliveries: DataFrame, layout: Layout, target: str, cuts: Sequence[date] = ()) -> None:
-    """Load what has landed since the last finished load into ``target``, in ``landing_id`` order.
+    """Load the deliveries whose ``landing_id`` no finished load into ``target`` has had, however late they come.
 
-    Everything that landed before one of the ``cuts`` is loaded, and recorded as done, ahead of the rest. That
-    bounds the work a failure can lose, and does not change the result.
+    Those that landed before one of the ``cuts`` are loaded, and recorded as done, ahead of the rest. That bounds
+    the work a failure can lose, and does not change the result.
     """
-    spark = deliveries.sparkSession
-    progress = StoredTable(spark, f"{target}/load_progress")
-    if progress.exists():
-        # More may have landed in that same moment, and loading a delivery again is harmless.
-        deliveries = deliveries.where(F.col("landed_at") >= utc_literal(progress.read().first().landed_through))
-    tests = [*(f"landed_at < DATE'{cut}'" for cut in cuts), "true"]
-    ends = deliveries.selectExpr(
-        *(f"struct(max(landing_id) FILTER (WHERE {test}), max(landed_at) FILTER (WHERE {test}))" for test in tests)
-    ).first()
-
-    remaining = deliveries
-    for last_id, landed_through in sorted(set(ends) - {(None, None)}):
-        load_documents(remaining.where(F.col("landing_id") <= last_id), layout, target)
-        progress.replace(spark.range(1, numPartitions=1).select(utc_literal(landed_through).alias("landed_through")))
-        remaining = deliveries.where(F.col("landing_id") > last_id)
+    loaded = StoredTable(deliveries.sparkSession, f"{target}/{LOADED_TABLE}")
+    is_first_run = not loaded.exists()
+    load_number = " + ".join(["0", *(f"if(landed_at >= DATE'{cut}', 1, 0)" for cut in cuts)])
+    deliveries = deliveries.withColumn("load_number", F.expr(load_number))
+    waiting = deliveries.select("landing_id", "load_number")
+    with staged(waiting if is_first_run else waiting.join(loaded.read(), "landing_id", "left_anti")) as waiting:
+        for number, lowest in sorted(waiting.groupBy("load_number").agg(F.min("landing_id")).collect()):
+            in_load = F.col("load_number") == number
+            ids = waiting.where(in_load).select("landing_id")
+            # The bound reaches the scan, which then skips the bodies of earlier runs.
+            batch = deliveries.where(in_load & (F.col("landing_id") >= lowest))
+            load_documents(use_all_cores(batch if is_first_run else batch.join(ids, "landing_id")), layout, target)
+            loaded.append(ids)
 
 
 def read_loaded(spark: SparkSession, layout: Layout, target: str, name: str) -> DataFrame:
@@ -87,7 +90,15 @@ def read_loaded(spark: SparkSession, layout: Layout, target: str, name: str) ->
     if table.exists():
         return table.read()
     placed = {placed.table.name: placed for placed in layout.stored_tables}[name]
-    return _typed_rows(conform(spark.range(0), _SHREDDED), placed, [], clean=False)
+    return _typed_rows(conform(spark.range(0), f"{_SHREDDED}, landing_id bigint"), placed, clean=False)
+
+
+def name_loaded(spark: SparkSession, layout: Layout, target: str, prefix: str, *names: str) -> dict[str, str]:
+    """Let this session's SQL read tables of a layout as ``<prefix>_<name>``; returns those names."""
+    views = {name: f"{prefix}_{name}" for name in names}
+    for name, view in views.items():
+        publish_view(read_loaded(spark, layout, target, name), view)
+    return views
 
 
 def with_child_counts(parents: DataFrame, **children: DataFrame) -> DataFrame:
@@ -97,37 +108,8 @@ def with_child_counts(parents: DataFrame, **children: DataFrame) -> DataFrame:
     return parents.join(counts, "policy_ref", "left").fillna(0, list(children))
 
 
-def _delivered_paths(shredded: DataFrame) -> dict[int, list[Path]]:
-    """For each table that has rows, the paths of the leaves that have a value in any of them."""
-    found = (
-        shredded.selectExpr("table_index", "explode_outer(members) AS (member, value)")
-        .withColumn("nested", F.expr("if(startswith(value, '{'), try_parse_json(value), NULL)"))
-        # Merging schemas is slow, so it gets just one example of each.
-        .groupBy("table_index", "member", F.expr("schema_of_variant(nested) AS shape"))
-        .agg(F.expr("count(value) AS values"), F.expr("any_value(value) AS example"))
-        .groupBy("table_index", "member")
-        .agg(
-            F.expr("bool_or(shape IS NULL AND values > 0) AS is_leaf"),
-            F.expr("schema_of_variant_agg(parse_json(nvl2(shape, example, '{}'))) AS shape"),
-        )
-        .take(MAX_MEMBERS_PER_LOAD + 1)
-    )
-    if len(found) > MAX_MEMBERS_PER_LOAD:
-        raise ValueError(f"the documents have over {MAX_MEMBERS_PER_LOAD} different members")
-    paths = {row.table_index: [] for row in found}
-    for table_index, member, is_leaf, shape in found:
-        paths[table_index] += [(member,)] * is_leaf + [(member, *path) for path in _leaf_paths(shape)]
-    return paths
-
-
-@cache
-def _leaf_paths(shape: str) -> list[Path]:
-    as_ddl = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda match: match[1] or "STRUCT<", shape)
-    return [path for path, kind in leaves(StructType.fromDDL(as_ddl)) if not isinstance(kind, NullType)]
-
-
-def _typed_rows(shredded: DataFrame, placed: Placed, delivered: list[Path], clean: bool) -> DataFrame:
-    """Shredded rows in the columns of their table: keys, declared members, and any others as text."""
+def _typed_rows(shredded: DataFrame, placed: Placed, clean: bool) -> DataFrame:
+    """Shredded rows in the columns of their table, which follow from the layout alone."""
     table = placed.table
     inherits_text = placed.parent and placed.parent.key_member
     generated = {
@@ -137,30 +119,45 @@ def _typed_rows(shredded: DataFrame, placed: Placed, delivered: list[Path], clea
         table.key_member: f"CAST(member_key AS {table.columns.get(table.key_member, 'string')})",
     }
     generated.pop(None, None)
-    declared = {tuple(path.split(".")): data_type for path, data_type in table.columns.items()}
-    # A declared member is stored whole, even where its text looks like an object.
-    undeclared = [path for path in sorted(delivered) if not any(path[: len(known)] == known for known in declared)]
-    types = declared | dict.fromkeys(undeclared, "string")
-    names = _column_names([path for path in types if path != (table.key_member,)], taken=list(generated))
+    types = {tuple(path.split(".")): data_type for path, data_type in table.columns.items() if path != table.key_member}
+    names = _column_names(list(types), taken=[*generated, OTHER_MEMBERS, "landing_id"])
+    others = _undeclared([*types, *([(table.key_member,)] if table.key_member else [])])
+    has_value = "value NOT IN ('NaN', 'nan', '[]')" if clean else "value IS NOT NULL"
 
     rows = shredded.selectExpr(
         *(f"{value} AS {quoted(name)}" for name, value in generated.items()),
         *(f"{_member_text(path)} AS {quoted(name)}" for path, name in names.items()),
+        *(f"{_member_text((member,))} AS {quoted(name)}" for name, member in table.days.items()),
+        f"map_filter(coalesce({others}, map()), (name, value) -> {has_value}) AS {OTHER_MEMBERS}",
+        "landing_id",
     )
-    rows = align_types(rows, {name: types[path] for path, name in names.items()})
+    by_column = {name: types[path] for path, name in names.items()}
+    rows = align_types(rows, by_column | dict.fromkeys(table.days, LEADING_DATE))
     if clean:
-        without_empty_lists = {names[path]: F.nullif(quoted(names[path]), F.lit("[]")) for path in undeclared}
-        rows = clean_nulls(rows, list(names.values())).withColumns(without_empty_lists)
+        rows = clean_nulls(rows, list(names.values()))
     return rows.fillna(dict(table.defaults)) if table.defaults else rows
 
 
+def _undeclared(declared: list[Path]) -> str:
+    """SQL for the members that are in no column. An object with some declared members keeps just the others."""
+    whole = ", ".join(sql_string(path[0]) for path in declared if len(path) == 1)
+    others = f"map_filter(members, (name, value) -> name NOT IN ({whole}))" if whole else "members"
+    cases = []
+    for member in sorted({path[0] for path in declared if len(path) == 2}):
+        stored = ", ".join(sql_string(path[1]) for path in declared if len(path) == 2 and path[0] == member)
+        rest = f"map_filter(try_cast(try_parse_json(value) AS map<string,variant>), (n, v) -> n NOT IN ({stored}))"
+        cases.append(f"WHEN {sql_string(member)} THEN nullif(coalesce(to_json({rest}), value), '{{}}')")
+    by_name = f"CASE name {' '.join(cases)} ELSE value END"
+    return f"transform_values({others}, (name, value) -> {by_name})" if cases else others
+
+
 def _column_names(paths: list[Path], taken: list[str]) -> dict[Path, str]:
     """Join each path with underscores. Column names ignore case, so one that is taken gets a suffix."""
     used = {name.lower() for name in taken}
     names = {}
     for path in paths:
         name = "_".join(path)
-        while not name or name.lower() in used:
+        while name.lower() in used:
             name += "_member"
         used.add(name.lower())
         names[path] = name

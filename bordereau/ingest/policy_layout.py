@@ -67,6 +67,7 @@ _TRANSACTION = (
             moment="Date",
             day="EffectiveDate",
         ),
+        days={"BookingDay": "Date"},
     ),
     Table(
         "Transaction_TransactionStatusHistory",

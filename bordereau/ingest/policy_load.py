@@ -1,6 +1,7 @@
 """The home policy load: sixty tables for each container (``versions`` is history, ``policy`` current state)."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from urllib.parse import quote
@@ -8,15 +9,18 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bordereau.concurrency import side_by_side
-from bordereau.ingest.loader import load_documents, load_new_deliveries, read_loaded, with_child_counts
+from bordereau.concurrency import side_by_side, use_all_cores
+from bordereau.ingest.deliveries import read_deliveries
+from bordereau.ingest.loader import load_documents, load_new_deliveries, name_loaded, read_loaded, with_child_counts
 from bordereau.ingest.policy_layout import POLICY_LAYOUT
 from bordereau.operators.joins import stack
 from bordereau.sources.landing import read_landing_folder
+from bordereau.sources.paths import SharedPath
 from bordereau.sources.scratch import scratch_folder
 from bordereau.sources.tables import read_table
 
 DEFAULT_CONTAINER = "versions"
+CURRENT_CONTAINER = "policy"
 
 
 def ingest_policy_documents(
@@ -47,14 +51,34 @@ def ingest_policy_documents(
 
 
 def ingest_policy_files(
-    spark: SparkSession, source: str, container: str = DEFAULT_CONTAINER, target: str | None = None
+    spark: SparkSession,
+    source: str,
+    container: str = DEFAULT_CONTAINER,
+    target: str | None = None,
+    json_lines: bool = False,
 ) -> DataFrame:
-    """Upsert the JSON array files in the folder ``source`` into the sixty policy tables of one container."""
+    """Upsert the landing files in the folder ``source`` into the sixty policy tables of one container."""
     target = target or scratch_folder(spark, "policy_tables")
-    load_documents(read_landing_folder(spark, source), POLICY_LAYOUT, container_folder(target, container))
+    deliveries = use_all_cores(read_landing_folder(spark, source, json_lines))
+    load_documents(deliveries, POLICY_LAYOUT, container_folder(target, container))
     return stored_policies(spark, target, container)
 
 
+def home_tables(spark: SparkSession, source: str, tables: str | None, container: str, *names: str) -> dict[str, str]:
+    """Give stored tables of a container the SQL names ``home_<container>_<name>``, and return those by name.
+
+    ``tables`` is the target of ``ingest_policy_documents``. Without it, just the named tables are first loaded from
+    the deliveries in ``source`` into a scratch folder.
+    """
+    folder = container_folder(tables or scratch_folder(spark, "policy_tables"), container)
+    if not tables:
+        deliveries = read_deliveries(spark, source).where(F.col("container") == container)
+        load_documents(deliveries, replace(POLICY_LAYOUT, only=names), folder)
+    elif not SharedPath(spark, folder).exists():
+        raise FileNotFoundError(f"nothing was loaded into {folder}")
+    return name_loaded(spark, POLICY_LAYOUT, folder, f"home_{container}", *names)
+
+
 def container_folder(target: str, container: str) -> str:
     """Where a container's tables are. The name comes from the data, so it is escaped to stay inside."""
     return f"{target}/container-{quote(container, safe='')}"

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from bordereau.concurrency import side_by_side
 from bordereau.operators.joins import stack
-from bordereau.operators.merge import delete_keys
-from bordereau.sources.scratch import scratch_folder
+from bordereau.operators.merge import create_keyed, delete_keys
+from bordereau.sources.scratch import materialize, scratch_folder
 from bordereau.sources.store import StoredTable, output_table
 from bordereau.sources.tables import read_table, read_tables
 
@@ -24,28 +24,21 @@ def purge_keys(tables: Mapping[str, StoredTable], keys: DataFrame) -> DataFrame:
     (column,) = keys.columns
 
     def purge(name: str, table: StoredTable) -> DataFrame:
-        before = table.read()
-        has_column = column.lower() in (other.lower() for other in before.columns)
+        rows_before = F.lit(table.read().count()).cast("bigint")
+        has_column = column.lower() in (other.lower() for other in table.schema().names)
         if has_column:
             delete_keys(table, keys)
         remaining_keys = F.count_distinct(column) if has_column else F.lit(None).cast("bigint")
-        counts = stack(
-            before.selectExpr("count(*) AS rows_before"),
-            table.read().agg(F.expr("count(*) AS rows_after"), remaining_keys.alias("refs_after")),
+        return table.read().agg(
+            F.lit(name).alias("table_name"),
+            F.lit(has_column).alias("has_key_column"),
+            rows_before.alias("rows_before"),
+            (rows_before - F.count("*")).alias("rows_removed"),
+            F.count("*").alias("rows_after"),
+            remaining_keys.alias("refs_after"),
         )
-        return counts.withColumns({"table_name": F.lit(name), "has_key_column": F.lit(has_column)})
 
-    accounts = side_by_side(keys.sparkSession, [partial(purge, *entry) for entry in tables.items()])
-    return (
-        stack(*accounts)
-        .groupBy("table_name", "has_key_column")
-        .agg(
-            F.expr("max(rows_before) AS rows_before"),
-            F.expr("max(rows_before) - max(rows_after) AS rows_removed"),
-            F.expr("max(rows_after) AS rows_after"),
-            F.expr("max(refs_after) AS refs_after"),
-        )
-    )
+    return materialize(stack(*side_by_side(keys.sparkSession, [partial(purge, *entry) for entry in tables.items()])))
 
 
 def purge_policy_keys(
@@ -63,6 +56,13 @@ def purge_policy_keys(
     steps = [partial(keys.replace, policies.where(F.col("policy_status") == status).select("policy_ref"))]
     for name, copy in copies.items():
         if not copy.exists():
-            steps.append(partial(copy.replace, read_table(spark, source, name)))
+            steps.append(partial(_store_copy, copy, read_table(spark, source, name)))
     side_by_side(spark, steps)
     return purge_keys(copies, keys.read())
+
+
+def _store_copy(copy: StoredTable, rows: DataFrame) -> None:
+    if "policy_ref" in rows.columns:
+        create_keyed(copy, rows, ["policy_ref"])
+    else:
+        copy.replace(rows)

@@ -45,14 +45,14 @@ _STORED = {
 _QUARANTINED = {
     "table_index": "quarantine_index",
     "member_key": "concat_ws(' ', landing_id, rule.path, parent_position, position)",
-    "members": """map('landing_id', string(landing_id), 'path', rule.path, 'reason', fault,
+    "members": """map('path', rule.path, 'reason', fault,
                       'position', string(nvl2(policy_ref, position, 0)),
                       'offending_text', nvl2(policy_ref, plain, rejected_body))""",
 }
 
 
 def shred(deliveries: DataFrame, layout: Layout) -> DataFrame:
-    """The last delivered ``members`` of each key of each table, with rejects as rows of the quarantine.
+    """The last ``members`` and ``landing_id`` of each key of each table, with rejects as rows of the quarantine.
 
     ``table_index`` points into ``layout.stored_tables``. A key is ``policy_ref`` with whichever of
     ``parent_key``, ``ordinal`` and ``member_key`` its table uses. Nested values are JSON text.
@@ -84,7 +84,7 @@ def shred(deliveries: DataFrame, layout: Layout) -> DataFrame:
         )
     )
     keys = ["policy_ref", "table_index", "parent_key", "position_key", "member_key"]
-    return latest(rows, keys, ["arrival"]).drop("arrival", "position_key")
+    return latest(rows, keys, ["arrival"]).selectExpr("* EXCEPT (arrival, position_key)", "arrival.landing_id")
 
 
 def _rules(layout: Layout) -> Column:
@@ -124,7 +124,7 @@ def _places(layout: Layout) -> str:
         places = f"if(cardinality(parent) > 0 AND {key} IS NOT NULL, {under(parent, 'parent', 'i + 1', key)}, array())"
         return f"flatten(transform(coalesce({_read(parent, 'doc', _VALUES)}, array()), (parent, i) -> {places}))"
 
-    nested = [under_each(table) for table in layout.sections if table.children]
+    nested = [under_each(table) for table in layout.sections if any(p.parent is table for p in layout.tables)]
     return " || ".join([under(None, "doc", "NULL", "NULL"), *nested])
 
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bordereau.concurrency import use_all_cores
 from bordereau.functions.dates import month_of
 from bordereau.functions.json_values import json_as, json_length, json_text
 from bordereau.ingest.deliveries import documents, last_delivered, read_deliveries, split_at
@@ -78,10 +79,13 @@ def ingest_submission_metrics(
     return stored_submissions(spark, target)
 
 
-def ingest_submission_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Upsert the JSON array file or folder ``source`` into the six submission tables."""
+def ingest_submission_files(
+    spark: SparkSession, source: str, target: str | None = None, json_lines: bool = False
+) -> DataFrame:
+    """Upsert the landing file or folder ``source`` into the six submission tables."""
     target = target or scratch_folder(spark, "submission_tables")
-    load_documents(read_landing_folder(spark, source), SUBMISSION_LAYOUT, target)
+    deliveries = use_all_cores(read_landing_folder(spark, source, json_lines))
+    load_documents(deliveries, SUBMISSION_LAYOUT, target)
     return stored_submissions(spark, target)
 
 

@@ -1,18 +1,27 @@
-"""Merging a batch into stored rows by key. Null keys match each other, and new columns are added."""
+"""Merging a batch into stored rows by key. Null keys match each other, and new columns are added.
+
+A keyed table is partitioned by a hash of its key, or by a date within it, and a merge reads and replaces only the
+partition folders that its batch falls into.
+"""
 
 from collections.abc import Callable, Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.functions.text import quoted
 from bordereau.operators.joins import join_null_safe, stack
+from bordereau.operators.ordering import latest
 from bordereau.operators.schema import align_types, type_untyped_columns
 from bordereau.sources.scratch import staged
-from bordereau.sources.store import StoredTable
+from bordereau.sources.store import Partitioning, StoredTable, Transform
 
 MergeRule = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
+BUCKET_BYTES_SETTING = "spark.bordereau.bucketBytes"
+DEFAULT_BUCKET_BYTES = 512 * 1024 * 1024
+
 
 class DuplicateKeyError(ValueError):
     """A batch holds a key twice, so it is unclear which row should be stored."""
@@ -36,6 +45,16 @@ def patch_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return replace_rows(stored, _fill_from(stored, batch, keys, values), keys)
 
 
+def keep_greatest(column: str) -> MergeRule:
+    """The rule that of two rows the one with the greater ``column`` stays, and on a tie that of the batch."""
+
+    def rule(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        both = stack(stored, batch.withColumn("_is_new", F.lit(True)))
+        return latest(both, keys, [column, "_is_new"]).select(*map(quoted, both.columns[:-1]))
+
+    return rule
+
+
 def _fill_from(stored: DataFrame, batch: DataFrame, keys: Sequence[str], columns: list[str]) -> DataFrame:
     if not columns:
         return batch
@@ -60,24 +79,67 @@ def upsert(table: StoredTable, batch: DataFrame, keys: Sequence[str], rule: Merg
             merge_distinct(table, rows, keys, rule)
 
 
-def merge_distinct(table: StoredTable, batch: DataFrame, keys: Sequence[str], rule: MergeRule) -> None:
-    """Merge a batch that has no key twice and is cheap to read again. Stored column types win."""
+def merge_distinct(
+    table: StoredTable, batch: DataFrame, keys: Sequence[str], rule: MergeRule, by: Partitioning | None = None
+) -> None:
+    """Merge a batch that has no key twice and is cheap to read again. Stored column types win.
+
+    ``by`` must follow from the keys alone; without it the table is kept in hash buckets.
+    """
     if not table.exists():
-        table.replace(batch)
+        create_keyed(table, batch, keys, by)
         return
+    batch = align_types(batch, {field.name: field.dataType.simpleString() for field in table.schema()})
+    _change_partitions(table, batch, keys, by, lambda stored: rule(stored, batch, keys))
 
-    def aligned(stored: DataFrame) -> DataFrame:
-        return align_types(batch, dict(stored.dtypes))
 
-    table.rewrite(
-        affected=lambda stored: join_null_safe(stored, aligned(stored), keys, "left_semi"),
-        change=lambda stored: rule(stored, aligned(stored), keys),
-    )
+def create_keyed(table: StoredTable, rows: DataFrame, keys: Sequence[str], by: Partitioning | None = None) -> None:
+    """Store ``rows`` as a table that later merges and deletions by ``keys`` can change in part."""
+    table.replace(rows, by or _buckets(keys, 1))
+    if not by and (count := _bucket_count(table)) > 1:
+        table.replace(_gathered(table.read(), _buckets(keys, count)), _buckets(keys, count))
 
 
 def delete_keys(table: StoredTable, keys: DataFrame) -> None:
     """Remove the rows that equal a row of ``keys`` in all of its columns."""
-    table.rewrite(
-        affected=lambda stored: join_null_safe(stored, keys, keys.columns, "left_semi"),
-        change=lambda stored: join_null_safe(stored, keys, keys.columns, "left_anti"),
-    )
+    columns = keys.columns
+    keys = keys.to(table.read().select(*map(quoted, columns)).schema)
+    _change_partitions(table, keys, columns, None, lambda stored: join_null_safe(stored, keys, columns, "left_anti"))
+
+
+def _change_partitions(
+    table: StoredTable, batch: DataFrame, keys: Sequence[str], by: Partitioning | None, change: Transform
+) -> None:
+    """Pass the partitions that ``batch`` falls into through ``change``.
+
+    A table that is laid out otherwise, or has outgrown its buckets, passes through whole and is laid out anew.
+    """
+    count = None if by else _bucket_count(table)
+    by = by or _buckets(keys, count)
+    if not table.is_partitioned(by):
+        table.replace(_gathered(change(table.read()), by), by)
+        return
+    values = [0] if count == 1 else [value for (value,) in batch.select(by.value).distinct().collect()]
+    changed = change(table.read(f"{by.name}={value}" for value in values))
+    table.replace_partitions(_gathered(changed, by) if len(values) > 1 else changed, by, values)
+
+
+def _buckets(keys: Sequence[str], count: int) -> Partitioning:
+    """The name states what is hashed and into how many buckets, so that another layout is never mistaken for it."""
+    hashed = ", ".join(map(quoted, keys))
+    name = f"bucket_{crc32(hashed.lower().encode()):08x}_of_{count}"
+    return Partitioning(name, F.expr(f"pmod(xxhash64({hashed}), {count})"))
+
+
+def _bucket_count(table: StoredTable) -> int:
+    """The least power of four that keeps buckets below ``spark.bordereau.bucketBytes``, so it seldom changes."""
+    limit = int(table.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+    size, count = table.size(), 1
+    while count * limit < size:
+        count *= 4
+    return count
+
+
+def _gathered(rows: DataFrame, by: Partitioning) -> DataFrame:
+    """Without this, every task would write a small file into every partition."""
+    return rows.withColumn(*by).hint("rebalance", by.name).drop(by.name)

@@ -5,12 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bordereau.defaults import AS_OF
+from bordereau.defaults import AS_OF, PREVIOUS_RUN
 from bordereau.functions.dates import month_of
 from bordereau.functions.money import total
 from bordereau.functions.policy_fields import COMMITTED
 from bordereau.operators.periods import span, trailing_months
-from bordereau.sources.store import output_table
+from bordereau.sources.store import by_month, output_table
 from bordereau.sources.tables import read_table
 
 
@@ -30,18 +30,22 @@ def refresh_report_periods(
     source: str,
     as_of: date = AS_OF,
     open_months: int = 2,
-    first_run: date = date(2025, 6, 10),
+    first_run: date = PREVIOUS_RUN,
     target: str | None = None,
 ) -> DataFrame:
     """Replace the open months of the stored production report and leave closed months as they were reported.
 
-    If ``target`` holds no report yet, it is started with every month as seen on the day of the ``first_run``.
+    If ``target`` holds no report yet, it is started with every month as seen on the day of the ``first_run``, or on
+    ``as_of`` if that is earlier. A month stays open until a run after its end has reported it, so a pause between
+    runs leaves no gap.
     """
     versions = read_table(spark, source, "policy_versions")
-    table = output_table(spark, target, "agency_production")
+    table, by = output_table(spark, target, "agency_production"), by_month("period_start")
     if not table.exists():
-        table.replace_periods(production_as_seen(versions, first_run), "period_start")
-    months = trailing_months(as_of, open_months)
+        table.replace(production_as_seen(versions, min(first_run, as_of)), by)
+    last_run = table.read().agg(F.max("run_date")).first()[0] or min(first_run, as_of)
+    unfinished_months = 12 * (as_of.year - last_run.year) + as_of.month - last_run.month + 1
+    months = trailing_months(as_of, max(open_months, unfinished_months))
     fresh = production_as_seen(versions.where(span(months).holds("txn_date")), as_of)
-    table.replace_periods(fresh, "period_start", [month.period_start for month in months])
+    table.replace_partitions(fresh, by, [month.period_start for month in months])
     return table.read()

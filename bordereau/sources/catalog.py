@@ -4,6 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bordereau.functions.text import quoted
+from bordereau.sources.paths import SharedPath
+from bordereau.sources.store import StoredTable
 from bordereau.sources.tables import read_table
 
 
@@ -13,6 +16,18 @@ def publish_view(report: DataFrame, name: str) -> DataFrame:
     return report.sparkSession.table(name)
 
 
+def name_stored_tables(spark: SparkSession, target: str, prefix: str = "") -> list[str]:
+    """Let this session's SQL read every table stored in ``target`` by its name, after any ``prefix``.
+
+    Returns the names. Call it again when a table has changed.
+    """
+    tables = {name: StoredTable(spark, f"{target}/{name}") for name in SharedPath(spark, target).names("[a-zA-Z]*")}
+    views = {prefix + name: table for name, table in tables.items() if table.exists()}
+    for view, table in views.items():
+        publish_view(table.read(), quoted(view))
+    return list(views)
+
+
 def share_tables(spark: SparkSession, source: str, names: Iterable[str]) -> dict[str, str]:
     """Let every session of this application query input tables; returns their qualified names.
 

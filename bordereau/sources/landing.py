@@ -1,21 +1,25 @@
-"""Reading a landing folder in which each file is one UTF-8 JSON array of documents.
+"""Reading a landing folder in which each file is one UTF-8 JSON array of documents, or has one document per line.
 
-Such a file cannot be split, so parallelism comes from the number of files.
+An array file is read whole by one task and cannot exceed 2 GB, so parallelism comes from the number of files. JSON
+Lines files are split, and may have any size.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bordereau.functions.json_values import parse_whole
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One delivery (``landing_id``, ``file``, ``body``) per array element, as the document loads take them.
+def read_landing_folder(spark: SparkSession, folder: str, json_lines: bool = False) -> DataFrame:
+    """One delivery (``landing_id``, ``file``, ``body``) per array element or line, as the document loads take them.
 
     ``landing_id`` orders deliveries by file time, file name and position. Folders named ``key=value``
     become columns, and a byte-order mark is allowed. A file that is anything but one complete array
-    fails the read with its name.
+    fails the read with its name. With ``json_lines``, blank lines are skipped and a damaged line is a delivery
+    like any other, which the load then quarantines.
     """
+    if json_lines:
+        return _read_lines(spark, folder)
     listed = spark.read.load(folder, format="binaryFile", ignoreCorruptFiles=False, ignoreMissingFiles=False)
     _refuse_empty_files(listed)
     labels = [name for name in listed.columns if name not in ("path", "modificationTime", "length", "content")]
@@ -36,6 +40,23 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A line's position is the start of its file split and its number there."""
+    lines = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).text(folder)
+    arrival = "unix_millis(_metadata.file_modification_time), _metadata.file_path, _metadata.file_block_start"
+    numbered = lines.selectExpr(
+        "* EXCEPT (value)",
+        f"format_string('%015d %s %015d', {arrival}) AS split",
+        "monotonically_increasing_id() AS place",
+        "_metadata.file_path AS file",
+        "trim(LEADING '\ufeff' FROM value) AS body",
+    )
+    # Counting from each split's first line makes the id independent of which other files a task reads.
+    line = F.row_number().over(Window.partitionBy("split").orderBy("place"))
+    deliveries = numbered.withColumn("landing_id", F.format_string("%s %09d", "split", line))
+    return deliveries.where("trim(body) != ''").select(*lines.drop("value").columns, "landing_id", "file", "body")
+
+
 def _refuse_empty_files(listed: DataFrame) -> None:
     """Spark lists a file of zero bytes but gives no row for it, which would hide a failed upload."""
     files = listed.inputFiles()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -15,14 +16,22 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._text = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self._text}/{name}")
+        child = SharedPath(self.spark, f"{self._text}/{name}")
+        child._files = self._files
+        return child
 
     def uri(self) -> str:
         """The path with its scheme, percent-encoded, as libraries other than Hadoop need it."""
@@ -39,11 +48,6 @@ class SharedPath:
         """Names of the entries that match a glob below this folder, in ascending order."""
         return [entry.getPath().getName() for entry in self._glob(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of ``names``, without fetching the others."""
-        entries = self._glob(pattern)
-        return entries[-1].getPath().getName() if entries else None
-
     def count(self, pattern: str) -> int:
         return len(self._glob(pattern))
 
@@ -51,9 +55,12 @@ class SharedPath:
         self._files.mkdirs(self._path)
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

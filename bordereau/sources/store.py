@@ -1,8 +1,8 @@
-"""Parquet output that a failed job cannot damage.
+"""Parquet output that a failed job cannot damage: write with Spark, then publish.
 
-Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes to a
-folder of its own, and only a finished write is added to the table, by a short numbered list of the paths
-to read. Nothing is ever deleted, and a table has one writer at a time.
+Overwriting a Parquet folder deletes the old rows before the new ones exist. Here Spark writes beside the table, and
+only a finished write is renamed into place, as the whole folder or as some of its partition folders. What it replaces
+is set aside, not deleted. The table itself is an ordinary Parquet folder, and has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,155 +10,162 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterable
-from datetime import date
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bordereau.functions.dates import month_of
 from bordereau.sources.paths import SharedPath
 from bordereau.sources.scratch import scratch_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Up to this size, rewriting a whole table is cheaper than searching it for the files that change.
-REWRITE_WHOLE_BYTES = 64 * 1024 * 1024
+# Parquet's own place for the schema of a folder, which readers prefer to that of any one file.
+SCHEMA_FILE = "_common_metadata"
+_SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 
-_PERIOD_FOLDER = "period_folder"
 
+class Partitioning(NamedTuple):
+    """Puts each row in the folder ``name=value``. The value is a number or date, and no column of the table."""
 
-class _Edition(NamedTuple):
-    number: int = 0
-    paths: tuple[str, ...] = ()
-    schema: dict | None = None
-    mark: str | None = None
+    name: str
+    value: Column
+
+
+def by_month(day: str) -> Partitioning:
+    return Partitioning(f"month_of_{day}", month_of(day))
 
 
 class StoredTable:
-    """A table of Parquet files below ``path``. Each change is seen whole or not at all."""
+    """The Parquet folder at ``path``. Unfinished and replaced files lie in ``_work`` beside it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = SharedPath(spark, path)
+        parent, slash, name = str(self.folder).rpartition("/")
+        self.work = SharedPath(spark, f"{parent}{slash}_work/{name}")
+        self._next_table, self._next_parts = self.work / "next_table", self.work / "next_partitions"
 
     def exists(self) -> bool:
-        return self.folder.count("_editions/*.json") > 0
+        return bool(self._layers())
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later changes to the table do not affect the result."""
-        edition = self._existing()
-        return self._scan(edition, edition.paths)
-
-    def superseded_files(self) -> list[str]:
-        """The data files that are no part of the table any more. Ask only while nothing is writing to it."""
-        everything = self._scan(self._existing(), self.folder.names("rows-*"))
-        return sorted(set(everything.inputFiles()) - set(self.read().inputFiles()))
+    def schema(self) -> StructType:
+        files = [file for layer in self._layers() if (file := layer / SCHEMA_FILE).exists()]
+        if not files:
+            raise FileNotFoundError(f"no table is stored at {self.folder}")
+        stored = pq.read_schema(pa.BufferReader(files[0].read_bytes()))
+        return StructType.fromJson(json.loads(stored.metadata[_SPARK_SCHEMA_KEY]))
+
+    def size(self) -> int:
+        return sum(layer.size() for layer in self._layers())
+
+    def partitions(self) -> dict[str, str]:
+        """The path of each partition folder, by its name."""
+        return {name: f"{layer}/{name}" for layer in reversed(self._layers()) for name in layer.names("*=*")}
+
+    def is_partitioned(self, by: Partitioning) -> bool:
+        """Whether no row lies outside the folders of ``by``."""
+        return all(layer.count("[a-zA-Z]*") == layer.count(f"{by.name}=*") for layer in self._layers())
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of the named partition folders. Read again after the table has changed."""
+        schema, layers = self.schema(), self._layers()
+        if partitions is None and len(layers) == 1:
+            paths = [str(layers[0])]
+        else:
+            stored = self.partitions()
+            paths = [stored[name] for name in (stored if partitions is None else partitions) if name in stored]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it is stored already."""
         if not self.exists():
-            self._publish(_Edition(), [], schema)
+            self._publish(self._next_table, schema, lambda draft: draft.make_folder())
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, by: Partitioning | None = None) -> None:
         """Replace all rows and the schema."""
-        self._publish(self._current(), [self._write(rows)], rows.schema)
+        self._publish(self._next_table, rows.schema, lambda draft: _write(rows, draft, by))
 
-    def append(self, rows: DataFrame, mark: str | None = None) -> None:
-        """Add rows, by column name. Rows with the ``mark`` of the last append are a retry, and are not added.
+    def replace_partitions(self, rows: DataFrame, by: Partitioning, emptied: Iterable = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, and empty those of any other ``emptied`` values.
 
-        They are computed all the same, since that is when a stream updates its state.
+        No other folder is touched. ``rows`` may bring new columns, which are null in the other partitions.
         """
-        edition = self._current()
-        if mark is not None and mark == edition.mark:
-            rows.write.save(format="noop", mode="append")
-            return
-        rows = self._in_stored_schema(edition, rows)
-        self._publish(edition, [*edition.paths, self._write(rows)], rows.schema, mark)
-
-    def compact(self) -> None:
-        """Rewrite the files that many small appends have left as few large ones."""
-        edition = self._existing()
-        if any(map(_period_of, edition.paths)):
-            raise ValueError(f"{self.folder} is kept period by period")
-        rows = self._scan(edition, edition.paths)
-        self._publish(edition, [self._write(rows.hint("rebalance"))], rows.schema, edition.mark)
-
-    def replace_periods(self, rows: DataFrame, column: str, periods: Iterable[date] = ()) -> None:
-        """Replace the periods that the date ``column`` of ``rows`` holds, and empty any other ``periods``.
-
-        The files of all remaining periods stay as they are.
-        """
-        edition = self._current()
-        if not all(_period_of(path) for path in edition.paths):
-            raise ValueError(f"{self.folder} was not written period by period")
-        rows = self._in_stored_schema(edition, rows)
-        name = self._write(rows.withColumn(_PERIOD_FOLDER, F.col(column)), _PERIOD_FOLDER)
-        written = (self.folder / name).names(f"{_PERIOD_FOLDER}=*")
-        replaced = {*written, *(f"{_PERIOD_FOLDER}={period}" for period in periods)}
-        kept = [path for path in edition.paths if _period_of(path) not in replaced]
-        self._publish(edition, kept + [f"{name}/{period}" for period in written], rows.schema)
-
-    def rewrite(self, affected: Transform, change: Transform) -> None:
-        """Pass the files that hold an ``affected`` row through ``change``, and keep the others.
-
-        ``affected`` filters stored rows. ``change`` may add rows and columns, and must leave rows that
-        are not affected as they are.
-        """
-        edition = self._existing()
-        touched, kept = edition.paths, []
-        sizes = accumulate((self.folder / path).size() for path in edition.paths)
-        if any(size > REWRITE_WHOLE_BYTES for size in sizes):
-            stored = self._scan(edition, edition.paths)
-            hits = affected(stored.selectExpr("*", "_metadata.file_path AS _file")).select("_file").distinct()
-            touched = {_relative(file) for (file,) in hits.collect()}
-            kept = sorted({_relative(file) for file in stored.inputFiles()} - touched)
-        rows = change(self._scan(edition, touched))
-        self._publish(edition, [*kept, self._write(rows)], rows.schema)
-
-    def _current(self) -> _Edition:
-        name = self.folder.last_name("_editions/*.json")
-        return _Edition(**json.loads((self.folder / f"_editions/{name}").read_text())) if name else _Edition()
-
-    def _existing(self) -> _Edition:
-        edition = self._current()
-        if not edition.schema:
-            raise FileNotFoundError(f"no table is stored at {self.folder}")
-        return edition
-
-    def _scan(self, edition: _Edition, paths: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(edition.schema))
-        return reader.parquet(*(f"{self.folder}/{path}" for path in paths), recursiveFileLookup=True)
-
-    def _in_stored_schema(self, edition: _Edition, rows: DataFrame) -> DataFrame:
-        if not edition.schema:
-            return rows
-        schema = StructType.fromJson(edition.schema)
-        if set(schema.names) != set(rows.columns):
-            raise ValueError(f"{self.folder} has the columns {schema.names}, not {rows.columns}")
-        return rows.to(schema)
-
-    def _write(self, rows: DataFrame, partition_column: str | None = None) -> str:
-        name = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{name}", partitionBy=partition_column)
-        return name
-
-    def _publish(self, base: _Edition, paths: list[str], schema: StructType, mark: str | None = None) -> None:
-        edition = _Edition(base.number + 1, tuple(paths), schema.toNullable().jsonValue(), mark)
-        draft = self.folder / f"_editions/{uuid.uuid4().hex}.draft"
-        draft.write_text(json.dumps(edition._asdict()))
-        draft.rename(self.folder / f"_editions/{edition.number:010d}.json")
+        if not self.is_partitioned(by):
+            raise ValueError(f"{self.folder} is not partitioned by {by.name}")
+        stored = self.schema().fields if self.exists() else []
+        names = {field.name.lower() for field in stored}
+        if not names <= {name.lower() for name in rows.columns}:
+            raise ValueError(f"{self.folder} has the columns {sorted(names)}, not {rows.columns}")
+        rows = rows.to(StructType([*stored, *(field for field in rows.schema if field.name.lower() not in names)]))
+
+        def write(draft: SharedPath) -> None:
+            _write(rows, draft, by)
+            for value in emptied:
+                (draft / f"{by.name}={value}").make_folder()
+
+        self._publish(self._next_parts if stored else self._next_table, rows.schema, write)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a table without partitions, by column name. Spark moves them in when its job commits."""
+        self._finish()
+        self.create_if_missing(rows.schema)
+        schema = self.schema()
+        if set(schema.names) != set(rows.columns) or self.folder.count("*=*"):
+            raise ValueError(f"{self.folder} is partitioned, or has other columns than {rows.columns}")
+        rows.to(schema).write.parquet(str(self.folder), mode="append")
+
+    def _layers(self) -> list[SharedPath]:
+        """Where the rows are, newest first: a finished write counts although a stop kept it from being moved in."""
+        if self._next_table.exists():
+            return [self._next_table]
+        if self._next_parts.exists():
+            return [self._next_parts, self.folder]
+        return [self.folder] if (self.folder / SCHEMA_FILE).exists() else []
+
+    def _publish(self, finished: SharedPath, schema: StructType, write: Callable[[SharedPath], None]) -> None:
+        if not self.exists() and self.folder.count("*"):
+            raise FileExistsError(f"{self.folder} holds files, but no stored table")
+        with self.work.temporary_folder("draft") as draft:
+            write(draft / "rows")
+            (draft / f"rows/{SCHEMA_FILE}").write_bytes(_schema_file(schema.toNullable()))
+            self._finish()
+            (draft / "rows").rename(finished)
+        self._finish()
+
+    def _finish(self) -> None:
+        """Move a finished write into place. It can stop anywhere and be run again."""
+        aside = f"replaced/{uuid.uuid4().hex}"
+        if self._next_table.exists():
+            _swap(self._next_table, self.folder, self.work / aside)
+        elif self._next_parts.exists():
+            for name in self._next_parts.names(f"{{{SCHEMA_FILE},*=*}}"):
+                _swap(self._next_parts / name, self.folder / name, self.work / f"{aside}/{name}")
+            self._next_parts.rename(self.work / f"{aside}/_published")
 
 
 def output_table(spark: SparkSession, target: str | None, name: str) -> StoredTable:
     """The table ``name`` in a job's ``target`` folder, or in a new scratch folder if it was given none."""
-    return StoredTable(spark, f"{target}/{name}" if target else scratch_folder(spark, name))
+    return StoredTable(spark, f"{target or scratch_folder(spark, name)}/{name}")
+
+
+def _write(rows: DataFrame, folder: SharedPath, by: Partitioning | None) -> None:
+    writer = rows.withColumn(*by).write.partitionBy(by.name) if by else rows.write
+    writer.parquet(str(folder))
 
 
-def _period_of(path: str) -> str | None:
-    return next((part for part in path.split("/") if part.startswith(f"{_PERIOD_FOLDER}=")), None)
+def _swap(new: SharedPath, place: SharedPath, aside: SharedPath) -> None:
+    if place.exists():
+        place.rename(aside)
+    new.rename(place)
 
 
-def _relative(file: str) -> str:
-    return file[file.rindex("/rows-") + 1 :]
+def _schema_file(schema: StructType) -> bytes:
+    content = pa.BufferOutputStream()
+    pq.ParquetWriter(content, to_arrow_schema(schema).with_metadata({_SPARK_SCHEMA_KEY: schema.json()})).close()
+    return content.getvalue().to_pybytes()

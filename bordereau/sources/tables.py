@@ -1,7 +1,7 @@
 """Reading the input tables.
 
-A job's ``source`` is either a folder that holds ``<table>.parquet`` for each table, or
-``catalog:<database>`` for tables of any format, JDBC included, that a Spark catalog knows.
+A job's ``source`` is a folder that holds ``<table>.parquet`` for each table, or the ``target`` in which another job
+stored them, or ``catalog:<database>`` for tables of any format, JDBC included, that a Spark catalog knows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +10,30 @@ from pyspark.sql.types import StructType
 
 from bordereau.sources.paths import SharedPath
 from bordereau.sources.schemas import SCHEMAS
+from bordereau.sources.store import StoredTable
 
 CATALOG_PREFIX = "catalog:"
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One input table in its declared schema."""
+    """One table by name: an input table in its declared schema, or any table that a job has stored."""
     if source.startswith(CATALOG_PREFIX):
         table = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-        return table.to(StructType.fromDDL(SCHEMAS[name]))
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
+    elif stored := _stored(spark, source, name):
+        table = stored.read()
+    else:
+        reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+        return reader.parquet(table_path(source, name))
+    return table.to(StructType.fromDDL(SCHEMAS[name])) if name in SCHEMAS else table
+
+
+def read_named_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table given as ``catalog:<name>``, or by the path of a stored table or of any Parquet file or folder."""
+    if name.startswith(CATALOG_PREFIX):
+        return spark.table(name.removeprefix(CATALOG_PREFIX))
+    stored = StoredTable(spark, name)
+    return stored.read() if stored.exists() else spark.read.parquet(name)
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -32,9 +45,16 @@ def read_codes(spark: SparkSession, source: str) -> DataFrame:
     codes = read_table(spark, source, "code_lists")
     if source.startswith(CATALOG_PREFIX):
         return codes
-    small = SharedPath(spark, table_path(source, "code_lists")).size() <= MAX_BROADCAST_BYTES
-    return F.broadcast(codes) if small else codes
+    files = _stored(spark, source, "code_lists") or SharedPath(spark, table_path(source, "code_lists"))
+    return F.broadcast(codes) if files.size() <= MAX_BROADCAST_BYTES else codes
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def _stored(spark: SparkSession, folder: str, name: str) -> StoredTable | None:
+    if SharedPath(spark, table_path(folder, name)).exists():
+        return None
+    table = StoredTable(spark, f"{folder.rstrip('/')}/{name}")
+    return table if table.exists() else None

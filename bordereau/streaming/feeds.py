@@ -34,20 +34,28 @@ def catch_up(writers: Sequence[DataStreamWriter]) -> None:
             query.stop()
 
 
-def replay(tables: Sequence[DataFrame], pipeline: Pipeline, batches_per_run: Sequence[int] = (2, 1)) -> None:
-    """Stream whole tables through a pipeline, in no particular order, stopping and resuming between runs."""
+def replay(
+    tables: Sequence[DataFrame], pipeline: Pipeline, feeds: SharedPath, batches_per_run: Sequence[int] = (2, 1)
+) -> None:
+    """Stream tables through a pipeline, in no particular order, stopping and resuming between runs.
+
+    The rows arrive in folders below ``feeds``. Those that an earlier replay delivered there are not delivered again.
+    """
     spark = tables[0].sparkSession
-    with staging_folder(spark, "replay") as staging:
+    with feeds.temporary_folder("_waiting") as waiting:
         for index, table in enumerate(tables):
+            if feeds.count(f"{index}/*"):
+                delivered = spark.read.schema(table.schema).parquet(f"{feeds}/{index}", recursiveFileLookup=True)
+                table = table.exceptAll(delivered)
             dealt = table.withColumn("delivery", F.floor(F.rand(seed=index) * sum(batches_per_run)))
-            dealt.write.parquet(f"{staging}/waiting/{index}", partitionBy="delivery")
+            dealt.write.parquet(f"{waiting}/{index}", partitionBy="delivery")
 
-        session = _sized_session(spark, staging.count("waiting/*/*/*.parquet"))
+        session = _sized_session(spark, waiting.count("*/*/*.parquet"))
         for batches in batches_per_run:
             streams = []
             for index, table in enumerate(tables):
-                feed = staging / f"feed/{index}"
-                files = _deliver(staging / f"waiting/{index}", feed, batches)
+                feed = feeds / str(index)
+                files = _deliver(waiting / str(index), feed, batches)
                 streams.append(read_feed(session, str(feed), table.schema, max(math.ceil(files / batches), 1)))
             catch_up(pipeline(*streams))
 
@@ -58,7 +66,7 @@ def _deliver(waiting: SharedPath, feed: SharedPath, deliveries: int) -> int:
     files = 0
     for name in waiting.names("delivery=*")[:deliveries]:
         files += waiting.count(f"{name}/*.parquet")
-        (waiting / name).rename(feed / name)
+        (waiting / name).rename(feed / f"delivery-{feed.count('delivery-*')}")
     return files
 
 

@@ -2,6 +2,7 @@
 
 Each ``track_`` function turns input streams into queries that maintain a stored table. Each ``stream_`` job
 replays the input tables through one of them, with a stop and a restart on the way, and returns that table.
+Called again with the same ``target``, it resumes from its checkpoint and takes only the rows added since.
 """
 
 from functools import partial
@@ -20,9 +21,9 @@ from bordereau.policies.history import EFFECT_ORDER, TRANSACTION_ORDER
 from bordereau.reconciliation.ledgers import TERM_KEY, term_amounts, with_transaction_type
 from bordereau.reconciliation.variance import VARIANCE, side_totals
 from bordereau.reports.transactions import COMMITTED_LABEL
-from bordereau.sources.store import StoredTable, output_table
+from bordereau.sources.store import StoredTable, by_month, output_table
 from bordereau.sources.tables import read_codes, read_table
-from bordereau.streaming.feeds import replay
+from bordereau.streaming.feeds import Pipeline, replay
 from bordereau.streaming.sinks import append_all, append_first_arrivals, keep_current
 
 Queries = list[DataStreamWriter]
@@ -60,7 +61,7 @@ def track_daily_premium(versions: DataFrame, table: StoredTable) -> Queries:
         .groupBy(*groups)
         .agg(F.expr("count(*) AS transactions"), total("effective_premium").alias("written_premium"))
     )
-    return [keep_current(totals, table, list(groups))]
+    return [keep_current(totals, table, list(groups), by=by_month("booking_day"))]
 
 
 def track_cancellation_notices(versions: DataFrame, table: StoredTable) -> Queries:
@@ -97,44 +98,40 @@ def track_new_postings(transactions: DataFrame, table: StoredTable, codes: DataF
     return [append_first_arrivals(transactions.select(*POSTING_KEY), table, label)]
 
 
-def stream_document_upserts(spark: SparkSession, source: str) -> DataFrame:
+def stream_document_upserts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """A policy table kept up to date as documents land, in whatever order they come."""
-    deliveries = read_table(spark, source, "policy_documents")
-    table, quarantine = (output_table(spark, None, name) for name in ("live_policies", "live_quarantine"))
-    replay([deliveries], partial(track_documents, table=table, quarantine=quarantine))
-    return table.read()
+    track = partial(track_documents, quarantine=output_table(spark, target, "live_quarantine"))
+    return _replayed(track, output_table(spark, target, "live_policies"), read_table(spark, source, "policy_documents"))
 
 
-def stream_daily_premium(spark: SparkSession, source: str) -> DataFrame:
+def stream_daily_premium(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Live totals of transactions and written premium per booking day, client and kind of transaction."""
     versions = _versions(spark, source, "client", "txn_type", "txn_date", "effective_premium")
-    table = output_table(spark, None, "live_daily_premium")
-    replay([versions], partial(track_daily_premium, table=table))
-    return table.read()
+    return _replayed(track_daily_premium, output_table(spark, target, "live_daily_premium"), versions)
 
 
-def stream_open_cancellation_notices(spark: SparkSession, source: str) -> DataFrame:
+def stream_open_cancellation_notices(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Live cancellation states, showing which notices were neither rescinded nor carried out."""
     versions = _versions(spark, source, "policy_number", "txn_type", "txn_date", *EFFECT_ORDER)
-    table = output_table(spark, None, "live_cancellation_notices")
-    replay([versions], partial(track_cancellation_notices, table=table))
-    return table.read()
+    return _replayed(track_cancellation_notices, output_table(spark, target, "live_cancellation_notices"), versions)
 
 
-def stream_ledger_variance(spark: SparkSession, source: str) -> DataFrame:
+def stream_ledger_variance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Live differences between policy and billing premium per term, which clear when the other side catches up."""
     versions = _versions(spark, source, "policy_number", "effective_date", "effective_premium")
     transactions = read_table(spark, source, "billing_transactions").select(*TERM_KEY, "premium")
-    table = output_table(spark, None, "live_ledger_variance")
-    replay([versions, transactions], partial(track_ledger_variance, table=table))
-    return table.read()
+    return _replayed(track_ledger_variance, output_table(spark, target, "live_ledger_variance"), versions, transactions)
 
 
-def stream_billing_dedupe(spark: SparkSession, source: str) -> DataFrame:
+def stream_billing_dedupe(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each billing transaction exactly once, although the feed repeats rows, sometimes weeks later."""
     transactions = read_table(spark, source, "billing_transactions").select(*POSTING_KEY)
-    table = output_table(spark, None, "live_postings")
-    replay([transactions], partial(track_new_postings, table=table, codes=read_codes(spark, source)))
+    track = partial(track_new_postings, codes=read_codes(spark, source))
+    return _replayed(track, output_table(spark, target, "live_postings"), transactions)
+
+
+def _replayed(track: Pipeline, table: StoredTable, *inputs: DataFrame) -> DataFrame:
+    replay(inputs, partial(track, table=table), table.work / "feeds")
     return table.read()
 
 

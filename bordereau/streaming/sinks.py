@@ -8,11 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bordereau.operators.merge import merge_distinct, replace_rows
 from bordereau.sources.scratch import staged
-from bordereau.sources.store import StoredTable, Transform
+from bordereau.sources.store import Partitioning, StoredTable, Transform
 
 
 def keep_current(
-    totals: DataFrame, table: StoredTable, keys: Sequence[str], keep: Column | str = "true"
+    totals: DataFrame,
+    table: StoredTable,
+    keys: Sequence[str],
+    keep: Column | str = "true",
+    by: Partitioning | None = None,
 ) -> DataStreamWriter:
     """Upsert the changed rows of a streaming aggregation, and remove those that no longer meet ``keep``.
 
@@ -22,7 +26,7 @@ def keep_current(
     def store(changed: DataFrame, _: int) -> None:
         # A merge reads its batch several times, and each read would update the stream's state again.
         with staged(changed) as rows:
-            merge_distinct(table, rows, keys, lambda *sides: replace_rows(*sides).where(keep))
+            merge_distinct(table, rows, keys, lambda *sides: replace_rows(*sides).where(keep), by)
 
     table.create_if_missing(totals.schema)
     return _on_each_update(totals, table, store)
@@ -31,28 +35,33 @@ def keep_current(
 def append_first_arrivals(rows: DataFrame, table: StoredTable, enrich: Transform = lambda new: new) -> DataStreamWriter:
     """Append each distinct row of a stream once, however far apart its copies arrive.
 
-    ``dropDuplicates`` would send all copies of a row to one task. This aggregates them on the way, and takes
-    a row as new when the batch that last saw it is also the first that did.
+    ``dropDuplicates`` would send all copies of a row to one task. This counts them on the way instead, and takes a
+    row as new when the copies of this batch are all that were ever counted.
     """
-    sightings = (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-    )
+    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.append(enrich(changed.where("_is_new").drop("_is_new")), mark=f"batch {batch_id}")
+    def store(batch: DataFrame, number: int) -> None:
+        earlier = batch.groupBy(*rows.columns).agg(F.expr("sum(_copies) AS _earlier"))
+        _add_batch(table, enrich(earlier.where("_earlier = 0").drop("_earlier")), number)
 
     table.create_if_missing(enrich(rows).schema)
-    return _on_each_update(sightings, table, store)
+    return _on_each_update(counted.union(rows.withColumn("_copies", F.lit(-1))), table, store)
 
 
 def append_all(rows: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Append every row of a stream once."""
     table.create_if_missing(rows.schema)
-    return _on_each_update(rows, table, lambda batch, batch_id: table.append(batch, mark=f"batch {batch_id}"))
+    return _on_each_update(rows, table, lambda batch, number: _add_batch(table, batch, number))
+
+
+def _add_batch(table: StoredTable, rows: DataFrame, number: int) -> None:
+    """Each batch is a partition. One that is stored is computed all the same, as that updates the stream's state."""
+    if (table.folder / f"batch={number}").exists():
+        rows.write.save(format="noop", mode="append")
+    else:
+        table.replace_partitions(rows, Partitioning("batch", F.lit(number)))
 
 
 def _on_each_update(stream: DataFrame, table: StoredTable, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     writer = stream.writeStream.outputMode("update").foreachBatch(store)
-    return writer.option("checkpointLocation", f"{table.folder}/_checkpoint")
+    return writer.option("checkpointLocation", f"{table.work}/checkpoint")

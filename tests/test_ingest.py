@@ -14,8 +14,14 @@ from bordereau.ingest.policy_layout import POLICY_LAYOUT
 from bordereau.ingest.policy_load import container_folder, ingest_policy_documents, ingest_policy_files
 from bordereau.ingest.purge import purge_policy_keys
 from bordereau.ingest.quarantine import quarantine_invalid_documents
-from bordereau.ingest.submissions import SUBMISSION_LAYOUT, clean_submission_values, ingest_submission_files
+from bordereau.ingest.submissions import (
+    SUBMISSION_LAYOUT,
+    clean_submission_values,
+    ingest_submission_files,
+    ingest_submission_metrics,
+)
 from bordereau.operators.joins import stack
+from bordereau.session import with_settings
 from bordereau.sources.store import StoredTable
 from tests.support import frame, rows_of, run_sql
 
@@ -45,20 +51,19 @@ HISTORY = (
 def test_later_rows_replace_earlier_ones_and_nothing_is_deleted(spark, target):
     load_documents(deliveries(spark, *HISTORY), ORDERS, target)
     orders = read_loaded(spark, ORDERS, target, "orders")
-    assert orders.columns == ["Policy_ref", "status", "size_width", "id", "it's", "size_depth_cm"]
-    tables = stored(spark, target)
-    assert tables["orders"] == [("1", None, None, "1", "[1]", "4")]
-    assert tables["items"] == [("1", 1, None), ("1", 2, 2)]
+    assert orders.columns == ["Policy_ref", "status", "size_width", "other_members", "landing_id"]
+    assert orders.collect() == [("1", None, None, {"id": "1", "it's": "[1]", "size": '{"depth":{"cm":4}}'}, 2)]
+    assert stored(spark, target)["items"] == [("1", 1, None, (), 2), ("1", 2, 2, (), 0)]
     quarantine = read_loaded(spark, ORDERS, target, "quarantine")
     assert rows_of(quarantine, "landing_id", "path", "position", "reason", "offending_text") == [
-        ("1", "$", 0, "not_an_object", HISTORY[1]),
-        ("2", "items", 2, "not_an_object", "stray"),
+        (1, "$", 0, "not_an_object", HISTORY[1]),
+        (2, "items", 2, "not_an_object", "stray"),
     ]
 
 
-def test_cutting_and_repeating_loads_changes_nothing(spark, target):
+def test_cutting_reordering_and_repeating_loads_changes_nothing(spark, target):
     load_documents(deliveries(spark, *HISTORY), ORDERS, f"{target}/at_once")
-    for number in (0, 1, 2, 2):
+    for number in (2, 0, 1, 2, 0):
         load_documents(deliveries(spark, HISTORY[number], first_id=number), ORDERS, f"{target}/one_by_one")
     assert load_documents(deliveries(spark), ORDERS, f"{target}/one_by_one") == []
     assert stored(spark, f"{target}/one_by_one") == stored(spark, f"{target}/at_once")
@@ -66,8 +71,8 @@ def test_cutting_and_repeating_loads_changes_nothing(spark, target):
 
 def test_text_that_looks_like_an_object_adds_no_columns(spark, target):
     load_documents(deliveries(spark, {"id": 1, "status": '{"a": 1}'}, {"no_id": {"b": 2}}), ORDERS, target)
-    assert stored(spark, target)["orders"] == [("1", '{"a": 1}', None, "1")]
-    assert len(read_loaded(spark, ORDERS, target, "quarantine").columns) == 7
+    assert stored(spark, target)["orders"] == [("1", '{"a": 1}', None, ("1",), 0)]
+    assert len(read_loaded(spark, ORDERS, target, "quarantine").columns) == 8
 
 
 def test_loads_follow_landing_ids_and_a_later_run_takes_only_what_is_new(spark, target, monkeypatch):
@@ -85,10 +90,54 @@ def test_loads_follow_landing_ids_and_a_later_run_takes_only_what_is_new(spark,
     monkeypatch.setattr(loader, "load_documents", recording)
     for so_far in (landed[:3], landed):
         load_new_deliveries(frame(spark, "policy_documents", so_far), ORDERS, target, [date(2025, 1, 1)])
-    assert loads == [[1, 2], [3], [3, 4]]
+    assert loads == [[2], [1, 3], [4]]
     assert rows_of(read_loaded(spark, ORDERS, target, "orders"), "status") == [("2",), ("4",)]
 
 
+@pytest.mark.parametrize(
+    ("load", "column", "parent"),
+    [
+        (ingest_policy_documents, "policy_status", "container-policy/Policy"),
+        (ingest_submission_metrics, "status", "submissions"),
+    ],
+)
+def test_reruns_keep_the_newer_row_and_late_and_wide_deliveries_load_whole(spark, book, target, load, column, parent):
+    wide = {f"u{number}": str(number) for number in range(20_001)}
+    landed = [
+        (1, "2025-03-02", {"id": "a"}, "old"),
+        (2, "2025-03-01", {"id": "a", "note": "lower"}, "new"),
+        (3, "2025-03-01T23:59:59", {"id": "b", "Note": "upper"}, "late"),
+        (0, "2025-01-01", {"id": "c", **wide}, "wide"),
+    ]
+    member = "status" if column == "status" else "PolicyStatus"
+    rows = [{"landing_id": n, "landed_at": at, "body": json.dumps(doc | {member: text})} for n, at, doc, text in landed]
+    for count, expected in ((2, ["new"]), (2, ["new"]), (4, ["late", "new", "wide"])):
+        policies = [row | {"container": "policy"} for row in rows[:count]]
+        result = load(spark, book(policy_documents=policies, submission_documents=rows[:count]), target=target)
+        assert [status for (status,) in rows_of(result, column)] == expected
+    others = StoredTable(spark, f"{target}/{parent}").read().select("Policy_ref", "other_members").collect()
+    assert dict(others) == {"a": {"note": "lower"}, "b": {"Note": "upper"}, "c": wide}
+
+
+def test_a_newly_declared_member_becomes_a_column(spark, target):
+    load_documents(deliveries(spark, {"id": 1, "rush": True}), ORDERS, target)
+    wider = Layout(Table("orders", "", ORDERS.root.columns | members(flag="rush")), ORDERS.sections)
+    load_documents(deliveries(spark, {"id": 2, "rush": True}, first_id=1), wider, target)
+    orders = read_loaded(spark, wider, target, "orders").selectExpr("Policy_ref", "rush", "other_members.rush")
+    assert rows_of(orders) == [("1", None, "true"), ("2", True, None)]
+
+
+def test_json_lines_load_in_order_however_the_file_is_split(spark, tmp_path, target):
+    lines = [json.dumps({"id": number % 3, "page_count": number}) for number in range(300)]
+    (tmp_path / "batch.jsonl").write_text("\r\n".join([*lines, "", '{"id": 9']), encoding="utf-8-sig")
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        loaded = ingest_submission_files(spark, str(tmp_path / "batch.jsonl"), target, json_lines=True)
+    assert rows_of(loaded, "policy_ref", "page_count") == [("0", 297), ("1", 298), ("2", 299)]
+    assert rows_of(read_loaded(spark, SUBMISSION_LAYOUT, target, "quarantine"), "offending_text") == [('{"id": 9',)]
+    with pytest.raises(ValueError, match="another kind of source"):
+        load_documents(deliveries(spark, {"id": 1}), SUBMISSION_LAYOUT, target)
+
+
 def test_rerun_completes_a_load_that_stopped(spark, target, monkeypatch):
     merge = loader.merge_distinct
 
@@ -185,7 +234,8 @@ def test_policy_file_with_irregular_sections(spark, tmp_path, target):
     assert rows_of(summary) == [("../policy", "d", None, None, None, 5, 0, 0, 0, 2)]
 
     def table(name, *columns):
-        return rows_of(read_loaded(spark, POLICY_LAYOUT, container_folder(target, "../policy"), name), *columns)
+        rows = read_loaded(spark, POLICY_LAYOUT, container_folder(target, "../policy"), name)
+        return rows_of(rows.drop("other_members", "landing_id"), *columns)
 
     assert table("TotalPremium", "OOSPremium") == [(0,)]
     assert table("Payments", "Id", "Id_member") == [(1, "PM1")]
@@ -209,8 +259,8 @@ def test_submission_file_is_cleaned_and_split(spark, tmp_path, target):
     ingest_submission_files(spark, str(tmp_path / "batch.json"), target)
     parent = read_loaded(spark, SUBMISSION_LAYOUT, target, "submissions")
     assert "manual_added_fields" not in parent.columns
-    assert rows_of(parent, *document) == [("9", None, None, None, None)]
-    assert stored(spark, target, SUBMISSION_LAYOUT)["manual_added_fields"] == [("9", 1, "roof")]
+    assert rows_of(parent, "status", "processing_seconds", "tags", "other_members") == [(None, None, None, ())]
+    assert stored(spark, target, SUBMISSION_LAYOUT)["manual_added_fields"][0][:3] == ("9", 1, "roof")
 
 
 def test_columns_without_any_value_are_not_stored(spark, book, target):

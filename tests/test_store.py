@@ -1,18 +1,31 @@
 """Stored tables and merging into them."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from bordereau.operators.merge import DuplicateKeyError, delete_keys, patch_rows, replace_rows, update_rows, upsert
-from bordereau.sources import store
-from bordereau.sources.store import StoredTable
+from bordereau.operators.merge import (
+    BUCKET_BYTES_SETTING,
+    DuplicateKeyError,
+    delete_keys,
+    keep_greatest,
+    patch_rows,
+    replace_rows,
+    update_rows,
+    upsert,
+)
+from bordereau.session import with_settings
+from bordereau.sources.catalog import name_stored_tables
+from bordereau.sources.paths import SharedPath
+from bordereau.sources.store import StoredTable, by_month, output_table
+from bordereau.sources.tables import read_named_table, read_table
 from tests.support import rows_of
 
 
 @pytest.fixture
 def table(spark, target) -> StoredTable:
-    return StoredTable(spark, target)
+    return output_table(spark, target, "report")
 
 
 def failing(rows):
@@ -20,63 +33,92 @@ def failing(rows):
     return rows.where("raise_error('stopped') IS NULL")
 
 
+def months(spark, run, *numbers):
+    listed = ", ".join(f"(DATE'2025-{number}-01', {run})" for number in numbers)
+    return spark.sql(f"VALUES {listed} AS t(month, run)")
+
+
+def files_of(table: StoredTable) -> set[Path]:
+    return set(Path(str(table.folder)).rglob("*.parquet"))
+
+
 def test_missing_table_cannot_be_read(table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        StoredTable(spark, str(tmp_path)).replace(spark.range(1))
+
+
 def test_replace_takes_rows_and_schema_even_when_empty(spark, table):
     table.replace(spark.range(3))
-    earlier = table.read()
     table.replace(spark.sql("SELECT 'x' AS name").limit(0))
-    assert (table.read().dtypes, table.read().count(), earlier.count()) == ([("name", "string")], 0, 3)
+    assert (table.read().dtypes, table.read().count()) == ([("name", "string")], 0)
+    assert spark.read.parquet(f"{table.work}/replaced/*").count() == 3
 
 
 def test_failed_writes_leave_the_table_as_it_was(spark, table):
     table.replace(spark.range(2))
-    for write in (table.replace, table.append, lambda rows: table.rewrite(lambda stored: stored, lambda _: rows)):
+    for write in (table.replace, table.append, lambda rows: upsert(table, spark.range(1), ["id"], lambda *_: rows)):
         with pytest.raises(Exception, match="stopped"):
             write(failing(spark.range(5, 6, 1, 1)))
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
-def test_append_binds_by_name_and_ignores_a_retry_even_after_compaction(spark, table):
-    table.append(spark.sql("SELECT 1 AS a, 2 AS b"), mark="first")
-    for _ in range(2):
-        table.append(spark.sql("SELECT 4 AS b, 3 AS a"), mark="second")
-        table.compact()
-    assert (rows_of(table.read()), len(table.read().inputFiles())) == ([(1, 2), (3, 4)], 1)
+@pytest.mark.parametrize(("write", "renames"), [("replace", 3), ("replace_partitions", 8)])
+def test_a_stop_at_any_rename_leaves_the_old_rows_or_the_new(spark, table, monkeypatch, write, renames):
+    rename = SharedPath.rename
+    for allowed in range(renames):
+        table.replace(months(spark, 1, 1, 2), by_month("month"))
+        steps = iter([rename] * allowed)
+        with monkeypatch.context() as patch, pytest.raises(StopIteration):
+            patch.setattr(SharedPath, "rename", lambda *paths: next(steps)(*paths))
+            getattr(table, write)(months(spark, 2, 1, 2), by_month("month"))
+        run = 2 if allowed else 1
+        assert rows_of(table.read(), "run") == [(run,), (run,)]
+        table.replace_partitions(months(spark, 3, 3), by_month("month"))
+        assert rows_of(spark.read.parquet(str(table.folder)), "run") == [(run,), (run,), (3,)]
+
+
+def test_append_binds_by_name(spark, table):
+    table.append(spark.sql("SELECT 1 AS a, 2 AS b"))
+    table.append(spark.sql("SELECT 4 AS b, 3 AS a"))
+    assert rows_of(table.read()) == [(1, 2), (3, 4)]
     with pytest.raises(ValueError, match="columns"):
         table.append(spark.sql("SELECT 1 AS a"))
 
 
 def test_refresh_keeps_closed_periods_and_empties_those_without_rows(spark, table):
-    def months(run, *numbers):
-        return spark.createDataFrame([(date(2025, number, 1), run) for number in numbers], "month date, run int")
-
-    table.replace_periods(months(1, 1, 2, 3), "month")
-    january = {file for file in table.read().inputFiles() if "2025-01-01" in file}
+    table.replace_partitions(months(spark, 1, 1, 2, 3), by_month("month"))
+    january = {file for file in files_of(table) if "2025-01-01" in str(file)}
     open_months = [date(2025, 2, 1), date(2025, 3, 1)]
     with pytest.raises(Exception, match="stopped"):
-        table.replace_periods(failing(months(2, 2).coalesce(1)), "month", open_months)
+        table.replace_partitions(failing(months(spark, 2, 2)), by_month("month"), open_months)
     assert table.read().count() == 3
     for _ in range(2):
-        table.replace_periods(months(2, 2), "month", open_months)
+        table.replace_partitions(months(spark, 2, 2), by_month("month"), open_months)
     assert rows_of(table.read()) == [("2025-01-01", 1), ("2025-02-01", 2)]
-    assert january < set(table.read().inputFiles())
+    assert january < files_of(table)
 
 
 def test_refresh_refuses_a_table_that_has_no_periods(spark, table):
-    rows = spark.sql("SELECT DATE'2025-01-01' AS month")
-    table.replace(rows)
-    with pytest.raises(ValueError, match="period by period"):
-        table.replace_periods(rows, "month")
+    table.replace(months(spark, 1, 1))
+    with pytest.raises(ValueError, match="not partitioned"):
+        table.replace_partitions(months(spark, 1, 1), by_month("month"))
 
 
 @pytest.mark.parametrize(
     ("rule", "first_row"),
-    [(replace_rows, (1, None, None, "n")), (update_rows, (1, None, "o", "n")), (patch_rows, (1, "a", "o", "n"))],
+    [
+        (replace_rows, (1, None, None, "n")),
+        (update_rows, (1, None, "o", "n")),
+        (patch_rows, (1, "a", "o", "n")),
+        (keep_greatest("value"), (1, "a", "o", None)),
+    ],
 )
 def test_merge_rules_add_columns_and_can_be_repeated(spark, table, rule, first_row):
     upsert(table, spark.sql("VALUES (1, 'a', 'o'), (3, 'c', 'o'), (NULL, 'x', NULL) AS t(id, value, old)"), ["id"])
@@ -102,18 +144,45 @@ def test_batch_with_a_key_twice_is_refused(spark, table, keys):
 
 def test_empty_batch_writes_nothing(spark, table):
     table.replace(spark.range(1))
-    files = table.read().inputFiles()
+    files = files_of(table)
     upsert(table, spark.range(0), ["id"])
-    assert table.read().inputFiles() == files
-
-
-def test_large_table_has_only_the_affected_files_rewritten(spark, table, monkeypatch):
-    monkeypatch.setattr(store, "REWRITE_WHOLE_BYTES", 0)
-    table.replace(spark.range(0, 40, 1, 4).selectExpr("id", "'old' AS value"))
-    files = set(table.read().inputFiles())
-    upsert(table, spark.sql("VALUES (5L, 'new', 1), (99L, 'new', 1) AS t(id, value, added)"), ["id"])
-    delete_keys(table, spark.range(10, 20))
-    assert len(files & set(table.read().inputFiles())) == 2
-    assert set(table.superseded_files()) == files - set(table.read().inputFiles())
-    assert table.read().count() == 31
-    assert rows_of(table.read().where("value = 'new' OR added = 1"), "id") == [(5,), (99,)]
+    assert files_of(table) == files
+
+
+def test_a_batch_of_one_key_reads_and_writes_one_folder(spark, table):
+    rows_seen = []
+
+    def recording(stored, batch, keys):
+        rows_seen.append({Path(file).parent.name for file in stored.inputFiles()})
+        return update_rows(stored, batch, keys)
+
+    with with_settings(spark, {BUCKET_BYTES_SETTING: "40000"}):
+        upsert(table, spark.range(8000, numPartitions=1).selectExpr("id", "md5(string(id)) AS value"), ["id"])
+        before = files_of(table)
+        upsert(table, spark.sql("SELECT 5 AS id, 'new' AS value, 1 AS added"), ["id"], recording)
+        merged = files_of(table)
+        delete_keys(table, spark.sql("SELECT 6 AS id"))
+    assert len(table.partitions()) == 16
+    assert rows_seen == [{file.parent.name for file in before ^ merged}] and len(rows_seen[0]) == 1
+    assert len({file.parent for file in merged ^ files_of(table)}) == 1
+    plain = spark.read.parquet(str(table.folder))
+    assert plain.count() == 7999 and rows_of(plain.where("value = 'new' OR added = 1 OR id = 6"), "id") == [(5,)]
+
+
+def test_a_table_that_outgrows_its_buckets_is_laid_out_anew(spark, table):
+    upsert(table, spark.range(2000, numPartitions=1).selectExpr("id", "md5(string(id)) AS value"), ["id"])
+    with with_settings(spark, {BUCKET_BYTES_SETTING: "40000"}):
+        upsert(table, spark.sql("SELECT 5 AS id, 'new' AS value"), ["id"])
+    assert (len(table.partitions()), table.read().count(), table.read().where("value = 'new'").count()) == (4, 2000, 1)
+
+
+def test_stored_tables_can_be_read_as_a_source_and_by_name(spark, table, target):
+    table.replace(months(spark, 7, 1), by_month("month"))
+    assert name_stored_tables(spark, target, prefix="stored_") == ["stored_report"]
+    for rows in (
+        spark.sql("SELECT * FROM stored_report"),
+        read_table(spark, target, "report"),
+        read_named_table(spark, f"{target}/report"),
+        read_named_table(spark, "catalog:stored_report"),
+    ):
+        assert rows_of(rows) == [("2025-01-01", 7)]

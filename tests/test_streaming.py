@@ -6,6 +6,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from bordereau.sources.paths import SharedPath
 from bordereau.sources.schemas import SCHEMAS
 from bordereau.sources.store import StoredTable
 from bordereau.streaming import live_tables
@@ -60,11 +61,23 @@ def test_replay_passes_every_row_once_in_several_batches_with_a_restart(session,
         writer = stream.writeStream.foreachBatch(lambda batch, _: runs[-1].append(rows_of(batch)))
         return [writer.option("checkpointLocation", target)]
 
-    replay([session.range(100, numPartitions=2)], pipeline)
+    replay([session.range(100, numPartitions=2)], pipeline, SharedPath(session, f"{target}-feeds"))
     assert [len(batches) for batches in runs] == [2, 1]
     assert sorted(row for batches in runs for batch in batches for row in batch) == [(n,) for n in range(100)]
 
 
+def test_a_second_call_resumes_the_first_and_rewrites_only_the_months_it_changes(session, book, target):
+    def booked(*days):
+        version = {"txn_status": "Committed", "effective_premium": 5}
+        return book(policy_versions=[version | {"txn_date": f"2025-{day}T12:00"} for day in days])
+
+    first = live_tables.stream_daily_premium(session, booked("01-05", "02-05"), target)
+    (january,) = (file for file in first.inputFiles() if "=2025-01-01" in file)
+    second = live_tables.stream_daily_premium(session, booked("01-05", "02-05", "02-05"), target)
+    assert rows_of(second, "booking_day", "written_premium") == [("2025-01-05", 5), ("2025-02-05", 10)]
+    assert january in second.inputFiles()
+
+
 def test_difference_clears_when_the_other_ledger_catches_up(deliver, table):
     track = partial(live_tables.track_ledger_variance, table=table)
     version = {"txn_status": "Committed", "policy_number": "P-1", "effective_date": "2025-01-01"}
@@ -78,7 +91,7 @@ def test_difference_clears_when_the_other_ledger_catches_up(deliver, table):
 def test_late_notice_is_counted_once_and_does_not_change_the_state(deliver, table, monkeypatch):
     track = partial(live_tables.track_cancellation_notices, table=table)
     deliver(track, policy_versions=[{"policy_number": "P", "txn_type": "Reinstate", "txn_date": "2025-03-01"}])
-    crash_after(monkeypatch, table, "rewrite")
+    crash_after(monkeypatch, table, "replace_partitions")
     with pytest.raises(Exception, match="stopped"):
         deliver(track, policy_versions=[{"policy_number": "P", "txn_type": "Cancel", "txn_date": "2020-01-01"}])
     deliver(track, policy_versions=[])
@@ -87,7 +100,7 @@ def test_late_notice_is_counted_once_and_does_not_change_the_state(deliver, tabl
 
 def test_postings_pass_once_although_a_batch_is_repeated(session, deliver, table, monkeypatch):
     track = partial(live_tables.track_new_postings, table=table, codes=frame(session, "code_lists", []))
-    crash_after(monkeypatch, table, "append")
+    crash_after(monkeypatch, table, "replace_partitions")
     with pytest.raises(Exception, match="stopped"):
         deliver(track, billing_transactions=[{}, {}, {"policy_num": "A"}])
     first_files = set(table.read().inputFiles())
