@@ -6,8 +6,9 @@ the one asked for, is null.
 """
 
 import re
+import secrets
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _STRICT = {
@@ -15,24 +16,39 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+# Closes an envelope. No text can hold it, so none can close its envelope early.
+_SEAL = secrets.token_hex(16)
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Have the session keep the last value of a repeated member. By default Spark rejects such well-formed JSON.
+
+    Spark offers this only as a setting, which must still hold when the query runs.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_whole(text: Column | str, data_type: str) -> Column:
     """Parse text that is exactly one well-formed JSON value of ``data_type``; anything else gives null.
 
-    On its own ``from_json`` accepts trailing junk and salvages the start of a cut-off text. Inside an
-    envelope, either fault keeps the parser from reaching the envelope's end cleanly.
+    On its own ``from_json`` accepts trailing junk and salvages the start of a cut-off text. Here the text is the only
+    value in the first part of an envelope, whose second part is a seal. Any fault in the text breaks the parse, or
+    changes the number of values or parts, or keeps the parser from reaching the seal.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{data_type}>, closed boolean, damaged string",
+        F.concat(F.lit('{"parts":[{"value":['), text, F.lit(f']}},{{"{_SEAL}":[]}}]}}')),
+        f"parts array<map<string, array<{data_type}>>>, damaged string",
         _STRICT,
     )
-    # Passing the envelope through an array lets the test use it three times while it is parsed once.
-    sound = F.filter(
-        F.array(envelope), lambda e: e["closed"] & e["damaged"].isNull() & (F.array_size(e["values"]) == 1)
-    )
-    return F.get(F.get(sound, 0)["values"], 0)
+
+    def is_sound(parsed: Column) -> Column:
+        names = F.transform(parsed["parts"], lambda part: F.map_keys(part))
+        one_value = F.array_size(F.get(parsed["parts"], 0)["value"]) == 1
+        return parsed["damaged"].isNull() & (names == F.expr(f"array(array('value'), array('{_SEAL}'))")) & one_value
+
+    # Passing the envelope through an array lets the test use it several times while it is parsed once.
+    sound = F.get(F.filter(F.array(envelope), is_sound), 0)
+    return F.get(F.get(sound["parts"], 0)["value"], 0)
 
 
 def json_as(path: str, data_type: str) -> Column:

@@ -1,13 +1,16 @@
-"""Parsing landed bodies. A body is accepted if it is one JSON object with a non-null ``id``."""
+"""Parsing landed bodies. A body is accepted if it is one JSON object with a non-null ``id``.
+
+A member that an object repeats has its last value.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.concurrency import use_all_cores
-from bordereau.functions.json_values import parse_whole
+from bordereau.functions.json_values import accept_repeated_members, parse_whole
 from bordereau.operators.ordering import latest
 from bordereau.sources.tables import read_table
 
@@ -31,12 +34,19 @@ def parse_members(deliveries: DataFrame, *members: str, as_type: str = "variant"
     of a body is checked but not built, which is several times faster than parsing all of it.
     """
     fields = ", ".join(["id: variant", *(f"{name}: {as_type}" for name in members)])
-    return _parse(deliveries, f"struct<{fields}>").selectExpr("* EXCEPT (doc)", *(f"doc.{name}" for name in members))
+    parsed = _parse(deliveries, parse_whole("body", f"struct<{fields}>"))
+    return parsed.selectExpr("* EXCEPT (doc)", *(f"doc.{name}" for name in members))
 
 
 def parse_bodies(deliveries: DataFrame) -> DataFrame:
     """Add ``policy_ref``, the ``fault`` of a rejected body, and ``doc``: a map of all top-level members."""
-    return _parse(deliveries, "map<string, variant>")
+    members = "map<string, variant>"
+
+    def without_repeats(doc: Column) -> Column:
+        repeats = F.size(F.array_distinct(F.map_keys(doc))) < F.size(doc)
+        return F.when(repeats, F.parse_json("body").cast(members)).otherwise(doc)
+
+    return _parse(deliveries, F.transform(F.array(parse_whole("body", members)), without_repeats)[0])
 
 
 def documents(deliveries: DataFrame, *members: str, as_type: str = "variant") -> DataFrame:
@@ -54,9 +64,10 @@ def split_at(deliveries: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     return deliveries.where(f"landed_at < DATE'{day}'"), deliveries.where(f"landed_at >= DATE'{day}'")
 
 
-def _parse(deliveries: DataFrame, data_type: str) -> DataFrame:
+def _parse(deliveries: DataFrame, doc: Column) -> DataFrame:
+    accept_repeated_members(deliveries.sparkSession)
     # Spark copies a plain column's expression into each filter that uses it, but not a generator's.
-    parsed_once = F.explode(F.array(parse_whole("body", data_type)))
+    parsed_once = F.explode(F.array(doc))
     return (
         deliveries.withColumn("doc", parsed_once)
         .withColumn("policy_ref", F.expr("string(doc['id'])"))

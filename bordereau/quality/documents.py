@@ -1,79 +1,85 @@
 """Looking through landed documents whose paths are not known beforehand."""
 
-import json
-from collections import Counter
-from collections.abc import Callable, Iterator
+from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.ingest.deliveries import documents, read_deliveries
+from bordereau.sources.scratch import session_folder
 
-Batches = Iterator[pa.RecordBatch]
+LEVELS_PER_PASS = 8
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+# Asking a container for its schema would walk all of it, so containers are recognised by casts.
+_JSON_TYPE = """
+    CASE WHEN pos IS NULL THEN NULL
+         WHEN try_cast(value AS struct<>) IS NOT NULL THEN 'object'
+         WHEN try_cast(value AS array<struct<>>) IS NOT NULL THEN 'array'
+         ELSE CASE schema_of_variant(value) WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                                            WHEN 'VOID' THEN 'null' ELSE 'number' END END
+"""
 
 
-def count_values(accepted: DataFrame, containing: str | None = None) -> DataFrame:
-    """Replace ``body`` by one row per ``path`` and ``json_type`` below its root, with their ``occurrences``.
+def list_values(accepted: DataFrame, containing: str | None = None) -> DataFrame:
+    """Replace ``body`` by one row per value below its root, at any depth, with its ``path`` and ``json_type``.
 
-    A path joins member names with dots and has ``[]`` for an array element. With ``containing``, only the
-    strings that hold that text count. No Spark expression descends to an unknown depth, so each body is
-    walked in Python.
+    A path joins member names with dots and has ``[]`` for an array element. With ``containing``, only the strings
+    that hold that text are listed. A pass descends several levels, and passes follow until no container is left.
     """
-    schema = f"{accepted.drop('body').schema.toDDL()}, path string, json_type string, occurrences bigint"
-    return accepted.mapInArrow(_value_counter(containing), schema)
-
-
-def _value_counter(containing: str | None) -> Callable[[Batches], Batches]:
-    def count(body: str) -> Counter:
-        pending = list(json.loads(body).items())
-        for path, value in pending:
-            if type(value) is dict:
-                pending += [(f"{path}.{name}", member) for name, member in value.items()]
-            elif type(value) is list:
-                pending += [(f"{path}[]", element) for element in value]
-        if containing is not None:
-            pending = [(path, value) for path, value in pending if type(value) is str and containing in value]
-        return Counter([(path, _JSON_TYPES[type(value)]) for path, value in pending])
-
-    def count_batches(batches: Batches) -> Batches:
-        for batch in batches:
-            origins, places, occurrences = [], [], []
-            for row, body in enumerate(batch["body"].to_pylist()):
-                counts = count(body)
-                origins += [row] * len(counts)
-                places += counts
-                occurrences += counts.values()
-            yield (
-                batch.drop_columns("body")
-                .take(pa.array(origins, pa.int32()))
-                .append_column("path", pa.array([path for path, _ in places], pa.string()))
-                .append_column("json_type", pa.array([kind for _, kind in places], pa.string()))
-                .append_column("occurrences", pa.array(occurrences, pa.int64()))
-            )
-
-    return count_batches
+    spark, carried = accepted.sparkSession, accepted.drop("body").columns
+    wanted = F.lit(True) if containing is None else F.col("text").contains(containing)
+    folder = session_folder(spark, "values")
+    containers = accepted.selectExpr(*carried, "string(NULL) AS path", "parse_json(body) AS container")
+    for number in count():
+        values = _descend(containers, carried, wanted)
+        values.write.parquet(f"{folder}/{number}")
+        stored = spark.read.schema(values.schema).option("recursiveFileLookup", True)
+        unopened = stored.parquet(f"{folder}/{number}").where("unopened IS NOT NULL")
+        if unopened.isEmpty():
+            return stored.parquet(str(folder)).where("wanted").select(*carried, "path", "json_type")
+        containers = unopened.selectExpr(*carried, "path", "parse_json(unopened) AS container")
+
+
+def _descend(containers: DataFrame, carried: list[str], wanted: Column) -> DataFrame:
+    """The values of the next levels; a container at the last of them comes with its JSON as ``unopened``.
+
+    Each row follows one way down and notes what it passes. A container is then reported by its first descendant.
+    """
+    children = containers.sparkSession.tvf.variant_explode_outer(F.col("container").outer())
+    rows, steps = containers.selectExpr("*", "0 AS first_unreported"), []
+    for level in range(LEVELS_PER_PASS):
+        path = "nvl2(key, concat_ws('.', path, key), path || '[]')"
+        reached = rows.lateralJoin(children).withColumns(
+            {"path": F.expr(f"nvl2(pos, {path}, NULL)"), "json_type": F.expr(_JSON_TYPE)}
+        )
+        rows = reached.selectExpr(
+            *carried,
+            *steps,
+            "path",
+            f"if(pos > 0, {level}, first_unreported) AS first_unreported",
+            "if(json_type IN ('object', 'array'), value, NULL) AS container",
+            f"(path, json_type, if(json_type = 'string', string(value), NULL) AS text) AS step_{level}",
+        )
+        steps.append(f"step_{level}")
+    return (
+        rows.selectExpr("*", f"posexplode(array({', '.join(steps)})) AS (level, step)")
+        .where("level >= first_unreported AND step.json_type IS NOT NULL")
+        .selectExpr(*carried, "step.*", f"if(level = {LEVELS_PER_PASS - 1}, to_json(container), NULL) AS unopened")
+        .withColumn("wanted", wanted)
+        .where("wanted OR unopened IS NOT NULL")
+        .drop("text")
+    )
 
 
 def document_schema_drift(spark: SparkSession, source: str, table: str = "policy_documents") -> DataFrame:
     """Every path in the landed documents, the JSON types it has had, and when each first and last arrived."""
-    accepted = documents(read_deliveries(spark, source, table)).select("landed_at", "body")
+    accepted = documents(read_deliveries(spark, source, table)).select("landing_id", "landed_at", "body")
     return (
-        count_values(accepted)
+        list_values(accepted)
         .groupBy("path", "json_type")
         .agg(
-            F.expr("sum(occurrences) AS occurrences"),
-            F.expr("count(*) AS deliveries"),
+            F.expr("count(*) AS occurrences"),
+            F.expr("count(DISTINCT landing_id) AS deliveries"),
             F.expr("min(landed_at) AS first_seen"),
             F.expr("max(landed_at) AS last_seen"),
         )
@@ -86,5 +92,5 @@ def find_text_in_documents(
     """Every place in the landed documents where ``text`` occurs, to trace a value that is in the wrong field."""
     # A body can only hold the text as written or behind an escape, so the others are never parsed.
     suspects = read_deliveries(spark, source, table).where(F.col("body").contains(text) | F.col("body").contains("\\"))
-    hits = count_values(documents(suspects).select("landing_id", "policy_ref", "body"), containing=text)
-    return hits.selectExpr("landing_id", "path", "policy_ref", "occurrences AS hits")
+    hits = list_values(documents(suspects).select("landing_id", "policy_ref", "body"), containing=text)
+    return hits.groupBy("landing_id", "path", "policy_ref").agg(F.expr("count(*) AS hits"))

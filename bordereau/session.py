@@ -9,8 +9,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A member that a document repeats keeps its last value instead of getting the document rejected.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A document load compiles a few plans for each of its sixty tables, and the next load reuses them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
