@@ -18,7 +18,7 @@ from bordereau.functions.policy_fields import TERM_DAYS
 from bordereau.functions.policy_numbers import policy_state
 from bordereau.operators.ordering import sequence_rows
 from bordereau.operators.periods import Period, literal_array, month_start, period_ends, periods_of, report_ranges
-from bordereau.operators.skew import HotKeys, spread_join
+from bordereau.operators.skew import spread_join
 from bordereau.policies.history import EFFECT_ORDER, dated_versions, with_validity
 from bordereau.sources.tables import read_tables
 
@@ -29,7 +29,7 @@ _EARNS = "txn_type IS DISTINCT FROM 'Cancellation' AND policy_status IS DISTINCT
 
 # Days that a version, in effect from txn_effective_date until `stop`, earns in the period `p`.
 _OVERLAP_DAYS = "datediff(least(stop, p.period_end), greatest(txn_effective_date, p.period_start))"
-_CATCH_UP_DAYS = f"""
+CATCH_UP_DAYS = f"""
     CASE WHEN txn_effective_date >= booked THEN {_OVERLAP_DAYS}
          WHEN stop <= booked THEN if(booked >= p.period_start, datediff(stop, txn_effective_date), 0)
          WHEN stop BETWEEN p.period_start AND p.period_end THEN datediff(stop, txn_effective_date)
@@ -38,12 +38,7 @@ _CATCH_UP_DAYS = f"""
 
 
 def earned_by_period(
-    versions: DataFrame,
-    lines: DataFrame,
-    periods: Sequence[Period],
-    *,
-    catch_up: bool = True,
-    hot_versions: HotKeys | None = None,
+    versions: DataFrame, lines: DataFrame, periods: Sequence[Period], *, catch_up: bool = True
 ) -> DataFrame:
     """``earned_prem`` by period, state and coverage, from the versions booked before each period's end.
 
@@ -51,18 +46,16 @@ def earned_by_period(
     does so again in later periods, so periods do not add up. Without it, a version earns for the days that
     it shares with the period.
     """
-    day_rule = _CATCH_UP_DAYS if catch_up else _OVERLAP_DAYS
-    return _earned(versions, lines, periods, {"earned_prem": day_rule}, hot_versions)
+    return _earned(versions, lines, periods, {"earned_prem": CATCH_UP_DAYS if catch_up else _OVERLAP_DAYS})
 
 
-def _earned(
-    versions: DataFrame,
-    lines: DataFrame,
-    periods: Sequence[Period],
-    day_rules: dict[str, str],
-    hot_versions: HotKeys | None = None,
-) -> DataFrame:
-    """One measure for each rule that counts a version's days in a period."""
+def _earned(versions: DataFrame, lines: DataFrame, periods: Sequence[Period], day_rules: dict[str, str]) -> DataFrame:
+    rated = _rated_lines(with_earning_days(versions, periods, day_rules), lines, list(day_rules))
+    return earned_of_cents(rated, {measure: summed_cents(measure, len(periods)) for measure in day_rules}, periods)
+
+
+def with_earning_days(versions: DataFrame, periods: Sequence[Period], day_rules: dict[str, str]) -> DataFrame:
+    """The versions that can earn, each with an array of its days per period under the name of each rule."""
     ends = period_ends(periods)
     # A version lasts until the next one known at the period's end, so each end has its own successor.
     known_start = {
@@ -80,35 +73,65 @@ def _earned(
         """)
         for measure, rule in day_rules.items()
     }
-    rated = _rated_lines(sequenced.withColumns(days), lines, list(days), hot_versions)
-    cents = {measure: [F.sum(_line_cents(measure, slot)) for slot in range(len(periods))] for measure in days}
-    return _by_state_and_coverage(rated, cents, periods).select("period.*", "policy_state", "coverage", *days)
+    return sequenced.withColumns(days)
 
 
-def unearned_at(
-    versions: DataFrame, lines: DataFrame, ends: Sequence[date], *, hot_versions: HotKeys | None = None
-) -> DataFrame:
+def earned_of_cents(rows: DataFrame, cents: dict[str, list[Column]], periods: Sequence[Period]) -> DataFrame:
+    """Measures by period, state and coverage, each from one aggregate of cents per period."""
+    return _by_state_and_coverage(rows, cents, periods).select("period.*", "policy_state", "coverage", *cents)
+
+
+def unearned_at(versions: DataFrame, lines: DataFrame, ends: Sequence[date]) -> DataFrame:
     """``unearned_prem`` at each ``period_end`` by state and coverage.
 
     Each coverage of a policy is valued on the lines of its latest known transaction that has it, ties included.
     """
+    rated = _rated_lines(with_days_left(_booked_before(versions, max(ends)), ends), lines, ["days_left", "recency"])
+    return unearned_of_cents(rated, summed_cents("days_left", len(ends)), ends)
+
+
+def with_days_left(earning: DataFrame, ends: Sequence[date]) -> DataFrame:
+    """Add to versions that can earn their ``days_left`` at each end, null where not yet booked, and ``recency``."""
     remaining = "if(policy_status <=> 'Policy Cancelled', 0, greatest(datediff(expiration_date, period_end), 0))"
-    booked = _booked_before(versions, max(ends)).selectExpr(
+    return earning.selectExpr(
         "*",
-        f"transform({literal_array(ends)}, period_end -> if(booked < period_end, {remaining}, NULL)) AS days",
+        f"transform({literal_array(ends)}, period_end -> if(booked < period_end, {remaining}, NULL)) AS days_left",
         # Effective date and transaction number, nulls lowest, as one number that a hash aggregate can hold.
         "shiftleft(bigint(unix_date(txn_effective_date)), 33) + coalesce(txn_number + 2147483649L, 0) AS recency",
     )
+
+
+def unearned_of_cents(rows: DataFrame, cents: list[Column], ends: Sequence[date]) -> DataFrame:
+    """The figures of ``unearned_at``, from one aggregate of a version's cents per end."""
     slots = range(len(ends))
     per_coverage = (
-        _rated_lines(booked, lines, ["days", "recency"], hot_versions)
-        .groupBy("policy_number", "name", "recency")
-        .agg(*(F.sum(_line_cents("days", slot)).alias(f"cents_{slot}") for slot in slots))
+        rows.groupBy("policy_number", "name", "recency")
+        .agg(*(cents[slot].alias(f"cents_{slot}") for slot in slots))
         .groupBy("policy_number", "name")
         .agg(*(F.expr(f"max_by(cents_{i}, nvl2(cents_{i}, recency, NULL)) AS cents_{i}") for i in slots))
     )
-    cents = {"unearned_prem": [F.sum(f"cents_{slot}") for slot in slots]}
-    return _by_state_and_coverage(per_coverage, cents, ends).withColumnRenamed("period", "period_end")
+    sums = {"unearned_prem": [F.sum(f"cents_{slot}") for slot in slots]}
+    return _by_state_and_coverage(per_coverage, sums, ends).withColumnRenamed("period", "period_end")
+
+
+def with_daily_rate(joined: DataFrame) -> DataFrame:
+    """Add each line's daily rate as ``rate_cents`` and a ``rate_rest`` in millionths.
+
+    Apart, both fit a machine integer for any premium, and as they share their sign they round as one.
+    """
+    rest = divide_rounded(f"term_cents % term_days * {_RATE_UNITS_PER_CENT}", "term_days")
+    return joined.withColumn("term_cents", F.expr("bigint(annual_premium * 100)")).withColumns(
+        {"rate_cents": F.expr("coalesce(term_cents DIV term_days, 0)"), "rate_rest": F.zeroifnull(rest)}
+    )
+
+
+def summed_cents(days: str, slots: int) -> list[Column]:
+    """For each element of the array ``days``, the aggregate of what lines earn in that many days."""
+
+    def line_cents(count: str) -> Column:
+        return F.expr(f"{count} * rate_cents") + divide_rounded(f"{count} * rate_rest", _RATE_UNITS_PER_CENT)
+
+    return [F.sum(line_cents(f"{days}[{slot}]")) for slot in range(slots)]
 
 
 def earned_by_day(versions: DataFrame, lines: DataFrame, within: Period) -> DataFrame:
@@ -131,7 +154,7 @@ def earned_by_day(versions: DataFrame, lines: DataFrame, within: Period) -> Data
         .select(
             policy_state(),
             F.expr("name AS coverage"),
-            "rate",
+            F.expr(f"CAST(rate_cents AS decimal(19)) * {_RATE_UNITS_PER_CENT} + rate_rest AS rate"),
             F.expr("stack(2, first_day, 1, end_day, -1) AS (change_day, direction)"),
         )
         .groupBy("policy_state", "coverage", "change_day")
@@ -170,22 +193,10 @@ def _booked_before(versions: DataFrame, end: date) -> DataFrame:
     return _earning_columns(dated_versions(versions).where(f"txn_date < DATE'{end}'"))
 
 
-def _rated_lines(
-    versions: DataFrame, lines: DataFrame, carried: list[str], hot: HotKeys | None = None
-) -> DataFrame:
-    """Each line with its version's number and ``carried`` columns, and its daily ``rate`` in millionths."""
-    joined = spread_join(
-        lines.selectExpr("policy_ref", "name", "bigint(annual_premium * 100) AS term_cents"),
-        versions.select("policy_ref", "policy_number", "term_days", *carried),
-        ["policy_ref"],
-        hot=hot,
-    )
-    rate = divide_rounded(f"term_cents * {_RATE_UNITS_PER_CENT}", "term_days")
-    return joined.withColumn("rate", F.zeroifnull(rate))
-
-
-def _line_cents(days: str, slot: int) -> Column:
-    return divide_rounded(f"{days}[{slot}] * rate", _RATE_UNITS_PER_CENT)
+def _rated_lines(versions: DataFrame, lines: DataFrame, carried: list[str]) -> DataFrame:
+    """Each line with its daily rate and its version's number and ``carried`` columns."""
+    parents = versions.select("policy_ref", "policy_number", "term_days", *carried)
+    return with_daily_rate(spread_join(lines.select("policy_ref", "name", "annual_premium"), parents, ["policy_ref"]))
 
 
 def _by_state_and_coverage(
@@ -211,7 +222,7 @@ def earned_premium(spark: SparkSession, source: str, as_of: date = AS_OF, catch_
 def earned_premium_catch_up(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """How much of the reported earned premium is catch-up for backdated versions rather than cover given."""
     versions, lines = read_tables(spark, source, "policy_versions", "vehicle_coverages")
-    day_rules = {"earned_prem": _CATCH_UP_DAYS, "overlap_prem": _OVERLAP_DAYS}
+    day_rules = {"earned_prem": CATCH_UP_DAYS, "overlap_prem": _OVERLAP_DAYS}
     both = _earned(versions, lines, periods_of(report_ranges(as_of)), day_rules)
     return both.selectExpr("*", f"CAST(earned_prem - overlap_prem AS {MONEY}) AS catch_up_prem")
 

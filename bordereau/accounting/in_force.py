@@ -13,16 +13,20 @@ from bordereau.functions.policy_fields import COMMITTED
 from bordereau.functions.policy_numbers import policy_state
 from bordereau.operators.ordering import latest
 from bordereau.operators.periods import literal_array, period_ends, periods_of, report_ranges
-from bordereau.operators.skew import HotKeys, spread_join
+from bordereau.operators.skew import spread_join
 from bordereau.sources.tables import read_tables
 
 _BOOKING_ORDER = ("txn_date", "txn_number", "policy_ref")
 
 
-def in_force_at(
-    versions: DataFrame, lines: DataFrame, ends: Sequence[date], *, hot_versions: HotKeys | None = None
-) -> DataFrame:
-    """Term premium and policy count at each ``period_end``, by state and coverage.
+def in_force_at(versions: DataFrame, lines: DataFrame, ends: Sequence[date]) -> DataFrame:
+    """Term premium and policy count at each ``period_end``, by state and coverage."""
+    premiums = lines.select("policy_ref", "name", "annual_premium")
+    return in_force_of_lines(spread_join(premiums, versions_in_force(versions, ends), ["policy_ref"]), ends)
+
+
+def versions_in_force(versions: DataFrame, ends: Sequence[date]) -> DataFrame:
+    """The versions that are in force at any of the ``ends``: at those from ``first_end`` through ``last_day``.
 
     A policy is in force if its last booked version is no cancellation and has not expired.
     """
@@ -38,19 +42,23 @@ def in_force_at(
     # This leaves a policy one version per period end at most, which bounds the window.
     standing = latest(booked, ["policy_number", "first_end"], _BOOKING_ORDER)
     replaced_at = F.lead("first_end").over(Window.partitionBy("policy_number").orderBy("first_end"))
-    in_force = (
+    return (
         standing.withColumn("last_day", F.least("expiration_date", F.date_sub(replaced_at, 1)))
         .where("txn_type != 'Cancellation' AND expiration_date >= first_end")
         .select("policy_ref", policy_state(), "first_end", "last_day")
     )
+
+
+def in_force_of_lines(joined: DataFrame, ends: Sequence[date]) -> DataFrame:
+    """The figures of ``in_force_at``, from lines that were joined to their ``versions_in_force``."""
     # A policy has one version in force at a time, so counting versions counts distinct policies.
     return (
-        spread_join(lines.select("policy_ref", "name", "annual_premium"), in_force, ["policy_ref"], hot=hot_versions)
-        .groupBy(*in_force.columns, report_coverage())
+        joined.where("first_end IS NOT NULL")
+        .groupBy("policy_ref", "policy_state", "first_end", "last_day", report_coverage())
         .agg(total("annual_premium").alias("inforce_prem"))
         .groupBy("first_end", "last_day", "policy_state", "coverage")
         .agg(*totals("inforce_prem"), F.expr("count(*) AS policies"))
-        .withColumn("period_end", F.explode(F.expr(all_ends)))
+        .withColumn("period_end", F.explode(F.expr(literal_array(ends))))
         .where("period_end BETWEEN first_end AND last_day")
         .groupBy("period_end", "policy_state", "coverage")
         .agg(*totals("inforce_prem"), F.expr("sum(policies) AS inforce_policies"))

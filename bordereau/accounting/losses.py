@@ -15,7 +15,6 @@ from bordereau.functions.policy_fields import COMMITTED, report_day
 from bordereau.operators.codes import decode, where_listed
 from bordereau.operators.joins import flagged_keys
 from bordereau.operators.periods import Period, assign_periods, periods_of, report_ranges, span
-from bordereau.operators.skew import HotKeys
 from bordereau.sources.tables import read_codes, read_tables
 
 # Each financial category with the one that undoes it.
@@ -37,7 +36,7 @@ INCURRED = signed_amount(RESERVES, RECOVERIES)
 PAID = signed_amount(PAYMENTS | EXPENSES, RECOVERIES)
 GROSS_PAYMENTS = signed_amount(PAYMENTS)
 
-_LOSS_MEASURES = {
+LOSS_MEASURES = {
     "incurred": INCURRED,
     "paid_loss": signed_amount(PAYMENTS, RECOVERIES),
     "paid_expense": signed_amount(EXPENSES),
@@ -52,26 +51,21 @@ def standing_movements(claims: DataFrame, codes: DataFrame) -> DataFrame:
     return decode(standing, codes, "FINANCIAL_TYPE", "opr_type", "inner", category="maps_to")
 
 
-def _of_valid_companies(claims: DataFrame, codes: DataFrame) -> DataFrame:
+def of_valid_companies(claims: DataFrame, codes: DataFrame) -> DataFrame:
     return where_listed(standing_movements(claims, codes), codes.where("is_valid"), "COMPANY", "company")
 
 
 def reportable_movements(claims: DataFrame, codes: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """The standing movements of valid companies and listed coverages, once per period, under report codes."""
-    return assign_periods(with_claim_codes(_of_valid_companies(claims, codes), codes, "inner"), "acc_date", periods)
+    return assign_periods(with_claim_codes(of_valid_companies(claims, codes), codes, "inner"), "acc_date", periods)
 
 
 def premium_behind_claims(
-    versions: DataFrame,
-    lines: DataFrame,
-    claims: DataFrame,
-    codes: DataFrame,
-    within: Period,
-    hot_versions: HotKeys | None = None,
+    versions: DataFrame, lines: DataFrame, claims: DataFrame, codes: DataFrame, within: Period
 ) -> DataFrame:
     """All ``counted_premium`` of a period, traced for the policies with a claim movement in it."""
     claimed = claims.where(within.holds("acc_date"))
-    return counted_premium(versions, lines, codes, within, traced=claimed, hot_versions=hot_versions)
+    return counted_premium(versions, lines, codes, within, traced=claimed)
 
 
 def losses_by_period(
@@ -84,16 +78,16 @@ def losses_by_period(
     """
     grain = (*Period._fields, "company", "lob", "state", "coverage")
     amounts = reportable_movements(claims, codes, periods).selectExpr(
-        *grain, "policy_number", *(f"{amount} AS {name}" for name, amount in _LOSS_MEASURES.items())
+        *grain, "policy_number", *(f"{amount} AS {name}" for name, amount in LOSS_MEASURES.items())
     )
     if premium_activity is not None:
         active_days = premium_activity.select("policy_number", "report_day").distinct()
         active = assign_periods(active_days, "report_day", periods)
-        per_policy = amounts.groupBy(*grain, "policy_number").agg(*totals(*_LOSS_MEASURES))
+        per_policy = amounts.groupBy(*grain, "policy_number").agg(*totals(*LOSS_MEASURES))
         amounts = per_policy.join(active, ["policy_number", *Period._fields], "left_semi")
     return (
         amounts.groupBy(*grain)
-        .agg(*totals(*_LOSS_MEASURES))
+        .agg(*totals(*LOSS_MEASURES))
         .selectExpr("*", f"CAST(paid_loss + paid_expense AS {MONEY}) AS paid")
     )
 
@@ -124,7 +118,7 @@ def losses_without_premium_activity(spark: SparkSession, source: str) -> DataFra
     )
     policy_month = ["policy_number", "period_start"]
     payments = (
-        _of_valid_companies(claims.where("acc_date IS NOT NULL"), codes)
+        of_valid_companies(claims.where("acc_date IS NOT NULL"), codes)
         .where(F.col("category").isin(*PAYMENTS, *PAYMENTS.values()))
         .groupBy("policy_number", month_of("acc_date").alias("period_start"), "state")
         .agg(F.expr("count(*) AS movements"), total(GROSS_PAYMENTS).alias("paid"))

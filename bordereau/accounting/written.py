@@ -14,7 +14,7 @@ from bordereau.functions.policy_numbers import policy_state
 from bordereau.operators.codes import decode
 from bordereau.operators.joins import flagged_keys
 from bordereau.operators.periods import Period, assign_periods, assign_ranges, periods_of, report_ranges, span
-from bordereau.operators.skew import HotKeys, spread_join
+from bordereau.operators.skew import spread_join
 from bordereau.sources.tables import read_codes, read_tables
 
 _RATES = "array_distinct(filter(commission_rates, r -> r.value > 0 AND r.transaction_type = 'NEW'))"
@@ -24,22 +24,29 @@ def counted_premium(
     versions: DataFrame,
     lines: DataFrame,
     codes: DataFrame,
-    within: Period,
+    within: Period | None = None,
     *,
     traced: DataFrame | None = None,
-    hot_versions: HotKeys | None = None,
 ) -> DataFrame:
     """The line premium that the reports count, subtotalled by report day, state, line name and rates.
 
     A line counts if its name is in a rate group, or if one of its version's rates is typed with that name.
     The policies in ``traced`` get subtotals of their own, under their ``policy_number``; it is null otherwise.
     """
-    start, end = (f"DATE'{day}'" for day in within)
-    # The same as testing the later of both dates, but in a form that reaches the file scan.
-    reported = versions.where(f"""
-        {COMMITTED} AND txn_date < {end} AND txn_effective_date < {end}
-        AND (txn_date >= {start} OR txn_effective_date >= {start})
-    """).select(
+    reported = reported_versions(versions, within, traced)
+    joined = spread_join(lines.select("policy_ref", "name", "effective_premium"), reported, ["policy_ref"])
+    return subtotal_lines(joined, codes)
+
+
+def reported_versions(versions: DataFrame, within: Period | None, traced: DataFrame | None = None) -> DataFrame:
+    """The versions whose premium is reported ``within`` a period, or at any time, with what their lines count by."""
+    is_reported = "txn_date IS NOT NULL AND txn_effective_date IS NOT NULL"
+    if within:
+        start, end = (f"DATE'{day}'" for day in within)
+        # The same as testing the later of both dates, but in a form that reaches the file scan.
+        is_reported = f"""txn_date < {end} AND txn_effective_date < {end}
+                          AND (txn_date >= {start} OR txn_effective_date >= {start})"""
+    reported = versions.where(f"{COMMITTED} AND {is_reported}").select(
         "policy_ref",
         "policy_number",
         policy_state(),
@@ -52,25 +59,25 @@ def counted_premium(
     else:
         numbers = flagged_keys(traced, ["policy_number"], "is_traced")
         reported = spread_join(reported, numbers, ["policy_number"], "left")
-    reported = reported.withColumn("policy_number", F.expr("if(is_traced, policy_number, NULL)"))
+    return reported.selectExpr("* EXCEPT (policy_number, is_traced)", "if(is_traced, policy_number, NULL) AS traced")
 
+
+def subtotal_lines(joined: DataFrame, codes: DataFrame) -> DataFrame:
+    """The ``counted_premium`` of lines that were joined to their ``reported_versions``."""
     # Versions share a few rate cards, so everything that involves rates is worked out on the subtotals.
-    subtotals = (
-        spread_join(lines.select("policy_ref", "name", "effective_premium"), reported, ["policy_ref"], hot=hot_versions)
-        .groupBy("policy_number", "policy_state", "report_day", "is_gross", "rates", "name")
-        .agg(total("effective_premium").alias("premium"))
-    )
+    keys = (F.expr("traced AS policy_number"), "policy_state", "report_day", "is_gross", "rates", "name")
+    subtotals = joined.where("report_day IS NOT NULL").groupBy(*keys).agg(total("effective_premium").alias("premium"))
     grouped = decode(subtotals, codes, "RATE_GROUP", "name", rate_group="maps_to", is_grouped="true")
     return grouped.where("is_grouped OR array_contains(rates.commission_type, name)")
 
 
-def written_by_period(counted: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Gross and net written premium and unrounded commission of ``counted_premium``, by state and coverage.
+def with_written_amounts(counted: DataFrame) -> DataFrame:
+    """Add to ``counted_premium`` what is ``written`` and the commission ``percent``.
 
     A line in a rate group is written once for each rate of that group, so two rates double it; the
     duplicate key audit lists such versions. A rate typed with a line's own name only adds commission.
     """
-    subtotals = counted.selectExpr(
+    return counted.selectExpr(
         "*",
         "filter(rates, r -> r.commission_type = rate_group).value AS group_rates",
         "filter(rates, r -> r.commission_type = name).value AS own_rates",
@@ -79,8 +86,12 @@ def written_by_period(counted: DataFrame, periods: Sequence[Period]) -> DataFram
         F.expr("if(is_grouped, premium * greatest(array_size(group_rates), 1), 0) AS written"),
         F.zeroifnull(array_total("group_rates || own_rates")).alias("percent"),
     )
+
+
+def written_by_period(counted: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Gross and net written premium and unrounded commission of ``counted_premium``, by state and coverage."""
     return (
-        assign_periods(subtotals, "report_day", periods)
+        assign_periods(with_written_amounts(counted), "report_day", periods)
         .groupBy(*Period._fields, "policy_state", report_coverage())
         .agg(
             total("written", "is_gross").alias("grosswritten"),

@@ -16,7 +16,7 @@ from bordereau.defaults import RUN_AT
 from bordereau.functions.dates import business_day, office_times, utc_literal
 from bordereau.functions.money import MONEY, total
 from bordereau.operators.joins import stack
-from bordereau.operators.periods import SCHEDULED, run_period
+from bordereau.operators.periods import MONTH, SCHEDULED, run_period
 from bordereau.plans.experience import BREAKDOWN_TABLE, EXPERIENCE_TABLE, experience_report
 from bordereau.plans.premium_loss import PREMIUM_LOSS_TABLE, premium_loss_report
 from bordereau.plans.reconcile import MISMATCH_TABLES, reconcile_policy_billing
@@ -30,12 +30,12 @@ CLOSE_LOG_TABLE = "close_log"
 
 
 class Step(NamedTuple):
-    """A job, the tables it stores, and their column whose sum is logged as a control total."""
+    """A job, the tables it stores, and the amount in their rows whose sum is logged as a control total."""
 
     name: str
     run: Callable[[], object]
     tables: tuple[str, ...]
-    control_column: str
+    control_amount: str
 
 
 def close_steps(spark: SparkSession, source: str, run_at: datetime, run_kind: str, target: str) -> list[Step]:
@@ -45,6 +45,8 @@ def close_steps(spark: SparkSession, source: str, run_at: datetime, run_kind: st
         return partial(function, spark, source, run_at=run_at, target=target, **options)
 
     as_of = business_day(run_at)
+    # The ranges of the experience report overlap, so only the month of the run ties to the ledger.
+    of_month = f"date_range = {MONTH} AND reporting_month = DATE'{run_period(run_kind, as_of).period_start}'"
     return [
         Step("register", job(transaction_register, as_of=as_of), (REGISTER_TABLE,), "written_prem"),
         Step("premium_loss", job(premium_loss_report, as_of=as_of), (PREMIUM_LOSS_TABLE,), "netwritten"),
@@ -52,7 +54,7 @@ def close_steps(spark: SparkSession, source: str, run_at: datetime, run_kind: st
             "experience",
             job(experience_report, as_of=as_of, breakdown=run_kind),
             (EXPERIENCE_TABLE, BREAKDOWN_TABLE),
-            "netwritten",
+            f"if({of_month}, netwritten, 0)",
         ),
         Step("reconciliation", job(reconcile_policy_billing), tuple(MISMATCH_TABLES.values()), "WrittenPremium"),
     ]
@@ -96,5 +98,5 @@ def _table_entry(spark: SparkSession, target: str, step: Step, name: str) -> Dat
         F.lit(step.name).alias("step"),
         F.lit(name).alias("table_name"),
         F.expr("count(*) AS row_count"),
-        total(f"CAST({step.control_column} AS {MONEY})").alias("control_total"),
+        total(f"CAST({step.control_amount} AS {MONEY})").alias("control_total"),
     )

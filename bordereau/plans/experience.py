@@ -7,10 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bordereau.accounting.earning import earned_by_period, unearned_at
+from bordereau.accounting.earning import (
+    CATCH_UP_DAYS,
+    earned_of_cents,
+    summed_cents,
+    unearned_of_cents,
+    with_daily_rate,
+    with_days_left,
+    with_earning_days,
+)
 from bordereau.accounting.fees import fees_by_period
-from bordereau.accounting.in_force import in_force_at
+from bordereau.accounting.in_force import in_force_of_lines, versions_in_force
 from bordereau.accounting.vocabulary import REPORT_GRAIN, as_house_business, with_labels
+from bordereau.accounting.written import reported_versions, subtotal_lines
 from bordereau.concurrency import side_by_side
 from bordereau.defaults import AS_OF, run_time
 from bordereau.functions.dates import month_label, run_stamp
@@ -21,6 +30,7 @@ from bordereau.operators.periods import (
     SCHEDULED,
     TRAILING_MONTHS,
     YEAR_TO_DATE,
+    Period,
     ReportRange,
     assign_ranges,
     literal_array,
@@ -29,12 +39,13 @@ from bordereau.operators.periods import (
     periods_of,
     report_ranges,
     run_period,
+    span,
 )
 from bordereau.operators.schema import conform
-from bordereau.operators.skew import find_hot_keys
+from bordereau.operators.skew import spread_join
 from bordereau.plans.premium_loss import REPORT_LABELS, premium_and_losses
-from bordereau.sources.scratch import materialize
-from bordereau.sources.store import output_table
+from bordereau.sources.scratch import materialize, staged
+from bordereau.sources.store import by_month, output_table
 from bordereau.sources.tables import read_codes, read_tables
 
 EXPERIENCE_TABLE = "experience_report"
@@ -42,6 +53,7 @@ BREAKDOWN_TABLE = "experience_breakdown"
 
 RANGE_LABELS = {MONTH: "Current Month", YEAR_TO_DATE: "Year-To-Date", TRAILING_MONTHS: "Most Recent 13 Months"}
 
+_LINE_PREMIUMS = ("effective_premium", "annual_premium")
 _MONEY_MEASURES = "grosswritten cancelled netwritten fees commission EarnedPrem UnearnedPrem Incurred paid".split()
 CONTROL_MEASURES = (*(name for name in _MONEY_MEASURES if name != "paid"), "inforce_prem")
 
@@ -84,23 +96,49 @@ def experience_rows(spark: SparkSession, source: str, ranges: Sequence[ReportRan
     return conform(labelled.withColumns(derived | run_stamp(run_at)), EXPERIENCE_SCHEMA)
 
 
+def coverage_figures(
+    versions: DataFrame, lines: DataFrame, claims: DataFrame, periods: Sequence[Period], ends: Sequence[date]
+) -> DataFrame:
+    """One row per version and coverage with all that the premium measures need, from a single join of the lines."""
+    earning = with_days_left(with_earning_days(versions, periods, {"days": CATCH_UP_DAYS}), ends)
+    parts = stack(
+        reported_versions(versions, span(periods), traced=claims.where(span(periods).holds("acc_date"))),
+        earning.select("policy_ref", "policy_number", "term_days", "days", "days_left", "recency"),
+        versions_in_force(versions, ends),
+    )
+    facts = parts.groupBy("policy_ref").agg(*(F.any_value(name, True).alias(name) for name in parts.columns[1:]))
+    joined = spread_join(lines.select("policy_ref", "name", *_LINE_PREMIUMS), facts, ["policy_ref"])
+    return (
+        with_daily_rate(joined)
+        .groupBy(*facts.drop("term_days", "days", "days_left").columns, "name")
+        .agg(
+            *totals(*_LINE_PREMIUMS),
+            *(cents.alias(f"earned_{slot}") for slot, cents in enumerate(summed_cents("days", len(periods)))),
+            *(cents.alias(f"unearned_{slot}") for slot, cents in enumerate(summed_cents("days_left", len(ends)))),
+        )
+    )
+
+
 def _figures(spark: SparkSession, source: str, ranges: Sequence[ReportRange]) -> DataFrame:
     """The rows of all measures, stacked under their ranges. Each is a small result, and they run side by side."""
     versions, lines, claims, entries, links = read_tables(
         spark, source, "policy_versions", "vehicle_coverages", "claim_ledger", "billing_entries", "billing_accounts"
     )
     periods, ends = periods_of(ranges), period_ends(periods_of(ranges, MONTH))
-    hot = find_hot_keys(lines, ["policy_ref"])
-    measures = (
-        partial(premium_and_losses, versions, lines, claims, read_codes(spark, source), periods, hot),
-        partial(earned_by_period, versions, lines, periods, hot_versions=hot),
-        partial(fees_by_period, versions, entries, links, periods),
-        partial(unearned_at, versions, lines, ends, hot_versions=hot),
-        partial(in_force_at, versions, lines, ends, hot_versions=hot),
-    )
-    written_and_lost, earned, fees, unearned, in_force = side_by_side(
-        spark, [lambda measure=measure: materialize(measure()) for measure in measures]
-    )
+    codes = read_codes(spark, source)
+    with staged(coverage_figures(versions, lines, claims, periods, ends)) as rows:
+        earned_cents = [F.sum(f"earned_{slot}") for slot in range(len(periods))]
+        unearned_cents = [F.sum(f"unearned_{slot}") for slot in range(len(ends))]
+        measures = (
+            partial(premium_and_losses, subtotal_lines(rows, codes), claims, codes, periods),
+            partial(earned_of_cents, rows, {"earned_prem": earned_cents}, periods),
+            partial(fees_by_period, versions, entries, links, periods),
+            partial(unearned_of_cents, rows, unearned_cents, ends),
+            partial(in_force_of_lines, rows, ends),
+        )
+        written_and_lost, earned, fees, unearned, in_force = side_by_side(
+            spark, [lambda measure=measure: materialize(measure()) for measure in measures]
+        )
     over_periods = as_house_business(stack(earned, fees.withColumnRenamed("fee_code", "coverage")))
     months = literal_array(shown for shown in ranges if shown.date_range == MONTH)
     at_month_ends = as_house_business(stack(unearned, in_force)).selectExpr(
@@ -136,7 +174,8 @@ def experience_report(
         rows = materialize(rows)
         output_table(spark, target, BREAKDOWN_TABLE).replace(rows.where(_is_in([single])))
     table = output_table(spark, target, EXPERIENCE_TABLE)
-    table.replace_periods(rows.where(_is_in(ranges)), "reporting_month", {shown.reporting_month for shown in ranges})
+    months = {shown.reporting_month for shown in ranges}
+    table.replace_partitions(rows.where(_is_in(ranges)), by_month("reporting_month"), months)
     return table.read()
 
 

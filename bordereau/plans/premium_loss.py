@@ -15,7 +15,6 @@ from bordereau.functions.money import totals
 from bordereau.operators.joins import stack
 from bordereau.operators.periods import TRAILING_MONTH_COUNT, Period, month_to_date, span, trailing_months
 from bordereau.operators.schema import conform
-from bordereau.operators.skew import HotKeys
 from bordereau.sources.scratch import materialize
 from bordereau.sources.store import output_table
 from bordereau.sources.tables import read_codes, read_tables
@@ -30,16 +29,9 @@ _MEASURES = ("grosswritten", "netwritten", "commission", "paid_loss", "paid_expe
 PREMIUM_LOSS_SCHEMA = f"{REPORT_LABELS}, {', '.join(f'{name} double' for name in _MEASURES)}"
 
 
-def premium_and_losses(
-    versions: DataFrame,
-    lines: DataFrame,
-    claims: DataFrame,
-    codes: DataFrame,
-    periods: Sequence[Period],
-    hot_versions: HotKeys | None = None,
-) -> DataFrame:
-    """The written premium rows and the loss rows of the periods, stacked, from one pass over the lines."""
-    counted = materialize(premium_behind_claims(versions, lines, claims, codes, span(periods), hot_versions))
+def premium_and_losses(counted: DataFrame, claims: DataFrame, codes: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The written premium rows and the loss rows of the periods, stacked, from the premium behind the claims."""
+    counted = materialize(counted)
     return stack(
         as_house_business(written_by_period(counted, periods)),
         losses_by_period(claims, codes, periods, counted).withColumnRenamed("state", "policy_state"),
@@ -54,12 +46,12 @@ def premium_loss_report(
     It covers thirteen months, the last of them up to the day before ``as_of``. The stored rows carry
     labels; the returned ones carry codes and exact amounts.
     """
-    tables = read_tables(spark, source, "policy_versions", "vehicle_coverages", "claim_ledger")
+    versions, lines, claims = read_tables(spark, source, "policy_versions", "vehicle_coverages", "claim_ledger")
     codes = read_codes(spark, source)
     months = [*trailing_months(as_of, TRAILING_MONTH_COUNT)[:-1], month_to_date(as_of)]
-    report = materialize(
-        premium_and_losses(*tables, codes, months).groupBy("period_start", *REPORT_GRAIN).agg(*totals(*_MEASURES))
-    )
+    counted = premium_behind_claims(versions, lines, claims, codes, span(months))
+    figures = premium_and_losses(counted, claims, codes, months)
+    report = materialize(figures.groupBy("period_start", *REPORT_GRAIN).agg(*totals(*_MEASURES)))
     shown = {"reporting_period": month_label("period_start"), "company": F.col("company_name")}
     labelled = with_labels(report, codes).withColumns(shown | run_stamp(run_at or run_time(as_of)))
     output_table(spark, target, PREMIUM_LOSS_TABLE).replace(conform(labelled, PREMIUM_LOSS_SCHEMA))
