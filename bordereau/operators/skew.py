@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from bordereau.functions.text import quoted
-from bordereau.operators.joins import join_null_safe
+from bordereau.operators.joins import join_null_safe, stack
 
 logger = logging.getLogger(__name__)
 
@@ -56,26 +56,26 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None =
 
     This runs a job, unless a known ``row_count`` rules hot keys out.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = _hot_key_rows(rows)
     if row_count is not None and row_count <= limit:
         return HotKeys()
-    sampled_limit = min(limit, _SAMPLED_ROWS_AT_LIMIT)
+    share = min(limit, _SAMPLED_ROWS_AT_LIMIT) / limit
+    counted = rows.select(*map(quoted, keys)).sample(share, seed=0).groupBy(*map(quoted, keys))
+    return hot_keys_by_size(counted.agg(F.expr("count(*) AS _sampled")), keys, f"_sampled / {share}D")
+
+
+def hot_keys_by_size(counted: DataFrame, keys: Sequence[str], size: str) -> HotKeys:
+    """The hot keys of a table with one row per key, whose number of rows is the SQL expression ``size``."""
+    limit = _hot_key_rows(counted)
     # The cast makes a key hash alike in a table that stores it in another type.
-    typed = [f"try_cast({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+    typed = [f"try_cast({quoted(key)} AS {counted.schema[key].dataType.simpleString()})" for key in keys]
     fingerprint = f"xxhash64({', '.join(typed)})"
-    heaviest = (
-        rows.select(*map(quoted, keys))
-        .sample(sampled_limit / limit, seed=0)
-        .groupBy(F.expr(fingerprint))
-        .count()
-        .where(f"count > {sampled_limit}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
+    sizes = counted.selectExpr(fingerprint, f"{size} AS size")
+    heaviest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).take(MAX_HOT_KEYS)
     if not heaviest:
         return HotKeys()
     logger.info("spreading %d hot values of %s", len(heaviest), ", ".join(keys))
-    slices = [math.ceil(_SLICES_AT_LIMIT * count / sampled_limit) for _, count in heaviest]
+    slices = [math.ceil(_SLICES_AT_LIMIT * size / limit) for _, size in heaviest]
     hashes = tuple(value for value, _ in heaviest)
     return HotKeys(fingerprint, hashes, min(max(slices), MAX_SLICES), min(sum(slices), MAX_SLICES))
 
@@ -98,13 +98,34 @@ def spread_join(
         raise ValueError(f"a {how} join would return the repeated parents")
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if hot:
-        # A retried task must salt its rows as before, which rules out random numbers and row counters. The
-        # values spread the rows of one input partition, and the partition spreads exact copies.
-        values = [quoted(field.name) for field in rows.schema if not isinstance(field.dataType, _NESTED_TYPES)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *values), hot.slices_of_heaviest)
-        last_salt = F.when(hot.matches(), hot.slices_of_heaviest - 1).otherwise(0)
-        rows = rows.withColumn("_salt", F.when(hot.matches(), salt).otherwise(0))
-        parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        rows, parents = _salted(rows, parents, hot, hot.slices_of_heaviest, "_salt")
         keys = [*keys, "_salt"]
     joined = join_null_safe(rows, parents, keys, how) if null_safe else rows.join(parents, list(keys), how)
     return joined.drop("_salt") if hot else joined
+
+
+def spread_product(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which both sides may repeat a key. Heat is judged by a key's pairs, which are cut in tiles."""
+    sides = stack(left.selectExpr(*keys, "1 AS _left"), right.selectExpr(*keys, "1 AS _right")).dropna(subset=keys)
+    counted = sides.groupBy(*keys).agg(F.expr("double(count(_left)) * count(_right) AS pairs"))
+    hot = hot_keys_by_size(counted, keys, "pairs")
+    if not hot:
+        return left.join(right, list(keys))
+    per_side = math.ceil(math.sqrt(hot.slices_of_heaviest))
+    left, right = _salted(left, right, hot, per_side, "_row")
+    right, left = _salted(right, left, hot, per_side, "_column")
+    return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
+def _salted(rows: DataFrame, others: DataFrame, hot: HotKeys, slices: int, name: str) -> tuple[DataFrame, DataFrame]:
+    """Deal the ``rows`` of hot keys into slices, and repeat the ``others`` for each slice."""
+    # A retried task must salt its rows as before, which rules out random numbers and row counters. The
+    # values spread the rows of one input partition, and the partition spreads exact copies.
+    values = [quoted(field.name) for field in rows.schema if not isinstance(field.dataType, _NESTED_TYPES)]
+    salt = F.when(hot.matches(), F.pmod(F.hash(F.spark_partition_id(), *values), slices)).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(hot.matches(), slices - 1).otherwise(0))
+    return rows.withColumn(name, salt), others.withColumn(name, F.explode(every_salt))
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

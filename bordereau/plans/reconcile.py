@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.concurrency import side_by_side
 from bordereau.defaults import RUN_AT
 from bordereau.operators.joins import stack
-from bordereau.operators.skew import find_hot_keys, spread_join
+from bordereau.operators.skew import HotKeys, hot_keys_by_size, spread_join
 from bordereau.reconciliation.ledgers import (
     LEDGER_TABLES,
     SETTLING_MINUTES,
@@ -49,10 +49,10 @@ def reconcile_policy_billing(
     written, billed = settled_sides(versions, transactions, codes, run_at, settling_minutes)
     numbers = materialize(term_numbers(terms, versions).drop("resolved_by"))
     variances = mark_reportable(policy_variances(written, billed, numbers), codes, exceptions)
-    differing = variances.where(F.col("reportable") & (F.abs("variance") >= min_variance)).drop("reportable")
-    mismatches, *row_counts = side_by_side(
-        spark, [partial(_mismatches, written, billed, numbers, differing), written.count, billed.count]
-    )
+    differs = F.col("reportable") & (F.abs("variance") >= min_variance)
+    summary = materialize_sized(_with_others_folded(variances, differs))
+    row_counts = summary.selectExpr("coalesce(sum(policy_rows), 0)", "coalesce(sum(billing_rows), 0)").first()
+    mismatches = _mismatches(written, billed, numbers, summary.where("policy_number IS NOT NULL"))
 
     target = target or scratch_folder(spark, "reconciliation")
     side_by_side(
@@ -75,25 +75,29 @@ def reconcile_policy_billing(
     )
 
 
-def _mismatches(written: DataFrame, billed: DataFrame, numbers: DataFrame, differing: DataFrame) -> DataFrame:
-    """The unmatched rows of the ``differing`` policies. Those are few, so most rows are never sorted."""
-    examined, hot_policies, hot_terms = side_by_side(
-        written.sparkSession,
-        [
-            partial(materialize_sized, differing),
-            partial(find_hot_keys, written, ["policy_number"]),
-            partial(find_hot_keys, billed, TERM_KEY),
-        ],
+def _with_others_folded(variances: DataFrame, differs: Column) -> DataFrame:
+    """The policies that differ, and one row without a number that holds the row counts of all others."""
+    counts = ("policy_rows", "billing_rows")
+    return variances.groupBy(F.when(differs, F.col("policy_number")).alias("policy_number")).agg(
+        *(F.sum(name).alias(name) for name in counts),
+        *(F.max(name).alias(name) for name in variances.drop("policy_number", "reportable", *counts).columns),
     )
+
+
+def _mismatches(written: DataFrame, billed: DataFrame, numbers: DataFrame, examined: DataFrame) -> DataFrame:
+    """The unmatched rows of the ``examined`` policies. Those are few, so most rows are never sorted."""
+    terms = numbers.join(examined, "policy_number")
+    hot_policies = hot_keys_by_size(examined, ["policy_number"], "policy_rows + billing_rows")
+    hot_terms = hot_keys_by_size(terms, TERM_KEY, "billing_rows") if hot_policies else HotKeys()
     tie_breakers = ("term_premium", "fees_and_taxes")
     compared = ("source", "effective_date", "transaction_date", "amount", *tie_breakers)
     entries = policy_entries(written).select("policy_number", *compared)
     postings = billing_postings(billed).select("policy_num", *compared)
     ledger = stack(
         spread_join(entries, examined, ["policy_number"], hot=hot_policies),
-        spread_join(postings, numbers.join(examined, "policy_number"), TERM_KEY, hot=hot_terms).drop("policy_num"),
+        spread_join(postings, terms, TERM_KEY, hot=hot_terms).drop("policy_num"),
     )
-    return materialize(unmatched_rows(materialize_sized(ledger), tie_breakers))
+    return materialize(unmatched_rows(materialize_sized(ledger), tie_breakers, hot_policies))
 
 
 def _stored_rows(mismatches: DataFrame, side: str, row_count: int) -> DataFrame:

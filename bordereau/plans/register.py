@@ -14,22 +14,23 @@ from bordereau.functions.policy_numbers import product_prefix, serial_part
 from bordereau.operators.joins import stack
 from bordereau.operators.periods import Period, span, trailing_months
 from bordereau.operators.schema import conform
-from bordereau.operators.skew import spread_join
-from bordereau.sources.store import output_table
+from bordereau.operators.skew import spread_product
+from bordereau.sources.scratch import materialize
+from bordereau.sources.store import StoredTable, output_table
 from bordereau.sources.tables import read_tables
 
 REGISTER_TABLE = "transaction_register"
 POLICY_PAGE = "Issued Policies Transaction Register"
 FEE_PAGE = "Billing Fees Transaction Register"
 
-_AMOUNTS = ("inforce_prem", "written_prem", "inforce_fees", "written_fees")
+AMOUNTS = ("inforce_prem", "written_prem", "inforce_fees", "written_fees")
 _DETAILS = """
     startdate date, enddate date, policytype string, policynumber string,
     transaction_eff_date string, transaction_type string, effective_type string
 """
 REGISTER_SCHEMA = f"""
     ReportPageName string, rundate string, runtime string, {_DETAILS},
-    {", ".join(f"{name} double" for name in _AMOUNTS)}, taxes double, misc double
+    {", ".join(f"{name} double" for name in AMOUNTS)}, taxes double, misc double
 """
 
 # Policy statuses under which a voided transaction is still listed, with the type it must have.
@@ -51,7 +52,7 @@ _TIMING = "CASE WHEN effective < enddate THEN 'Current' WHEN effective >= enddat
 
 def register_rows(versions: DataFrame, entries: DataFrame, links: DataFrame, within: Period) -> DataFrame:
     """The register for a period, with exact amounts. A fee is listed once per live policy of its account."""
-    fees = spread_join(
+    fees = spread_product(
         paid_fees(entries, within).selectExpr("* EXCEPT (fee)", "fee.register_label"),
         links.where(LIVE_LINK).select("account_number", "policy_num"),
         ["account_number"],
@@ -66,8 +67,16 @@ def register_rows(versions: DataFrame, entries: DataFrame, links: DataFrame, wit
         "amount AS inforce_fees",
         "amount AS written_fees",
     )
+    with_fees = versions.where("array_size(fees) > 0").withColumns(
+        {"term_fees": array_total("fees.annual_amount"), "charged_fees": array_total("fees.amount")}
+    )
+    return with_register_columns(stack(listed_transactions(with_fees, within), fees))
+
+
+def with_register_columns(entries: DataFrame) -> DataFrame:
+    """Add the month, the parts of the number and the printed date and timing of each entry."""
     return (
-        stack(_policy_transactions(versions, within), fees)
+        entries.withColumns({name: F.col(name).cast(MONEY) for name in AMOUNTS})
         .withColumn("startdate", month_of("booked"))
         .withColumn("enddate", F.add_months("startdate", 1))
         .withColumns(
@@ -81,16 +90,18 @@ def register_rows(versions: DataFrame, entries: DataFrame, links: DataFrame, wit
     )
 
 
-def _policy_transactions(versions: DataFrame, within: Period) -> DataFrame:
-    """Versions with fees. A cancellation takes its term amounts out of force, and a voided row moves nothing."""
+def listed_transactions(versions: DataFrame, within: Period) -> DataFrame:
+    """The entries for versions that come with their summed ``term_fees`` and ``charged_fees``.
+
+    A cancellation takes its term amounts out of force, and a voided row moves nothing.
+    """
     listed_void = " OR ".join(
         f"policy_status = '{status}'" + (f" AND txn_type = '{txn_type}'" if txn_type else "")
         for status, txn_type in LISTED_WHEN_VOIDED.items()
     )
     return (
         versions.where(within.holds("txn_date"))
-        .where(f"array_size(fees) > 0 AND ({COMMITTED} OR txn_status = 'Voided' AND ({listed_void}))")
-        .withColumns({"term_fees": array_total("fees.annual_amount"), "charged_fees": array_total("fees.amount")})
+        .where(f"{COMMITTED} OR txn_status = 'Voided' AND ({listed_void})")
         .selectExpr(
             "*",
             "txn_status = 'Voided' AS is_voided",
@@ -99,6 +110,7 @@ def _policy_transactions(versions: DataFrame, within: Period) -> DataFrame:
         )
         .selectExpr(
             f"'{POLICY_PAGE}' AS ReportPageName",
+            "policy_ref",
             "policy_number",
             "to_date(txn_date) AS booked",
             "txn_effective_date AS effective",
@@ -111,6 +123,14 @@ def _policy_transactions(versions: DataFrame, within: Period) -> DataFrame:
     )
 
 
+def store_register(rows: DataFrame, table: StoredTable, run_at: datetime) -> DataFrame:
+    """Replace a register table, whose amounts are doubles, and return the rows with their exact amounts."""
+    exact = materialize(rows)
+    stamped = exact.withColumns(run_stamp(run_at) | {"taxes": F.lit(0), "misc": F.lit(0)})
+    table.replace(conform(stamped, REGISTER_SCHEMA))
+    return exact
+
+
 def transaction_register(
     spark: SparkSession,
     source: str,
@@ -122,7 +142,5 @@ def transaction_register(
     """Replace the stored register of policy transactions and paid fees for the ``months`` through ``as_of``."""
     tables = read_tables(spark, source, "policy_versions", "billing_entries", "billing_accounts")
     rows = register_rows(*tables, span(trailing_months(as_of, months)))
-    constants = run_stamp(run_at or run_time(as_of)) | {"taxes": F.lit(0), "misc": F.lit(0)}
-    table = output_table(spark, target, REGISTER_TABLE)
-    table.replace(conform(rows.withColumns(constants), REGISTER_SCHEMA))
-    return conform(table.read(), f"{_DETAILS}, {', '.join(f'{name} {MONEY}' for name in _AMOUNTS)}")
+    exact = store_register(rows, output_table(spark, target, REGISTER_TABLE), run_at or run_time(as_of))
+    return conform(exact, f"{_DETAILS}, {', '.join(f'{name} {MONEY}' for name in AMOUNTS)}")

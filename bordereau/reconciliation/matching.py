@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bordereau.functions.money import total
 from bordereau.operators.ordering import ROW_COUNT, Fold, sequence_rows
-from bordereau.operators.skew import find_hot_keys, spread_join
+from bordereau.operators.skew import HotKeys, find_hot_keys, spread_join
 from bordereau.reconciliation.ledgers import FROM_BILLING, FROM_POLICY, TERM_KEY, term_amounts
 from bordereau.sources.tables import read_table, read_tables
 
@@ -17,16 +17,16 @@ _CATEGORY = """
 """
 
 
-def unmatched_rows(ledger: DataFrame, tie_breakers: tuple[str, ...] = ()) -> DataFrame:
+def unmatched_rows(ledger: DataFrame, tie_breakers: tuple[str, ...] = (), hot: HotKeys | None = None) -> DataFrame:
     """The rows without a partner, with their ``occurrence``, three flags and a ``category``.
 
     ``ledger`` has ``source`` (Policy or Billing), ``policy_number``, ``amount``, ``transaction_date`` and
     ``effective_date``, and is read several times. Dates only order the copies; null amounts never match.
 
     A reversal is an amount left over with both signs, a zero reversal a zero in a policy that has one, and
-    a duplicate repeats both dates of an earlier unmatched copy.
+    a duplicate repeats both dates of an earlier unmatched copy. ``hot`` saves the search for hot policies.
     """
-    hot = find_hot_keys(ledger, ["policy_number"])
+    hot = find_hot_keys(ledger, ["policy_number"]) if hot is None else hot
     order = [F.asc_nulls_last(name) for name in ("transaction_date", "effective_date", *tie_breakers)]
     candidates = spread_join(ledger, _open_amounts(ledger), ["policy_number", "amount"], hot=hot, null_safe=True)
     copies = sequence_rows(

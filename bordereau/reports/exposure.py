@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bordereau.defaults import AS_OF
+from bordereau.defaults import AS_OF, QUARTER_END
 from bordereau.functions.money import MONEY, totals
 from bordereau.functions.policy_fields import COMMITTED
 from bordereau.functions.policy_numbers import policy_state
@@ -17,10 +17,13 @@ from bordereau.operators.skew import spread_join
 from bordereau.policies.current import ISSUED_NUMBER_LENGTH, OWNER_POLICY, active_numbers
 from bordereau.policies.history import EFFECT_ORDER, dated_versions
 from bordereau.sources.catalog import publish_view
-from bordereau.sources.tables import read_codes, read_tables
+from bordereau.sources.scratch import materialize_sized
+from bordereau.sources.tables import read_codes, read_named_table, read_tables
 
 UNIT = ["policy_ref", "unit_id"]
 PHYSICAL_DAMAGE = "description IN ('COMP', 'COLL')"
+COVERED_VEHICLE = "status = 'Valid' AND is_deleted = '0' AND otc_deductible != 'NoCov'"
+ISSUED_NUMBER = f"length(rtrim(policy_number)) >= {ISSUED_NUMBER_LENGTH}"
 
 _TABLES = ("policy_versions", "policy_current", "vehicles", "vehicle_coverages")
 _VERSION_COLUMNS = ("policy_number", "policy_ref", "policy_status", "txn_type", "txn_effective_date", "agent_code")
@@ -33,43 +36,46 @@ def damage_lines(lines: DataFrame) -> DataFrame:
     return lines.where(f"{PHYSICAL_DAMAGE} AND unit_id IS NOT NULL").select(*UNIT, "description", "premium").distinct()
 
 
-def exposed_vehicles(
-    candidates: DataFrame, numbers: DataFrame, vehicles: DataFrame, damage: DataFrame, as_of: date
+def exposed_lines(
+    candidates: DataFrame, numbers: DataFrame, covered: DataFrame, damage: DataFrame, as_of: date
 ) -> DataFrame:
-    """For the distinct policy ``numbers``, the covered vehicles of the latest candidate version, with its columns.
+    """For the distinct policy ``numbers``: the latest candidate version, its vehicles and their ``damage`` rows.
 
-    Only a version that has a covered vehicle with a ``damage`` line competes, so an older one can win.
+    Only a version that has a ``covered`` vehicle with such a row competes, so an older one can win. Vehicles and
+    lines are joined once, and that join serves both the choice and the result.
     """
-    covered = vehicles.where("status = 'Valid' AND is_deleted = '0' AND otc_deductible != 'NoCov'")
-    with_damage = damage.select(*UNIT).distinct().join(covered.select(*UNIT).distinct(), UNIT)
     competing = (
-        candidates.where(f"length(rtrim(policy_number)) >= {ISSUED_NUMBER_LENGTH}")
+        candidates.where(f"{ISSUED_NUMBER} AND txn_effective_date <= DATE'{as_of}'")
         .where(f"{COMMITTED} OR txn_status = 'Voided' AND txn_type IN ('Cancellation', 'Reinstate')")
-        .where(f"txn_effective_date <= DATE'{as_of}'")
         .select(*_VERSION_COLUMNS)
-        .join(with_damage.select("policy_ref").distinct(), "policy_ref")
     )
-    chosen = latest(competing, ["policy_number"], ["txn_effective_date", "policy_ref"]).join(numbers, "policy_number")
-    return spread_join(covered, chosen, ["policy_ref"]).withColumns({name: _deductible(name) for name in _DEDUCTIBLES})
+    units = materialize_sized(covered.join(damage, UNIT))
+    with_units = competing.join(units.select("policy_ref").distinct(), "policy_ref")
+    chosen = latest(with_units, ["policy_number"], ["txn_effective_date", "policy_ref"]).join(numbers, "policy_number")
+    return spread_join(units, chosen, ["policy_ref"])
+
+
+def covered_vehicles(vehicles: DataFrame) -> DataFrame:
+    """The vehicles with physical-damage cover, with their deductibles as amounts."""
+    return vehicles.where(COVERED_VEHICLE).withColumns({name: _deductible(name) for name in _DEDUCTIBLES})
 
 
 def _deductible(name: str) -> Column:
     return F.when(F.col(name) == "NoCov", 0).when(is_digits(name), F.col(name).try_cast(MONEY))
 
 
-def per_vehicle(exposed: DataFrame, damage: DataFrame) -> DataFrame:
-    """``exposed_vehicles`` with one combined premium and label each, and their greatest deductibles."""
+def per_vehicle(
+    candidates: DataFrame, numbers: DataFrame, vehicles: DataFrame, lines: DataFrame, as_of: date
+) -> DataFrame:
+    """``exposed_lines`` with one combined premium and label per vehicle, and its greatest deductibles."""
     label = """CASE WHEN every(description = 'COMP') THEN 'COMP'
                     WHEN every(description = 'COLL') THEN 'COLL'
                     ELSE 'COMP+COLL' END AS description"""
-    combined = damage.groupBy(*UNIT).agg(F.expr(label), F.expr(f"CAST(sum(premium) AS {MONEY}) AS premium"))
-    vehicle = ("policy_number", *UNIT, "model_year", *_GARAGE, "agent_code")
-    return (
-        exposed.groupBy(*vehicle)
-        .agg(*(F.max(name).alias(name) for name in _DEDUCTIBLES))
-        .join(combined, UNIT)
-        .select(*vehicle, "description", "premium", *_DEDUCTIBLES)
-    )
+    combined = damage_lines(lines).groupBy(*UNIT).agg(F.expr(label), F.expr(f"CAST(sum(premium) AS {MONEY}) premium"))
+    vehicle = (*UNIT, "model_year", *_GARAGE)
+    covered = covered_vehicles(vehicles).groupBy(*vehicle).agg(*(F.max(name).alias(name) for name in _DEDUCTIBLES))
+    exposed = exposed_lines(candidates, numbers, covered, combined, as_of)
+    return exposed.select("policy_number", *vehicle, "agent_code", "description", "premium", *_DEDUCTIBLES)
 
 
 def cat_exposure_detail(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -78,14 +84,14 @@ def cat_exposure_detail(spark: SparkSession, source: str, as_of: date = AS_OF) -
     codes, damage = read_codes(spark, source), damage_lines(lines.where("premium != 0"))
     running = where_unlisted(versions, codes, "ENDED_STATUS", "policy_status")
     vehicle = (*_DEDUCTIBLES, "model_year", "symbol_coll", "symbol_otc", "street_number", "street_name", *_GARAGE)
-    report = (
-        exposed_vehicles(running, active_numbers(current, codes, owners_only=True), vehicles, damage, as_of)
+    covered = (
+        covered_vehicles(vehicles)
         .withColumns({"street_number": first_word("street"), "street_name": after_first_word("street")})
-        .select(*_VERSION_COLUMNS, "unit_id", *vehicle)
+        .select(*UNIT, *vehicle)
         .distinct()
-        .join(damage, UNIT)
-        .select(*_VERSION_COLUMNS, "unit_id", "description", "premium", *vehicle)
     )
+    exposed = exposed_lines(running, active_numbers(current, codes, owners_only=True), covered, damage, as_of)
+    report = exposed.select(*_VERSION_COLUMNS, "unit_id", "description", "premium", *vehicle)
     return publish_view(report, "cat_exposure_detail")
 
 
@@ -93,31 +99,35 @@ def cat_exposure_by_vehicle(spark: SparkSession, source: str, as_of: date = AS_O
     """Publish the exposure of active owner policies per vehicle, with both premiums combined."""
     versions, current, vehicles, lines = read_tables(spark, source, *_TABLES)
     active = active_numbers(current, read_codes(spark, source), owners_only=True)
-    damage = damage_lines(lines.where("premium != 0"))
-    exposed = exposed_vehicles(versions, active, vehicles, damage, as_of)
-    return publish_view(per_vehicle(exposed, damage), "cat_exposure_by_vehicle")
+    report = per_vehicle(versions, active, vehicles, lines.where("premium != 0"), as_of)
+    return publish_view(report, "cat_exposure_by_vehicle")
 
 
 def cat_exposure_ended(
     spark: SparkSession,
     source: str,
     as_of: date = AS_OF,
-    cutoff: date = date(2025, 3, 31),
+    cutoff: date = QUARTER_END,
     policy_numbers: Sequence[str] | None = None,
+    policy_table: str | None = None,
 ) -> DataFrame:
     """Publish the per-vehicle exposure of owner policies bound by ``cutoff`` and cancelled or expired after it.
 
-    ``policy_numbers`` narrows the report to those policies.
+    A few ``policy_numbers`` narrow the report to those policies. So does a ``policy_table`` of any length: the path
+    or ``catalog:<name>`` of a table with the column ``policy_number``.
     """
     versions, current, vehicles, lines = read_tables(spark, source, *_TABLES)
     ended = current.where(
         f"policy_status IN ('Policy Cancelled', 'Expired') AND txn_date > DATE'{cutoff}' AND {OWNER_POLICY}"
     )
+    numbers = ended.select("policy_number").distinct()
     if policy_numbers is not None:
-        ended = ended.where(F.col("policy_number").isin(list(policy_numbers)))
-    bound, damage = versions.where(f"bind_date <= DATE'{cutoff}'"), damage_lines(lines)
-    exposed = exposed_vehicles(bound, ended.select("policy_number").distinct(), vehicles, damage, as_of)
-    return publish_view(per_vehicle(exposed, damage), "cat_exposure_ended")
+        numbers = numbers.where(F.col("policy_number").isin(list(policy_numbers)))
+    if policy_table:
+        listed = read_named_table(spark, policy_table).select("policy_number").distinct()
+        numbers = numbers.join(listed, "policy_number")
+    report = per_vehicle(versions.where(f"bind_date <= DATE'{cutoff}'"), numbers, vehicles, lines, as_of)
+    return publish_view(report, "cat_exposure_ended")
 
 
 def top_exposure_postal_codes(spark: SparkSession, source: str, as_of: date = AS_OF, top: int = 10) -> DataFrame:
