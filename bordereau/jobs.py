@@ -7,11 +7,30 @@ from pyspark.sql import DataFrame
 from bordereau.accounting import earning, fees, in_force, losses, tie_out, vocabulary, written
 from bordereau.analytics import cancellation_risk, claims, portfolio
 from bordereau.ingest import extracts, fee_table, home_premium, load_log, policy_load, purge, quarantine, submissions
-from bordereau.plans import agency_production, close, experience, premium_loss, reconcile, register
-from bordereau.policies import current, history, records
+from bordereau.plans import (
+    agency_production,
+    close,
+    experience,
+    home_register,
+    premium_loss,
+    reconcile,
+    register,
+    restatements,
+)
+from bordereau.policies import current, directory, history, records
 from bordereau.quality import audits, documents, profile
 from bordereau.reconciliation import ledgers, matching, variance
-from bordereau.reports import agencies, billing, cancellations, exposure, transactions, trucking
+from bordereau.reports import (
+    agencies,
+    billing,
+    cancellations,
+    exposure,
+    exposure_movement,
+    home_exposure,
+    loss_run,
+    transactions,
+    trucking,
+)
 from bordereau.streaming import live_tables
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -46,6 +65,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         history.out_of_sequence_survivors,
         history.coverage_lapse_gaps,
         history.policy_lineage,
+        directory.policy_term_directory,
         records.rebuild_nested_records,
         earning.earned_premium,
         earning.unearned_premium,
@@ -72,6 +92,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         premium_loss.premium_loss_report,
         reconcile.reconcile_policy_billing,
         register.transaction_register,
+        home_register.home_transaction_register,
+        restatements.report_restatements,
         agencies.active_policies_by_agency,
         billing.commission_transactions,
         billing.zero_balance_accounts,
@@ -83,6 +105,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         exposure.cat_exposure_by_vehicle,
         exposure.cat_exposure_ended,
         exposure.top_exposure_postal_codes,
+        exposure_movement.cat_exposure_movement,
+        home_exposure.home_property_exposure,
+        loss_run.claim_loss_run,
         transactions.daily_transactions,
         transactions.pending_signatures,
         transactions.status_timeline,

@@ -1,9 +1,9 @@
 """Joins on shared column names."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.functions.text import quoted
@@ -26,3 +26,10 @@ def flagged_keys(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def union_of_keys(sources: Mapping[str, DataFrame], keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """The set union of the sources' keys, with any ``aggregates`` and a flag, under its name, for each source."""
+    tagged = stack(*(rows.withColumn("_source", F.lit(number)) for number, rows in enumerate(sources.values())))
+    flags = {name: F.bool_or(F.col("_source") == number) for number, name in enumerate(sources)}
+    return tagged.groupBy(*keys).agg(*(value.alias(name) for name, value in (aggregates | flags).items()))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bordereau.functions.text import quoted
-from bordereau.operators.joins import join_null_safe
+from bordereau.operators.joins import join_null_safe, stack
 from bordereau.operators.skew import HotKeys, find_hot_keys
 from bordereau.sources.scratch import materialize
 
@@ -71,6 +71,23 @@ def sequence_rows(
     return ordinary.unionByName(_in_slices(rows.where(hot.matches()), keys, order, wanted, hot.slices_of_all))
 
 
+def join_as_of(
+    rows: DataFrame, at: str, states: DataFrame, since: str, keys: Sequence[str], tie_breakers: Sequence[str]
+) -> DataFrame:
+    """Add to each row the last of its key's ``states`` whose ``since`` is not after the row's ``at``, or nulls.
+
+    Rows and states are sorted into one sequence per key, so no row is compared with every state of its key.
+    Null keys and times match nothing.
+    """
+    details = F.struct(*states.drop(*keys).columns).alias("_own")
+    merged = stack(
+        rows.selectExpr("*", f"{at} AS _time", "true AS _asks"),
+        states.dropna(subset=[*keys, since]).select(*keys, F.col(since).alias("_time"), details),
+    )
+    order = ["_time", "_asks", *(f"_own.{name}" for name in tie_breakers)]
+    return sequence_rows(merged, keys, order, behind=["_own"]).where("_asks").select(*rows.columns, "previous__own.*")
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The ``median`` of the non-null values of each key, the mean of the middle two for an even count.
 
