@@ -38,7 +38,7 @@ def shielded(docs: DataFrame) -> DataFrame:
 
 def single_spaced(text: Column) -> Column:
     """Each run of ASCII white space as one space. The pattern passes over runs that are that already."""
-    return F.regexp_replace(text, r"[\x09-\x0D\x20]{2,}|[\x09-\x0D]", " ")
+    return F.regexp_replace(text, r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]+|(?<!\x20))", " ")
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
