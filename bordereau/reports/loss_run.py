@@ -9,7 +9,6 @@ from bordereau.accounting.losses import LOSS_MEASURES, RECOVERIES, of_valid_comp
 from bordereau.defaults import AS_OF
 from bordereau.functions.money import total
 from bordereau.functions.policy_fields import ANY_CANCELLATION
-from bordereau.operators.codes import decode
 from bordereau.operators.joins import flagged_keys
 from bordereau.operators.ordering import join_as_of
 from bordereau.operators.skew import spread_join

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from bordereau.sources.paths import SharedPath
-from bordereau.sources.scratch import staging_folder
 
 # Takes one stream per table, and returns the queries to run on them.
 Pipeline = Callable[..., Sequence[DataStreamWriter]]

@@ -1,6 +1,7 @@
 """Cases worked out by hand. The base policy runs 181 days with one coverage of 362.00, so 2.00 a day."""
 
 from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -121,3 +122,43 @@ def test_one_digit_statistical_codes_can_give_way_to_the_claim_code(spark):
     listed = frame(spark, "code_lists", codes("COVERAGE", {"SPE": "7"}, "maps_to"))
     assert rows_of(with_claim_codes(claims, listed, "inner"), "coverage") == [("7",)]
     assert rows_of(with_claim_codes(claims, listed, "inner", digit_codes_stay=False), "coverage") == [("SPE",)]
+
+
+# When a version took effect, was booked and ended, and the days that it earns in February 2025.
+EARNED_DAYS = {
+    "booked ahead, covers the month": ("01-01", "01-01", "07-01", 28),
+    "booked ahead, starts within it": ("02-19", "01-01", "07-01", 10),
+    "booked ahead, ends within it": ("01-01", "01-01", "02-08", 7),
+    "booked ahead, lies within it": ("02-10", "02-10", "02-13", 3),
+    "booked ahead, ended before it": ("01-01", "01-01", "01-20", 0),
+    "booked ahead, starts after it": ("03-05", "01-01", "07-01", 0),
+    "over when booked in the month": ("01-01", "02-01", "01-21", 20),
+    "over when booked before the month": ("01-01", "01-31", "01-21", 0),
+    "backdated, ends on the first day": ("01-01", "01-10", "02-01", 31),
+    "backdated, ends within the month": ("01-01", "01-10", "02-11", 41),
+    "backdated, ends with the month": ("01-01", "02-10", "03-01", 59),
+    "backdated, runs past the month": ("01-11", "02-10", "07-01", 49),
+    "backdated, ended before the month": ("01-01", "01-10", "01-21", 59),
+}
+
+
+def test_every_way_to_count_earned_days(spark):
+    versions, lines = [], []
+    for name, (start, booked, end, _) in EARNED_DAYS.items():
+        first = BASE | {"policy_number": name, "txn_effective_date": f"2025-{start}", "txn_date": f"2025-{booked}"}
+        versions += [first | {"policy_ref": name}, first | {"policy_ref": "next", "txn_effective_date": f"2025-{end}"}]
+        lines.append({"policy_ref": name, "name": name, "annual_premium": 181})
+    tables = frame(spark, "policy_versions", versions), frame(spark, "vehicle_coverages", lines)
+    earned = dict(rows_of(earned_by_period(*tables, [FEBRUARY]), "coverage", "earned_prem"))
+    assert earned == {name: days for name, (*_, days) in EARNED_DAYS.items()}
+
+
+@pytest.mark.parametrize("premium", ["9999999999999.99", "-9999999999999999.99"])
+def test_the_largest_premiums_earn_exactly(spark, premium):
+    versions = frame(spark, "policy_versions", [BASE | {"policy_ref": "v", "policy_number": "AA"}])
+    lines = frame(spark, "vehicle_coverages", [{"policy_ref": "v", "annual_premium": premium}])
+    rate = (Decimal(premium) / 181).quantize(Decimal("0.000001"), ROUND_HALF_UP)
+    earned, unearned = ((days * rate).quantize(Decimal("0.01"), ROUND_HALF_UP) for days in (28, 122))
+    assert earned_by_period(versions, lines, [FEBRUARY]).first().earned_prem == earned
+    assert unearned_at(versions, lines, [FEBRUARY.period_end]).first().unearned_prem == unearned
+    assert earned_by_day(versions, lines, FEBRUARY).first().earned_prem == rate

@@ -17,6 +17,9 @@ def test_every_definition_belongs_to_a_job():
 def test_report_dates_default_to_the_present():
     assert parse("experience_report in").as_of == date(2026, 2, 28)
     assert parse("month_end_close in").run_at == datetime(2026, 3, 1, 2)
+    assert parse("refresh_report_periods in").first_run == date(2026, 2, 28)
+    assert parse("report_restatements in").reported_on == date(2026, 1, 10)
+    assert parse("cat_exposure_movement in").opening_date == date(2025, 12, 31)
 
 
 def test_options_are_typed_like_the_parameters():

@@ -57,7 +57,8 @@ def test_only_malformed_bodies_are_quarantined_even_if_they_mimic_an_envelope(sp
 
 
 def test_schema_drift_counts_values_and_deliveries_of_every_type(spark, book):
-    source = landed(book, '{"id":1,"a":[{"b":"1"},{"b":"x"},[],null],"c":{}}', '{"id":"2","a":[{"b":true}],"a[].b":false}')
+    bodies = '{"id":1,"a":[{"b":"1"},{"b":"x"},[],null],"c":{}}', '{"id":"2","a":[{"b":true}],"a[].b":false}'
+    source = landed(book, *bodies)
     drift = JOBS["document_schema_drift"](spark, source).selectExpr("*", "day(first_seen)", "day(last_seen)")
     assert rows_of(drift.drop("first_seen", "last_seen")) == [
         ("a", "array", 2, 2, 1, 2),

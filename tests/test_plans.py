@@ -1,11 +1,15 @@
 """The stored finance reports and the month-end close."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
+from bordereau.ingest.policy_load import ingest_policy_documents
 from bordereau.operators.periods import ADHOC
 from bordereau.plans import close, register
+from bordereau.plans.agency_production import refresh_report_periods
 from bordereau.plans.close import month_end_close
 from bordereau.plans.experience import (
     CONTROL_MEASURES,
@@ -13,9 +17,13 @@ from bordereau.plans.experience import (
     experience_control_totals,
     experience_report,
 )
-from bordereau.plans.register import transaction_register
+from bordereau.plans.home_register import home_transaction_register
+from bordereau.plans.register import REGISTER_SCHEMA, transaction_register
+from bordereau.plans.restatements import report_restatements
+from bordereau.sources.catalog import name_stored_tables
 from bordereau.sources.store import StoredTable
 from tests.support import rows_of
+from tests.worked import documents, finance
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +113,37 @@ def test_failed_register_run_leaves_the_previous_table(spark, source, target, mo
     with pytest.raises(Exception, match="stop"):
         transaction_register(spark, source, target=target)
     assert rows_of(StoredTable(spark, f"{target}/transaction_register").read(), "startdate") == before
+
+
+def test_register_returns_amounts_that_a_double_cannot_hold(spark, book):
+    source = book(policy_versions=[finance.VERSIONS[1] | {"annual_premium": "1234567890123456.78"}])
+    assert transaction_register(spark, source).first().inforce_prem == Decimal("1234567890123456.78")
+
+
+def test_a_pause_between_refreshes_leaves_no_month_out(spark, book, target):
+    days = ("2025-06-20", "2025-08-20", "2025-11-20")
+    versions = [{"txn_status": "Committed", "txn_date": day, "last_updated_on": day} for day in days]
+    report = refresh_report_periods(spark, book(policy_versions=versions), as_of=date(2025, 12, 1), target=target)
+    assert rows_of(report, "period_start") == [("2025-06-01",), ("2025-08-01",), ("2025-11-01",)]
+
+
+def test_landed_documents_reach_the_home_register_through_named_tables(spark, book, target):
+    ingest_policy_documents(spark, book(**documents.HISTORY), target=f"{target}/tables", load_cuts=())
+    register_rows = home_transaction_register(spark, "no input is read", f"{target}/tables", target=target)
+    assert rows_of(register_rows) == documents.CASES["home_transaction_register"].rows
+    assert rows_of(spark.sql("SELECT Code FROM home_versions_FeesAndTaxes")) == [("B",), ("FASTFEE",)]
+
+    assert name_stored_tables(spark, target) == ["home_transaction_register"]
+    stored = spark.sql("SELECT * FROM home_transaction_register")
+    assert stored.schema == StructType.fromDDL(REGISTER_SCHEMA)
+    assert rows_of(stored, "policytype", "policynumber", "transaction_eff_date") == [("AVHO", "2", "02/10/2025")]
+    with pytest.raises(FileNotFoundError):
+        home_transaction_register(spark, "no input is read", f"{target}/elsewhere", target=target)
+    assert stored.count() == 1
+
+
+def test_a_stored_edition_stays_as_it_was_reported(spark, book, target):
+    report_restatements(spark, book(**finance.STORED_LATE), as_of=date(2025, 6, 10), target=target)
+    compared = report_restatements(spark, book(), target=target)
+    assert rows_of(compared) == [("2025-01-01", "AV", "UMB", 365, 0, -365, "restated")]
+    assert rows_of(spark.sql("SELECT netwritten FROM written_premium_20250610")) == [(365,)]

@@ -13,7 +13,7 @@ from bordereau.operators.periods import trailing_months
 from bordereau.sources import tables
 from bordereau.sources.tables import read_tables
 
-LAZY_PACKAGES = ("accounting", "policies", "reconciliation", "reports")
+LAZY_PACKAGES = ("accounting", "policies", "quality", "reconciliation", "reports")
 ROW_LEVEL_JOBS = (
     "align_drifted_types",
     "cancelled_policy_extract",
@@ -84,3 +84,42 @@ def test_code_lists_are_broadcast_only_while_small(session, source, monkeypatch)
     assert "Broadcast" in plan_of(JOBS["pending_cancellation_calls"](session, source))
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 100)
     assert "Broadcast" not in plan_of(JOBS["pending_cancellation_calls"](session, source))
+
+
+@pytest.fixture
+def whole_plan(session, source, monkeypatch):
+    """The plans of all that a job computes on the way, and of its result."""
+    plans, frame = [], type(session.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    return lambda job: plan_of(JOBS[job](session, source)) + "".join(plans)
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        ("cat_exposure_detail", {"vehicles": 1, "vehicle_coverages": 1}),
+        ("cat_exposure_by_vehicle", {"vehicles": 1, "vehicle_coverages": 1}),
+        ("cat_exposure_ended", {"vehicles": 1, "vehicle_coverages": 1}),
+        ("cat_exposure_movement", {"vehicles": 1, "vehicle_coverages": 1}),
+        ("claim_loss_run", {"claim_ledger": 1, "vehicle_coverages": 1}),
+        ("reconcile_policy_billing", {"policy_versions": 3, "billing_transactions": 2}),
+    ],
+)
+def test_large_tables_are_scanned_no_more_often_than_needed(whole_plan, job, scans):
+    plan = whole_plan(job)
+    assert {name: plan.count(f"/{name}.parquet") for name in scans} == scans
+
+
+def test_experience_report_scans_and_shuffles_the_lines_once(whole_plan):
+    steps = whole_plan("experience_report").splitlines()
+    (scan,) = (number for number, step in enumerate(steps) if "vehicle_coverages.parquet" in step)
+    root = max(number for number in range(scan) if "Physical Plan" in steps[number])
+    assert sum("Exchange" in step for step in steps[root:scan]) == 1
+
+
+@pytest.mark.parametrize("job", ["document_schema_drift", "find_text_in_documents"])
+def test_documents_are_walked_in_one_pass_without_python_or_joins(whole_plan, job):
+    plan = whole_plan(job)
+    assert plan.count("policy_documents.parquet") == 1 and not re.search("Python|InArrow|Join", plan)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from bordereau.operators.ancestry import find_roots
 from bordereau.operators.joins import join_null_safe
-from bordereau.operators.ordering import ROW_COUNT, Fold, exact_median, latest, sequence_rows
-from bordereau.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, spread_join
+from bordereau.operators.ordering import ROW_COUNT, Fold, exact_median, join_as_of, latest, sequence_rows
+from bordereau.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, spread_join, spread_product
 from bordereau.sources.scratch import materialize
 from tests.support import rows_of
 
@@ -122,3 +122,23 @@ def test_roots_of_long_chains_wide_trees_and_circles(session):
 
     roots = find_roots(session.createDataFrame(list(parents.items()), "node int, parent int").coalesce(2))
     assert rows_of(roots, "node", "root.node", "depth") == [(node, *climb(node)) for node in sorted(parents)]
+
+
+@pytest.mark.parametrize(("fees", "links"), [(100, 100), (2, 5000), (5000, 2)])
+def test_a_key_with_many_pairs_is_split_although_one_side_is_small(session, fees, links):
+    left = materialize(session.range(fees + 1).selectExpr("sign(id) AS key", "id AS fee"))
+    right = materialize(session.range(links + 1).selectExpr("sign(id) AS key", "id AS link"))
+    pairs = materialize(spread_product(left, right, ["key"]))
+    sizes = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == pairs.distinct().count() == fees * links + 1
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_as_of_join_finds_the_last_state_also_under_a_hot_key(skewed):
+    states = skewed.where("id % 7 = 0").selectExpr("key", "id DIV 100 * 100 + 50 AS since", "id AS state")
+    known = rows_of(states.dropna())
+    expected = [
+        (at, max((state for other, since, state in known if other == key and since <= at), default=None))
+        for at, key in rows_of(skewed, "id", "key")
+    ]
+    assert rows_of(join_as_of(skewed, "id", states, "since", ["key"], ["state"]), "id", "state") == expected

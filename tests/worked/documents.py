@@ -88,9 +88,10 @@ HOMES = {"code_lists": listed("INACTIVE_STATUS", "Expired")} | policies(
     ("2025-01-06", HOME | {"id": 4, "Risks": {"Properties": PROPERTIES}, "PolicyStatus": "Expired"}),
     container="policy",
 )
+THRICE_A = [{"field": "a"}] * 3
 SUBMISSIONS = {
     "submission_documents": landed(
-        ("2024-12-01", {"id": 1, "status": "new", "page_count": 3, "total_green_fields_detailed": [{"field": "a"}] * 3}),
+        ("2024-12-01", {"id": 1, "status": "new", "page_count": 3, "total_green_fields_detailed": THRICE_A}),
         ("2024-12-02", {"id": 2, "status": "NaN", "processing_seconds": 1.5, "manual_added_fields": ["b", "b"]}),
         (
             "2025-01-01",
@@ -165,7 +166,10 @@ CASES = {
     # Booked on the last evening of January, local time. The first fee is the correction's, the second the first's.
     "home_transaction_register": Case(
         HISTORY,
-        [("7", "2025-01-01", "2025-02-01", "AVHO2", "2025-02-10", "Cancellation - Flat", "Future", -900, -800.5, -24, 4)],
+        [
+            ("7", "2025-01-01", "2025-02-01", "AVHO2", "2025-02-10", "Cancellation - Flat", "Future")
+            + (-900, -800.5, -24, 4)
+        ],
     ),
     "home_property_exposure": Case(
         HOMES,
@@ -192,7 +196,10 @@ CASES = {
     ),
     "ingest_submission_metrics": Case(
         SUBMISSIONS,
-        [("1", None, None, None, None, "", None, 3, 0, 1, 0, 0), ("2", None, None, None, 1.5, None, None, 0, 0, 0, 0, 2)],
+        [
+            ("1", None, None, None, None, "", None, 3, 0, 1, 0, 0),
+            ("2", None, None, None, 1.5, None, None, 0, 0, 0, 0, 2),
+        ],
     ),
     "patch_merge_submissions": Case(
         SUBMISSIONS, [("1", "both", "new", 3, None, "", None), ("2", "stored", None, None, None, None, None)]

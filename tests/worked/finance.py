@@ -32,7 +32,11 @@ CANCELLATION = VERSIONS[1] | {
 BOOK = {
     "policy_versions": [*VERSIONS, CANCELLATION],
     "vehicle_coverages": table(
-        "policy_ref effective_premium annual_premium", ("new", 365, 365), ("more", 204, 730), ("off", -4, 4), name="UMBI"
+        "policy_ref effective_premium annual_premium",
+        ("new", 365, 365),
+        ("more", 204, 730),
+        ("off", -4, 4),
+        name="UMBI",
     ),
     "claim_ledger": table(
         "movement_id claim_number opr_type amount acc_date",
@@ -110,7 +114,8 @@ CASES = {
     "experience_report": EXPERIENCE,
     "experience_breakdown": EXPERIENCE._replace(where="true"),
     "experience_control_totals": Case(
-        BOOK, [(1, 200, 23, 50, 730), (2, 565, 0, 201, 0), (3, 565, 0, 201, 0)],
+        BOOK,
+        [(1, 200, 23, 50, 730), (2, 565, 0, 201, 0), (3, 565, 0, 201, 0)],
         "date_range netwritten fees EarnedPrem inforce_prem",
         "checked",
     ),

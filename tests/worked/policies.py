@@ -84,7 +84,7 @@ INSURED = {
     "last_updated_on": "2025-07-02T23:00",
     "payplan_json": json.dumps(PLANS),
     "communications": table(
-        "type sub_type value", ("Email", "Primary", "m@example.test"), ("PhNo", "Primary", "2"), ("PhNo", "Primary", "1")
+        "type value", ("Email", "m@example.test"), ("PhNo", "2"), ("PhNo", "1"), sub_type="Primary"
     ),
 }
 LISTINGS = {
@@ -207,7 +207,11 @@ CASES = {
     ),
     "purge_policy_keys": Case(
         QUOTES,
-        [("policy_versions", True, 3, 1, 2, 2), ("vehicles", True, 3, 2, 1, 1), ("billing_terms", False, 0, 0, 0, None)],
+        [
+            ("policy_versions", True, 3, 1, 2, 2),
+            ("vehicles", True, 3, 2, 1, 1),
+            ("billing_terms", False, 0, 0, 0, None),
+        ],
         where="rows_before > 0 OR NOT has_key_column",
     ),
     "primary_contacts": Case(LISTINGS, [("1", A, "1, 2", "m@example.test")], where="policy_ref = '1'"),
