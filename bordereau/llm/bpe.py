@@ -45,7 +45,7 @@ class BpeCodec:
                 for start, stop in slice_bounds(lengths, SLICE_BYTES // 4):
                     rows = Ragged.of_lengths(batch[start:stop].flatten().fill_null(-1).to_numpy(), lengths[start:stop])
                     contents = spellings.spell_out(rows.where((rows.values >= 0) & (rows.values < len(spellings))))
-                    yield pa.array([content.decode(errors="replace") for content in contents.to_bytes().to_pylist()])
+                    yield pa.array([content.decode(errors="replace") for content in contents.to_byte_strings()])
 
         return F.arrow_udf(decode_batches, "string")(ids)
 

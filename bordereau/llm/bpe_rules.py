@@ -31,7 +31,7 @@ class BpeRules:
         self.added = {token["content"].encode(): token["id"] for token in parts["added_tokens"]}
         self.classes = _character_classes()
 
-        alphabet = _byte_alphabet()
+        alphabet = byte_alphabet()
         self.byte_ids = np.array([ids[character] for character in alphabet], np.int32)
         byte_of = {character: byte for byte, character in enumerate(alphabet)}
         spelled = {number: content for content, number in self.added.items()}
@@ -168,7 +168,7 @@ def _refuse_other_kinds(parts: dict) -> None:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 
 
-def _byte_alphabet() -> list[str]:
+def byte_alphabet() -> list[str]:
     """The character that stands for each byte in a vocabulary: itself if visible, else one from U+0100 on."""
     spare = iter(range(256, 512))
     return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(256)]

@@ -98,5 +98,8 @@ class Ragged:
         content = pa.py_buffer(np.ascontiguousarray(self.values))
         return pa.Array.from_buffers(pa.binary(), len(self), [None, offsets, content])
 
+    def to_byte_strings(self) -> list[bytes]:
+        return self.to_bytes().to_numpy(zero_copy_only=False).tolist()
+
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets).cast(pa.int32()), self.values)

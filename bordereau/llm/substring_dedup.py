@@ -180,7 +180,7 @@ def _marked_words(words: Ragged, marks: pa.Array) -> np.ndarray:
 def _hashed_words(contents: Ragged) -> tuple[Ragged, Callable[[np.ndarray, int, int], np.ndarray]]:
     """The words of each text, and a function for either half of the digest of ``length`` words from given starts."""
     (vocabulary, words), _ = split_at_spaces(contents)
-    digests = np.frombuffer(b"".join(map(xxh3_128_digest, vocabulary.to_bytes().to_pylist())), np.int64).reshape(-1, 2)
+    digests = np.frombuffer(b"".join(map(xxh3_128_digest, vocabulary.to_byte_strings())), np.int64).reshape(-1, 2)
 
     def hash_sequences(starts: np.ndarray, length: int, half: int) -> np.ndarray:
         of_words, hashes = digests[:, half][words.values], np.zeros(len(starts), np.int64)

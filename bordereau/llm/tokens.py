@@ -1,13 +1,16 @@
 """Token ids from the tokenizers library, which is asked about each different word only once where that is exact."""
 
 import json
+import re
+from array import array
+from codecs import charmap_decode
 from functools import lru_cache
 from itertools import islice
-from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from bordereau.llm.bpe_rules import byte_alphabet
 from bordereau.llm.ragged import Ragged
 from bordereau.llm.words import in_word, split_runs
 
@@ -31,6 +34,8 @@ _WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# To a word of these letters, those steps do nothing but lower its case and spell out its bytes.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class TextEncoder:
@@ -41,16 +46,16 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _treats_words_apart(json.loads(definition))
-        self._merge_word = self.tokenizer.model.tokenize
+        self._merge_word, self._alphabet = self.tokenizer.model.tokenize, "".join(byte_alphabet())
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Ragged, end_id: int) -> Ragged:
         """The ids of each text followed by ``end_id``, as unsigned 32-bit integers."""
         if self.by_word:
             (words, uses), _ = split_runs(texts, in_word(texts.values), _stops_after_letters(texts.values))
-            ids = Ragged.of_bytes(self._encode_words(words.to_bytes().to_pylist()), np.uint32).spell_out(uses)
+            ids = Ragged.of_bytes(self._encode_words(words.to_byte_strings()), np.uint32).spell_out(uses)
         else:
-            ids = Ragged.of_bytes([self._encode_text(text) for text in texts.to_bytes().to_pylist()], np.uint32)
+            ids = Ragged.of_bytes([self._encode_text(text) for text in texts.to_byte_strings()], np.uint32)
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
@@ -59,8 +64,9 @@ class TextEncoder:
         return [ids or self._learn(word) for word, ids in zip(words, map(self._known.get, words))]
 
     def _learn(self, word: bytes) -> bytes:
-        if word.isalpha():
-            ids = _packed([token.id for token in self._merge_word(word.decode().lower())])
+        if _PLAIN_WORD.fullmatch(text := word.decode()):
+            spelled, _ = charmap_decode(text.lower().encode(), "strict", self._alphabet)
+            ids = _packed([token.id for token in self._merge_word(spelled)])
         else:
             ids = self._encode_text(word)
         if len(word) <= _REMEMBERED_WORD_BYTES:
@@ -78,7 +84,7 @@ def text_encoder(definition: str) -> TextEncoder:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
+    return array("I", ids).tobytes()
 
 
 def _treats_words_apart(parts: dict) -> bool:

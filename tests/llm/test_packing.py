@@ -17,7 +17,7 @@ from bordereau.llm.tokens import TextEncoder, text_encoder
 from tests.llm.support import ODD_TEXTS, frame_of, odd_documents, packed, prose, read_rows
 from tests.support import assert_same_rows, rows_of
 
-FRAGMENTS = st.sampled_from([*"'., \n\u00a0\u0301sAΣ1!é", "re", "The", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*"'., \n\u00a0\u0301sAΣ1!éÉß×ÿµª", "re", "The", "<|endoftext|>"])
 
 
 def encoded(encoder: TextEncoder, texts: list[str]) -> list[list[int]]:
