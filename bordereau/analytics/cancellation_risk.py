@@ -33,7 +33,7 @@ def opening_terms(versions: DataFrame, vehicles: DataFrame) -> DataFrame:
     terms = (
         versions.where(f"{COMMITTED} AND product = 'Personal Auto' AND policy_number IS NOT NULL")
         .where(f"{opens} OR txn_type = 'Cancellation'")
-        .withColumn("pay_plan", first_selected_plan_name())
+        .withColumn("pay_plan", first_selected_plan_name(versions))
         .groupBy("policy_number")
         .agg(
             F.expr(f"min({opening}) FILTER (WHERE {opens}) AS opening"),

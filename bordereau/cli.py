@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -23,11 +23,11 @@ _COMMON_OPTIONS = {
 }
 
 
-def build_parser(now: datetime) -> argparse.ArgumentParser:
+def build_parser(now: datetime, jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A command per job. Report dates that are not given follow from ``now``."""
-    parser = argparse.ArgumentParser(prog="bordereau", description="Run one insurance data job on Spark.")
+    parser = argparse.ArgumentParser(prog="bordereau", description="Run one data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="folder of the input, or catalog:<database> for input tables")
@@ -71,13 +71,13 @@ def _dates_as_of(now: datetime) -> dict[str, date]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser(datetime.now(UTC).replace(microsecond=0)).parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(datetime.now(UTC).replace(microsecond=0), jobs).parse_args(arguments))
     job, output, file_format = (options.pop(name) for name in ("job", "output", "format"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("bordereau").setLevel(logging.INFO)
     logging.getLogger(__name__).info("%s with %s", job, ", ".join(f"{name}={value}" for name, value in options.items()))
-    result = JOBS[job](build_session(), **options)
+    result = jobs[job](build_session(), **options)
     if output:
         result.write.save(output, format=file_format, header=True)
     else:

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from bordereau.sources.paths import SharedPath
+from bordereau.sources.paths import SharedPath, input_files
 
 Result = TypeVar("Result")
 MAX_ACTIONS_AT_ONCE = 8
@@ -29,7 +29,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     JSON compresses so well that one row group, which Spark cannot split, can hold minutes of parsing.
     """
     spark = rows.sparkSession
-    files, cores = rows.inputFiles(), spark.sparkContext.defaultParallelism
+    files, cores = input_files(rows), spark.sparkContext.defaultParallelism
     if not 0 < len(files) < cores:
         return rows
     row_groups = len(files) * math.ceil(SharedPath(spark, unquote(files[0])).size() / ROW_GROUP_BYTES)

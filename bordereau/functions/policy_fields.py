@@ -1,9 +1,9 @@
 """Values derived from the columns and child lists of one policy version."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bordereau.functions.json_values import parse_whole
+from bordereau.functions.json_values import accept_repeated_members, parse_whole
 
 # The accounting reports take the status as written; the policy-level ones forgive padding.
 COMMITTED = "txn_status = 'Committed'"
@@ -22,13 +22,14 @@ def report_day() -> Column:
     """)
 
 
-def selected_plans() -> Column:
+def selected_plans(versions: DataFrame) -> Column:
     """The pay plans marked as selected, as variants; null if the JSON is broken."""
+    accept_repeated_members(versions.sparkSession)
     return F.filter(
         parse_whole("payplan_json", "array<variant>"),
         lambda plan: F.try_variant_get(plan, "$.IsSelected", "string") == "true",
     )
 
 
-def first_selected_plan_name() -> Column:
-    return F.try_variant_get(F.get(selected_plans(), 0), "$.PPDescription", "string")
+def first_selected_plan_name(versions: DataFrame) -> Column:
+    return F.try_variant_get(F.get(selected_plans(versions), 0), "$.PPDescription", "string")

@@ -3,6 +3,8 @@
 Table, key and member names, misspellings included, are those that downstream queries rely on.
 """
 
+from dataclasses import replace
+
 from bordereau.ingest.layout import Layout, Table, members
 
 _ADDRESS = "Street County City Postalcode State"
@@ -301,3 +303,13 @@ POLICY_LAYOUT = Layout(
         _PROPERTIES,
     ),
 )
+
+# Three more lists that a property may have. Without tables of their own they stay in its ``other_members``.
+_SCHEDULES = tuple(
+    Table(f"Risks_Property_{name}", f"{name}[]", ordinal=f"{name}_Id", placeholder=1, placeholder_if_empty=False)
+    for name in ("AdditionalParties", "ScheduledPersonalProperty", "GolfCartCoverageDetails")
+)
+POLICY_LAYOUT_WITH_SCHEDULES = replace(
+    POLICY_LAYOUT,
+    sections=(*POLICY_LAYOUT.sections[:-1], replace(_PROPERTIES, children=_PROPERTIES.children + _SCHEDULES)),
+)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bordereau.concurrency import side_by_side, use_all_cores
 from bordereau.ingest.deliveries import read_deliveries
 from bordereau.ingest.loader import load_documents, load_new_deliveries, name_loaded, read_loaded, with_child_counts
-from bordereau.ingest.policy_layout import POLICY_LAYOUT
+from bordereau.ingest.policy_layout import POLICY_LAYOUT, POLICY_LAYOUT_WITH_SCHEDULES
 from bordereau.operators.joins import stack
 from bordereau.sources.landing import read_landing_folder
 from bordereau.sources.paths import SharedPath
@@ -29,12 +29,15 @@ def ingest_policy_documents(
     container: str | None = None,
     target: str | None = None,
     load_cuts: Sequence[date] = (date(2025, 1, 1),),
+    with_schedules: bool = False,
 ) -> DataFrame:
     """Shred landed home policies into sixty keyed tables per container and upsert them, load after load.
 
     Takes what is new since the last load into ``target``, for one ``container`` or else all, and starts a new
-    load at each of ``load_cuts``. Returns the stored policies with their row counts.
+    load at each of ``load_cuts``. ``with_schedules`` adds three tables for a property's additional parties,
+    scheduled items and golf cart coverages. Returns the stored policies with their row counts.
     """
+    layout = POLICY_LAYOUT_WITH_SCHEDULES if with_schedules else POLICY_LAYOUT
     target = target or scratch_folder(spark, "policy_tables")
     deliveries = read_table(spark, source, "policy_documents")
     if container:
@@ -44,7 +47,7 @@ def ingest_policy_documents(
 
     def load(name: str) -> DataFrame:
         in_container = deliveries.where(F.col("container") == name)
-        load_new_deliveries(in_container, POLICY_LAYOUT, container_folder(target, name), load_cuts)
+        load_new_deliveries(in_container, layout, container_folder(target, name), load_cuts)
         return stored_policies(spark, target, name)
 
     return stack(*side_by_side(spark, [partial(load, name) for name in containers or [DEFAULT_CONTAINER]]))

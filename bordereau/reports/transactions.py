@@ -68,7 +68,7 @@ def transaction_rows(versions: DataFrame, current: DataFrame, codes: DataFrame,
     needed = "CASE policy_status WHEN 'Pending Cancellation' THEN 0 WHEN 'Policy Cancelled' THEN effective_premium END"
     in_time = f"(effective_date >= DATE'{as_of - timedelta(days=REINSTATEMENT_DAYS)}') IS TRUE"
     per_plan = read_members(
-        versions.withColumn("plan", F.explode_outer(selected_plans())),
+        versions.withColumn("plan", F.explode_outer(selected_plans(versions))),
         plan_name="plan.PPDescription",
         plan_down_payment=("plan.DownPaymentAmount", MONEY),
     )
@@ -175,7 +175,8 @@ def pending_signatures(
     if statuses is not None:
         versions = versions.where(F.col("policy_status").isin(list(statuses)))
     contacts = ("phones", "emails") if with_contacts else ()
-    described = with_primary_contacts(use_all_cores(versions)).withColumn("pay_plan", first_selected_plan_name())
+    versions = use_all_cores(versions)
+    described = with_primary_contacts(versions).withColumn("pay_plan", first_selected_plan_name(versions))
     listing = with_agency_labels(described, read_codes(spark, source)).select(
         "policy_ref",
         "location_code",

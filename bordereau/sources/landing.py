@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bordereau.functions.json_values import parse_whole
+from bordereau.sources.paths import input_files
 
 
 def read_landing_folder(spark: SparkSession, folder: str, json_lines: bool = False) -> DataFrame:
@@ -59,7 +60,7 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _refuse_empty_files(listed: DataFrame) -> None:
     """Spark lists a file of zero bytes but gives no row for it, which would hide a failed upload."""
-    files = listed.inputFiles()
+    files = input_files(listed)
     if listed.count() < len(files):
         expected = listed.sparkSession.createDataFrame([(file,) for file in files], "file string")
         empty = expected.subtract(listed.select(F.input_file_name()))

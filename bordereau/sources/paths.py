@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -100,3 +100,8 @@ class SharedPath:
 
     def _glob(self, pattern: str) -> Sequence:
         return self._files.globStatus((self / pattern)._path) or []
+
+
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """Like ``rows.inputFiles()``, but the list stays in the JVM and only the names that are asked for are fetched."""
+    return rows._jdf.inputFiles()

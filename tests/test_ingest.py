@@ -23,6 +23,7 @@ from bordereau.ingest.submissions import (
 from bordereau.operators.joins import stack
 from bordereau.session import with_settings
 from bordereau.sources.store import StoredTable
+from bordereau.sources.tables import read_table
 from tests.support import frame, rows_of, run_sql
 
 ORDERS = Layout(
@@ -253,6 +254,17 @@ def test_policy_file_with_irregular_sections(spark, tmp_path, target):
     assert table("quarantine", "path", "position", "reason") == [("Risks.Properties", 3, "missing_unit_id")]
 
 
+def test_property_schedules_get_tables_on_request(spark, book, target):
+    body = {"id": "d", "Risks": {"Properties": [{"UnitId": "P", "ScheduledPersonalProperty": [{"Item": "ring"}] * 2}]}}
+    source = book(policy_documents=[{"landing_id": 1, "container": "policy", "body": json.dumps(body)}])
+    ingest_policy_documents(spark, source, target=target, with_schedules=True)
+    folder = container_folder(target, "policy")
+    scheduled = read_table(spark, folder, "Risks_Property_ScheduledPersonalProperty")
+    assert rows_of(scheduled) == [("d", "P", 1, ("ring",), 1), ("d", "P", 2, ("ring",), 1)]
+    assert rows_of(read_table(spark, folder, "Risks_Property_GolfCartCoverageDetails")) == [("d", "P", 1, (), 1)]
+    assert rows_of(read_table(spark, folder, "Risks_Properties"), "other_members") == [((),)]
+
+
 def test_submission_file_is_cleaned_and_split(spark, tmp_path, target):
     document = {"id": 9, "status": "nan", "processing_seconds": "Infinity", "tags": [], "notes": []}
     (tmp_path / "batch.json").write_text(json.dumps([document | {"manual_added_fields": ["roof"]}]))
