@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from bordereau.llm.ragged import Ragged
 from bordereau.sources.scratch import session_folder
 
-# A task's working memory is a few dozen times this many bytes, or times its longest text.
-SLICE_BYTES = 2 * 1024 * 1024
+# A task's working memory is up to a hundred times this many bytes, or times its longest text.
+SLICE_BYTES = 1024 * 1024
 
 _supplied_contexts = WeakSet()
 _supply_lock = threading.Lock()
@@ -56,6 +56,9 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
     for batch in batches:
         for start, stop in slice_bounds(pc.binary_length(batch["text"]).to_numpy()):
             yield batch[start:stop], Ragged.of_bytes(batch["text"][start:stop])
+    # Spark keeps idle workers of each kind of Python step, and they would hold on to their last task's memory.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def per_text(text: Column | str, function: Callable[[Ragged], pa.Array], result_type: str) -> Column:

@@ -65,7 +65,7 @@ _PRIOR_WEIGHT = 4.0
 _UNSEEN_CHARACTER = 1 / 64
 _SPACED_LETTERS = 3
 _CACHED_STRETCH_BYTES = 64
-_CACHE_ENTRIES = 100_000
+_CACHE_ENTRIES = 60_000
 
 
 class CharacterModel:
