@@ -118,12 +118,17 @@ class Layout:
     def stored_tables(self) -> list[Placed]:
         return [*self.tables, Placed(QUARANTINE)]
 
-    def split_off(self, placed: Placed) -> list[str]:
-        """The members of a row that are stored in other tables instead."""
+    def split_off(self, placed: Placed) -> dict[str, Table]:
+        """The nearest tables below a row, by their paths from it, but for members that also feed its own columns."""
         prefix = f"{placed.full_path}." if placed.full_path else ""
-        below = [other.full_path for other in self._declared[1:] if other.full_path.startswith(prefix)]
-        first_steps = {path.removeprefix(prefix).split(".")[0].removesuffix("[]") for path in below}
-        return sorted(first_steps - {path.split(".")[0] for path in placed.table.columns})
+        others = [other for other in self._declared[1:] if other.full_path.startswith(prefix)]
+        below = {other.full_path.removeprefix(prefix): other.table for other in others}
+        own = {path.split(".")[0] for path in placed.table.columns}
+        return {
+            path.removesuffix("[]"): table
+            for path, table in below.items()
+            if path.split(".")[0] not in own and not any(path.startswith(f"{outer}.") for outer in below)
+        }
 
 
 # What a load had to skip. `place` names the delivery and the spot in it, so a repeated load adds nothing.

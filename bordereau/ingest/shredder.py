@@ -128,11 +128,11 @@ def _places(layout: Layout) -> str:
     return " || ".join([under(None, "doc", "NULL", "NULL"), *nested])
 
 
-def _items(table: Table, holder: str, split_off: list[str]) -> str:
+def _items(table: Table, holder: str, split_off: dict[str, Table]) -> str:
     """SQL for a table's rows, each as its ``members`` and, where that may be needed, as ``plain`` text."""
     members = _read(table, holder, _TEXTS)
     if split_off:
-        own = f"map_filter(whole, (name, value) -> name NOT IN ({', '.join(map(repr, split_off))}))"
+        own = _not_split_off("whole", split_off)
         members = f"transform({_read(table, holder, _VALUES)}, whole -> CAST({own} AS {_TEXTS}))"
     plain = "array(string(NULL))"
     if table.repeats or table.plain_column:
@@ -144,6 +144,23 @@ def _items(table: Table, holder: str, split_off: list[str]) -> str:
     return f"CAST(arrays_zip({members}, {plain}) AS array<struct<members: {_TEXTS}, plain: string>>)"
 
 
+def _not_split_off(members: str, split_off: dict[str, Table]) -> str:
+    """SQL for a map of variants without what other tables take. A value of a shape that its table cannot take stays."""
+    cases = []
+    for member in sorted({path.split(".")[0] for path in split_off}):
+        if table := split_off.get(member):
+            shape = "array<struct<>>" if table.repeats else "variant" if table.plain_column else "struct<>"
+            rest = f"nvl2(try_cast(value AS {shape}), NULL, value)"
+        else:
+            inner = {path.split(".", 1)[1]: table for path, table in split_off.items() if path.startswith(f"{member}.")}
+            left = _not_split_off(f"try_cast(value AS {_VALUES})", inner)
+            as_value = "CASE WHEN rest IS NULL THEN value WHEN cardinality(rest) > 0 THEN to_variant_object(rest) END"
+            rest = f"transform(array({left}), rest -> {as_value})[0]"
+        cases.append(f"WHEN '{member}' THEN {rest}")
+    remains = f"transform_values({members}, (name, value) -> CASE name {' '.join(cases)} ELSE value END)"
+    return f"map_filter({remains}, (name, value) -> value IS NOT NULL)"
+
+
 def _read(table: Table, holder: str, data_type: str) -> str:
     """SQL for an array of what the map ``holder`` has at a table's path, each value cast to ``data_type``."""
     if not table.path:

@@ -96,7 +96,7 @@ def merge_distinct(
 def create_keyed(table: StoredTable, rows: DataFrame, keys: Sequence[str], by: Partitioning | None = None) -> None:
     """Store ``rows`` as a table that later merges and deletions by ``keys`` can change in part."""
     table.replace(rows, by or _buckets(keys, 1))
-    if not by and (count := _bucket_count(table)) > 1:
+    if not by and (count := _bucket_count(table, keys)) > 1:
         table.replace(_gathered(table.read(), _buckets(keys, count)), _buckets(keys, count))
 
 
@@ -114,13 +114,13 @@ def _change_partitions(
 
     A table that is laid out otherwise, or has outgrown its buckets, passes through whole and is laid out anew.
     """
-    count = None if by else _bucket_count(table)
+    count = None if by else _bucket_count(table, keys)
     by = by or _buckets(keys, count)
     if not table.is_partitioned(by):
         table.replace(_gathered(change(table.read()), by), by)
         return
     values = [0] if count == 1 else [value for (value,) in batch.select(by.value).distinct().collect()]
-    changed = change(table.read(f"{by.name}={value}" for value in values))
+    changed = change(table.read(map(by.folder, values)))
     table.replace_partitions(_gathered(changed, by) if len(values) > 1 else changed, by, values)
 
 
@@ -131,13 +131,14 @@ def _buckets(keys: Sequence[str], count: int) -> Partitioning:
     return Partitioning(name, F.expr(f"pmod(xxhash64({hashed}), {count})"))
 
 
-def _bucket_count(table: StoredTable) -> int:
+def _bucket_count(table: StoredTable, keys: Sequence[str]) -> int:
     """The least power of four that keeps buckets below ``spark.bordereau.bucketBytes``, so it seldom changes."""
     limit = int(table.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
     size, count = table.size(), 1
     while count * limit < size:
         count *= 4
-    return count
+    # A table that hovers around a limit keeps its larger layout.
+    return 4 * count if table.folder.count(_buckets(keys, 4 * count).folder("*")) else count
 
 
 def _gathered(rows: DataFrame, by: Partitioning) -> DataFrame:

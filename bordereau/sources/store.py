@@ -35,6 +35,9 @@ class Partitioning(NamedTuple):
     name: str
     value: Column
 
+    def folder(self, value: object) -> str:
+        return f"{self.name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
 
 def by_month(day: str) -> Partitioning:
     return Partitioning(f"month_of_{day}", month_of(day))
@@ -63,9 +66,8 @@ class StoredTable:
     def size(self) -> int:
         return sum(layer.size() for layer in self._layers())
 
-    def partitions(self) -> dict[str, str]:
-        """The path of each partition folder, by its name."""
-        return {name: f"{layer}/{name}" for layer in reversed(self._layers()) for name in layer.names("*=*")}
+    def partitions(self) -> set[str]:
+        return {name for layer in self._layers() for name in layer.names("*=*")}
 
     def is_partitioned(self, by: Partitioning) -> bool:
         """Whether no row lies outside the folders of ``by``."""
@@ -77,8 +79,9 @@ class StoredTable:
         if partitions is None and len(layers) == 1:
             paths = [str(layers[0])]
         else:
-            stored = self.partitions()
-            paths = [stored[name] for name in (stored if partitions is None else partitions) if name in stored]
+            names = self.partitions() if partitions is None else partitions
+            found = {name: layer for name in names for layer in reversed(layers) if (layer / name).exists()}
+            paths = [f"{layer}/{name}" for name, layer in found.items()]
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def create_if_missing(self, schema: StructType) -> None:
@@ -106,7 +109,7 @@ class StoredTable:
         def write(draft: SharedPath) -> None:
             _write(rows, draft, by)
             for value in emptied:
-                (draft / f"{by.name}={value}").make_folder()
+                (draft / by.folder(value)).make_folder()
 
         self._publish(self._next_parts if stored else self._next_table, rows.schema, write)
 

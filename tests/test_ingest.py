@@ -254,6 +254,15 @@ def test_policy_file_with_irregular_sections(spark, tmp_path, target):
     assert table("quarantine", "path", "position", "reason") == [("Risks.Properties", 3, "missing_unit_id")]
 
 
+def test_members_between_tables_and_sections_of_the_wrong_shape_are_kept(spark, target):
+    odd = {"Forms": "none", "Transaction": [1], "PolicyCoverages": 3}
+    document = {"id": "d", "Risks": {"note": {"a": 1}, "Properties": [{"UnitId": "P", "Coverages": {"b": 2}}]}} | odd
+    load_documents(deliveries(spark, document), POLICY_LAYOUT, target)
+    policy, unit = (read_table(spark, target, name).first() for name in ("Policy", "Risks_Properties"))
+    expected = {"Risks": '{"note":{"a":1}}', "Forms": "none", "Transaction": "[1]", "PolicyCoverages": "3"}
+    assert (policy.other_members, unit.other_members) == (expected, {"Coverages": '{"b":2}'})
+
+
 def test_property_schedules_get_tables_on_request(spark, book, target):
     body = {"id": "d", "Risks": {"Properties": [{"UnitId": "P", "ScheduledPersonalProperty": [{"Item": "ring"}] * 2}]}}
     source = book(policy_documents=[{"landing_id": 1, "container": "policy", "body": json.dumps(body)}])
