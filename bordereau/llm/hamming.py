@@ -35,13 +35,14 @@ def hamming_links(fingerprints: DataFrame, distance: int, bucket_entries: int =
         entries = _by_segment(entries, width).selectExpr("other", "mask", "rest", "other & mask AS key")
         probes = _with_ball(_by_segment(probes, width), width, distance)
         crowded = _crowded_buckets(entries, bucket_entries) if width != _SEGMENT_BITS[-1] else None
-        compared = spread_join(entries, crowded, bucket, "left_anti") if crowded else entries
+        compared = entries if crowded is None else spread_join(entries, crowded, bucket, "left_anti")
         matches = spread_join(probes.select("fingerprint", *bucket), compared.select("other", *bucket), bucket)
         verified = matches.where(f"bit_count(fingerprint ^ other) BETWEEN 1 AND {distance}")
         links.append(verified.select("fingerprint", "other"))
-        if not crowded:
+        if crowded is None:
             break
-        entries, probes = (materialize_sized(spread_join(r, crowded, bucket, "left_semi")) for r in (entries, probes))
+        entries = materialize_sized(spread_join(entries, crowded, bucket, "left_semi"))
+        probes = materialize_sized(spread_join(probes, crowded, bucket, "left_semi"))
     return reduce(DataFrame.union, links)
 
 

@@ -32,11 +32,6 @@ class Ragged:
         values = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
-    @classmethod
-    def of_lists(cls, rows: pa.Array) -> Ragged:
-        """The elements of lists of numbers; a null list is empty."""
-        return cls.of_lengths(rows.flatten().to_numpy(), rows.value_lengths().fill_null(0).to_numpy())
-
     @classmethod
     def cut(cls, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
         """One row for each given stretch of ``values``."""

@@ -125,15 +125,14 @@ class TokenStore:
                     yield pa.record_batch({"doc_id": doc_ids, **places, "n_tokens": ids.lengths})
                     offset, written = offset + len(ids.values), written + len(ids.values)
 
-    def _write_index_part(self, part: tuple[pa.Scalar], _: pa.Table, entries: pa.Table) -> pa.Table:
+    def _write_index_part(self, part: int, entries: pa.Table) -> None:
         first, second = _key_hashes(entries)
         keys, pilots = len(entries), find_pilots(first, second)
         slots, places = np.zeros(keys, SLOT), slots_of(first, second, pilots[buckets_of(first, keys)], keys)
         for name in SLOT.names:
             slots[name][places] = entries[name].to_numpy()
-        with _new_file(*self._index_file(part[0].as_py())) as file:
+        with _new_file(*self._index_file(part)) as file:
             file.write(keys.to_bytes(8, "little") + pilots.tobytes() + slots.tobytes())
-        return pa.table({"keys": [keys]})
 
     def _shard_file(self, shard: int) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(f"{self.uri}/payload/{shard:016x}.ids")
@@ -173,11 +172,16 @@ def write_token_store(
         encoded = ((batch["doc_id"], encoder.encode(texts, end_id)) for batch, texts in text_slices(batches))
         return store._write_shards(encoded, shard_tokens)
 
+    def write_index(part: pa.Table, entries: pa.Table) -> pa.Table:
+        store._write_index_part(part["id"][0].as_py(), entries)
+        return part
+
     written = _in_id_order(docs).mapInArrow(write_payload, "doc_id long, shard long, offset long, n_tokens long")
     entries = materialize_sized(_with_start_and_occurrence(materialize_sized(written)))
     entries.select("doc_id", "occurrence").write.parquet(f"{path}/keys")
+    # Every part gets a file, also one without keys.
     by_part = spark.range(parts).groupBy("id").cogroup(store._hashed(entries).groupBy("part"))
-    by_part.applyInArrow(lambda part, every, own: store._write_index_part(part, every, own), "keys long").count()
+    by_part.applyInArrow(write_index, "id long").write.save(format="noop", mode="append")
     (path / "store.json").write_text(json.dumps({"id_bytes": store.id_bytes, "parts": parts}))
     return store
 

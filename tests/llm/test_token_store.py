@@ -3,10 +3,12 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bordereau.llm.perfect_hash import buckets_of, find_pilots, slots_of
 from bordereau.llm.queries import token_store_round_trip
+from bordereau.llm.ragged import Ragged
 from bordereau.llm.token_store import TokenStore, stored_keys, write_token_store
 from bordereau.session import with_settings
 from tests.llm.support import frame_of, odd_documents, packed, prose, read_rows
@@ -46,6 +48,16 @@ def test_keys_are_found_across_shards_and_parts_and_unknown_ones_are_not(spark,
     assert rows_of(fetched, "doc_id", "ids") == expected
 
 
+def test_a_lost_attempt_leaves_no_shard_and_a_repeated_one_the_same_shard(tmp_path):
+    (tmp_path / "payload").mkdir()
+    store = TokenStore(tmp_path.as_uri(), id_bytes=2, parts=1)
+    slices = [(pa.array([n]), Ragged.of_lengths(np.uint32([n, 2]), [2])) for n in (7, 8)]
+    next(store._write_shards(slices, 100))
+    assert not list(tmp_path.glob("payload/*.ids"))
+    assert list(store._write_shards(slices, 100)) == list(store._write_shards(slices, 100))
+    assert [file.read_bytes() for file in tmp_path.glob("payload/*.ids")] == [np.uint16([7, 2, 8, 2]).tobytes()]
+
+
 def test_odd_rows_are_all_stored(spark, word_tokenizer, word_ids, target):
     store = write_token_store(frame_of(spark, odd_documents()), word_tokenizer, 2, target)
     rows = sorted(store.fetch(stored_keys(spark, target)).collect(), key=lambda row: row.start)
