@@ -113,11 +113,13 @@ class TokenStore:
             ids = Ragged.cut(np.frombuffer(span, f"<u{self.id_bytes}").astype("<u4"), offsets - offsets[0], lengths)
             yield wanted.select(["doc_id", "occurrence", "start"]).append_column("ids", ids.to_bytes())
 
-    def _write_shards(self, encoded: Iterable[tuple[pa.Array, Ragged]], shard_tokens: int) -> Iterator[pa.RecordBatch]:
+    def _write_shards(
+        self, task: int, encoded: Iterable[tuple[pa.Array, Ragged]], shard_tokens: int
+    ) -> Iterator[pa.RecordBatch]:
         """Write one task's documents, starting a new shard after about ``shard_tokens`` ids; says where each went."""
         written = 0
         for number, slices in groupby(encoded, lambda _: written // shard_tokens):
-            shard, offset = TaskContext.get().partitionId() << 32 | number, 0
+            shard, offset = task << 32 | number, 0
             with _new_file(*self._shard_file(shard)) as file:
                 for doc_ids, ids in slices:
                     file.write(ids.values.astype(f"<u{self.id_bytes}"))
@@ -170,7 +172,7 @@ def write_token_store(
     def write_payload(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(definition.value)
         encoded = ((batch["doc_id"], encoder.encode(texts, end_id)) for batch, texts in text_slices(batches))
-        return store._write_shards(encoded, shard_tokens)
+        return store._write_shards(TaskContext.get().partitionId(), encoded, shard_tokens)
 
     def write_index(part: pa.Table, entries: pa.Table) -> pa.Table:
         store._write_index_part(part["id"][0].as_py(), entries)

@@ -52,9 +52,9 @@ def test_a_lost_attempt_leaves_no_shard_and_a_repeated_one_the_same_shard(tmp_pa
     (tmp_path / "payload").mkdir()
     store = TokenStore(tmp_path.as_uri(), id_bytes=2, parts=1)
     slices = [(pa.array([n]), Ragged.of_lengths(np.uint32([n, 2]), [2])) for n in (7, 8)]
-    next(store._write_shards(slices, 100))
+    next(store._write_shards(0, slices, 100))
     assert not list(tmp_path.glob("payload/*.ids"))
-    assert list(store._write_shards(slices, 100)) == list(store._write_shards(slices, 100))
+    assert list(store._write_shards(0, slices, 100)) == list(store._write_shards(0, slices, 100))
     assert [file.read_bytes() for file in tmp_path.glob("payload/*.ids")] == [np.uint16([7, 2, 8, 2]).tobytes()]
 
 
