@@ -28,7 +28,10 @@ class BpeCodec:
     lexicon_file: str
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text, none for null. The string of an added token becomes that token's id."""
+        """The ids of a whole text, however long, and none for a null or empty one; nothing else of a row counts.
+
+        The string of an added token becomes that token's id. Of equal merges, the leftmost comes first.
+        """
 
         def ids_of(texts: Ragged) -> pa.Array:
             return encode_texts(texts, self.rules.value, Transducer(SparkFiles.get(self.lexicon_file))).to_lists()
@@ -54,7 +57,8 @@ def compile_codec(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_
     """A codec for the ``tokenizer`` definition that looks up the words most frequent in all of ``docs``.
 
     The lexicon holds at most ``lexicon_words`` words of up to 48 bytes, which bounds what is collected and shipped.
-    All other words are merged when they are met.
+    Repeated rows all count, ties go to the smaller word, and an empty table gives a lexicon of the added tokens. All
+    other words are merged when they are met.
     """
     spark = docs.sparkSession
     rules = BpeRules(tokenizer)

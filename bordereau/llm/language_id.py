@@ -78,6 +78,7 @@ class LanguageIdentifier:
 def train_language_identifier(docs: DataFrame, cell_bits: int = CELL_BITS) -> LanguageIdentifier:
     """Learn from the whole ``text`` of all ``docs`` whose ``lang`` is not null.
 
+    Repeated rows all count, a null or empty text teaches nothing, and other columns are ignored.
     The table has ``2 ** cell_bits`` cells of a bit per language: 2 MB for eight languages, 64 MB for the most allowed.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")

@@ -73,7 +73,8 @@ def build_index(
     """Index every usable ``embedding`` under its ``vec_id``.
 
     A row takes no part if its id or vector is null, if the vector is zero or holds a null or non-finite number, or if
-    its length is not the most common one. An id names one vector: of several usable rows, the smallest counts.
+    its length is not the most common one. An id names one vector: of several usable rows, the smallest counts. Other
+    columns are ignored, and without usable rows the index is empty and finds nothing.
     """
     spark = embeddings.sparkSession
     supply_library(spark)

@@ -55,7 +55,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids`` and ``group``. The group is drawn from ``seed``
     and the document, and has ``group_documents`` documents on average. Every row is a document of its own, also one
-    that repeats another or has a null id; an empty text has just the end id.
+    that repeats another or has a null id. A null or empty text has just the end id, other columns are ignored, and an
+    empty table has no pieces.
     """
     docs = ids_and_texts(docs)
     groups = max(1, math.ceil(docs.count() / group_documents))

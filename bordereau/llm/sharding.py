@@ -84,8 +84,11 @@ def assign_shards(
     """Give every row a ``shard`` and a ``slot`` there, gapless from 0 in order of ``doc_id``, nulls last.
 
     Name either the ``capacity`` in bytes, to get few shards, or the most ``shards``, to get even ones. A row's ``size``
-    is the bytes of its text plus 8. Rows with one value of ``group``, null included, stay together, and repeated rows
-    all count. Returns ``doc_id``, ``size``, ``shard``, ``slot`` and the ``carried`` expressions.
+    is the bytes of its text, none for null, plus 8. Rows with one value of ``group``, null included, stay together,
+    repeated rows all count, and a group too large for a shard gets its own. Of equally tight shards the first is taken.
+
+    Returns ``doc_id``, ``size``, ``shard``, ``slot`` and the ``carried`` expressions; no rows for an empty table.
+    Other columns are ignored, whatever their names.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive number of shards")
@@ -114,8 +117,9 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write rows from ``assign_shards``, with what they carry, as one Parquet file per shard in slot order."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+    """Write rows from ``assign_shards``, with what they carry, as a folder per shard whose files are in slot order."""
+    ordered = materialize_sized(assigned).orderBy("shard", "slot")
+    ordered.write.parquet(folder, partitionBy="shard")
 
 
 def _follow_plan(groups: DataFrame, plan: list[Run]) -> DataFrame:

@@ -36,14 +36,18 @@ def near_duplicate_classes(
     """Per row: ``doc_id``, ``fingerprint``, and as ``component_id`` the smallest id that chains of links reach.
 
     Fingerprints link at ``distance`` or fewer differing bits. Rows are linked by their texts alone, so repeated rows
-    share a class and a repeated id joins none. ``component_id`` is null only if all ids of the class are.
+    share a class and a repeated id joins none. ``component_id`` is null only if all ids of the class are. Null and empty
+    texts have the fingerprint 0 and link like any other. Other columns are ignored; an empty table has no classes.
     """
     prints = ids_and_texts(docs).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return _with_class_minimum(prints, "doc_id", distance).selectExpr("doc_id", "fingerprint", "least AS component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """One row of each class, unchanged: that with the smallest id, nulls last, and then the smallest digest."""
+    """One row of each class with all its columns, whatever their names, also where rows are repeated.
+
+    It is the row with the smallest id, nulls last, and then the smallest digest.
+    """
     rows = shielded(docs).withColumn("row", F.expr("unhex(sha2(concat_ws(':', doc_id, '', text), 256))"))
     prints = rows.select(
         F.expr("struct(doc_id IS NULL AS no_id, doc_id, row) AS name"),

@@ -56,10 +56,11 @@ def remove_repeated_passages(
 
     Words lie between ASCII white space. Earlier means a smaller ``doc_id``, or an earlier start in the same document.
     Null ids come last, different texts under one id follow their hashes, and rows that agree in id and text are one
-    document, so each of them gets that document's result.
+    document, so each of them gets that document's result. A null, empty or short text has no window and loses nothing.
 
     Returns per row: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` word ranges (``start``, ``end``), the
     ``text`` that is left, and all ``other`` columns in a struct. Text outside the removed ranges keeps its layout.
+    An empty table gives no rows.
     """
     if window < cover.period:
         raise ValueError("the window must span at least one period of the cover")

@@ -153,8 +153,9 @@ def write_token_store(
 ) -> TokenStore:
     """Encode all ``docs``, append ``end_id`` to each, and store them in ``folder``, which must be new or empty.
 
-    Every row is stored. Null ids come last, and rows that share an id follow the hash of their text. The folder must
-    be on a file system that both Spark and PyArrow reach from every executor.
+    Every row is stored whole, repeated ones too; a null or empty text is just the end id. Null ids come last, and rows
+    that share an id follow the hash of their text. Other columns are ignored, and an empty table gives a store without
+    keys. The folder must be on a file system that both Spark and PyArrow reach from every executor.
     """
     spark, docs = docs.sparkSession, ids_and_texts(docs)
     path = SharedPath(spark, folder)

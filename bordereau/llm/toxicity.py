@@ -46,7 +46,7 @@ class ToxicityModel:
     weights: Broadcast
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, by the whole text alone. A null or empty text gets the lowest score."""
+        """From 0 to 1, by the whole text alone, however long. A null or empty text gets the lowest score."""
 
         def score_texts(texts: Ragged) -> pa.Array:
             weights = self.weights.value
@@ -63,8 +63,9 @@ class ToxicityModel:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn spelling from all ``docs``, and toxicity from a hash sample of at most ``max_examples`` of ``labels``.
 
-    ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either teach nothing. Equal texts are one example,
-    which is toxic if any of its labels is 1. Without toxic examples, every score is near zero.
+    ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either teach nothing, and other columns are ignored.
+    An id with several texts lends its smallest. Equal texts are one example, which is toxic if any of its labels is 1.
+    Without toxic examples, as from empty tables, every score is near zero.
     """
     deobfuscator = train_deobfuscator(docs)
     sample = (
@@ -74,7 +75,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int =
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    matched = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    labelled = matched.groupBy("doc_id", "toxic").agg(F.expr("min(text) AS text"))
     with staged(labelled.groupBy("text").agg(F.expr("max(toxic) AS toxic"))) as examples:
         toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
         with staged(_feature_rates(examples, deobfuscator)) as rates:

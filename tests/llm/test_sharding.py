@@ -81,8 +81,9 @@ def test_odd_rows_go_into_shards_of_a_fixed_capacity(spark, target):
     oversized, *loads = checked_loads(rows)
     assert oversized == max(row.size for row in rows) and max(loads) <= 3000 and len(loads) <= sum(loads) // 3000 + 2
     write_shards(assigned, target)
-    files = [pq.read_table(file)["slot"].to_pylist() for file in Path(target).glob("shard=*/*.parquet")]
-    assert len(files) == 1 + len(loads) and all(slots == list(range(len(slots))) for slots in files)
+    shards = [sorted(folder.glob("*.parquet")) for folder in Path(target).glob("shard=*")]
+    written = [[slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] for files in shards]
+    assert len(written) == 1 + len(loads) and all(slots == list(range(len(slots))) for slots in written)
 
 
 @pytest.mark.parametrize("options", [{}, {"capacity": 5, "shards": 2}, {"shards": 0}])
