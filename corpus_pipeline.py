@@ -2,7 +2,11 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared checkpoint folder and
 read again, so a lost executor never repeats a finished stage. All stages but the last return the columns that they
-were given; each operator's docstring says what becomes of nulls, ties and repeated rows.
+were given; extra columns pass through, whatever their names.
+
+In every stage a null text counts as empty, a text of any length is taken whole, and an empty table gives an empty one.
+Where documents tie, the smallest ``doc_id`` wins and a null id comes last. Of repeated rows, the two stages that drop
+copies keep one; the other stages treat each alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
