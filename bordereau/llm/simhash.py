@@ -36,8 +36,8 @@ def near_duplicate_classes(
     """Per row: ``doc_id``, ``fingerprint``, and as ``component_id`` the smallest id that chains of links reach.
 
     Fingerprints link at ``distance`` or fewer differing bits. Rows are linked by their texts alone, so repeated rows
-    share a class and a repeated id joins none. ``component_id`` is null only if all ids of the class are. Null and empty
-    texts have the fingerprint 0 and link like any other. Other columns are ignored; an empty table has no classes.
+    share a class and a repeated id joins none. ``component_id`` is null only if all ids of the class are. Null and
+    empty texts have the fingerprint 0 and link like any other. Other columns are ignored; an empty table has no rows.
     """
     prints = ids_and_texts(docs).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return _with_class_minimum(prints, "doc_id", distance).selectExpr("doc_id", "fingerprint", "least AS component_id")
