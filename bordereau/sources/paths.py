@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ class SharedPath:
 
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        return _path_class(self.spark._jvm)(self._text)
 
     @cached_property
     def _files(self):
@@ -105,3 +105,8 @@ class SharedPath:
 def input_files(rows: DataFrame) -> Sequence[str]:
     """Like ``rows.inputFiles()``, but the list stays in the JVM and only the names that are asked for are fetched."""
     return rows._jdf.inputFiles()
+
+
+@cache
+def _path_class(jvm):
+    return getattr(jvm, "org.apache.hadoop.fs.Path")

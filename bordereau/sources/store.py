@@ -52,15 +52,17 @@ class StoredTable:
         parent, slash, name = str(self.folder).rpartition("/")
         self.work = SharedPath(spark, f"{parent}{slash}_work/{name}")
         self._next_table, self._next_parts = self.work / "next_table", self.work / "next_partitions"
+        self._schema_file = self.folder / SCHEMA_FILE
 
     def exists(self) -> bool:
         return bool(self._layers())
 
     def schema(self) -> StructType:
-        files = [file for layer in self._layers() if (file := layer / SCHEMA_FILE).exists()]
-        if not files:
+        layers = self._layers()
+        if not layers:
             raise FileNotFoundError(f"no table is stored at {self.folder}")
-        stored = pq.read_schema(pa.BufferReader(files[0].read_bytes()))
+        pending = (file for layer in layers if layer is not self.folder and (file := layer / SCHEMA_FILE).exists())
+        stored = pq.read_schema(pa.BufferReader(next(pending, self._schema_file).read_bytes()))
         return StructType.fromJson(json.loads(stored.metadata[_SPARK_SCHEMA_KEY]))
 
     def size(self) -> int:
@@ -128,14 +130,14 @@ class StoredTable:
             return [self._next_table]
         if self._next_parts.exists():
             return [self._next_parts, self.folder]
-        return [self.folder] if (self.folder / SCHEMA_FILE).exists() else []
+        return [self.folder] if self._schema_file.exists() else []
 
     def _publish(self, finished: SharedPath, schema: StructType, write: Callable[[SharedPath], None]) -> None:
         if not self.exists() and self.folder.count("*"):
             raise FileExistsError(f"{self.folder} holds files, but no stored table")
         with self.work.temporary_folder("draft") as draft:
             write(draft / "rows")
-            (draft / f"rows/{SCHEMA_FILE}").write_bytes(_schema_file(schema.toNullable()))
+            (draft / f"rows/{SCHEMA_FILE}").write_bytes(_footer_of(schema.toNullable()))
             self._finish()
             (draft / "rows").rename(finished)
         self._finish()
@@ -167,7 +169,7 @@ def _swap(new: SharedPath, place: SharedPath, aside: SharedPath) -> None:
     new.rename(place)
 
 
-def _schema_file(schema: StructType) -> bytes:
+def _footer_of(schema: StructType) -> bytes:
     content = pa.BufferOutputStream()
     pq.ParquetWriter(content, to_arrow_schema(schema).with_metadata({_SPARK_SCHEMA_KEY: schema.json()})).close()
     return content.getvalue().to_pybytes()
