@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from bordereau.accounting import earning, fees, in_force, losses, tie_out, vocabulary, written
-from bordereau.analytics import cancellation_risk, claims, portfolio
+from bordereau.analytics import cancellation_risk, claims, portfolio, reserves
 from bordereau.ingest import extracts, fee_table, home_premium, load_log, policy_load, purge, quarantine, submissions
 from bordereau.plans import (
     agency_production,
@@ -28,6 +28,7 @@ from bordereau.reports import (
     exposure_movement,
     home_exposure,
     loss_run,
+    receivables,
     transactions,
     trucking,
 )
@@ -108,6 +109,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         exposure_movement.cat_exposure_movement,
         home_exposure.home_property_exposure,
         loss_run.claim_loss_run,
+        receivables.receivables_aging,
         transactions.daily_transactions,
         transactions.pending_signatures,
         transactions.status_timeline,
@@ -124,6 +126,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         cancellation_risk.cancellation_risk_model,
         claims.loss_development_triangle,
         claims.approx_claim_size_quantiles,
+        reserves.chain_ladder_reserves,
         portfolio.agency_scorecard,
         portfolio.renewal_retention,
         portfolio.quote_to_bind_funnel,

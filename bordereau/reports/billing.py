@@ -47,6 +47,10 @@ def latest_terms(terms: DataFrame) -> DataFrame:
     return latest(terms, ["policy_num"], ["effective_date"])
 
 
+def posted_payments(entries: DataFrame, codes: DataFrame) -> DataFrame:
+    return where_listed(entries.where("ledger = 'PAYMENT' AND updated = 1"), codes, "PAYMENT_BATCH", "batch_type")
+
+
 def accounts_with_latest_term(spark: SparkSession, source: str) -> DataFrame:
     """Every account-policy link with its newest billing term, if any."""
     links, terms = read_tables(spark, source, "billing_accounts", "billing_terms")
@@ -71,7 +75,7 @@ def commission_transactions(spark: SparkSession, source: str) -> DataFrame:
     )
     states = decode(links, codes, "BRANCH", "branch", "inner", state="description").select(*LINK_KEY, "state")
     payments = (
-        where_listed(entries.where("ledger = 'PAYMENT' AND updated = 1"), codes, "PAYMENT_BATCH", "batch_type")
+        posted_payments(entries, codes)
         .groupBy("account_number", "entry_date")
         .agg(F.expr(f"CAST(sum(amount) AS {MONEY}) AS amount_paid"))
     )

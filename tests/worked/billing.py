@@ -80,6 +80,17 @@ ACCOUNTS = {
         *listed("PAYMENT_BATCH", "CHK"),
     ],
 }
+OWING = ACCOUNTS | {
+    "billing_transactions": table(
+        "endorsement_date premium fee1",
+        ("2025-01-01", 100),
+        ("2025-04-16", 50),
+        ("2025-06-15", None, 7),
+        ("2025-07-01", -5),
+        ("2025-07-16", 999),
+        account_number=1,
+    )
+}
 
 CASES = {
     "resolve_billing_term_numbers": Case(
@@ -137,6 +148,8 @@ CASES = {
         "entry_id state agency new_or_renewal pay_plan commission_amount amount_paid",
     ),
     "zero_balance_accounts": Case(ACCOUNTS, [(A, 1, "01/01/2025", "Later Name", "Monthly", "New", "Paid", 0, -6)]),
+    # Payments of 120 and a refund of 5 settle the oldest charge and 25 of the next, which is 90 days old.
+    "receivables_aging": Case(OWING, [(1, 32, 0, 25, 0, 7)]),
     "accounts_with_latest_term": Case(
         ACCOUNTS, [(A, TERM, 2), (B, TERM, 2), (C, None, None)], "policy_num term_effective_date term_pay_plan"
     ),

@@ -96,6 +96,13 @@ CLAIMS_OF_ALL_KINDS = BOOK | {
     )
     + BOOK["claim_ledger"][:4],
 }
+PAYMENTS = [(1, 4, 100), (1, 5, 100), (1, 6, 20), (2, 5, 200), (2, 6, 50), (3, 6, 40), (3, 7, 9)]
+DEVELOPING = BOOK | {
+    "claim_ledger": [
+        BOOK["claim_ledger"][1] | {"claim_number": claim, "acc_date": f"2025-0{month}-09", "amount": amount}
+        for claim, month, amount in PAYMENTS
+    ]
+}
 JUNE = "period_start = '2025-06-01'"
 # In June: ten days at 1.00 and twenty at 2.00 are earned, and 184 days at 2.00 are left.
 EXPERIENCE = Case(
@@ -228,6 +235,12 @@ CASES = {
             *(("2025-06-01", "UMBI", age, 1, 102, 272) for age in (0, 1)),
         ],
     ),
+    # Paid loss grows from 300 to 450 in its second month, and from 200 to 220 in its third.
+    "chain_ladder_reserves": Case(
+        DEVELOPING,
+        [("2025-04-01", 2, 220, 1, 0), ("2025-05-01", 1, 250, 1.1, 25), ("2025-06-01", 0, 40, 1.65, 26)],
+        "report_month age paid to_ultimate unpaid",
+    ),
     "approx_claim_size_quantiles": Case(BOOK, [("AV", "UMBI", 2, 120, 40, 120, 120)]),
     "approx_policy_counts": Case(
         BOOK,
