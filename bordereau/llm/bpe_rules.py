@@ -17,7 +17,7 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NO_MERGE = np.iinfo(np.int32).max
-# Merging in rounds takes time in the square of a word's length, so longer words go through a heap.
+# Merging in passes takes time in the square of a word's length, so longer words go through a heap.
 _LONG_WORD_BYTES = 128
 
 
@@ -65,7 +65,7 @@ class BpeRules:
         """The ids of each word, by applying the merges in the order of their ranks."""
         is_long = words.lengths > _LONG_WORD_BYTES
         symbols = words.holding(self.byte_ids[words.values])
-        short = self._merge_in_rounds(symbols.take(np.flatnonzero(~is_long)))
+        short = self._merge_in_passes(symbols.take(np.flatnonzero(~is_long)))
         long = [self._merge_by_heap(word) for word in symbols.take(np.flatnonzero(is_long)).to_lists().to_pylist()]
         return interleave(~is_long, short, Ragged.of_bytes([np.int32(ids).tobytes() for ids in long], np.int32))
 
@@ -103,8 +103,8 @@ class BpeRules:
         possible = (self._pairs[found] == pairs) & (owners[at] == owners[following]) & (following > at)
         return np.where(possible, self._pair_ranks[found], _NO_MERGE)
 
-    def _merge_in_rounds(self, words: Ragged) -> Ragged:
-        """In each round, every word merges all occurrences of its best pair."""
+    def _merge_in_passes(self, words: Ragged) -> Ragged:
+        """In each pass, every word merges all occurrences of its best pair."""
         symbols, owners = words.values, words.owners()
         ranks = self._ranks_at(symbols, owners, np.arange(len(symbols)))
         done_owners, done_symbols = [owners[:0]], [symbols[:0]]
