@@ -185,16 +185,18 @@ _POLICY_DOCUMENT = {
     "PolicyStatus": ("Policy In Force", "NaN"),
     "policystatus": "another member",
     "EffectiveDate": _DAY,
+    "ExpirationDate": ("2025-07-15", "2025-07-16T00:00:00", "2026-01-01"),
     "Audit": {"LastUpdatedOn": ("2024-09-08T00:30:00", "2025-01-01 23:00:00-05:30", "2025-01-01T00:00:00.250Z", "")},
     "Transaction": {
         "Number": (0, 1),
-        "Type": ("NEW", "Cancellation"),
+        "Type": ("NEW", "Cancellation", "Endorsement"),
+        "PremiumType": "Flat",
         "Status": ("Committed", "Committed", "Committed", "Voided"),
-        "Date": (*_DAY, "2025-03-01T10:00:00", "2025-04-01"),
+        "Date": (*_DAY, "2025-03-31T23:00:00-05:00", "2025-04-01"),
         "EffectiveDate": (*_DAY, "2025-03-01T10:00:00", "2025-04-01"),
     },
     "TotalPremium": {"AnnualPremium": _MONEY},
-    "TransactionTotalPremium": {"EffectivePremium": _MONEY},
+    "TransactionTotalPremium": {"EffectivePremium": _MONEY, "AnnualPremium": _MONEY},
     "FeesAndTaxes": [
         {"Code": ("FASTFEE", "fastfee"), "Amount": _MONEY, "IsOverride": (True, False), "IsProRated": (True, False)},
         {},
@@ -221,6 +223,8 @@ _POLICY_DOCUMENT = {
         "Properties": [
             {
                 "UnitId": ("P1", "P2", 3),
+                "Status": ("Valid", "Valid", "valid"),
+                "Address": {"State": ("AV", "BR"), "Postalcode": ("01", 1)},
                 "Premium": {"AnnualPremium": _MONEY},
                 "Coverages": [{"Name": ("A", "B"), "Limit": _MONEY}, {}],
                 "PropertyRiskAttributes": {"TIV": _MONEY, "DogDetails": [{"Breed": "x"}, {}]},
@@ -255,7 +259,7 @@ def _deliveries(random: Random, template: dict, count: int) -> list[dict]:
     bodies = [json.dumps(_vary(random, template), ensure_ascii=random.random() < 0.5) for _ in range(count)]
     bodies += _ODD_BODIES
     random.shuffle(bodies)
-    days = sorted(random.choices([*DAYS, "2024-11-01"], k=len(bodies)))
+    days = random.choices([*DAYS, "2024-11-01"], k=len(bodies))
     return _numbered([{"landed_at": day, "body": body} for day, body in zip(days, bodies)], "landing_id")
 
 
