@@ -49,8 +49,8 @@ def keep_greatest(column: str) -> MergeRule:
     """The rule that of two rows the one with the greater ``column`` stays, and on a tie that of the batch."""
 
     def rule(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        both = stack(stored, batch.withColumn("_is_new", F.lit(True)))
-        return latest(both, keys, [column, "_is_new"]).select(*map(quoted, both.columns[:-1]))
+        both = stack(stored, batch.selectExpr("*", "true AS _is_new"))
+        return latest(both, keys, [column, "_is_new"]).selectExpr(*map(quoted, both.columns[:-1]))
 
     return rule
 

@@ -41,7 +41,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Order, **aggregates: Col
     return (
         rows.groupBy(*key_columns)
         .agg(best, *(value.alias(name) for name, value in aggregates.items()))
-        .select(*key_columns, "_best.*", *aggregates)
+        .selectExpr(*key_columns, "_best.*", *map(quoted, aggregates))
     )
 
 
