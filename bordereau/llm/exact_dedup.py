@@ -84,15 +84,14 @@ class DedupLedger:
 
     def _arrivals_and_state(self, documents: DataFrame) -> DataFrame:
         """Per micro-batch, its documents and the state of their digests. Both halves read one shuffle."""
-        arrivals = documents.select(
-            F.col("doc_id").cast("long"), _locator(), self.digest(_comparable_text()).alias("digest")
-        ).repartition("locator")
+        document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _locator()).alias("document")
+        arrivals = documents.select(document, self.digest(_comparable_text()).alias("digest")).repartition("document")
         # In a stream the current time is the logged start of the micro-batch, so the first arrival stays.
         state = (
             arrivals.withColumn("arrived_at", F.current_timestamp())
             .groupBy("digest")
-            .agg(F.expr("min(struct(arrived_at, doc_id, locator)) AS first"), F.expr("count(*) AS seen"))
-            .select("first.doc_id", "first.locator", "digest", "seen")
+            .agg(F.expr("min(struct(arrived_at, document)) AS first"), F.expr("count(*) AS seen"))
+            .select("first.document", "digest", "seen")
         )
         return arrivals.unionByName(state, allowMissingColumns=True)
 
@@ -102,7 +101,8 @@ class DedupLedger:
         with self.folder.temporary_folder("draft") as draft:
             batch.write.parquet(f"{draft}/batch")
             if not stored.exists():
-                self._write_verdicts(self.spark.read.schema(batch.schema).parquet(f"{draft}/batch"), draft / "verdicts")
+                rows = self.spark.read.schema(batch.schema).parquet(f"{draft}/batch")
+                self._write_verdicts(rows.select("document.*", "digest", "seen"), draft / "verdicts")
                 (draft / "verdicts").rename(stored)
 
     def _write_verdicts(self, batch: DataFrame, target: SharedPath) -> None:
