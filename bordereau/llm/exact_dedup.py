@@ -21,6 +21,7 @@ MAX_BROADCAST_BYTES = 32 * 1024**2
 
 _HITS_PER_SLICE = 64
 _LOCATOR = "struct<file: string, row: long>"
+_BLOCK = "struct(locator.file, locator.row DIV 64 AS number) AS block"
 _VERDICTS = (
     f"doc_id long, locator {_LOCATOR}, digest binary, original_id long, original {_LOCATOR}, differing_text string"
 )
@@ -126,16 +127,12 @@ class DedupLedger:
 
     def _compare(self, hits: DataFrame) -> DataFrame:
         """Add ``differing_text``: null for a true copy, else the text, which sets it apart within its digest."""
-        wanted = materialize_sized(hits.selectExpr("explode(array(locator, original)) AS locator").distinct())
+        wanted = _row_masks(hits.selectExpr("explode(array(locator, original)) AS locator"))
         # Naming the files, as hashes, lets Spark skip all others, however long the feed has grown.
-        files = ["NULL", *(f"{row[0]}L" for row in wanted.select(F.xxhash64("locator.file")).distinct().collect())]
+        files = ["NULL", *(f"{row[0]}L" for row in wanted.select(F.xxhash64("block.file")).distinct().collect())]
         stored = self.spark.read.parquet(self.feed).select(_locator(), "text")
-        contents = (
-            stored.where(f"xxhash64(locator.file) IN ({', '.join(files)})")
-            .join(_broadcast_if_small(wanted), "locator", "left_semi")
-            .select("locator", _comparable_text().alias("text"))
-        )
-        contents = materialize_sized(contents)
+        fetched = _with_marks(stored.where(f"xxhash64(locator.file) IN ({', '.join(files)})"), wanted).where("marked")
+        contents = materialize_sized(fetched.select("locator", _comparable_text().alias("text")))
         original_texts = (
             hits.groupBy("original")
             .agg(F.expr("collect_set(slice) AS slice"))
@@ -158,9 +155,9 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     shielded(docs).write.parquet(f"{folder}/feed")
     ledger = DedupLedger(spark, f"{folder}/feed", f"{folder}/ledger")
     ledger.catch_up()
-    dropped = materialize_sized(ledger.groups().where("NOT kept").select("locator"))
-    landed = spark.read.parquet(ledger.feed).select("*", _locator())
-    return landed.join(_broadcast_if_small(dropped), "locator", "left_anti").drop("locator").toDF(*docs.columns)
+    landed = spark.read.parquet(ledger.feed)
+    marked = _with_marks(landed.select("*", _locator()), _row_masks(ledger.groups().where("NOT kept")))
+    return marked.where("NOT marked").select(*landed.columns).toDF(*docs.columns)
 
 
 def _comparable_text() -> Column:
@@ -173,7 +170,15 @@ def _locator() -> Column:
     return F.struct(file.alias("file"), F.col("_metadata.row_index").alias("row")).alias("locator")
 
 
-def _broadcast_if_small(locators: DataFrame) -> DataFrame:
-    """Spares the texts a shuffle where the measured size allows it; otherwise Spark picks the join."""
-    (size,) = locators.selectExpr("coalesce(sum(octet_length(locator.file) + 64), 0)").first()
-    return F.broadcast(locators) if size <= MAX_BROADCAST_BYTES else locators
+def _row_masks(located: DataFrame) -> DataFrame:
+    """A set of locators as one ``mask`` per ``block`` of 64 rows."""
+    bit = "shiftleft(1L, int(locator.row % 64))"
+    return materialize_sized(located.groupBy(F.expr(_BLOCK)).agg(F.expr(f"bit_or({bit}) AS mask")))
+
+
+def _with_marks(rows: DataFrame, masks: DataFrame) -> DataFrame:
+    """Add whether each row is ``marked``. Where the measured size of the masks allows it, no text is shuffled."""
+    (size,) = masks.selectExpr("coalesce(sum(octet_length(block.file) + 64), 0)").first()
+    sized = F.broadcast(masks) if size <= MAX_BROADCAST_BYTES else masks
+    joined = rows.selectExpr("*", _BLOCK).join(sized, "block", "left")
+    return joined.withColumn("marked", F.expr("getbit(mask, int(locator.row % 64)) <=> 1"))
