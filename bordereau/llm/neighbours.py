@@ -41,7 +41,7 @@ MIN_RECALL = 0.95
 SIGNIFICANCE = 0.002
 
 _SAMPLE_PER_LIST = 16
-_FITTING_ROUNDS = 10
+_FITTING_PASSES = 10
 _FIRST_WAVE = 4
 _WAVE_GROWTH = 64
 _ROUTED_AT_ONCE = 1024
@@ -90,7 +90,8 @@ def build_index(
     centres = _fit_centres(polar(as_matrix(sample["vector"]))[1], lists)
 
     listed = materialize_sized(vectors.withColumn("list", _nearest_lists(centres, 0, 1)[0]))
-    segments_per_list = np.zeros(lists, int)
+    # No segment is more than twice an average list, so a crowded list costs its tasks no more than any other.
+    segments_per_list, segment_vectors = np.zeros(lists, int), min(segment_vectors, 2 * count / lists)
     for number, size in listed.groupBy("list").count().collect():
         segments_per_list[number] = math.ceil(size / segment_vectors)
 
@@ -152,7 +153,7 @@ def _fit_centres(directions: np.ndarray, lists: int) -> np.ndarray:
     """Spherical k-means, started from the first rows of a sample in random order."""
     directions = directions.astype(np.float32)
     centres, chunks = directions[:lists].copy(), np.array_split(directions, len(directions) // _ROUTED_AT_ONCE + 1)
-    for _ in range(_FITTING_ROUNDS):
+    for _ in range(_FITTING_PASSES):
         sums = np.zeros_like(centres)
         for chunk in chunks:
             np.add.at(sums, (chunk @ centres.T).argmax(axis=1), chunk)
