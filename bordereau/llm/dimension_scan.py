@@ -19,7 +19,7 @@ HIT_SCHEMA = "query_id long, vec_id long, score double"
 _TILE_QUERIES = 256
 _TILE_PAIRS = 8192
 # While more pairs than this share are open, a matrix product of a whole block is cheaper than picking them out.
-_DENSE_SHARE = 0.05
+_DENSE_SHARE = 0.2
 _ROUNDING_SLACK = 1e-4
 
 
@@ -101,13 +101,15 @@ def surviving_pairs(
     for asking, stored, limit in steps:
         distances += np.square(asking).sum(axis=1)[:, None] + np.square(stored).sum(axis=1) - 2 * asking @ stored.T
         is_open &= distances <= limit * reach
-        if is_open.mean() < _DENSE_SHARE:
+        if np.count_nonzero(is_open) < _DENSE_SHARE * is_open.size:
             break
-    rows, columns = np.nonzero(is_open)
-    distances, reach = distances[rows, columns], reach[rows, columns]
+    pairs = np.flatnonzero(is_open)
+    distances, reach = distances.take(pairs), reach.take(pairs)
+    rows, columns = np.divmod(pairs, len(segment.ids))
     for asking, stored, limit in steps:
-        distances += np.square(asking[rows] - stored[columns]).sum(axis=1)
-        passed = distances <= limit * reach
+        gaps = asking.take(rows, axis=0) - stored.take(columns, axis=0)
+        distances += np.einsum("pd,pd->p", gaps, gaps)
+        passed = np.flatnonzero(distances <= limit * reach)
         rows, columns, distances, reach = rows[passed], columns[passed], distances[passed], reach[passed]
     return rows, columns
 
