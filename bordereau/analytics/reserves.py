@@ -15,7 +15,8 @@ def develop_to_ultimate(triangle: DataFrame) -> DataFrame:
     """Each report month's latest ``paid`` amount, grown as the older months of its coverage grew from that age on.
 
     The factor from one age to the next is the ratio of what the months that have both ages had paid. It is 1 where
-    either sum is not positive, and beyond the oldest age. A window holds one coverage's cells, not its claims.
+    either sum is not positive, and beyond the oldest age; a projection too large for its type is null. A window
+    holds one coverage's cells, not its claims.
     """
     coverage = Window.partitionBy("cov_code")
     same_age = coverage.orderBy("age").rangeBetween(0, 0)
@@ -24,12 +25,12 @@ def develop_to_ultimate(triangle: DataFrame) -> DataFrame:
         "next_paid", F.lead("paid").over(Window.partitionBy("cov_code", "report_month").orderBy("age"))
     )
     before, after = (F.sum(F.expr(value)).over(same_age) for value in ("nvl2(next_paid, paid, NULL)", "next_paid"))
-    growth = F.when((before > 0) & (after > 0), F.log(after.cast("double") / before)).otherwise(0)
+    growth = F.when((before > 0) & (after > 0), after.cast("double") / before).otherwise(1)
     return (
         cells.withColumn("growth", F.when(F.col("report_month") == F.min("report_month").over(same_age), growth))
-        .withColumn("to_ultimate", F.exp(F.sum("growth").over(later_ages)).cast("decimal(18,6)"))
+        .withColumn("to_ultimate", F.product("growth").over(later_ages).try_cast("decimal(18,6)"))
         .where("next_paid IS NULL")
-        .selectExpr(*triangle.columns, "to_ultimate", f"CAST(paid * to_ultimate AS {MONEY}) AS ultimate")
+        .selectExpr(*triangle.columns, "to_ultimate", f"try_cast(paid * to_ultimate AS {MONEY}) AS ultimate")
         .selectExpr("*", f"CAST(ultimate - paid AS {MONEY}) AS unpaid")
     )
 

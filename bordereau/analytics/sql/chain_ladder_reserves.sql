@@ -23,12 +23,12 @@ factors AS (
     GROUP BY ALL
 ),
 developed AS (
-    SELECT c.*, coalesce(product(factor), 1)::DECIMAL(18,6) AS to_ultimate
+    SELECT c.*, TRY_CAST(coalesce(product(factor ORDER BY f.age DESC), 1) AS DECIMAL(18,6)) AS to_ultimate
     FROM cells c LEFT JOIN factors f ON f.cov_code IS NOT DISTINCT FROM c.cov_code AND f.age >= c.age
     WHERE c.age = date_diff('month', report_month, DATE '2025-06-01')
     GROUP BY ALL
 )
 SELECT report_month, cov_code, age::INT AS age, paid::DECIMAL(18,2) AS paid, incurred::DECIMAL(18,2) AS incurred,
-       to_ultimate, round(developed.paid * to_ultimate, 2)::DECIMAL(18,2) AS ultimate,
+       to_ultimate, TRY_CAST(round(developed.paid * to_ultimate, 2) AS DECIMAL(18,2)) AS ultimate,
        (ultimate - developed.paid)::DECIMAL(18,2) AS unpaid
 FROM developed
