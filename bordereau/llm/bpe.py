@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bordereau.llm.batches import SLICE_BYTES, map_texts, per_text, slice_bounds
 from bordereau.llm.bpe_rules import BpeRules, interleave
 from bordereau.llm.ragged import Ragged
+from bordereau.llm.selection import most_used
 from bordereau.llm.transducer import Transducer, compile_transducer
 from bordereau.sources.scratch import session_folder
 
@@ -57,13 +58,13 @@ def compile_codec(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_
     """A codec for the ``tokenizer`` definition that looks up the words most frequent in all of ``docs``.
 
     The lexicon holds at most ``lexicon_words`` words of up to 48 bytes, which bounds what is collected and shipped.
-    Repeated rows all count, ties go to the smaller word, and an empty table gives a lexicon of the added tokens. All
+    Repeated rows all count, ties go to the smaller hash, and an empty table gives a lexicon of the added tokens. All
     other words are merged when they are met.
     """
     spark = docs.sparkSession
     rules = BpeRules(tokenizer)
     shared_rules = spark.sparkContext.broadcast(rules)
-    frequent = _word_counts(docs, shared_rules).where("uses > 1").orderBy(F.desc("uses"), "word").limit(lexicon_words)
+    frequent = most_used(_word_counts(docs, shared_rules).where("uses > 1"), "word", lexicon_words)
     name = f"lexicon-{uuid.uuid4().hex}.fst"
     file = session_folder(spark, "lexicon") / name
     file.write_bytes(compile_lexicon(frequent.toArrow()["word"].to_pylist(), rules))

@@ -28,6 +28,7 @@ from bordereau.llm.dimension_scan import (
     scan,
     scan_exactly,
 )
+from bordereau.llm.selection import hash_sample
 from bordereau.sources.scratch import materialize_sized
 
 logger = logging.getLogger(__name__)
@@ -85,7 +86,7 @@ def build_index(
         return VectorIndex(rotation, np.zeros((0, 1)), np.zeros(0, int), spark.createDataFrame([], SEGMENT_SCHEMA))
 
     vectors = materialize_sized(_one_per_id(embeddings, dimensions))
-    sample = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(max(sample_values // dimensions, 1)).toArrow()
+    sample = hash_sample(vectors, F.xxhash64(F.lit(seed), "vec_id"), max(sample_values // dimensions, 1)).toArrow()
     lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_PER_LIST))
     centres = _fit_centres(polar(as_matrix(sample["vector"]))[1], lists)
 
@@ -117,7 +118,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, min_recall: float = M
     if not (lists and count):
         return Neighbours(found, 0, 1.0)
 
-    audit = queries.orderBy(F.xxhash64("query_id")).limit(AUDIT_QUERIES).toArrow()
+    audit = hash_sample(queries, F.xxhash64("query_id"), AUDIT_QUERIES, count).toArrow()
     truth = _true_neighbours(index, audit, k)
     wanted = _probes_needed(index, audit, truth, (1 + min_recall) / 2)
     probed, groups = 0, math.ceil(count / QUERIES_PER_TASK)
