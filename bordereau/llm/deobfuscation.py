@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from bordereau.llm.batches import per_text
 from bordereau.llm.grams import gram_counts, gram_hash
 from bordereau.llm.ragged import Ragged, offsets_of
+from bordereau.llm.selection import most_used
 from bordereau.llm.words import code_points, fold_letter, folded_letters, spans_of, split_at_spaces
 
 MODEL_ORDER = 4
@@ -74,6 +75,8 @@ class CharacterModel:
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         self.grams, self.counts = grams, counts
         self._step = lru_cache(_CACHE_ENTRIES)(self._compute_step)
+        self._short_probability = lru_cache(_CACHE_ENTRIES)(self._compute_probability)
+        self._short_count = lru_cache(_CACHE_ENTRIES)(self._count)
         self._cached_reading = lru_cache(_CACHE_ENTRIES)(self.best_reading)
 
     def __reduce__(self):
@@ -81,11 +84,7 @@ class CharacterModel:
 
     def cost(self, context: str, character: str) -> float:
         """The negative log probability of ``character`` after ``context``, in which a space starts the word."""
-        probability = _UNSEEN_CHARACTER
-        for start in range(len(context), -1, -1):
-            seen = self._count(context[start:] + character) + _PRIOR_WEIGHT * probability
-            probability = seen / (self._count(context[start:]) + _PRIOR_WEIGHT)
-        return -math.log(probability)
+        return -math.log(self._compute_probability(context + character))
 
     def best_reading(self, stretch: str) -> str:
         """Viterbi search; a state is a position in the stretch and the model's context there."""
@@ -126,6 +125,12 @@ class CharacterModel:
             return (context + letter)[1 - MODEL_ORDER :], self.cost(context, letter)
         return " ", 0.0 if context == " " else self.cost(context, " ")
 
+    def _compute_probability(self, gram: str) -> float:
+        """That of the last character after the others, drawn towards that after one character less."""
+        prior = self._short_probability(gram[1:]) if len(gram) > 1 else _UNSEEN_CHARACTER
+        contexts = self._short_count(gram[:-1])
+        return (self._count(gram) + _PRIOR_WEIGHT * prior) / (contexts + _PRIOR_WEIGHT) if contexts else prior
+
     def _count(self, gram: str) -> int:
         key = np.uint64(gram_hash(gram))
         at = self.grams.searchsorted(key)
@@ -144,7 +149,7 @@ class Deobfuscator:
 def train_deobfuscator(docs: DataFrame, model_grams: int = MODEL_GRAMS) -> Deobfuscator:
     """Count the n-grams of all ``docs``. The model keeps the ``model_grams`` most frequent and backs off for others."""
     counts = gram_counts(docs.select(F.lit(0).alias("label"), "text"), range(MODEL_ORDER + 1))
-    kept = counts.orderBy(F.desc("uses"), "gram").limit(model_grams).toArrow()
+    kept = most_used(counts, "gram", model_grams).toArrow()
     grams = kept["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     model = CharacterModel(grams[order], kept["uses"].to_numpy()[order])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bordereau.llm.batches import map_texts, per_text
 from bordereau.llm.deobfuscation import Deobfuscator, train_deobfuscator
 from bordereau.llm.ragged import Ragged
+from bordereau.llm.selection import hash_sample
 from bordereau.llm.words import letter_words
 from bordereau.sources.scratch import staged
 
@@ -68,13 +69,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     Without toxic examples, as from empty tables, every score is near zero.
     """
     deobfuscator = train_deobfuscator(docs)
-    sample = (
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.expr("max(toxic = 1) AS toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    by_id = known.groupBy("doc_id").agg(F.expr("max(toxic = 1) AS toxic"))
+    sample = hash_sample(by_id, F.xxhash64("doc_id"), max_examples)
     matched = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     labelled = matched.groupBy("doc_id", "toxic").agg(F.expr("min(text) AS text"))
     with staged(labelled.groupBy("text").agg(F.expr("max(toxic) AS toxic"))) as examples:
