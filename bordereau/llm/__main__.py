@@ -14,6 +14,9 @@ QUERIES = (
     queries.balanced_shards,
     queries.simhash_classes,
     queries.substring_dedup,
+    queries.manifest_audit,
+    queries.url_verdicts,
+    queries.ranked_documents,
 )
 
 if __name__ == "__main__":

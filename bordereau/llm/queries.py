@@ -7,6 +7,8 @@ from bordereau.llm.bpe import compile_codec
 from bordereau.llm.corpus import ids_and_texts, read_corpus_table, read_documents, read_tokenizer, single_spaced
 from bordereau.llm.exact_dedup import DedupLedger
 from bordereau.llm.language_id import train_language_identifier
+from bordereau.llm.lexical_search import rank_documents
+from bordereau.llm.manifest import write_manifest
 from bordereau.llm.neighbours import build_index, search
 from bordereau.llm.packing import cut_into_pieces, place_pieces
 from bordereau.llm.sharding import assign_shards
@@ -14,8 +16,9 @@ from bordereau.llm.simhash import near_duplicate_classes
 from bordereau.llm.substring_dedup import remove_repeated_passages
 from bordereau.llm.token_store import TokenStore, stored_keys, write_token_store
 from bordereau.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
+from bordereau.llm.url_filter import ALLOW, BLOCK, UrlFilter, rule_table
 from bordereau.sources.scratch import session_folder
-from bordereau.sources.tables import table_path
+from bordereau.sources.tables import read_named_table, table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -25,6 +28,15 @@ SHARDS = 24
 NEIGHBOURS = 20
 QUERY_STRIDE = 20
 
+# Verdict, host and start of the path of each rule for crawled pages.
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+
 EXACT_DEDUP_SQL = r"""
 WITH normalised AS (
     SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents
@@ -56,6 +68,46 @@ FROM texts LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
 
+URL_VERDICTS_SQL = """
+WITH rules(verdict, host, path) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+           ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages
+), urls AS (
+    SELECT page_id, translate(part.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, part.path
+    FROM parts
+)
+SELECT u.*, r.host || r.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+RANKED_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), counts AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS total FROM counts
+), scores AS (
+    SELECT item_id, doc_id, sum(floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * documents // total))))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item) JOIN counts USING (term), corpus
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 10
+"""
+
 
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Per document, the number and the digest of its byte-level BPE ids, and the digest of their decoding."""
@@ -151,6 +203,30 @@ def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
+def manifest_audit(spark: SparkSession, source: str, copy: str | None = None, target: str | None = None) -> DataFrame:
+    """Store the documents' Merkle manifest in ``target``, and check those in ``copy``, or themselves, against it."""
+    return audit_report(read_documents(spark, source), read_documents(spark, copy or source), target)
+
+
+def audit_report(docs: DataFrame, copy: DataFrame, target: str | None = None) -> DataFrame:
+    """The audit of a ``copy`` against the manifest of ``docs``, with the digest of each proof in its place."""
+    manifest = write_manifest(docs, target or str(session_folder(docs.sparkSession, "manifest")))
+    digest = "sha2(array_join(transform(proof, step -> step.before || step.after), ''), 256) AS proof_sha256"
+    audited = manifest.audit(copy)
+    return audited.selectExpr("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified", "status")
+
+
+def url_verdicts(spark: SparkSession, source: str, rules: str | None = None) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule. ``rules`` names a table of your own."""
+    listed = read_named_table(spark, rules) if rules else rule_table(spark, URL_RULES)
+    return UrlFilter(listed).judge(read_corpus_table(spark, source, "pages"))
+
+
+def ranked_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, to see where the corpus may give its answers away."""
+    return rank_documents(read_documents(spark, source), read_corpus_table(spark, source, "benchmark"))
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, by its id alone; a row without an id is in none and is never learned from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

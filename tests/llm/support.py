@@ -20,12 +20,14 @@ DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "s
 OTHER_TABLES = {
     "labels": pa.schema({"doc_id": "int64", "toxic": "int32"}),
     "embeddings": pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float32())}),
+    "pages": pa.schema({"page_id": "int64", "url": "string"}),
+    "benchmark": pa.schema({"item_id": "int64", "text": "string"}),
 }
 
 # Names that the operators use for working and result columns.
 CLASHING_COLUMNS = (
     "_metadata _slice digest fingerprint group ids key label locator marks other part place position row score shard "
-    "size slot start toxic twin other_2"
+    "size slot start toxic twin other_2 tree index leaf block root proof host path rule verdict terms length rank"
 ).split()
 
 ODD_TEXTS = [
@@ -78,7 +80,8 @@ def read_rows(source: str, table: str, *columns: str) -> list[tuple]:
 
 def run_sql(source: str, statement: str) -> list[tuple]:
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{source}/documents.parquet'")
+        for name in ("documents", *OTHER_TABLES):
+            database.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
         return database.execute(statement).fetchall()
 
 

@@ -21,6 +21,10 @@ COLUMNS = {
     "grown_shard:int",
     queries.simhash_classes: "doc_id:bigint,fingerprint:string,component_id:bigint",
     queries.substring_dedup: "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
+    queries.manifest_audit: "doc_id:bigint,leaf:string,subroot:string,root:string,proof_sha256:string,"
+    "folded_root:string,verified:boolean,status:string",
+    queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string",
+    queries.ranked_documents: "item_id:bigint,rank:int,doc_id:bigint,score:bigint",
     corpus_pipeline.run: f"{PIECES},ids:binary",
 }
 
