@@ -40,6 +40,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
     def size(self) -> int:
         """Bytes in this file, or in everything below this folder."""
         return self._files.getContentSummary(self._path).getLength()

@@ -54,11 +54,19 @@ def materialize_sized(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:
-    """Like ``materialize_sized``, and the executors give up the shuffle files behind ``rows`` at once."""
-    with with_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """Like ``materialize_sized``, while ``releasing_shuffles``."""
+    with releasing_shuffles(rows.sparkSession):
         return materialize_sized(rows)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, the executors give up the shuffle files behind each action as soon as it ends.
+
+    Spark offers this only for a whole session, so do not run other queries on that session meanwhile.
+    """
+    return with_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize_sized``, but the files last only as long as a ``with`` block."""
