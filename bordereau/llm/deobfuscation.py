@@ -1,30 +1,33 @@
 """Restoring words disguised by leetspeak, spacing or repetition, by decoding a noisy channel.
 
-Each stretch of text that shows a sign of disguise becomes a lattice: every character may stand for itself, for a
-letter it resembles, or, if it is a separator or a repeat, for nothing. Viterbi search finds the reading with the
-least channel cost plus cost under a character language model of the corpus. All other text has one reading.
+Every whole text is a lattice: a sign may stand for a letter that it resembles, and a repeated character or a gap
+between two words may stand for nothing. Viterbi search finds the reading with the least channel cost plus cost under a
+character language model of the corpus.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
+import sys
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from bordereau.llm.batches import per_text
-from bordereau.llm.grams import gram_counts, gram_hash
-from bordereau.llm.ragged import Ragged, offsets_of
-from bordereau.llm.selection import most_used
-from bordereau.llm.words import code_points, fold_letter, folded_letters, spans_of, split_at_spaces
-
-MODEL_ORDER = 4
-MODEL_GRAMS = 500_000
+from bordereau.llm.character_model import (
+    CONTEXT_LENGTH,
+    NOTHING,
+    UNITS_PER_NAT,
+    CharacterModel,
+    contexts_before,
+    symbol_table,
+    train_character_model,
+)
+from bordereau.llm.ragged import Ragged
+from bordereau.llm.viterbi import NO_EDGE, Lattice, best_path
+from bordereau.llm.words import folded_letters
 
 # Signs, and the letters that each is written for.
 LOOKALIKES = {
@@ -51,90 +54,28 @@ LOOKALIKES = {
     "/\\": "a",
     "\\/": "v",
 }
-SEPARATORS = " .-_*~^/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}"
+SPACES = " \t\n\v\f\r\N{NO-BREAK SPACE}\N{EN SPACE}\N{EM SPACE}\N{THIN SPACE}\N{IDEOGRAPHIC SPACE}"
+SEPARATORS = SPACES + ".-_*~^/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 
-# Channel costs in nats. A sign that stands for itself ends the word, and pays for not being modelled.
+# Channel costs in nats.
 LOOKALIKE_COST = 1.5
-SPACING_COST = 0.7
 DOUBLING_COST = 4.0
 REPEAT_COST = 0.5
-PUNCTUATION_COST = 2.5
+# How much dearer it is to close a gap than to keep it: with a space, without one, and between single characters.
+SPLIT_COST = 4.0
+JOINER_COST = 0.75
+SPACED_OUT_COST = -2.0
+# A lookalike that is not read as a letter pays for not being modelled: less in a number, or as punctuation.
 SIGN_COST = 6.0
+USUAL_SIGN_COST = 2.5
 
-_PUNCTUATION = ".,;:!?'\"()-"
-_PRIOR_WEIGHT = 4.0
-_UNSEEN_CHARACTER = 1 / 64
-_SPACED_LETTERS = 3
-_CACHED_STRETCH_BYTES = 64
-_CACHE_ENTRIES = 60_000
-
-
-class CharacterModel:
-    """An interpolated character n-gram model of words, and the lattice search under it."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.grams, self.counts = grams, counts
-        self._step = lru_cache(_CACHE_ENTRIES)(self._compute_step)
-        self._short_probability = lru_cache(_CACHE_ENTRIES)(self._compute_probability)
-        self._short_count = lru_cache(_CACHE_ENTRIES)(self._count)
-        self._cached_reading = lru_cache(_CACHE_ENTRIES)(self.best_reading)
-
-    def __reduce__(self):
-        return CharacterModel, (self.grams, self.counts)
-
-    def cost(self, context: str, character: str) -> float:
-        """The negative log probability of ``character`` after ``context``, in which a space starts the word."""
-        return -math.log(self._compute_probability(context + character))
-
-    def best_reading(self, stretch: str) -> str:
-        """Viterbi search; a state is a position in the stretch and the model's context there."""
-        states = defaultdict(dict, {0: {" ": (0.0, None)}})
-        for at in range(len(stretch)):
-            paths = states.pop(at)
-            for width, reading, channel_cost in readings(stretch, at):
-                reached = states[at + width]
-                for context, (cost, trail) in paths.items():
-                    following, model_cost = self._step(context, reading)
-                    total = cost + channel_cost + model_cost
-                    if following not in reached or total < reached[following][0]:
-                        reached[following] = total, (reading, trail)
-        ends = states[len(stretch)]
-        _, trail = ends[min(ends, key=lambda context: ends[context][0] + self._step(context, " ")[1])]
-        backwards = []
-        while trail:
-            reading, trail = trail
-            backwards.append(reading)
-        return "".join(reversed(backwards))
-
-    def restore(self, texts: Ragged) -> Ragged:
-        """The texts with every suspect stretch replaced by its best reading."""
-        starts, ends = _suspect_stretches(texts)
-        content, parts, growth, done = texts.values.tobytes(), [], [], 0
-        for start, end in zip(starts.tolist(), ends.tolist()):
-            read = self._cached_reading if end - start <= _CACHED_STRETCH_BYTES else self.best_reading
-            parts += content[done:start], read(content[start:end].decode()).encode()
-            growth.append(len(parts[-1]) - (end - start))
-            done = end
-        shifts = offsets_of(np.array(growth))[np.searchsorted(starts, texts.offsets)]
-        return Ragged(np.frombuffer(b"".join([*parts, content[done:]]), np.uint8), texts.offsets + shifts)
-
-    def _compute_step(self, context: str, reading: str) -> tuple[str, float]:
-        if not reading:
-            return context, 0.0
-        if letter := fold_letter(reading):
-            return (context + letter)[1 - MODEL_ORDER :], self.cost(context, letter)
-        return " ", 0.0 if context == " " else self.cost(context, " ")
-
-    def _compute_probability(self, gram: str) -> float:
-        """That of the last character after the others, drawn towards that after one character less."""
-        prior = self._short_probability(gram[1:]) if len(gram) > 1 else _UNSEEN_CHARACTER
-        contexts = self._short_count(gram[:-1])
-        return (self._count(gram) + _PRIOR_WEIGHT * prior) / (contexts + _PRIOR_WEIGHT) if contexts else prior
-
-    def _count(self, gram: str) -> int:
-        key = np.uint64(gram_hash(gram))
-        at = self.grams.searchsorted(key)
-        return int(self.counts[at]) if at < len(self.grams) and self.grams[at] == key else 0
+_PUNCTUATION = "!("
+# The edges of a choice; a fourth is the second letter of a sign that has two.
+_PLAIN, _OMITTED, _FIRST_LETTER = range(3)
+# Surrogates, which no valid text holds, stand for each sign of two characters and for the end of a text.
+_STAND_INS = {sign: chr(0xD800 + number) for number, sign in enumerate(LOOKALIKES) if len(sign) > 1}
+_END = chr(0xDFFF)
+_CODEC = ("utf-32-le", "surrogatepass")
 
 
 @dataclass(frozen=True)
@@ -143,67 +84,109 @@ class Deobfuscator:
 
     def restore(self, text: Column | str) -> Column:
         """The whole text with its disguised words restored; empty for null."""
-        return per_text(text, lambda texts: self.model.value.restore(texts).to_bytes().cast(pa.string()), "string")
-
-
-def train_deobfuscator(docs: DataFrame, model_grams: int = MODEL_GRAMS) -> Deobfuscator:
-    """Count the n-grams of all ``docs``. The model keeps the ``model_grams`` most frequent and backs off for others."""
-    counts = gram_counts(docs.select(F.lit(0).alias("label"), "text"), range(MODEL_ORDER + 1))
-    kept = most_used(counts, "gram", model_grams).toArrow()
-    grams = kept["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(grams)
-    model = CharacterModel(grams[order], kept["uses"].to_numpy()[order])
-    return Deobfuscator(docs.sparkSession.sparkContext.broadcast(model))
-
-
-def readings(stretch: str, at: int) -> Iterator[tuple[int, str, float]]:
-    """The lattice edges that leave position ``at``: characters consumed, their reading, and its channel cost."""
-    character = stretch[at]
-    if character == " " or fold_letter(character):
-        yield 1, character, 0.0
-    else:
-        yield 1, character, PUNCTUATION_COST if character in _PUNCTUATION else SIGN_COST
-    for sign in dict.fromkeys((character, stretch[at : at + 2])):
-        for letter in LOOKALIKES.get(sign, ""):
-            yield len(sign), letter, LOOKALIKE_COST
-    if character in SEPARATORS and 0 < at < len(stretch) - 1:
-        yield 1, "", SPACING_COST
-    elif at and character.lower() == stretch[at - 1].lower():
-        yield 1, "", REPEAT_COST if at > 1 and character.lower() == stretch[at - 2].lower() else DOUBLING_COST
+        return per_text(text, lambda texts: restore(texts, self.model.value).to_bytes().cast(pa.string()), "string")
+
+
+class Readings(NamedTuple):
+    """Texts as code points, and the ``lattice`` of what those from ``starts`` to ``ends`` may stand for."""
+
+    points: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    lattice: Lattice
+
+    def along(self, path: np.ndarray) -> Ragged:
+        """The texts as one path through the lattice reads them."""
+        points, omitted, replaced = self.points.copy(), path == _OMITTED, np.flatnonzero(path >= _FIRST_LETTER)
+        points[self.starts[replaced]] = self.lattice.symbols[replaced, path[replaced]] + (ord("a") - 1)
+        gone = Ragged.cut(np.arange(len(points)), self.starts[omitted], (self.ends - self.starts)[omitted])
+        joined = np.delete(points, gone.values).tobytes().decode(*_CODEC)
+        for sign, stand_in in _STAND_INS.items():
+            joined = joined.replace(stand_in, sign)
+        return Ragged.of_bytes([text.encode() for text in joined.split(_END)[:-1]])
+
+
+def train_deobfuscator(docs: DataFrame) -> Deobfuscator:
+    """Learn spelling from all ``docs``."""
+    return Deobfuscator(docs.sparkSession.sparkContext.broadcast(train_character_model(docs)))
+
+
+def restore(texts: Ragged, model: CharacterModel) -> Ragged:
+    readings = readings_of(texts)
+    return readings.along(best_path(readings.lattice, model))
+
+
+def readings_of(texts: Ragged) -> Readings:
+    """The choices in some texts: every lookalike, every repeat, and every gap whose closing could join two letters."""
+    joined = "".join(text.decode() + _END for text in texts.to_byte_strings())
+    for sign, stand_in in _STAND_INS.items():
+        joined = joined.replace(sign, stand_in)
+    points = np.frombuffer(joined.encode(*_CODEC), np.uint32)
+    letters, symbols = folded_letters().take(points), symbol_table().take(points)
+    lookalike = _lookalike_symbols()[0].take(points) > 0
+    readable = (letters > 0) | lookalike
+    folded = np.where(lookalike, points, letters)
+    repeat = readable & (folded == np.roll(folded, 1))
+    gap_starts, gap_ends, gap_costs, spaced_out = _gaps(points, readable)
+
+    is_choice = lookalike | repeat
+    is_choice[gap_starts] = True
+    starts = np.flatnonzero(is_choice)
+    ends, gaps, signs = starts + 1, ~readable[starts], np.flatnonzero(lookalike[starts])
+    ends[gaps] = gap_ends
+
+    edges, costs = np.zeros((len(starts), 4), np.uint8), np.zeros((len(starts), 4), np.float32)
+    edges[:, _PLAIN], edges[:, _OMITTED] = symbols[starts], NOTHING
+    edges[signs, _FIRST_LETTER:] = _lookalike_symbols()[:, points[lookalike]].T
+    costs[:, _OMITTED] = np.where(repeat[starts - 1], REPEAT_COST, DOUBLING_COST)
+    costs[gaps, _PLAIN], costs[gaps, _OMITTED] = (-gap_costs).clip(0), gap_costs.clip(0)
+    costs[signs, :_FIRST_LETTER] += _sign_costs(points, lookalike, (letters > 0) | spaced_out)[:, None]
+    costs[:, _FIRST_LETTER:] = LOOKALIKE_COST
+    exists = edges > 0
+    exists[:, _PLAIN], exists[:, _OMITTED] = True, gaps | repeat[starts]
+
+    following = ends + np.arange(CONTEXT_LENGTH)[:, None]
+    tails = np.where(following < np.append(starts, len(points))[1:], symbols.take(following, mode="clip"), NOTHING)
+    units = np.where(exists, np.int16(costs * UNITS_PER_NAT), NO_EDGE)
+    return Readings(points, starts, ends, Lattice(edges, units, contexts_before(symbols, starts), tails))
+
+
+def _gaps(points: np.ndarray, readable: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, end and cost of each run of separators between readable characters, and marks on spaced-out characters."""
+    starts, ends = _runs(_marked(SEPARATORS).take(points))
+    between = readable[starts - 1] & readable[ends]
+    starts, ends = starts[between], ends[between]
+    single = readable & ~np.roll(readable, 1) & ~np.roll(readable, -1)
+    between_singles, spaced_out = single[starts - 1] & single[ends], np.zeros_like(single)
+    spaced_out[starts[between_singles] - 1] = spaced_out[ends[between_singles]] = True
+    spaces = np.cumsum(_marked(SPACES).take(points), dtype=np.int32)
+    costs = np.select([between_singles, spaces[ends] > spaces[starts - 1]], [SPACED_OUT_COST, SPLIT_COST], JOINER_COST)
+    return starts, ends, costs, spaced_out
+
+
+def _sign_costs(points: np.ndarray, lookalike: np.ndarray, wordlike: np.ndarray) -> np.ndarray:
+    """What each lookalike costs as itself, by whether its run touches a letter or is spaced out like one."""
+    starts, ends = _runs(lookalike)
+    in_word = np.repeat(wordlike[starts - 1] | wordlike[starts] | wordlike[ends], ends - starts)
+    return np.where(in_word & ~_marked(_PUNCTUATION)[points[lookalike]], SIGN_COST, USUAL_SIGN_COST)
+
+
+def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    changes = np.flatnonzero(marks != np.roll(marks, 1))
+    return changes[::2], changes[1::2]
 
 
 @cache
 def _marked(characters: str) -> np.ndarray:
-    table = np.zeros(len(folded_letters()), bool)
+    table = np.zeros(sys.maxunicode + 1, bool)
     table[list(map(ord, characters))] = True
     return table
 
 
-def _suspect_stretches(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """The byte ranges, in order, of words that look disguised and of runs of single characters."""
-    (words, uses), spans = split_at_spaces(texts)
-    disguised, single = _signs_of_disguise(code_points(words)[0])
-    runs = spans_of(uses, single[uses.values])
-    spaced = runs.ends - runs.starts >= _SPACED_LETTERS
-    alone = np.flatnonzero((disguised & ~single)[uses.values])
-    first_words = np.sort(np.concatenate((alone, runs.starts[spaced])))
-    last_words = np.sort(np.concatenate((alone, runs.ends[spaced] - 1)))
-    return spans.starts[first_words], spans.ends[last_words]
-
-
-def _signs_of_disguise(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Per word: whether it mixes letters with signs or stutters, and whether it is one letter or lookalike."""
-    points, places = words.values, words.positions()
-
-    def behind(marks: np.ndarray, steps: int = 1) -> np.ndarray:
-        return np.roll(marks, steps) & (places >= steps)
-
-    folded = folded_letters()[points]
-    letter, lookalike = folded > 0, _marked("".join(LOOKALIKES))[points]
-    separator, punctuation = _marked(SEPARATORS)[points], _marked(_PUNCTUATION)[points]
-    doubled = letter & (folded == np.roll(folded, 1)) & (places > 0)
-    mixed = letter & behind(lookalike | separator) | lookalike & ~punctuation & behind(letter)
-    stutters = doubled & (behind(doubled) | behind(doubled, 2))
-    disguised = words.holding(mixed | stutters).sums() > 0
-    single = words.holding(np.where(places == 0, ~(letter | lookalike), ~punctuation)).sums() == 0
-    return disguised, single
+@cache
+def _lookalike_symbols() -> np.ndarray:
+    """For every code point, the symbols of the first and of the second letter that it is written for, or 0."""
+    table = np.zeros((2, sys.maxunicode + 1), np.uint8)
+    for sign, letters in LOOKALIKES.items():
+        table[: len(letters), ord(_STAND_INS.get(sign, sign))] = symbol_table()[list(map(ord, letters))]
+    return table

@@ -1,8 +1,8 @@
 """Toxicity scores of texts whose disguised words have first been restored.
 
-The classifier is a noisy-or: every word, and every stem of four to seven letters, has a weight of at least zero, and
-``score = 1 - exp(-(base + weights per hundred words))``. Harmless words thus never outvote an insult, and a word that
-merely stands near insults in the examples gets no weight, because the insults already explain those labels.
+The classifier is a noisy-or: every word, and every stem of three to seven letters, has a weight of at least zero, and
+``score = 1 - exp(-(base + weights in the worst window of words))``. More text can thus never lower a score, and a word
+that merely stands near insults in the examples gets no weight, because the insults already explain those labels.
 """
 
 from dataclasses import dataclass
@@ -11,35 +11,61 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.llm.batches import map_texts, per_text
-from bordereau.llm.deobfuscation import Deobfuscator, train_deobfuscator
-from bordereau.llm.ragged import Ragged
+from bordereau.llm.deobfuscation import Deobfuscator, restore, train_deobfuscator
+from bordereau.llm.ragged import Ragged, offsets_of
 from bordereau.llm.selection import hash_sample
 from bordereau.llm.words import letter_words
 from bordereau.sources.scratch import staged
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 30_000
-MAX_FEATURES = 20_000
-FEATURES_PER_EXAMPLE = 200
-STEM_LENGTHS = (4, 5, 6, 7)
+WINDOW_WORDS = 300
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 _MIN_LIFT = 4
 _PENALTY = 1.0
+_WINDOW_PASSES = 2
 _ITERATIONS = 200
+_UNITS_PER_WEIGHT = 10**6
 _STEM_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
 class Weights(NamedTuple):
-    """Feature hashes with their weights, and the weight of a text without any."""
+    """Sorted feature hashes with their weights in whole units, and the weight of a text without any."""
 
     features: np.ndarray
-    values: np.ndarray
+    units: np.ndarray
     base: float
 
+    @classmethod
+    def of(cls, features: np.ndarray, weights: np.ndarray, base: float) -> "Weights":
+        units = np.int64(np.round(weights * _UNITS_PER_WEIGHT))
+        order = np.argsort(features)
+        order = order[units[order] > 0]
+        return cls(features[order], units[order], base)
+
+    def worst_windows(self, texts: Ragged) -> tuple[np.ndarray, Ragged]:
+        """Per text, the greatest weight of ``WINDOW_WORDS`` consecutive words, and the features that make it up."""
+        words, uses = letter_words(texts)
+        features = _features_of(words)
+        known = features.where(np.isin(features.values, self.features))
+        by_word = known.holding(self.units[np.searchsorted(self.features, known.values)]).sums()
+        # Some worst window starts at a word with a weight, so only those are looked at.
+        at = np.flatnonzero(by_word[uses.values])
+        owners = np.searchsorted(uses.offsets, at, "right") - 1
+        ends = np.searchsorted(at, np.minimum(at + WINDOW_WORDS, uses.offsets[owners + 1]))
+        running = offsets_of(by_word[uses.values[at]])
+        sums = running[ends] - running[:-1]
+        worst = np.lexsort((-sums, owners))[np.diff(owners, prepend=-1) > 0]
+
+        totals, starts, lengths = np.zeros((3, len(texts)), np.int64)
+        totals[owners[worst]], starts[owners[worst]], lengths[owners[worst]] = sums[worst], worst, ends[worst] - worst
+        return totals / _UNITS_PER_WEIGHT, known.spell_out(Ragged.cut(uses.values[at], starts, lengths))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -50,13 +76,8 @@ class ToxicityModel:
         """From 0 to 1, by the whole text alone, however long. A null or empty text gets the lowest score."""
 
         def score_texts(texts: Ragged) -> pa.Array:
-            weights = self.weights.value
-            words, uses = letter_words(self.deobfuscator.model.value.restore(texts))
-            features = _features_of(words)
-            known = features.where(np.isin(features.values, weights.features))
-            by_word = known.holding(weights.values[np.searchsorted(weights.features, known.values)]).sums(float)
-            evidence = uses.holding(by_word[uses.values]).sums(float) * _share_of_a_word(uses)
-            return pa.array(-np.expm1(-weights.base - evidence))
+            evidence, _ = self.weights.value.worst_windows(restore(texts, self.deobfuscator.model.value))
+            return pa.array(-np.expm1(-self.weights.value.base - evidence))
 
         return per_text(text, score_texts, "double")
 
@@ -64,6 +85,9 @@ class ToxicityModel:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn spelling from all ``docs``, and toxicity from a hash sample of at most ``max_examples`` of ``labels``.
 
+    A clean example counts as its average window, and a toxic one as its worst. Which that is depends on the weights, so
+    windows and weights are chosen in turn.
+
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either teach nothing, and other columns are ignored.
     An id with several texts lends its smallest. Equal texts are one example, which is toxic if any of its labels is 1.
     Without toxic examples, as from empty tables, every score is near zero.
@@ -74,18 +98,18 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     sample = hash_sample(by_id, F.xxhash64("doc_id"), max_examples)
     matched = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     labelled = matched.groupBy("doc_id", "toxic").agg(F.expr("min(text) AS text"))
-    with staged(labelled.groupBy("text").agg(F.expr("max(toxic) AS toxic"))) as examples:
-        toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
-        with staged(_feature_rates(examples, deobfuscator)) as rates:
-            weights = _fit(_evidence_in_toxic_examples(rates, toxic, clean).toArrow(), toxic, clean)
+    distinct = labelled.groupBy("text").agg(F.expr("if(max(toxic), xxhash64(text), NULL) AS example"))
+    with staged(distinct.withColumn("text", deobfuscator.restore("text"))) as examples:
+        toxic, clean = examples.selectExpr("count(example)", "count_if(example IS NULL)").first()
+        telling = _telling_features(examples, toxic, clean).toArrow().sort_by("feature")
+        features, toxic_examples, clean_uses = (column.to_numpy() for column in telling.columns)
+        weights = Weights.of(features, np.log1p(toxic_examples / (clean_uses + 10)), 0.0)
+        for _ in range(_WINDOW_PASSES):
+            evidence = _worst_windows(examples.where("example IS NOT NULL"), weights).toArrow()
+            weights = _fit(evidence, features, clean_uses, toxic, clean)
     return ToxicityModel(deobfuscator, docs.sparkSession.sparkContext.broadcast(weights))
 
 
-def _share_of_a_word(uses: Ragged) -> np.ndarray:
-    """What one occurrence counts in each text: 1 in a very short one, and towards a rate per hundred words."""
-    return 1 / (1 + uses.lengths / 100)
-
-
 def _features_of(words: Ragged) -> Ragged:
     """Per word, hashes of its stems and of the whole word."""
     terms = words.values * _STEM_BASE ** (words.positions() + 1).astype(np.uint64)
@@ -98,59 +122,49 @@ def _features_of(words: Ragged) -> Ragged:
     return Ragged.of_lengths(hashes[present].view(np.int64), present.sum(axis=1))
 
 
-def _feature_rates(examples: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
-    """The ``rate`` of each ``feature`` per toxic ``example``. Clean ones count only in sum, under a null example."""
+def _telling_features(examples: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """Each ``feature`` that several toxic ``examples`` have and clean ones seldom use, with its ``clean_uses``."""
 
-    def rates_of(batch: pa.RecordBatch, texts: Ragged) -> pa.Table:
-        words, uses = letter_words(deobfuscator.model.value.restore(texts))
-        owners = uses.owners()
-        used = {"example": batch["example"].take(owners), "word": uses.values, "rate": _share_of_a_word(uses)[owners]}
+    def uses_of(batch: pa.RecordBatch, texts: Ragged) -> pa.Table:
+        words, uses = letter_words(texts)
+        owners, per_window = uses.owners(), WINDOW_WORDS / uses.lengths.clip(WINDOW_WORDS)
+        used = {"example": batch["example"].take(owners), "word": uses.values, "uses": per_window[owners]}
         by_word = _summed(pa.table(used), "word")
         features = _features_of(words).take(by_word["word"].to_numpy())
         return _summed(by_word.take(features.owners()).append_column("feature", pa.array(features.values)), "feature")
 
-    named = examples.selectExpr("IF(toxic, xxhash64(text), NULL) AS example", "text")
-    return map_texts(named, rates_of, "example long, feature long, rate double")
+    return (
+        map_texts(examples, uses_of, "example long, feature long, uses double")
+        .groupBy("feature")
+        .agg(F.expr("count(example) AS examples"), F.expr("sum(nvl2(example, 0, uses)) AS clean_uses"))
+        .where(f"examples > 1 AND examples * {clean} >= {_MIN_LIFT * toxic} * clean_uses")
+    )
 
 
-def _summed(rates: pa.Table, key: str) -> pa.Table:
-    totals = rates.group_by(["example", key], use_threads=False).aggregate([("rate", "sum")])
-    return totals.rename_columns({"rate_sum": "rate"})
+def _summed(uses: pa.Table, key: str) -> pa.Table:
+    totals = uses.group_by(["example", key], use_threads=False).aggregate([("uses", "sum")])
+    return totals.rename_columns({"uses_sum": "uses"})
 
 
-def _evidence_in_toxic_examples(rates: DataFrame, toxic: int, clean: int) -> DataFrame:
-    """Each toxic example's rates of its most telling features, with the features' summed ``clean_rate``."""
-    telling = (
-        rates.groupBy("feature")
-        .agg(
-            F.expr("count(example) AS examples"),
-            F.expr("sum(nvl2(example, rate, 0)) AS toxic_rate"),
-            F.expr("sum(nvl2(example, 0, rate)) AS clean_rate"),
-        )
-        .where(f"examples > 1 AND toxic_rate * {clean} >= {_MIN_LIFT * toxic} * clean_rate")
-        .selectExpr("feature", "clean_rate", f"round(toxic_rate / (clean_rate + {_PENALTY}), 6) AS odds")
-        .orderBy(F.desc("odds"), "feature")
-        .limit(MAX_FEATURES)
-    )
-    place = F.row_number().over(Window.partitionBy("example").orderBy(F.desc("odds"), "feature"))
-    return (
-        rates.where("example IS NOT NULL")
-        .join(F.broadcast(telling), "feature")
-        .withColumn("place", place)
-        .where(f"place <= {FEATURES_PER_EXAMPLE}")
-        .select("example", "feature", "rate", "clean_rate")
-    )
+def _worst_windows(examples: DataFrame, weights: Weights) -> DataFrame:
+    """One row for each use of a ``feature`` in the worst window of each ``example``, so a bounded number of them."""
+
+    def evidence_of(batch: pa.RecordBatch, texts: Ragged) -> pa.Table:
+        _, features = weights.worst_windows(texts)
+        return pa.table({"example": batch["example"].take(features.owners()), "feature": features.values})
+
+    return map_texts(examples, evidence_of, "example long, feature long")
 
 
-def _fit(evidence: pa.Table, toxic: int, clean: int) -> Weights:
+def _fit(evidence: pa.Table, features: np.ndarray, clean_uses: np.ndarray, toxic: int, clean: int) -> Weights:
     """Maximise the likelihood, less a penalty on the sum of weights, by expectation-maximisation. It is concave."""
-    rates = evidence["rate"].to_numpy()
+    evidence = evidence.sort_by([("example", "ascending"), ("feature", "ascending")])
     _, rows = np.unique(evidence["example"].to_numpy(), return_inverse=True)
-    features, first, columns = np.unique(evidence["feature"].to_numpy(), return_index=True, return_inverse=True)
-    exposure = np.bincount(columns, rates) + evidence["clean_rate"].to_numpy()[first] + _PENALTY
+    columns = np.searchsorted(features, evidence["feature"].to_numpy())
+    exposure = np.bincount(columns, minlength=len(features)) + clean_uses + _PENALTY
     weights, base = np.ones(len(features)), 0.01
     for _ in range(_ITERATIONS):
-        surprise = -1 / np.expm1(-base - np.bincount(rows, weights[columns] * rates, toxic))
-        weights *= np.bincount(columns, surprise[rows] * rates) / exposure
+        surprise = -1 / np.expm1(-base - np.bincount(rows, weights[columns], toxic))
+        weights *= np.bincount(columns, surprise[rows], len(features)) / exposure
         base = (base * surprise.sum() + 0.01) / (toxic + clean + 1)
-    return Weights(features, weights, float(base))
+    return Weights.of(features, weights, float(base))

@@ -1,9 +1,18 @@
 """The insults here, plain and disguised, are made up for the tests."""
 
+import random
+from itertools import product
+
+import numpy as np
 import pytest
 
-from bordereau.llm.queries import toxicity_scores
+from bordereau.llm import queries, viterbi
+from bordereau.llm.character_model import NOTHING, symbol_table
+from bordereau.llm.deobfuscation import Readings, readings_of
+from bordereau.llm.queries import toxicity_model, toxicity_scores
+from bordereau.llm.ragged import Ragged
 from bordereau.llm.toxicity import train_toxicity_model
+from bordereau.llm.viterbi import NO_EDGE, best_path
 from tests.llm.support import fold, frame_of, odd_documents, prose, read_rows
 from tests.support import rows_of
 
@@ -19,6 +28,9 @@ DISGUISES = {
     "S.T.U.P.I.D l-o-s-e-r": "STUPID loser",
     "stuuuuupid foooool worthlesssss": "stupid fool worthless",
     "iiddiioott": "idiot",
+    "you sttupid": "you stupid",
+    "you id iot": "you idiot",
+    "lo se r f\to\to\tl": "loser fool",
     "w 0 r t h 1 3 $ $": "worthless",
     "i|)i()t lo\u200bser": "idiot loser",
 }
@@ -44,14 +56,49 @@ def test_plain_text_is_left_as_it_is(spark, model):
     assert applied(spark, model.deobfuscator.restore, [*texts, None]) == [*texts, ""]
 
 
+def path_costs(readings: Readings, model, paths: np.ndarray) -> np.ndarray:
+    """The cost of each path, found by spelling out its whole text."""
+    choices = np.arange(paths.shape[1])
+    spelled = np.tile(symbol_table()[readings.points], (len(paths), 1))
+    for start, end in zip(readings.starts, readings.ends):
+        spelled[:, start:end] = NOTHING
+    spelled[:, readings.starts] = readings.lattice.symbols[choices, paths]
+    contexts, costs = np.zeros(len(paths), int), readings.lattice.costs[choices, paths].sum(axis=1)
+    for symbols in spelled.T:
+        contexts, step_costs = model.advance(contexts, symbols)
+        costs += step_costs
+    return costs
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_viterbi_finds_the_cheapest_of_all_paths(model, seed):
+    draw, spelling = random.Random(seed), model.deobfuscator.model.value
+    parts = ["1", "0", "$", " ", " ", ". ", ",", "()", "o", "o", "d", "id", "stu", "loser", "é"]
+    readings = readings_of(Ragged.of_bytes(["".join(draw.choices(parts, k=size)).encode() for size in (10, 0, 3)]))
+    paths = np.array(list(product(*(np.flatnonzero(costs != NO_EDGE) for costs in readings.lattice.costs))))
+    best = best_path(readings.lattice, spelling)
+    assert path_costs(readings, spelling, best[None]) == path_costs(readings, spelling, paths).min()
+    assert best.tolist() in paths.tolist()
+
+
+def test_a_long_chain_is_read_in_blocks_as_it_is_whole(model, monkeypatch):
+    spelling, text = model.deobfuscator.model.value, " ".join(prose(4, 300).replace(" ", "").replace("e", "3"))
+    readings = readings_of(Ragged.of_bytes([text.encode()]))
+    in_blocks = best_path(readings.lattice, spelling)
+    assert len(in_blocks) > 5 * viterbi.BLOCK_CHOICES
+    monkeypatch.setattr(viterbi, "BLOCK_CHOICES", len(in_blocks))
+    assert len(set(path_costs(readings, spelling, np.stack([in_blocks, best_path(readings.lattice, spelling)])))) == 1
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     scores = applied(spark, model.score, DISGUISES)
     assert scores == applied(spark, model.score, DISGUISES.values()) and min(scores) > 0.5
 
 
-def test_insults_at_the_end_of_a_long_text_count(spark, model):
-    clean, toxic = applied(spark, model.score, [prose(3, 50_000), prose(3, 50_000) + " you idiot" * 400])
-    assert clean < 0.1 and toxic > 0.5
+def test_one_insult_counts_in_full_however_much_clean_text_surrounds_it(spark, model):
+    long = prose(3, 300_000)
+    clean, toxic, alone = applied(spark, model.score, [long, f"{long} you idiot {long}", "you idiot"])
+    assert clean < 0.1 and toxic >= alone > 0.5
 
 
 def test_odd_rows_are_scored_as_clean(spark, model):
@@ -69,7 +116,28 @@ def test_without_labels_nothing_is_toxic(spark, corpus):
     assert rows_of(toxicity_scores(spark, corpus(odd_documents())), "predicted") == [(0,)] * len(odd_documents())
 
 
-def test_held_out_precision_and_recall_on_the_sample(spark, sample_folder):
+@pytest.fixture(scope="module")
+def sample_model(spark, sample_folder):
+    return toxicity_model(spark, str(sample_folder / "sf0.1"))
+
+
+@pytest.mark.parametrize(
+    "disguise",
+    [
+        lambda word: word[:2] + word[1:],
+        lambda word: f"{word[:2]} {word[2:]}",
+        lambda word: " ".join(word[at : at + 2] for at in range(0, len(word), 2)),
+        "\t".join,
+    ],
+    ids=["one doubled letter", "split once", "split into pairs", "spaced by tabs"],
+)
+def test_small_disguises_of_the_insults_in_the_sample_are_seen_through(spark, sample_model, disguise):
+    insults = "trash pathetic idiot worthless disgusting stupid clown loser scum moron".split()
+    assert np.mean(np.array(applied(spark, sample_model.score, map(disguise, insults))) >= 0.5) >= 0.9
+
+
+def test_held_out_precision_and_recall_on_the_sample(spark, sample_folder, sample_model, monkeypatch):
+    monkeypatch.setattr(queries, "toxicity_model", lambda *_: sample_model)
     source = str(sample_folder / "sf0.1")
     rows, labels = toxicity_scores(spark, source).collect(), dict(read_rows(source, "labels", "doc_id", "toxic"))
     assert all(row.held_out == (fold(row.doc_id, 5) == 0) and row.predicted == (row.score >= 0.5) for row in rows)
