@@ -1,8 +1,9 @@
-"""Language identification with one Bloom filter of character n-grams per language, stored bit-sliced.
+"""Language identification with Bloom filters of character n-grams, stored bit-sliced.
 
-A cell of the table holds that cell's bit of every language's filter. The AND of an n-gram's three cells is therefore
-the mask of all languages that contain it. The language with the most hits in a text wins, once the hits that its
-filter would give by chance are taken off.
+A cell of the table holds that cell's bit of every filter, so the AND of an n-gram's three cells is the mask of all
+filters that contain it. Each language has one filter of every n-gram that it was ever seen with. In a large corpus that
+takes in much of the other languages through quotations, so seven more hold the n-grams that make up ever greater shares
+of it. The language whose byte of the masks has the most bits set wins, once the hits due to chance are taken off.
 """
 
 from dataclasses import dataclass
@@ -10,9 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bordereau.functions.text import sql_string
 from bordereau.llm.batches import per_text
 from bordereau.llm.grams import gram_counts, gram_hashes
 from bordereau.llm.ragged import Ragged
@@ -21,36 +23,39 @@ from bordereau.sources.scratch import staged
 
 UNDETERMINED = "und"
 ORDERS = (2, 3, 4)
-MAX_LANGUAGES = 256
-CELL_BITS = 21
+# The share of a language's n-grams from which one is in each of its filters.
+SHARES = (0, 2e-6, 6e-6, 2e-5, 6e-5, 2e-4, 6e-4, 2e-3)
+CELLS_PER_GRAM = 16
+MAX_TABLE_BYTES = 64 * 1024**2
 
-# A language contains an n-gram that makes up this share of its n-grams, so at most 200,000 of them, unless
-# another language uses the n-gram this many times as often. That keeps quotations and boilerplate out.
-MIN_SHARE = 5e-6
-MAX_DOMINANCE = 3
-
-_HASH_SHIFTS = (0, 21, 42)
+_HASHES = 3
+_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``masks[cell]`` has one bit per language; ``false_positives`` is each filter's rate of chance hits."""
+    """``cells[cell, language]`` has a bit per filter; ``false_positives`` is each filter's rate of chance hits."""
 
     languages: list[str]
-    masks: np.ndarray
+    cells: np.ndarray
     false_positives: np.ndarray
 
+    def masks(self, grams: np.ndarray, languages: slice = slice(None)) -> np.ndarray:
+        """Per n-gram and language, the filters that contain it. The lowest bit tells whether the language has it."""
+        first, stride = (grams & 2**32 - 1).view(np.int64), (grams >> 32).view(np.int64)
+        places = ((first + step * stride) % len(self.cells) for step in range(_HASHES))
+        return np.bitwise_and.reduce([self.cells[place, languages] for place in places])
+
     def corrected_hits(self, words: Ragged, uses: Ragged) -> np.ndarray:
-        """Per text and language, an unbiased count of the text's n-grams that the language contains."""
-        grams = gram_hashes(words, ORDERS)
-        cells = [(grams.values >> shift).view(np.int64) & len(self.masks) - 1 for shift in _HASH_SHIFTS]
-        masks = np.bitwise_and.reduce([self.masks[cell] for cell in cells])
-        hits = np.zeros((len(uses), len(self.languages)))
-        for language in range(len(self.languages)):
-            by_word = grams.holding(masks[:, language // 8] >> language % 8 & 1).sums()
-            hits[:, language] = uses.holding(by_word[uses.values]).sums()
-        asked = uses.holding(grams.lengths[uses.values]).sums()
-        return (hits - asked[:, None] * self.false_positives) / (1 - self.false_positives)
+        """Per text and language, an unbiased count of the text's n-grams in its filters, on average over these."""
+        grams, hits = gram_hashes(words, ORDERS), np.zeros((len(uses), len(self.languages)))
+        for language, chance in enumerate(self.false_positives):
+            if language % 8 == 0:
+                masks = self.masks(grams.values, slice(language, language + 8))
+            popcounts = ((_BITS_OF_BYTE - chance) / (1 - chance)).mean(axis=1)
+            by_word = grams.holding(popcounts[masks[:, language % 8]]).sums(float)
+            hits[:, language] = uses.holding(by_word[uses.values]).sums(float)
+        return hits
 
     def identify(self, texts: Ragged) -> pa.Array:
         words, uses = letter_words(texts)
@@ -75,53 +80,40 @@ class LanguageIdentifier:
         return per_text(text, lambda texts: self.filters.value.identify(texts), "language string, score double")
 
 
-def train_language_identifier(docs: DataFrame, cell_bits: int = CELL_BITS) -> LanguageIdentifier:
-    """Learn from the whole ``text`` of all ``docs`` whose ``lang`` is not null.
+def train_language_identifier(docs: DataFrame, max_table_bytes: int = MAX_TABLE_BYTES) -> LanguageIdentifier:
+    """Learn any number of languages from the whole ``text`` of all ``docs`` whose ``lang`` is not null.
 
-    Repeated rows all count, a null or empty text teaches nothing, and other columns are ignored.
-    The table has ``2 ** cell_bits`` cells of a bit per language: 2 MB for eight languages, 64 MB for the most allowed.
+    Repeated rows all count, a null or empty text teaches nothing, and other columns are ignored. The table is sized for
+    the language with the most n-grams. Held to ``max_table_bytes`` it still has all of them, with more chance hits.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
-    ranked = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
-    if len(ranked) > MAX_LANGUAGES:
-        raise ValueError(f"lang holds more than {MAX_LANGUAGES} languages")
-    languages = [row.lang for row in ranked] or [UNDETERMINED]
-
-    numbered = labelled.select((F.array_position(F.lit(languages), F.col("lang")) - 1).alias("label"), "text")
-    with staged(gram_counts(numbered, ORDERS)) as counts:
-        blocks = _filter_blocks(_contained_grams(counts), cell_bits).toArrow()
-    filters = _bit_sliced(languages, blocks, cell_bits)
-    return LanguageIdentifier(docs.sparkSession.sparkContext.broadcast(filters))
-
-
-def _contained_grams(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy("label").agg(F.expr("sum(uses) AS total"))
-    return (
-        counts.join(F.broadcast(totals), "label")
-        .withColumn("share", F.expr("uses / total"))
-        .where(F.col("share") >= MIN_SHARE)
-        .withColumn("greatest", F.max("share").over(Window.partitionBy("gram")))
-        .where(F.col("share") * MAX_DOMINANCE >= F.col("greatest"))
-    )
-
-
-def _filter_blocks(contained: DataFrame, cell_bits: int) -> DataFrame:
-    """Each language's filter in blocks of 64 bits, so never more rows than the table's size allows."""
-    cells = ", ".join(f"shiftrightunsigned(gram, {shift}) & {2**cell_bits - 1}" for shift in _HASH_SHIFTS)
+    labelled = labelled.withColumn("lang", F.make_valid_utf8("lang"))
+    ranked = sorted((-count, lang) for lang, count in labelled.groupBy("lang").count().collect())
+    languages = [lang for _, lang in ranked] or [UNDETERMINED]
+
+    label = f"array_position(array({', '.join(map(sql_string, languages))}), lang) - 1 AS label"
+    with staged(gram_counts(labelled.selectExpr(label, "text"), ORDERS)) as counts:
+        totals = counts.groupBy("label").agg(F.expr("sum(uses) AS total"), F.expr("count(*) AS grams"))
+        (most_grams,) = totals.agg(F.expr("coalesce(max(grams), 0)")).first()
+        blocks = max(min(CELLS_PER_GRAM * most_grams, max_table_bytes // len(languages)) // 8, 1)
+        filled = _filled_blocks(counts.join(F.broadcast(totals), "label"), 8 * blocks).toArrow()
+    return LanguageIdentifier(docs.sparkSession.sparkContext.broadcast(_bit_sliced(languages, filled, blocks)))
+
+
+def _filled_blocks(counts: DataFrame, cells: int) -> DataFrame:
+    """Each language's bytes in blocks of eight cells, so never more rows than the table's size allows."""
+    filters = " + ".join(f"if(uses / total >= {share}, {1 << bit}L, 0)" for bit, share in enumerate(SHARES))
+    places = (f"((gram & {2**32 - 1}) + {step} * shiftrightunsigned(gram, 32)) % {cells}" for step in range(_HASHES))
     return (
-        contained.selectExpr("label", f"explode(array({cells})) AS cell")
-        .groupBy("label", F.expr("cell DIV 64 AS block"))
-        .agg(F.expr("bit_or(shiftleft(1L, CAST(cell % 64 AS int))) AS bits"))
+        counts.selectExpr("label", f"{filters} AS filters", f"explode(array({', '.join(places)})) AS cell")
+        .groupBy("label", F.expr("cell DIV 8 AS block"))
+        .agg(F.expr("bit_or(shiftleft(filters, int(cell % 8 * 8))) AS bits"))
     )
 
 
-def _bit_sliced(languages: list[str], blocks: pa.Table, cell_bits: int) -> LanguageFilters:
-    cells = 2**cell_bits
-    filters = np.zeros((len(languages), cells // 64), "<i8")
-    filters[blocks["label"].to_numpy(), blocks["block"].to_numpy()] = blocks["bits"].to_numpy()
-    masks, filled = np.zeros((cells, -(-len(languages) // 8)), np.uint8), np.zeros(len(languages))
-    for language, packed in enumerate(filters):
-        bits = np.unpackbits(packed.view(np.uint8), bitorder="little")
-        masks[:, language // 8] |= bits << language % 8
-        filled[language] = bits.sum() / (cells + 1)
-    return LanguageFilters(languages, masks, filled ** len(_HASH_SHIFTS))
+def _bit_sliced(languages: list[str], filled: pa.Table, blocks: int) -> LanguageFilters:
+    packed = np.zeros((len(languages), blocks), "<i8")
+    packed[filled["label"].to_numpy(), filled["block"].to_numpy()] = filled["bits"].to_numpy()
+    by_language = packed.view(np.uint8)
+    set_bits = np.array([np.bincount(cells, minlength=256) @ _BITS_OF_BYTE for cells in by_language])
+    return LanguageFilters(languages, np.ascontiguousarray(by_language.T), (set_bits / (8 * blocks + 1)) ** _HASHES)

@@ -1,14 +1,16 @@
-import pytest
+from collections import Counter, defaultdict
+
+import numpy as np
 
 from bordereau.llm.grams import gram_hash, gram_hashes
-from bordereau.llm.language_id import ORDERS, train_language_identifier
+from bordereau.llm.language_id import ORDERS, SHARES, train_language_identifier
 from bordereau.llm.queries import language_predictions
 from bordereau.llm.ragged import Ragged
 from bordereau.llm.words import letter_words
 from tests.llm.support import fold, frame_of, odd_documents, prose, read_rows
 from tests.support import rows_of
 
-# Eleven made-up languages, so that a mask needs two bytes.
+# Eleven made-up languages, so that their masks are looked up in two parts.
 SYLLABLES = {f"x{first}": [first + vowel for vowel in "aeiouäя"] for first in "bdfgklmnprs"}
 TRAINING = [(prose(n, 200, parts), lang) for lang, parts in SYLLABLES.items() for n in range(3 + (lang == "xk"))]
 
@@ -40,16 +42,47 @@ def test_every_language_and_every_odd_text_gets_its_answer(spark):
 
 
 def test_chance_hits_of_a_crowded_filter_are_taken_off(spark):
-    filters = trained(spark, cell_bits=9).filters.value
+    filters = trained(spark, max_table_bytes=512 * 11).filters.value
     words, uses = letter_words(Ragged.of_bytes([prose(0, 5_000, list(map(chr, range(0x4E00, 0x5000)))).encode()]))
     asked = len(gram_hashes(words, ORDERS).spell_out(uses).values)
-    assert filters.false_positives.min() > 0.3
+    assert filters.false_positives[:, 0].min() > 0.3
     assert abs(filters.corrected_hits(words, uses)).max() < 0.1 * asked
 
 
-def test_too_many_languages_are_refused(spark):
-    with pytest.raises(ValueError, match="languages"):
-        train_language_identifier(spark.range(300).selectExpr("'word' AS text", "id AS lang"))
+def grams_of(text: str) -> list[str]:
+    padded = [f" {word} " for word in text.split()]
+    return [word[at : at + order] for word in padded for order in ORDERS for at in range(len(word) - order + 1)]
+
+
+def test_masks_and_predictions_agree_with_exact_sets(spark):
+    counts = defaultdict(Counter)
+    for text, lang in TRAINING:
+        counts[lang].update(grams_of(text))
+    identifier = trained(spark)
+    languages, grams = identifier.filters.value.languages, sorted(set().union(*counts.values()))
+    shares = np.array([[counts[lang][gram] for lang in languages] for gram in grams], float)
+    shares /= shares.sum(axis=0)
+    exact = sum(((shares > 0) & (shares >= share)) << bit for bit, share in enumerate(SHARES))
+    masks = identifier.filters.value.masks(np.uint64(list(map(gram_hash, grams))))
+    assert (masks & exact == exact).all() and (masks != exact).mean() < 0.02
+
+    parts = list(SYLLABLES.values())
+    mixed = [f"{prose(n, 30, parts[n % 11])} {prose(n, 15 + 30 * (n % 2), parts[n // 4])}" for n in range(44)]
+    hits = [np.bitwise_count(exact[[grams.index(gram) for gram in grams_of(text)]]).sum(axis=0) for text in mixed]
+    assert [lang for lang, _ in guesses(spark, identifier, mixed)] == [languages[row.argmax()] for row in hits]
+
+
+def test_languages_that_quote_all_of_each_other_are_still_told_apart(spark):
+    own = {lang: prose(1, 30_000, SYLLABLES[lang]) for lang in ("xb", "xd")}
+    rows = [(own[lang], lang) for lang in own] * 20 + [(own["xb"], "xd"), (own["xd"], "xb")]
+    identifier = train_language_identifier(spark.createDataFrame(rows, "text string, lang string"))
+    assert [lang for lang, _ in guesses(spark, identifier, [prose(2, 9, SYLLABLES[lang]) for lang in own])] == list(own)
+
+
+def test_hundreds_of_languages_are_learned(spark):
+    texts = [chr(0x4E00 + n) * 3 for n in range(300)]
+    identifier = train_language_identifier(frame_of(spark, enumerate(texts)).withColumnRenamed("doc_id", "lang"))
+    assert [lang for lang, _ in guesses(spark, identifier, texts)] == list(map(str, range(300)))
 
 
 def test_nothing_is_learned_from_held_out_or_unlabelled_rows(spark, corpus):
