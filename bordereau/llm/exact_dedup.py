@@ -21,7 +21,10 @@ MAX_BROADCAST_BYTES = 32 * 1024**2
 
 _HITS_PER_SLICE = 64
 _LOCATOR = "struct<file: string, row: long>"
-_BLOCK = "struct(locator.file, locator.row DIV 64 AS number) AS block"
+_FILE_BUCKETS = 2**16
+# The size of Spark's bitmaps.
+_BLOCK_ROWS = 32_768
+_BLOCK = f"struct(locator.file, locator.row DIV {_BLOCK_ROWS} AS number) AS block"
 _VERDICTS = (
     f"doc_id long, locator {_LOCATOR}, digest binary, original_id long, original {_LOCATOR}, differing_text string"
 )
@@ -50,11 +53,12 @@ class DedupLedger:
     def catch_up(self, batch_bytes: int = BATCH_BYTES) -> None:
         """Judge the files that are new, ``batch_bytes`` at a time. After a failure, call it again."""
         (self.folder / "verdicts").make_folder()
-        reader = self.spark.readStream.schema(self.spark.read.parquet(self.feed).select("doc_id", "text").schema)
+        reader = self.spark.readStream.schema(self.spark.read.parquet(self.feed).schema)
+        reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
         # A stream takes a single file only if its name is given as a pattern.
         parent, slash, name = self.feed.rstrip("/").rpartition("/")
-        reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-        documents = reader.parquet(f"{parent}{slash}{{{name}}}")
+        is_folder = SharedPath(self.spark, self.feed).is_folder()
+        documents = reader.parquet(self.feed if is_folder else f"{parent}{slash}{{{name}}}")
         writer = (
             self._arrivals_and_state(documents)
             .writeStream.outputMode("update")
@@ -85,7 +89,7 @@ class DedupLedger:
 
     def _arrivals_and_state(self, documents: DataFrame) -> DataFrame:
         """Per micro-batch, its documents and the state of their digests. Both halves read one shuffle."""
-        document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _locator()).alias("document")
+        document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _locator(documents)).alias("document")
         arrivals = documents.select(document, self.digest(_comparable_text()).alias("digest")).repartition("document")
         # In a stream the current time is the logged start of the micro-batch, so the first arrival stays.
         state = (
@@ -128,10 +132,12 @@ class DedupLedger:
     def _compare(self, hits: DataFrame) -> DataFrame:
         """Add ``differing_text``: null for a true copy, else the text, which sets it apart within its digest."""
         wanted = _row_masks(hits.selectExpr("explode(array(locator, original)) AS locator"))
-        # Naming the files, as hashes, lets Spark skip all others, however long the feed has grown.
-        files = ["NULL", *(f"{row[0]}L" for row in wanted.select(F.xxhash64("block.file")).distinct().collect())]
-        stored = self.spark.read.parquet(self.feed).select(_locator(), "text")
-        fetched = _with_marks(stored.where(f"xxhash64(locator.file) IN ({', '.join(files)})"), wanted).where("marked")
+        # Naming the hash buckets of the files lets Spark skip the others, however long the feed has grown.
+        bucket = f"pmod(hash({{}}.file), {_FILE_BUCKETS})".format
+        buckets = ["NULL", *(str(number) for (number,) in wanted.selectExpr(bucket("block")).distinct().collect())]
+        feed = self.spark.read.parquet(self.feed)
+        stored = feed.select(_locator(feed), "text").where(f"{bucket('locator')} IN ({', '.join(buckets)})")
+        fetched = _with_marks(stored, wanted).where("marked")
         contents = materialize_sized(fetched.select("locator", _comparable_text().alias("text")))
         original_texts = (
             hits.groupBy("original")
@@ -156,7 +162,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     ledger = DedupLedger(spark, f"{folder}/feed", f"{folder}/ledger")
     ledger.catch_up()
     landed = spark.read.parquet(ledger.feed)
-    marked = _with_marks(landed.select("*", _locator()), _row_masks(ledger.groups().where("NOT kept")))
+    marked = _with_marks(landed.select("*", _locator(landed)), _row_masks(ledger.groups().where("NOT kept")))
     return marked.where("NOT marked").select(*landed.columns).toDF(*docs.columns)
 
 
@@ -164,21 +170,23 @@ def _comparable_text() -> Column:
     return single_spaced(F.coalesce("text", F.lit("")))
 
 
-def _locator() -> Column:
+def _locator(scan: DataFrame) -> Column:
     """A row's file and number. The scheme is left out, as streams and batch reads spell it differently."""
-    file = F.regexp_replace("_metadata.file_path", "^[^/]*/+", "")
-    return F.struct(file.alias("file"), F.col("_metadata.row_index").alias("row")).alias("locator")
+    metadata = scan.metadataColumn("_metadata")
+    file = F.regexp_replace(metadata["file_path"], "^[^/]*/+", "")
+    return F.struct(file.alias("file"), metadata["row_index"].alias("row")).alias("locator")
 
 
 def _row_masks(located: DataFrame) -> DataFrame:
-    """A set of locators as one ``mask`` per ``block`` of 64 rows."""
-    bit = "shiftleft(1L, int(locator.row % 64))"
-    return materialize_sized(located.groupBy(F.expr(_BLOCK)).agg(F.expr(f"bit_or({bit}) AS mask")))
+    """A set of locators as one bitmap ``mask`` per ``block`` of a file's rows: little more than a bit per row."""
+    mask = F.expr(f"bitmap_construct_agg(locator.row % {_BLOCK_ROWS}) AS mask")
+    return materialize_sized(located.groupBy(F.expr(_BLOCK)).agg(mask))
 
 
 def _with_marks(rows: DataFrame, masks: DataFrame) -> DataFrame:
     """Add whether each row is ``marked``. Where the measured size of the masks allows it, no text is shuffled."""
-    (size,) = masks.selectExpr("coalesce(sum(octet_length(block.file) + 64), 0)").first()
+    (size,) = masks.selectExpr("coalesce(sum(octet_length(block.file) + length(mask) + 64), 0)").first()
     sized = F.broadcast(masks) if size <= MAX_BROADCAST_BYTES else masks
     joined = rows.selectExpr("*", _BLOCK).join(sized, "block", "left")
-    return joined.withColumn("marked", F.expr("getbit(mask, int(locator.row % 64)) <=> 1"))
+    byte = f"int(conv(hex(substring(mask, int(locator.row % {_BLOCK_ROWS} DIV 8) + 1, 1)), 16, 10))"
+    return joined.withColumn("marked", F.expr(f"getbit({byte}, int(locator.row % 8)) <=> 1"))

@@ -1,4 +1,6 @@
 import os
+import re
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from bordereau.llm import exact_dedup as module
 from bordereau.llm.exact_dedup import DedupLedger, drop_exact_copies
 from bordereau.llm.queries import EXACT_DEDUP_SQL, exact_dedup
-from tests.llm.support import frame_of, odd_documents, run_sql
+from tests.llm.support import frame_of, odd_documents, run_sql, sha256
 from tests.support import assert_same_rows, rows_of
 
 VERDICT = ("doc_id", "keep_id", "group_size", "kept")
@@ -34,6 +36,25 @@ def test_sample_and_odd_rows_match_the_sql(spark, sample, corpus):
         assert_same_rows(rows_of(exact_dedup(spark, source)), run_sql(source, EXACT_DEDUP_SQL))
 
 
+@pytest.mark.parametrize("partitions", [[], ["lang"]], ids=["flat", "partitioned"])
+def test_a_folder_with_clashing_columns_matches_a_dictionary(spark, tmp_path, partitions):
+    docs = frame_of(spark, odd_documents()).withColumn("lang", F.expr("string(doc_id % 3)"))
+    docs.write.partitionBy(*partitions).parquet(str(tmp_path / "documents.parquet"))
+    groups = defaultdict(list)
+    for doc_id, text in sorted(odd_documents(), key=lambda row: (row[0] is None, row[0])):
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
+    expected = [
+        (doc_id, ids[0], len(ids), n == 0, sha256(text)) for text, ids in groups.items() for n, doc_id in enumerate(ids)
+    ]
+    assert_same_rows(rows_of(exact_dedup(spark, str(tmp_path))), expected)
+
+
+def test_copies_are_found_far_into_a_long_file(spark):
+    docs = spark.range(70_000, numPartitions=1).selectExpr("id AS doc_id", "string(if(id % 997 = 0, 0, id)) AS text")
+    dropped = docs.subtract(drop_exact_copies(docs))
+    assert rows_of(dropped, "doc_id") == [(doc_id,) for doc_id in range(997, 70_000, 997)]
+
+
 def test_state_outlives_batches_and_runs_and_a_late_smaller_id_takes_over(spark, feed, deliver, target):
     deliver("a", (5, "x  y"), (6, "other"))
     deliver("b", (7, "x\ny"), (8, " x y"))
