@@ -13,7 +13,7 @@ class _Node(NamedTuple):
 
 
 class BalancedTree:
-    """Both operations take time in the logarithm of the number of items."""
+    """All operations take time in the logarithm of the number of items."""
 
     def __init__(self):
         self._root: _Node | None = None
@@ -25,6 +25,12 @@ class BalancedTree:
     def add(self, item: Any) -> None:
         self._root = _with(self._root, item)
 
+    def greatest(self) -> Any:
+        node = self._root
+        while node.right:
+            node = node.right
+        return node.item
+
     def pop_at_least(self, least: Any) -> Any | None:
         """Remove and return the smallest item that is not below ``least``, if there is one."""
         node, found = self._root, None

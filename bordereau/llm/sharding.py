@@ -6,8 +6,6 @@ histogram by the square root of twice the corpus size. Spark then gives each gro
 groups of its size.
 """
 
-import math
-from bisect import bisect_left
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -36,41 +34,37 @@ class Run(NamedTuple):
     shard: int
 
 
-def best_fit_decreasing(histogram: Histogram, capacity: int) -> tuple[list[Run], int]:
-    """The plan for sizes and their counts, largest first, and its number of shards.
+def best_fit_decreasing(histogram: Histogram, capacity: int, shards: int | None = None) -> list[Run]:
+    """The plan for sizes and their counts, largest first.
 
     The tightest shard stays the tightest for the next group of the same size, so it takes as many as it can at once.
-    A group larger than the capacity gets a shard to itself.
+    A group that fits nowhere opens a new shard. If their number is fixed, all are open from the start, and such a group
+    goes to the emptiest.
     """
-    by_room, shards, plan = BalancedTree(), 0, []
+    by_room, opened, plan = BalancedTree(), shards or 0, []
+    for shard in range(opened):
+        by_room.add((capacity, shard))
     for size, count in histogram:
         placed = 0
         while placed < count:
-            room, shard = by_room.pop_at_least((size, 0)) or (max(capacity, size), shards)
-            shards = max(shards, shard + 1)
-            taken = min(room // size, count - placed)
+            needed = min(size, by_room.greatest()[0]) if shards else size
+            room, shard = by_room.pop_at_least((needed, 0)) or (capacity, opened)
+            opened = max(opened, shard + 1)
+            taken = min(max(room // size, 1), count - placed)
             plan.append(Run(size, placed + 1, placed + taken, shard))
             by_room.add((room - taken * size, shard))
             placed += taken
-    return plan, shards
+    return plan
 
 
-def capacity_for(histogram: Histogram, shards: int) -> int:
-    """A capacity at which the groups fit into ``shards`` shards while they do not at one byte less."""
+def even_share(histogram: Histogram, shards: int) -> int:
+    """The bytes per shard, once the groups that exceed their share have a shard each."""
     rest, sharing = sum(size * count for size, count in histogram), shards
     for size, count in histogram:
         if size * sharing <= rest:
             break
         rest, sharing = rest - size * count, sharing - count
-    even_share = max(1, math.ceil(rest / sharing))
-
-    def fits(capacity: int) -> bool:
-        return best_fit_decreasing(histogram, capacity)[1] <= shards
-
-    too_small, enough = even_share - 1, even_share
-    while not fits(enough):
-        too_small, enough = enough, 2 * enough - even_share + 1
-    return too_small + 1 + bisect_left(range(too_small + 1, enough), True, key=fits)
+    return rest // sharing
 
 
 def assign_shards(
@@ -83,9 +77,10 @@ def assign_shards(
 ) -> DataFrame:
     """Give every row a ``shard`` and a ``slot`` there, gapless from 0 in order of ``doc_id``, nulls last.
 
-    Name either the ``capacity`` in bytes, to get few shards, or the most ``shards``, to get even ones. A row's ``size``
-    is the bytes of its text, none for null, plus 8. Rows with one value of ``group``, null included, stay together,
-    repeated rows all count, and a group too large for a shard gets its own. Of equally tight shards the first is taken.
+    Name either the ``capacity`` in bytes, to get few shards, or the number of ``shards``, to get even ones, of which
+    none is empty if there are enough groups. A row's ``size`` is the bytes of its text, none for null, plus 8. Rows with
+    one value of ``group``, null included, stay together, repeated rows all count, and a group too large for a shard
+    gets its own. Of equally tight shards the first is taken.
 
     Returns ``doc_id``, ``size``, ``shard``, ``slot`` and the ``carried`` expressions; no rows for an empty table.
     Other columns are ignored, whatever their names.
@@ -108,7 +103,7 @@ def assign_shards(
     )
     counted = groups.groupBy("group_size").count().toArrow().sort_by([("group_size", "descending")])
     histogram = list(zip(counted["group_size"].to_pylist(), counted["count"].to_pylist()))
-    plan, _ = best_fit_decreasing(histogram, capacity or capacity_for(histogram, shards))
+    plan = best_fit_decreasing(histogram, capacity or even_share(histogram, shards), shards)
 
     by_part = _follow_plan(groups, plan).selectExpr("_group", "explode(parts) AS _part", "CAST(shard AS int) AS shard")
     placed = materialize_sized(rows.join(by_part, ["_group", "_part"]))

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from bordereau.llm.balanced_tree import BalancedTree
 from bordereau.llm.queries import balanced_shards
-from bordereau.llm.sharding import assign_shards, best_fit_decreasing, capacity_for, write_shards
+from bordereau.llm.sharding import assign_shards, best_fit_decreasing, even_share, write_shards
 from tests.llm.support import frame_of, odd_documents, read_rows
 from tests.support import assert_same_rows
 
 
-def one_by_one(sizes: list[int], capacity: int) -> list[int]:
+def one_by_one(sizes: list[int], capacity: int, shards: int = 0) -> list[int]:
     """The shard of each size, largest first, by scanning all shards."""
-    rooms, chosen = [], []
+    rooms, chosen = [capacity] * shards, []
     for size in sorted(sizes, reverse=True):
-        if all(room < size for room in rooms):
+        if not shards and all(room < size for room in rooms):
             rooms.append(max(capacity, size))
-        chosen.append(min((room, shard) for shard, room in enumerate(rooms) if room >= size)[1])
+        fitting = [(room, shard) for shard, room in enumerate(rooms) if room >= size]
+        chosen.append(min(fitting)[1] if fitting else rooms.index(max(rooms)))
         rooms[chosen[-1]] -= size
     return chosen
 
@@ -52,11 +53,16 @@ def test_planning_on_the_histogram_equals_placing_groups_one_by_one(seed):
     draw = random.Random(seed)
     sizes = [draw.randint(1, 10 + 6 * seed) for _ in range(15 * seed)]
     histogram = sorted(Counter(sizes).items(), reverse=True)
-    plan, _ = best_fit_decreasing(histogram, 100)
-    assert [run.shard for run in plan for _ in range(run.first, run.last + 1)] == one_by_one(sizes, 100)
-    capacity = capacity_for(histogram, 7)
-    assert len(set(one_by_one(sizes, capacity))) <= 7
-    assert capacity == 1 or len(set(one_by_one(sizes, capacity - 1))) > 7
+    for limits in ((100,), (even_share(histogram, 7), 7)):
+        plan = best_fit_decreasing(histogram, *limits)
+        assert [run.shard for run in plan for _ in range(run.first, run.last + 1)] == one_by_one(sizes, *limits)
+    assert len({run.shard for run in plan}) == min(len(sizes), 7)
+
+
+@pytest.mark.parametrize("count", [25, 100, 241])
+def test_equal_sizes_fill_all_shards_to_within_one_group(spark, corpus, count):
+    loads = checked_loads(balanced_shards(spark, corpus([(n, f"{n:08d}") for n in range(count)])).collect())
+    assert len(loads) == 24 and max(loads) - min(loads) == 16
 
 
 def test_the_sample_fills_24_even_shards_with_equal_texts_together(spark, sample):
