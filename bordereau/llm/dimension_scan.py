@@ -5,19 +5,19 @@ dimensions hold a Beta(d / 2, (D - d) / 2) share of the squared distance between
 a candidate is abandoned if its partial distance is too large for the hypothesis that it beats the query's floor.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_DIMENSIONS = 16
-SEGMENT_SCHEMA = "list int, segment int, ids binary, norms binary, blocks binary, originals binary"
+SEGMENT_SCHEMA = "list int, tile long, ids binary, norms binary, blocks binary, originals binary"
 HIT_SCHEMA = "query_id long, vec_id long, score double"
 
 # Queries per pass over a segment, and pairs per gather; together with the segment size they bound a task's memory.
-_TILE_QUERIES = 256
-_TILE_PAIRS = 8192
+_QUERIES_AT_ONCE = 256
+_PAIRS_AT_ONCE = 8192
 # While more pairs than this share are open, a matrix product of a whole block is cheaper than picking them out.
 _DENSE_SHARE = 0.2
 _ROUNDING_SLACK = 1e-4
@@ -62,6 +62,9 @@ class Segment:
         blocks = np.frombuffer(row["blocks"], np.float32).reshape(-1, len(ids), BLOCK_DIMENSIONS)
         return cls(ids, np.frombuffer(row["norms"]), blocks, np.frombuffer(row["originals"]).reshape(len(ids), -1))
 
+    def take(self, rows: np.ndarray) -> "Segment":
+        return Segment(self.ids[rows], self.norms[rows], self.blocks[:, rows], self.originals[rows])
+
     def to_row(self) -> dict:
         return {name: values.tobytes() for name, values in vars(self).items()}
 
@@ -79,13 +82,32 @@ def polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (scales * lengths)[:, 0], vectors / scales / lengths
 
 
-def scan(segment: Segment, queries: pa.Table, rotation: Rotation, k: int) -> Iterator[pa.Table]:
-    """Per query, the segment's best ``k`` hits that reach its ``floor``, with their exact inner products."""
-    for start in range(0, len(queries), _TILE_QUERIES):
-        tile = queries[start : start + _TILE_QUERIES]
-        asking = Segment.of_vectors(tile["query_id"].to_numpy(), as_matrix(tile["vector"]), rotation)
-        floors = tile["floor"].to_numpy()
-        yield best_hits(segment, asking, *surviving_pairs(segment, asking, floors, rotation.limits), floors, k)
+def no_hits() -> pa.Table:
+    return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
+
+
+def scan(segments: Iterable[tuple[int, Segment]], queries: pa.Table, rotation: Rotation, k: int) -> pa.Table:
+    """Per query, its best hits in the segments of its ``lists``, with their exact inner products.
+
+    A query starts from its ``floor``, which rises to the ``k``-th best score as hits come in.
+    """
+    queries = queries.sort_by("query_id")
+    asking = Segment.of_vectors(queries["query_id"].to_numpy(), as_matrix(queries["vector"]), rotation)
+    lists = queries["lists"].combine_chunks()
+    by_list = np.argsort(lists.flatten(), kind="stable")
+    probed, probing = lists.flatten().to_numpy()[by_list], lists.value_parent_indices().to_numpy()[by_list]
+    leaders, found = np.repeat(queries["floor"].to_numpy()[:, None], k, axis=1), [no_hits()]
+    for number, segment in segments:
+        visitors = probing[slice(*np.searchsorted(probed, [number, number + 1]))]
+        for start in range(0, len(visitors), _QUERIES_AT_ONCE):
+            rows = visitors[start : start + _QUERIES_AT_ONCE]
+            some, floors = asking.take(rows), leaders[rows, 0]
+            found.append(best_hits(segment, some, *surviving_pairs(segment, some, floors, rotation.limits), floors, k))
+            owners, scores = np.searchsorted(some.ids, found[-1]["query_id"]), np.full((len(rows), k), -np.inf)
+            scores[owners, np.arange(len(owners)) - np.searchsorted(owners, owners)] = found[-1]["score"].to_numpy()
+            leaders[rows] = np.sort(np.hstack((leaders[rows], scores)))[:, k:]
+    hits = pa.concat_tables(found).combine_chunks()
+    return hits.filter(hits["score"].to_numpy() >= leaders[np.searchsorted(asking.ids, hits["query_id"]), 0])
 
 
 def surviving_pairs(
@@ -119,8 +141,8 @@ def best_hits(
 ) -> pa.Table:
     """Score pairs on the original vectors, each summed on its own so that equal vectors tie exactly."""
     scores = np.empty(len(rows))
-    for start in range(0, len(rows), _TILE_PAIRS):
-        part = slice(start, start + _TILE_PAIRS)
+    for start in range(0, len(rows), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE)
         scores[part] = (queries.originals[rows[part]] * segment.originals[columns[part]]).sum(axis=1)
     order = np.lexsort((segment.ids[columns], -scores, rows))
     rows, columns, scores = rows[order], columns[order], scores[order]

@@ -1,9 +1,10 @@
 """Nearest neighbours by inner product, from inverted lists that are scanned a block of dimensions at a time.
 
 The lists' centres are fitted on a bounded sample, and every vector is indexed. A list is cut into segments of bounded
-size, however many vectors crowd into it. Queries probe their lists in waves of growing width, each wave starting from
-the floor that the earlier ones reached. How many lists to probe is measured, not assumed: a bounded set of audit
-queries is answered by brute force over all rows.
+size, however many vectors crowd into it, and consecutive segments make up tiles. A task meets one tile with one block
+of queries, so a query travels once per tile, with the numbers of the lists that it probes there. Queries probe in waves
+of growing width, each starting from the floor that the earlier ones reached. How many lists to probe is measured, not
+assumed: a bounded set of audit queries is answered by brute force over all rows.
 """
 
 import logging
@@ -24,11 +25,14 @@ from bordereau.llm.dimension_scan import (
     Rotation,
     Segment,
     as_matrix,
+    no_hits,
     polar,
     scan,
     scan_exactly,
 )
+from bordereau.llm.ragged import Ragged
 from bordereau.llm.selection import hash_sample
+from bordereau.operators.joins import stack
 from bordereau.sources.scratch import materialize_sized
 
 logger = logging.getLogger(__name__)
@@ -36,7 +40,8 @@ logger = logging.getLogger(__name__)
 # The sample for the centres holds at most this many numbers: 65,536 vectors of 64 dimensions.
 SAMPLE_VALUES = 2**22
 SEGMENT_VECTORS = 2048
-QUERIES_PER_TASK = 32_768
+# The numbers in a tile, and in a block of queries.
+TASK_VALUES = 2**22
 AUDIT_QUERIES = 200
 MIN_RECALL = 0.95
 SIGNIFICANCE = 0.002
@@ -46,18 +51,28 @@ _FITTING_PASSES = 10
 _FIRST_WAVE = 4
 _WAVE_GROWTH = 64
 _ROUTED_AT_ONCE = 1024
+_SEGMENT_ORDER = [("list", "ascending"), ("ids", "ascending")]
 
 
 @dataclass(frozen=True)
-class VectorIndex:
+class InvertedLists:
+    """The vectors of one length. Row ``i`` of ``tiles`` holds the tiles that have segments of list ``i``."""
+
     rotation: Rotation
     centres: np.ndarray
-    segments_per_list: np.ndarray
+    tiles: Ragged
     segments: DataFrame
 
 
+# By length of vector.
+VectorIndex = dict[int, InvertedLists]
+
+
 class Neighbours(NamedTuple):
-    """``rows`` has ``query_id``, ``rank``, ``vec_id`` and ``score``; ``recall`` is that of the audit queries."""
+    """``rows`` has ``query_id``, ``rank``, ``vec_id`` and ``score``; ``recall`` is that of the audit queries.
+
+    Of several lengths of vector, it is the lowest, and ``probes`` the highest number of lists probed.
+    """
 
     rows: DataFrame
     probes: int
@@ -73,58 +88,80 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable ``embedding`` under its ``vec_id``.
 
-    A row takes no part if its id or vector is null, if the vector is zero or holds a null or non-finite number, or if
-    its length is not the most common one. An id names one vector: of several usable rows, the smallest counts. Other
-    columns are ignored, and without usable rows the index is empty and finds nothing.
+    A row takes no part if its id or vector is null, or if the vector is zero or holds a null or non-finite number.
+    Vectors of different lengths have no inner product, so each length is indexed and searched on its own. An id names
+    one vector: of several usable rows, the smallest counts. Other columns are ignored, and without usable rows the
+    index is empty and finds nothing.
     """
-    spark = embeddings.sparkSession
-    supply_library(spark)
-    lengths = _usable(embeddings).groupBy(F.size("vector").alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (1, 0)
-    rotation = Rotation.draw(dimensions, significance, seed)
-    if not count:
-        return VectorIndex(rotation, np.zeros((0, 1)), np.zeros(0, int), spark.createDataFrame([], SEGMENT_SCHEMA))
-
-    vectors = materialize_sized(_one_per_id(embeddings, dimensions))
-    sample = hash_sample(vectors, F.xxhash64(F.lit(seed), "vec_id"), max(sample_values // dimensions, 1)).toArrow()
+    supply_library(embeddings.sparkSession)
+    return {
+        length: _build_lists(vectors, count, Rotation.draw(length, significance, seed), sample_values, segment_vectors)
+        for length, (vectors, count) in _by_length(embeddings).items()
+    }
+
+
+def search(index: VectorIndex, queries: DataFrame, k: int, min_recall: float = MIN_RECALL) -> Neighbours:
+    """The ``k`` nearest found for each usable row of ``queries``: largest inner product first, ties to smaller ids.
+
+    A query never finds its own id, and gets all candidates if there are fewer than ``k``. Scores are exact, in double
+    precision. The search widens until the audit queries reach ``min_recall`` or all lists are probed.
+    """
+    parts = [
+        _search_lists(index[length], asking.withColumnRenamed("vec_id", "query_id"), count, k, min_recall)
+        for length, (asking, count) in _by_length(queries).items()
+        if length in index
+    ]
+    rows, probes, recalls = zip(Neighbours(_nothing_found(queries, k), 0, 1.0), *parts)
+    return Neighbours(stack(*rows), max(probes), min(recalls))
+
+
+def _by_length(embeddings: DataFrame) -> dict[int, tuple[DataFrame, int]]:
+    """The usable vectors of each length, one per id, and their number."""
+    rows = embeddings.selectExpr("CAST(vec_id AS long) AS vec_id", "embedding AS vector")
+    finite = "forall(vector, x -> abs(x) < double('inf'))"
+    usable = rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
+    vectors = materialize_sized(usable.groupBy("vec_id").agg(F.expr("min(vector) AS vector")))
+    lengths = vectors.groupBy(F.size("vector")).count().collect()
+    return {length: (vectors.where(F.size("vector") == length), count) for length, count in lengths}
+
+
+def _build_lists(
+    vectors: DataFrame, count: int, rotation: Rotation, sample_values: int, segment_vectors: int
+) -> InvertedLists:
+    dimensions, cores = len(rotation.matrix), vectors.sparkSession.sparkContext.defaultParallelism
+    sample = hash_sample(vectors, F.xxhash64(F.lit(0), "vec_id"), max(sample_values // dimensions, 1), count).toArrow()
     lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_PER_LIST))
     centres = _fit_centres(polar(as_matrix(sample["vector"]))[1], lists)
 
-    listed = materialize_sized(vectors.withColumn("list", _nearest_lists(centres, 0, 1)[0]))
-    # No segment is more than twice an average list, so a crowded list costs its tasks no more than any other.
-    segments_per_list, segment_vectors = np.zeros(lists, int), min(segment_vectors, 2 * count / lists)
+    listed = materialize_sized(vectors.withColumn("list", _nearest_list(centres)))
+    sizes = np.zeros(lists, int)
     for number, size in listed.groupBy("list").count().collect():
-        segments_per_list[number] = math.ceil(size / segment_vectors)
+        sizes[number] = size
+    # No segment is more than twice an average list, so a crowded list costs its tasks no more than any other.
+    parts = np.ceil(sizes / min(segment_vectors, 2 * count / lists)).astype(int)
+    vectors_so_far = np.cumsum(np.repeat(sizes // parts.clip(1), parts))
+    tile_of = Ragged.of_lengths(vectors_so_far // (min(TASK_VALUES // dimensions, count // cores) + 1), parts)
 
     def lay_out(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         segment = Segment.of_vectors(members["vec_id"].to_numpy(), as_matrix(members["vector"]), rotation)
-        return pa.Table.from_pylist([{"list": key[0], "segment": key[1], **segment.to_row()}])
+        tile = tile_of.values[tile_of.offsets[key[0].as_py()] + key[1].as_py()]
+        return pa.Table.from_pylist([{"list": key[0], "tile": tile, **segment.to_row()}])
 
-    placed = listed.withColumn("segment", F.pmod(F.hash("vec_id"), _segments_of_list(segments_per_list)))
+    placed = listed.withColumn("segment", F.expr(f"pmod(hash(vec_id), array({', '.join(map(str, parts))})[list])"))
     segments = placed.groupBy("list", "segment").applyInArrow(lay_out, SEGMENT_SCHEMA)
-    return VectorIndex(rotation, centres, segments_per_list, materialize_sized(segments))
-
+    tiles = tile_of.where((tile_of.positions() == 0) | (np.diff(tile_of.values, prepend=0) > 0))
+    return InvertedLists(rotation, centres, tiles, materialize_sized(segments))
 
-def search(index: VectorIndex, queries: DataFrame, k: int, min_recall: float = MIN_RECALL) -> Neighbours:
-    """The ``k`` nearest found for each usable row of ``queries``: largest inner product first, ties to smaller ids.
 
-    A query never finds its own id, and gets all candidates if there are fewer than ``k``. Scores are exact, in double
-    precision. The search widens until the audit queries reach ``min_recall`` or all lists are probed.
-    """
+def _search_lists(index: InvertedLists, queries: DataFrame, count: int, k: int, min_recall: float) -> Neighbours:
     lists, dimensions = index.centres.shape
-    queries = materialize_sized(_one_per_id(queries, dimensions).withColumnRenamed("vec_id", "query_id"))
-    found = _ranked(queries.selectExpr("query_id", "0L AS vec_id", "0D AS score").limit(0), k)
-    count = queries.count()
-    if not (lists and count):
-        return Neighbours(found, 0, 1.0)
-
     audit = hash_sample(queries, F.xxhash64("query_id"), AUDIT_QUERIES, count).toArrow()
     truth = _true_neighbours(index, audit, k)
     wanted = _probes_needed(index, audit, truth, (1 + min_recall) / 2)
-    probed, groups = 0, math.ceil(count / QUERIES_PER_TASK)
+    found, probed, blocks = _nothing_found(queries, k), 0, math.ceil(count * dimensions / TASK_VALUES)
     while True:
         wave = range(probed, min(wanted, probed * _WAVE_GROWTH or _FIRST_WAVE))
-        found, probed = _extend(found, index, queries, wave, groups, k), wave.stop
+        found, probed = _extend(found, index, queries, wave, blocks, k), wave.stop
         if probed < wanted:
             continue
         recall = _recall(found, truth)
@@ -134,20 +171,13 @@ def search(index: VectorIndex, queries: DataFrame, k: int, min_recall: float = M
 
     short = queries.join(found.where(F.col("rank") == k), "query_id", "left_anti")
     if probed < lists and not short.isEmpty():
-        found = _extend(found, index, short, range(probed, lists), groups, k)
+        found = _extend(found, index, short, range(probed, lists), blocks, k)
     logger.info("probed %d of %d lists; recall against brute force %.3f", probed, lists, recall)
     return Neighbours(found, probed, recall)
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.selectExpr("CAST(vec_id AS long) AS vec_id", "embedding AS vector")
-    finite = "forall(vector, x -> abs(x) < double('inf'))"
-    return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
-
-
-def _one_per_id(embeddings: DataFrame, dimensions: int) -> DataFrame:
-    rows = _usable(embeddings).where(F.size("vector") == dimensions)
-    return rows.groupBy("vec_id").agg(F.expr("min(vector) AS vector"))
+def _nothing_found(queries: DataFrame, k: int) -> DataFrame:
+    return _ranked(queries.sparkSession.range(0).selectExpr("id AS query_id", "id AS vec_id", "0D AS score"), k)
 
 
 def _fit_centres(directions: np.ndarray, lists: int) -> np.ndarray:
@@ -168,48 +198,51 @@ def _lists_in_order(centres: np.ndarray, vectors: pa.Array | pa.ChunkedArray) ->
     return np.argsort(-(polar(as_matrix(vectors))[1] @ centres.T).round(6), axis=1, kind="stable")
 
 
-def _nearest_lists(centres: np.ndarray, start: int, stop: int) -> Column:
-    """The lists at places ``start`` to ``stop`` in order of nearness to ``vector``."""
+def _in_pieces(batches: Iterable) -> Iterator:
+    return (batch[at : at + _ROUTED_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROUTED_AT_ONCE))
+
 
+def _nearest_list(centres: np.ndarray) -> Column:
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for at in range(0, len(batch), _ROUTED_AT_ONCE):
-                chosen = _lists_in_order(centres, batch[at : at + _ROUTED_AT_ONCE])[:, start:stop]
-                yield pa.array(list(chosen.astype(np.int32)))
+        for some in _in_pieces(batches):
+            yield pa.array(np.int32(_lists_in_order(centres, some)[:, 0]))
 
-    return F.arrow_udf(route, "array<int>").asNondeterministic()("vector")
+    return F.arrow_udf(route, "int").asNondeterministic()("vector")
 
 
-def _segments_of_list(segments_per_list: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(map(str, segments_per_list))})[list]")
+def _routed(queries: DataFrame, centres: np.ndarray, tiles: Ragged, wave: range) -> DataFrame:
+    """One row per query and ``tile``, with the ``lists`` there that are at the wave's places in order of nearness."""
 
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _in_pieces(batches):
+            chosen = np.sort(_lists_in_order(centres, some["vector"])[:, wave.start : wave.stop]).ravel()
+            visits = tiles.take(chosen)
+            owners, lists = visits.owners() // len(wave), np.repeat(np.int32(chosen), visits.lengths)
+            firsts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(visits.values, prepend=-1))
+            by_tile = Ragged(lists, np.append(firsts, len(lists))).to_lists()
+            rows = some.take(owners[firsts]).append_column("tile", pa.array(visits.values[firsts]))
+            yield rows.append_column("lists", by_tile)
 
-def _extend(found: DataFrame, index: VectorIndex, queries: DataFrame, wave: range, groups: int, k: int) -> DataFrame:
-    """Probe one wave of lists. Each task meets one segment with one bounded group of queries."""
-    rotation, keys = index.rotation, ["list", "segment", "group"]
-    floors = found.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
-    segments = _segments_of_list(index.segments_per_list)
-    probes = (
-        queries.join(floors, "query_id", "left")
-        .withColumn("floor", F.expr("coalesce(floor, double('-inf'))"))
-        .withColumn("list", _nearest_lists(index.centres, wave.start, wave.stop))
-        .withColumn("list", F.explode("list"))
-        .where(segments > 0)
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), segments - 1)))
-        .withColumn("group", F.pmod(F.hash("query_id"), groups))
-    )
-    repeated = index.segments.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-
-    def scan_segment(stored: pa.Table, asking: pa.Table) -> pa.Table:
-        hits = [part for row in stored.to_pylist() for part in scan(Segment.of_row(row), asking, rotation, k)]
-        return pa.concat_tables([_no_hits(), *hits])
-
-    hits = repeated.groupBy(*keys).cogroup(probes.groupBy(*keys)).applyInArrow(scan_segment, HIT_SCHEMA)
-    return materialize_sized(_ranked(found.drop("rank").unionByName(hits), k))
+    return queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, tile long, lists array<int>")
 
 
-def _no_hits() -> pa.Table:
-    return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
+def _extend(found: DataFrame, index: InvertedLists, queries: DataFrame, wave: range, blocks: int, k: int) -> DataFrame:
+    """Probe one wave of lists."""
+    rotation, keys = index.rotation, ["tile", "block"]
+    floors = found.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
+    floored = queries.join(floors, "query_id", "left").withColumn("floor", F.expr("coalesce(floor, double('-inf'))"))
+    probes = _routed(floored, index.centres, index.tiles, wave).withColumn("block", F.pmod(F.hash("query_id"), blocks))
+    repeated = index.segments.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    def scan_tile(stored: pa.Table, asking: pa.Table) -> pa.Table:
+        segments = ((row["list"], Segment.of_row(row)) for row in stored.sort_by(_SEGMENT_ORDER).to_pylist())
+        return scan(segments, asking, rotation, k) if len(asking) else no_hits()
+
+    # Adaptive execution would merge these tasks by their bytes, which say little about their work.
+    tasks = 2 * blocks * (int(index.tiles.values.max()) + 1)
+    stored, asking = (side.repartition(tasks, *keys).groupBy(*keys) for side in (repeated, probes))
+    hits = stored.cogroup(asking).applyInArrow(scan_tile, HIT_SCHEMA)
+    return materialize_sized(_ranked(found.drop("rank").unionByName(hits), k))
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -218,12 +251,12 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return hits.select("query_id", rank.alias("rank"), *hits.columns[1:]).where(F.col("rank") <= k)
 
 
-def _true_neighbours(index: VectorIndex, audit: pa.Table, k: int) -> pa.Table:
+def _true_neighbours(index: InvertedLists, audit: pa.Table, k: int) -> pa.Table:
     """The audit queries against all segments by brute force, with the ``list`` of each neighbour."""
     asking = Segment.of_vectors(audit["query_id"].to_numpy(), as_matrix(audit["vector"]), index.rotation)
 
     def compare_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = _no_hits().append_column("list", pa.array([], pa.int64()))
+        best = no_hits().append_column("list", pa.array([], pa.int64()))
         for row in (row for batch in batches for row in batch.to_pylist()):
             hits = scan_exactly(Segment.of_row(row), asking, k)
             best = pa.concat_tables([best, hits.append_column("list", pa.array(np.full(len(hits), row["list"])))])
@@ -235,7 +268,7 @@ def _true_neighbours(index: VectorIndex, audit: pa.Table, k: int) -> pa.Table:
     return _ranked(index.segments.mapInArrow(compare_all, f"{HIT_SCHEMA}, list long"), k).toArrow()
 
 
-def _probes_needed(index: VectorIndex, audit: pa.Table, truth: pa.Table, share: float) -> int:
+def _probes_needed(index: InvertedLists, audit: pa.Table, truth: pa.Table, share: float) -> int:
     """The least number of lists per query that holds ``share`` of the true neighbours."""
     places = _lists_in_order(index.centres, audit["vector"]).argsort(axis=1)
     by_query = dict(zip(audit["query_id"].to_pylist(), places))

@@ -31,7 +31,7 @@ def test_recall_on_the_sample(spark, sample_folder):
 
 
 def test_recall_with_unequal_norms_and_one_vector_in_a_third_of_the_rows(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 40)
+    monkeypatch.setattr(neighbours, "TASK_VALUES", 2000)
     monkeypatch.setattr(neighbours, "AUDIT_QUERIES", 50)
     draw = np.random.default_rng(1)
     vectors = (draw.normal(size=(30, 40))[np.arange(2400) % 29] + draw.normal(size=(2400, 40)) / 2).round(3)
@@ -40,10 +40,10 @@ def test_recall_with_unequal_norms_and_one_vector_in_a_third_of_the_rows(spark,
     table = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id int, embedding array<double>")
     table = table.withColumns({name: F.lit("clash") for name in ("list", "vector", "score", "rank", "query_id")})
     index = build_index(table, segment_vectors=100)
-    sizes = [len(ids) // 8 for (ids,) in index.segments.select("ids").collect()]
+    sizes = [len(ids) // 8 for (ids,) in index[40].segments.select("ids").collect()]
     assert sum(sizes) == 2400 and max(sizes) < 150
     found = search(index, table.where("vec_id % 20 = 0"), 20)
-    assert checked_recall(found.rows.collect(), vectors) >= 0.9 and found.probes < len(index.centres)
+    assert checked_recall(found.rows.collect(), vectors) >= 0.9 and found.probes < len(index[40].centres)
 
 
 def test_partial_distances_abandon_most_candidates_and_few_true_ones():
@@ -59,12 +59,18 @@ def test_partial_distances_abandon_most_candidates_and_few_true_ones():
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark, corpus):
     usable = [(0, [1, 0]), (0, [1, 0]), (1, [2, 5]), (1, [3, 0]), (2, [2, -1]), (3, [-4, 0])]
-    unusable = [None, [], [0, 0], [None, 1], [float("nan"), 1], [float("-inf"), 1], [9, 9, 9]]
+    unusable = [None, [], [0, 0], [None, 1], [float("nan"), 1], [float("-inf"), 1]]
     rows = [*usable, (None, [8, 8]), *((20 * (n + 1), vector) for n, vector in enumerate(unusable))]
     found = rows_of(nearest_neighbours(spark, corpus(embeddings=rows)), "query_id", "rank", "vec_id", "score")
     assert found == [(0, 1, 1, 2), (0, 2, 2, 2), (0, 3, 3, -4)]
 
 
+def test_each_length_is_searched_on_its_own(spark, corpus):
+    rows = [(0, [1, 0]), (1, [2, 5]), (2, [3, 1]), (20, [1, 1, 1]), (21, [1, 2, 3]), (40, [7]), (41, [1, 2, 3, 4])]
+    found = rows_of(nearest_neighbours(spark, corpus(embeddings=rows)), "query_id", "rank", "vec_id", "score")
+    assert found == [(0, 1, 2, 3), (0, 2, 1, 2), (20, 1, 21, 6)]
+
+
 @pytest.mark.parametrize("only_id", [0, 1])
 def test_a_single_vector_has_no_neighbours(spark, corpus, only_id):
     assert nearest_neighbours(spark, corpus(embeddings=[(only_id, [1.0])])).isEmpty()
