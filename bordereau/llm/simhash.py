@@ -14,6 +14,7 @@ from bordereau.llm.corpus import GROUP_SLICES, ids_and_texts, shielded, with_gro
 from bordereau.llm.hamming import hamming_links
 from bordereau.llm.ragged import Ragged, offsets_of
 from bordereau.llm.words import in_word, spans_of
+from bordereau.operators.key_filter import KeyFilter
 from bordereau.sources.scratch import materialize_sized
 
 SHINGLE_WORDS = 3
@@ -46,15 +47,20 @@ def near_duplicate_classes(
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """One row of each class with all its columns, whatever their names, also where rows are repeated.
 
-    It is the row with the smallest id, nulls last, and then the smallest digest.
+    It is the row with the smallest id, nulls last, and then the smallest digest. The choice is made on ids and digests;
+    of the texts, only those under an id that loses a row are shuffled.
     """
-    rows = shielded(docs).withColumn("row", F.expr("unhex(sha2(concat_ws(':', doc_id, '', text), 256))"))
+    rows, digest = shielded(docs), "unhex(sha2(concat_ws(':', doc_id, '', text), 256)) AS row"
     prints = rows.select(
-        F.expr("struct(doc_id IS NULL AS no_id, doc_id, row) AS name"),
+        F.expr(f"struct(doc_id IS NULL AS no_id, doc_id, {digest}) AS name"),
         fingerprint("text", shingle_words).alias("fingerprint"),
     )
-    staying = _with_class_minimum(prints, "name", distance).where("name = least").select("name.row").distinct()
-    return rows.dropDuplicates(["row"]).join(staying, "row", "left_semi").drop("row").toDF(*docs.columns)
+    classes = _with_class_minimum(prints, "name", distance)
+    judged = materialize_sized(classes.groupBy("name.doc_id", "name.row", F.expr("name = least AS stays")).count())
+    losing = KeyFilter(judged.where("NOT stays OR count > 1").select("doc_id"))
+    contested = losing.candidates(rows).selectExpr("*", digest)
+    staying = contested.join(losing.candidates(judged.where("stays")), "row", "left_semi").dropDuplicates(["row"])
+    return losing.ruled_out(rows).union(staying.select(*rows.columns)).toDF(*docs.columns)
 
 
 def _with_class_minimum(prints: DataFrame, column: str, distance: int) -> DataFrame:

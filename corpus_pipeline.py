@@ -11,6 +11,7 @@ copies keep one; the other stages treat each alike.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from bordereau.llm.corpus import read_documents
 from bordereau.llm.exact_dedup import drop_exact_copies
@@ -18,7 +19,8 @@ from bordereau.llm.queries import packing_report, toxicity_model
 from bordereau.llm.simhash import drop_near_copies
 from bordereau.llm.substring_dedup import drop_repeated_passages
 from bordereau.llm.toxicity import THRESHOLD
-from bordereau.sources.scratch import materialize_and_release
+from bordereau.sources.scratch import releasing_shuffles, session_folder
+from bordereau.sources.store import output_table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,11 +39,14 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of twenty or more words that occurred before. Every document stays, and ``n_chars`` follows."""
+    """Cut passages of twenty or more words that occurred before. Every document stays.
+
+    An ``n_chars`` of whole numbers follows the text, and is null where its type cannot hold the length.
+    """
     cleaned = drop_repeated_passages(docs)
-    if "n_chars" not in docs.columns:
+    if "n_chars" not in docs.columns or not isinstance(docs.schema["n_chars"].dataType, IntegralType):
         return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.withColumn("n_chars", F.length("text").try_cast(docs.schema["n_chars"].dataType))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +63,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in the folder ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table in the folder ``sf_dir``.
+
+    With a ``target``, each stage's result stays there under its name, and a rerun goes on after the last finished one.
+    """
+    target = target or str(session_folder(spark, "pipeline"))
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_and_release(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = output_table(spark, target, name)
+        if not result.exists():
+            rows = stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                result.replace(rows)
+        docs = result.read()
     return docs

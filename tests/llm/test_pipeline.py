@@ -1,12 +1,13 @@
 """The whole pipeline, and what all queries have in common. The insults here are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bordereau.llm import queries
 from bordereau.llm.corpus import read_documents
 from tests.llm.support import frame_of, odd_documents, packed, prose
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 PIECES = "doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint,sequence_id:bigint,offset:bigint"
 COLUMNS = {
@@ -67,3 +68,35 @@ def test_stages_pass_on_odd_rows_and_clashing_columns(spark, corpus, name):
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus(odd_documents()))
     assert result.dtypes == docs.dtypes
     assert {row[2:] for row in result.collect()} == {tuple(docs.columns[2:])}
+
+
+PASSAGE = prose(7, 30)
+ODD_ROWS = [(3, None), (2, ""), (None, " "), (5, "A b"), (5, "A b"), (4, "a  b"), (None, PASSAGE), (9, PASSAGE)]
+KEPT_OF_ODD_ROWS = {
+    "toxicity": ODD_ROWS,
+    "exact_dedup": [(2, ""), (None, " "), (5, "A b"), (4, "a  b"), (9, PASSAGE)],
+    "simhash_dedup": [(2, ""), (4, "a  b"), (9, PASSAGE)],
+    "substring_dedup": [*ODD_ROWS[:6], (None, ""), (9, PASSAGE)],
+}
+
+
+@pytest.mark.parametrize("name", KEPT_OF_ODD_ROWS)
+def test_which_odd_rows_each_stage_keeps(strained_spark, corpus, name):
+    docs = frame_of(strained_spark, ODD_ROWS).withColumn("n_chars", F.array(F.lit("no length")))
+    result = dict(corpus_pipeline.STAGES)[name](strained_spark, docs, corpus(ODD_ROWS))
+    expected = [(*row, ("no length",)) for row in KEPT_OF_ODD_ROWS[name]]
+    assert_same_rows(rows_of(result, "doc_id", "text", "n_chars"), expected)
+
+
+def test_a_rerun_goes_on_after_the_last_finished_stage(spark, corpus, target, monkeypatch):
+    calls = []
+
+    def stage(name: str, keep: str) -> tuple:
+        return name, lambda _, docs, __: calls.append(name) or docs.where(keep)
+
+    source = corpus([(1, "a"), (2, "b"), (3, "c")])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a", "doc_id > 1"), stage("b", "raise_error('stop') IS NULL")])
+    with pytest.raises(Exception, match="stop"):
+        corpus_pipeline.run(spark, source, target)
+    corpus_pipeline.STAGES[1] = stage("b", "doc_id < 3")
+    assert rows_of(corpus_pipeline.run(spark, source, target), "text") == [("b",)] and calls == ["a", "b", "b"]
