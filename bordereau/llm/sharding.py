@@ -78,9 +78,9 @@ def assign_shards(
     """Give every row a ``shard`` and a ``slot`` there, gapless from 0 in order of ``doc_id``, nulls last.
 
     Name either the ``capacity`` in bytes, to get few shards, or the number of ``shards``, to get even ones, of which
-    none is empty if there are enough groups. A row's ``size`` is the bytes of its text, none for null, plus 8. Rows with
-    one value of ``group``, null included, stay together, repeated rows all count, and a group too large for a shard
-    gets its own. Of equally tight shards the first is taken.
+    none is empty if there are enough groups. A row's ``size`` is the bytes of its text, none for null, plus 8. Rows
+    with one value of ``group``, null included, stay together, repeated rows all count, and a group too large for a
+    shard gets its own. Of equally tight shards the first is taken.
 
     Returns ``doc_id``, ``size``, ``shard``, ``slot`` and the ``carried`` expressions; no rows for an empty table.
     Other columns are ignored, whatever their names.

@@ -49,7 +49,7 @@ def test_odd_rows_and_many_ties_match_brute_force(spark, monkeypatch, index_byte
     monkeypatch.setattr(lexical_search, "_HEAPS_PER_MERGE", 2)
     documents = [*odd_documents(), *((1000 - n // 2, "tied copy") for n in range(90)), (None, "tied copy")]
     documents += [(None, "rare"), (2**63 - 1, "rare"), (-(2**63), "rare")]
-    items = [*enumerate(ODD_TEXTS), (50, prose(3, 200)), (51, "Tied"), (51, "copy tied"), (None, "rare"), (52, "absent")]
+    items = [*enumerate(ODD_TEXTS), (50, prose(3, 200)), (51, "Tied"), (51, "copy tied"), (None, "rare"), (52, "zz")]
     asked = frame_of(spark, items).withColumnRenamed("doc_id", "item_id")
     found = rank_documents(frame_of(spark, documents), asked, top=5, index_bytes=index_bytes)
     assert_same_rows(rows_of(found), ranked_by_brute_force(documents, items, 5))

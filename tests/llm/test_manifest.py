@@ -93,10 +93,12 @@ def test_an_audit_names_what_a_copy_changed_and_one_proof_can_be_fetched(spark,
     ]
     proved = manifest.prove(manifest.entries().where("doc_id = 3"))
     assert rows_of(proved.select(fold_proof("leaf", "proof"))) == [(manifest.header.root,)]
-    assert rows_of(manifest.subroots())[:2] == [(None, leaf_of(4)), ("de", sha256(leaf_of(*rows[2]) + leaf_of(*rows[4])))]
+    german = sha256(leaf_of(*rows[2]) + leaf_of(*rows[4]))
+    assert rows_of(manifest.subroots())[:2] == [(None, leaf_of(4)), ("de", german)]
 
 
 def test_a_lone_leaf_is_the_root(spark, corpus):
     leaf = leaf_of(1, "é")
     assert leaf == sha256("1:1---2:é")
-    assert rows_of(manifest_audit(spark, corpus([(1, "é")]))) == [(1, leaf, leaf, leaf, sha256(""), leaf, True, "intact")]
+    (audited,) = rows_of(manifest_audit(spark, corpus([(1, "é")])))
+    assert audited == (1, leaf, leaf, leaf, sha256(""), leaf, True, "intact")

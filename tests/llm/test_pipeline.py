@@ -95,8 +95,9 @@ def test_a_rerun_goes_on_after_the_last_finished_stage(spark, corpus, target, mo
         return name, lambda _, docs, __: calls.append(name) or docs.where(keep)
 
     source = corpus([(1, "a"), (2, "b"), (3, "c")])
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a", "doc_id > 1"), stage("b", "raise_error('stop') IS NULL")])
+    stages = [stage("a", "doc_id > 1"), stage("b", "raise_error('stop') IS NULL")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     with pytest.raises(Exception, match="stop"):
         corpus_pipeline.run(spark, source, target)
-    corpus_pipeline.STAGES[1] = stage("b", "doc_id < 3")
+    stages[1] = stage("b", "doc_id < 3")
     assert rows_of(corpus_pipeline.run(spark, source, target), "text") == [("b",)] and calls == ["a", "b", "b"]

@@ -68,7 +68,8 @@ def test_colliding_prefixes_and_hot_rows_whatever_is_broadcast(strained_spark, c
     pages = read_corpus_table(strained_spark, source, "pages").repartition(3)
     pages = pages.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("clash")))
     listed = [(verdict, host.replace("a", "A"), path or None) for verdict, host, path in rules]
-    table = strained_spark.createDataFrame([*listed, (None, "c", "/"), ("allow", None, "")], ["verdict", "host", "path"])
+    ignored = [(None, "c", "/"), ("allow", None, "")]
+    table = strained_spark.createDataFrame(listed + ignored, ["verdict", "host", "path"])
     assert_same_rows(
         rows_of(UrlFilter(table, default="block", prefix_bytes=1).judge(pages)),
         [(*row, *judged_by_trying_every_rule(*row[1:], rules)) for row in places],
