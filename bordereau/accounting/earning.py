@@ -5,7 +5,7 @@ Amounts are rounded to cents per line, so lines cannot be added up first. To kee
 carries its day counts for all periods in one array, each line is visited once, and money is whole numbers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +16,7 @@ from bordereau.defaults import AS_OF
 from bordereau.functions.money import MONEY, divide_rounded, from_units
 from bordereau.functions.policy_fields import TERM_DAYS
 from bordereau.functions.policy_numbers import policy_state
-from bordereau.operators.ordering import sequence_rows
+from bordereau.operators.ordering import Fold, sequence_rows
 from bordereau.operators.periods import Period, literal_array, month_start, period_ends, periods_of, report_ranges
 from bordereau.operators.skew import spread_join
 from bordereau.policies.history import EFFECT_ORDER, dated_versions, with_validity
@@ -26,6 +26,15 @@ RATE_DECIMALS = 6
 _RATE_UNITS_PER_CENT = 10 ** (RATE_DECIMALS - 2)
 
 _EARNS = "txn_type IS DISTINCT FROM 'Cancellation' AND policy_status IS DISTINCT FROM 'Policy Cancelled'"
+EARNING_COLUMNS = (
+    "policy_number",
+    *EFFECT_ORDER,
+    "policy_status",
+    "expiration_date",
+    "to_date(txn_date) AS booked",
+    f"nullif({TERM_DAYS}, 0) AS term_days",
+    f"{_EARNS} AS earns",
+)
 
 # Days that a version, in effect from txn_effective_date until `stop`, earns in the period `p`.
 _OVERLAP_DAYS = "datediff(least(stop, p.period_end), greatest(txn_effective_date, p.period_start))"
@@ -50,20 +59,23 @@ def earned_by_period(
 
 
 def _earned(versions: DataFrame, lines: DataFrame, periods: Sequence[Period], day_rules: dict[str, str]) -> DataFrame:
-    rated = _rated_lines(with_earning_days(versions, periods, day_rules), lines, list(day_rules))
+    booked = _booked_before(versions, period_ends(periods)[-1])
+    rated = _rated_lines(with_earning_days(booked, periods, day_rules), lines, list(day_rules))
     return earned_of_cents(rated, {measure: summed_cents(measure, len(periods)) for measure in day_rules}, periods)
 
 
-def with_earning_days(versions: DataFrame, periods: Sequence[Period], day_rules: dict[str, str]) -> DataFrame:
-    """The versions that can earn, each with an array of its days per period under the name of each rule."""
+def with_earning_days(
+    booked: DataFrame, periods: Sequence[Period], day_rules: dict[str, str], overall: Mapping[str, Fold] | None = None
+) -> DataFrame:
+    """Add to versions that can earn an array of days per period for each rule, and their policy's ``overall``."""
     ends = period_ends(periods)
     # A version lasts until the next one known at the period's end, so each end has its own successor.
     known_start = {
         f"start_{index}": F.expr(f"if(booked < DATE'{end}', txn_effective_date, NULL)")
         for index, end in enumerate(ends)
     }
-    booked = _booked_before(versions, ends[-1]).withColumns(known_start)
-    sequenced = sequence_rows(booked, ["policy_number"], EFFECT_ORDER, ahead=list(known_start))
+    starting = booked.withColumns(known_start)
+    sequenced = sequence_rows(starting, ["policy_number"], EFFECT_ORDER, ahead=list(known_start), overall=overall)
 
     stops = ", ".join(f"coalesce(next_start_{ends.index(end)}, expiration_date)" for _, end in periods)
     days = {
@@ -76,9 +88,11 @@ def with_earning_days(versions: DataFrame, periods: Sequence[Period], day_rules:
     return sequenced.withColumns(days)
 
 
-def earned_of_cents(rows: DataFrame, cents: dict[str, list[Column]], periods: Sequence[Period]) -> DataFrame:
-    """Measures by period, state and coverage, each from one aggregate of cents per period."""
-    return _by_state_and_coverage(rows, cents, periods).select("period.*", "policy_state", "coverage", *cents)
+def earned_of_cents(
+    rows: DataFrame, cents: dict[str, list[Column]], periods: Sequence[Period], by: str = "policy_state"
+) -> DataFrame:
+    """Measures by period, state or policy number, and coverage, each from one aggregate of cents per period."""
+    return _by_coverage(rows, cents, periods, by).select("period.*", by, "coverage", *cents)
 
 
 def unearned_at(versions: DataFrame, lines: DataFrame, ends: Sequence[date]) -> DataFrame:
@@ -101,7 +115,9 @@ def with_days_left(earning: DataFrame, ends: Sequence[date]) -> DataFrame:
     )
 
 
-def unearned_of_cents(rows: DataFrame, cents: list[Column], ends: Sequence[date]) -> DataFrame:
+def unearned_of_cents(
+    rows: DataFrame, cents: list[Column], ends: Sequence[date], by: str = "policy_state"
+) -> DataFrame:
     """The figures of ``unearned_at``, from one aggregate of a version's cents per end."""
     slots = range(len(ends))
     per_coverage = (
@@ -111,7 +127,7 @@ def unearned_of_cents(rows: DataFrame, cents: list[Column], ends: Sequence[date]
         .agg(*(F.expr(f"max_by(cents_{i}, nvl2(cents_{i}, recency, NULL)) AS cents_{i}") for i in slots))
     )
     sums = {"unearned_prem": [F.sum(f"cents_{slot}") for slot in slots]}
-    return _by_state_and_coverage(per_coverage, sums, ends).withColumnRenamed("period", "period_end")
+    return _by_coverage(per_coverage, sums, ends, by).withColumnRenamed("period", "period_end")
 
 
 def with_daily_rate(joined: DataFrame) -> DataFrame:
@@ -141,7 +157,7 @@ def earned_by_day(versions: DataFrame, lines: DataFrame, within: Period) -> Data
     and a running sum over those changes gives every day's level.
     """
     covering = (
-        with_validity(_earning_columns(dated_versions(versions)))
+        with_validity(dated_versions(versions).selectExpr(*EARNING_COLUMNS))
         .selectExpr(
             "*",
             f"greatest(valid_from, DATE'{within.period_start}') AS first_day",
@@ -177,20 +193,8 @@ def earned_by_day(versions: DataFrame, lines: DataFrame, within: Period) -> Data
     )
 
 
-def _earning_columns(versions: DataFrame) -> DataFrame:
-    return versions.selectExpr(
-        "policy_number",
-        *EFFECT_ORDER,
-        "policy_status",
-        "expiration_date",
-        "to_date(txn_date) AS booked",
-        f"nullif({TERM_DAYS}, 0) AS term_days",
-        f"{_EARNS} AS earns",
-    )
-
-
 def _booked_before(versions: DataFrame, end: date) -> DataFrame:
-    return _earning_columns(dated_versions(versions).where(f"txn_date < DATE'{end}'"))
+    return dated_versions(versions).where(f"txn_date < DATE'{end}'").selectExpr(*EARNING_COLUMNS)
 
 
 def _rated_lines(versions: DataFrame, lines: DataFrame, carried: list[str]) -> DataFrame:
@@ -199,17 +203,18 @@ def _rated_lines(versions: DataFrame, lines: DataFrame, carried: list[str]) -> D
     return with_daily_rate(spread_join(lines.select("policy_ref", "name", "annual_premium"), parents, ["policy_ref"]))
 
 
-def _by_state_and_coverage(
-    rows: DataFrame, cents: dict[str, list[Column]], periods: Sequence[Period | date]
+def _by_coverage(
+    rows: DataFrame, cents: dict[str, list[Column]], periods: Sequence[Period | date], by: str
 ) -> DataFrame:
     """Aggregate each measure's sum for every period side by side, then give a row to each period with lines."""
     return (
-        rows.groupBy(policy_state(), report_coverage())
+        rows.withColumn("policy_state", policy_state())
+        .groupBy(by, report_coverage())
         .agg(*(F.array(*sums).alias(measure) for measure, sums in cents.items()))
         .selectExpr("*", f"posexplode({literal_array(periods)}) AS (slot, period)")
         .withColumns({measure: from_units(f"{measure}[slot]", 2).cast(MONEY) for measure in cents})
         .dropna(subset=list(cents))
-        .select("period", "policy_state", "coverage", *cents)
+        .select("period", by, "coverage", *cents)
     )
 
 

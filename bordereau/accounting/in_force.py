@@ -16,7 +16,12 @@ from bordereau.operators.periods import literal_array, period_ends, periods_of,
 from bordereau.operators.skew import spread_join
 from bordereau.sources.tables import read_tables
 
-_BOOKING_ORDER = ("txn_date", "txn_number", "policy_ref")
+BOOKING_ORDER = ("txn_date", "txn_number", "policy_ref")
+
+
+def stays_in_force(until: str) -> str:
+    """SQL for whether a policy's last booked version leaves it in force on a day."""
+    return f"txn_type != 'Cancellation' AND expiration_date >= {until}"
 
 
 def in_force_at(versions: DataFrame, lines: DataFrame, ends: Sequence[date]) -> DataFrame:
@@ -34,33 +39,33 @@ def versions_in_force(versions: DataFrame, ends: Sequence[date]) -> DataFrame:
     known = versions.where(f"{COMMITTED} AND policy_number IS NOT NULL AND txn_date < DATE'{max(ends)}'")
     booked = known.selectExpr(
         "policy_number",
-        *_BOOKING_ORDER,
+        *BOOKING_ORDER,
         "txn_type",
         "expiration_date",
         f"array_min(filter({all_ends}, period_end -> period_end > txn_date)) AS first_end",
     )
     # This leaves a policy one version per period end at most, which bounds the window.
-    standing = latest(booked, ["policy_number", "first_end"], _BOOKING_ORDER)
+    standing = latest(booked, ["policy_number", "first_end"], BOOKING_ORDER)
     replaced_at = F.lead("first_end").over(Window.partitionBy("policy_number").orderBy("first_end"))
     return (
         standing.withColumn("last_day", F.least("expiration_date", F.date_sub(replaced_at, 1)))
-        .where("txn_type != 'Cancellation' AND expiration_date >= first_end")
+        .where(stays_in_force("first_end"))
         .select("policy_ref", policy_state(), "first_end", "last_day")
     )
 
 
-def in_force_of_lines(joined: DataFrame, ends: Sequence[date]) -> DataFrame:
+def in_force_of_lines(joined: DataFrame, ends: Sequence[date], by: str = "policy_state") -> DataFrame:
     """The figures of ``in_force_at``, from lines that were joined to their ``versions_in_force``."""
     # A policy has one version in force at a time, so counting versions counts distinct policies.
     return (
         joined.where("first_end IS NOT NULL")
-        .groupBy("policy_ref", "policy_state", "first_end", "last_day", report_coverage())
+        .groupBy("policy_ref", by, "first_end", "last_day", report_coverage())
         .agg(total("annual_premium").alias("inforce_prem"))
-        .groupBy("first_end", "last_day", "policy_state", "coverage")
+        .groupBy("first_end", "last_day", by, "coverage")
         .agg(*totals("inforce_prem"), F.expr("count(*) AS policies"))
         .withColumn("period_end", F.explode(F.expr(literal_array(ends))))
         .where("period_end BETWEEN first_end AND last_day")
-        .groupBy("period_end", "policy_state", "coverage")
+        .groupBy("period_end", by, "coverage")
         .agg(*totals("inforce_prem"), F.expr("sum(policies) AS inforce_policies"))
     )
 

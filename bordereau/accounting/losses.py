@@ -69,12 +69,16 @@ def premium_behind_claims(
 
 
 def losses_by_period(
-    claims: DataFrame, codes: DataFrame, periods: Sequence[Period], premium_activity: DataFrame | None = None
+    claims: DataFrame,
+    codes: DataFrame,
+    periods: Sequence[Period],
+    premium_activity: DataFrame | None = None,
+    per_policy: bool = False,
 ) -> DataFrame:
     """Incurred loss, paid loss, paid expense and their sum ``paid``, by company, line, state and coverage.
 
     Given ``premium_activity`` (``policy_number``, ``report_day``), as in the monthly reports, a movement
-    counts only in periods in which its policy also wrote premium.
+    counts only in periods in which its policy also wrote premium. ``per_policy`` keeps policy numbers apart.
     """
     grain = (*Period._fields, "company", "lob", "state", "coverage")
     amounts = reportable_movements(claims, codes, periods).selectExpr(
@@ -83,10 +87,10 @@ def losses_by_period(
     if premium_activity is not None:
         active_days = premium_activity.select("policy_number", "report_day").distinct()
         active = assign_periods(active_days, "report_day", periods)
-        per_policy = amounts.groupBy(*grain, "policy_number").agg(*totals(*LOSS_MEASURES))
-        amounts = per_policy.join(active, ["policy_number", *Period._fields], "left_semi")
+        subtotals = amounts.groupBy(*grain, "policy_number").agg(*totals(*LOSS_MEASURES))
+        amounts = subtotals.join(active, ["policy_number", *Period._fields], "left_semi")
     return (
-        amounts.groupBy(*grain)
+        amounts.groupBy(*grain, *(["policy_number"] if per_policy else []))
         .agg(*totals(*LOSS_MEASURES))
         .selectExpr("*", f"CAST(paid_loss + paid_expense AS {MONEY}) AS paid")
     )

@@ -18,6 +18,7 @@ from bordereau.operators.skew import spread_join
 from bordereau.sources.tables import read_codes, read_tables
 
 _RATES = "array_distinct(filter(commission_rates, r -> r.value > 0 AND r.transaction_type = 'NEW'))"
+WRITING_COLUMNS = ("txn_type != 'Cancellation' AS is_gross", f"sort_array(coalesce({_RATES}, array())) AS rates")
 
 
 def counted_premium(
@@ -47,12 +48,7 @@ def reported_versions(versions: DataFrame, within: Period | None, traced: DataFr
         is_reported = f"""txn_date < {end} AND txn_effective_date < {end}
                           AND (txn_date >= {start} OR txn_effective_date >= {start})"""
     reported = versions.where(f"{COMMITTED} AND {is_reported}").select(
-        "policy_ref",
-        "policy_number",
-        policy_state(),
-        report_day(),
-        F.expr("txn_type != 'Cancellation' AS is_gross"),
-        F.expr(f"sort_array(coalesce({_RATES}, array())) AS rates"),
+        "policy_ref", "policy_number", policy_state(), report_day(), *map(F.expr, WRITING_COLUMNS)
     )
     if traced is None:
         reported = reported.withColumn("is_traced", F.lit(False))
@@ -67,7 +63,12 @@ def subtotal_lines(joined: DataFrame, codes: DataFrame) -> DataFrame:
     # Versions share a few rate cards, so everything that involves rates is worked out on the subtotals.
     keys = (F.expr("traced AS policy_number"), "policy_state", "report_day", "is_gross", "rates", "name")
     subtotals = joined.where("report_day IS NOT NULL").groupBy(*keys).agg(total("effective_premium").alias("premium"))
-    grouped = decode(subtotals, codes, "RATE_GROUP", "name", rate_group="maps_to", is_grouped="true")
+    return counted_lines(subtotals, codes)
+
+
+def counted_lines(lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """Of lines with their versions' ``rates``, those that the reports count, with their ``rate_group``."""
+    grouped = decode(lines, codes, "RATE_GROUP", "name", rate_group="maps_to", is_grouped="true")
     return grouped.where("is_grouped OR array_contains(rates.commission_type, name)")
 
 
@@ -88,11 +89,11 @@ def with_written_amounts(counted: DataFrame) -> DataFrame:
     )
 
 
-def written_by_period(counted: DataFrame, periods: Sequence[Period]) -> DataFrame:
+def written_by_period(counted: DataFrame, periods: Sequence[Period], by: str = "policy_state") -> DataFrame:
     """Gross and net written premium and unrounded commission of ``counted_premium``, by state and coverage."""
     return (
         assign_periods(with_written_amounts(counted), "report_day", periods)
-        .groupBy(*Period._fields, "policy_state", report_coverage())
+        .groupBy(*Period._fields, by, report_coverage())
         .agg(
             total("written", "is_gross").alias("grosswritten"),
             total("written").alias("netwritten"),

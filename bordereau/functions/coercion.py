@@ -17,13 +17,17 @@ _MOMENT = rf"\A({_DAY}[T ]{_TIME})({_ZONE})?\z"
 
 
 def coerce(name: str, data_type: str) -> Column:
-    """Read column ``name`` as ``data_type``, judging each value by its text.
+    """Read column ``name`` as ``data_type``, by the rules of ``coerce_sql``."""
+    return F.expr(coerce_sql(f"CAST({quoted(name)} AS string)", data_type))
+
+
+def coerce_sql(text: str, data_type: str) -> str:
+    """SQL that reads the SQL expression ``text`` as ``data_type``.
 
     Whole numbers may end in ``.0``; other numbers must be finite. Booleans are ``true``, ``True`` or ``1``
     and their opposites. Dates are exactly ``yyyy-MM-dd``. Timestamps are ISO, taken as UTC unless they
     name a zone, and returned in UTC. Arrays, maps and structs are read from JSON.
     """
-    text = f"CAST({quoted(name)} AS string)"
     match data_type.split("(")[0].split("<")[0]:
         case "tinyint" | "smallint" | "int" | "bigint":
             sql = f"try_cast(regexp_extract({text}, r'{_WHOLE_NUMBER}') AS {data_type})"
@@ -50,4 +54,4 @@ def coerce(name: str, data_type: str) -> Column:
             sql = f"try_cast(try_parse_json({text}) AS {data_type})"
         case _:
             sql = f"try_cast({text} AS {data_type})"
-    return F.expr(sql)
+    return sql

@@ -13,7 +13,7 @@ from bordereau.operators.nested import number_elements, read_members
 from bordereau.operators.schema import conform
 from bordereau.sources.store import output_table
 
-FEE_KEY = ("container", "policy_ref", "fee_id")
+FEE_KEY = ("policy_ref", "container", "fee_id")
 
 _FEE_SCHEMA = f"""
     container string, policy_ref string, fee_id int, code string, amount {MONEY},

@@ -1,26 +1,35 @@
 """Merging a batch into stored rows by key. Null keys match each other, and new columns are added.
 
-A keyed table is partitioned by a hash of its key, or by a date within it, and a merge reads and replaces only the
-partition folders that its batch falls into.
+A keyed table is placed by a hash of the first column of its key, or by a date within the key, and remembers which. All
+rows under one ``policy_ref`` thus share a folder in each of their tables, whatever the rest of the keys are. Merges and
+deletions follow the table's layout, and read and replace only the folders that their keys fall into.
 """
 
 from collections.abc import Callable, Sequence
-from zlib import crc32
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bordereau.concurrency import side_by_side
 from bordereau.functions.text import quoted
 from bordereau.operators.joins import join_null_safe, stack
 from bordereau.operators.ordering import latest
-from bordereau.operators.schema import align_types, type_untyped_columns
+from bordereau.operators.schema import align_types, conform, type_untyped_columns
+from bordereau.sources.description import Description, Partitioning, by_key_prefix
+from bordereau.sources.paths import input_bytes
 from bordereau.sources.scratch import staged
-from bordereau.sources.store import Partitioning, StoredTable, Transform
+from bordereau.sources.store import StoredTable, Transform
 
 MergeRule = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 BUCKET_BYTES_SETTING = "spark.bordereau.bucketBytes"
-DEFAULT_BUCKET_BYTES = 512 * 1024 * 1024
+DEFAULT_BUCKET_BYTES = 128 * 1024 * 1024
+# This bounds the folders that a change can name. Beyond it, buckets grow instead of their number.
+MAX_BUCKETS = 4**8
+
+# A merge of less than this is done sooner by one task than through a shuffle.
+_ONE_TASK_BYTES = 4 * 1024 * 1024
 
 
 class DuplicateKeyError(ValueError):
@@ -82,65 +91,118 @@ def upsert(table: StoredTable, batch: DataFrame, keys: Sequence[str], rule: Merg
 def merge_distinct(
     table: StoredTable, batch: DataFrame, keys: Sequence[str], rule: MergeRule, by: Partitioning | None = None
 ) -> None:
-    """Merge a batch that has no key twice and is cheap to read again. Stored column types win.
+    """Merge a batch that has no key twice and is read from files. Stored column types win.
 
-    ``by`` must follow from the keys alone; without it the table is kept in hash buckets.
+    ``by`` places a table that has no layout yet, and must follow from the keys alone. Without it, hash buckets do.
     """
-    if not table.exists():
+    if not (stored := table.describe()):
         create_keyed(table, batch, keys, by)
         return
-    batch = align_types(batch, {field.name: field.dataType.simpleString() for field in table.schema()})
-    _change_partitions(table, batch, keys, by, lambda stored: rule(stored, batch, keys))
+    batch = align_types(batch, {field.name: field.dataType.simpleString() for field in stored.schema})
+    size = table.size() + input_bytes(batch)
+    layout = _layout_for(table, stored.by or by, keys, size)
+    touched = _folders_of(batch, keys, stored) if layout == stored.by else None
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rule(rows.coalesce(1), batch.coalesce(1), keys) if size < _ONE_TASK_BYTES else rule(rows, batch, keys)
+
+    _rewrite(table, stored, layout, touched, merged)
+
+
+def replace_groups(table: StoredTable, groups: DataFrame, rows: DataFrame) -> None:
+    """Replace all stored rows that equal a row of ``groups`` in its columns by ``rows``, in one step.
+
+    ``rows`` must belong to those groups; a group without any is removed. Both are read from files.
+    """
+    keys = groups.columns
+    if not (stored := table.describe()):
+        create_keyed(table, rows, keys)
+        return
+    layout = _layout_for(table, stored.by, keys, table.size() + input_bytes(rows))
+    touched = _folders_of(groups, keys, stored) if layout == stored.by else None
+    _rewrite(table, stored, layout, touched, lambda old: stack(join_null_safe(old, groups, keys, "left_anti"), rows))
 
 
 def create_keyed(table: StoredTable, rows: DataFrame, keys: Sequence[str], by: Partitioning | None = None) -> None:
-    """Store ``rows`` as a table that later merges and deletions by ``keys`` can change in part."""
-    table.replace(rows, by or _buckets(keys, 1))
-    if not by and (count := _bucket_count(table, keys)) > 1:
-        table.replace(_gathered(table.read(), _buckets(keys, count)), _buckets(keys, count))
+    """Store ``rows`` as a table that later merges and deletions by ``keys``, or by the first, can change in part."""
+    layout = _layout_for(table, by, keys, input_bytes(rows))
+    table.replace(_gathered(rows, layout), layout)
 
 
-def delete_keys(table: StoredTable, keys: DataFrame) -> None:
-    """Remove the rows that equal a row of ``keys`` in all of its columns."""
-    columns = keys.columns
-    keys = keys.to(table.read().select(*map(quoted, columns)).schema)
-    _change_partitions(table, keys, columns, None, lambda stored: join_null_safe(stored, keys, columns, "left_anti"))
+def delete_keys(table: StoredTable, keys: DataFrame) -> int:
+    """Remove the rows that equal a row of ``keys`` in all of its columns, and return their number."""
+    return delete_from_all([table], keys)[0]
 
 
-def _change_partitions(
-    table: StoredTable, batch: DataFrame, keys: Sequence[str], by: Partitioning | None, change: Transform
-) -> None:
-    """Pass the partitions that ``batch`` falls into through ``change``.
+def delete_from_all(tables: Sequence[StoredTable], keys: DataFrame) -> list[int]:
+    """``delete_keys`` for tables that have those columns in the same types. Every table keeps its layout.
 
-    A table that is laid out otherwise, or has outgrown its buckets, passes through whole and is laid out anew.
+    One job reads just the key columns of the folders that the keys fall into; all folders if a table is placed by
+    another column. Only those in which it finds rows are rewritten.
     """
-    count = None if by else _bucket_count(table, keys)
-    by = by or _buckets(keys, count)
-    if not table.is_partitioned(by):
-        table.replace(_gathered(change(table.read()), by), by)
-        return
-    values = [0] if count == 1 else [value for (value,) in batch.select(by.value).distinct().collect()]
-    changed = change(table.read(map(by.folder, values)))
-    table.replace_partitions(_gathered(changed, by) if len(values) > 1 else changed, by, values)
+    if not tables:
+        return []
+    columns, layouts = keys.columns, [table.describe() for table in tables]
+    with staged(keys.to(tables[0].read([]).select(*map(quoted, columns)).schema).distinct()) as keys:
 
+        def key_columns(number: int, table: StoredTable, stored: Description) -> DataFrame:
+            values = _folders_of(keys, columns, stored)
+            rows = table.read(None if values is None else map(stored.by.folder, values))
+            folder = f"string({stored.by.value if stored.by else 'NULL'}) AS _folder"
+            return rows.selectExpr(*map(quoted, columns), f"{number} AS _table", folder)
 
-def _buckets(keys: Sequence[str], count: int) -> Partitioning:
-    """The name states what is hashed and into how many buckets, so that another layout is never mistaken for it."""
-    hashed = ", ".join(map(quoted, keys))
-    name = f"bucket_{crc32(hashed.lower().encode()):08x}_of_{count}"
-    return Partitioning(name, F.expr(f"pmod(xxhash64({hashed}), {count})"))
+        scans = [partial(key_columns, number, *entry) for number, entry in enumerate(zip(tables, layouts))]
+        doomed = join_null_safe(stack(*side_by_side(keys.sparkSession, scans)), keys, columns, "left_semi")
+        found: list[dict[str | None, int]] = [{} for _ in tables]
+        for number, value, count in doomed.groupBy("_table", "_folder").count().collect():
+            found[number][value] = count
 
+        def remove(table: StoredTable, stored: Description, values: list) -> None:
+            _rewrite(table, stored, stored.by, values, lambda rows: join_null_safe(rows, keys, columns, "left_anti"))
 
-def _bucket_count(table: StoredTable, keys: Sequence[str]) -> int:
-    """The least power of four that keeps buckets below ``spark.bordereau.bucketBytes``, so it seldom changes."""
-    limit = int(table.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-    size, count = table.size(), 1
-    while count * limit < size:
+        changes = [partial(remove, *entry, list(counts)) for *entry, counts in zip(tables, layouts, found) if counts]
+        side_by_side(keys.sparkSession, changes)
+    return [sum(counts.values()) for counts in found]
+
+
+def _layout_for(table: StoredTable, by: Partitioning | None, keys: Sequence[str], size: int) -> Partitioning | None:
+    """``by``, unless a table of ``size`` bytes has outgrown it. A table that fits one bucket needs no folders.
+
+    Buckets start below ``spark.bordereau.bucketBytes`` and may grow to four times that, so a table is laid out anew
+    only after it has quadrupled.
+    """
+    limit, count = int(table.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES))), 1
+    if by and (not by.buckets or size <= 4 * by.buckets * limit):
+        return by
+    while count * limit < size and count < MAX_BUCKETS:
         count *= 4
-    # A table that hovers around a limit keeps its larger layout.
-    return 4 * count if table.folder.count(_buckets(keys, 4 * count).folder("*")) else count
+    return by_key_prefix(by.columns if by else keys, count) if count > 1 else None
+
+
+def _folders_of(rows: DataFrame, keys: Sequence[str], stored: Description) -> list | None:
+    """The values of the folders that can hold the ``keys`` of some ``rows``; none if that can be any folder."""
+    by, given = stored.by, {key.lower() for key in keys}
+    if by and not by.columns:
+        raise ValueError(f"the rows of a table that is partitioned by {by.name} cannot be changed")
+    if not by or by.columns[0].lower() not in given:
+        return None
+    is_placed = "true" if given >= {name.lower() for name in by.columns} else f"{quoted(by.columns[0])} IS NOT NULL"
+    typed = conform(rows.select(*map(quoted, keys)), stored.schema)
+    places = typed.selectExpr(by.value, is_placed).distinct().collect()
+    return [value for value, _ in places] if all(placed for _, placed in places) else None
+
+
+def _rewrite(
+    table: StoredTable, stored: Description, by: Partitioning | None, values: list | None, change: Transform
+) -> None:
+    """Pass the folders of some ``values`` through ``change``, or else the whole table, which is then one rename."""
+    if not by or values is None or len(values) == by.buckets:
+        table.replace(_gathered(change(table.read()), by), by, stored.clusters)
+    elif values:
+        changed = change(table.read(map(by.folder, values)))
+        table.replace_partitions(_gathered(changed, by) if len(values) > 1 else changed, by, values)
 
 
-def _gathered(rows: DataFrame, by: Partitioning) -> DataFrame:
+def _gathered(rows: DataFrame, by: Partitioning | None) -> DataFrame:
     """Without this, every task would write a small file into every partition."""
-    return rows.withColumn(*by).hint("rebalance", by.name).drop(by.name)
+    return rows.withColumn("_folder", F.expr(by.value)).hint("rebalance", "_folder").drop("_folder") if by else rows

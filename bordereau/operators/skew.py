@@ -47,8 +47,13 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    @property
+    def condition(self) -> str:
+        """SQL for whether a row has one of these keys."""
+        return f"{self.fingerprint} IN ({', '.join(f'{value}L' for value in self.hashes)})" if self else "false"
+
     def matches(self) -> Column:
-        return F.expr(f"{self.fingerprint} IN ({', '.join(f'{value}L' for value in self.hashes)})")
+        return F.expr(self.condition)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:

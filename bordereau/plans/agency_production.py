@@ -10,7 +10,8 @@ from bordereau.functions.dates import month_of
 from bordereau.functions.money import total
 from bordereau.functions.policy_fields import COMMITTED
 from bordereau.operators.periods import span, trailing_months
-from bordereau.sources.store import by_month, output_table
+from bordereau.sources.description import by_column
+from bordereau.sources.store import output_table
 from bordereau.sources.tables import read_table
 
 
@@ -40,7 +41,7 @@ def refresh_report_periods(
     runs leaves no gap.
     """
     versions = read_table(spark, source, "policy_versions")
-    table, by = output_table(spark, target, "agency_production"), by_month("period_start")
+    table, by = output_table(spark, target, "agency_production"), by_column("period_start")
     if not table.exists():
         table.replace(production_as_seen(versions, min(first_run, as_of)), by)
     last_run = table.read().agg(F.max("run_date")).first()[0] or min(first_run, as_of)

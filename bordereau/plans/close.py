@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from bordereau.concurrency import side_by_side
 from bordereau.defaults import RUN_AT
 from bordereau.functions.dates import business_day, office_times, utc_literal
-from bordereau.functions.money import MONEY, total
+from bordereau.functions.money import MONEY
 from bordereau.operators.joins import stack
-from bordereau.operators.periods import MONTH, SCHEDULED, run_period
-from bordereau.plans.experience import BREAKDOWN_TABLE, EXPERIENCE_TABLE, experience_report
+from bordereau.operators.periods import SCHEDULED, run_period
+from bordereau.plans.experience import BREAKDOWN_TABLE, EXPERIENCE_TABLE, experience_report, month_total
 from bordereau.plans.premium_loss import PREMIUM_LOSS_TABLE, premium_loss_report
 from bordereau.plans.reconcile import MISMATCH_TABLES, reconcile_policy_billing
 from bordereau.plans.register import REGISTER_TABLE, transaction_register
@@ -30,12 +30,12 @@ CLOSE_LOG_TABLE = "close_log"
 
 
 class Step(NamedTuple):
-    """A job, the tables it stores, and the amount in their rows whose sum is logged as a control total."""
+    """A job, the tables it stores, and which of the totals taken during their writes is logged."""
 
     name: str
     run: Callable[[], object]
     tables: tuple[str, ...]
-    control_amount: str
+    control_total: str
 
 
 def close_steps(spark: SparkSession, source: str, run_at: datetime, run_kind: str, target: str) -> list[Step]:
@@ -46,7 +46,7 @@ def close_steps(spark: SparkSession, source: str, run_at: datetime, run_kind: st
 
     as_of = business_day(run_at)
     # The ranges of the experience report overlap, so only the month of the run ties to the ledger.
-    of_month = f"date_range = {MONTH} AND reporting_month = DATE'{run_period(run_kind, as_of).period_start}'"
+    of_month = month_total(run_period(run_kind, as_of).period_start)
     return [
         Step("register", job(transaction_register, as_of=as_of), (REGISTER_TABLE,), "written_prem"),
         Step("premium_loss", job(premium_loss_report, as_of=as_of), (PREMIUM_LOSS_TABLE,), "netwritten"),
@@ -54,7 +54,7 @@ def close_steps(spark: SparkSession, source: str, run_at: datetime, run_kind: st
             "experience",
             job(experience_report, as_of=as_of, breakdown=run_kind),
             (EXPERIENCE_TABLE, BREAKDOWN_TABLE),
-            f"if({of_month}, netwritten, 0)",
+            of_month,
         ),
         Step("reconciliation", job(reconcile_policy_billing), tuple(MISMATCH_TABLES.values()), "WrittenPremium"),
     ]
@@ -67,7 +67,8 @@ def month_end_close(
 
     A ``scheduled`` run also breaks down the month just closed, an ``adhoc`` run the month so far. Calling it
     again with the same ``run_at``, ``run_kind`` and ``target`` runs only the steps that are not in the log.
-    Returns this run's log, one row per stored table; the stored log also has each step's duration and end.
+    Returns this run's log: per stored table, the rows written and their control total, both taken during the write.
+    The stored log also has each step's duration and end.
     """
     period = run_period(run_kind, business_day(run_at))
     target = target or scratch_folder(spark, "close")
@@ -93,10 +94,10 @@ def month_end_close(
 
 
 def _table_entry(spark: SparkSession, target: str, step: Step, name: str) -> DataFrame:
-    stored = output_table(spark, target, name).read()
-    return stored.agg(
+    totals = output_table(spark, target, name).describe().totals
+    return spark.range(0, 1, 1, 1).select(
         F.lit(step.name).alias("step"),
         F.lit(name).alias("table_name"),
-        F.expr("count(*) AS row_count"),
-        total(f"CAST({step.control_amount} AS {MONEY})").alias("control_total"),
+        F.lit(totals["row_count"]).cast("bigint").alias("row_count"),
+        F.lit(totals[step.control_total]).cast(MONEY).alias("control_total"),
     )

@@ -7,19 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bordereau.accounting.earning import (
-    CATCH_UP_DAYS,
-    earned_of_cents,
-    summed_cents,
-    unearned_of_cents,
-    with_daily_rate,
-    with_days_left,
-    with_earning_days,
-)
 from bordereau.accounting.fees import fees_by_period
-from bordereau.accounting.in_force import in_force_of_lines, versions_in_force
+from bordereau.accounting.figures import coverage_figures, measures_of
 from bordereau.accounting.vocabulary import REPORT_GRAIN, as_house_business, with_labels
-from bordereau.accounting.written import reported_versions, subtotal_lines
 from bordereau.concurrency import side_by_side
 from bordereau.defaults import AS_OF, run_time
 from bordereau.functions.dates import month_label, run_stamp
@@ -39,13 +29,13 @@ from bordereau.operators.periods import (
     periods_of,
     report_ranges,
     run_period,
-    span,
 )
 from bordereau.operators.schema import conform
-from bordereau.operators.skew import spread_join
-from bordereau.plans.premium_loss import REPORT_LABELS, premium_and_losses
+from bordereau.plans.premium_loss import REPORT_LABELS
+from bordereau.sources.controls import Controls
+from bordereau.sources.description import by_column
 from bordereau.sources.scratch import materialize, staged
-from bordereau.sources.store import by_month, output_table
+from bordereau.sources.store import output_table
 from bordereau.sources.tables import read_codes, read_tables
 
 EXPERIENCE_TABLE = "experience_report"
@@ -53,7 +43,6 @@ BREAKDOWN_TABLE = "experience_breakdown"
 
 RANGE_LABELS = {MONTH: "Current Month", YEAR_TO_DATE: "Year-To-Date", TRAILING_MONTHS: "Most Recent 13 Months"}
 
-_LINE_PREMIUMS = ("effective_premium", "annual_premium")
 _MONEY_MEASURES = "grosswritten cancelled netwritten fees commission EarnedPrem UnearnedPrem Incurred paid".split()
 CONTROL_MEASURES = (*(name for name in _MONEY_MEASURES if name != "paid"), "inforce_prem")
 
@@ -96,29 +85,6 @@ def experience_rows(spark: SparkSession, source: str, ranges: Sequence[ReportRan
     return conform(labelled.withColumns(derived | run_stamp(run_at)), EXPERIENCE_SCHEMA)
 
 
-def coverage_figures(
-    versions: DataFrame, lines: DataFrame, claims: DataFrame, periods: Sequence[Period], ends: Sequence[date]
-) -> DataFrame:
-    """One row per version and coverage with all that the premium measures need, from a single join of the lines."""
-    earning = with_days_left(with_earning_days(versions, periods, {"days": CATCH_UP_DAYS}), ends)
-    parts = stack(
-        reported_versions(versions, span(periods), traced=claims.where(span(periods).holds("acc_date"))),
-        earning.select("policy_ref", "policy_number", "term_days", "days", "days_left", "recency"),
-        versions_in_force(versions, ends),
-    )
-    facts = parts.groupBy("policy_ref").agg(*(F.any_value(name, True).alias(name) for name in parts.columns[1:]))
-    joined = spread_join(lines.select("policy_ref", "name", *_LINE_PREMIUMS), facts, ["policy_ref"])
-    return (
-        with_daily_rate(joined)
-        .groupBy(*facts.drop("term_days", "days", "days_left").columns, "name")
-        .agg(
-            *totals(*_LINE_PREMIUMS),
-            *(cents.alias(f"earned_{slot}") for slot, cents in enumerate(summed_cents("days", len(periods)))),
-            *(cents.alias(f"unearned_{slot}") for slot, cents in enumerate(summed_cents("days_left", len(ends)))),
-        )
-    )
-
-
 def _figures(spark: SparkSession, source: str, ranges: Sequence[ReportRange]) -> DataFrame:
     """The rows of all measures, stacked under their ranges. Each is a small result, and they run side by side."""
     versions, lines, claims, entries, links = read_tables(
@@ -126,25 +92,24 @@ def _figures(spark: SparkSession, source: str, ranges: Sequence[ReportRange]) ->
     )
     periods, ends = periods_of(ranges), period_ends(periods_of(ranges, MONTH))
     codes = read_codes(spark, source)
-    with staged(coverage_figures(versions, lines, claims, periods, ends)) as rows:
-        earned_cents = [F.sum(f"earned_{slot}") for slot in range(len(periods))]
-        unearned_cents = [F.sum(f"unearned_{slot}") for slot in range(len(ends))]
-        measures = (
-            partial(premium_and_losses, subtotal_lines(rows, codes), claims, codes, periods),
-            partial(earned_of_cents, rows, {"earned_prem": earned_cents}, periods),
-            partial(fees_by_period, versions, entries, links, periods),
-            partial(unearned_of_cents, rows, unearned_cents, ends),
-            partial(in_force_of_lines, rows, ends),
-        )
-        written_and_lost, earned, fees, unearned, in_force = side_by_side(
-            spark, [lambda measure=measure: materialize(measure()) for measure in measures]
-        )
-    over_periods = as_house_business(stack(earned, fees.withColumnRenamed("fee_code", "coverage")))
+
+    def premium_and_losses() -> list[DataFrame]:
+        with staged(coverage_figures(versions, lines, periods, ends)) as figures:
+            measures = measures_of(figures, claims, codes, periods, ends)
+            return side_by_side(spark, [partial(materialize, rows) for rows in measures])
+
+    (written, earned, losses, unearned, in_force), fees = side_by_side(
+        spark, [premium_and_losses, lambda: materialize(fees_by_period(versions, entries, links, periods))]
+    )
+    over_periods = stack(
+        as_house_business(stack(written, earned, fees.withColumnRenamed("fee_code", "coverage"))),
+        losses.withColumnRenamed("state", "policy_state"),
+    )
     months = literal_array(shown for shown in ranges if shown.date_range == MONTH)
     at_month_ends = as_house_business(stack(unearned, in_force)).selectExpr(
         "* EXCEPT (period_end)", f"inline(filter({months}, month -> month.period_end = period_end))"
     )
-    return stack(assign_ranges(stack(written_and_lost, over_periods), ranges), at_month_ends)
+    return stack(assign_ranges(over_periods, ranges), at_month_ends)
 
 
 def _breakdown_range(run_kind: str, as_of: date) -> ReportRange:
@@ -165,20 +130,41 @@ def experience_report(
 
     The last ``open_months`` reporting months, through that of ``as_of``, are replaced together. Earlier ones
     stay as they were reported. Given a run kind as ``breakdown``, the same pass also stores the
-    ``experience_breakdown``. Returns the whole stored report.
+    ``experience_breakdown``. The months are published only if their written premium cross-foots. Returns the whole
+    stored report.
     """
     ranges = report_ranges(as_of, open_months)
     single = _breakdown_range(breakdown, as_of) if breakdown else None
     rows = experience_rows(spark, source, sorted({*ranges, single} - {None}), run_at or run_time(as_of))
     if single:
         rows = materialize(rows)
-        output_table(spark, target, BREAKDOWN_TABLE).replace(rows.where(_is_in([single])))
-    table = output_table(spark, target, EXPERIENCE_TABLE)
+        own_rows = rows.where(_is_in([single]))
+        output_table(spark, target, BREAKDOWN_TABLE).replace(own_rows, controls=_controls([single]))
+    table, by = output_table(spark, target, EXPERIENCE_TABLE), by_column("reporting_month")
     months = {shown.reporting_month for shown in ranges}
-    table.replace_partitions(rows.where(_is_in(ranges)), by_month("reporting_month"), months)
+    table.replace_partitions(rows.where(_is_in(ranges)), by, months, controls=_controls(ranges))
     return table.read()
 
 
+def month_total(month: date) -> str:
+    """The name under which a write records the net written premium of a reporting month alone."""
+    return f"netwritten_{month:%Y_%m}"
+
+
+def _controls(ranges: Sequence[ReportRange]) -> Controls:
+    """Each month's net written premium, and that its year to date equals the months of that year."""
+    year_less_months = f"""
+        CASE WHEN date_range = {YEAR_TO_DATE} THEN netwritten
+             WHEN date_range = {TRAILING_MONTHS} AND year(period_start) = year(reporting_month) THEN -netwritten END
+    """
+    sums, gaps = {}, {}
+    for month in {shown.reporting_month for shown in ranges}:
+        of_month = f"coalesce(sum(if(reporting_month = DATE'{month}', {{}}, 0)), 0)".format
+        sums[month_total(month)] = of_month(f"if(date_range = {MONTH}, netwritten, 0)")
+        gaps[f"year_less_months_{month:%Y_%m}"] = of_month(year_less_months)
+    return Controls(sums | gaps, dict.fromkeys(gaps, 0))
+
+
 def _is_in(ranges: Sequence[ReportRange]) -> str:
     return f"array_contains({literal_array(ranges)}, struct({', '.join(ReportRange._fields)}))"
 
@@ -193,7 +179,8 @@ def experience_breakdown(
 ) -> DataFrame:
     """Replace the stored experience of one period: the closed month, or for an ad hoc run the month so far."""
     table = output_table(spark, target, BREAKDOWN_TABLE)
-    table.replace(experience_rows(spark, source, [_breakdown_range(run_kind, as_of)], run_at or run_time(as_of)))
+    ranges = [_breakdown_range(run_kind, as_of)]
+    table.replace(experience_rows(spark, source, ranges, run_at or run_time(as_of)), controls=_controls(ranges))
     return table.read()
 
 

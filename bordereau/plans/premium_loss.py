@@ -15,6 +15,7 @@ from bordereau.functions.money import totals
 from bordereau.operators.joins import stack
 from bordereau.operators.periods import TRAILING_MONTH_COUNT, Period, month_to_date, span, trailing_months
 from bordereau.operators.schema import conform
+from bordereau.sources.controls import money_total
 from bordereau.sources.scratch import materialize
 from bordereau.sources.store import output_table
 from bordereau.sources.tables import read_codes, read_tables
@@ -54,5 +55,6 @@ def premium_loss_report(
     report = materialize(figures.groupBy("period_start", *REPORT_GRAIN).agg(*totals(*_MEASURES)))
     shown = {"reporting_period": month_label("period_start"), "company": F.col("company_name")}
     labelled = with_labels(report, codes).withColumns(shown | run_stamp(run_at or run_time(as_of)))
-    output_table(spark, target, PREMIUM_LOSS_TABLE).replace(conform(labelled, PREMIUM_LOSS_SCHEMA))
+    table = output_table(spark, target, PREMIUM_LOSS_TABLE)
+    table.replace(conform(labelled, PREMIUM_LOSS_SCHEMA), controls=money_total("netwritten"))
     return report

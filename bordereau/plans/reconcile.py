@@ -22,6 +22,7 @@ from bordereau.reconciliation.ledgers import (
 )
 from bordereau.reconciliation.matching import unmatched_rows
 from bordereau.reconciliation.variance import mark_reportable, policy_variances
+from bordereau.sources.controls import money_total
 from bordereau.sources.scratch import materialize, materialize_sized, scratch_folder
 from bordereau.sources.store import output_table
 from bordereau.sources.tables import read_codes, read_tables
@@ -55,13 +56,12 @@ def reconcile_policy_billing(
     mismatches = _mismatches(written, billed, numbers, summary.where("policy_number IS NOT NULL"))
 
     target = target or scratch_folder(spark, "reconciliation")
-    side_by_side(
-        spark,
-        [
-            partial(output_table(spark, target, name).replace, _stored_rows(mismatches, side, row_count))
-            for (side, name), row_count in zip(MISMATCH_TABLES.items(), row_counts)
-        ],
-    )
+
+    def store(side: str, row_count: int) -> None:
+        table = output_table(spark, target, MISMATCH_TABLES[side])
+        table.replace(_stored_rows(mismatches, side, row_count), controls=money_total("WrittenPremium"))
+
+    side_by_side(spark, [partial(store, *entry) for entry in zip(MISMATCH_TABLES, row_counts)])
     return mismatches.select(
         "source",
         "policy_number",

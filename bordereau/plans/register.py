@@ -15,6 +15,7 @@ from bordereau.operators.joins import stack
 from bordereau.operators.periods import Period, span, trailing_months
 from bordereau.operators.schema import conform
 from bordereau.operators.skew import spread_product
+from bordereau.sources.controls import money_total
 from bordereau.sources.scratch import materialize
 from bordereau.sources.store import StoredTable, output_table
 from bordereau.sources.tables import read_tables
@@ -127,7 +128,7 @@ def store_register(rows: DataFrame, table: StoredTable, run_at: datetime) -> Dat
     """Replace a register table, whose amounts are doubles, and return the rows with their exact amounts."""
     exact = materialize(rows)
     stamped = exact.withColumns(run_stamp(run_at) | {"taxes": F.lit(0), "misc": F.lit(0)})
-    table.replace(conform(stamped, REGISTER_SCHEMA))
+    table.replace(conform(stamped, REGISTER_SCHEMA), controls=money_total("written_prem"))
     return exact
 
 

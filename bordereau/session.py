@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark writes out every plan again at each stage; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -25,6 +27,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other settings, which hold for all that is read through it and for nothing else."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if spark.conf.isModifiable(key) or key.startswith("spark.bordereau."):
+            session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

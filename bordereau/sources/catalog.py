@@ -1,12 +1,14 @@
 """Making tables and reports reachable from SQL."""
 
+import re
 from collections.abc import Iterable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.functions.text import quoted
 from bordereau.sources.paths import SharedPath
-from bordereau.sources.store import StoredTable
+from bordereau.sources.store import DATABASE_FILE, stored_tables
 from bordereau.sources.tables import read_table
 
 
@@ -21,13 +23,44 @@ def name_stored_tables(spark: SparkSession, target: str, prefix: str = "") -> li
 
     Returns the names. Call it again when a table has changed.
     """
-    tables = {name: StoredTable(spark, f"{target}/{name}") for name in SharedPath(spark, target).names("[a-zA-Z]*")}
-    views = {prefix + name: table for name, table in tables.items() if table.exists()}
+    views = {prefix + name: table for name, table in stored_tables(spark, target).items()}
     for view, table in views.items():
         publish_view(table.read(), quoted(view))
     return list(views)
 
 
+def publish_database(spark: SparkSession, target: str, database: str | None = None, only_missing: bool = False) -> str:
+    """Enter every table stored in ``target`` into the catalog as ``<database>.<name>``, and return the database.
+
+    The folder remembers its database, so every later write into it, of a new table too, updates the catalog itself.
+    Without a ``database``, that one is taken, or else a name is made from the folder's path. The entries know their
+    partitions and clusters, and every session sees them; one that has read a table before needs ``REFRESH TABLE`` after
+    a change. If the catalog has no metastore, call this again in each new application.
+    """
+    folder = SharedPath(spark, target)
+    remembered = folder / DATABASE_FILE
+    known = remembered.read_text() if remembered.exists() else None
+    name = database or known or f"stored_{sha256(folder.qualified().encode()).hexdigest()[:12]}"
+    if known not in (None, name):
+        raise ValueError(f"{target} is published as {known}")
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"{name!r} cannot name a database")
+    for table in stored_tables(spark, target).values():
+        if not (only_missing and spark.catalog.tableExists(f"{quoted(name)}.{quoted(table.folder.name)}")):
+            table.register(name)
+    if not known:
+        remembered.write_text(name)
+    return name
+
+
+def publish_stored_tables(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
+    """Enter the tables that jobs have stored in the folder ``source`` into a catalog database, and list them."""
+    if not stored_tables(spark, source):
+        raise FileNotFoundError(f"no table is stored in {source}")
+    listed = spark.sql(f"SHOW TABLES IN {quoted(publish_database(spark, source, database))}")
+    return listed.where("NOT isTemporary").selectExpr("namespace AS database", "tableName AS table_name")
+
+
 def share_tables(spark: SparkSession, source: str, names: Iterable[str]) -> dict[str, str]:
     """Let every session of this application query input tables; returns their qualified names.
 

@@ -4,11 +4,17 @@ An array file is read whole by one task and cannot exceed 2 GB, so parallelism c
 Lines files are split, and may have any size.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bordereau.functions.json_values import parse_whole
-from bordereau.sources.paths import input_files
+from bordereau.sources.paths import SharedPath, input_file_table, input_files
+
+_LANDING_ID = "format_string('%015d %s %09d', unix_millis(modificationTime), path, pos + 1)"
+_SCHEME = "^[^/]*/+"
 
 
 def read_landing_folder(spark: SparkSession, folder: str, json_lines: bool = False) -> DataFrame:
@@ -25,22 +31,71 @@ def read_landing_folder(spark: SparkSession, folder: str, json_lines: bool = Fal
     _refuse_empty_files(listed)
     labels = [name for name in listed.columns if name not in ("path", "modificationTime", "length", "content")]
 
-    text = F.expr("trim(LEADING '\ufeff' FROM try_validate_utf8(CAST(content AS string)))")
     unreadable = F.expr("raise_error('not a UTF-8 JSON array: ' || path)")
     elements = listed.select(
         *labels,
         "path",
         "modificationTime",
-        F.posexplode(F.coalesce(parse_whole(text, "array<string>"), unreadable)),
+        F.posexplode(F.coalesce(_array_elements(), unreadable)),
     )
     return elements.select(
         *labels,
-        F.expr("format_string('%015d %s %09d', unix_millis(modificationTime), path, pos + 1) AS landing_id"),
+        F.expr(_LANDING_ID).alias("landing_id"),
         F.expr("path AS file"),
         F.expr("col AS body"),
     )
 
 
+def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``file`` at any depth, by its path from ``folder``, without opening one.
+
+    Names that start with a dot or an underscore are left out, so an upload can use one until it is complete.
+    """
+    listed = input_file_table(spark.read.load(folder, format="binaryFile", recursiveFileLookup=True))
+    return listed.select(_path_from(SharedPath(spark, folder), _unescaped(F.col("value"))).alias("file"))
+
+
+def open_landing_files(spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
+    """The deliveries (``file``, ``modified``, ``landing_id``, ``body``) of just the named array files below ``folder``.
+
+    An empty array gives one row whose ``landing_id`` is null. A file that cannot be read, or is anything but one
+    complete array, gives no row at all; it is for the caller to report those.
+    """
+    paths = [f"{folder}/" + re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+    opened = spark.read.load(paths, format="binaryFile", ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    arrays = opened.select("path", "modificationTime", F.explode(F.array(_array_elements())).alias("elements"))
+    return (
+        arrays.where("elements IS NOT NULL")
+        .selectExpr("path", "modificationTime", "posexplode_outer(elements)")
+        .select(
+            _path_from(SharedPath(spark, folder), F.col("path")).alias("file"),
+            F.expr("modificationTime AS modified"),
+            F.when(F.isnotnull("pos"), F.expr(_LANDING_ID)).alias("landing_id"),
+            F.expr("col AS body"),
+        )
+    )
+
+
+def folder_label(name: str, file: str = "file") -> Column:
+    """The value of the folder ``<name>=<value>`` in a file's path; null if it has none."""
+    values = F.regexp_extract_all(file, F.lit(f"(?:^|/){name}=([^/]*)(?=/)"))
+    return _unescaped(F.replace(F.try_element_at(values, F.lit(-1)), F.lit("__HIVE_DEFAULT_PARTITION__")))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _path_from(folder: SharedPath, path: Column) -> Column:
+    """Schemes are left out of the comparison, as listings and reads spell them differently."""
+    return F.substr(F.regexp_replace(path, _SCHEME, ""), F.lit(len(re.sub(_SCHEME, "", folder.qualified())) + 2))
+
+
+def _array_elements() -> Column:
+    text = F.expr("trim(LEADING '\ufeff' FROM try_validate_utf8(CAST(content AS string)))")
+    return parse_whole(text, "array<string>")
+
+
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A line's position is the start of its file split and its number there."""
     lines = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).text(folder)
@@ -60,8 +115,6 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _refuse_empty_files(listed: DataFrame) -> None:
     """Spark lists a file of zero bytes but gives no row for it, which would hide a failed upload."""
-    files = input_files(listed)
-    if listed.count() < len(files):
-        expected = listed.sparkSession.createDataFrame([(file,) for file in files], "file string")
-        empty = expected.subtract(listed.select(F.input_file_name()))
-        raise ValueError(f"empty landing file: {empty.first().file}")
+    if listed.count() < len(input_files(listed)):
+        empty = input_file_table(listed).subtract(listed.select(F.input_file_name()))
+        raise ValueError(f"empty landing file: {empty.first().value}")

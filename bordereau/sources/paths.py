@@ -9,6 +9,8 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 class SharedPath:
     """A file or folder on storage that the whole cluster can reach."""
@@ -33,6 +35,21 @@ class SharedPath:
         child._files = self._files
         return child
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
+    @cached_property
+    def parent(self) -> SharedPath:
+        above, slash, _ = self._text.rpartition("/")
+        parent = SharedPath(self.spark, above or f"{slash}.")
+        parent._files = self._files
+        return parent
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as a catalog needs it."""
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The path with its scheme, percent-encoded, as libraries other than Hadoop need it."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
@@ -110,6 +127,21 @@ def input_files(rows: DataFrame) -> Sequence[str]:
     return rows._jdf.inputFiles()
 
 
+def input_file_table(rows: DataFrame) -> DataFrame:
+    """The URIs of the ``input_files``, empty files included, in the column ``value``. No file is opened."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    names = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(input_files(rows))
+    as_text = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` reads. A source whose size Spark does not know counts as nothing."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 @cache
 def _path_class(jvm):
     return getattr(jvm, "org.apache.hadoop.fs.Path")

@@ -7,18 +7,18 @@ is set aside, not deleted. The table itself is an ordinary Parquet folder, and h
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Iterable
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial, reduce
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bordereau.functions.dates import month_of
+from bordereau.functions.text import quoted
+from bordereau.sources.controls import Controls
+from bordereau.sources.description import Clustering, Description, Partitioning
+from bordereau.sources.metastore import register_table
 from bordereau.sources.paths import SharedPath
 from bordereau.sources.scratch import scratch_folder
 
@@ -26,44 +26,32 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # Parquet's own place for the schema of a folder, which readers prefer to that of any one file.
 SCHEMA_FILE = "_common_metadata"
-_SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
-
-
-class Partitioning(NamedTuple):
-    """Puts each row in the folder ``name=value``. The value is a number or date, and no column of the table."""
-
-    name: str
-    value: Column
-
-    def folder(self, value: object) -> str:
-        return f"{self.name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-
-
-def by_month(day: str) -> Partitioning:
-    return Partitioning(f"month_of_{day}", month_of(day))
+# In a folder of stored tables, the name of the catalog database that lists them.
+DATABASE_FILE = "_database"
 
 
 class StoredTable:
-    """The Parquet folder at ``path``. Unfinished and replaced files lie in ``_work`` beside it."""
+    """The Parquet folder at ``path``. Unfinished and replaced files lie in ``_work`` beside it.
+
+    A write with ``controls`` is published only if its totals are as expected. ``notes`` are published with its rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = SharedPath(spark, path)
-        parent, slash, name = str(self.folder).rpartition("/")
-        self.work = SharedPath(spark, f"{parent}{slash}_work/{name}")
+        self.work = self.folder.parent / f"_work/{self.folder.name}"
         self._next_table, self._next_parts = self.work / "next_table", self.work / "next_partitions"
         self._schema_file = self.folder / SCHEMA_FILE
 
     def exists(self) -> bool:
         return bool(self._layers())
 
+    def describe(self) -> Description | None:
+        """The table's schema, layout, totals and notes; none if it is not stored."""
+        return self._describe(self._layers())
+
     def schema(self) -> StructType:
-        layers = self._layers()
-        if not layers:
-            raise FileNotFoundError(f"no table is stored at {self.folder}")
-        pending = (file for layer in layers if layer is not self.folder and (file := layer / SCHEMA_FILE).exists())
-        stored = pq.read_schema(pa.BufferReader(next(pending, self._schema_file).read_bytes()))
-        return StructType.fromJson(json.loads(stored.metadata[_SPARK_SCHEMA_KEY]))
+        return self._described(self._layers()).schema
 
     def size(self) -> int:
         return sum(layer.size() for layer in self._layers())
@@ -71,58 +59,82 @@ class StoredTable:
     def partitions(self) -> set[str]:
         return {name for layer in self._layers() for name in layer.names("*=*")}
 
-    def is_partitioned(self, by: Partitioning) -> bool:
-        """Whether no row lies outside the folders of ``by``."""
-        return all(layer.count("[a-zA-Z]*") == layer.count(f"{by.name}=*") for layer in self._layers())
-
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the named partition folders. Read again after the table has changed."""
-        schema, layers = self.schema(), self._layers()
+        layers = self._layers()
+        stored = self._described(layers)
         if partitions is None and len(layers) == 1:
-            paths = [str(layers[0])]
-        else:
-            names = self.partitions() if partitions is None else partitions
-            found = {name: layer for name in names for layer in reversed(layers) if (layer / name).exists()}
-            paths = [f"{layer}/{name}" for name, layer in found.items()]
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def create_if_missing(self, schema: StructType) -> None:
+            return _read(stored, layers[0])
+        wanted, parts = self.partitions() if partitions is None else set(partitions), []
+        for layer in layers:
+            found = {name for name in wanted if (layer / name).exists()}
+            parts.append(_read(stored, layer, sorted(found)))
+            wanted -= found
+        return reduce(DataFrame.union, parts)
+
+    def create_if_missing(self, schema: StructType, by: Partitioning | None = None) -> None:
         """Make the table readable, without rows, unless it is stored already."""
         if not self.exists():
-            self._publish(self._next_table, schema, lambda draft: draft.make_folder())
-
-    def replace(self, rows: DataFrame, by: Partitioning | None = None) -> None:
-        """Replace all rows and the schema."""
-        self._publish(self._next_table, rows.schema, lambda draft: _write(rows, draft, by))
-
-    def replace_partitions(self, rows: DataFrame, by: Partitioning, emptied: Iterable = ()) -> None:
+            self._publish(self._next_table, None, Description(schema.toNullable(), by))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        by: Partitioning | None = None,
+        clusters: Clustering | None = None,
+        *,
+        controls: Controls | None = None,
+        notes: Mapping[str, object] | None = None,
+    ) -> None:
+        """Replace all rows, the schema and the layout."""
+        layout = Description(rows.schema.toNullable(), by, clusters, notes=_notes(self.describe(), notes))
+        self._publish(self._next_table, rows, layout, controls)
+
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        by: Partitioning,
+        emptied: Iterable = (),
+        *,
+        controls: Controls | None = None,
+        notes: Mapping[str, object] | None = None,
+    ) -> None:
         """Replace the partitions that ``rows`` fall into, and empty those of any other ``emptied`` values.
 
         No other folder is touched. ``rows`` may bring new columns, which are null in the other partitions.
         """
-        if not self.is_partitioned(by):
+        stored = self.describe()
+        if stored and stored.by != by and not self._holds_only(by):
             raise ValueError(f"{self.folder} is not partitioned by {by.name}")
-        stored = self.schema().fields if self.exists() else []
-        names = {field.name.lower() for field in stored}
-        if not names <= {name.lower() for name in rows.columns}:
-            raise ValueError(f"{self.folder} has the columns {sorted(names)}, not {rows.columns}")
-        rows = rows.to(StructType([*stored, *(field for field in rows.schema if field.name.lower() not in names)]))
-
-        def write(draft: SharedPath) -> None:
-            _write(rows, draft, by)
-            for value in emptied:
-                (draft / by.folder(value)).make_folder()
-
-        self._publish(self._next_parts if stored else self._next_table, rows.schema, write)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to a table without partitions, by column name. Spark moves them in when its job commits."""
+        if stored:
+            names = {name.lower() for name in stored.schema.names}
+            if not names <= {name.lower() for name in rows.columns}:
+                raise ValueError(f"{self.folder} has the columns {sorted(names)}, not {rows.columns}")
+            rows = rows.to(StructType([*stored.schema, *(new for new in rows.schema if new.name.lower() not in names)]))
+        layout = Description(rows.schema.toNullable(), by, stored and stored.clusters, notes=_notes(stored, notes))
+        self._publish(self._next_parts if stored else self._next_table, rows, layout, controls, emptied)
+
+    def append(self, rows: DataFrame, by: Partitioning | None = None) -> None:
+        """Add rows by column name, each to its partition; ``by`` lays out a table that is missing.
+
+        Spark moves the new files in when its job commits.
+        """
         self._finish()
-        self.create_if_missing(rows.schema)
-        schema = self.schema()
-        if set(schema.names) != set(rows.columns) or self.folder.count("*=*"):
-            raise ValueError(f"{self.folder} is partitioned, or has other columns than {rows.columns}")
-        rows.to(schema).write.parquet(str(self.folder), mode="append")
+        self.create_if_missing(rows.schema, by)
+        stored = self.describe()
+        if set(stored.schema.names) != set(rows.columns) or stored.clusters:
+            raise ValueError(f"{self.folder} is clustered, or has other columns than {rows.columns}")
+        _write(rows.to(stored.schema), self.folder, stored)
+        self._update_catalog()
+
+    def register(self, database: str) -> None:
+        """Enter the table into the catalog as it is now, under its own name."""
+        register_table(database, self.folder.name, self.folder, self.read([]), self.describe())
+
+    def _update_catalog(self) -> None:
+        database = self.folder.parent / DATABASE_FILE
+        if database.exists():
+            self.register(database.read_text())
 
     def _layers(self) -> list[SharedPath]:
         """Where the rows are, newest first: a finished write counts although a stop kept it from being moved in."""
@@ -132,15 +144,42 @@ class StoredTable:
             return [self._next_parts, self.folder]
         return [self.folder] if self._schema_file.exists() else []
 
-    def _publish(self, finished: SharedPath, schema: StructType, write: Callable[[SharedPath], None]) -> None:
+    def _describe(self, layers: list[SharedPath]) -> Description | None:
+        pending = (file for layer in layers if layer is not self.folder and (file := layer / SCHEMA_FILE).exists())
+        return Description.of_footer(next(pending, self._schema_file).read_bytes()) if layers else None
+
+    def _described(self, layers: list[SharedPath]) -> Description:
+        if not layers:
+            raise FileNotFoundError(f"no table is stored at {self.folder}")
+        return self._describe(layers)
+
+    def _holds_only(self, by: Partitioning) -> bool:
+        """Whether no row lies outside the folders of ``by``."""
+        return all(layer.count("[a-zA-Z]*") == layer.count(f"{by.name}=*") for layer in self._layers())
+
+    def _publish(
+        self,
+        finished: SharedPath,
+        rows: DataFrame | None,
+        layout: Description,
+        controls: Controls | None = None,
+        emptied: Iterable = (),
+    ) -> None:
         if not self.exists() and self.folder.count("*"):
             raise FileExistsError(f"{self.folder} holds files, but no stored table")
         with self.work.temporary_folder("draft") as draft:
-            write(draft / "rows")
-            (draft / f"rows/{SCHEMA_FILE}").write_bytes(_footer_of(schema.toNullable()))
+            write = partial(_write, folder=draft, layout=layout)
+            if controls:
+                layout = layout.with_totals(controls.check(rows, write, partial(_read, layout, draft)))
+            elif rows is not None:
+                write(rows)
+            for value in emptied:
+                (draft / layout.by.folder(value)).make_folder()
+            (draft / SCHEMA_FILE).write_bytes(layout.to_footer())
             self._finish()
-            (draft / "rows").rename(finished)
+            draft.rename(finished)
         self._finish()
+        self._update_catalog()
 
     def _finish(self) -> None:
         """Move a finished write into place. It can stop anywhere and be run again."""
@@ -158,18 +197,43 @@ def output_table(spark: SparkSession, target: str | None, name: str) -> StoredTa
     return StoredTable(spark, f"{target or scratch_folder(spark, name)}/{name}")
 
 
-def _write(rows: DataFrame, folder: SharedPath, by: Partitioning | None) -> None:
-    writer = rows.withColumn(*by).write.partitionBy(by.name) if by else rows.write
-    writer.parquet(str(folder))
+def stored_tables(spark: SparkSession, target: str) -> dict[str, StoredTable]:
+    """Every table that is stored in the folder ``target``, by name."""
+    folder = SharedPath(spark, target)
+    # A stop between two renames can leave a table with nothing but its work folder.
+    names = sorted({*folder.names("[a-zA-Z]*"), *folder.names("_work/*")})
+    return {name: table for name in names if (table := output_table(spark, target, name)).exists()}
+
+
+def _notes(stored: Description | None, new: Mapping[str, object] | None) -> dict[str, object]:
+    return {**(stored.notes if stored else {}), **(new or {})}
+
+
+def _read(layout: Description, folder: SharedPath, partitions: list[str] | None = None) -> DataFrame:
+    paths = [str(folder)] if partitions is None else [f"{folder}/{name}" for name in partitions]
+    reader = folder.spark.read.schema(layout.schema)
+    if paths and layout.by and layout.by.is_column:
+        return reader.option("basePath", str(folder)).parquet(*paths).selectExpr(*map(quoted, layout.schema.names))
+    return reader.parquet(*paths, recursiveFileLookup=True)
+
+
+def _write(rows: DataFrame, folder: SharedPath, layout: Description) -> None:
+    """Add files to a folder that exists."""
+    by, clusters = layout.by, layout.clusters
+    writer = rows.withColumn(by.name, F.expr(by.value)).write.partitionBy(by.name) if by else rows.write
+    # The schema file is what marks a table as complete.
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    if not clusters:
+        writer.parquet(str(folder), mode="append")
+        return
+    # Spark deals files into buckets only for a named table. Dropping this external one leaves them where they are.
+    name = f"draft_{uuid.uuid4().hex}"
+    writer = writer.bucketBy(clusters.count, clusters.column).sortBy(*clusters.order)
+    writer.saveAsTable(name, format="parquet", mode="append", path=folder.qualified())
+    rows.sparkSession.sql(f"DROP TABLE {name}")
 
 
 def _swap(new: SharedPath, place: SharedPath, aside: SharedPath) -> None:
     if place.exists():
         place.rename(aside)
     new.rename(place)
-
-
-def _footer_of(schema: StructType) -> bytes:
-    content = pa.BufferOutputStream()
-    pq.ParquetWriter(content, to_arrow_schema(schema).with_metadata({_SPARK_SCHEMA_KEY: schema.json()})).close()
-    return content.getvalue().to_pybytes()

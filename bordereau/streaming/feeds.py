@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import count, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from bordereau.session import session_with
 from bordereau.sources.paths import SharedPath
 
 # Takes one stream per table, and returns the queries to run on them.
@@ -34,11 +36,16 @@ def catch_up(writers: Sequence[DataStreamWriter]) -> None:
 
 
 def replay(
-    tables: Sequence[DataFrame], pipeline: Pipeline, feeds: SharedPath, batches_per_run: Sequence[int] = (2, 1)
+    tables: Sequence[DataFrame],
+    pipeline: Pipeline,
+    feeds: SharedPath,
+    batches_per_run: Sequence[int] = (2, 1),
+    arrivals: Sequence[Column] | None = None,
 ) -> None:
-    """Stream tables through a pipeline, in no particular order, stopping and resuming between runs.
+    """Stream tables through a pipeline, stopping and resuming between runs.
 
-    The rows arrive in folders below ``feeds``. Those that an earlier replay delivered there are not delivered again.
+    ``arrivals`` gives each table's rows the number of their delivery, from 0; without it they come in no particular
+    order. They arrive in folders below ``feeds``. Those that an earlier replay delivered there are not delivered again.
     """
     spark = tables[0].sparkSession
     with feeds.temporary_folder("_waiting") as waiting:
@@ -46,35 +53,31 @@ def replay(
             if feeds.count(f"{index}/*"):
                 delivered = spark.read.schema(table.schema).parquet(f"{feeds}/{index}", recursiveFileLookup=True)
                 table = table.exceptAll(delivered)
-            dealt = table.withColumn("delivery", F.floor(F.rand(seed=index) * sum(batches_per_run)))
-            dealt.write.parquet(f"{waiting}/{index}", partitionBy="delivery")
+            delivery = arrivals[index] if arrivals else F.floor(F.rand(seed=index) * sum(batches_per_run))
+            table.withColumn("delivery", delivery).write.parquet(f"{waiting}/{index}", partitionBy="delivery")
 
-        session = _sized_session(spark, waiting.count("*/*/*.parquet"))
+        session, numbers = _sized_session(spark, waiting.count("*/*/*.parquet")), count()
         for batches in batches_per_run:
-            streams = []
+            streams, due = [], list(islice(numbers, batches))
             for index, table in enumerate(tables):
                 feed = feeds / str(index)
-                files = _deliver(waiting / str(index), feed, batches)
+                files = _deliver(waiting / str(index), feed, due)
                 streams.append(read_feed(session, str(feed), table.schema, max(math.ceil(files / batches), 1)))
             catch_up(pipeline(*streams))
 
 
-def _deliver(waiting: SharedPath, feed: SharedPath, deliveries: int) -> int:
-    """Let the next deliveries arrive in a feed; returns how many files they have."""
+def _deliver(waiting: SharedPath, feed: SharedPath, numbers: list[int]) -> int:
+    """Let some deliveries arrive in a feed; returns how many files they have."""
     feed.make_folder()
     files = 0
-    for name in waiting.names("delivery=*")[:deliveries]:
-        files += waiting.count(f"{name}/*.parquet")
-        (waiting / name).rename(feed / f"delivery-{feed.count('delivery-*')}")
+    for delivery in (waiting / f"delivery={number}" for number in numbers):
+        if delivery.exists():
+            files += delivery.count("*.parquet")
+            delivery.rename(feed / f"delivery-{feed.count('delivery-*')}")
     return files
 
 
 def _sized_session(spark: SparkSession, files: int) -> SparkSession:
     """A copy of the session with no more shuffle partitions than ``files``, as Spark never merges a state's."""
-    session = spark.newSession()
-    for setting, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(setting):
-            session.conf.set(setting, value)
     partitions = "spark.sql.shuffle.partitions"
-    session.conf.set(partitions, max(min(int(spark.conf.get(partitions)), files), 1))
-    return session
+    return session_with(spark, {partitions: str(max(min(int(spark.conf.get(partitions)), files), 1))})

@@ -21,7 +21,8 @@ from bordereau.policies.history import EFFECT_ORDER, TRANSACTION_ORDER
 from bordereau.reconciliation.ledgers import TERM_KEY, term_amounts, with_transaction_type
 from bordereau.reconciliation.variance import VARIANCE, side_totals
 from bordereau.reports.transactions import COMMITTED_LABEL
-from bordereau.sources.store import StoredTable, by_month, output_table
+from bordereau.sources.description import by_month
+from bordereau.sources.store import StoredTable, output_table
 from bordereau.sources.tables import read_codes, read_table
 from bordereau.streaming.feeds import Pipeline, replay
 from bordereau.streaming.sinks import append_all, append_first_arrivals, keep_current
@@ -42,8 +43,9 @@ def track_documents(deliveries: DataFrame, table: StoredTable, quarantine: Store
     keys, sections = ["container", "policy_ref"], ("PolicyNumber", "PolicyStatus", "Transaction", "TotalPremium")
     accepted = read_members(documents(deliveries, *sections), **fields).select(*keys, "landing_id", *fields)
     rejected = parse_members(deliveries, *sections).where("fault IS NOT NULL")
+    current = latest(accepted, keys, ["landing_id"], deliveries=F.expr("count(*)"))
     return [
-        keep_current(latest(accepted, keys, ["landing_id"], deliveries=F.expr("count(*)")), table, keys),
+        keep_current(current, table, ["policy_ref", "container"]),
         append_all(rejected.selectExpr(*deliveries.columns, "fault AS reason"), quarantine),
     ]
 

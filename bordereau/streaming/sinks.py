@@ -1,14 +1,15 @@
 """Writing a stream to a stored table so that a batch repeated after a restart changes nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bordereau.operators.merge import merge_distinct, replace_rows
+from bordereau.sources.description import Partitioning
 from bordereau.sources.scratch import staged
-from bordereau.sources.store import Partitioning, StoredTable, Transform
+from bordereau.sources.store import StoredTable, Transform
 
 
 def keep_current(
@@ -28,7 +29,7 @@ def keep_current(
         with staged(changed) as rows:
             merge_distinct(table, rows, keys, lambda *sides: replace_rows(*sides).where(keep), by)
 
-    table.create_if_missing(totals.schema)
+    table.create_if_missing(totals.schema, by)
     return _on_each_update(totals, table, store)
 
 
@@ -42,7 +43,7 @@ def append_first_arrivals(rows: DataFrame, table: StoredTable, enrich: Transform
 
     def store(batch: DataFrame, number: int) -> None:
         earlier = batch.groupBy(*rows.columns).agg(F.expr("sum(_copies) AS _earlier"))
-        _add_batch(table, enrich(earlier.where("_earlier = 0").drop("_earlier")), number)
+        add_batch(table, enrich(earlier.where("_earlier = 0").drop("_earlier")), number)
 
     table.create_if_missing(enrich(rows).schema)
     return _on_each_update(counted.union(rows.withColumn("_copies", F.lit(-1))), table, store)
@@ -51,15 +52,15 @@ def append_first_arrivals(rows: DataFrame, table: StoredTable, enrich: Transform
 def append_all(rows: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Append every row of a stream once."""
     table.create_if_missing(rows.schema)
-    return _on_each_update(rows, table, lambda batch, number: _add_batch(table, batch, number))
+    return _on_each_update(rows, table, lambda batch, number: add_batch(table, batch, number))
 
 
-def _add_batch(table: StoredTable, rows: DataFrame, number: int) -> None:
+def add_batch(table: StoredTable, rows: DataFrame, number: int, notes: Mapping[str, object] | None = None) -> None:
     """Each batch is a partition. One that is stored is computed all the same, as that updates the stream's state."""
     if (table.folder / f"batch={number}").exists():
         rows.write.save(format="noop", mode="append")
     else:
-        table.replace_partitions(rows, Partitioning("batch", F.lit(number)))
+        table.replace_partitions(rows, Partitioning("batch", str(number)), [number], notes=notes)
 
 
 def _on_each_update(stream: DataFrame, table: StoredTable, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:

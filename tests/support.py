@@ -1,10 +1,12 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -93,3 +95,33 @@ def run_sql(source: str, statement: str) -> tuple[list[str], list[tuple]]:
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     actual, expected = Counter(actual), Counter(expected)
     assert actual == expected, f"unexpected: {list(actual - expected)[:3]}; missing: {list(expected - actual)[:3]}"
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    return _measured(result, "shuffleRecordsWritten")
+
+
+def scanned_partitions(result: DataFrame) -> int:
+    return _measured(result, "numPartitions", "Scan")
+
+
+def _measured(result: DataFrame, metric: str, kind: str = "") -> int:
+    """Compute a result, and add up a metric over the steps of its plan."""
+
+    def steps(node) -> Iterator:
+        if node.nodeName() == "AdaptiveSparkPlan" or node.nodeName().endswith("QueryStage"):
+            yield from steps(node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node.plan())
+        for number in range(node.children().size()):
+            yield from steps(node.children().apply(number))
+        yield node
+
+    fresh = result.select("*")
+    fresh.collect()
+    found = (step for step in steps(fresh._jdf.queryExecution().executedPlan()) if step.nodeName().startswith(kind))
+    return sum(step.metrics().apply(metric).value() for step in found if step.metrics().contains(metric))

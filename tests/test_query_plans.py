@@ -1,9 +1,7 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
-from contextlib import redirect_stdout
 from datetime import date
-from io import StringIO
 
 import pytest
 
@@ -12,6 +10,7 @@ from bordereau.jobs import JOBS
 from bordereau.operators.periods import trailing_months
 from bordereau.sources import tables
 from bordereau.sources.tables import read_tables
+from tests.support import plan_of
 
 LAZY_PACKAGES = ("accounting", "policies", "quality", "reconciliation", "reports")
 ROW_LEVEL_JOBS = (
@@ -39,12 +38,6 @@ def source(sample_folder):
     return str(sample_folder / "sf0.001")
 
 
-def plan_of(result) -> str:
-    with redirect_stdout(StringIO()) as text:
-        result.explain()
-    return text.getvalue()
-
-
 @pytest.mark.parametrize("job", [name for name, job in JOBS.items() if job.__module__.split(".")[1] in LAZY_PACKAGES])
 def test_plan_has_no_cross_join_and_no_python(session, source, job):
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow", plan_of(JOBS[job](session, source)))
@@ -104,6 +97,7 @@ def whole_plan(session, source, monkeypatch):
         ("cat_exposure_ended", {"vehicles": 1, "vehicle_coverages": 1}),
         ("cat_exposure_movement", {"vehicles": 1, "vehicle_coverages": 1}),
         ("claim_loss_run", {"claim_ledger": 1, "vehicle_coverages": 1}),
+        ("experience_report", {"policy_versions": 2, "vehicle_coverages": 1, "claim_ledger": 1}),
         ("reconcile_policy_billing", {"policy_versions": 3, "billing_transactions": 2}),
     ],
 )

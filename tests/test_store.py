@@ -17,8 +17,9 @@ from bordereau.operators.merge import (
 )
 from bordereau.session import with_settings
 from bordereau.sources.catalog import name_stored_tables
+from bordereau.sources.description import by_month
 from bordereau.sources.paths import SharedPath
-from bordereau.sources.store import StoredTable, by_month, output_table
+from bordereau.sources.store import StoredTable, output_table
 from bordereau.sources.tables import read_named_table, read_table
 from tests.support import rows_of
 

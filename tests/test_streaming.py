@@ -91,7 +91,7 @@ def test_difference_clears_when_the_other_ledger_catches_up(deliver, table):
 def test_late_notice_is_counted_once_and_does_not_change_the_state(deliver, table, monkeypatch):
     track = partial(live_tables.track_cancellation_notices, table=table)
     deliver(track, policy_versions=[{"policy_number": "P", "txn_type": "Reinstate", "txn_date": "2025-03-01"}])
-    crash_after(monkeypatch, table, "replace_partitions")
+    crash_after(monkeypatch, table, "replace")
     with pytest.raises(Exception, match="stopped"):
         deliver(track, policy_versions=[{"policy_number": "P", "txn_type": "Cancel", "txn_date": "2020-01-01"}])
     deliver(track, policy_versions=[])
