@@ -13,22 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.concurrency import side_by_side, use_all_cores
-from bordereau.functions.coercion import LEADING_DATE
-from bordereau.functions.text import quoted, sql_string
+from bordereau.functions.coercion import LEADING_DATE, coerce_sql
+from bordereau.functions.text import quoted
 from bordereau.ingest.layout import DOCUMENT_KEY, QUARANTINE, Layout, Placed
+from bordereau.ingest.members import OTHER_MEMBERS, Member, declare_members, member_text, undeclared
 from bordereau.ingest.shredder import shred
 from bordereau.operators.joins import stack
 from bordereau.operators.merge import keep_greatest, merge_distinct
-from bordereau.operators.nested import Path
-from bordereau.operators.schema import align_types, clean_nulls, conform
+from bordereau.operators.schema import clean_nulls, conform
 from bordereau.sources.catalog import publish_view
 from bordereau.sources.scratch import staged, staging_folder
-from bordereau.sources.store import StoredTable
+from bordereau.sources.store import StoredTable, stored_tables
 
 logger = logging.getLogger(__name__)
 
 LOADED_TABLE = "loaded_deliveries"
-OTHER_MEMBERS = "other_members"
 
 _SHREDDED = "policy_ref string, parent_key string, member_key string, ordinal int, members map<string,string>"
 
@@ -38,8 +37,8 @@ def load_documents(deliveries: DataFrame, layout: Layout, target: str) -> list[s
 
     A row with a higher ``landing_id`` replaces the stored row of its key, nulls included, and nothing is deleted.
     Members that the layout does not declare are kept in the map ``other_members``, however many there are; one that
-    it newly declares adds a column. What cannot be loaded goes to the table ``quarantine`` with a reason. A load that
-    stopped is completed by running it again. Returns the names of the tables that got rows; no other is touched.
+    it newly declares becomes a column, in older rows too. What cannot be loaded goes to the table ``quarantine`` with a
+    reason. A load that stopped is completed by running it again. Returns the tables that got rows; no other is touched.
     """
     spark, id_type = deliveries.sparkSession, deliveries.schema["landing_id"].dataType
     with staging_folder(spark, "shredded") as folder:
@@ -50,11 +49,12 @@ def load_documents(deliveries: DataFrame, layout: Layout, target: str) -> list[s
         def store(part: str) -> str:
             placed = layout.stored_tables[int(part.removeprefix("table_index="))]
             table = StoredTable(spark, f"{target}/{placed.table.name}")
-            if table.exists() and table.schema()["landing_id"].dataType != id_type:
-                raise ValueError(f"{target} was loaded from another kind of source, whose order is not comparable")
+            if stored := table.describe():
+                if stored.schema["landing_id"].dataType != id_type:
+                    raise ValueError(f"{target} was loaded from another kind of source, whose order is not comparable")
+                _backfill(table, stored.schema.names, layout, placed)
             reader = spark.read.schema(f"{_SHREDDED}, landing_id {id_type.simpleString()}")
-            clean = layout.clean_values and placed.table is not QUARANTINE
-            batch = _typed_rows(reader.parquet(f"{folder}/rows/{part}"), placed, clean)
+            batch = _typed_rows(reader.parquet(f"{folder}/rows/{part}"), layout, placed)
             merge_distinct(table, batch, placed.keys, keep_greatest("landing_id"))
             return placed.table.name
 
@@ -84,13 +84,24 @@ def load_new_deliveries(deliveries: DataFrame, layout: Layout, target: str, cuts
             loaded.append(ids)
 
 
+def backfill_layout(spark: SparkSession, layout: Layout, target: str) -> dict[str, list[str]]:
+    """Give the tables below ``target`` the columns that the layout has declared since they were loaded, filled.
+
+    A load does so for the tables that it has rows for. Returns the new columns of each table that got any.
+    """
+    tables = stored_tables(spark, target)
+    found = {placed.table.name: placed for placed in layout.stored_tables if placed.table.name in tables}
+    steps = [partial(_backfill, tables[name], tables[name].schema().names, layout, found[name]) for name in found]
+    return {name: added for name, added in zip(found, side_by_side(spark, steps)) if added}
+
+
 def read_loaded(spark: SparkSession, layout: Layout, target: str, name: str) -> DataFrame:
     """One table of a layout; empty, with its declared columns, while no load has had a row for it."""
     table = StoredTable(spark, f"{target}/{name}")
     if table.exists():
         return table.read()
     placed = {placed.table.name: placed for placed in layout.stored_tables}[name]
-    return _typed_rows(conform(spark.range(0), f"{_SHREDDED}, landing_id bigint"), placed, clean=False)
+    return _typed_rows(conform(spark.range(0), f"{_SHREDDED}, landing_id bigint"), layout, placed)
 
 
 def name_loaded(spark: SparkSession, layout: Layout, target: str, prefix: str, *names: str) -> dict[str, str]:
@@ -108,64 +119,63 @@ def with_child_counts(parents: DataFrame, **children: DataFrame) -> DataFrame:
     return parents.join(counts, "policy_ref", "left").fillna(0, list(children))
 
 
-def _typed_rows(shredded: DataFrame, placed: Placed, clean: bool) -> DataFrame:
+def _typed_rows(shredded: DataFrame, layout: Layout, placed: Placed) -> DataFrame:
     """Shredded rows in the columns of their table, which follow from the layout alone."""
-    table = placed.table
-    inherits_text = placed.parent and placed.parent.key_member
+    members, key_member = _member_columns(placed), placed.table.key_member
+    others = undeclared("members", [member.steps for member in members.values()] + [(key_member,)] * bool(key_member))
+    has_value = "value NOT IN ('NaN', 'nan', '[]')" if _cleans(layout, placed) else "value IS NOT NULL"
+    rows = shredded.selectExpr(
+        *(f"{value} AS {quoted(name)}" for name, value in _key_columns(placed).items()),
+        *(f"{member_text('members', member.steps)} AS {quoted(name)}" for name, member in members.items()),
+        f"map_filter(coalesce({others}, map()), (name, value) -> {has_value}) AS {OTHER_MEMBERS}",
+        "landing_id",
+    )
+    types = {name: member.data_type for name, member in members.items() if member.data_type != "string"}
+    typed = {name: f"{coerce_sql(quoted(name), data_type)} AS {quoted(name)}" for name, data_type in types.items()}
+    if typed:
+        names = (*_key_columns(placed), *members, OTHER_MEMBERS, "landing_id")
+        rows = rows.selectExpr(*(typed.get(name, quoted(name)) for name in names))
+    return _finished(rows, layout, placed, list(members))
+
+
+def _backfill(table: StoredTable, columns: list[str], layout: Layout, placed: Placed) -> list[str]:
+    new = {name: member for name, member in _member_columns(placed).items() if name not in columns}
+    return declare_members(table, new, lambda rows: _finished(rows, layout, placed, list(new))) if new else []
+
+
+def _finished(rows: DataFrame, layout: Layout, placed: Placed, columns: list[str]) -> DataFrame:
+    """Apply the layout's cleaning and defaults to some typed columns."""
+    rows = clean_nulls(rows, columns) if _cleans(layout, placed) else rows
+    defaults = {name: value for name, value in placed.table.defaults.items() if name in columns}
+    return rows.fillna(defaults) if defaults else rows
+
+
+def _cleans(layout: Layout, placed: Placed) -> bool:
+    return layout.clean_values and placed.table is not QUARANTINE
+
+
+def _key_columns(placed: Placed) -> dict[str, str]:
+    """SQL for the columns that say where in which document a shredded row was."""
+    table, inherits_text = placed.table, placed.parent and placed.parent.key_member
     generated = {
         DOCUMENT_KEY: "policy_ref",
         placed.inherited_key: "parent_key" if inherits_text else "int(parent_key)",
         table.ordinal: "ordinal",
         table.key_member: f"CAST(member_key AS {table.columns.get(table.key_member, 'string')})",
     }
-    generated.pop(None, None)
-    types = {tuple(path.split(".")): data_type for path, data_type in table.columns.items() if path != table.key_member}
-    names = _column_names(list(types), taken=[*generated, OTHER_MEMBERS, "landing_id"])
-    others = _undeclared([*types, *([(table.key_member,)] if table.key_member else [])])
-    has_value = "value NOT IN ('NaN', 'nan', '[]')" if clean else "value IS NOT NULL"
+    return {name: value for name, value in generated.items() if name}
 
-    rows = shredded.selectExpr(
-        *(f"{value} AS {quoted(name)}" for name, value in generated.items()),
-        *(f"{_member_text(path)} AS {quoted(name)}" for path, name in names.items()),
-        *(f"{_member_text((member,))} AS {quoted(name)}" for name, member in table.days.items()),
-        f"map_filter(coalesce({others}, map()), (name, value) -> {has_value}) AS {OTHER_MEMBERS}",
-        "landing_id",
-    )
-    by_column = {name: types[path] for path, name in names.items()}
-    rows = align_types(rows, by_column | dict.fromkeys(table.days, LEADING_DATE))
-    if clean:
-        rows = clean_nulls(rows, list(names.values()))
-    return rows.fillna(dict(table.defaults)) if table.defaults else rows
-
-
-def _undeclared(declared: list[Path]) -> str:
-    """SQL for the members that are in no column. An object with some declared members keeps just the others."""
-    whole = ", ".join(sql_string(path[0]) for path in declared if len(path) == 1)
-    others = f"map_filter(members, (name, value) -> name NOT IN ({whole}))" if whole else "members"
-    cases = []
-    for member in sorted({path[0] for path in declared if len(path) == 2}):
-        stored = ", ".join(sql_string(path[1]) for path in declared if len(path) == 2 and path[0] == member)
-        rest = f"map_filter(try_cast(try_parse_json(value) AS map<string,variant>), (n, v) -> n NOT IN ({stored}))"
-        cases.append(f"WHEN {sql_string(member)} THEN nullif(coalesce(to_json({rest}), value), '{{}}')")
-    by_name = f"CASE name {' '.join(cases)} ELSE value END"
-    return f"transform_values({others}, (name, value) -> {by_name})" if cases else others
-
-
-def _column_names(paths: list[Path], taken: list[str]) -> dict[Path, str]:
-    """Join each path with underscores. Column names ignore case, so one that is taken gets a suffix."""
-    used = {name.lower() for name in taken}
-    names = {}
-    for path in paths:
-        name = "_".join(path)
+
+def _member_columns(placed: Placed) -> dict[str, Member]:
+    """Each path is joined with underscores. Column names ignore case, so one that is taken gets a suffix."""
+    table, columns = placed.table, {}
+    used = {name.lower() for name in (*_key_columns(placed), OTHER_MEMBERS, "landing_id")}
+    for path, data_type in table.columns.items():
+        if path == table.key_member:
+            continue
+        name = path.replace(".", "_")
         while name.lower() in used:
             name += "_member"
         used.add(name.lower())
-        names[path] = name
-    return names
-
-
-def _member_text(path: Path) -> str:
-    text = f"members[{sql_string(path[0])}]"
-    for step in path[1:]:
-        text = f"try_cast(try_parse_json({text}) AS map<string,string>)[{sql_string(step)}]"
-    return text
+        columns[name] = Member(path, data_type)
+    return columns | {name: Member(path, LEADING_DATE) for name, path in table.days.items()}

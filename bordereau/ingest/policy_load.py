@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.concurrency import side_by_side, use_all_cores
 from bordereau.ingest.deliveries import read_deliveries
+from bordereau.ingest.layout import Layout
 from bordereau.ingest.loader import load_documents, load_new_deliveries, name_loaded, read_loaded, with_child_counts
 from bordereau.ingest.policy_layout import POLICY_LAYOUT, POLICY_LAYOUT_WITH_SCHEDULES
 from bordereau.operators.joins import stack
@@ -40,17 +41,21 @@ def ingest_policy_documents(
     layout = POLICY_LAYOUT_WITH_SCHEDULES if with_schedules else POLICY_LAYOUT
     target = target or scratch_folder(spark, "policy_tables")
     deliveries = read_table(spark, source, "policy_documents")
-    if container:
-        containers = [container]
-    else:
-        containers = [name for (name,) in deliveries.select("container").distinct().collect()]
+    containers = load_containers(deliveries, layout, target, load_cuts, container) or [DEFAULT_CONTAINER]
+    return stack(*side_by_side(spark, [partial(stored_policies, spark, target, name) for name in containers]))
 
-    def load(name: str) -> DataFrame:
-        in_container = deliveries.where(F.col("container") == name)
-        load_new_deliveries(in_container, layout, container_folder(target, name), load_cuts)
-        return stored_policies(spark, target, name)
 
-    return stack(*side_by_side(spark, [partial(load, name) for name in containers or [DEFAULT_CONTAINER]]))
+def load_containers(
+    deliveries: DataFrame, layout: Layout, target: str, cuts: Sequence[date] = (), only: str | None = None
+) -> list[str]:
+    """Load the new deliveries of each container, or ``only`` of one, into its own tables. Returns the containers."""
+    containers = [only] if only else [name for (name,) in deliveries.select("container").distinct().collect()]
+
+    def load(name: str) -> None:
+        load_new_deliveries(deliveries.where(F.col("container") == name), layout, container_folder(target, name), cuts)
+
+    side_by_side(deliveries.sparkSession, [partial(load, name) for name in containers])
+    return containers
 
 
 def ingest_policy_files(
@@ -87,6 +92,10 @@ def container_folder(target: str, container: str) -> str:
     return f"{target}/container-{quote(container, safe='')}"
 
 
+def stored_containers(spark: SparkSession, target: str) -> list[str]:
+    return [unquote(name.removeprefix("container-")) for name in SharedPath(spark, target).names("container-*")]
+
+
 def stored_policies(spark: SparkSession, target: str, container: str) -> DataFrame:
     """One row per stored document, with its term premium and the sizes of its main child tables."""
     table = partial(read_loaded, spark, POLICY_LAYOUT, container_folder(target, container))

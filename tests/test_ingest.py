@@ -120,12 +120,12 @@ def test_reruns_keep_the_newer_row_and_late_and_wide_deliveries_load_whole(spark
     assert dict(others) == {"a": {"note": "lower"}, "b": {"Note": "upper"}, "c": wide}
 
 
-def test_a_newly_declared_member_becomes_a_column(spark, target):
+def test_a_newly_declared_member_becomes_a_column_in_older_rows_too(spark, target):
     load_documents(deliveries(spark, {"id": 1, "rush": True}), ORDERS, target)
     wider = Layout(Table("orders", "", ORDERS.root.columns | members(flag="rush")), ORDERS.sections)
     load_documents(deliveries(spark, {"id": 2, "rush": True}, first_id=1), wider, target)
     orders = read_loaded(spark, wider, target, "orders").selectExpr("Policy_ref", "rush", "other_members.rush")
-    assert rows_of(orders) == [("1", None, "true"), ("2", True, None)]
+    assert rows_of(orders) == [("1", True, None), ("2", True, None)]
 
 
 def test_json_lines_load_in_order_however_the_file_is_split(spark, tmp_path, target):
