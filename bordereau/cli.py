@@ -68,6 +68,7 @@ def _dates_as_of(now: datetime) -> dict[str, date]:
         "reported_on": month_start(today, -1).replace(day=PREVIOUS_RUN.day),
         "cutoff": quarter_end,
         "opening_date": quarter_end,
+        "year_start": date(today.year, 1, 1),
     }
 
 

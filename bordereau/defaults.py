@@ -9,9 +9,10 @@ from datetime import date, datetime
 RUN_AT = datetime(2025, 7, 15, 12, 0)
 AS_OF = RUN_AT.date()
 
-# The monthly run, and the end of the reinsurance quarter, before that moment.
+# The monthly run, the end of the reinsurance quarter and the start of the year, before that moment.
 PREVIOUS_RUN = date(2025, 6, 10)
 QUARTER_END = date(2025, 3, 31)
+YEAR_START = date(2025, 1, 1)
 
 # The client whose business the per-client listings show.
 CLIENT = "ALDER"

@@ -24,23 +24,26 @@ RENEWAL_STATUS, RENEWAL_REASON = 3, 5
 
 _BILLING_TABLES = ("billing_entries", "billing_accounts", "billing_terms", "billing_transactions")
 
-STATEMENT_FEE_REPORT = """
-    WITH fees AS (
-        SELECT account_number, fee_code, count(*) AS entries, sum(amount) AS total
-        FROM IDENTIFIER(:billing_entries)
-        WHERE ledger = 'STATEMENT_FEE' AND entry_date >= :period_start AND entry_date < :period_end
-        GROUP BY account_number, fee_code
-    ), accounts AS (
-        SELECT account_number, min(branch) AS branch FROM IDENTIFIER(:billing_accounts) GROUP BY account_number
-    ), branches AS (
-        SELECT code, description AS state FROM IDENTIFIER(:code_lists) WHERE code_type = 'BRANCH'
-    )
-    SELECT :run_kind AS run_kind, state, fee_code, sum(entries) AS entries, CAST(sum(total) AS decimal(18,2)) AS total
-    FROM fees
-    LEFT JOIN accounts USING (account_number)
-    LEFT JOIN branches ON code = string(branch)
-    GROUP BY state, fee_code
-"""
+
+def statement_fee_query(start: str, end: str, entries: str, accounts: str, codes: str) -> str:
+    """SQL for the statement fees of a period by branch state and code. The arguments are SQL for dates and tables."""
+    return f"""
+        WITH fees AS (
+            SELECT account_number, fee_code, count(*) AS entries, sum(amount) AS total
+            FROM {entries}
+            WHERE ledger = 'STATEMENT_FEE' AND entry_date >= {start} AND entry_date < {end}
+            GROUP BY account_number, fee_code
+        ), accounts AS (
+            SELECT account_number, min(branch) AS branch FROM {accounts} GROUP BY account_number
+        ), branches AS (
+            SELECT code, description AS state FROM {codes} WHERE code_type = 'BRANCH'
+        )
+        SELECT state, fee_code, sum(entries) AS entries, CAST(sum(total) AS {MONEY}) AS total
+        FROM fees
+        LEFT JOIN accounts USING (account_number)
+        LEFT JOIN branches ON code = string(branch)
+        GROUP BY state, fee_code
+    """
 
 
 def latest_terms(terms: DataFrame) -> DataFrame:
@@ -145,8 +148,9 @@ def statement_fee_totals_sql(
     names = share_tables(spark, source, ("billing_entries", "billing_accounts", "code_lists"))
 
     def report(run_kind: str) -> DataFrame:
-        dates = run_period(run_kind, as_of)._asdict()
-        return spark.sql(STATEMENT_FEE_REPORT, args={"run_kind": run_kind, **names, **dates})
+        query = statement_fee_query(":period_start", ":period_end", *names.values())
+        fees = spark.sql(query, args=run_period(run_kind, as_of)._asdict())
+        return fees.select(F.lit(run_kind).alias("run_kind"), "*")
 
     table = output_table(spark, target, "statement_fee_totals")
     table.replace(report(SCHEDULED))

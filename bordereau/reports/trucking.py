@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.defaults import AS_OF
-from bordereau.functions.money import MONEY, currency_text, total
+from bordereau.functions.money import MONEY, currency_text
 from bordereau.functions.policy_fields import ANY_CANCELLATION, COMMITTED_TRIMMED, TERM_DAYS
 from bordereau.operators.codes import decode
 from bordereau.operators.ordering import latest
@@ -28,19 +28,64 @@ _TERM = ("txn_type", "txn_effective_date", "effective_date", "expiration_date")
 _PREMIUM_INPUTS = ("annual_premium", "premium_factors", "new_business_rate", "renewal_rate")
 _PROFILE_INPUTS = ("billing_plans", "addresses", "providers")
 _TRUCK_INPUTS = ("effective_premium_with_fees",)
+_WRITTEN_BY_GROUP = tuple(f"written_{group}" for group in COVERAGE_GROUPS)
+
+# The statement's rules as SQL, which the jobs here and the function ``trucking_statement`` are both built from.
+_IS_STATED = f"product = 'Trucking' AND {COMMITTED_TRIMMED} AND policy_number IS NOT NULL"
+_EARNED_UNTIL = "if(expiration_date > {0}, {0}, expiration_date) AS earned_until".format
+_EARNED_DAYS = "datediff(earned_until, effective_date)"
+_COMMISSION_RATE = "if(txn_type = 'Renewal', renewal_rate, new_business_rate)"
+# 0 for a group without factors, but null for a policy without any.
+_GROUP_SUMS = tuple(
+    f"""if(count(slot) > 0, CAST(coalesce(sum(if(coverage_group = '{group.upper()}', factor.annual_premium, 0)), 0)
+                                 AS {MONEY}), NULL) AS written_{group}"""
+    for group in COVERAGE_GROUPS
+)
+_PREMIUM_SPLIT = (
+    f"{_EARNED_DAYS} AS earned_days",
+    *(
+        f"CAST(try_divide(written_{part} * ({days}), {TERM_DAYS}) AS {MONEY}) AS {measure}_{part}"
+        for part in ("total", *COVERAGE_GROUPS)
+        for measure, days in (("earned", _EARNED_DAYS), ("unearned", f"{TERM_DAYS} - {_EARNED_DAYS}"))
+    ),
+    f"{_COMMISSION_RATE} AS commission_rate",
+    f"CAST(nullif(written_total * {_COMMISSION_RATE}, 0) / 100 AS {MONEY}) AS commission",
+    "concat_ws('', year(effective_date), ' - ', year(expiration_date)) AS term_group",
+)
+
+_COMPANY_ADDRESS = """
+    array_max(transform(addresses, (a, slot) ->
+        if(a.description = 'Company Address' AND a.segment_id IS NOT NULL,
+           (a.segment_id AS segment_id, slot AS slot, a.city AS city, a.city_code AS state), NULL)))"""
+_SHOWN_NAME = "if(upper(trim(p.name)) = 'OTHER' AND trim(p.other_name) != '', trim(p.other_name), p.name)"
+_PROFILE = (
+    """CASE WHEN array_contains(billing_plans, 'Settlement Deduction') THEN 'Settlement Deduction'
+            WHEN exists(billing_plans, p -> p IN ('Monthly', 'Weekly') OR contains(p, 'Direct Bill')) THEN 'Direct Bill'
+            WHEN array_size(billing_plans) > 0 THEN '' END AS billing_plan""",
+    f"{_COMPANY_ADDRESS}.city AS city",
+    f"{_COMPANY_ADDRESS}.state AS state",
+    f"""concat_ws(', ', sort_array(transform(providers, p -> (p.name AS name, {_SHOWN_NAME} AS shown))).shown)
+        AS provider_names""",
+)
+
+_IS_TRUCK = "status IN ('Active', 'Valid')"
+_START = "if(txn_type = 'Endorsement' AND effective_premium_with_fees != 0, txn_effective_date, effective_date)"
+_STOP = f"if({ANY_CANCELLATION}, txn_effective_date, earned_until)"
+_TRUCK_DAYS = f"CAST(fleet_size * datediff({_STOP}, {_START}) AS decimal(20,0))"
+_TRUCKS = (
+    "coalesce(fleet_size, 0) AS trucks",
+    f"{_START} AS start_date",
+    f"{_STOP} AS stop_date",
+    f"if({ANY_CANCELLATION}, txn_effective_date, NULL) AS cancellation_date",
+    f"CAST(coalesce(try_divide({_TRUCK_DAYS}, {TERM_DAYS}), 0) AS {MONEY}) AS prorated_trucks",
+)
 
 
 def standing_versions(versions: DataFrame, as_of: date, *columns: str) -> DataFrame:
     """Each trucking policy's last committed version that took effect before ``as_of``, with ``columns``."""
-    trucking = versions.where(
-        f"product = 'Trucking' AND {COMMITTED_TRIMMED} AND policy_number IS NOT NULL"
-    ).where(f"txn_effective_date < DATE'{as_of}'")
+    trucking = versions.where(f"{_IS_STATED} AND txn_effective_date < DATE'{as_of}'")
     standing = latest(trucking.select(*POLICY, "txn_number", *_TERM, *columns), ["policy_number"], TRANSACTION_ORDER)
-    return standing.selectExpr(
-        "*",
-        f"{TERM_DAYS} AS term_days",
-        f"if(expiration_date > DATE'{as_of}', DATE'{as_of}', expiration_date) AS earned_until",
-    )
+    return standing.selectExpr("*", _EARNED_UNTIL(f"DATE'{as_of}'"))
 
 
 def with_premium_split(standing: DataFrame, codes: DataFrame) -> DataFrame:
@@ -49,74 +94,52 @@ def with_premium_split(standing: DataFrame, codes: DataFrame) -> DataFrame:
     Premium earns in a straight line from the start of the term, even after a cancellation.
     """
     factors = standing.selectExpr("* EXCEPT (premium_factors)", "posexplode_outer(premium_factors) AS (slot, factor)")
-    written = (
+    return (
         decode(factors, codes, "TRUCK_GROUP", "factor.name", coverage_group="maps_to")
         .groupBy(*(name for name in standing.columns if name != "premium_factors"))
-        .agg(*map(_written_in_group, COVERAGE_GROUPS))
-        .selectExpr(
-            "*",
-            "annual_premium AS written_total",
-            "datediff(earned_until, effective_date) AS earned_days",
-            "if(txn_type = 'Renewal', renewal_rate, new_business_rate) AS commission_rate",
-        )
+        .agg(F.expr("annual_premium AS written_total"), *map(F.expr, _GROUP_SUMS))
+        .selectExpr("*", *_PREMIUM_SPLIT)
     )
-    return written.selectExpr(
-        "*",
-        *(
-            f"CAST(try_divide(written_{part} * ({days}), term_days) AS {MONEY}) AS {measure}_{part}"
-            for part in ("total", *COVERAGE_GROUPS)
-            for measure, days in (("earned", "earned_days"), ("unearned", "term_days - earned_days"))
-        ),
-        f"CAST(nullif(written_total * commission_rate, 0) / 100 AS {MONEY}) AS commission",
-        "concat_ws('', year(effective_date), ' - ', year(expiration_date)) AS term_group",
-    )
-
-
-def _written_in_group(group: str) -> Column:
-    """0 for a group without factors, but null for a policy without any."""
-    in_group = total("factor.annual_premium", f"coverage_group = '{group.upper()}'")
-    return F.when(F.count("slot") > 0, in_group).alias(f"written_{group}")
 
 
 def with_profile(standing: DataFrame) -> DataFrame:
     """Add the billing plan, the city and state of the company address, and the logistics providers."""
-    billing_plan = """
-        CASE WHEN array_contains(billing_plans, 'Settlement Deduction') THEN 'Settlement Deduction'
-             WHEN exists(billing_plans, p -> p IN ('Monthly', 'Weekly') OR contains(p, 'Direct Bill'))
-                 THEN 'Direct Bill'
-             WHEN array_size(billing_plans) > 0 THEN '' END
-    """
-    company_address = """
-        array_max(transform(addresses, (a, slot) ->
-            if(a.description = 'Company Address' AND a.segment_id IS NOT NULL,
-               (a.segment_id AS segment_id, slot AS slot, a.city AS city, a.city_code AS state), NULL)))
-    """
-    shown_name = "if(upper(trim(p.name)) = 'OTHER' AND trim(p.other_name) != '', trim(p.other_name), p.name)"
-    providers = f"sort_array(transform(providers, p -> (p.name AS name, {shown_name} AS shown))).shown"
-    return standing.selectExpr(
-        "*",
-        f"{billing_plan} AS billing_plan",
-        f"{company_address} AS company_address",
-        f"concat_ws(', ', {providers}) AS provider_names",
-    ).selectExpr("* EXCEPT (company_address)", "company_address.city", "company_address.state")
+    return standing.selectExpr("*", *_PROFILE)
 
 
 def with_truck_counts(standing: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Add the number of trucks, and that number weighted by the share of the term they were exposed."""
-    fleets = vehicles.where("status IN ('Active', 'Valid')").groupBy("policy_ref").agg(F.expr("count(*) AS trucks"))
-    changes_fleet = "txn_type = 'Endorsement' AND effective_premium_with_fees != 0"
-    truck_days = "CAST(trucks * datediff(stop_date, start_date) AS decimal(20,0))"
-    return (
-        standing.join(fleets, "policy_ref", "left")
-        .selectExpr(
-            "* EXCEPT (trucks)",
-            "coalesce(trucks, 0) AS trucks",
-            f"if({changes_fleet}, txn_effective_date, effective_date) AS start_date",
-            f"if({ANY_CANCELLATION}, txn_effective_date, earned_until) AS stop_date",
-            f"if({ANY_CANCELLATION}, txn_effective_date, NULL) AS cancellation_date",
+    fleets = vehicles.where(_IS_TRUCK).groupBy("policy_ref").agg(F.expr("count(*) AS fleet_size"))
+    return standing.join(fleets, "policy_ref", "left").selectExpr("* EXCEPT (fleet_size)", *_TRUCKS)
+
+
+def statement_query(as_of: str, versions: str, vehicles: str, codes: str) -> str:
+    """The whole statement, with each policy's account, as one query. The arguments are SQL for a date and tables.
+
+    Groups and trucks are left joins to one row per version, which Spark leaves out if a caller does not use them.
+    """
+    kept = ("policy_ref", "account_number", *_TERM, *_PREMIUM_INPUTS, *_PROFILE_INPUTS, *_TRUCK_INPUTS)
+    shown = (*POLICY, "account_number", "written_total", *_WRITTEN_BY_GROUP, *_PREMIUM_SPLIT, *_PROFILE, *_TRUCKS)
+    return f"""
+        WITH chosen AS (
+            SELECT policy_number, max_by(struct({", ".join(kept)}), struct({", ".join(TRANSACTION_ORDER)})) AS version
+            FROM {versions} WHERE {_IS_STATED} AND txn_effective_date < {as_of}
+            GROUP BY policy_number
+        ), standing AS (
+            SELECT *, annual_premium AS written_total, {_EARNED_UNTIL(as_of)}
+            FROM (SELECT policy_number, version.* FROM chosen)
+        ), by_group AS (
+            SELECT policy_ref, {", ".join(_GROUP_SUMS)}
+            FROM (SELECT policy_ref, posexplode(premium_factors) AS (slot, factor) FROM {versions} WHERE {_IS_STATED})
+            LEFT JOIN (SELECT code, maps_to AS coverage_group FROM {codes} WHERE code_type = 'TRUCK_GROUP')
+                ON code = factor.name
+            GROUP BY policy_ref
+        ), fleets AS (
+            SELECT policy_ref, count(*) AS fleet_size FROM {vehicles} WHERE {_IS_TRUCK} GROUP BY policy_ref
         )
-        .selectExpr("*", f"CAST(coalesce(try_divide({truck_days}, term_days), 0) AS {MONEY}) AS prorated_trucks")
-    )
+        SELECT {", ".join(shown)}
+        FROM standing LEFT JOIN by_group USING (policy_ref) LEFT JOIN fleets USING (policy_ref)
+    """
 
 
 def trucking_policy_profile(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
