@@ -48,14 +48,19 @@ def term_numbers(terms: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def billable_versions(versions: DataFrame, codes: DataFrame) -> DataFrame:
+    """The versions that billing should have."""
+    committed = versions.where(f"{COMMITTED} AND txn_type != 'Non Renewals'")
+    return where_unlisted(committed, codes, "UNBILLED_STATUS", "policy_status")
+
+
 def settled_sides(
     versions: DataFrame, transactions: DataFrame, codes: DataFrame, run_at: datetime, settling_minutes: int
 ) -> tuple[DataFrame, DataFrame]:
     """The versions that billing should have and the billing transactions, less those too fresh to compare."""
     cutoff = utc_literal(run_at - timedelta(minutes=settling_minutes))
-    billable = versions.where(f"{COMMITTED} AND txn_type != 'Non Renewals'").where(F.col("last_updated_on") <= cutoff)
     return (
-        where_unlisted(billable, codes, "UNBILLED_STATUS", "policy_status"),
+        billable_versions(versions.where(F.col("last_updated_on") <= cutoff), codes),
         transactions.where(F.col("time_stamp") <= cutoff),
     )
 

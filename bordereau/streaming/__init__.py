@@ -1,6 +1,7 @@
-"""Live tables, kept current by Structured Streaming.
+"""Live tables and alerts, kept current by Structured Streaming.
 
-Corrections can arrive weeks late and must still count, so no query has a watermark and state grows with the
-number of keys. On a cluster, keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
-Every query is an aggregation, so a hot key is combined before the shuffle and arrival order is irrelevant.
+Corrections can arrive weeks late and must still count. The live tables are therefore aggregations without a watermark:
+a hot key is combined before the shuffle, arrival order is irrelevant, and state grows with the number of keys. On a
+cluster, keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``). The alerts have a watermark, and judge
+late rows against stored ones.
 """
