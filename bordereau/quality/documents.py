@@ -37,11 +37,11 @@ def list_values(accepted: DataFrame, containing: str | None = None) -> DataFrame
         unopened = stored.parquet(f"{folder}/{number}").where("unopened IS NOT NULL")
         if unopened.isEmpty():
             return stored.parquet(str(folder)).where("wanted").select(*carried, "path", "json_type")
-        containers = unopened.selectExpr(*carried, "path", "parse_json(unopened) AS container")
+        containers = unopened.selectExpr(*carried, "path", "unopened AS container")
 
 
 def _descend(containers: DataFrame, carried: list[str], wanted: Column) -> DataFrame:
-    """The values of the next levels; a container at the last of them comes with its JSON as ``unopened``.
+    """The values of the next levels; a container at the last of them comes along as ``unopened``.
 
     Each row follows one way down and notes what it passes. A container is then reported by its first descendant.
     """
@@ -64,7 +64,7 @@ def _descend(containers: DataFrame, carried: list[str], wanted: Column) -> DataF
     return (
         rows.selectExpr("*", f"posexplode(array({', '.join(steps)})) AS (level, step)")
         .where("level >= first_unreported AND step.json_type IS NOT NULL")
-        .selectExpr(*carried, "step.*", f"if(level = {LEVELS_PER_PASS - 1}, to_json(container), NULL) AS unopened")
+        .selectExpr(*carried, "step.*", f"if(level = {LEVELS_PER_PASS - 1}, container, NULL) AS unopened")
         .withColumn("wanted", wanted)
         .where("wanted OR unopened IS NOT NULL")
         .drop("text")

@@ -83,3 +83,9 @@ def test_deep_nesting_escapes_and_a_lone_surrogate(spark, book):
     assert rows_of(JOBS["find_text_in_documents"](spark, source)) == [(1, deepest, "1", 2), (2, "e", "x", 1)]
     drift = rows_of(JOBS["document_schema_drift"](spark, source), "path", "json_type", "occurrences")
     assert len(drift) == 21 + 5 and {(deepest, "string", 2), ("?", "number", 1)} < set(drift)
+
+
+def test_a_number_too_large_for_a_double_is_a_number_at_any_depth(spark, book):
+    body = '{"id":1,"top":1e999,"n":' + '{"n":' * 10 + "1e999" + "}" * 11
+    drift = JOBS["document_schema_drift"](spark, landed(book, body)).where("json_type != 'object'")
+    assert rows_of(drift, "json_type") == [("number",)] * 3
