@@ -6,18 +6,33 @@ from pyspark.sql import DataFrame
 
 from bordereau.accounting import earning, fees, in_force, losses, tie_out, vocabulary, written
 from bordereau.analytics import cancellation_risk, claims, portfolio, reserves
-from bordereau.ingest import extracts, fee_table, home_premium, load_log, policy_load, purge, quarantine, submissions
+from bordereau.ingest import (
+    backfill,
+    document_purge,
+    extracts,
+    fee_table,
+    home_premium,
+    landing_load,
+    load_log,
+    policy_load,
+    purge,
+    quarantine,
+    submissions,
+)
 from bordereau.plans import (
     agency_production,
+    claim_archive,
     close,
     experience,
     home_register,
+    policy_experience,
+    premium_ledger,
     premium_loss,
     reconcile,
     register,
     restatements,
 )
-from bordereau.policies import current, directory, history, records
+from bordereau.policies import book, changes, current, directory, history, records
 from bordereau.quality import audits, documents, profile
 from bordereau.reconciliation import ledgers, matching, variance
 from bordereau.reports import (
@@ -27,12 +42,15 @@ from bordereau.reports import (
     exposure,
     exposure_movement,
     home_exposure,
+    large_losses,
     loss_run,
     receivables,
+    sql_functions,
     transactions,
     trucking,
 )
-from bordereau.streaming import live_tables
+from bordereau.sources import catalog
+from bordereau.streaming import alerts, live_tables
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -50,6 +68,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         load_log.last_load_log,
         policy_load.ingest_policy_documents,
         policy_load.ingest_policy_files,
+        landing_load.load_landing_folder,
+        backfill.backfill_new_columns,
+        backfill.declare_stored_members,
+        document_purge.purge_and_reload_documents,
+        document_purge.purge_stored_documents,
         purge.purge_policy_keys,
         quarantine.quarantine_invalid_documents,
         submissions.ingest_submission_metrics,
@@ -68,6 +91,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         history.policy_lineage,
         directory.policy_term_directory,
         records.rebuild_nested_records,
+        book.store_policy_book,
+        changes.coverage_change_log,
         earning.earned_premium,
         earning.unearned_premium,
         earning.daily_earned_premium,
@@ -90,6 +115,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         experience.experience_report,
         experience.experience_control_totals,
         experience.experience_breakdown,
+        policy_experience.policy_experience_upkeep,
+        premium_ledger.balanced_premium_ledger,
+        claim_archive.quarterly_loss_comparison,
         premium_loss.premium_loss_report,
         reconcile.reconcile_policy_billing,
         register.transaction_register,
@@ -109,6 +137,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         exposure_movement.cat_exposure_movement,
         home_exposure.home_property_exposure,
         loss_run.claim_loss_run,
+        large_losses.large_loss_coverages,
         receivables.receivables_aging,
         transactions.daily_transactions,
         transactions.pending_signatures,
@@ -118,6 +147,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         trucking.trucking_policy_profile,
         trucking.prorated_truck_count,
         trucking.trucking_statement_as_printed,
+        sql_functions.trucking_rollforward_sql,
         audits.duplicate_key_audit,
         audits.orphan_row_audit,
         documents.document_schema_drift,
@@ -136,5 +166,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         live_tables.stream_open_cancellation_notices,
         live_tables.stream_ledger_variance,
         live_tables.stream_billing_dedupe,
+        alerts.stream_unmatched_postings,
+        catalog.publish_stored_tables,
     )
 }

@@ -9,10 +9,14 @@ from pyspark.sql.types import StructType
 
 from bordereau.jobs import JOBS
 from tests.support import assert_same_rows, plain, write_book
-from tests.worked import billing, documents, finance, policies
-
-CASES = billing.CASES | documents.CASES | finance.CASES | policies.CASES
-FILE_JOBS = {"ingest_policy_files", "ingest_submission_files", "landed_policy_headlines"}
+from tests.worked import billing, documents, finance, policies, upkeep
+
+CASES = billing.CASES | documents.CASES | finance.CASES | policies.CASES | upkeep.CASES
+# These take landing files or stored tables instead of the input tables.
+FILE_JOBS = {
+    *("ingest_policy_files", "ingest_submission_files", "landed_policy_headlines", "load_landing_folder"),
+    *("declare_stored_members", "purge_stored_documents", "publish_stored_tables"),
+}
 DECLARED = dict(
     entry.split(":", 1) for entry in (Path(__file__).parent / "worked/columns.txt").read_text().strip().split("\n\n")
 )
