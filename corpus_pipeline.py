@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegralType
 
 from bordereau.llm.corpus import read_documents
 from bordereau.llm.exact_dedup import drop_exact_copies
+from bordereau.llm.packing import assemble_sequences
 from bordereau.llm.queries import packing_report, toxicity_model
 from bordereau.llm.simhash import drop_near_copies
 from bordereau.llm.substring_dedup import drop_repeated_passages
@@ -78,3 +79,8 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
                 result.replace(rows)
         docs = result.read()
     return docs
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """What ``run`` packs, as one row of padded token ids per sequence."""
+    return assemble_sequences(run(spark, sf_dir, target))

@@ -57,9 +57,11 @@ def test_each_stage_takes_out_its_own_kind_and_leaves_clean_documents_alone(spar
         docs = spark.read.parquet(str(tmp_path / name))
         assert rows_of(docs) == [(n, text, "xx", "made up", len(text)) for n, text in expected[name].items()]
 
-    pieces = rows_of(corpus_pipeline.run(spark, source), "doc_id", "start", "ids")
+    pieces = rows_of(corpus_pipeline.run(spark, source, str(tmp_path / "run")), "doc_id", "start", "ids")
     all_ids = [number for text in expected["substring_dedup"].values() for number in (*word_ids(text), 1)]
     assert b"".join(ids for _, _, ids in pieces) == packed(all_ids)
+    sequences = corpus_pipeline.training_sequences(spark, source, str(tmp_path / "run")).collect()
+    assert sum(row.tokens for row in sequences) == len(all_ids) and {len(row.ids) for row in sequences} == {4 * 2048}
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
