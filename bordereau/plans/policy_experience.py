@@ -82,10 +82,10 @@ def policy_experience_upkeep(
     Returns the stored subtotals by month, policy and coverage, with the day of the run that wrote each row.
     """
     target = target or scratch_folder(spark, SUBTOTALS_TABLE)
-    table = output_table(spark, target, SUBTOTALS_TABLE)
-    for run_day in [first_run, as_of] if first_run < as_of and not table.exists() else [as_of]:
-        refresh_policy_experience(spark, source, run_day, target, open_months)
-    return table.read()
+    if first_run < as_of and not output_table(spark, target, DIGESTS_TABLE).exists():
+        refresh_policy_experience(spark, source, first_run, target, open_months)
+    refresh_policy_experience(spark, source, as_of, target, open_months)
+    return output_table(spark, target, SUBTOTALS_TABLE).read()
 
 
 def experience_of_subtotals(subtotals: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from bordereau.functions.policy_fields import COMMITTED
 from bordereau.functions.policy_numbers import policy_state
 from bordereau.functions.text import after_first_word, first_word, is_digits
 from bordereau.operators.codes import where_unlisted
+from bordereau.operators.key_filter import KeyFilter
 from bordereau.operators.ordering import latest
 from bordereau.operators.skew import spread_join
 from bordereau.policies.current import ISSUED_NUMBER_LENGTH, OWNER_POLICY, active_numbers
@@ -114,7 +115,8 @@ def cat_exposure_ended(
     """Publish the per-vehicle exposure of owner policies bound by ``cutoff`` and cancelled or expired after it.
 
     A few ``policy_numbers`` narrow the report to those policies. So does a ``policy_table`` of any length: the path
-    or ``catalog:<name>`` of a table with the column ``policy_number``.
+    or ``catalog:<name>`` of a table with the column ``policy_number``. The vehicles and lines of other policies
+    are then kept out of the shuffles.
     """
     versions, current, vehicles, lines = read_tables(spark, source, *_TABLES)
     ended = current.where(
@@ -126,6 +128,9 @@ def cat_exposure_ended(
     if policy_table:
         listed = read_named_table(spark, policy_table).select("policy_number").distinct()
         numbers = numbers.join(listed, "policy_number")
+    if policy_numbers is not None or policy_table:
+        versions = KeyFilter(numbers).candidates(versions)
+        vehicles, lines = map(KeyFilter(versions.select("policy_ref")).candidates, (vehicles, lines))
     report = per_vehicle(versions.where(f"bind_date <= DATE'{cutoff}'"), numbers, vehicles, lines, as_of)
     return publish_view(report, "cat_exposure_ended")
 

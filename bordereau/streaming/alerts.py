@@ -112,11 +112,14 @@ class PostingMonitor:
         reach = F.expr(f"INTERVAL {self.minutes + 1} MINUTES")
         start, end = F.col("posted_at") - reach, F.col("posted_at") + reach
         months = F.array_distinct(F.flatten(F.collect_set(F.array(month_of(start), month_of(end)))))
-        first, last, months = unsettled.agg(F.min(start), F.max(end), months).first()
+        # As text, since Spark's calendar is longer than Python's.
+        as_text = (times.cast("array<string>") for times in (F.array(F.min(start), F.max(end)), months))
+        bounds, months = unsettled.agg(*as_text).first()
         if not months:
             return
-        first, last, keys = utc_literal(first), utc_literal(last), unsettled.select(*MATCH_KEY).distinct()
-        in_scope = F.col("posted_at").between(first, last) & month_of("posted_at").isin(months)
+        first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+        keys = unsettled.select(*MATCH_KEY).distinct()
+        in_scope = F.col("posted_at").between(first, last) & month_of("posted_at").cast("string").isin(months)
         nearby = self.postings.read().where(F.col("posted_at").between(first - reach, last + reach))
         judged = without_partner(join_null_safe(nearby, keys, MATCH_KEY, "left_semi"), self.minutes)
         stored = self.alerts.read(map(_BY_MONTH.folder, months))
