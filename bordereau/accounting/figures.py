@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,12 +21,14 @@ from bordereau.accounting.earning import (
 from bordereau.accounting.in_force import BOOKING_ORDER, in_force_of_lines, stays_in_force
 from bordereau.accounting.losses import losses_by_period
 from bordereau.accounting.written import WRITING_COLUMNS, counted_lines, subtotal_lines, written_by_period
+from bordereau.concurrency import side_by_side
 from bordereau.functions.money import totals
 from bordereau.functions.policy_fields import COMMITTED, report_day
 from bordereau.functions.policy_numbers import policy_state
 from bordereau.operators.ordering import Fold
 from bordereau.operators.periods import Period, span
-from bordereau.operators.skew import spread_join
+from bordereau.operators.skew import find_hot_keys, spread_join
+from bordereau.sources.scratch import materialize
 
 _LINE_PREMIUMS = ("effective_premium", "annual_premium")
 
@@ -44,8 +47,9 @@ def coverage_figures(
     versions: DataFrame, lines: DataFrame, periods: Sequence[Period], ends: Sequence[date]
 ) -> DataFrame:
     """One row per version and line name with what it adds to the ``periods`` and holds at the ``ends``."""
-    facts = _version_facts(versions, periods, ends)
-    joined = spread_join(lines.select("policy_ref", "name", *_LINE_PREMIUMS), facts, ["policy_ref"])
+    preparations = [partial(_version_facts, versions, periods, ends), partial(find_hot_keys, lines, ["policy_ref"])]
+    facts, fleets = side_by_side(lines.sparkSession, preparations)
+    joined = spread_join(lines.select("policy_ref", "name", *_LINE_PREMIUMS), facts, ["policy_ref"], hot=fleets)
     return (
         with_daily_rate(joined)
         .groupBy(*facts.drop("term_days", "days", "days_left").columns, "name")
@@ -65,17 +69,23 @@ def measures_of(
     ends: Sequence[date],
     per_policy: bool = False,
 ) -> Measures:
-    """The measures by state, or ``per_policy``, from stored ``coverage_figures``. Each reads just its own columns."""
+    """Compute the measures by state, or ``per_policy``, from stored ``coverage_figures``.
+
+    They run side by side, and each reads just its own columns.
+    """
     by, traced = ("policy_number", "policy_number") if per_policy else ("policy_state", "string(NULL)")
     rows = figures.select("*", policy_state(), F.expr(f"{traced} AS traced"))
-    activity = counted_lines(figures.where("report_day IS NOT NULL"), codes)
-    return Measures(
-        written_by_period(subtotal_lines(rows, codes), periods, by),
-        earned_of_cents(rows, {"earned_prem": [F.sum(f"earned_{slot}") for slot in range(len(periods))]}, periods, by),
-        losses_by_period(claims, codes, periods, activity, per_policy),
-        unearned_of_cents(rows, [F.sum(f"unearned_{slot}") for slot in range(len(ends))], ends, by),
-        in_force_of_lines(rows, ends, by),
+    reported = figures.where("report_day IS NOT NULL")
+    earned_cents = [F.expr(f"sum(earned_{slot})") for slot in range(len(periods))]
+    unearned_cents = [F.expr(f"sum(unearned_{slot})") for slot in range(len(ends))]
+    measures = (
+        lambda: written_by_period(subtotal_lines(rows, codes), periods, by),
+        lambda: earned_of_cents(rows, {"earned_prem": earned_cents}, periods, by),
+        lambda: losses_by_period(claims, codes, periods, counted_lines(reported, codes), per_policy),
+        lambda: unearned_of_cents(rows, unearned_cents, ends, by),
+        lambda: in_force_of_lines(rows, ends, by),
     )
+    return Measures(*side_by_side(rows.sparkSession, [lambda build=build: materialize(build()) for build in measures]))
 
 
 def _version_facts(versions: DataFrame, periods: Sequence[Period], ends: Sequence[date]) -> DataFrame:

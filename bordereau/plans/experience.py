@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.accounting.fees import fees_by_period
-from bordereau.accounting.figures import coverage_figures, measures_of
+from bordereau.accounting.figures import Measures, coverage_figures, measures_of
 from bordereau.accounting.vocabulary import REPORT_GRAIN, as_house_business, with_labels
 from bordereau.concurrency import side_by_side
 from bordereau.defaults import AS_OF, run_time
@@ -93,10 +92,9 @@ def _figures(spark: SparkSession, source: str, ranges: Sequence[ReportRange]) ->
     periods, ends = periods_of(ranges), period_ends(periods_of(ranges, MONTH))
     codes = read_codes(spark, source)
 
-    def premium_and_losses() -> list[DataFrame]:
+    def premium_and_losses() -> Measures:
         with staged(coverage_figures(versions, lines, periods, ends)) as figures:
-            measures = measures_of(figures, claims, codes, periods, ends)
-            return side_by_side(spark, [partial(materialize, rows) for rows in measures])
+            return measures_of(figures, claims, codes, periods, ends)
 
     (written, earned, losses, unearned, in_force), fees = side_by_side(
         spark, [premium_and_losses, lambda: materialize(fees_by_period(versions, entries, links, periods))]
