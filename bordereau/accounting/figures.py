@@ -28,9 +28,11 @@ from bordereau.functions.policy_numbers import policy_state
 from bordereau.operators.ordering import Fold
 from bordereau.operators.periods import Period, span
 from bordereau.operators.skew import find_hot_keys, spread_join
+from bordereau.policies.book import BookPart, PolicyBook
 from bordereau.sources.scratch import materialize
 
 _LINE_PREMIUMS = ("effective_premium", "annual_premium")
+_LINE_COLUMNS = ("policy_ref", "name", *_LINE_PREMIUMS)
 
 
 class Measures(NamedTuple):
@@ -49,16 +51,17 @@ def coverage_figures(
     """One row per version and line name with what it adds to the ``periods`` and holds at the ``ends``."""
     preparations = [partial(_version_facts, versions, periods, ends), partial(find_hot_keys, lines, ["policy_ref"])]
     facts, fleets = side_by_side(lines.sparkSession, preparations)
-    joined = spread_join(lines.select("policy_ref", "name", *_LINE_PREMIUMS), facts, ["policy_ref"], hot=fleets)
-    return (
-        with_daily_rate(joined)
-        .groupBy(*facts.drop("term_days", "days", "days_left").columns, "name")
-        .agg(
-            *totals(*_LINE_PREMIUMS),
-            *(cents.alias(f"earned_{slot}") for slot, cents in enumerate(summed_cents("days", len(periods)))),
-            *(cents.alias(f"unearned_{slot}") for slot, cents in enumerate(summed_cents("days_left", len(ends)))),
-        )
-    )
+    return _by_version(spread_join(lines.select(*_LINE_COLUMNS), facts, ["policy_ref"], hot=fleets), periods, ends)
+
+
+def book_figures(book: PolicyBook, periods: Sequence[Period], ends: Sequence[date]) -> DataFrame:
+    """The ``coverage_figures`` of a stored book, whose lines stay where they are."""
+    facts = _version_facts(book.versions, periods, ends)
+
+    def of_part(part: BookPart) -> DataFrame:
+        return _by_version(part.with_versions(part.lines.select(*_LINE_COLUMNS), facts), periods, ends)
+
+    return book.combine(of_part)
 
 
 def measures_of(
@@ -88,6 +91,18 @@ def measures_of(
     return Measures(*side_by_side(rows.sparkSession, [lambda build=build: materialize(build()) for build in measures]))
 
 
+def _by_version(joined: DataFrame, periods: Sequence[Period], ends: Sequence[date]) -> DataFrame:
+    return (
+        with_daily_rate(joined)
+        .groupBy(*(name for name in joined.columns if name not in (*_LINE_PREMIUMS, "term_days", "days", "days_left")))
+        .agg(
+            *totals(*_LINE_PREMIUMS),
+            *(cents.alias(f"earned_{slot}") for slot, cents in enumerate(summed_cents("days", len(periods)))),
+            *(cents.alias(f"unearned_{slot}") for slot, cents in enumerate(summed_cents("days_left", len(ends)))),
+        )
+    )
+
+
 def _version_facts(versions: DataFrame, periods: Sequence[Period], ends: Sequence[date]) -> DataFrame:
     """What the lines of each committed version count by; null for the measures that the version takes no part in.
 

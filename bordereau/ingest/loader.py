@@ -16,7 +16,15 @@ from bordereau.concurrency import side_by_side, use_all_cores
 from bordereau.functions.coercion import LEADING_DATE, coerce_sql
 from bordereau.functions.text import quoted
 from bordereau.ingest.layout import DOCUMENT_KEY, QUARANTINE, Layout, Placed
-from bordereau.ingest.members import OTHER_MEMBERS, Member, declare_members, member_text, undeclared
+from bordereau.ingest.members import (
+    OTHER_MEMBERS,
+    Member,
+    declare_members,
+    declared_members,
+    member_text,
+    undeclared,
+    with_declared,
+)
 from bordereau.ingest.shredder import shred
 from bordereau.operators.joins import stack
 from bordereau.operators.merge import keep_greatest, merge_distinct
@@ -55,6 +63,9 @@ def load_documents(deliveries: DataFrame, layout: Layout, target: str) -> list[s
                 _backfill(table, stored.schema.names, layout, placed)
             reader = spark.read.schema(f"{_SHREDDED}, landing_id {id_type.simpleString()}")
             batch = _typed_rows(reader.parquet(f"{folder}/rows/{part}"), layout, placed)
+            if stored and stored.notes:
+                own = {name: member for name, member in declared_members(table).items() if name not in batch.columns}
+                batch = with_declared(batch, own)
             merge_distinct(table, batch, placed.keys, keep_greatest("landing_id"))
             return placed.table.name
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.accounting.fees import fees_by_period
-from bordereau.accounting.figures import Measures, coverage_figures, measures_of
+from bordereau.accounting.figures import Measures, book_figures, coverage_figures, measures_of
 from bordereau.accounting.vocabulary import REPORT_GRAIN, as_house_business, with_labels
 from bordereau.concurrency import side_by_side
 from bordereau.defaults import AS_OF, run_time
@@ -31,6 +31,7 @@ from bordereau.operators.periods import (
 )
 from bordereau.operators.schema import conform
 from bordereau.plans.premium_loss import REPORT_LABELS
+from bordereau.policies.book import PolicyBook
 from bordereau.sources.controls import Controls
 from bordereau.sources.description import by_column
 from bordereau.sources.scratch import materialize, staged
@@ -53,14 +54,16 @@ EXPERIENCE_SCHEMA = f"""
 """
 
 
-def experience_rows(spark: SparkSession, source: str, ranges: Sequence[ReportRange], run_at: datetime) -> DataFrame:
+def experience_rows(
+    spark: SparkSession, source: str, ranges: Sequence[ReportRange], run_at: datetime, book: str | None = None
+) -> DataFrame:
     """The labelled report for ranges that include a single month. Each distinct period is computed once.
 
     Fees, unearned premium and the in-force figures are shown for single months only, and are 0 under the
     other ranges. ``loss_ratio`` is paid over gross premium as a fraction; ``avg_commission`` is a percentage.
     """
     report = (
-        _figures(spark, source, ranges)
+        _figures(spark, source, ranges, book)
         .groupBy(*ReportRange._fields, *REPORT_GRAIN)
         .agg(
             *totals("grosswritten", "netwritten", "earned_prem", "unearned_prem", "incurred", "paid", "inforce_prem"),
@@ -84,7 +87,7 @@ def experience_rows(spark: SparkSession, source: str, ranges: Sequence[ReportRan
     return conform(labelled.withColumns(derived | run_stamp(run_at)), EXPERIENCE_SCHEMA)
 
 
-def _figures(spark: SparkSession, source: str, ranges: Sequence[ReportRange]) -> DataFrame:
+def _figures(spark: SparkSession, source: str, ranges: Sequence[ReportRange], book: str | None) -> DataFrame:
     """The rows of all measures, stacked under their ranges. Each is a small result, and they run side by side."""
     versions, lines, claims, entries, links = read_tables(
         spark, source, "policy_versions", "vehicle_coverages", "claim_ledger", "billing_entries", "billing_accounts"
@@ -93,7 +96,11 @@ def _figures(spark: SparkSession, source: str, ranges: Sequence[ReportRange]) ->
     codes = read_codes(spark, source)
 
     def premium_and_losses() -> Measures:
-        with staged(coverage_figures(versions, lines, periods, ends)) as figures:
+        if book:
+            figures = book_figures(PolicyBook(spark, book), periods, ends)
+        else:
+            figures = coverage_figures(versions, lines, periods, ends)
+        with staged(figures) as figures:
             return measures_of(figures, claims, codes, periods, ends)
 
     (written, earned, losses, unearned, in_force), fees = side_by_side(
@@ -123,17 +130,18 @@ def experience_report(
     breakdown: str | None = None,
     run_at: datetime | None = None,
     target: str | None = None,
+    book: str | None = None,
 ) -> DataFrame:
     """Refresh the stored experience report for month, year to date and thirteen trailing months.
 
     The last ``open_months`` reporting months, through that of ``as_of``, are replaced together. Earlier ones
     stay as they were reported. Given a run kind as ``breakdown``, the same pass also stores the
-    ``experience_breakdown``. The months are published only if their written premium cross-foots. Returns the whole
-    stored report.
+    ``experience_breakdown``. The months are published only if their written premium cross-foots. With ``book``, the
+    target of ``store_policy_book``, premium is taken from there and no line is shuffled. Returns the whole report.
     """
     ranges = report_ranges(as_of, open_months)
     single = _breakdown_range(breakdown, as_of) if breakdown else None
-    rows = experience_rows(spark, source, sorted({*ranges, single} - {None}), run_at or run_time(as_of))
+    rows = experience_rows(spark, source, sorted({*ranges, single} - {None}), run_at or run_time(as_of), book)
     if single:
         rows = materialize(rows)
         own_rows = rows.where(_is_in([single]))

@@ -5,6 +5,7 @@ larger than the others, so the few versions with too many rows lie in a partitio
 spread over tasks like any others, and meet their versions by broadcast.
 """
 
+import uuid
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -58,9 +59,9 @@ class PolicyBook:
         self.session = session_with(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
         self._tables = [output_table(self.session, folder, name) for name in BOOK_TABLES]
         layouts = [table.describe() for table in self._tables]
-        if not all(layout and layout.clusters and layout.by == layouts[0].by for layout in layouts):
+        if not all(layout and layout.clusters and layout.notes == layouts[0].notes for layout in layouts):
             raise FileNotFoundError(f"{folder} holds no complete policy book; store it again")
-        self._by, self.database = layouts[0].by, publish_database(self.session, folder, only_missing=True)
+        self._by, self.database = layouts[0].by, publish_database(self.session, folder)
 
     @property
     def versions(self) -> DataFrame:
@@ -80,18 +81,23 @@ class PolicyBook:
 
 
 def write_policy_book(versions: DataFrame, vehicles: DataFrame, lines: DataFrame, folder: str) -> None:
-    """Replace the three tables in ``folder``, whole, in as many buckets as the largest needs."""
+    """Replace the three tables in ``folder``, whole, in as many buckets as the largest needs.
+
+    They share an edition, by which a reader notices if a stop has left some of them old.
+    """
     spark, tables = versions.sparkSession, dict(zip(BOOK_TABLES, (versions, vehicles, lines)))
     fleets = find_hot_keys(stack(vehicles.select("policy_ref"), lines.select("policy_ref")), ["policy_ref"])
     by = Partitioning("is_fleet", f"int({fleets.condition})", ("policy_ref",))
     needed = max(map(input_bytes, tables.values())) // CLUSTER_BYTES + 1
     count = min(max(needed, spark.sparkContext.defaultParallelism), MAX_CLUSTERS)
+    notes = {"edition": uuid.uuid4().hex}
 
     def write(table: StoredTable, rows: DataFrame, order: tuple[str, ...]) -> None:
         # One task per bucket writes one file; only the rows of fleets are dealt to all tasks.
         spread = f"string(xxhash64({', '.join(order)}, spark_partition_id()))"
         dealt = rows.withColumn("_task", F.expr(f"if({fleets.condition}, {spread}, policy_ref)"))
-        table.replace(dealt.repartition(count, "_task").drop("_task"), by, Clustering("policy_ref", count, order))
+        clusters = Clustering("policy_ref", count, order)
+        table.replace(dealt.repartition(count, "_task").drop("_task"), by, clusters, notes=notes)
 
     steps = (partial(write, output_table(spark, folder, name), tables[name], BOOK_TABLES[name]) for name in tables)
     side_by_side(spark, steps)

@@ -29,7 +29,7 @@ def name_stored_tables(spark: SparkSession, target: str, prefix: str = "") -> li
     return list(views)
 
 
-def publish_database(spark: SparkSession, target: str, database: str | None = None, only_missing: bool = False) -> str:
+def publish_database(spark: SparkSession, target: str, database: str | None = None) -> str:
     """Enter every table stored in ``target`` into the catalog as ``<database>.<name>``, and return the database.
 
     The folder remembers its database, so every later write into it, of a new table too, updates the catalog itself.
@@ -46,8 +46,7 @@ def publish_database(spark: SparkSession, target: str, database: str | None = No
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"{name!r} cannot name a database")
     for table in stored_tables(spark, target).values():
-        if not (only_missing and spark.catalog.tableExists(f"{quoted(name)}.{quoted(table.folder.name)}")):
-            table.register(name)
+        table.register(name)
     if not known:
         remembered.write_text(name)
     return name

@@ -135,7 +135,7 @@ def test_declaring_members_later_equals_declaring_them_from_the_start(session, t
     assert folders_changed(target, lambda: backfill_layout(session, wider, f"{target}/later")) == []
 
 
-def test_a_failed_declaration_leaves_the_table_and_a_conflicting_one_is_refused(spark, target):
+def test_a_declaration_fails_whole_or_holds_for_later_loads_and_cannot_be_contradicted(spark, target):
     load_documents(deliveries(spark, json.dumps({"id": 1, "a": {"b": {"c": "2.0"}}, "B": 5})), ORDERS, target)
     table = output_table(spark, target, "orders")
     before = table.read().collect()
@@ -144,5 +144,7 @@ def test_a_failed_declaration_leaves_the_table_and_a_conflicting_one_is_refused(
     assert table.read().collect() == before
     filled = declare_stored_members(spark, str(table.folder), ["c=a.b.c:int", "b=b:decimal(18,2)"])
     assert rows_of(filled, "c", "b", "other_members.B") == [(2, None, "5")]
+    load_documents(deliveries(spark, {"id": 2, "b": 7}, first_id=1), ORDERS, target)
+    assert rows_of(table.read(), "b", "other_members.b") == [(None, None), (7, None)]
     with pytest.raises(ValueError, match="otherwise"):
         declare_members(table, {"c": Member("a.b.c", "string")})

@@ -5,10 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from bordereau.accounting.figures import book_figures
+from bordereau.defaults import AS_OF
 from bordereau.jobs import JOBS
 from bordereau.operators import key_filter
 from bordereau.operators.key_filter import KeyFilter
+from bordereau.operators.periods import calendar_month
 from bordereau.operators.skew import HOT_KEY_ROWS_SETTING
+from bordereau.plans.experience import experience_report
 from bordereau.policies.book import BOOK_TABLES, PolicyBook, store_policy_book
 from bordereau.policies.changes import coverage_change_log, coverage_changes
 from bordereau.session import session_with
@@ -74,6 +78,14 @@ def test_another_report_on_the_named_book_has_the_same_rows_without_shuffling_th
     assert "hashpartitioning(policy_ref" not in plan_of(named) and rows_of(named) == rows_of(plain)
 
 
+def test_the_experience_report_is_the_same_from_the_book_and_leaves_its_lines_in_place(spark, session, source, stored):
+    assert rows_of(experience_report(session, source, book=stored)) == rows_of(experience_report(spark, source))
+    month = calendar_month(AS_OF)
+    steps = plan_of(book_figures(PolicyBook(session, stored), [month], [month.period_end])).splitlines()
+    (scan,) = (number for number, step in enumerate(steps) if "Bucketed: true" in step)
+    assert "vehicle_coverages" in steps[scan] and not any("Exchange" in step for step in steps[:scan])
+
+
 def test_the_log_reads_the_book_alone_and_a_list_of_policies_picks_its_rows(session, stored, tmp_path):
     whole = coverage_change_log(session, "no input is read", stored)
     numbers = whole.select("policy_number").where("crc32(policy_number) % 5 = 0")
