@@ -19,7 +19,6 @@ from bordereau.operators.periods import (
     SCHEDULED,
     TRAILING_MONTHS,
     YEAR_TO_DATE,
-    Period,
     ReportRange,
     assign_ranges,
     literal_array,

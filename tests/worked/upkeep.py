@@ -6,6 +6,7 @@ from tests.worked.finance import BOOK
 from tests.worked.policies import FLEET, TRUCKS
 
 CLAIMS, LINES = BOOK["claim_ledger"], BOOK["vehicle_coverages"]
+UNCOUNTED_CLAIM = CLAIMS[0] | {"movement_id": 6, "policy_number": B, "acc_date": "2025-07-15"}
 
 
 def document(key: str, number: str, status: str, fees: int) -> dict:
@@ -134,7 +135,7 @@ CASES = {
         "policy_ref previous_ref unit_id coverage change_kind old_premium new_premium",
     ),
     "policy_experience_upkeep": Case(
-        BOOK | {"claim_ledger": CLAIMS + table("movement_id policy_number acc_date", (6, B, "2025-07-15"), **CLAIMS[0])},
+        BOOK | {"claim_ledger": [*CLAIMS, UNCOUNTED_CLAIM]},
         [
             ("2025-06-01", A, "UMB", 204, 204, 20.4, 50, 368, 730, 272, 102, "2025-07-01"),
             ("2025-07-01", A, "UMB", 0, 0, 0, 62, 306, 730, 0, 0, "2025-07-01"),
