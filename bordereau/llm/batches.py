@@ -56,7 +56,11 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
     for batch in batches:
         for start, stop in slice_bounds(pc.binary_length(batch["text"]).to_numpy()):
             yield batch[start:stop], Ragged.of_bytes(batch["text"][start:stop])
-    # Spark keeps idle workers of each kind of Python step, and they would hold on to their last task's memory.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Spark reuses its Python workers, which would otherwise hold on to their last task's memory."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 

@@ -8,10 +8,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bordereau.llm.batches import map_texts, supply_library
+from bordereau.llm.batches import map_texts, release_memory, supply_library
 from bordereau.llm.corpus import ids_and_texts
 from bordereau.llm.ragged import Ragged
 from bordereau.llm.tokens import text_encoder
@@ -20,6 +21,8 @@ from bordereau.operators.skew import find_hot_keys
 SEQUENCE_TOKENS = 2048
 GROUP_DOCUMENTS = 4096
 
+_PIECES_PER_BATCH = 256
+
 
 class TournamentTree:
     """The free room of a row of bins. Each inner node holds the most room of any bin below it."""
@@ -96,11 +99,16 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     order = [("length", "descending"), *((name, "ascending") for name in pieces.columns if name != "length")]
 
     def pack_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by(order)
-        bins = TournamentTree(len(group), capacity)
-        numbers, offsets = np.array([bins.fit_first(length) for length in group["length"].to_pylist()]).T
+        # The texts are encoded by now, and the worker needs the room of its tokenizer for the ids.
+        text_encoder.cache_clear()
+        release_memory()
+        turns, bins = pc.sort_indices(group, order).to_numpy(), TournamentTree(len(group), capacity)
+        places = np.empty((len(group), 2), np.int64)
+        places[turns] = [bins.fit_first(length) for length in group["length"].to_numpy()[turns].tolist()]
+        numbers, offsets = places.T
         sequences = group["group"][0].as_py() << 32 | numbers
-        return group.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
+        packed = group.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
+        return pa.Table.from_batches(packed.to_batches(_PIECES_PER_BATCH))
 
     placed = pieces.selectExpr("*", "0L AS sequence_id", "0L AS offset").schema.toNullable()
     return pieces.groupBy("group").applyInArrow(pack_group, placed)
