@@ -6,11 +6,13 @@ equal windows always share an anchor at the same place, however they are aligned
 hashed and shuffled. Only an anchor that occurs twice is extended, left and right, to the windows around it.
 
 Extensions are matched by their 128-bit digests rather than pair by pair, which keeps the work linear for a passage
-that a million documents share. Each slice of the input settles its own repeats and sends on one row per digest.
+that a million documents share. Repeats are combined before the shuffle: each slice of the input settles its own, and a
+task remembers what its earlier slices sent, so a passage in every document costs a few rows per task.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
 
 import numpy as np
@@ -31,6 +33,7 @@ WINDOW_WORDS = 20
 _DOCUMENT = ["place", "twin"]
 _LAST_PLACE = 2**63 - 1
 _REPORT = "place long, twin long, position int, settled long"
+_REMEMBERED_KEYS = 2**19
 
 
 @dataclass(frozen=True)
@@ -101,15 +104,50 @@ def _in_reading_order(docs: DataFrame) -> DataFrame:
     return rows.withColumn("twin", F.lit(0).cast("long") if unique else F.xxhash64("text"))
 
 
+class _SentRows:
+    """What one task has sent to the shuffle: per key, ``width`` numbers, in two tables of fixed size.
+
+    A new key displaces the one in its slot, which is then merely sent again. A key that comes back moves to the second
+    table, out of reach of the many that occur once. Spark hands every attempt of a task its own empty copy.
+    """
+
+    def __init__(self, width: int, slots: int = _REMEMBERED_KEYS):
+        self._width, self._slots = width, slots
+
+    @cached_property
+    def _tables(self) -> np.ndarray:
+        tables = np.zeros((2, self._slots, 1 + self._width), np.int64)
+        # An empty slot holds a key that belongs to another one.
+        tables[:, 0, 0] = 1
+        return tables
+
+    def note(self, keys: np.ndarray, *values: np.ndarray) -> None:
+        self._tables[0, keys % self._slots] = np.stack((keys, *values), axis=1)
+
+    def recall(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Whether each key is remembered, and the numbers noted with it if so."""
+        (recent, recurring), slots = self._tables, keys % self._slots
+        back = slots[recent[slots, 0] == keys]
+        recurring[back] = recent[back]
+        known, *values = recurring[slots].T
+        return known == keys, *values
+
+
 def _shared_anchors(texts: DataFrame, anchor: int, cover: DifferenceCover) -> DataFrame:
     """The positions of anchors that occur more than once. A hash collision would only cost a needless extension."""
+    sent = _SentRows(1)
 
     def anchors_of(batch: pa.RecordBatch, contents: Ragged) -> pa.Table:
         words, hash_sequences = _hashed_words(contents)
         at = np.flatnonzero(cover.holds(words.positions()) & _starts_sequence(words, anchor))
-        keys = hash_sequences(at, anchor, 0)
-        _, first, key_numbers, uses = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        return _reports(batch, words, at[first], {"key": keys[first]}, at[uses[key_numbers] > 1])
+        hashes = hash_sequences(at, anchor, 0)
+        keys, first, key_numbers, uses = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        known, times_sent = sent.recall(keys)
+        times_sent = np.where(known, times_sent, 0)
+        # Two rows prove each other shared, and also those of every other task.
+        needed = times_sent < 2
+        sent.note(keys[needed], times_sent[needed] + 1)
+        return _reports(batch, words, at[first[needed]], {"key": keys[needed]}, at[((uses > 1) | ~needed)[key_numbers]])
 
     reports = map_texts(texts, anchors_of, f"key long, {_REPORT}")
     by_key = Window.partitionBy("key")
@@ -118,6 +156,7 @@ def _shared_anchors(texts: DataFrame, anchor: int, cover: DifferenceCover) -> Da
 
 def _repeated_extensions(anchored: DataFrame, anchor: int, window: int) -> DataFrame:
     """The starts of those windows around shared anchors whose words also start earlier."""
+    sent = _SentRows(2)
 
     def extensions_of(batch: pa.RecordBatch, contents: Ragged) -> pa.Table:
         words, hash_sequences = _hashed_words(contents)
@@ -131,6 +170,10 @@ def _repeated_extensions(anchored: DataFrame, anchor: int, window: int) -> DataF
         order = np.lexsort((check, key))
         at, key, check = at[order], key[order], check[order]
         first = (key != np.roll(key, 1)) | (check != np.roll(check, 1)) | (np.arange(len(at)) == 0)
+        places = names[words.owners()[at], 0]
+        known, sent_check, sent_place = sent.recall(key)
+        first &= ~(known & (sent_check == check) & (sent_place < places))
+        sent.note(key[first], check[first], places[first])
         return _reports(batch, words, at[first], {"key": key[first], "check": check[first]}, at[~first])
 
     reports = map_texts(anchored, extensions_of, f"key long, check long, {_REPORT}")

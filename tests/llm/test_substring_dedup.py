@@ -1,10 +1,21 @@
 import random
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
 from bordereau.llm.queries import SUBSTRING_DEDUP_SQL, substring_dedup
-from bordereau.llm.substring_dedup import COVER, DifferenceCover, drop_repeated_passages, remove_repeated_passages
+from bordereau.llm.substring_dedup import (
+    COVER,
+    DifferenceCover,
+    _marks_by_document,
+    _repeated_extensions,
+    _SentRows,
+    _shared_anchors,
+    drop_repeated_passages,
+    remove_repeated_passages,
+)
+from bordereau.session import session_with
 from tests.llm.support import frame_of, odd_documents, run_sql, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -65,6 +76,41 @@ def test_texts_of_two_words_overlap_in_every_way(strained_spark, window, cover):
     assert_matches_brute_force(strained_spark, [*enumerate(texts), (99, "a " * 500)], window, cover)
 
 
+@pytest.fixture
+def sliced_spark(spark):
+    """A session in which every document is a slice of its own."""
+    return session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+
+
+@pytest.mark.parametrize("order", ["ascending", "descending", "shuffled"])
+def test_repeats_across_the_slices_of_a_task_match_brute_force(sliced_spark, order):
+    draw = random.Random(order)
+    documents = [(n // 2, " ".join(draw.choices("ab", (6, 1), k=draw.randint(0, 120)))) for n in range(90)]
+    documents = sorted(documents + documents[::7], reverse=order == "descending")
+    if order == "shuffled":
+        draw.shuffle(documents)
+    assert_matches_brute_force(sliced_spark, documents)
+
+
+def test_a_passage_in_every_slice_costs_two_rows_per_task(sliced_spark):
+    texts = sliced_spark.range(0, 64, 1, 2).selectExpr("id AS place", "0L AS twin", f"'{numbered('w', 40)}' AS text")
+    anchors = _shared_anchors(texts, 8, COVER)
+    anchored = texts.join(_marks_by_document(anchors).hint("broadcast"), ["place", "twin"])
+    extensions = _repeated_extensions(anchored, 8, 20)
+    for reports, rows_per_key in ((anchors, 4), (extensions, 2)):
+        assert set(rows_of(reports.where("settled = 0").groupBy("key").count(), "count")) == {(rows_per_key,)}
+
+
+def test_a_task_recalls_only_what_it_sent_and_keeps_recurring_keys():
+    sent, keys = _SentRows(1, slots=4), np.arange(-8, 8)
+    assert not sent.recall(keys)[0].any()
+    sent.note(np.array([-3, 2]), np.array([30, 20]))
+    sent.recall(np.array([-3]))
+    sent.note(np.arange(100, 120), np.arange(20))
+    known, values = sent.recall(keys)
+    assert (keys[known].tolist(), values[known].tolist()) == ([-3], [30])
+
+
 def test_only_the_passage_leaves_the_text(spark):
     passage = numbered("w", 25)
     documents = [(1, f" kept\n\n{passage}\n"), (2, f"Title\n\n{passage}\nlast  line"), (3, passage), (4, None)]
