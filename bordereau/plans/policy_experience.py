@@ -34,13 +34,16 @@ _USED_LISTS = ("RATE_GROUP", "FINANCIAL_TYPE", "COMPANY", "COVERAGE")
 
 
 def refresh_policy_experience(
-    spark: SparkSession, source: str, run_day: date, target: str, open_months: int = 2
+    spark: SparkSession, source: str, run_day: date, target: str, open_months: int = 2, watch_lines: bool = False
 ) -> int:
     """Bring the subtotals in ``target`` up to a day, and return how many policies had to be recomputed.
 
     The run sees the versions stored and the movements accounted through ``run_day``; lines count as part of their
     version. Subtotals are replaced in one step, and digests after them, so a stop leaves a usable table and the next
     run does what is left. Repeating a run, also after a later one, changes nothing.
+
+    With ``watch_lines``, a line that is corrected, repeated or removed under an unchanged version is noticed too, at
+    the cost of reading all lines. Switching it on or off recomputes the policies with lines once.
     """
     versions, lines, claims = read_tables(spark, source, "policy_versions", "vehicle_coverages", "claim_ledger")
     versions = versions.where(f"policy_number IS NOT NULL AND last_updated_on < DATE'{run_day + timedelta(days=1)}'")
@@ -51,7 +54,8 @@ def refresh_policy_experience(
     if last_run and last_run > run_day:
         return 0
 
-    with staged(_changed_digests(versions, claims, digests, _setup_digest(codes, months))) as changed:
+    hashes = _row_hashes(versions, claims, lines if watch_lines else None)
+    with staged(_changed_digests(hashes, digests, _setup_digest(codes, months))) as changed:
         count, numbers = changed.count(), changed.select("policy_number")
         if subtotals.exists() and not count:
             return 0
@@ -75,16 +79,18 @@ def policy_experience_upkeep(
     first_run: date = month_start(AS_OF),
     open_months: int = 2,
     target: str | None = None,
+    watch_lines: bool = False,
 ) -> DataFrame:
     """Keep each policy's subtotals for the experience report's open months, recomputing only changed policies.
 
     If ``target`` holds none yet, they are first stored for every policy as seen on the day of the ``first_run``.
+    ``watch_lines`` is for sources that correct coverage lines in place, without storing their version again.
     Returns the stored subtotals by month, policy and coverage, with the day of the run that wrote each row.
     """
     target = target or scratch_folder(spark, SUBTOTALS_TABLE)
     if first_run < as_of and not output_table(spark, target, DIGESTS_TABLE).exists():
-        refresh_policy_experience(spark, source, first_run, target, open_months)
-    refresh_policy_experience(spark, source, as_of, target, open_months)
+        refresh_policy_experience(spark, source, first_run, target, open_months, watch_lines)
+    refresh_policy_experience(spark, source, as_of, target, open_months, watch_lines)
     return output_table(spark, target, SUBTOTALS_TABLE).read()
 
 
@@ -111,11 +117,24 @@ def _setup_digest(codes: DataFrame, months: Sequence[Period]) -> int:
     return codes.where(F.col("code_type").isin(*_USED_LISTS)).agg(digest).first()[0]
 
 
-def _changed_digests(versions: DataFrame, claims: DataFrame, digests: StoredTable, setup: int) -> DataFrame:
+def _row_hashes(versions: DataFrame, claims: DataFrame, lines: DataFrame | None) -> DataFrame:
+    """Per ``policy_number``, a hash of each version and movement, and one of all the ``lines`` of each version."""
+    hashes = [
+        versions.selectExpr("policy_number", "xxhash64(policy_ref, last_updated_on) AS row"),
+        claims.selectExpr("policy_number", "xxhash64(movement_id, acc_date) AS row"),
+    ]
+    if lines is not None:
+        # Lines repeat, and copies would cancel out in an XOR. As JSON, an amount differs from one in the next column.
+        line = F.xxhash64(F.to_json(F.struct(*lines.columns))).cast("decimal(19,0)")
+        summed = lines.groupBy("policy_ref").agg(F.sum(line).alias("lines"))
+        hashes.append(versions.join(summed, "policy_ref").selectExpr("policy_number", "xxhash64(lines) AS row"))
+    return stack(*hashes)
+
+
+def _changed_digests(hashes: DataFrame, digests: StoredTable, setup: int) -> DataFrame:
     """Each ``policy_number`` whose ``digest`` is not the stored one; it is null for one that has no rows left."""
     rows = [
-        versions.selectExpr("policy_number", "xxhash64(policy_ref, last_updated_on) AS row", "bigint(NULL) AS stored"),
-        claims.selectExpr("policy_number", "xxhash64(movement_id, acc_date) AS row"),
+        hashes.selectExpr("*", "bigint(NULL) AS stored"),
         *([digests.read().selectExpr("policy_number", "digest AS stored")] if digests.exists() else []),
     ]
     return (

@@ -57,3 +57,16 @@ def test_a_stop_leaves_usable_subtotals_and_a_new_month_recomputes_all(refresh,
     assert refresh(BOOK, august) == 2
     own = subtotals().where(f"policy_number = '{A}'").select("period_start", "earned_prem", "unearned_prem")
     assert rows_of(own) == [("2025-07-01", 62, 306), ("2025-08-01", 62, 244)]
+
+
+def test_watched_lines_are_noticed_when_they_change_under_an_unchanged_version(spark, book, target, subtotals):
+    def run(lines: list[dict], folder: str = target) -> int:
+        source = book(**BOOK | {"vehicle_coverages": lines})
+        return refresh_policy_experience(spark, source, SECOND, folder, watch_lines=True)
+
+    first, *others = lines = BOOK["vehicle_coverages"]
+    assert [run(lines), run(lines[::-1])] == [2, 0]
+    before, corrected = rows_of(subtotals()), [first | {"effective_premium": 777, "annual_premium": 777}, *others]
+    assert [run([first, first, *lines]), run(corrected)] == [1, 1]
+    assert run(corrected, f"{target} rebuilt") == 2
+    assert before != rows_of(subtotals()) == rows_of(output_table(spark, f"{target} rebuilt", SUBTOTALS_TABLE).read())
