@@ -1,15 +1,19 @@
 """Looking through landed documents whose paths are not known beforehand."""
 
-from itertools import count
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.ingest.deliveries import documents, read_deliveries
-from bordereau.sources.scratch import session_folder
+from bordereau.operators.joins import stack
+from bordereau.sources.scratch import materialize_sized
 
 LEVELS_PER_PASS = 8
 
+# Member names may hold dots, so two passes can meet the same path, but only one that spells this many steps.
+_IS_LONG_PATH = f"octet_length(path) - octet_length(replace(replace(path, '.'), '[')) >= {LEVELS_PER_PASS}"
+
 # Asking a container for its schema would walk all of it, so containers are recognised by casts.
 _JSON_TYPE = """
     CASE WHEN pos IS NULL THEN NULL
@@ -20,24 +24,29 @@ _JSON_TYPE = """
 """
 
 
-def list_values(accepted: DataFrame, containing: str | None = None) -> DataFrame:
-    """Replace ``body`` by one row per value below its root, at any depth, with its ``path`` and ``json_type``.
+def tally_values(
+    accepted: DataFrame, keys: Sequence[str], measures: Sequence[str], containing: str | None = None
+) -> DataFrame:
+    """Group all values below the root of ``body``, at any depth, by ``keys`` and compute ``measures``; both are SQL.
+
+    A value has the other columns of its delivery, a ``json_type`` and a ``path``, which joins member names with dots
+    and has ``[]`` for an array element. With ``containing``, only the strings that hold that text count.
 
-    A path joins member names with dots and has ``[]`` for an array element. With ``containing``, only the strings
-    that hold that text are listed. A pass descends several levels, and passes follow until no container is left.
+    A pass descends several levels and stores only its groups, so a group has one row for each pass that meets it.
+    Should containers be left, the pass is repeated to store those for the next.
     """
-    spark, carried = accepted.sparkSession, accepted.drop("body").columns
+    carried, tallies = accepted.drop("body").columns, []
     wanted = F.lit(True) if containing is None else F.col("text").contains(containing)
-    folder = session_folder(spark, "values")
     containers = accepted.selectExpr(*carried, "string(NULL) AS path", "parse_json(body) AS container")
-    for number in count():
+    while True:
         values = _descend(containers, carried, wanted)
-        values.write.parquet(f"{folder}/{number}")
-        stored = spark.read.schema(values.schema).option("recursiveFileLookup", True)
-        unopened = stored.parquet(f"{folder}/{number}").where("unopened IS NOT NULL")
-        if unopened.isEmpty():
-            return stored.parquet(str(folder)).where("wanted").select(*carried, "path", "json_type")
-        containers = unopened.selectExpr(*carried, "path", "unopened AS container")
+        groups = values.groupBy("wanted", *map(F.expr, keys))
+        tally = materialize_sized(groups.agg(F.expr("any(unopened IS NOT NULL) AS goes_on"), *map(F.expr, measures)))
+        tallies.append(tally.where("wanted").drop("wanted", "goes_on"))
+        if tally.where("goes_on").isEmpty():
+            return stack(*tallies)
+        unopened = values.where("unopened IS NOT NULL")
+        containers = materialize_sized(unopened.selectExpr(*carried, "path", "unopened AS container"))
 
 
 def _descend(containers: DataFrame, carried: list[str], wanted: Column) -> DataFrame:
@@ -74,15 +83,21 @@ def _descend(containers: DataFrame, carried: list[str], wanted: Column) -> DataF
 def document_schema_drift(spark: SparkSession, source: str, table: str = "policy_documents") -> DataFrame:
     """Every path in the landed documents, the JSON types it has had, and when each first and last arrived."""
     accepted = documents(read_deliveries(spark, source, table)).select("landing_id", "landed_at", "body")
-    return (
-        list_values(accepted)
-        .groupBy("path", "json_type")
-        .agg(
-            F.expr("count(*) AS occurrences"),
-            F.expr("count(DISTINCT landing_id) AS deliveries"),
-            F.expr("min(landed_at) AS first_seen"),
-            F.expr("max(landed_at) AS last_seen"),
-        )
+    tallies = tally_values(
+        accepted,
+        ["path", "json_type", f"if({_IS_LONG_PATH}, landing_id, NULL) AS delivery"],
+        [
+            "count(*) AS occurrences",
+            "count(DISTINCT landing_id) AS deliveries",
+            "min(landed_at) AS first_seen",
+            "max(landed_at) AS last_seen",
+        ],
+    )
+    return tallies.groupBy("path", "json_type").agg(
+        F.expr("sum(occurrences) AS occurrences"),
+        F.expr("sum(if(delivery IS NULL, deliveries, 0)) + count(DISTINCT delivery) AS deliveries"),
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr("max(last_seen) AS last_seen"),
     )
 
 
@@ -92,5 +107,7 @@ def find_text_in_documents(
     """Every place in the landed documents where ``text`` occurs, to trace a value that is in the wrong field."""
     # A body can only hold the text as written or behind an escape, so the others are never parsed.
     suspects = read_deliveries(spark, source, table).where(F.col("body").contains(text) | F.col("body").contains("\\"))
-    hits = list_values(documents(suspects).select("landing_id", "policy_ref", "body"), containing=text)
-    return hits.groupBy("landing_id", "path", "policy_ref").agg(F.expr("count(*) AS hits"))
+    accepted = documents(suspects).select("landing_id", "policy_ref", "body")
+    place = ["landing_id", "path", "policy_ref"]
+    tallies = tally_values(accepted, place, ["count(*) AS hits"], containing=text)
+    return tallies.groupBy(*place).agg(F.expr("sum(hits) AS hits"))

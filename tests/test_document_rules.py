@@ -89,3 +89,10 @@ def test_a_number_too_large_for_a_double_is_a_number_at_any_depth(spark, book):
     body = '{"id":1,"top":1e999,"n":' + '{"n":' * 10 + "1e999" + "}" * 11
     drift = JOBS["document_schema_drift"](spark, landed(book, body)).where("json_type != 'object'")
     assert rows_of(drift, "json_type") == [("number",)] * 3
+
+
+def test_a_delivery_counts_once_for_a_path_that_it_has_at_two_depths(spark, book):
+    path, nested = ".".join("k" * 9), '"k": {' * 8 + '"k": 1' + "}" * 8
+    source = landed(book, f'{{"id": 1, "{path}": 2, {nested}}}', f'{{"id": 2, {nested}}}')
+    drift = JOBS["document_schema_drift"](spark, source).where("json_type = 'number'")
+    assert rows_of(drift, "path", "occurrences", "deliveries") == [("id", 2, 2), (path, 3, 2)]
