@@ -43,17 +43,19 @@ def exposed_lines(
     """For the distinct policy ``numbers``: the latest candidate version, its vehicles and their ``damage`` rows.
 
     Only a version that has a ``covered`` vehicle with such a row competes, so an older one can win. Vehicles and
-    lines are joined once, and that join serves both the choice and the result.
+    lines are joined once, for the candidates of those policies alone, and that join serves both choice and result.
     """
     competing = (
         candidates.where(f"{ISSUED_NUMBER} AND txn_effective_date <= DATE'{as_of}'")
         .where(f"{COMMITTED} OR txn_status = 'Voided' AND txn_type IN ('Cancellation', 'Reinstate')")
         .select(*_VERSION_COLUMNS)
     )
-    units = materialize_sized(covered.join(damage, UNIT))
-    with_units = competing.join(units.select("policy_ref").distinct(), "policy_ref")
-    chosen = latest(with_units, ["policy_number"], ["txn_effective_date", "policy_ref"]).join(numbers, "policy_number")
-    return spread_join(units, chosen, ["policy_ref"])
+    listed = spread_join(competing, numbers, ["policy_number"], "left_semi")
+    # Both sides are shuffled anew for the join on the version, so adaptive execution can split a fleet.
+    units = materialize_sized(covered.join(listed, "policy_ref").join(damage, UNIT))
+    order = ["txn_effective_date", "policy_ref"]
+    chosen = latest(units.select("policy_number", *order).distinct(), ["policy_number"], order)
+    return spread_join(units, chosen.select("policy_ref"), ["policy_ref"], "left_semi")
 
 
 def covered_vehicles(vehicles: DataFrame) -> DataFrame:

@@ -8,9 +8,12 @@ import pytest
 from bordereau.accounting.earning import earned_by_period
 from bordereau.jobs import JOBS
 from bordereau.operators.periods import trailing_months
+from bordereau.quality import documents
+from bordereau.reports import exposure
 from bordereau.sources import tables
+from bordereau.sources.scratch import materialize_sized
 from bordereau.sources.tables import read_tables
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 LAZY_PACKAGES = ("accounting", "policies", "quality", "reconciliation", "reports")
 ROW_LEVEL_JOBS = (
@@ -117,3 +120,29 @@ def test_experience_report_scans_and_shuffles_the_lines_once(whole_plan):
 def test_documents_are_walked_in_one_pass_without_python_or_joins(whole_plan, job):
     plan = whole_plan(job)
     assert plan.count("policy_documents.parquet") == 1 and not re.search("Python|InArrow|Join", plan)
+
+
+@pytest.fixture
+def stored_on_the_way(monkeypatch):
+    """The intermediate tables that the exposure reports and the document walks write."""
+    stored = []
+
+    def record(rows):
+        stored.append(materialize_sized(rows))
+        return stored[-1]
+
+    for module in (exposure, documents):
+        monkeypatch.setattr(module, "materialize_sized", record)
+    return stored
+
+
+@pytest.mark.parametrize("job", ["cat_exposure_detail", "cat_exposure_by_vehicle", "cat_exposure_ended"])
+def test_exposure_stores_the_vehicles_of_reported_policies_only(session, source, stored_on_the_way, job):
+    reported = set(rows_of(JOBS[job](session, source), "policy_number"))
+    (units,) = stored_on_the_way
+    assert reported and set(rows_of(units, "policy_number")) == reported
+
+
+def test_schema_drift_stores_a_row_per_path_and_type_rather_than_per_value(session, source, stored_on_the_way):
+    drift = JOBS["document_schema_drift"](session, source)
+    assert [tally.count() for tally in stored_on_the_way] == [drift.count()]
