@@ -45,7 +45,8 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     """Add ``aggregates`` over all rows with the same non-null ``keys``; ``rows`` is read twice.
 
     A window would gather each group in one task. Here the aggregates are combined before the shuffle and handed
-    back to hash slices of the group, so a group may hold any share of the rows.
+    back to hash slices of the group, so a group may hold any share of the rows. Both sides of that join grow with
+    ``rows`` and are far larger in memory than Spark estimates, so neither is broadcast.
     """
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), GROUP_SLICES))
     values = (
@@ -53,4 +54,4 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
         .agg(F.collect_set("_slice").alias("_slice"), *(value.alias(name) for name, value in aggregates.items()))
         .withColumn("_slice", F.explode("_slice"))
     )
-    return sliced.join(values, [*keys, "_slice"]).drop("_slice")
+    return sliced.join(values.hint("merge"), [*keys, "_slice"]).drop("_slice")

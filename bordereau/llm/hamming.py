@@ -36,7 +36,9 @@ def hamming_links(fingerprints: DataFrame, distance: int, bucket_entries: int =
         probes = _with_ball(_by_segment(probes, width), width, distance)
         crowded = _crowded_buckets(entries, bucket_entries) if width != _SEGMENT_BITS[-1] else None
         compared = entries if crowded is None else spread_join(entries, crowded, bucket, "left_anti")
-        matches = spread_join(probes.select("fingerprint", *bucket), compared.select("other", *bucket), bucket)
+        # Spark sizes exploded rows as if they were not, and would gather dozens of probes per fingerprint to broadcast.
+        indexed = compared.select("other", *bucket).hint("merge")
+        matches = spread_join(probes.select("fingerprint", *bucket), indexed, bucket)
         verified = matches.where(f"bit_count(fingerprint ^ other) BETWEEN 1 AND {distance}")
         links.append(verified.select("fingerprint", "other"))
         if crowded is None:

@@ -1,16 +1,21 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from bordereau.llm.components import component_roots
+from bordereau.llm.corpus import with_group_values
 from bordereau.llm.hamming import hamming_links
 from bordereau.llm.queries import simhash_classes
 from bordereau.llm.simhash import drop_near_copies
+from bordereau.operators.skew import HOT_KEY_ROWS_SETTING
+from bordereau.session import session_with
 from tests.llm.support import frame_of, odd_documents, prose, read_rows, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -60,6 +65,21 @@ def test_links_are_exact_however_crowded_the_buckets(spark, distance, bucket_ent
     assert {(min(link), max(link)) for link in links} == close_pairs(prints, distance)
 
 
+@pytest.mark.parametrize(("bucket_entries", "hot_key_rows"), [(256, "200000"), (8, "20")])
+def test_neither_probes_nor_entries_are_broadcast_however_small_their_file(spark, target, bucket_entries, hot_key_rows):
+    session = session_with(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows})
+    session.range(40).toDF("fingerprint").write.parquet(target)
+    links = hamming_links(session.read.parquet(target), 3, bucket_entries)
+    assert {(min(link), max(link)) for link in links.collect()} == close_pairs(range(40), 3)
+    assert not re.search("BroadcastHashJoin.*Inner", plan_of(links))
+
+
+def test_group_values_reach_their_rows_without_a_broadcast(spark):
+    rows = with_group_values(spark.range(6).selectExpr("id", "id % 2 AS parity"), ["parity"], least=F.min("id"))
+    assert rows_of(rows, "id", "least") == [(n, n % 2) for n in range(6)]
+    assert "Broadcast" not in plan_of(rows)
+
+
 def test_components_of_a_long_chain_a_large_star_and_random_links(spark):
     draw = random.Random(0)
     chain = draw.sample(range(200), 200)
