@@ -64,15 +64,19 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distan
 
 
 def _with_class_minimum(prints: DataFrame, column: str, distance: int) -> DataFrame:
-    """Add the ``least`` value of ``column`` in each row's class. Only distinct fingerprints enter the search."""
+    """Add the ``least`` value of ``column`` in each row's class. Only distinct fingerprints enter the search.
+
+    Every table here grows with the corpus, and is many times larger in memory than in its files, so none is broadcast.
+    """
     part = F.pmod(F.xxhash64(column, F.spark_partition_id()), GROUP_SLICES)
     prints = materialize_sized(prints.withColumn("part", part))
     distinct = materialize_sized(
         prints.groupBy("fingerprint").agg(F.min(column).alias("own_least"), F.expr("collect_set(part) AS parts"))
     )
     roots = component_roots(hamming_links(distinct.select("fingerprint"), distance)).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    classes = with_group_values(rooted, ["root"], least=F.min("own_least"))
+    linked = distinct.join(roots.hint("merge"), "fingerprint", "left")
+    rooted = linked.withColumn("root", F.coalesce("root", "fingerprint"))
+    classes = with_group_values(rooted, ["root"], least=F.min("own_least")).hint("merge")
     return prints.join(classes.selectExpr("fingerprint", "explode(parts) AS part", "least"), ["fingerprint", "part"])
 
 

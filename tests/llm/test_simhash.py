@@ -89,6 +89,13 @@ def test_components_of_a_long_chain_a_large_star_and_random_links(spark):
     assert rows_of(component_roots(spark.createDataFrame(links, "a long, b long"))) == expected
 
 
+def test_classes_reach_their_documents_without_a_broadcast(spark, corpus):
+    documents = [(1, prose(1, 3000)), (2, prose(1, 3000) + " x"), (3, prose(2, 100))]
+    classes = simhash_classes(spark, corpus(documents))
+    assert_same_rows(rows_of(classes), plain_classes(documents))
+    assert "Broadcast" not in plan_of(classes)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, other = prose(1, 3000), prose(2, 100)
     documents = [(5, text), (3, text.upper() + " x"), (None, text), (8, other), (8, other), (8, "b")]
