@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from bordereau.ingest.deliveries import documents, read_deliveries
 from bordereau.operators.joins import stack
+from bordereau.sources.paths import input_bytes
 from bordereau.sources.scratch import materialize_sized
 
 LEVELS_PER_PASS = 8
 
+# Bytes of compressed files that one task walks. A megabyte of them can hold a million JSON values.
+WALK_BYTES_SETTING = "spark.bordereau.walkBytes"
+DEFAULT_WALK_BYTES = 1024 * 1024
+# Beyond this, tasks grow instead of their number, and spill what does not fit.
+MAX_WALK_TASKS = 2**16
+
 # Member names may hold dots, so two passes can meet the same path, but only one that spells this many steps.
 _IS_LONG_PATH = f"octet_length(path) - octet_length(replace(replace(path, '.'), '[')) >= {LEVELS_PER_PASS}"
 
@@ -33,11 +40,11 @@ def tally_values(
     and has ``[]`` for an array element. With ``containing``, only the strings that hold that text count.
 
     A pass descends several levels and stores only its groups, so a group has one row for each pass that meets it.
-    Should containers be left, the pass is repeated to store those for the next.
+    Should containers be left, the pass is repeated to store those for the next. ``accepted`` needs a ``landing_id``.
     """
     carried, tallies = accepted.drop("body").columns, []
     wanted = F.lit(True) if containing is None else F.col("text").contains(containing)
-    containers = accepted.selectExpr(*carried, "string(NULL) AS path", "parse_json(body) AS container")
+    containers = _in_small_tasks(accepted).selectExpr(*carried, "string(NULL) AS path", "parse_json(body) AS container")
     while True:
         values = _descend(containers, carried, wanted)
         groups = values.groupBy("wanted", *map(F.expr, keys))
@@ -46,7 +53,19 @@ def tally_values(
         if tally.where("goes_on").isEmpty():
             return stack(*tallies)
         unopened = values.where("unopened IS NOT NULL")
-        containers = materialize_sized(unopened.selectExpr(*carried, "path", "unopened AS container"))
+        containers = _in_small_tasks(materialize_sized(unopened.selectExpr(*carried, "path", "unopened AS container")))
+
+
+def _in_small_tasks(rows: DataFrame) -> DataFrame:
+    """Deal whole deliveries to tasks whose number, and not their size, follows the files that ``rows`` reads.
+
+    To count deliveries, a task remembers every path of each one that it walks. As no other task has a part of them,
+    it can then send on its counts alone.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    per_task = int(spark.conf.get(WALK_BYTES_SETTING, str(DEFAULT_WALK_BYTES)))
+    tasks = min(size // per_task, MAX_WALK_TASKS) if size else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), "landing_id")
 
 
 def _descend(containers: DataFrame, carried: list[str], wanted: Column) -> DataFrame:

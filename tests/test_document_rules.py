@@ -1,11 +1,15 @@
 """Which bodies count, and walking them. The documents, broken ones included, are made up for the tests."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from bordereau.jobs import JOBS
-from tests.support import rows_of
+from bordereau.quality import documents
+from bordereau.session import session_with
+from tests.support import plan_of, rows_of, shuffled_rows
 
 # Repeats a member at the top, within a section that jobs select, and within one that most do not.
 REPEATING = """{
@@ -91,6 +95,20 @@ def test_a_number_too_large_for_a_double_is_a_number_at_any_depth(spark, book):
     assert rows_of(drift, "json_type") == [("number",)] * 3
 
 
+def test_schema_drift_takes_more_tasks_for_more_bytes_and_sends_on_only_their_counts(spark, book, monkeypatch):
+    body = json.dumps({"id": 1} | {f"member_{n}": n for n in range(19)})
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    rows = [{"landing_id": n // 2, "landed_at": "2025-01-01", "body": body} for n in range(100 * tasks)]
+    source, tallies, store = book(policy_documents=rows), [], documents.materialize_sized
+    monkeypatch.setattr(documents, "materialize_sized", lambda tally: tallies.append(tally) or store(tally))
+    per_task = Path(source, "policy_documents.parquet").stat().st_size // tasks
+    drift = JOBS["document_schema_drift"](session_with(spark, {"spark.bordereau.walkBytes": str(per_task)}), source)
+    assert rows_of(drift, "occurrences", "deliveries") == [(len(rows), len(rows) // 2)] * 20
+    (tally,) = tallies
+    assert shuffled_rows(tally) <= 2 * len(rows) + 20 * tasks
+    assert int(re.search(r"hashpartitioning\(landing_id#\w+, (\d+)\)", plan_of(tally))[1]) >= tasks
+
+
 def test_a_delivery_counts_once_for_a_path_that_it_has_at_two_depths(spark, book):
     path, nested = ".".join("k" * 9), '"k": {' * 8 + '"k": 1' + "}" * 8
     source = landed(book, f'{{"id": 1, "{path}": 2, {nested}}}', f'{{"id": 2, {nested}}}')
