@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bordereau.concurrency import side_by_side
 from bordereau.operators.joins import stack
-from bordereau.operators.merge import create_keyed, delete_keys
+from bordereau.operators.merge import create_keyed, delete_keys, direct_write_session
 from bordereau.sources.scratch import materialize, scratch_folder
 from bordereau.sources.store import StoredTable, output_table
 from bordereau.sources.tables import read_table, read_tables
@@ -54,9 +54,10 @@ def purge_policy_keys(
     keys = output_table(spark, target, "purged_keys")
 
     steps = [partial(keys.replace, policies.where(F.col("policy_status") == status).select("policy_ref"))]
+    copying = direct_write_session(spark)
     for name, copy in copies.items():
         if not copy.exists():
-            steps.append(partial(_store_copy, copy, read_table(spark, source, name)))
+            steps.append(partial(_store_copy, copy, read_table(copying, source, name)))
     side_by_side(spark, steps)
     return purge_keys(copies, keys.read())
 

@@ -8,18 +8,21 @@ deletions follow the table's layout, and read and replace only the folders that
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.concurrency import side_by_side
 from bordereau.functions.text import quoted
 from bordereau.operators.joins import join_null_safe, stack
+from bordereau.operators.key_filter import KeyFilter
 from bordereau.operators.ordering import latest
 from bordereau.operators.schema import align_types, conform, type_untyped_columns
+from bordereau.session import session_with
 from bordereau.sources.description import Description, Partitioning, by_key_prefix
 from bordereau.sources.paths import input_bytes
 from bordereau.sources.scratch import staged
 from bordereau.sources.store import StoredTable, Transform
+from bordereau.sources.tables import MAX_BROADCAST_BYTES
 
 MergeRule = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -31,6 +34,10 @@ MAX_BUCKETS = 4**8
 # A merge of less than this is done sooner by one task than through a shuffle.
 _ONE_TASK_BYTES = 4 * 1024 * 1024
 
+# A task that meets fewer folders than this keeps a file open in each. Otherwise it sorts its rows, which may spill.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 32
+
 
 class DuplicateKeyError(ValueError):
     """A batch holds a key twice, so it is unclear which row should be stored."""
@@ -123,10 +130,19 @@ def replace_groups(table: StoredTable, groups: DataFrame, rows: DataFrame) -> No
     _rewrite(table, stored, layout, touched, lambda old: stack(join_null_safe(old, groups, keys, "left_anti"), rows))
 
 
+def direct_write_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session. Rows read through it are written straight into their folders, if those are few."""
+    return session_with(spark, {_OPEN_FILES_SETTING: str(_OPEN_FILES)})
+
+
 def create_keyed(table: StoredTable, rows: DataFrame, keys: Sequence[str], by: Partitioning | None = None) -> None:
-    """Store ``rows`` as a table that later merges and deletions by ``keys``, or by the first, can change in part."""
+    """Store ``rows`` as a table that later merges and deletions by ``keys``, or by the first, can change in part.
+
+    That takes one shuffle, or none if the buckets are few and ``rows`` are read through a ``direct_write_session``.
+    """
     layout = _layout_for(table, by, keys, input_bytes(rows))
-    table.replace(_gathered(rows, layout), layout)
+    is_direct = layout and layout.buckets and layout.buckets < int(rows.sparkSession.conf.get(_OPEN_FILES_SETTING))
+    table.replace(rows if is_direct else _gathered(rows, layout), layout)
 
 
 def delete_keys(table: StoredTable, keys: DataFrame) -> int:
@@ -138,12 +154,24 @@ def delete_from_all(tables: Sequence[StoredTable], keys: DataFrame) -> list[int]
     """``delete_keys`` for tables that have those columns in the same types. Every table keeps its layout.
 
     One job reads just the key columns of the folders that the keys fall into; all folders if a table is placed by
-    another column. Only those in which it finds rows are rewritten.
+    another column. Only those in which it finds rows are rewritten, and the rows that stay need no shuffle for it.
     """
     if not tables:
         return []
     columns, layouts = keys.columns, [table.describe() for table in tables]
     with staged(keys.to(tables[0].read([]).select(*map(quoted, columns)).schema).distinct()) as keys:
+        long_list = KeyFilter(keys) if input_bytes(keys) > MAX_BROADCAST_BYTES else None
+
+        def listed(rows: DataFrame) -> DataFrame:
+            if long_list:
+                return long_list.matching(rows)
+            return join_null_safe(rows, F.broadcast(keys), columns, "left_semi")
+
+        def unlisted(rows: DataFrame, by: Partitioning | None) -> DataFrame:
+            if long_list:
+                false_hits = join_null_safe(long_list.candidates(rows), keys, columns, "left_anti")
+                return long_list.ruled_out(rows).union(_gathered(false_hits, by))
+            return join_null_safe(rows, F.broadcast(keys), columns, "left_anti")
 
         def key_columns(number: int, table: StoredTable, stored: Description) -> DataFrame:
             values = _folders_of(keys, columns, stored)
@@ -152,13 +180,14 @@ def delete_from_all(tables: Sequence[StoredTable], keys: DataFrame) -> list[int]
             return rows.selectExpr(*map(quoted, columns), f"{number} AS _table", folder)
 
         scans = [partial(key_columns, number, *entry) for number, entry in enumerate(zip(tables, layouts))]
-        doomed = join_null_safe(stack(*side_by_side(keys.sparkSession, scans)), keys, columns, "left_semi")
+        doomed = listed(stack(*side_by_side(keys.sparkSession, scans)))
         found: list[dict[str | None, int]] = [{} for _ in tables]
         for number, value, count in doomed.groupBy("_table", "_folder").count().collect():
             found[number][value] = count
 
         def remove(table: StoredTable, stored: Description, values: list) -> None:
-            _rewrite(table, stored, stored.by, values, lambda rows: join_null_safe(rows, keys, columns, "left_anti"))
+            source = StoredTable(direct_write_session(table.spark), str(table.folder)) if stored.by else table
+            _rewrite(table, stored, stored.by, values, partial(unlisted, by=stored.by), source)
 
         changes = [partial(remove, *entry, list(counts)) for *entry, counts in zip(tables, layouts, found) if counts]
         side_by_side(keys.sparkSession, changes)
@@ -193,14 +222,24 @@ def _folders_of(rows: DataFrame, keys: Sequence[str], stored: Description) -> li
 
 
 def _rewrite(
-    table: StoredTable, stored: Description, by: Partitioning | None, values: list | None, change: Transform
+    table: StoredTable,
+    stored: Description,
+    by: Partitioning | None,
+    values: list | None,
+    change: Transform,
+    direct: StoredTable | None = None,
 ) -> None:
-    """Pass the folders of some ``values`` through ``change``, or else the whole table, which is then one rename."""
+    """Pass the folders of some ``values`` through ``change``, or else the whole table, which is then one rename.
+
+    A change that leaves the rows of each file together can give the same table as ``direct``. It is then read through
+    that one's session, and its rows are not gathered again.
+    """
+    source, gathering = (direct, None) if direct else (table, by)
     if not by or values is None or len(values) == by.buckets:
-        table.replace(_gathered(change(table.read()), by), by, stored.clusters)
+        table.replace(_gathered(change(source.read()), gathering), by, stored.clusters)
     elif values:
-        changed = change(table.read(map(by.folder, values)))
-        table.replace_partitions(_gathered(changed, by) if len(values) > 1 else changed, by, values)
+        changed = change(source.read(map(by.folder, values)))
+        table.replace_partitions(_gathered(changed, gathering) if len(values) > 1 else changed, by, values)
 
 
 def _gathered(rows: DataFrame, by: Partitioning | None) -> DataFrame:

@@ -11,11 +11,13 @@ from bordereau.ingest.layout import Layout, Table, members
 from bordereau.ingest.loader import backfill_layout, load_documents
 from bordereau.ingest.members import Member, declare_members
 from bordereau.ingest.policy_load import container_folder
+from bordereau.ingest.purge import purge_policy_keys
 from bordereau.operators import merge
 from bordereau.operators.merge import BUCKET_BYTES_SETTING, delete_keys, replace_groups, upsert
 from bordereau.session import session_with
+from bordereau.sources import store
 from bordereau.sources.store import StoredTable, output_table, stored_tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled_rows
 from tests.test_ingest import ORDERS, deliveries
 from tests.worked import upkeep
 
@@ -49,6 +51,39 @@ def lines(session, target) -> StoredTable:
     return table
 
 
+@pytest.fixture
+def shuffled_by_write(monkeypatch) -> list[int]:
+    """How many rows are shuffled for each write into partition folders."""
+    counts, write = [], store._write
+
+    def counting(rows, folder, layout):
+        if layout.by:
+            counts.append(shuffled_rows(rows))
+        write(rows, folder, layout)
+
+    monkeypatch.setattr(store, "_write", counting)
+    return counts
+
+
+def test_copying_and_purging_a_table_of_few_buckets_shuffle_none_of_its_rows(session, book, target, shuffled_by_write):
+    declined = [{"policy_ref": f"ref {n}", "policy_status": "Submission Declined"} for n in range(50)]
+    source = book(policy_versions=declined, vehicles=[{"policy_ref": f"ref {n % 500}"} for n in range(1000)])
+    account = purge_policy_keys(session, source, target).where("table_name = 'vehicles'")
+    assert rows_of(account) == [("vehicles", True, 1000, 100, 900, 450)]
+    assert output_table(session, target, "vehicles").describe().by.buckets
+    assert set(shuffled_by_write) == {0}
+
+
+def test_a_long_list_of_keys_is_deleted_exactly_and_most_rows_need_no_shuffle(lines, shuffled_by_write, monkeypatch):
+    monkeypatch.setattr(merge, "input_bytes", lambda rows: 2**40)
+    session = session_with(lines.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = session.range(0, 30_000, 20).selectExpr("nullif(id, 0) AS ref")
+    staying = rows_of(lines.read().where("ref % 20 != 0"))
+    assert delete_keys(StoredTable(session, str(lines.folder)), keys) == 90
+    assert rows_of(lines.read()) == staying
+    assert sum(shuffled_by_write) < keys.count() + len(staying) // 4
+
+
 def test_loading_and_purging_one_document_in_any_order_touch_one_folder_per_table(session, target):
     folder, one = container_folder(target, "a"), session.sql("SELECT 5 AS policy_ref")
     load_documents(deliveries(session, *map(order, range(600))), ORDERS, folder)
