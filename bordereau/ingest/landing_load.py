@@ -111,7 +111,8 @@ class LandingLoad:
     def _arrivals(self, deliveries: DataFrame, containers: list[str]) -> DataFrame:
         """What a run brings. Which ids are new can only be told before its first upsert."""
         by_id = documents(deliveries).groupBy("container", "landing_month", "policy_ref").count()
-        known = self._stored_ids(containers).withColumn("is_known", F.lit(True))
+        # One column of a wide table looks small enough to broadcast, even when it holds millions of ids.
+        known = self._stored_ids(containers).withColumn("is_known", F.lit(True)).hint("merge")
         return (
             by_id.join(known, ["container", "policy_ref"], "left")
             .groupBy("container", "landing_month")
