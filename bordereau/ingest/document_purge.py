@@ -33,18 +33,20 @@ def purge_documents(spark: SparkSession, target: str, keys: DataFrame) -> dict[t
     """Remove the documents in ``keys`` from every table below ``target``; returns the rows each container's table lost.
 
     ``keys`` is a table of any length with ``policy_ref``, and with ``container`` unless they are to leave all of them.
-    A document's rows lie in one folder of each table, and only folders that hold some are rewritten. A purge that
-    stopped is finished by repeating it with the same keys. Deliveries stay recorded as loaded, so no later load
-    brings the rows back; a new delivery of a purged document is loaded like any other.
+    A document's rows lie in one folder of each table, and only folders that hold some are rewritten; all folders,
+    without a search, if there are dozens of stored documents to each. A purge that stopped is finished by repeating it
+    with the same keys. Deliveries stay recorded as loaded, so no later load brings the rows back; a new delivery of a
+    purged document is loaded like any other.
     """
     with staged(keys.dropna(subset="policy_ref")) as keys:
 
         def purge(container: str) -> dict[tuple[str, str], int]:
             tables = stored_tables(spark, container_folder(target, container))
-            keyed = {name: table for name, table in tables.items() if DOCUMENT_KEY in table.schema().names}
+            root_first = sorted(tables, key=lambda name: name != POLICY_LAYOUT.root.name)
+            keyed = {name: tables[name] for name in root_first if DOCUMENT_KEY in tables[name].schema().names}
             own = keys.where(F.col("container") == container) if "container" in keys.columns else keys
             removed = delete_from_all(list(keyed.values()), own.select("policy_ref"))
-            return {(container, name): count for name, count in zip(keyed, removed)}
+            return {(container, name): count for name, count in sorted(zip(keyed, removed))}
 
         parts = side_by_side(spark, [partial(purge, container) for container in stored_containers(spark, target)])
     return {table: count for part in parts for table, count in part.items()}

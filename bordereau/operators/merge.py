@@ -18,6 +18,7 @@ from bordereau.operators.key_filter import KeyFilter
 from bordereau.operators.ordering import latest
 from bordereau.operators.schema import align_types, conform, type_untyped_columns
 from bordereau.session import session_with
+from bordereau.sources.controls import Tally
 from bordereau.sources.description import Description, Partitioning, by_key_prefix
 from bordereau.sources.paths import input_bytes
 from bordereau.sources.scratch import staged
@@ -38,6 +39,9 @@ _ONE_TASK_BYTES = 4 * 1024 * 1024
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = 32
 
+# With this many deleted keys to a folder, a search would spare it only in a table that hardly any key has rows in.
+_KEYS_PER_FOLDER = 64
+
 
 class DuplicateKeyError(ValueError):
     """A batch holds a key twice, so it is unclear which row should be stored."""
@@ -155,6 +159,9 @@ def delete_from_all(tables: Sequence[StoredTable], keys: DataFrame) -> list[int]
 
     One job reads just the key columns of the folders that the keys fall into; all folders if a table is placed by
     another column. Only those in which it finds rows are rewritten, and the rows that stay need no shuffle for it.
+
+    Give a parent table first. If it holds so many of the keys that every folder of a table is bound to have some, that
+    table is rewritten without the search, and its rows are counted as they go by.
     """
     if not tables:
         return []
@@ -167,31 +174,49 @@ def delete_from_all(tables: Sequence[StoredTable], keys: DataFrame) -> list[int]
                 return long_list.matching(rows)
             return join_null_safe(rows, F.broadcast(keys), columns, "left_semi")
 
-        def unlisted(rows: DataFrame, by: Partitioning | None) -> DataFrame:
+        def unlisted(rows: DataFrame, by: Partitioning | None, counted: DataFrame | None = None) -> DataFrame:
+            """``counted`` stands for ``rows`` in the part of the plan that has no shuffle, so none is counted twice."""
             if long_list:
                 false_hits = join_null_safe(long_list.candidates(rows), keys, columns, "left_anti")
-                return long_list.ruled_out(rows).union(_gathered(false_hits, by))
-            return join_null_safe(rows, F.broadcast(keys), columns, "left_anti")
+                return long_list.ruled_out(counted or rows).union(_gathered(false_hits, by))
+            return join_null_safe(counted or rows, F.broadcast(keys), columns, "left_anti")
 
-        def key_columns(number: int, table: StoredTable, stored: Description) -> DataFrame:
+        def key_columns(number: int) -> DataFrame:
+            stored = layouts[number]
             values = _folders_of(keys, columns, stored)
-            rows = table.read(None if values is None else map(stored.by.folder, values))
+            rows = tables[number].read(None if values is None else map(stored.by.folder, values))
             folder = f"string({stored.by.value if stored.by else 'NULL'}) AS _folder"
             return rows.selectExpr(*map(quoted, columns), f"{number} AS _table", folder)
 
-        scans = [partial(key_columns, number, *entry) for number, entry in enumerate(zip(tables, layouts))]
-        doomed = listed(stack(*side_by_side(keys.sparkSession, scans)))
-        found: list[dict[str | None, int]] = [{} for _ in tables]
-        for number, value, count in doomed.groupBy("_table", "_folder").count().collect():
-            found[number][value] = count
-
-        def remove(table: StoredTable, stored: Description, values: list) -> None:
+        stored_keys = listed(key_columns(0)).select(*map(quoted, columns)).distinct().count() if tables[1:] else 0
+        searched = [number for number, stored in enumerate(layouts) if not _reach_every_folder(stored_keys, stored)]
+        found: dict[int, dict[str | None, int]] = {number: {} for number in searched}
+        if searched:
+            scans = side_by_side(keys.sparkSession, [partial(key_columns, number) for number in searched])
+            for number, value, count in listed(stack(*scans)).groupBy("_table", "_folder").count().collect():
+                found[number][value] = count
+
+        def remove(table: StoredTable, stored: Description, counts: dict[str | None, int] | None) -> int:
+            if counts == {}:
+                return 0
             source = StoredTable(direct_write_session(table.spark), str(table.folder)) if stored.by else table
-            _rewrite(table, stored, stored.by, values, partial(unlisted, by=stored.by), source)
-
-        changes = [partial(remove, *entry, list(counts)) for *entry, counts in zip(tables, layouts, found) if counts]
-        side_by_side(keys.sparkSession, changes)
-    return [sum(counts.values()) for counts in found]
+            if counts:
+                _rewrite(table, stored, stored.by, list(counts), partial(unlisted, by=stored.by), source)
+                return sum(counts.values())
+            rows = source.read()
+            before = Tally(rows, {"rows": "count(*)"})
+            after = Tally(unlisted(rows, stored.by, before.rows), {"rows": "count(*)"})
+            table.replace(after.rows, stored.by, stored.clusters)
+            return before.observed().get("rows", 0) - after.observed().get("rows", 0)
+
+        changes = [partial(remove, *entry, found.get(number)) for number, entry in enumerate(zip(tables, layouts))]
+        return side_by_side(keys.sparkSession, changes)
+
+
+def _reach_every_folder(key_count: int, stored: Description) -> bool:
+    """Whether so many keys are bound to fall into all folders of a table, which takes folders that a hash fills."""
+    folders = stored.by.buckets if stored.by else 1
+    return bool(folders) and not stored.clusters and key_count >= _KEYS_PER_FOLDER * folders
 
 
 def _layout_for(table: StoredTable, by: Partitioning | None, keys: Sequence[str], size: int) -> Partitioning | None:

@@ -1,6 +1,7 @@
 """Work on keyed tables follows the change, not the size of the table. The documents are made up for the tests."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -13,9 +14,10 @@ from bordereau.ingest.members import Member, declare_members
 from bordereau.ingest.policy_load import container_folder
 from bordereau.ingest.purge import purge_policy_keys
 from bordereau.operators import merge
-from bordereau.operators.merge import BUCKET_BYTES_SETTING, delete_keys, replace_groups, upsert
+from bordereau.operators.merge import BUCKET_BYTES_SETTING, delete_from_all, delete_keys, replace_groups, upsert
 from bordereau.session import session_with
 from bordereau.sources import store
+from bordereau.sources.description import by_key_prefix
 from bordereau.sources.store import StoredTable, output_table, stored_tables
 from tests.support import assert_same_rows, rows_of, shuffled_rows
 from tests.test_ingest import ORDERS, deliveries
@@ -122,6 +124,35 @@ def test_a_stopped_purge_is_finished_by_a_rerun_and_a_repeat_rewrites_nothing(sp
     assert {name: [table.read().count() for table in left[name]] for name in left} == {"a": [1, 1, 0], "b": [3, 3, 1]}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**40, 0], ids=["short list", "long list"])
+def test_keys_that_reach_every_folder_are_deleted_without_a_search(spark, target, monkeypatch, broadcast_bytes):
+    numbers = spark.range(0, 1800, 1, 1)
+    contents = {
+        "parents": (numbers.where("id < 600").selectExpr("nullif(id, 0) AS ref"), None),
+        "repeated": (numbers.selectExpr("nullif(id % 900, 0) AS ref"), by_key_prefix(["ref"], 4)),
+        "emptied": (numbers.selectExpr("2L AS ref"), None),
+        "empty": (numbers.selectExpr("id AS ref").limit(0), None),
+        "many_folders": (numbers.selectExpr("if(id = 0, 2, 2 * (id % 50) + 1) AS ref"), by_key_prefix(["ref"], 16)),
+    }
+    tables = {name: output_table(spark, target, name) for name in contents}
+    for name, (rows, by) in contents.items():
+        tables[name].replace(rows, by)
+    staying = {name: rows_of(table.read().where("ref % 2 = 1")) for name, table in tables.items()}
+    keys = numbers.where("id % 2 = 0").selectExpr("nullif(id % 900, 0) AS ref")
+    reads, read = Counter(), StoredTable.read
+    monkeypatch.setattr(merge, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(StoredTable, "read", lambda *given: reads.update([given[0].folder.name]) or read(*given))
+
+    def delete(expected: list[int]) -> None:
+        assert delete_from_all(list(tables.values()), keys) == expected
+
+    assert folders_changed(tables["many_folders"].folder, lambda: delete([300, 900, 1800, 0, 1])) == ["many_folders"]
+    assert [reads[name] for name in ("repeated", "emptied", "empty", "many_folders")] == [1, 1, 1, 2]
+    assert {name: rows_of(table.read()) for name, table in tables.items()} == staying
+    assert [table.describe().by for table in tables.values()] == [by for _, by in contents.values()]
+    assert folders_changed(target, lambda: delete([0] * 5)) == []
+
+
 def test_repeating_load_purge_and_load_keeps_what_came_back(spark, book, target):
     case = upkeep.CASES["purge_and_reload_documents"]
     source = book(**case.tables)
