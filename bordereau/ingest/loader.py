@@ -30,6 +30,7 @@ from bordereau.operators.joins import stack
 from bordereau.operators.merge import keep_greatest, merge_distinct
 from bordereau.operators.schema import clean_nulls, conform
 from bordereau.sources.catalog import publish_view
+from bordereau.sources.paths import input_bytes
 from bordereau.sources.scratch import staged, staging_folder
 from bordereau.sources.store import StoredTable, stored_tables
 
@@ -38,6 +39,8 @@ logger = logging.getLogger(__name__)
 LOADED_TABLE = "loaded_deliveries"
 
 _SHREDDED = "policy_ref string, parent_key string, member_key string, ordinal int, members map<string,string>"
+# Every shredding task leaves a file for every table. Small ones are read together, so a table does not get as many.
+_LEAST_READ_BYTES = 4 * 1024 * 1024
 
 
 def load_documents(deliveries: DataFrame, layout: Layout, target: str) -> list[str]:
@@ -50,9 +53,8 @@ def load_documents(deliveries: DataFrame, layout: Layout, target: str) -> list[s
     """
     spark, id_type = deliveries.sparkSession, deliveries.schema["landing_id"].dataType
     with staging_folder(spark, "shredded") as folder:
-        # Without the rebalance, every task would write a small file for every table.
-        by_table = shred(deliveries, layout).hint("rebalance", "table_index")
-        by_table.write.parquet(f"{folder}/rows", partitionBy="table_index")
+        for rows in shred(deliveries, layout):
+            rows.write.parquet(f"{folder}/rows", mode="append", partitionBy="table_index")
 
         def store(part: str) -> str:
             placed = layout.stored_tables[int(part.removeprefix("table_index="))]
@@ -62,7 +64,8 @@ def load_documents(deliveries: DataFrame, layout: Layout, target: str) -> list[s
                     raise ValueError(f"{target} was loaded from another kind of source, whose order is not comparable")
                 _backfill(table, stored.schema.names, layout, placed)
             reader = spark.read.schema(f"{_SHREDDED}, landing_id {id_type.simpleString()}")
-            batch = _typed_rows(reader.parquet(f"{folder}/rows/{part}"), layout, placed)
+            staged_rows = reader.parquet(f"{folder}/rows/{part}")
+            batch = _typed_rows(staged_rows.coalesce(1 + input_bytes(staged_rows) // _LEAST_READ_BYTES), layout, placed)
             if stored and stored.notes:
                 own = {name: member for name, member in declared_members(table).items() if name not in batch.columns}
                 batch = with_declared(batch, own)

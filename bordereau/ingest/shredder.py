@@ -1,19 +1,31 @@
 """Cutting documents into the rows of all their tables in a single pass.
 
 Every row has the same shape here: its table, its key and a map of its own members as text. So each body is
-parsed once and one shuffle finds the last delivery of every key, however many tables the layout has.
+parsed once and one aggregation finds the last delivery of every key, however many tables the layout has. What is
+shuffled for it is the documents, as their rows would repeat the key and take several times the bytes.
 """
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.functions.coercion import coerce
-from bordereau.ingest.deliveries import parse_bodies
+from bordereau.ingest.deliveries import parse_bodies, parse_members
 from bordereau.ingest.layout import Layout, Placed, Table
 from bordereau.operators.ordering import latest
+from bordereau.operators.skew import MAX_HOT_KEYS, HotKeys
+from bordereau.sources.paths import split_bytes
 
+# A task writes a file for each table, which less JSON than this is not worth.
+_LEAST_TASK_BYTES = 2 * 1024 * 1024
+# Even an empty body gives rows.
+_LEAST_BODY_BYTES = 512
+_SAMPLES_PER_TASK = 64
+_FINGERPRINT = "xxhash64(policy_ref)"
+
+_DELIVERY = ("landing_id", "policy_ref", "rejected_id", "fault", "rejected_body")
 _TEXTS = "map<string,string>"
 _VALUES = "map<string,variant>"
 
@@ -51,17 +63,55 @@ _QUARANTINED = {
 }
 
 
-def shred(deliveries: DataFrame, layout: Layout) -> DataFrame:
+def shred(deliveries: DataFrame, layout: Layout) -> list[DataFrame]:
     """The last ``members`` and ``landing_id`` of each key of each table, with rejects as rows of the quarantine.
 
     ``table_index`` points into ``layout.stored_tables``. A key is ``policy_ref`` with whichever of
     ``parent_key``, ``ordinal`` and ``member_key`` its table uses. Nested values are JSON text.
+
+    Documents that came too often for one task, if there are any, make a second part. They are cut where they were read,
+    and their rows are combined before the shuffle. In either part a task's rows come in the order of ``table_index``.
+    """
+    deliveries = deliveries.select("landing_id", "body")
+    tasks, hot = _plan_tasks(deliveries)
+    parsed = parse_bodies(deliveries).selectExpr(
+        "* EXCEPT (body)",
+        "nvl2(fault, body, NULL) AS rejected_body",
+        # Rejects have no ``policy_ref``, and would all meet in one task.
+        "nvl2(fault, landing_id, NULL) AS rejected_id",
+    )
+    gathered = parsed.where(~hot.matches()).repartition(tasks, "policy_ref", "rejected_id")
+    return [_last_rows(part, layout) for part in ([gathered, parsed.where(hot.matches())] if hot else [gathered])]
+
+
+def _plan_tasks(deliveries: DataFrame) -> tuple[int, HotKeys]:
+    """How many tasks give each at most a file split of JSON, and the documents that would fill a quarter of one.
+
+    Both are estimated from a sample, in which a body is the likelier the longer it is. No result depends on it.
     """
-    delivery = ("landing_id", "policy_ref", "fault")
+    spark = deliveries.sparkSession
+    task_bytes = split_bytes(spark)
+    step, size = math.ceil(task_bytes / _SAMPLES_PER_TASK), f"greatest(octet_length(body), {_LEAST_BODY_BYTES})"
+    heaviest = (
+        parse_members(deliveries.where(f"pmod(xxhash64(landing_id), {step}) < {size}"))
+        .rollup("policy_ref")
+        .agg(F.sum(F.expr(f"greatest({size}, {step})")).alias("bytes"), F.grouping("policy_ref").alias("is_total"))
+        .where(f"is_total = 1 OR policy_ref IS NOT NULL AND bytes > {task_bytes // 4}")
+        .orderBy(F.desc("is_total"), F.desc("bytes"))
+        .selectExpr(f"{_FINGERPRINT} AS hash", "bytes")
+        .take(1 + MAX_HOT_KEYS)
+    )
+    if not heaviest:
+        return 1, HotKeys()
+    total, *hot = heaviest
+    rest = total.bytes - sum(row.bytes for row in hot)
+    busy_cores = min(spark.sparkContext.defaultParallelism, rest // _LEAST_TASK_BYTES)
+    return max(math.ceil(rest / task_bytes), busy_cores, 1), HotKeys(_FINGERPRINT, tuple(row.hash for row in hot))
+
+
+def _last_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
     items = (
-        parse_bodies(deliveries.select("landing_id", "body"))
-        .selectExpr(*delivery, "doc", "nvl2(fault, body, NULL) AS rejected_body")
-        .selectExpr(*delivery, "rejected_body", f"inline({_places(layout)})")
+        parsed.selectExpr(*_DELIVERY, f"inline({_places(layout)})")
         .where("fault IS NULL OR table_index = 0")
         .withColumns({"rule": F.get(_rules(layout), "table_index"), "is_absent": F.isnull("items")})
         .selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (slot, item)")
@@ -79,12 +129,15 @@ def shred(deliveries: DataFrame, layout: Layout) -> DataFrame:
         )
         .selectExpr(
             "policy_ref",
+            "rejected_id",
             "struct(landing_id, parent_position, position) AS arrival",
             *(f"if(fault IS NULL, {sql}, {_QUARANTINED.get(name, 'NULL')}) AS {name}" for name, sql in _STORED.items()),
         )
     )
-    keys = ["policy_ref", "table_index", "parent_key", "position_key", "member_key"]
-    return latest(rows, keys, ["arrival"]).selectExpr("* EXCEPT (arrival, position_key)", "arrival.landing_id")
+    # The aggregation sorts by its keys. With the table first, writing by table needs no second sort.
+    keys = ["table_index", "policy_ref", "rejected_id", "parent_key", "position_key", "member_key"]
+    last = latest(rows, keys, ["arrival"])
+    return last.selectExpr("* EXCEPT (arrival, rejected_id, position_key)", "arrival.landing_id")
 
 
 def _rules(layout: Layout) -> Column:

@@ -142,6 +142,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of its input files one task reads at most, which is ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 @cache
 def _path_class(jvm):
     return getattr(jvm, "org.apache.hadoop.fs.Path")

@@ -14,6 +14,7 @@ from bordereau.ingest.policy_layout import POLICY_LAYOUT
 from bordereau.ingest.policy_load import container_folder, ingest_policy_documents, ingest_policy_files
 from bordereau.ingest.purge import purge_policy_keys
 from bordereau.ingest.quarantine import quarantine_invalid_documents
+from bordereau.ingest.shredder import shred
 from bordereau.ingest.submissions import (
     SUBMISSION_LAYOUT,
     clean_submission_values,
@@ -24,7 +25,7 @@ from bordereau.operators.joins import stack
 from bordereau.session import with_settings
 from bordereau.sources.store import StoredTable
 from bordereau.sources.tables import read_table
-from tests.support import frame, rows_of, run_sql
+from tests.support import frame, rows_of, run_sql, shuffled_rows
 
 ORDERS = Layout(
     Table("orders", "", members(text="status", integer="size.width")),
@@ -70,6 +71,32 @@ def test_cutting_reordering_and_repeating_loads_changes_nothing(spark, target):
     assert stored(spark, f"{target}/one_by_one") == stored(spark, f"{target}/at_once")
 
 
+def test_documents_are_shuffled_instead_of_their_rows(spark):
+    orders = [{"id": number % 20, "items": [{"price": number}] * 10} for number in range(40)]
+    (rows,) = shred(deliveries(spark, *orders), ORDERS)
+    assert (rows.count(), shuffled_rows(rows)) == (20 * 11, 40)
+
+
+def test_a_hot_document_and_rejects_are_spread_and_load_like_any_others(spark, target):
+    hot = [{"id": "hot", "status": str(n), "items": [{"price": n}] * (3 if n == 7 else 1)} for n in range(200)]
+    others = [{"id": number} for number in range(100)]
+    rejects = ["", "{", {"id": None}] * 50
+    without_body = frame(spark, "policy_documents", [{"landing_id": 1000}] * 2)
+    landed = deliveries(spark, *hot, *others, *rejects, *HISTORY).union(without_body)
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        ordinary, apart = shred(landed, ORDERS)
+        assert {ref for (ref,) in rows_of(apart, "policy_ref")} == {"hot"}
+        rejects_by_task = ordinary.selectExpr("policy_ref", "spark_partition_id() AS task").where("policy_ref IS NULL")
+        assert len(set(rows_of(rejects_by_task))) >= 4
+        load_documents(landed, ORDERS, f"{target}/spread")
+    load_documents(landed, ORDERS, f"{target}/in_one_task")
+    tables = stored(spark, f"{target}/spread")
+    assert tables == stored(spark, f"{target}/in_one_task")
+    assert [row[1:3] for row in tables["items"] if row[0] == "hot"] == [(1, 199), (2, 7), (3, 7)]
+    assert (len(tables["orders"]), len(tables["quarantine"])) == (101, 153)
+    assert StoredTable(spark, f"{target}/spread/orders").folder.count("*.parquet") == 1
+
+
 def test_text_that_looks_like_an_object_adds_no_columns(spark, target):
     load_documents(deliveries(spark, {"id": 1, "status": '{"a": 1}'}, {"no_id": {"b": 2}}), ORDERS, target)
     assert stored(spark, target)["orders"] == [("1", '{"a": 1}', None, ("1",), 0)]
