@@ -6,12 +6,13 @@ stopped at any point is finished by the next call, under its own number and with
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import count, islice
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.concurrency import side_by_side, use_all_cores
@@ -68,36 +69,47 @@ class LandingLoad:
             listed = list_landing_files(self.spark, self.landing)
             waiting = listed.join(readable.where(f"run < {number}"), "file", "left_anti")
 
-        with staged(waiting) as waiting, self._opened(waiting) as opened:
-            containers = [name for (name,) in opened.select("container").distinct().collect()]
-            deliveries = use_all_cores(opened).where("landing_id IS NOT NULL")
+        with staged(waiting) as waiting, self._opened(waiting) as (opened, by_container):
+            containers = list(by_container)
             if not is_resumed:
                 self._record_files(number, waiting, opened)
-                self._started.replace(self._arrivals(deliveries, containers), notes={"run": number})
+                self._started.replace(self._arrivals(_deliveries(opened), containers), notes={"run": number})
             elif lost := waiting.subtract(opened.select("file").distinct()).first():
                 raise OSError(f"run {number} cannot be finished, as {lost.file} has become unreadable")
-            side_by_side(self.spark, [partial(self._upsert, deliveries, container) for container in containers])
+            side_by_side(self.spark, [partial(self._upsert, own, name) for name, own in by_container.items()])
 
         sizes = self._stored_ids(containers).groupBy("container").agg(F.expr("count(*) AS stored_policies"))
         _store_run(self.log, self._started.read().join(sizes, "container"), LOG_SCHEMA, number)
         return number
 
     @contextmanager
-    def _opened(self, waiting: DataFrame) -> Iterator[DataFrame]:
-        """What the files hold. Each is opened once, and only a bounded number of names is fetched at a time."""
-        names = (row.file for row in waiting.toLocalIterator())
+    def _opened(self, waiting: DataFrame) -> Iterator[tuple[DataFrame, dict[str, DataFrame]]]:
+        """What the files hold: all of it, and each container's part, which is read without the others' bodies.
+
+        Each file is opened once, and only a bounded number of names is fetched at a time.
+        """
+
+        def copy(place: str, files: list[str]) -> None:
+            open_landing_files(self.spark, self.landing, files).write.parquet(place, mode="append")
+
+        names = waiting.select(_container(), "file").toLocalIterator()
         with staging_folder(self.spark, "landed") as folder:
-            for part in count():
-                if not (files := list(islice(names, FILES_PER_READ))):
-                    break
-                open_landing_files(self.spark, self.landing, files).write.parquet(f"{folder}/{part}")
-            day_modified = F.expr("date_from_unix_date(int(unix_seconds(modified) DIV 86400))")
-            labels = {
-                "container": F.coalesce(folder_label("container"), F.lit(DEFAULT_CONTAINER)),
-                "landing_month": month_of(F.coalesce(folder_label("landing_month").try_cast("date"), day_modified)),
-            }
-            reader = self.spark.read.schema(_OPENED_SCHEMA)
-            yield reader.parquet(str(folder), recursiveFileLookup=True).withColumns(labels)
+            places: dict[str, str] = {}
+            while fetched := list(islice(names, FILES_PER_READ)):
+                files_by_place = defaultdict(list)
+                for container, file in fetched:
+                    place = places.setdefault(container, f"{folder}/{len(places)}")
+                    files_by_place[place].append(file)
+                side_by_side(self.spark, [partial(copy, place, files) for place, files in files_by_place.items()])
+            yield self._read_opened(str(folder)), {name: self._read_opened(place) for name, place in places.items()}
+
+    def _read_opened(self, folder: str) -> DataFrame:
+        day_modified = F.expr("date_from_unix_date(int(unix_seconds(modified) DIV 86400))")
+        labels = {
+            "container": _container(),
+            "landing_month": month_of(F.coalesce(folder_label("landing_month").try_cast("date"), day_modified)),
+        }
+        return self.spark.read.schema(_OPENED_SCHEMA).parquet(folder, recursiveFileLookup=True).withColumns(labels)
 
     def _record_files(self, number: int, waiting: DataFrame, opened: DataFrame) -> None:
         held = opened.groupBy("file").agg(F.expr("count(landing_id) AS deliveries"))
@@ -123,9 +135,8 @@ class LandingLoad:
             )
         )
 
-    def _upsert(self, deliveries: DataFrame, container: str) -> None:
-        own = deliveries.where(F.col("container") == container)
-        load_documents(own, self.layout, container_folder(self.target, container))
+    def _upsert(self, opened: DataFrame, container: str) -> None:
+        load_documents(_deliveries(opened), self.layout, container_folder(self.target, container))
 
     def _stored_ids(self, containers: list[str]) -> DataFrame:
         def ids_of(container: str) -> DataFrame:
@@ -133,7 +144,7 @@ class LandingLoad:
             roots = read_loaded(self.spark, self.layout, folder, self.layout.root.name)
             return roots.select(F.lit(container).alias("container"), F.col(DOCUMENT_KEY).alias("policy_ref"))
 
-        return stack(*map(ids_of, containers or [DEFAULT_CONTAINER]))
+        return stack(*map(ids_of, containers)) if containers else ids_of(DEFAULT_CONTAINER).limit(0)
 
 
 def load_landing_folder(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -147,6 +158,14 @@ def load_landing_folder(spark: SparkSession, source: str, target: str | None = N
     return load.log.read()
 
 
+def _container() -> Column:
+    return F.coalesce(folder_label("container"), F.lit(DEFAULT_CONTAINER))
+
+
+def _deliveries(opened: DataFrame) -> DataFrame:
+    return use_all_cores(opened).where("landing_id IS NOT NULL")
+
+
 def _store_run(table: StoredTable, rows: DataFrame, schema: str, number: int) -> None:
     """A run gets its folder even without rows, which is what marks it as logged."""
     table.replace_partitions(conform(rows.withColumn("run", F.lit(number)), schema), _BY_RUN, [number])

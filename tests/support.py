@@ -111,6 +111,10 @@ def scanned_partitions(result: DataFrame) -> int:
     return _measured(result, "numPartitions", "Scan")
 
 
+def scanned_rows(result: DataFrame) -> int:
+    return _measured(result, "numOutputRows", "Scan")
+
+
 def _measured(result: DataFrame, metric: str, kind: str = "") -> int:
     """Compute a result, and add up a metric over the steps of its plan."""
 

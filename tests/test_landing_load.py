@@ -9,9 +9,9 @@ import pytest
 from bordereau.ingest import landing_load
 from bordereau.ingest.landing_load import LandingLoad, load_landing_folder
 from bordereau.ingest.loader import read_loaded
-from bordereau.ingest.policy_load import container_folder
+from bordereau.ingest.policy_load import container_folder, stored_containers
 from bordereau.sources.store import StoredTable
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, scanned_rows
 from tests.test_ingest import ORDERS
 
 JANUARY = "container=a+%2Fb/landing_month=2025-01-01"
@@ -116,3 +116,44 @@ def test_new_ids_are_told_from_stored_ones_without_a_broadcast(land, load, monke
     load().run()
     assert rows_of(load().log.read(), "run", "ids", "new_ids") == [(1, 1, 1), (2, 2, 1)]
     assert "Join" in plans["landing_run"] and "Broadcast" not in plans["landing_run"]
+
+
+def test_a_container_is_loaded_without_reading_the_deliveries_of_others(land, load, monkeypatch):
+    for container, size in (("few", 2), ("many", 30)):
+        land(f"container={container}/all.json", [{"id": number} for number in range(size)])
+    scanned = []
+    monkeypatch.setattr(landing_load, "load_documents", lambda deliveries, *_: scanned.append(scanned_rows(deliveries)))
+    load().run()
+    assert sorted(scanned) == [2, 30]
+
+
+def test_a_run_without_new_files_reads_no_stored_document(land, load, monkeypatch):
+    land("first.json", [{"id": 1}])
+    load().run()
+    read, publish = [], StoredTable._publish
+
+    def recording(table, finished, rows, *others):
+        read.extend(rows.inputFiles())
+        publish(table, finished, rows, *others)
+
+    monkeypatch.setattr(StoredTable, "_publish", recording)
+    assert load().run() == 2
+    assert [file for file in read if "/orders/" in file] == []
+    assert rows_of(load().log.read(), "run", "stored_policies") == [(1, 1)]
+
+
+def test_odd_containers_and_deliveries_stay_apart_over_several_reads(spark, land, load, target, monkeypatch):
+    monkeypatch.setattr(landing_load, "FILES_PER_READ", 2)
+    for number in range(3):
+        land(f"container=a/{number}.json", [{"id": 1}, {"id": None}, None, {"id": f"own {number}"}])
+    land("container=A/one.json", [{"id": 1}])
+    land("container=__HIVE_DEFAULT_PARTITION__/one.json", [{"id": 1}, {"id": 1}])
+    land("container=hollow/none.json", [])
+    land("container=broken/cut.json", "[")
+    load().run()
+    assert rows_of(load().log.read(), "container", "documents", "ids", "new_ids", "stored_policies") == [
+        ("", 2, 1, 1, 1),
+        ("A", 1, 1, 1, 1),
+        ("a", 6, 4, 4, 4),
+    ]
+    assert sorted(stored_containers(spark, target)) == ["", "A", "a"]
