ingest_policy_documents: shuffle documents as text and parse them after

Symptom: Bringing the deliveries of each document together shuffled several times the size of the input files.
Evidence: That shuffle was 76.4 of 82.1 MB on 37,755 deliveries. It carried parsed maps of variants, which compress less well than the JSON text they come from.
Fix: Take only the id from each body before the shuffle, send the text with a hash of that id, and parse it in full afterwards. Hot documents and rejects are spread as before, and no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1739 -> 1813 s, shuffle 6.27 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.25 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 5726 -> 6479 s, shuffle 40.09 -> 12.42 GB, spill 7.57 -> 0.00 GB, read 12.99 -> 13.42 GB, longest task 75 -> 51 s, peak JVM execution memory of a task 1174 -> 638 MB; with hot keys, at 1 GB of input CPU 1637 -> 1797 s, shuffle 6.27 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.25 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -1,8 +1,9 @@
 """Cutting documents into the rows of all their tables in a single pass.
 
 Every row has the same shape here: its table, its key and a map of its own members as text. So each body is
-parsed once and one aggregation finds the last delivery of every key, however many tables the layout has. What is
-shuffled for it is the documents, as their rows would repeat the key and take several times the bytes.
+taken apart once and one aggregation finds the last delivery of every key, however many tables the layout has. What is
+shuffled for it is the documents' text, from which only the id was taken: parsed documents compress less well, and their
+rows would repeat the key and take several times the bytes.
 """
 
 import json
@@ -25,7 +26,9 @@ _LEAST_BODY_BYTES = 512
 _SAMPLES_PER_TASK = 64
 _FINGERPRINT = "xxhash64(policy_ref)"
 
-_DELIVERY = ("landing_id", "policy_ref", "rejected_id", "fault", "rejected_body")
+# Rejects have no ``policy_ref``, and would all meet in one task.
+_ROUTE = "xxhash64(coalesce(policy_ref, string(landing_id))) AS route"
+_DELIVERY = ("landing_id", "route", "policy_ref", "fault", "rejected_body")
 _TEXTS = "map<string,string>"
 _VALUES = "map<string,variant>"
 
@@ -74,14 +77,10 @@ def shred(deliveries: DataFrame, layout: Layout) -> list[DataFrame]:
     """
     deliveries = deliveries.select("landing_id", "body")
     tasks, hot = _plan_tasks(deliveries)
-    parsed = parse_bodies(deliveries).selectExpr(
-        "* EXCEPT (body)",
-        "nvl2(fault, body, NULL) AS rejected_body",
-        # Rejects have no ``policy_ref``, and would all meet in one task.
-        "nvl2(fault, landing_id, NULL) AS rejected_id",
-    )
-    gathered = parsed.where(~hot.matches()).repartition(tasks, "policy_ref", "rejected_id")
-    return [_last_rows(part, layout) for part in ([gathered, parsed.where(hot.matches())] if hot else [gathered])]
+    named = parse_members(deliveries)
+    ordinary = named.where(~hot.matches()).selectExpr("landing_id", "body", _ROUTE).repartition(tasks, "route")
+    frequent = named.where(hot.matches()).selectExpr("landing_id", "body", _ROUTE)
+    return [_last_rows(part, layout) for part in ([ordinary, frequent] if hot else [ordinary])]
 
 
 def _plan_tasks(deliveries: DataFrame) -> tuple[int, HotKeys]:
@@ -109,7 +108,8 @@ def _plan_tasks(deliveries: DataFrame) -> tuple[int, HotKeys]:
     return max(math.ceil(rest / task_bytes), busy_cores, 1), HotKeys(_FINGERPRINT, tuple(row.hash for row in hot))
 
 
-def _last_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
+def _last_rows(deliveries: DataFrame, layout: Layout) -> DataFrame:
+    parsed = parse_bodies(deliveries).selectExpr("* EXCEPT (body)", "nvl2(fault, body, NULL) AS rejected_body")
     items = (
         parsed.selectExpr(*_DELIVERY, f"inline({_places(layout)})")
         .where("fault IS NULL OR table_index = 0")
@@ -129,15 +129,16 @@ def _last_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
         )
         .selectExpr(
             "policy_ref",
-            "rejected_id",
+            "route",
             "struct(landing_id, parent_position, position) AS arrival",
             *(f"if(fault IS NULL, {sql}, {_QUARANTINED.get(name, 'NULL')}) AS {name}" for name, sql in _STORED.items()),
         )
     )
     # The aggregation sorts by its keys. With the table first, writing by table needs no second sort.
-    keys = ["table_index", "policy_ref", "rejected_id", "parent_key", "position_key", "member_key"]
+    # ``route`` splits no key; it lets Spark see that the rows of each key are together already.
+    keys = ["table_index", "policy_ref", "route", "parent_key", "position_key", "member_key"]
     last = latest(rows, keys, ["arrival"])
-    return last.selectExpr("* EXCEPT (arrival, rejected_id, position_key)", "arrival.landing_id")
+    return last.selectExpr("* EXCEPT (arrival, route, position_key)", "arrival.landing_id")
 
 
 def _rules(layout: Layout) -> Column:

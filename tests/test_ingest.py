@@ -25,7 +25,7 @@ from bordereau.operators.joins import stack
 from bordereau.session import with_settings
 from bordereau.sources.store import StoredTable
 from bordereau.sources.tables import read_table
-from tests.support import frame, rows_of, run_sql, shuffled_rows
+from tests.support import frame, plan_of, rows_of, run_sql, shuffled_rows
 
 ORDERS = Layout(
     Table("orders", "", members(text="status", integer="size.width")),
@@ -77,6 +77,26 @@ def test_documents_are_shuffled_instead_of_their_rows(spark):
     assert (rows.count(), shuffled_rows(rows)) == (20 * 11, 40)
 
 
+def test_documents_are_shuffled_as_text_and_parsed_afterwards(spark):
+    (rows,) = shred(deliveries(spark, *HISTORY), ORDERS)
+    after_shuffle, before_shuffle = plan_of(rows).split("Exchange")
+    whole_document = "MapType(StringType,VariantType"
+    assert whole_document in after_shuffle and whole_document not in before_shuffle
+
+
+def test_deliveries_of_one_id_meet_however_it_is_spelled(spark):
+    spellings = ['"id": 7', '"id": "7"', '"id": null, "id": 7', '"id": 8, "id": 7', '"\\u0069d": 7', '"id": 7, "ID": 9']
+    bodies = [f'{{{spelling}, "status": "{number}"}}' for number, spelling in enumerate(spellings)]
+    rejects = ['{"id": 7, "id": null}', '{"ID": 7}', '[{"id": 7}]', '{"id": 7} junk', "", "null"]
+    without_body = frame(spark, "policy_documents", [{"landing_id": 1000}] * 2)
+    others = [{"id": f"other {number}"} for number in range(300)]
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        (rows,) = shred(deliveries(spark, *bodies, *rejects, *others).union(without_body), ORDERS)
+    found = rows_of(rows, "policy_ref", "landing_id")
+    assert found[:8] == [*((None, number) for number in (6, 7, 8, 9, 10, 11, 1000)), ("7", 5)]
+    assert len(found) == 8 + len(others)
+
+
 def test_a_hot_document_and_rejects_are_spread_and_load_like_any_others(spark, target):
     hot = [{"id": "hot", "status": str(n), "items": [{"price": n}] * (3 if n == 7 else 1)} for n in range(200)]
     others = [{"id": number} for number in range(100)]
